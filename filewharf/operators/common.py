@@ -32,6 +32,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return best.select(*key, "_best.*").select(rows.columns)
 
 
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the range that ``column`` covers in ``rows``, which lets a scan skip row groups."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a parser or decoder, which a pushed-down filter would otherwise run again."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

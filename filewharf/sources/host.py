@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import blob_sha, byte_length, sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import lookup
+from filewharf.operators.common import lookup, within_range_of
 from filewharf.operators.downloads import route_files, with_status
 from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
 from filewharf.sources.files import write_files
@@ -74,7 +74,7 @@ class RecordedHost(Host):
 
     def narrowed_to(self, requests: DataFrame) -> RecordedHost:
         """The logs lie in order of arrival, so a range of runs skips most of their row groups."""
-        in_range = F.col("batch_id").between(*requests.agg(F.min("batch_id"), F.max("batch_id")).first())
+        in_range = within_range_of(requests, "batch_id")
         return replace(
             self,
             listing_responses=self.listing_responses.where(in_range),

@@ -49,6 +49,11 @@ def web_opener() -> urllib.request.OpenerDirector:
     return opener
 
 
+def wire_url(url: str) -> str:
+    """Escape what HTTP cannot carry, such as spaces and non-ASCII text, and keep existing escapes."""
+    return quote(url, safe=string.punctuation)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How one URL is requested. ``build_opener`` runs on the executors and is the place for credentials."""
@@ -70,7 +75,7 @@ class HttpClient:
         for attempt in range(self.max_attempts):
             time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) if attempt else 0)
             try:
-                response = opener.open(quote(url, safe=string.punctuation), timeout=self.timeout_seconds)
+                response = opener.open(wire_url(url), timeout=self.timeout_seconds)
             except HTTPError as refusal:
                 refusal.close()
                 status = refusal.code

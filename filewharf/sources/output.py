@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -143,6 +144,10 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A path that no earlier run has used."""
+        return self.path(f"{name}-{uuid.uuid4().hex}")
+
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
