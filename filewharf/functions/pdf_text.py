@@ -8,15 +8,19 @@ operators an extractor built on a full PDF library.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
+# What precedes a token is passed over: white space, comments, and the frequent operators that only move the pen.
 _TOKEN = re.compile(
-    rb"""[\s\0]* (?: (?P<pointer>\d+)\s+\d+\s+R\b | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+))
-    | /(?P<name>[^\s\0()<>\[\]/%]*) | (?P<open><<|\[) | (?P<close>>>|\]) | <(?P<hex>[0-9A-Fa-f\s]*)>
-    | (?P<literal>\() | (?P<comment>%[^\r\n]*) | (?P<keyword>[^\s\0()<>\[\]/%]+) | (?P<end>\Z) )""",
+    rb"""[\s\0]* (?: (?: %[^\r\n]*(?![^\r\n]) | T\* | [-\d.]+\ [-\d.]+\ Td\b ) [\s\0]* )*
+    (?: /(?P<name>[^\s\0()<>\[\]/%]*) | (?P<open><<|\[) | (?P<close>>>|\]) | <(?P<hex>[0-9A-Fa-f\s]*)>
+    | \((?P<plain>[^()\\\r]*)\) | (?P<literal>\() | (?P<pointer>\d+)\s+\d+\s+R\b
+    | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+)) | (?P<keyword>[^\s\0()<>\[\]/%]+) | (?P<end>\Z) )""",
     re.VERBOSE,
 )
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
@@ -39,7 +43,7 @@ def page_texts(content: bytes) -> list[str]:
     try:
         file = _File(content)
         texts = [file.text(page, resources) for page, resources in file.pages()]
-    except (ValueError, LookupError, TypeError, AttributeError, OverflowError, zlib.error) as damage:
+    except (ValueError, LookupError, TypeError, AttributeError, OverflowError, StopIteration, struct.error, zlib.error) as damage:
         raise PdfError("unreadable") from damage
     if not texts:
         raise PdfError("unreadable")
@@ -139,6 +143,8 @@ def _statements(data: bytes, position: int = 0) -> Iterator[tuple[str, list, int
             nested[-1].append(float(text) if b"." in text else int(text))
         elif kind == "pointer":
             nested[-1].append(_Pointer(int(text)))
+        elif kind == "plain":
+            nested[-1].append(text)
         elif kind == "literal":
             value, position = _literal(data, position)
             nested[-1].append(value)
@@ -150,7 +156,7 @@ def _statements(data: bytes, position: int = 0) -> Iterator[tuple[str, list, int
         elif kind == "close":
             items = nested.pop()
             nested[-1].append(items if text == b"]" else dict(zip(items[::2], items[1::2], strict=True)))
-        elif kind != "comment":
+        else:
             (values,) = nested
             yield text.decode("latin-1"), values, position
             if kind == "end":
@@ -193,5 +199,6 @@ def _unicode_decoder(cmap: bytes, width: int) -> Callable[[bytes], str]:
                 for step, code in enumerate(range(number(low), min(number(high) + 1, 256**width))):
                     is_listed = isinstance(first, list)
                     targets[code] = first[step] if is_listed else (number(first) + step).to_bytes(len(first), "big")
-    texts = {code.to_bytes(width, "big"): target.decode("utf-16-be", "replace") for code, target in targets.items()}
-    return lambda codes: "".join([texts.get(codes[i : i + width], "�") for i in range(0, len(codes), width)])
+    texts = {code: target.decode("utf-16-be", "replace") for code, target in targets.items()}
+    letter = "H" if width == 2 else "B"
+    return lambda codes: "".join(map(texts.get, struct.unpack(f">{len(codes) // width}{letter}", codes), repeat("\ufffd")))

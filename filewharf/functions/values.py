@@ -15,11 +15,10 @@ class ValueType(NamedTuple):
     pattern: str | None = None
 
     def parse(self, text: Column) -> Column:
-        """The typed value, or null if the text has another form or is out of the type's range."""
+        """The typed value, or null if the text is empty, has another form or is out of the type's range."""
         if self.pattern is None:
-            return text
-        matches = F.regexp_extract_all(text, F.lit(rf"\A(?:{self.pattern})\z"), 0)
-        return F.get(matches, 0).try_cast(self.sql_type)
+            return F.when(text != "", text)
+        return F.when(text.rlike(rf"\A(?:{self.pattern})\z"), text.try_cast(self.sql_type))
 
 
 TEXT = ValueType("string")

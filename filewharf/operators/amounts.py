@@ -31,7 +31,7 @@ def amount_cues(documents: DataFrame, *keep: str) -> DataFrame:
 
     candidates = lines.select(*keep, "line_no", F.inline(F.array_compact(F.transform("words", candidate))))
     cues = candidates.select(*keep, F.struct("line_no", "word_no").alias("place"), "amount", F.explode("cues").alias("cue"))
-    return cues.withColumn("cue", F.regexp_replace(F.lower("cue"), "[0-9]+", "0"))
+    return cues.withColumn("cue", F.regexp_replace("cue", "[0-9]+", "0"))
 
 
 def fit_cue_weights(cues: DataFrame) -> DataFrame:

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A model has one weight per label and hashed term, so these two bound its size whatever the corpus.
-N_HASHED_TERMS = 1 << 16
-MAX_LABELS = 1000
+from filewharf.session import fresh_folder, materialize
 
-_UNSPACED = r"\p{IsHiragana}\p{IsKatakana}\p{IsHan}ー"
-# Words and punctuation, and overlapping runs of characters where the script has no spaces.
-# Every number counts as the same word.
-_WITH_TERMS = rf"""
-    SELECT * EXCEPT (_plain), concat(
-        regexp_extract_all(_plain, r'[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[^\s\p{{L}}\p{{N}}]', 0),
-        regexp_extract_all(_plain, r'(?=([{_UNSPACED}]{{2,3}}))', 1)) AS _terms
-    FROM (SELECT *, regexp_replace(lower(coalesce(text, '')), '[0-9]+', '0') AS _plain FROM __THIS__)
+# A model has one weight per label and hashed term, so these bound its size whatever the corpus.
+MAX_LABELS = 100
+MIN_HASH_BITS, MAX_HASH_BITS = 13, 18
+
+# Kana and kanji come without spaces, so each of them starts a term of up to three characters.
+_SPACE_OUT = r"""
+    SELECT *, regexp_replace(coalesce(text, ''), r'(?=([぀-鿿]{2,3})).', ' $1 ') AS _spaced FROM __THIS__
 """
+# Words and punctuation marks. Numbers say little about a category.
+_TERM = r"\p{L}+|[^\s\p{L}\p{N}]"
 # The weight of the penalty on large coefficients, in training examples.
 _PENALTY = 0.05
 
@@ -29,6 +28,7 @@ _PENALTY = 0.05
 def fit_classifier(examples: DataFrame, label: str, max_iterations: int = 20) -> PipelineModel | None:
     """Fit logistic regression on the terms of ``text``; none if no example has both text and label.
 
+    Terms are hashed, into more buckets the more examples there are, so no vocabulary is gathered.
     The result is a plain Spark ML model that takes a ``text`` column.
     """
     examples = examples.where(F.col(label).isNotNull() & (F.col("text") != "")).select("text", label)
@@ -37,25 +37,31 @@ def fit_classifier(examples: DataFrame, label: str, max_iterations: int = 20) ->
         return None
     if len(counts) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a category")
-    labels = sorted(counts)
+    labels, n_examples = sorted(counts), sum(counts.values())
 
+    hash_bits = min(max(n_examples.bit_length() + 1, MIN_HASH_BITS), MAX_HASH_BITS)
     featurizers = [
-        SQLTransformer(statement=_WITH_TERMS),
-        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=N_HASHED_TERMS, binary=True),
+        SQLTransformer(statement=_SPACE_OUT),
+        RegexTokenizer(inputCol="_spaced", outputCol="_terms", pattern=_TERM, gaps=False),
+        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=1 << hash_bits, binary=True),
         Normalizer(inputCol="_present", outputCol="_features"),
     ]
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_label_no",
         family="multinomial",
-        regParam=_PENALTY / sum(counts.values()),
+        regParam=_PENALTY / n_examples,
         standardization=False,
         maxIter=max_iterations,
         tol=1e-3,
     )
-    numbered = examples.select("text", (F.array_position(F.lit(labels), F.col(label)) - 1).alias("_label_no"))
-    fitted = regression.fit(PipelineModel(featurizers).transform(numbered))
-    return PipelineModel([*featurizers, fitted, IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)])
+    numbered = examples.withColumn("_label_no", F.array_position(F.lit(labels), F.col(label)) - 1)
+    features = PipelineModel(featurizers).transform(numbered).select("_features", "_label_no")
+    fitted = regression.fit(materialize(features))
+    if len(labels) <= 2:
+        fitted = _without_summary(examples.sparkSession, fitted)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel([*featurizers, fitted, naming])
 
 
 def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -64,3 +70,10 @@ def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
         return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return model.transform(rows).select(*rows.columns, "predicted", confidence.alias("confidence"))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A two-label training summary holds the session, which Spark 4.1 may fail to send to the executors."""
+    folder = fresh_folder(spark, "model")
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)

@@ -84,32 +84,26 @@ class CsvLayout:
         decoded = decoded.withColumn("refusal", refusal)
         records = split_records(decoded.withColumn("body", F.when(F.isnull("refusal"), F.col("body")).otherwise("")))
 
-        texts = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(self.columns)}
-        values = F.struct(*(self.columns[name].parse(text).alias(name) for name, text in texts.items()))
-        misfits = (
-            F.when(
-                text.isNotNull() & F.col("values")[name].isNull(),
-                F.struct(F.lit(name).alias("column_name"), text.alias("bad_value")),
-            )
-            for name, text in texts.items()
-        )
+        texts = [F.get("fields", index) for index in range(len(self.columns))]
+        values = (value_type.parse(text).alias(name) for text, (name, value_type) in zip(texts, self.columns.items()))
         is_header = F.col("record_no") == 0
-        has_shape = F.col("is_closed") & (F.size("fields") == len(self.columns))
-        reason = F.when(is_header, F.col("refusal")).when(~has_shape, "shape").when(F.isnotnull("misfit"), "value")
-        checked = (
-            with_costly_column(records, "values", values)
-            .withColumn("misfit", F.when(~is_header & has_shape, F.coalesce(*misfits)))
-            .withColumn("reason", reason)
-        )
+        has_shape = ~is_header & F.col("is_closed") & (F.size("fields") == len(self.columns))
+        typed = with_costly_column(records, "values", F.when(has_shape, F.struct(*values)))
 
+        misfits = (
+            F.when(F.col("values")[name].isNull() & (texts[index] != ""), index) for index, name in enumerate(self.columns)
+        )
+        typed = with_costly_column(typed, "misfit", F.when(F.isnotnull("values"), F.coalesce(*misfits)))
+        reason = F.when(is_header, F.col("refusal")).when(F.isnull("values"), "shape").when(F.isnotnull("misfit"), "value")
         is_fine = F.isnull("reason")
         status = F.when(is_header, F.when(is_fine, "taken").otherwise("refused")).when(is_fine, "accepted").otherwise("rejected")
-        return checked.select(
+        return typed.withColumn("reason", reason).select(
             *keep,
             "record_no",
-            *(F.when(is_fine & ~is_header, F.col("values")[name]).alias(name) for name in self.columns),
+            *(F.when(is_fine, F.col("values")[name]).alias(name) for name in self.columns),
             "reason",
-            "misfit.*",
+            F.get(F.lit(list(self.columns)), "misfit").alias("column_name"),
+            F.get("fields", "misfit").alias("bad_value"),
             F.when(~is_fine, F.col("raw")).alias("raw"),
             status.alias("status"),
         )

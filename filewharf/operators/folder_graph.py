@@ -5,18 +5,27 @@ Links never leave their run, so a node is always identified together with its ``
 
 from __future__ import annotations
 
-from itertools import count
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from filewharf.operators.common import lookup
 from filewharf.operators.listings import LISTING_KEY, explode_entries
-from filewharf.session import fresh_folder, materialize
+from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Output
 
+# A run with at most this many links and starts is walked within one task.
+SMALL_RUN_SIZE = 2000
+
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
+_PATHS_SCHEMA = pa.schema({"batch_id": pa.int64(), "start": pa.string(), "node": pa.string(), "depth": pa.int32()})
+_PATHS_PER_BATCH = 10_000
 
 
 def folder_links(listings: DataFrame) -> DataFrame:
@@ -25,23 +34,22 @@ def folder_links(listings: DataFrame) -> DataFrame:
     return entries.selectExpr("batch_id", "listing_url AS node", "url AS target").distinct()
 
 
-def shortest_paths(seeds: DataFrame, links: DataFrame, seed_depth: int = 0) -> DataFrame:
-    """Extend distinct (``start``, ``node``) pairs breadth first: each node reached, with its least ``depth``.
+def shortest_paths(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend (``start``, ``node``) pairs along the links: each node reached, with the fewest steps as ``depth``.
 
-    Every level is written to shared storage, and only pairs not seen before go on. That ends
-    cycles without a depth limit.
+    Nearly all runs have a handful of folders and are settled by one shuffle. Larger runs are
+    walked by the whole cluster, level by level. Neither way has a depth limit.
     """
-    scratch = Output(seeds.sparkSession, fresh_folder(seeds.sparkSession, "walk"))
-    links, reached = scratch.table("links").write(links), scratch.table("reached")
-    level = seeds.select(_PATH)
-    for depth in count(seed_depth):
-        size = Observation()
-        counted = level.withColumn("depth", F.lit(depth)).observe(size, F.count("*").alias("n"))
-        frontier = reached.write(counted, f"depth{depth}")
-        if not size.get["n"]:
-            return reached.read()
-        stepped = frontier.join(links, _NODE).selectExpr("batch_id", "start", "target AS node")
-        level = stepped.distinct().join(reached.read(), _PATH, "left_anti")
+    edges = materialize(
+        links.selectExpr("batch_id", "node AS source", "target", "false AS is_seed").union(
+            seeds.selectExpr("batch_id", "start", "node", "true").distinct()
+        )
+    )
+    large_runs = edges.groupBy("batch_id").count().where(F.col("count") > SMALL_RUN_SIZE).select("batch_id")
+    if large_runs.isEmpty():
+        return _walk_in_tasks(edges)
+    small, large = (lookup(edges, large_runs, ["batch_id"], how) for how in ("left_anti", "left_semi"))
+    return _walk_in_tasks(small).unionByName(_walk_by_level(large))
 
 
 def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) -> DataFrame:
@@ -61,7 +69,7 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
         .selectExpr("batch_id", "from_class AS node", "to_class AS target")
     )
     class_links = materialize(class_links.distinct())
-    paths = shortest_paths(class_links.toDF(*_PATH), class_links, seed_depth=1)
+    paths = shortest_paths(class_links.toDF(*_PATH), class_links).withColumn("depth", F.col("depth") + 1)
 
     # A path back to the start's own class brings in the start itself and, if it has any, its twins.
     returns = F.col("node") == F.col("start")
@@ -88,3 +96,42 @@ def _with_twin_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "way", "other"))) for half in range(2))
     fingerprints = ends.groupBy(_NODE).agg(F.concat_ws("-", *halves).alias("twin_class"))
     return nodes.join(fingerprints, _NODE, "left").fillna({"twin_class": "unlinked"})
+
+
+def _walk_in_tasks(edges: DataFrame) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for run in batch.to_pylist() for path in _walk_run(**run))
+        while some := list(islice(paths, _PATHS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_PATHS_SCHEMA)
+
+    ship_package(edges.sparkSession)
+    runs = edges.groupBy("batch_id").agg(F.collect_list(F.struct("source", "target", "is_seed")).alias("edges"))
+    return runs.mapInArrow(walk, from_arrow_schema(_PATHS_SCHEMA))
+
+
+def _walk_run(batch_id: int, edges: list[dict]) -> Iterator[tuple]:
+    seeds, links = defaultdict(set), defaultdict(set)
+    for edge in edges:
+        (seeds if edge["is_seed"] else links)[edge["source"]].add(edge["target"])
+    for start, level in seeds.items():
+        reached, depth = set(), 0
+        while level:
+            yield from ((batch_id, start, node, depth) for node in level)
+            reached |= level
+            level, depth = {target for node in level for target in links[node]} - reached, depth + 1
+
+
+def _walk_by_level(edges: DataFrame) -> DataFrame:
+    """Every level is written to shared storage, and only the pairs not seen before go on."""
+    scratch = Output(edges.sparkSession, fresh_folder(edges.sparkSession, "walk"))
+    links = scratch.table("links").write(edges.where("NOT is_seed").selectExpr("batch_id", "source AS node", "target"))
+    level = edges.where("is_seed").selectExpr("batch_id", "source AS start", "target AS node")
+    reached = scratch.table("reached")
+    for depth in count():
+        size = Observation()
+        counted = level.withColumn("depth", F.lit(depth)).observe(size, F.count("*").alias("n"))
+        frontier = reached.write(counted, f"depth{depth}")
+        if not size.get["n"]:
+            return reached.read()
+        stepped = frontier.join(links, _NODE).selectExpr("batch_id", "start", "target AS node")
+        level = stepped.distinct().join(reached.read(), _PATH, "left_anti")

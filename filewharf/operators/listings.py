@@ -11,8 +11,6 @@ from filewharf.operators.common import with_costly_column
 LISTING_KEY = ["batch_id", "listing_url"]
 
 _TEXT_KEYS = ("name", "type", "sha", "url", "download_url")
-# Variants keep apart what a typed parse would blur: a missing key, a JSON null and a value of another type.
-_ELEMENTS = f"array<struct<{', '.join(f'{key}: variant' for key in (*_TEXT_KEYS, 'size'))}>>"
 
 
 def listing_url(api_url: str) -> Column:
@@ -23,28 +21,28 @@ def listing_url(api_url: str) -> Column:
 
 
 def decode_listings(listings: DataFrame) -> DataFrame:
-    """Add the ``outcome`` and the ``entries`` of each row's ``listing_url`` and ``body``.
+    """Add the ``outcome`` of each row's ``listing_url`` and ``body``, and turn a good body into ``entries``.
 
     The outcome is ``bad_request``, ``no_answer``, ``not_json``, ``not_array`` or ``ok``. Hosts
-    send error pages with status 200 and the reverse, so the status plays no part. ``entries`` has
-    one struct per array element, in which a value of the wrong JSON type is null.
+    send error pages with status 200 and the reverse, so the status plays no part. The entries are
+    variants, so an odd one cannot spoil its neighbours. Only a bad listing keeps its ``body``.
     """
     # Otherwise one object that repeats a key would make its whole listing unreadable.
     listings.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. In an array before an end mark, such text is an error.
     end_mark = F.xxhash64("body").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
-    parsed = with_costly_column(listings, "_json", wrapped)
     is_json = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(end_mark)
-    entries = F.when(is_json, F.transform(F.try_variant_get("_json", "$[0]", _ELEMENTS), _entry))
+    entries = F.when(is_json, F.try_variant_get("_json", "$[0]", "array<variant>"))
     outcome = (
-        F.when(F.col("listing_url").isNull(), "bad_request")
-        .when(F.col("body").isNull(), "no_answer")
-        .when(F.col("entries").isNotNull(), "ok")
+        F.when(F.isnull("listing_url"), "bad_request")
+        .when(F.isnull("body"), "no_answer")
+        .when(F.isnotnull("entries"), "ok")
         .when(is_json, "not_array")
         .otherwise("not_json")
     )
-    return with_costly_column(parsed, "entries", entries).withColumn("outcome", outcome).drop("_json")
+    decoded = with_costly_column(with_costly_column(listings, "_json", wrapped), "entries", entries)
+    return decoded.withColumns({"outcome": outcome, "body": F.when(F.isnull("entries"), F.col("body"))}).drop("_json")
 
 
 def readable_listings(responses: DataFrame) -> DataFrame:
@@ -58,25 +56,38 @@ def bad_listings(listings: DataFrame) -> DataFrame:
     return listings.where("outcome != 'ok'").drop("entries")
 
 
-def explode_entries(listings: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry: the columns in ``keep``, its ``pos`` from 0 and its values."""
-    return listings.select(*keep, F.posexplode("entries").alias("pos", "entry")).select(*keep, "pos", "entry.*")
+def entry_text(entry: Column | str, key: str) -> Column:
+    """An entry's value under ``key`` if it is a JSON string, the only JSON type that converts to binary."""
+    return F.try_variant_get(entry, f"$.{key}", "binary").cast("string")
 
 
-def filter_downloadable(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate the entries that name a file to download from those with a ``skip_reason``."""
-    return entries.where("skip_reason IS NULL"), entries.where("skip_reason IS NOT NULL")
+def entry_size(entry: Column | str) -> Column:
+    """An entry's size if it is a JSON integer of at most 64 bits."""
+    size = F.try_variant_get(entry, "$.size", "variant")
+    return F.when(F.schema_of_variant(size) == "BIGINT", size.cast("bigint"))
 
 
-def _entry(element: Column) -> Column:
-    def typed(key: str, sql_type: str) -> Column:
-        value = element[key]
-        return F.when(F.schema_of_variant(value) == sql_type, value.cast(sql_type))
+def explode_entries(listings: DataFrame, *keep: str) -> DataFrame:
+    """One row per entry: the columns in ``keep``, its ``pos`` from 0, its values and its ``skip_reason``.
 
+    An entry is skipped if it is ``not_object``, has ``no_key`` called download_url, or ``no_url`` under it.
+    """
+    as_object = F.try_variant_get("entry", "$", "struct<download_url: variant>")
     skip_reason = (
-        F.when(element.isNull(), "not_object")
-        .when(element["download_url"].isNull(), "no_key")
-        .when(F.schema_of_variant(element["download_url"]) != "STRING", "no_url")
+        F.when(entry_text("entry", "download_url").isNotNull(), None)
+        .when(as_object.isNull(), "not_object")
+        .when(as_object["download_url"].isNull(), "no_key")
+        .otherwise("no_url")
     )
-    texts = (typed(key, "STRING").alias(key) for key in _TEXT_KEYS)
-    return F.struct(*texts, typed("size", "BIGINT").alias("size"), skip_reason.alias("skip_reason"))
+    return listings.select(*keep, F.posexplode("entries").alias("pos", "entry")).select(
+        *keep,
+        "pos",
+        *(entry_text("entry", key).alias(key) for key in _TEXT_KEYS),
+        entry_size("entry").alias("size"),
+        skip_reason.alias("skip_reason"),
+    )
+
+
+def filter_downloadable(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Separate the entries that name a file to download from the skipped ones."""
+    return entries.where("download_url IS NOT NULL"), entries.where("download_url IS NULL")

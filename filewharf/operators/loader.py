@@ -42,8 +42,7 @@ class Loader:
 
     def load(self, requests: DataFrame, host: Host, portion: str | None = None, run_no: int | None = None) -> None:
         """Load ``requests``. The logs are replaced, or extended if this is a named ``portion``."""
-        listings = host.list_folders(requests)
-        listings = materialize(listings.withColumn("body", F.when(listings.outcome != "ok", listings.body)))
+        listings = materialize(host.list_folders(requests))
         self.bad_listings.write(bad_listings(listings), portion)
 
         fetched = host.fetch(route_files(listings))
@@ -66,7 +65,8 @@ class Loader:
         this_run = pending.agg(F.lit(run_no).alias("run_no"), F.count("*").alias("n_pending"))
         n_pending = runs.write(this_run, f"run{run_no}").first().n_pending
 
-        n_waves = math.ceil(n_pending / requests_per_wave)
+        # Even without requests, the first run creates the tables that its readers expect.
+        n_waves = max(math.ceil(n_pending / requests_per_wave), 0 if self.receipts.exists() else 1)
         for wave_no in range(n_waves):
             portion = f"run{run_no}-wave{wave_no}"
             wave = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(n_waves)) == wave_no)

@@ -87,7 +87,7 @@ def merge_csv_rows(
     is_new = F.col("modified_at") >= arrived_since
     files = _csv_files(spark, tables_dir)
     records = materialize(order_records(files.where(is_new) if table.exists() else files))
-    output.table("keyless_records").write(records.where("order_no IS NULL OR line_no IS NULL"))
+    output.keyed_table("keyless_records", ["path"]).upsert(records.where("order_no IS NULL OR line_no IS NULL"))
     if not table.exists():
         table.write(current_order_lines(records.where(~is_new)).withColumn("action", F.lit("kept")))
 

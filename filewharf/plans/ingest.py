@@ -11,6 +11,7 @@ from filewharf.functions.content import byte_length, sha256
 from filewharf.functions.paths import is_storable
 from filewharf.operators.common import spread
 from filewharf.operators.downloads import route_files
+from filewharf.operators.listings import entry_text
 from filewharf.operators.loader import Loader
 from filewharf.session import materialize
 from filewharf.sources.files import write_files
@@ -108,12 +109,12 @@ def ingest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Leaves the table ``downloads``, whose ``ok`` partition names the target of every success.
     """
     host = RecordedHost.from_tables(spark, tables_dir)
-    listings = materialize(host.list_folders(read_table(spark, tables_dir, "load_requests")).drop("body"))
+    listings = materialize(host.list_folders(read_table(spark, tables_dir, "load_requests")))
     fetched = host.fetch(route_files(listings))
     log = Output(spark, out_dir).table("downloads", partition_by=["status"])
     logged = log.write(fetched.select("request_id", "kind", "pos", "url", "dest_path", "status", "reason", "length"))
 
-    skipped = F.filter("entries", lambda entry: entry.skip_reason.isNotNull())
+    skipped = F.filter("entries", lambda entry: entry_text(entry, "download_url").isNull())
     listed = listings.groupBy("kind").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("outcome") != "ok").alias("n_bad_listings"),

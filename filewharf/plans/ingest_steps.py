@@ -31,14 +31,8 @@ def list_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
     Those requests go to the table ``bad_listings``, with the body that the host sent.
     """
-    answered = requested_listings(spark, tables_dir)
-    outcomes = materialize(
-        answered.select(
-            *("request_id", "listing_url", "http_status", "outcome"),
-            F.array_size("entries").alias("n_entries"),
-            F.when(answered.outcome != "ok", answered.body).alias("body"),
-        )
-    )
+    answered = requested_listings(spark, tables_dir).withColumn("n_entries", F.array_size("entries"))
+    outcomes = materialize(answered.select("request_id", "listing_url", "http_status", "outcome", "n_entries", "body"))
     Output(spark, out_dir).table("bad_listings").write(listings.bad_listings(outcomes).drop("n_entries"))
     return outcomes.drop("body")
 
@@ -51,8 +45,7 @@ def parse_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     output = Output(spark, out_dir)
     responses = read_table(spark, tables_dir, "listing_responses").select(*LISTING_KEY, "http_status", "body")
-    decoded = listings.decode_listings(responses.dropDuplicates(LISTING_KEY))
-    decoded = materialize(decoded.withColumn("body", F.when(decoded.outcome != "ok", decoded.body)))
+    decoded = materialize(listings.decode_listings(responses.dropDuplicates(LISTING_KEY)))
     output.table("bad_listings").write(listings.bad_listings(decoded))
 
     status = F.when(F.isnull("skip_reason"), "downloadable").otherwise("skipped").alias("status")

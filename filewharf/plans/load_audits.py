@@ -67,13 +67,18 @@ def verify_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the target paths at which different URLs with the same last segment overwrite each other."""
     succeeded, _ = split_failures(fetched_downloads(spark, tables_dir))
-    per_path = succeeded.groupBy("dest_path").agg(
-        F.count_distinct("url").alias("n_urls"),
-        F.count_distinct("sha256").alias("n_contents"),
-        (F.count_distinct("batch_id", "url") > F.count_distinct("batch_id")).alias("same_batch"),
-        F.max(F.struct(*PRECEDENCE))["url"].alias("winner_url"),
+    saves = materialize(succeeded.select("dest_path", *PRECEDENCE, "sha256"))
+    # The few paths that collide are found first, so that only they pay for the other distinct counts.
+    colliding = saves.groupBy("dest_path").agg(F.count_distinct("url").alias("n_urls")).where("n_urls > 1")
+    return (
+        lookup(saves, colliding, ["dest_path"], "inner")
+        .groupBy("dest_path", "n_urls")
+        .agg(
+            F.count_distinct("sha256").alias("n_contents"),
+            (F.count_distinct("batch_id", "url") > F.count_distinct("batch_id")).alias("same_batch"),
+            F.max(F.struct(*PRECEDENCE))["url"].alias("winner_url"),
+        )
     )
-    return per_path.where("n_urls > 1")
 
 
 def failed_file_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def unlisted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``was_listed`` tells whether an earlier listing did. Nothing is deleted.
     """
     source = ["volume_path", "kind", "listing_url"]
-    listings = materialize(requested_listings(spark, tables_dir).where("outcome = 'ok'").drop("body"))
+    listings = materialize(requested_listings(spark, tables_dir).where("outcome = 'ok'"))
     sources = listings.groupBy(source).agg(F.max("batch_id").alias("current_batch"))
     last_listed = route_files(listings).groupBy(*source, "dest_path").agg(F.max("batch_id").alias("last_batch"))
     listed = (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.operators.folder_graph import folder_links, reachable_totals, shortest_paths
-from filewharf.operators.listings import LISTING_KEY, explode_entries, listing_url, readable_listings
+from filewharf.operators.listings import LISTING_KEY, entry_size, entry_text, explode_entries, listing_url, readable_listings
 from filewharf.operators.ordered import Sequences
 from filewharf.session import materialize
 from filewharf.sources.host import DEFAULT_API_URL
@@ -20,8 +20,8 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     An unreadable listing is passed over rather than taken as empty. If a name repeats within a
     listing, its last entry counts.
     """
-    named_files = F.filter("entries", lambda entry: (entry["type"] == "file") & entry["name"].isNotNull())
-    files = F.transform(named_files, lambda entry: F.struct(entry["name"].alias("name"), entry["sha"].alias("sha")))
+    files = F.transform(_file_entries(), lambda entry: F.struct(*(entry_text(entry, key).alias(key) for key in ("name", "sha"))))
+    files = F.filter(files, lambda file: file["name"].isNotNull())
     listings = readable_listings(read_table(spark, tables_dir, "listing_responses"))
     listings = materialize(listings.select(*LISTING_KEY, files.alias("files")))
 
@@ -64,8 +64,8 @@ def crawl_subfolders(spark: SparkSession, tables_dir: str, out_dir: str | None =
     listings = materialize(readable_listings(read_table(spark, tables_dir, "listing_responses")))
 
     # Requests that start at the same folder share one walk.
-    starts = requests.selectExpr("batch_id", "start", "start AS node").distinct()
-    reached = shortest_paths(starts, folder_links(listings)).withColumnRenamed("node", "listing_url")
+    starts = requests.selectExpr("batch_id", "start", "start AS node")
+    reached = materialize(shortest_paths(starts, folder_links(listings)).withColumnRenamed("node", "listing_url"))
     Output(spark, out_dir).table("unreadable_folders").write(reached.join(listings, LISTING_KEY, "left_anti"))
 
     files = explode_entries(listings, *LISTING_KEY).selectExpr(*LISTING_KEY, "download_url AS url").dropna()
@@ -83,9 +83,9 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     A folder counts once however many routes lead to it.
     """
     listings = materialize(readable_listings(read_table(spark, tables_dir, "listing_responses")))
-    files = F.filter("entries", lambda entry: entry["type"] == "file")
+    files = _file_entries()
     # Listed sizes are the host's word, so they are summed in a type that they cannot overflow.
-    n_bytes = F.aggregate(files, F.lit(0).cast("decimal(38,0)"), lambda total, file: total + F.zeroifnull(file["size"]))
+    n_bytes = F.aggregate(files, F.lit(0).cast("decimal(38,0)"), lambda total, file: total + F.coalesce(entry_size(file), F.lit(0)))
     folders = listings.select(
         *("batch_id", F.col("listing_url").alias("node")),
         *(F.lit(1).alias("n_folders"), F.size(files).alias("n_files"), n_bytes.alias("n_bytes")),
@@ -95,3 +95,7 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reachable_totals(folders, links, ["n_folders", "n_files", "n_bytes"]).selectExpr(
         "batch_id", "node AS listing_url", "n_folders", "n_files", "try_cast(n_bytes AS BIGINT) AS n_bytes", "max_depth"
     )
+
+
+def _file_entries() -> Column:
+    return F.filter("entries", lambda entry: entry_text(entry, "type") == "file")

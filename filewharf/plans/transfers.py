@@ -107,9 +107,10 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     sketches = urls.groupBy("sketch_group").agg(
         F.count("*").alias("n_all"), F.expr(f"approx_top_k_accumulate(url, {_URLS_TRACKED})").alias("sketch")
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty log, where there would be no sketch to read.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("n_all").alias("n_all"), F.expr(f"approx_top_k_combine(sketch, {_URLS_TRACKED})").alias("sketch")
     )
     # At most 250 URLs can each hold 0.4% of the rows.
-    leaders = merged.where("n_all > 0").selectExpr("n_all", "inline(approx_top_k_estimate(sketch, 250)) AS (url, n_rows)")
+    leaders = merged.selectExpr("n_all", "inline(approx_top_k_estimate(sketch, 250)) AS (url, n_rows)")
     return leaders.where("n_rows >= 0.0045 * n_all").drop("n_all")

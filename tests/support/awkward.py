@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import numpy as np
 
+from tests.support.brute_force import ORDER_HEADER
 from tests.support.documents import jpeg, pdf, png
 from tests.support.tables import VOLUME, at, dir_entry, file_entry, listing, request, response, stored
 
-HEADER = "order_no,line_no,product,note,quantity,unit_price,order_date"
+
 
 BATCHES = [-4, 0, 3, 5, 8, 13, 2**40]
 FOLDERS = ["/a", "/a/", "/A", "/b", "/c", "/d", "/資料"]
@@ -78,7 +79,7 @@ def awkward_rows(seed=7):
 
     def csv_file():
         records = [",".join(mostly(pick(pool[:2]), *pool) for pool in CSV_FIELDS) for _ in range(chance.randrange(7))]
-        lines = [mostly(HEADER, HEADER + ",channel", "", "番号,,内容"), *records, *chance.sample(["", " ", '1,"open'], 2)]
+        lines = [mostly(ORDER_HEADER, ORDER_HEADER + ",channel", "", "番号,,内容"), *records, *chance.sample(["", " ", '1,"open'], 2)]
         text = pick(["\n", "\r\n"]).join(lines[: chance.randint(1, len(lines))]) + pick(["", "\n", "\r\n", "\r"])
         return text.encode(pick(["utf-8", "utf-8-sig", "cp932"]))
 
