@@ -23,7 +23,6 @@ from filewharf.plans import (
     workspaces,
 )
 from filewharf.session import build_session
-from filewharf.sources.output import Output
 from filewharf.streaming import bursts, csv_records, examples, hourly, loads, overdue, pdf_pages
 
 JOBS = [

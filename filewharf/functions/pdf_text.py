@@ -40,6 +40,8 @@ class _Pointer(NamedTuple):
 
 def page_texts(content: bytes) -> list[str]:
     """One text per page in page-tree order, with a line for each text-showing operator."""
+    if re.search(rb"/Encrypt\b", content.rpartition(b"trailer")[2]):
+        raise PdfError("encrypted")
     try:
         file = _File(content)
         texts = [file.text(page, resources) for page, resources in file.pages()]
@@ -68,8 +70,6 @@ class _File:
                 number = number + 1 if state else int(first)
             _, (trailer,), _ = next(_statements(content, end + len(b"trailer")))
             self.trailer, table = trailer | self.trailer, trailer.get("Prev")
-        if "Encrypt" in self.trailer:
-            raise PdfError("encrypted")
 
     def pages(self) -> list[tuple[dict, dict]]:
         """Each page with its fonts' decoders, so that a font problem shows before any damaged page."""

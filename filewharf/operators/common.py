@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import DataType
 
 from filewharf.session import ship_package
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to a ``table`` that has just been grouped by that key.
@@ -32,6 +35,17 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return best.select(*key, "_best.*").select(rows.columns)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Before heavy ``rows`` are shuffled for a join, drop those whose key is surely not in ``wanted``.
+
+    This broadcasts eight bytes per wanted row, and so is only done if a count shows them to be few.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter for the range that ``column`` covers in ``rows``, which lets a scan skip row groups."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
@@ -42,12 +56,25 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core its share of rows that are small but cause much work, such as the paths of files to read."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, key)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out by ``key`` if it has too few splits to use every core. Large scans are not shuffled."""
+    """Shuffle a scan by ``key`` if it has too few splits to use every core. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Hand the rows that a task produces back to Spark as they come, ``size`` at a time."""
+    while some := list(islice(rows, size)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
 def per_file(spark: SparkSession, helper: Callable[[bytes], object], sql_type: str) -> Callable[[Column], Column]:
     """Make a column function of a Python ``helper`` for one file's bytes, fed in Arrow batches.
 

@@ -19,9 +19,9 @@ class Field(NamedTuple):
     labels: Sequence[str]
     value_type: ValueType
 
-    def extract(self, text: Column | str) -> Column:
+    def word(self, text: Column | str) -> Column:
         labels = "|".join(map(re.escape, self.labels))
-        return self.value_type.parse(F.regexp_extract(text, rf"(?:{labels}): ([^ \t\r\n]*)", 1))
+        return F.regexp_extract(text, rf"(?:{labels}): ([^ \t\r\n]*)", 1)
 
 
 # The fields of an order, with their English and Japanese labels.
@@ -33,4 +33,5 @@ ORDER_FIELDS = (ORDER_NO, ORDER_DATE, TOTAL)
 
 def with_fields(rows: DataFrame, text: Column | str, fields: Sequence[Field] = ORDER_FIELDS) -> DataFrame:
     """Add a column per field. It is null if the label is absent or its first value is malformed."""
-    return rows.withColumns({field.name: field.extract(text) for field in fields})
+    words = rows.withColumns({field.name: field.word(text) for field in fields})
+    return words.withColumns({field.name: field.value_type.parse(F.col(field.name)) for field in fields})

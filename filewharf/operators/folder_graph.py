@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filewharf.operators.common import lookup
+from filewharf.operators.common import in_batches, lookup
 from filewharf.operators.listings import LISTING_KEY, explode_entries
 from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Output
@@ -25,7 +25,6 @@ SMALL_RUN_SIZE = 2000
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
 _PATHS_SCHEMA = pa.schema({"batch_id": pa.int64(), "start": pa.string(), "node": pa.string(), "depth": pa.int32()})
-_PATHS_PER_BATCH = 10_000
 
 
 def folder_links(listings: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
     # A path back to the start's own class brings in the start itself and, if it has any, its twins.
     returns = F.col("node") == F.col("start")
     beyond = (
-        lookup(paths, classes, _NODE, "inner")
+        lookup(paths, classes, _NODE)
         .groupBy("batch_id", F.col("start").alias("twin_class"))
         .agg(
             F.bool_or(returns).alias("includes_start"),
@@ -101,8 +100,7 @@ def _with_twin_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _walk_in_tasks(edges: DataFrame) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for run in batch.to_pylist() for path in _walk_run(**run))
-        while some := list(islice(paths, _PATHS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=_PATHS_SCHEMA)
+        return in_batches(paths, _PATHS_SCHEMA)
 
     ship_package(edges.sparkSession)
     runs = edges.groupBy("batch_id").agg(F.collect_list(F.struct("source", "target", "is_seed")).alias("edges"))

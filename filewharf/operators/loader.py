@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,11 @@ class Loader:
         n_pending = runs.write(this_run, f"run{run_no}").first().n_pending
 
         # Even without requests, the first run creates the tables that its readers expect.
-        n_waves = max(math.ceil(n_pending / requests_per_wave), 0 if self.receipts.exists() else 1)
-        for wave_no in range(n_waves):
-            portion = f"run{run_no}-wave{wave_no}"
-            wave = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(n_waves)) == wave_no)
-            self.load(wave, host.narrowed_to(wave), portion, run_no)
-            finished.write(wave.select("request_id"), portion)
+        if n_pending or not self.receipts.exists():
+            for wave_no, wave in enumerate(_waves(pending, math.ceil(n_pending / requests_per_wave))):
+                portion = f"run{run_no}-wave{wave_no}"
+                self.load(wave, host.narrowed_to(wave), portion, run_no)
+                finished.write(wave.select("request_id"), portion)
         return n_pending
 
     def adopt(self, files: DataFrame) -> None:
@@ -97,3 +97,13 @@ class Loader:
             .where(stored.stored.isNull() | (F.struct(*PRECEDENCE) > stored.stored))
             .select(*winners.columns, action.alias("action"))
         )
+
+
+def _waves(requests: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+    """Ranges of runs with about equally many requests. The latest come first, so no file is written twice."""
+    if n_waves > 1:
+        shares = [n / n_waves for n in range(1, n_waves)]
+        for cut in sorted(set(requests.agg(F.percentile_approx("batch_id", shares)).first()[0]), reverse=True):
+            yield requests.where(F.col("batch_id") > cut)
+            requests = requests.where(F.col("batch_id") <= cut)
+    yield requests

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import PDF_START, is_truncated, starts_with
 from filewharf.functions.pdf_text import PdfError, page_texts
 from filewharf.operators.common import per_file, with_costly_column
-from filewharf.operators.fields import ORDER_NO
+from filewharf.operators.fields import ORDER_NO, with_fields
 
 AMOUNT = r"[0-9]{1,16}\.[0-9]{2}"
 
@@ -55,7 +55,7 @@ def line_items(pdfs: DataFrame, *keep: str) -> DataFrame:
         lines = F.filter(F.split(page, "\n"), lambda line: line.rlike(_ITEM_LINE))
         return F.transform(lines, lambda line: F.struct((index + 1).alias("page_no"), F.split(line, " ").alias("words")))
 
-    orders = pdfs.withColumn("order_no", ORDER_NO.extract(document_text()))
+    orders = with_fields(pdfs, document_text(), [ORDER_NO])
     items = orders.select(*keep, "order_no", F.posexplode(F.flatten(F.transform("pages", items_of))).alias("index", "item"))
     words = F.col("item.words")
     return items.select(

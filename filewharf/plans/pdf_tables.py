@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import tidy_path
-from filewharf.operators.common import lookup, spread
+from filewharf.operators.common import deal_out, lookup, spread
 from filewharf.operators.fields import with_fields
 from filewharf.operators.loader import Loader
 from filewharf.operators.pdfs import document_text, line_items, page_rows, read_pdfs
@@ -80,8 +80,7 @@ def ingest_and_extract_pdfs(
 
     origin = ["dest_path", "batch_id", "url"]
     stored = loader.receipts.read().select(*origin, tidy_path("dest_path").alias("path"))
-    stored = stored.repartition(spark.sparkContext.defaultParallelism, "path")
-    pdfs = read_pdfs(read_files(stored, loader.root, "path"))
+    pdfs = read_pdfs(read_files(deal_out(stored, "path"), loader.root, "path"))
     documents = pdfs.select(*origin, "error", F.array_size("pages").alias("n_pages"), document_text().alias("text"))
     save_table(with_fields(documents, "text").drop("text"), table)
     output.table("unreadable_pdfs").write(spark.table(table).where("error IS NOT NULL").select(*origin, "error"))

@@ -56,8 +56,8 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_subfolders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each request's subfolders to any depth and list the files found, each at its least depth.
 
-    Depth 0 is what the one-level load fetches; the rest is what it misses. Folders that are
-    reached but have no readable listing go to the table ``unreadable_folders``.
+    Depth 0 is what the one-level load fetches; the rest is what it misses. Leaves the tables
+    ``reached_folders`` and, for those without a readable listing, ``unreadable_folders``.
     """
     requests = read_table(spark, tables_dir, "load_requests")
     requests = requests.select("request_id", "batch_id", listing_url(DEFAULT_API_URL).alias("start")).dropna()
@@ -65,8 +65,10 @@ def crawl_subfolders(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     # Requests that start at the same folder share one walk.
     starts = requests.selectExpr("batch_id", "start", "start AS node")
-    reached = materialize(shortest_paths(starts, folder_links(listings)).withColumnRenamed("node", "listing_url"))
-    Output(spark, out_dir).table("unreadable_folders").write(reached.join(listings, LISTING_KEY, "left_anti"))
+    paths = shortest_paths(starts, folder_links(listings))
+    output = Output(spark, out_dir)
+    reached = output.table("reached_folders").write(paths.withColumnRenamed("node", "listing_url"))
+    output.table("unreadable_folders").write(reached.join(listings, LISTING_KEY, "left_anti"))
 
     files = explode_entries(listings, *LISTING_KEY).selectExpr(*LISTING_KEY, "download_url AS url").dropna()
     nearest = (

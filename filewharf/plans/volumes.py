@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filewharf.functions.content import byte_length, file_format, is_truncated, sha256
 from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable, last_segment, parent_folder
-from filewharf.operators.common import spread
+from filewharf.operators.common import deal_out, spread
 from filewharf.operators.loader import storage_root
 from filewharf.sources import catalog, files
 from filewharf.sources.output import Output
@@ -56,17 +56,16 @@ def scan_files(
 def scan_volumes(spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",)) -> DataFrame:
     """The files below ``root`` in folders of the given ``kinds``, with ``kind``, ``file_name`` and ``content``.
 
-    Empty files, hidden files and names with none of the ``endings`` are left out without being opened.
+    Empty files, hidden files and names with none of the ``endings`` are left out.
     """
     name = F.col("file_name")
     wanted = (
         files.list_files(spark, root)
         .withColumns({"kind": parent_folder("path"), "file_name": last_segment("path")})
-        .where(F.col("kind").isin(*kinds) & F.exists(F.lit(list(endings)), lambda ending: name.endswith(ending)))
-        .where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
+        .where(F.col("kind").isin(*kinds) & ~name.startswith("_") & ~name.startswith("."))
+        .where(F.exists(F.lit(list(endings)), lambda ending: name.endswith(ending)))
     )
-    # One folder may hold a large share of the files, so they are dealt out by name before reading.
-    return files.read_files(wanted.repartition(spark.sparkContext.defaultParallelism, "path"), root, "path")
+    return files.read_files(deal_out(wanted, "path"), root, "path").where(byte_length("content") > 0)
 
 
 def save_table(

@@ -8,19 +8,22 @@ Repeating them, as Spark does when it loses an executor, changes nothing.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from filewharf.operators.common import deal_out, in_batches
 from filewharf.session import materialize, ship_package
-from filewharf.sources.filesystem import atomic_writer, chunks, open_filesystem, open_raw, qualified
+from filewharf.sources.filesystem import children, chunks, open_filesystem, open_raw, qualified, write_atomically
 
 _BATCH_BYTES = 32 << 20
+_LISTED_SCHEMA = pa.schema({"path": pa.string(), "is_pending": pa.bool_()})
 
 
 def write_files(files: DataFrame, root: str, path: Column | str) -> DataFrame:
@@ -76,7 +79,7 @@ def read_files(files: DataFrame, root: str, path: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -> DataFrame:
-    """The ``path`` and ``length`` of every file below ``root``, empty and hidden ones included.
+    """The ``path`` of every file below ``root``, empty and hidden ones included.
 
     Spark's ``binaryFile`` source gathers all names in one process and cannot open names that hold
     a colon, as names taken from URLs may. Here each task walks on until it has seen
@@ -84,37 +87,36 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
     """
     ship_package(spark)
     root = qualified(spark, root)
-    schema = pa.schema({"path": pa.string(), "length": pa.int64(), "is_pending": pa.bool_()})
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(starts: Iterable[str]) -> Iterator[tuple[str, bool]]:
         filesystem, base = open_filesystem(root)
-
-        def rows(entries: list[fs.FileInfo]) -> list[pa.RecordBatch]:
-            paths = [entry.path[len(base) :] for entry in entries]
-            columns = [paths, [entry.size for entry in entries], [not entry.is_file for entry in entries]]
-            return pa.table(columns, schema=schema).to_batches(entries_per_task)
-
         n_seen = 0
-        for batch in batches:
-            for start in batch["path"].to_pylist():
-                pending = [fs.FileInfo(base + start, fs.FileType.Directory)]
-                while pending:
-                    entries = filesystem.get_file_info(fs.FileSelector(pending.pop().path, allow_not_found=True))
-                    pending += [entry for entry in entries if entry.type == fs.FileType.Directory]
-                    yield from rows([entry for entry in entries if entry.is_file])
-                    n_seen += len(entries)
-                    if n_seen >= entries_per_task:
-                        break
-                yield from rows(pending)
+        for start in starts:
+            pending = [start]
+            while pending:
+                folder = pending.pop()
+                for name, is_folder in children(filesystem, base + folder):
+                    n_seen += 1
+                    if is_folder:
+                        pending.append(f"{folder}/{name}")
+                    else:
+                        yield f"{folder}/{name}", False
+                if n_seen >= entries_per_task:
+                    break
+            yield from ((folder, True) for folder in pending)
+
+    def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = (start for batch in batches for start in batch["path"].to_pylist())
+        return in_batches(walk(starts), _LISTED_SCHEMA)
 
     found = []
     folders = spark.sql("SELECT '' AS path")
     while True:
-        found.append(materialize(folders.mapInArrow(walk, "path STRING, length BIGINT, is_pending BOOLEAN")))
+        found.append(materialize(folders.mapInArrow(walk_batches, from_arrow_schema(_LISTED_SCHEMA))))
         folders = found[-1].where("is_pending").select("path")
         if folders.isEmpty():
-            return reduce(DataFrame.union, found).where("NOT is_pending").drop("is_pending")
-        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+            return reduce(DataFrame.union, found).where("NOT is_pending").select("path")
+        folders = deal_out(folders, "path")
 
 
 def _below(base: str, path: str) -> str:
@@ -148,8 +150,7 @@ def _put_files(
                 with open_source(value.as_py()) as source:
                     if not _holds(filesystem, target, source):
                         source.seek(0)
-                        with atomic_writer(filesystem, target) as sink:
-                            sink.writelines(chunks(source))
+                        write_atomically(filesystem, target, chunks(source))
             yield batch.drop_columns(["_target", source_column])
 
     target = F.col(path) if isinstance(path, str) else path

@@ -6,7 +6,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
-PARTIAL_SUFFIX = ".partial"
 
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
@@ -38,22 +37,33 @@ def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def atomic_writer(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write to a hidden neighbour of ``path`` that takes its name only once it is complete.
+def partial_file(filesystem: fs.FileSystem, folder: str) -> Iterator[str]:
+    """A new hidden path in ``folder``, to be written and then renamed. It is cleared away after an error.
 
     Each attempt has a name of its own, so retried and speculative tasks cannot disturb each other.
     """
-    partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}{PARTIAL_SUFFIX}"
+    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
     try:
-        with filesystem.open_output_stream(partial, compression=None) as sink:
-            yield sink
-        filesystem.move(partial, path)
+        yield partial
     except BaseException:
         with suppress(OSError):
             filesystem.delete_file(partial)
         raise
 
 
+def write_raw(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> int:
+    """Write the bytes as they are, without packing names such as ``*.gz``, and count them."""
+    with filesystem.open_output_stream(path, compression=None) as sink:
+        return sum(sink.write(piece) for piece in pieces)
+
+
+def write_atomically(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file that appears under its name, in place of any older one, only once it is complete."""
+    with partial_file(filesystem, posixpath.dirname(path)) as partial:
+        write_raw(filesystem, partial, pieces)
+        filesystem.move(partial, path)
+
+
 def open_raw(filesystem: fs.FileSystem, path: str) -> pa.NativeFile:
     """Open a file for its stored bytes, without unpacking names such as ``*.gz``."""
     return filesystem.open_input_stream(path, compression=None)
@@ -64,10 +74,19 @@ def chunks(source) -> Iterator[bytes]:
     return iter(lambda: source.read(CHUNK_BYTES), b"")
 
 
+def children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of everything directly in ``folder``, and whether it is a folder; nothing if that is absent."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        # Mounted folders can be read name by name, without looking at each file.
+        with suppress(FileNotFoundError), os.scandir(folder) as entries:
+            yield from ((entry.name, entry.is_dir()) for entry in entries)
+    else:
+        entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.base_name, not entry.is_file) for entry in entries)
+
+
 def child_names(uri: str) -> list[str]:
-    """The names directly in a folder; none if the folder is absent."""
-    filesystem, path = open_filesystem(uri)
-    return [child.base_name for child in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+    return [name for name, _ in children(*open_filesystem(uri))]
 
 
 def read_bytes(uri: str) -> bytes:
@@ -80,5 +99,4 @@ def write_bytes(uri: str, content: bytes) -> None:
     """Write one small file atomically, creating its folder."""
     filesystem, path = open_filesystem(uri)
     filesystem.create_dir(posixpath.dirname(path))
-    with atomic_writer(filesystem, path) as sink:
-        sink.write(content)
+    write_atomically(filesystem, path, [content])

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import blob_sha, byte_length, sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import lookup, within_range_of
+from filewharf.operators.common import lookup, prefilter, within_range_of
 from filewharf.operators.downloads import route_files, with_status
 from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
+from filewharf.session import materialize
 from filewharf.sources.files import write_files
 from filewharf.sources.tables import read_table
 
@@ -82,7 +83,9 @@ class RecordedHost(Host):
         )
 
     def deliver(self, winners: DataFrame, root: str) -> DataFrame:
+        winners = materialize(winners)
         contents = self._first_attempts().where(is_good()).select(*_DOWNLOAD_KEY, "content")
+        contents = prefilter(contents, winners, _DOWNLOAD_KEY)
         # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
         # one URL of one run wins at most once per target folder.
         files = winners.join(contents.dropDuplicates(_DOWNLOAD_KEY), _DOWNLOAD_KEY)

@@ -8,27 +8,34 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException, IncompleteRead
 from typing import TypeVar
 from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import PERMANENT_STATUSES
+from filewharf.operators.common import deal_out, in_batches
 from filewharf.session import materialize, ship_package
 from filewharf.sources.files import copy_files
-from filewharf.sources.filesystem import atomic_writer, chunks, open_filesystem, qualified
+from filewharf.sources.filesystem import chunks, open_filesystem, partial_file, qualified, write_raw
 from filewharf.sources.host import Host
 
 # How many transfers a host is asked to serve at once.
 MAX_TRANSFERS = 10
 
-_URLS_PER_BATCH = 100
+_ANSWERS_PER_BATCH = 100
+_LISTING_ANSWERS = pa.schema({"listing_url": pa.string(), "http_status": pa.int32(), "body": pa.string()})
+_DOWNLOAD_ANSWERS = pa.schema(
+    {"url": pa.string(), "http_status": pa.int32(), "length": pa.int64(), "sha256": pa.string()}
+)
 
 Result = TypeVar("Result")
 
@@ -121,58 +128,57 @@ class HttpHost(Host):
     client: HttpClient = HttpClient()
 
     def deliver(self, winners: DataFrame, root: str) -> DataFrame:
-        staged = winners.withColumn("source_path", F.concat(F.lit("/"), F.sha2("url", 256)))
+        staged = deal_out(winners, "dest_path").withColumn("source_path", F.concat(F.lit("/"), "sha256"))
         return copy_files(staged, self.staging, root, tidy_path("dest_path"))
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
-        def start_task():
-            return lambda _, body: {"body": b"".join(body).decode("utf-8-sig", "replace")}
-
-        answers = self._request_all(requests, "listing_url", start_task, {"body": pa.string()})
+        answers = self._request_all(requests, _LISTING_ANSWERS, self._get_listings)
         return requests.join(answers, "listing_url", "left")
 
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
-        staging = qualified(downloads.sparkSession, self.staging)
-
-        def start_task():
-            filesystem, folder = open_filesystem(staging)
-            filesystem.create_dir(folder)
-
-            def stage(url: str, body: Iterator[bytes]) -> dict:
-                digest = hashlib.sha256()
-                with atomic_writer(filesystem, f"{folder}/{hashlib.sha256(url.encode()).hexdigest()}") as sink:
-                    for chunk in body:
-                        digest.update(chunk)
-                        sink.write(chunk)
-                    return {"length": sink.tell(), "sha256": digest.hexdigest()}
-
-            return stage
-
-        measures = {"length": pa.int64(), "sha256": pa.string()}
-        answers = self._request_all(downloads.where("has_usable_name"), "url", start_task, measures)
+        get_files = partial(self._get_files, staging=qualified(downloads.sparkSession, self.staging))
+        answers = self._request_all(downloads.where("has_usable_name"), _DOWNLOAD_ANSWERS, get_files)
         is_good = F.when(F.isnotnull("http_status"), F.isnotnull("sha256"))
         answers = answers.withColumns({"is_good": is_good, "blob_sha": F.lit(None).cast("string")})
         return downloads.join(answers, "url", "left")
 
-    def _request_all(
-        self, rows: DataFrame, url_column: str, start_task: Callable[[], Callable], fields: dict[str, pa.DataType]
-    ) -> DataFrame:
-        """One row per distinct web URL: its ``http_status`` and the ``fields`` made from its body."""
+    def _request_all(self, rows: DataFrame, schema: pa.Schema, get_all: Callable) -> DataFrame:
+        """Put each distinct web URL through ``get_all``. The first column of ``schema`` names the URLs."""
         ship_package(rows.sparkSession)
-        client = self.client
-        schema = pa.schema({url_column: pa.string(), "http_status": pa.int32(), **fields})
+        column = schema.names[0]
 
         def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opener, consume = client.build_opener(), start_task()
-
-            def answer(url: str) -> dict:
-                status, values = client.get(opener, url, lambda body: consume(url, body))
-                return {url_column: url, "http_status": status, **(values or {})}
-
-            for batch in batches:
-                for offset in range(0, batch.num_rows, _URLS_PER_BATCH):
-                    urls = batch[url_column].slice(offset, _URLS_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist([answer(url) for url in urls], schema)
-
-        urls = rows.select(url_column).where(F.col(url_column).rlike(r"(?i)\Ahttps?://")).distinct()
-        return materialize(urls.repartition(self.max_transfers, url_column).mapInArrow(request, from_arrow_schema(schema)))
+            urls = (url for batch in batches for url in batch[column].to_pylist())
+            return in_batches(get_all(urls), schema, _ANSWERS_PER_BATCH)
+
+        distinct = rows.select(column).where(F.col(column).rlike(r"(?i)\Ahttps?://")).distinct()
+        lanes = distinct.repartition(self.max_transfers, column)
+        return materialize(lanes.mapInArrow(request, from_arrow_schema(schema)))
+
+    def _get_listings(self, urls: Iterator[str]) -> Iterator[tuple]:
+        opener = self.client.build_opener()
+        for url in urls:
+            yield url, *self.client.get(opener, url, lambda body: b"".join(body).decode("utf-8-sig", "replace"))
+
+    def _get_files(self, urls: Iterator[str], staging: str) -> Iterator[tuple]:
+        opener = self.client.build_opener()
+        filesystem, folder = open_filesystem(staging)
+        filesystem.create_dir(folder)
+        for url in urls:
+            status, measures = self.client.get(opener, url, partial(_stage, filesystem, folder))
+            yield url, status, *(measures or (None, None))
+
+
+def _stage(filesystem: fs.FileSystem, folder: str, body: Iterator[bytes]) -> tuple[int, str]:
+    """Stream a body into a file named after its SHA-256. Returns its length and that name."""
+    digest = hashlib.sha256()
+
+    def hashed() -> Iterator[bytes]:
+        for piece in body:
+            digest.update(piece)
+            yield piece
+
+    with partial_file(filesystem, folder) as path:
+        length = write_raw(filesystem, path, hashed())
+        filesystem.move(path, f"{folder}/{digest.hexdigest()}")
+    return length, digest.hexdigest()

@@ -70,6 +70,10 @@ class Table:
             commit = next(earlier, None) or self._commit(rows, "part", portion)
         return self._read([commit]).drop(_COMMIT)
 
+    def portions(self) -> list[str]:
+        """The names of the portions that have been added."""
+        return [commit.portion for commit in self._completed() if commit.scope == "part"]
+
     def obsolete_folders(self) -> list[str]:
         """The replaced and abandoned commits, which a retention policy may expire while no job runs."""
         current = set(self._current())

@@ -20,7 +20,7 @@ from filewharf.functions.times import period_number, shifted
 from filewharf.operators.common import within_range_of
 from filewharf.session import materialize
 from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 
 def bursts_table(output: Output) -> KeyedTable:
@@ -62,8 +62,8 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Follow the download log as a stream. Returns the bursts of at least ``min_failures``, open ones too."""
     output = Output(spark, out_dir)
-    responses = Feed(output, tables_dir, "download_responses")
-    replay([responses], [bursts_writer(responses.stream, output)], n_portions)
+    replay = Replay(output, tables_dir, n_portions)
+    replay.run(bursts_writer(replay.stream("download_responses"), output))
     return bursts_table(output).read().where(F.col("n_failures") >= min_failures)
 
 

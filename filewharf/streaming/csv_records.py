@@ -10,7 +10,7 @@ from filewharf.functions.paths import parent_folder
 from filewharf.functions.times import utc_day
 from filewharf.operators.csv_files import ORDER_LINES
 from filewharf.sources.output import Output, Table
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 
 def records_table(output: Output) -> Table:
@@ -34,8 +34,8 @@ def stream_load_csv(
 ) -> DataFrame:
     """Load the order files as a stream. Returns control totals of what was written, per day of arrival."""
     output = Output(spark, out_dir)
-    files = Feed(output, tables_dir, "volume_files")
-    replay([files], [csv_records_writer(files.stream, output)], n_portions)
+    replay = Replay(output, tables_dir, n_portions)
+    replay.run(csv_records_writer(replay.stream("volume_files"), output))
 
     written = records_table(output).read().where("status != 'refused'")
     return written.groupBy(utc_day("modified_at").alias("day")).agg(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.operators.splits import FORMAT_OPTIONS, SPLITS, read_splits, split_of
 from filewharf.sources.output import Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 
 def split_writer(examples: DataFrame, key: str, split: str, output: Output) -> DataStreamWriter:
@@ -26,7 +26,8 @@ def stream_export_splits(
 ) -> DataFrame:
     """Split the labelled texts as a stream. Returns each example as read back, with the size of its body."""
     output = Output(spark, out_dir)
-    examples = Feed(output, tables_dir, "text_examples")
-    replay([examples], [split_writer(examples.stream, "doc_key", split, output) for split in SPLITS], n_portions)
-    exported = read_splits(spark, output.uri, examples.stream.schema)
+    replay = Replay(output, tables_dir, n_portions)
+    examples = replay.stream("text_examples")
+    replay.run(*(split_writer(examples, "doc_key", split, output) for split in SPLITS))
+    exported = read_splits(spark, output.uri, examples.schema)
     return exported.select("example_id", "split", "doc_key", F.length("body").cast("bigint").alias("n_chars"))

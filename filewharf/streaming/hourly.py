@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from filewharf.functions.responses import ATTEMPT_KEY, THROTTLED_STATUS, good_bytes, is_good
 from filewharf.functions.times import utc_hour
 from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 
 def hourly_table(output: Output) -> KeyedTable:
@@ -50,6 +50,7 @@ def stream_hourly_downloads(
 ) -> DataFrame:
     """Monitor the download log as a stream with late and repeated rows. Returns the hourly table."""
     output = Output(spark, out_dir)
-    responses = Feed(output, tables_dir, "download_responses")
-    replay([responses], [hourly_writer(responses.stream, output, max_disorder="1 hour")], n_portions)
+    replay = Replay(output, tables_dir, n_portions)
+    # Only a backfill is known to deliver in order of logging.
+    replay.run(hourly_writer(replay.stream("download_responses"), output, "1 hour" if n_portions else None))
     return hourly_table(output).read()

@@ -11,7 +11,7 @@ from filewharf.operators.loader import Loader
 from filewharf.plans.ingest import STORED_FILE_COLUMNS
 from filewharf.sources.host import Host, RecordedHost
 from filewharf.sources.output import Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 
 def ingest_writer(requests: DataFrame, host: Host, loader: Loader) -> DataStreamWriter:
@@ -36,8 +36,8 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Load the requests as a stream. Returns each stored file, and how often its path was downloaded."""
     loader = Loader(Output(spark, out_dir), root)
-    requests = Feed(loader.output, tables_dir, "load_requests")
-    replay([requests], [ingest_writer(requests.stream, RecordedHost.from_tables(spark, tables_dir), loader)], n_portions)
+    replay = Replay(loader.output, tables_dir, n_portions)
+    replay.run(ingest_writer(replay.stream("load_requests"), RecordedHost.from_tables(spark, tables_dir), loader))
 
     succeeded, _ = split_failures(loader.downloads.read())
     saves = succeeded.groupBy("dest_path").agg(F.count("*").alias("n_saves"))

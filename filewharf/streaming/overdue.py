@@ -20,7 +20,7 @@ from filewharf.operators.listings import LISTING_KEY, decode_listings, explode_e
 from filewharf.sources.host import DEFAULT_API_URL
 from filewharf.sources.output import KeyedTable, Output
 from filewharf.sources.tables import read_table
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 _LISTED_COLUMNS = [*LISTING_KEY, "url", "received_at", "due_at"]
 
@@ -66,8 +66,9 @@ def stream_overdue_downloads(
     output = Output(spark, out_dir)
     requests = read_table(spark, tables_dir, "load_requests")
     requested = requests.select("batch_id", listing_url(DEFAULT_API_URL).alias("listing_url")).distinct()
-    listings, responses = (Feed(output, tables_dir, table) for table in ("listing_responses", "download_responses"))
-    replay([listings, responses], [overdue_writer(listings.stream, responses.stream, requested, output)], n_portions)
+    replay = Replay(output, tables_dir, n_portions)
+    listings, responses = replay.stream("listing_responses"), replay.stream("download_responses")
+    replay.run(overdue_writer(listings, responses, requested, output))
     return overdue_table(output).read().where("is_overdue").select(*LISTING_KEY, "url", "due_at")
 
 

@@ -11,7 +11,7 @@ from filewharf.functions.responses import is_good
 from filewharf.operators.common import greatest_per_key
 from filewharf.operators.pdfs import page_rows, read_pdfs
 from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Feed, replay
+from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
 _VERSION = ["batch_id", "attempt"]
 
@@ -44,6 +44,6 @@ def stream_pdf_pages(
 ) -> DataFrame:
     """Extract PDFs from the download stream. Returns the pages of each URL's latest version."""
     output = Output(spark, out_dir)
-    responses = Feed(output, tables_dir, "download_responses")
-    replay([responses], [pdf_pages_writer(responses.stream, output)], n_portions)
+    replay = Replay(output, tables_dir, n_portions)
+    replay.run(pdf_pages_writer(replay.stream("download_responses"), output))
     return pages_table(output).read().select("url", "page_no", "batch_id", "text", "error")

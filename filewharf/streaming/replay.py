@@ -1,9 +1,7 @@
-"""Backfill a streaming job from stored tables, in order of arrival."""
+"""Feed the input tables to streaming writers: as a backfill in portions, or as they grow."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,26 +26,6 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
-class Feed:
-    """A stored table that lands in a folder portion by portion, each covering an equal stretch of time."""
-
-    def __init__(self, output: Output, tables_dir: str, table: str):
-        self._rows = read_table(output.spark, tables_dir, table)
-        self._arrival = F.col(ARRIVAL_TIMES[table])
-        self._landing = output.table(f"landing/{table}")
-        self._span = self._rows.agg(F.unix_micros(F.min(self._arrival)), F.unix_micros(F.max(self._arrival))).first()
-        self.stream = read_stream(output.spark, f"{self._landing.uri}/*", table)
-
-    def land(self, portion_no: int, n_portions: int) -> None:
-        """Deliver one portion, unless an earlier replay has."""
-        first, last = (instant or 0 for instant in self._span)
-        start, end = (
-            F.timestamp_micros(F.lit(first + (last + 1 - first) * n // n_portions)) for n in (portion_no, portion_no + 1)
-        )
-        portion = self._rows.where((self._arrival >= start) & (self._arrival < end))
-        self._landing.write(portion, f"portion{portion_no}")
-
-
 def run_available(*writers: DataStreamWriter) -> None:
     """Start the writers from their checkpoints, let them take in all that has landed, and stop them."""
     queries = []
@@ -61,9 +39,48 @@ def run_available(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter], n_portions: int) -> None:
-    """Land one portion after another, and run the writers after each as a scheduler would."""
-    for portion_no in range(n_portions):
-        for feed in feeds:
-            feed.land(portion_no, n_portions)
-        run_available(*writers)
+class Replay:
+    """Turns the tables in ``tables_dir`` into streams and runs writers over them.
+
+    A backfill copies each table to a landing folder in ``n_portions`` equal stretches of arrival
+    time, and restarts the writers after each. With ``n_portions=0`` nothing is copied: every run
+    takes the files that have been added to the tables' own folders since the last.
+    """
+
+    def __init__(self, output: Output, tables_dir: str, n_portions: int):
+        self.output = output
+        self.tables_dir = tables_dir
+        self.n_portions = n_portions
+        self._backfills: list[_Backfill] = []
+
+    def stream(self, table: str) -> DataFrame:
+        if not self.n_portions:
+            return read_stream(self.output.spark, f"{self.tables_dir}/{table}.parquet", table)
+        self._backfills.append(_Backfill(self.output, self.tables_dir, table, self.n_portions))
+        return read_stream(self.output.spark, f"{self._backfills[-1].landing.uri}/*", table)
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        for portion_no in range(self.n_portions or 1):
+            for backfill in self._backfills:
+                backfill.land(portion_no)
+            run_available(*writers)
+
+
+class _Backfill:
+    def __init__(self, output: Output, tables_dir: str, table: str, n_portions: int):
+        self.rows = read_table(output.spark, tables_dir, table)
+        self.arrival = F.col(ARRIVAL_TIMES[table])
+        self.landing = output.table(f"landing/{table}")
+
+        instants = F.unix_micros(self.arrival)
+        first, end, n_rows = self.rows.agg(F.min(instants), F.max(instants) + 1, F.count("*")).fillna(0).first()
+        self.cuts = [first + (end - first) * n // n_portions for n in range(n_portions + 1)]
+        self.label = f"of{n_portions}-{n_rows}rows"
+        if not all(portion.endswith(self.label) for portion in self.landing.portions()):
+            raise ValueError(f"{output.uri} holds a backfill of {table} with other rows or portions")
+
+    def land(self, portion_no: int) -> None:
+        """Deliver one portion, unless an earlier run has."""
+        start, end = (F.timestamp_micros(F.lit(cut)) for cut in self.cuts[portion_no : portion_no + 2])
+        portion = self.rows.where((self.arrival >= start) & (self.arrival < end))
+        self.landing.write(portion, f"{portion_no + 1}{self.label}")

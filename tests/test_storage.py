@@ -30,7 +30,7 @@ def test_files_come_back_unchanged_whatever_their_names(spark, tmp_path, entries
     assert files_below(tmp_path) == contents
 
     read = read_files(list_files(spark, tmp_path, entries_per_task), tmp_path, "path")
-    assert_rows(read, [(name, len(content), content) for name, content in contents.items()])
+    assert_rows(read, contents.items())
 
 
 def test_nothing_is_written_outside_the_root(spark, tmp_path):
