@@ -108,10 +108,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        command = commands.add_parser(
+            job.__name__, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose
+        )
         command.set_defaults(job=job)
         command.add_argument("tables_dir", help="the folder of the input tables")
-        command.add_argument("--result", help="a new folder for the returned rows, as Parquet; without it some are shown")
+        command.add_argument(
+            "--result", help="a new folder for the returned rows, as Parquet; without it some are shown"
+        )
         for name, parameter in inspect.signature(job).parameters.items():
             if option_type := _OPTION_TYPES.get(type(parameter.default)):
                 option = f"--{name.replace('_', '-')}"

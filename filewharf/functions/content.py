@@ -35,7 +35,7 @@ def starts_with(content: Column | str, mark: bytes) -> Column:
 
 
 def file_format(content: Column | str) -> Column:
-    """``empty``, ``pdf``, ``png``, ``jpeg``, ``html`` or ``other``, judged by the first bytes."""
+    """``empty``, ``pdf``, ``png``, ``jpeg``, ``html`` or ``other``, going by the first bytes."""
     opening = F.decode(F.substring(content, 1, max(map(len, HTML_STARTS))), "ISO-8859-1")
     return (
         F.when(F.octet_length(content) == 0, "empty")

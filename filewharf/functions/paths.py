@@ -53,8 +53,8 @@ def decoded_name(url: Column | str) -> Column:
     """
     segment = last_segment(F.regexp_extract(url, r"\A[^?#]*", 0))
     # The decoder marks invalid bytes with U+FFFD, so genuine ones are masked for the check.
-    masked = F.try_url_decode(F.regexp_replace(segment, "(?i)%EF%BF%BD|�", "_"))
-    is_valid = ~segment.rlike("%(?![0-9A-Fa-f]{2})") & ~masked.contains("�")
+    masked = F.try_url_decode(F.regexp_replace(segment, "(?i)%EF%BF%BD|\ufffd", "_"))
+    is_valid = ~segment.rlike("%(?![0-9A-Fa-f]{2})") & ~masked.contains("\ufffd")
     return F.when(is_valid, F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))))
 
 

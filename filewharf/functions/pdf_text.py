@@ -28,6 +28,7 @@ _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|\r\n?", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _SHOWS_TEXT = {"Tj", "TJ", "'", '"'}
+_SIGNS_OF_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, struct.error, zlib.error)
 
 
 class PdfError(Exception):
@@ -45,7 +46,7 @@ def page_texts(content: bytes) -> list[str]:
     try:
         file = _File(content)
         texts = [file.text(page, resources) for page, resources in file.pages()]
-    except (ValueError, LookupError, TypeError, AttributeError, OverflowError, StopIteration, struct.error, zlib.error) as damage:
+    except _SIGNS_OF_DAMAGE as damage:
         raise PdfError("unreadable") from damage
     if not texts:
         raise PdfError("unreadable")
@@ -118,7 +119,8 @@ class _File:
         start += 2 if self.content.startswith(b"\r\n", start) else 1
         end = start + self.get(header["Length"])
         packing = self.get(header.get("Filter"))
-        if next(_statements(self.content, end))[0] != "endstream" or packing not in (None, "FlateDecode", ["FlateDecode"]):
+        closing, _, _ = next(_statements(self.content, end))
+        if closing != "endstream" or packing not in (None, "FlateDecode", ["FlateDecode"]):
             raise PdfError("unreadable")
         return zlib.decompress(self.content[start:end]) if packing else self.content[start:end]
 
@@ -200,5 +202,9 @@ def _unicode_decoder(cmap: bytes, width: int) -> Callable[[bytes], str]:
                     is_listed = isinstance(first, list)
                     targets[code] = first[step] if is_listed else (number(first) + step).to_bytes(len(first), "big")
     texts = {code: target.decode("utf-16-be", "replace") for code, target in targets.items()}
-    letter = "H" if width == 2 else "B"
-    return lambda codes: "".join(map(texts.get, struct.unpack(f">{len(codes) // width}{letter}", codes), repeat("\ufffd")))
+
+    def decode(shown: bytes) -> str:
+        codes = struct.unpack(f">{len(shown) // 2}H", shown) if width == 2 else shown
+        return "".join(map(texts.get, codes, repeat("\ufffd")))
+
+    return decode

@@ -1,6 +1,6 @@
 """Learn from labelled documents which of a text's amounts is its total.
 
-An amount is judged by cues: the words around it on its line. A cue's weight is the log odds that
+An amount is rated by cues: the words around it on its line. A cue's weight is the log odds that
 it marked the total in training. An unseen wording weighs nothing, and so beats one that is known
 to mark something else.
 """
@@ -30,7 +30,9 @@ def amount_cues(documents: DataFrame, *keep: str) -> DataFrame:
         return F.when(word.rlike(rf"\A{AMOUNT}\z"), found)
 
     candidates = lines.select(*keep, "line_no", F.inline(F.array_compact(F.transform("words", candidate))))
-    cues = candidates.select(*keep, F.struct("line_no", "word_no").alias("place"), "amount", F.explode("cues").alias("cue"))
+    cues = candidates.select(
+        *keep, F.struct("line_no", "word_no").alias("place"), "amount", F.explode("cues").alias("cue")
+    )
     return cues.withColumn("cue", F.regexp_replace("cue", "[0-9]+", "0"))
 
 

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from filewharf.session import fresh_folder, materialize
 
-# A model has one weight per label and hashed term, so these bound its size whatever the corpus.
-MAX_LABELS = 100
-MIN_HASH_BITS, MAX_HASH_BITS = 13, 18
+# A model has one weight per label and hashed term, and at most this many whatever the corpus.
+MAX_WEIGHTS = 1 << 21
+MAX_LABELS = 2048
 
 # Kana and kanji come without spaces, so each of them starts a term of up to three characters.
 _SPACE_OUT = r"""
-    SELECT *, regexp_replace(coalesce(text, ''), r'(?=([぀-鿿]{2,3})).', ' $1 ') AS _spaced FROM __THIS__
+    SELECT *, regexp_replace(coalesce(text, ''), r'(?=([\u3040-\u9fff]{2,3})).', ' $1 ') AS _spaced FROM __THIS__
 """
 # Words and punctuation marks. Numbers say little about a category.
 _TERM = r"\p{L}+|[^\s\p{L}\p{N}]"
+_MIN_BUCKETS = 8192
 # The weight of the penalty on large coefficients, in training examples.
 _PENALTY = 0.05
 
@@ -39,11 +40,11 @@ def fit_classifier(examples: DataFrame, label: str, max_iterations: int = 20) ->
         raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a category")
     labels, n_examples = sorted(counts), sum(counts.values())
 
-    hash_bits = min(max(n_examples.bit_length() + 1, MIN_HASH_BITS), MAX_HASH_BITS)
+    n_buckets = min(max(2 * n_examples, _MIN_BUCKETS), MAX_WEIGHTS // len(labels))
     featurizers = [
         SQLTransformer(statement=_SPACE_OUT),
         RegexTokenizer(inputCol="_spaced", outputCol="_terms", pattern=_TERM, gaps=False),
-        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=1 << hash_bits, binary=True),
+        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=n_buckets, binary=True),
         Normalizer(inputCol="_present", outputCol="_features"),
     ]
     regression = LogisticRegression(

@@ -30,13 +30,17 @@ _FIRST_LINE = r"\A(?:[^\r\n]++|\r(?!\n))*+"
 
 def decode_files(files: DataFrame, fallback_encoding: str = WINDOWS_31J) -> DataFrame:
     """Replace ``content`` by its ``header`` line, the ``body`` after it and whether it ``is_empty``."""
-    decode_fallback = per_file(files.sparkSession, lambda content: content.decode(fallback_encoding, "replace"), "string")
+    decode = per_file(files.sparkSession, lambda content: content.decode(fallback_encoding, "replace"), "string")
     n_bom_bytes = F.when(starts_with("content", UTF8_BOM), len(UTF8_BOM)).otherwise(0)
-    bare = files.withColumns({"is_empty": F.octet_length("content") == 0, "content": F.substr("content", n_bom_bytes + 1)})
-    bare = bare.withColumn("_utf8", F.try_validate_utf8(F.col("content").cast("string")))
-    texts = with_costly_column(bare, "_text", F.coalesce("_utf8", decode_fallback(F.when(F.isnull("_utf8"), F.col("content")))))
+    bare = (
+        files.withColumn("is_empty", F.octet_length("content") == 0)
+        .withColumn("content", F.substr("content", n_bom_bytes + 1))
+        .withColumn("_utf8", F.try_validate_utf8(F.col("content").cast("string")))
+    )
+    not_utf8 = F.when(F.isnull("_utf8"), F.col("content"))
     return (
-        texts.withColumn("header", F.regexp_extract("_text", _FIRST_LINE, 0))
+        with_costly_column(bare, "_text", F.coalesce("_utf8", decode(not_utf8)))
+        .withColumn("header", F.regexp_extract("_text", _FIRST_LINE, 0))
         .withColumn("body", F.substr("_text", F.length("header") + 1))
         .drop("content", "_utf8", "_text")
     )
@@ -64,9 +68,10 @@ def _unquote(field: Column) -> Column:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns that a file's header must name, in order, and their types."""
+    """The columns that a file's header must name, in order, with their types, and the encoding besides UTF-8."""
 
     columns: Mapping[str, ValueType]
+    fallback_encoding: str = WINDOWS_31J
 
     def check(self, files: DataFrame, *keep: str) -> DataFrame:
         """Account for every file and record in one pass. The ``status`` of a row is one of:
@@ -79,25 +84,18 @@ class CsvLayout:
         Refused files and rejected records keep their ``raw`` first line or text, and a bad value
         its ``column_name`` and ``bad_value``.
         """
-        decoded = decode_files(files.select(*keep, "content"))
-        refusal = F.when(F.col("is_empty"), "empty").when(F.col("header") != ",".join(self.columns), "header")
-        decoded = decoded.withColumn("refusal", refusal)
-        records = split_records(decoded.withColumn("body", F.when(F.isnull("refusal"), F.col("body")).otherwise("")))
-
-        texts = [F.get("fields", index) for index in range(len(self.columns))]
-        values = (value_type.parse(text).alias(name) for text, (name, value_type) in zip(texts, self.columns.items()))
-        is_header = F.col("record_no") == 0
-        has_shape = ~is_header & F.col("is_closed") & (F.size("fields") == len(self.columns))
-        typed = with_costly_column(records, "values", F.when(has_shape, F.struct(*values)))
-
-        misfits = (
-            F.when(F.col("values")[name].isNull() & (texts[index] != ""), index) for index, name in enumerate(self.columns)
+        records = self._with_misfit(self._with_values(self._records(files.select(*keep, "content"))))
+        is_header, is_fine = F.col("record_no") == 0, F.isnull("reason")
+        reason = (
+            F.when(is_header, F.col("refusal")).when(F.isnull("values"), "shape").when(F.isnotnull("misfit"), "value")
+        )
+        status = (
+            F.when(is_header & is_fine, "taken")
+            .when(is_header, "refused")
+            .when(is_fine, "accepted")
+            .otherwise("rejected")
         )
-        typed = with_costly_column(typed, "misfit", F.when(F.isnotnull("values"), F.coalesce(*misfits)))
-        reason = F.when(is_header, F.col("refusal")).when(F.isnull("values"), "shape").when(F.isnotnull("misfit"), "value")
-        is_fine = F.isnull("reason")
-        status = F.when(is_header, F.when(is_fine, "taken").otherwise("refused")).when(is_fine, "accepted").otherwise("rejected")
-        return typed.withColumn("reason", reason).select(
+        return records.withColumn("reason", reason).select(
             *keep,
             "record_no",
             *(F.when(is_fine, F.col("values")[name]).alias(name) for name in self.columns),
@@ -108,6 +106,31 @@ class CsvLayout:
             status.alias("status"),
         )
 
+    def _records(self, files: DataFrame) -> DataFrame:
+        """The files' records. A file with a ``refusal`` gives only its header."""
+        refusal = F.when(F.col("is_empty"), "empty").when(F.col("header") != ",".join(self.columns), "header")
+        body = F.when(F.isnull("refusal"), F.col("body")).otherwise("")
+        decoded = decode_files(files, self.fallback_encoding)
+        return split_records(decoded.withColumn("refusal", refusal).withColumn("body", body))
+
+    def _with_values(self, records: DataFrame) -> DataFrame:
+        """Add the typed ``values`` of each record that has the right shape."""
+        has_shape = (F.col("record_no") > 0) & F.col("is_closed") & (F.size("fields") == len(self.columns))
+        values = (
+            value_type.parse(F.get("fields", index)).alias(name)
+            for index, (name, value_type) in enumerate(self.columns.items())
+        )
+        return with_costly_column(records, "values", F.when(has_shape, F.struct(*values)))
+
+    def _with_misfit(self, records: DataFrame) -> DataFrame:
+        """Add ``misfit``, the index of the first field that has text but no value."""
+        misfits = (
+            F.when(F.col("values")[name].isNull() & (F.get("fields", index) != ""), index)
+            for index, name in enumerate(self.columns)
+        )
+        # A step of its own also keeps the generated methods small enough for the JVM to compile.
+        return with_costly_column(records, "misfit", F.when(F.isnotnull("values"), F.coalesce(*misfits)))
+
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed table within the result of :meth:`CsvLayout.check`."""

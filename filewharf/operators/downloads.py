@@ -17,8 +17,17 @@ PRECEDENCE = ["batch_id", "pos", "url"]
 MEASURES = ["length", "sha256", "blob_sha"]
 
 FETCH_LOG_COLUMNS = [
-    *("request_id", "batch_id", "kind", "pos", "url", "dest_path"),
-    *("status", "reason", "http_status", "length", "sha256"),
+    "request_id",
+    "batch_id",
+    "kind",
+    "pos",
+    "url",
+    "dest_path",
+    "status",
+    "reason",
+    "http_status",
+    "length",
+    "sha256",
 ]
 
 

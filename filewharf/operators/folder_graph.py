@@ -19,8 +19,9 @@ from filewharf.operators.listings import LISTING_KEY, explode_entries
 from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Output
 
-# A run with at most this many links and starts is walked within one task.
-SMALL_RUN_SIZE = 2000
+# A run is walked within one task if it has no more seeds and links, nor seeds times links, than this.
+MAX_EDGES_IN_TASK = 100_000
+MAX_STEPS_IN_TASK = 10_000_000
 
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
@@ -44,7 +45,9 @@ def shortest_paths(seeds: DataFrame, links: DataFrame) -> DataFrame:
             seeds.selectExpr("batch_id", "start", "node", "true").distinct()
         )
     )
-    large_runs = edges.groupBy("batch_id").count().where(F.col("count") > SMALL_RUN_SIZE).select("batch_id")
+    n_seeds, n_links = F.count_if("is_seed"), F.count_if(~F.col("is_seed"))
+    is_large = (n_seeds + n_links > MAX_EDGES_IN_TASK) | (n_seeds * n_links.cast("double") > MAX_STEPS_IN_TASK)
+    large_runs = edges.groupBy("batch_id").agg(is_large.alias("is_large")).where("is_large").select("batch_id")
     if large_runs.isEmpty():
         return _walk_in_tasks(edges)
     small, large = (lookup(edges, large_runs, ["batch_id"], how) for how in ("left_anti", "left_semi"))

@@ -23,7 +23,8 @@ def describe_images(files: DataFrame, *keep: str) -> DataFrame:
 
     has_size = (F.zeroifnull("header.width") > 0) & (F.zeroifnull("header.height") > 0)
     images = images.withColumn("is_valid", has_size & ~is_truncated("content", F.col("format")))
-    return images.withColumn("header", F.when(F.col("is_valid"), F.col("header"))).select(*keep, "format", "is_valid", "header.*")
+    images = images.withColumn("header", F.when(F.col("is_valid"), F.col("header")))
+    return images.select(*keep, "format", "is_valid", "header.*")
 
 
 def pixel_stats(files: DataFrame, *keep: str) -> DataFrame:

@@ -31,10 +31,11 @@ def read_pdfs(files: DataFrame, extractor: Callable[[bytes], list[str]] = page_t
             return {"error": str(error)}
 
     parse = per_file(files.sparkSession, extract, "struct<pages: array<string>, error: string>")
-    defect = F.when(~starts_with("content", PDF_START), "not_pdf").when(is_truncated("content", F.lit("pdf")), "truncated")
-    screened = files.withColumn("_defect", defect)
+    is_pdf, is_cut_off = starts_with("content", PDF_START), is_truncated("content", F.lit("pdf"))
+    screened = files.withColumn("_defect", F.when(~is_pdf, "not_pdf").when(is_cut_off, "truncated"))
     parsed = with_costly_column(screened, "_pdf", parse(F.when(F.isnull("_defect"), F.col("content"))))
-    return parsed.select(*files.drop("content").columns, "_pdf.pages", F.coalesce("_defect", "_pdf.error").alias("error"))
+    error = F.coalesce("_defect", "_pdf.error")
+    return parsed.select(*files.drop("content").columns, "_pdf.pages", error.alias("error"))
 
 
 def document_text() -> Column:
@@ -53,10 +54,13 @@ def line_items(pdfs: DataFrame, *keep: str) -> DataFrame:
 
     def items_of(page: Column, index: Column) -> Column:
         lines = F.filter(F.split(page, "\n"), lambda line: line.rlike(_ITEM_LINE))
-        return F.transform(lines, lambda line: F.struct((index + 1).alias("page_no"), F.split(line, " ").alias("words")))
+        page_no = (index + 1).alias("page_no")
+        return F.transform(lines, lambda line: F.struct(page_no, F.split(line, " ").alias("words")))
 
     orders = with_fields(pdfs, document_text(), [ORDER_NO])
-    items = orders.select(*keep, "order_no", F.posexplode(F.flatten(F.transform("pages", items_of))).alias("index", "item"))
+    items = orders.select(
+        *keep, "order_no", F.posexplode(F.flatten(F.transform("pages", items_of))).alias("index", "item")
+    )
     words = F.col("item.words")
     return items.select(
         *keep,

@@ -12,9 +12,14 @@ from filewharf.sources.filesystem import child_names, qualified
 
 SPLITS = ("train", "eval")
 
-# By default, JSON output drops null fields and the microseconds of timestamps.
+# By default, JSON drops null fields and the microseconds of timestamps, and refuses very long texts.
 FORMAT_OPTIONS = {
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"},
+    "json": {
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+        "maxStringLen": str(2**31 - 1),
+    },
     "parquet": {},
 }
 

@@ -29,12 +29,12 @@ def load_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     which is returned; ``rejected`` and ``refused`` are the quarantines for records and files.
     """
     table = Output(spark, out_dir).table("order_records", partition_by=["status"])
-    return accepted_records(table.write(ORDER_LINES.check(_csv_files(spark, tables_dir), "path")))
+    return accepted_records(table.write(ORDER_LINES.check(stored_csvs(spark, tables_dir), "path")))
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every file and record that the typed load turns away, with the reason."""
-    return quarantined(ORDER_LINES.check(_csv_files(spark, tables_dir), "path"), "path").drop("raw")
+    return quarantined(ORDER_LINES.check(stored_csvs(spark, tables_dir), "path"), "path").drop("raw")
 
 
 def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int = 95) -> DataFrame:
@@ -42,7 +42,7 @@ def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int
 
     A column gets the narrowest type that ``min_fit_percent`` of its values fit, else ``string``.
     """
-    files = _csv_files(spark, tables_dir).where(F.col("path").rlike(r"(?i)\.csv\z")).select("content")
+    files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(r"(?i)\.csv\z")).select("content")
     decoded = decode_files(files).where("header != ''").withColumn("n_columns", F.size(F.split("header", ",")))
     is_header = F.col("record_no") == 0
     cells = (
@@ -65,7 +65,9 @@ def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int
         "header",
         (F.col("index") + 1).alias("column_no"),
         F.get(F.split("header", ","), "index").alias("column_name"),
-        *("n_files", "n_values", "n_empty"),
+        "n_files",
+        "n_values",
+        "n_empty",
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
     )
 
@@ -85,7 +87,7 @@ def merge_csv_rows(
     output = Output(spark, out_dir)
     table = output.keyed_table("order_lines", LINE_KEY)
     is_new = F.col("modified_at") >= arrived_since
-    files = _csv_files(spark, tables_dir)
+    files = stored_csvs(spark, tables_dir)
     records = materialize(order_records(files.where(is_new) if table.exists() else files))
     output.keyed_table("keyless_records", ["path"]).upsert(records.where("order_no IS NULL OR line_no IS NULL"))
     if not table.exists():
@@ -112,5 +114,6 @@ def current_order_lines(records: DataFrame) -> DataFrame:
     return greatest_per_key(records.dropna(subset=LINE_KEY), LINE_KEY, RECENCY)
 
 
-def _csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file in a csv folder, whatever its name."""
     return spread(read_stored_files(spark, tables_dir, "csv"), "path")

@@ -16,14 +16,23 @@ from filewharf.sources.output import Output
 from filewharf.sources.tables import read_table
 
 
-def requested_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every request with the decoded listing that its run received."""
-    return RecordedHost.from_tables(spark, tables_dir).list_folders(read_table(spark, tables_dir, "load_requests"))
+def requested_listings(spark: SparkSession, tables_dir: str, merge_repeats: bool = False) -> DataFrame:
+    """Every request with the decoded listing that its run received.
+
+    Jobs that look at paths rather than requests can ``merge_repeats``: requests of one run with the
+    same source and target then count once, before their entries multiply them.
+    """
+    requests = read_table(spark, tables_dir, "load_requests")
+    if merge_repeats:
+        same_load = requests.groupBy("batch_id", "volume_path", "kind", "owner", "repo", "path")
+        requests = same_load.agg(F.max("request_id").alias("request_id"))
+    return RecordedHost.from_tables(spark, tables_dir).list_folders(requests)
 
 
-def fetched_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetched_downloads(spark: SparkSession, tables_dir: str, merge_repeats: bool = False) -> DataFrame:
     """Every download of every request, with the result of its first attempt."""
-    return RecordedHost.from_tables(spark, tables_dir).fetch_folders(read_table(spark, tables_dir, "load_requests"))
+    routed = downloads.route_files(requested_listings(spark, tables_dir, merge_repeats))
+    return RecordedHost.from_tables(spark, tables_dir).fetch(routed)
 
 
 def list_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,7 +100,7 @@ def split_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The download that each target path would hold after a load, without writing any file."""
-    return downloads.latest_by_path(fetched_downloads(spark, tables_dir))
+    return downloads.latest_by_path(fetched_downloads(spark, tables_dir, merge_repeats=True))
 
 
 def retry_failed_fetches(
@@ -126,11 +135,7 @@ def retry_failed_fetches(
         .when(F.col("last.is_permanent"), "permanent")
         .otherwise("gave_up")
     )
-    outcomes = materialize(
-        last.select(
-            *("batch_id", "url", outcome.alias("outcome")),
-            *(F.col("last.attempt").alias("n_attempts"), "last.http_status", "last.sha256"),
-        )
-    )
+    ended = last.withColumns({"outcome": outcome, "n_attempts": F.col("last.attempt")})
+    outcomes = materialize(ended.select("batch_id", "url", "outcome", "n_attempts", "last.http_status", "last.sha256"))
     Output(spark, out_dir).table("still_failing").write(outcomes.where("sha256 IS NULL").drop("sha256"))
     return outcomes

@@ -77,7 +77,8 @@ WITH segments AS (
 ), names AS (
     SELECT url, string_split(url, '/')[-1] AS raw_name,
         CASE WHEN NOT list_contains(pieces, '%') THEN try(decode(unhex(array_to_string(
-            [CASE WHEN piece[1] = '%' THEN piece[2:] ELSE hex(piece) END FOR piece IN pieces], '')))) END AS decoded_name
+            [CASE WHEN piece[1] = '%' THEN piece[2:] ELSE hex(piece) END FOR piece IN pieces], ''
+        )))) END AS decoded_name
     FROM pieces
 )
 SELECT *, decoded_name IS NOT NULL AND decoded_name NOT IN ('', '.', '..') AND strlen(decoded_name) <= 255

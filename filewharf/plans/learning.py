@@ -42,7 +42,7 @@ def classify_pdfs(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     output = Output(spark, out_dir)
     documents = materialize(_labelled_pdfs(spark, tables_dir).drop("total"))
     model = fit_classifier(documents.where("split = 'train'"), "doc_type")
-    scored = output.table("predictions").write(classify(documents, model).select("path", "split", "doc_type", "predicted"))
+    scored = output.table("predictions").write(classify(documents, model).drop("text", "confidence"))
     output.report("evaluation", _accuracy(scored.where("split = 'eval'"), "doc_type", "predicted"))
     return scored
 

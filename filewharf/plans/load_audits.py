@@ -22,7 +22,7 @@ def plan_changed_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     The ``action`` is ``new``, ``refresh`` or ``skip``. All but the skipped files go to the table
     ``manifest``. Nothing is fetched.
     """
-    listed = route_files(requested_listings(spark, tables_dir)).where("has_usable_name")
+    listed = route_files(requested_listings(spark, tables_dir, merge_repeats=True)).where("has_usable_name")
     order = [*PRECEDENCE, "request_id"]
     latest = greatest_per_key(listed.select("dest_path", *order, "listed_sha"), ["dest_path"], order)
     stored = read_table(spark, tables_dir, "volume_files").select(
@@ -66,7 +66,7 @@ def verify_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the target paths at which different URLs with the same last segment overwrite each other."""
-    succeeded, _ = split_failures(fetched_downloads(spark, tables_dir))
+    succeeded, _ = split_failures(fetched_downloads(spark, tables_dir, merge_repeats=True))
     saves = materialize(succeeded.select("dest_path", *PRECEDENCE, "sha256"))
     # The few paths that collide are found first, so that only they pay for the other distinct counts.
     colliding = saves.groupBy("dest_path").agg(F.count_distinct("url").alias("n_urls")).where("n_urls > 1")
@@ -86,7 +86,7 @@ def failed_file_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The ``state`` is ``stale`` if an older copy is there to fall back on, else ``missing``.
     """
-    fetched = fetched_downloads(spark, tables_dir).where("has_usable_name")
+    fetched = fetched_downloads(spark, tables_dir, merge_repeats=True).where("has_usable_name")
     runs = materialize(
         fetched.groupBy("dest_path", "batch_id").agg(
             F.bool_or(F.col("status") == "ok").alias("succeeded"), F.max(F.struct("pos", "url"))["url"].alias("url")
@@ -114,7 +114,7 @@ def file_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A return to older bytes is a new version. A path may be loaded by any number of runs.
     """
-    succeeded, _ = split_failures(fetched_downloads(spark, tables_dir))
+    succeeded, _ = split_failures(fetched_downloads(spark, tables_dir, merge_repeats=True))
     saves = succeeded.select("dest_path", *PRECEDENCE, "length", "sha256")
     saves = greatest_per_key(saves, ["dest_path", "batch_id"], ["pos", "url"]).drop("pos", "url")
 
@@ -137,7 +137,7 @@ def unlisted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``was_listed`` tells whether an earlier listing did. Nothing is deleted.
     """
     source = ["volume_path", "kind", "listing_url"]
-    listings = materialize(requested_listings(spark, tables_dir).where("outcome = 'ok'"))
+    listings = materialize(requested_listings(spark, tables_dir, merge_repeats=True).where("outcome = 'ok'"))
     sources = listings.groupBy(source).agg(F.max("batch_id").alias("current_batch"))
     last_listed = route_files(listings).groupBy(*source, "dest_path").agg(F.max("batch_id").alias("last_batch"))
     listed = (

@@ -10,7 +10,7 @@ from filewharf.operators.common import deal_out, lookup, spread
 from filewharf.operators.fields import with_fields
 from filewharf.operators.loader import Loader
 from filewharf.operators.pdfs import document_text, line_items, page_rows, read_pdfs
-from filewharf.plans.csv_tables import current_order_lines, order_records
+from filewharf.plans.csv_tables import current_order_lines, order_records, stored_csvs
 from filewharf.session import materialize
 from filewharf.sources.catalog import output_schema, save_table
 from filewharf.sources.files import read_files
@@ -52,7 +52,9 @@ def extract_pdf_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     output.table("pdf_pages").write(page_rows(pdfs.where("error IS NULL"), "path").drop("error"))
     output.table("unreadable_pdfs").write(pdfs.where("error IS NOT NULL").select("path", "error"))
     documents = pdfs.withColumn("text", document_text()).select(
-        *("path", "error", "text"),
+        "path",
+        "error",
+        "text",
         F.array_size("pages").alias("n_pages"),
         F.array_size(F.filter("pages", lambda page: page == "")).alias("n_blank_pages"),
         F.length("text").cast("bigint").alias("n_chars"),
@@ -112,7 +114,7 @@ def reconcile_pdf_with_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     or ``different``.
     """
     pdfs = _order_fields(spark, tables_dir).selectExpr("path", "order_no", "total AS pdf_total").dropna()
-    lines = current_order_lines(order_records(spread(read_stored_files(spark, tables_dir, "csv"), "path")))
+    lines = current_order_lines(order_records(stored_csvs(spark, tables_dir)))
     amount = F.col("quantity") * F.col("unit_price")
     orders = lines.groupBy("order_no").agg(
         F.count("*").alias("n_lines"), F.when(F.count(amount) == F.count("*"), F.sum(amount)).alias("csv_total")

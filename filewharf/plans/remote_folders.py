@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.operators.folder_graph import folder_links, reachable_totals, shortest_paths
-from filewharf.operators.listings import LISTING_KEY, entry_size, entry_text, explode_entries, listing_url, readable_listings
+from filewharf.operators.listings import (
+    LISTING_KEY,
+    entry_size,
+    entry_text,
+    explode_entries,
+    listing_url,
+    readable_listings,
+)
 from filewharf.operators.ordered import Sequences
 from filewharf.session import materialize
 from filewharf.sources.host import DEFAULT_API_URL
@@ -20,8 +27,7 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     An unreadable listing is passed over rather than taken as empty. If a name repeats within a
     listing, its last entry counts.
     """
-    files = F.transform(_file_entries(), lambda entry: F.struct(*(entry_text(entry, key).alias(key) for key in ("name", "sha"))))
-    files = F.filter(files, lambda file: file["name"].isNotNull())
+    files = F.filter(F.transform(_file_entries(), _name_and_sha), lambda file: file["name"].isNotNull())
     listings = readable_listings(read_table(spark, tables_dir, "listing_responses"))
     listings = materialize(listings.select(*LISTING_KEY, files.alias("files")))
 
@@ -48,8 +54,13 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     changes = compared.withColumn("change_type", change_type).where("change_type IS NOT NULL")
     return changes.selectExpr(
-        *("listing_url", "new_batch AS batch_id", "name", "old_batch AS previous_batch"),
-        *("change_type", "old.sha AS old_sha", "new.sha AS new_sha"),
+        "listing_url",
+        "new_batch AS batch_id",
+        "name",
+        "old_batch AS previous_batch",
+        "change_type",
+        "old.sha AS old_sha",
+        "new.sha AS new_sha",
     )
 
 
@@ -87,10 +98,13 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = materialize(readable_listings(read_table(spark, tables_dir, "listing_responses")))
     files = _file_entries()
     # Listed sizes are the host's word, so they are summed in a type that they cannot overflow.
-    n_bytes = F.aggregate(files, F.lit(0).cast("decimal(38,0)"), lambda total, file: total + F.coalesce(entry_size(file), F.lit(0)))
+    zero = F.lit(0).cast("decimal(38,0)")
     folders = listings.select(
-        *("batch_id", F.col("listing_url").alias("node")),
-        *(F.lit(1).alias("n_folders"), F.size(files).alias("n_files"), n_bytes.alias("n_bytes")),
+        "batch_id",
+        F.col("listing_url").alias("node"),
+        F.lit(1).alias("n_folders"),
+        F.size(files).alias("n_files"),
+        F.aggregate(files, zero, lambda total, file: total + F.coalesce(entry_size(file), zero)).alias("n_bytes"),
     )
     targets = folders.selectExpr("batch_id", "node AS target")
     links = materialize(folder_links(listings).join(targets, ["batch_id", "target"], "left_semi"))
@@ -101,3 +115,7 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _file_entries() -> Column:
     return F.filter("entries", lambda entry: entry_text(entry, "type") == "file")
+
+
+def _name_and_sha(entry: Column) -> Column:
+    return F.struct(entry_text(entry, "name").alias("name"), entry_text(entry, "sha").alias("sha"))

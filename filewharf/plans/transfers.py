@@ -44,7 +44,9 @@ def run_transfer_summary(spark: SparkSession, tables_dir: str, max_transfers: in
     )
     peaks = peak_overlap(transfers, "batch_id", F.col("started_at"), F.col("ended_at"))
     return totals.join(peaks, "batch_id").select(
-        *totals.columns, F.col("peak").cast("int").alias("peak_parallel"), (F.col("peak") > max_transfers).alias("over_limit")
+        *totals.columns, F.col("peak").cast("int").alias("peak_parallel"), (F.col("peak") > max_transfers).alias(
+            "over_limit"
+        )
     )
 
 
@@ -53,8 +55,10 @@ def repo_failure_trend(spark: SparkSession, tables_dir: str, prior_days: int = 7
     attempts = read_table(spark, tables_dir, "download_responses").select(
         *ATTEMPT_KEY, repository().alias("repo_slug"), utc_day("started_at").alias("day"), is_good().alias("is_good")
     )
-    daily = attempts.distinct().groupBy("repo_slug", "day").agg(
-        F.count("*").alias("n_attempts"), F.count_if(~F.col("is_good")).alias("n_failed")
+    daily = (
+        attempts.distinct()
+        .groupBy("repo_slug", "day")
+        .agg(F.count("*").alias("n_attempts"), F.count_if(~F.col("is_good")).alias("n_failed"))
     )
     prior = Window.partitionBy("repo_slug").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
     return daily.withColumns(
@@ -77,13 +81,16 @@ def approx_distinct_downloads(spark: SparkSession, tables_dir: str) -> DataFrame
     daily = good.groupBy(utc_day("started_at").alias("day")).agg(F.count("*").alias("n_rows"), *sketches)
     periods = F.array(F.col("day").cast("string"), month_label("day"), F.lit("all"))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    return daily.withColumn("period", F.explode(periods)).groupBy("period").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    by_period = daily.withColumn("period", F.explode(periods)).groupBy("period")
+    return by_period.agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
 def approx_transfer_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the median and the tail of download time and file size for each month."""
     good = read_table(spark, tables_dir, "download_responses").where(is_good())
-    values = good.select(month_label(utc_day("started_at")).alias("month"), "elapsed_ms", byte_length("content").alias("bytes"))
+    values = good.select(
+        month_label(utc_day("started_at")).alias("month"), "elapsed_ms", byte_length("content").alias("bytes")
+    )
     estimates = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], _PERCENTILE_ACCURACY)
     return (
         values.unpivot("month", ["elapsed_ms", "bytes"], "metric", "value")

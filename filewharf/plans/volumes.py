@@ -35,7 +35,9 @@ def write_files(
     stored = read_table(spark, tables_dir, "volume_files")
     read_back = files.read_files(_lay_out(stored, root), root, "path")
     written = read_back.select(
-        "path", F.lit("written").alias("status"), byte_length("content").alias("length"), sha256("content").alias("sha256")
+        "path", F.lit("written").alias("status"), byte_length("content").alias("length"), sha256("content").alias(
+            "sha256"
+        )
     )
     refused = stored.where(~is_storable(stored.path)).select("path", F.lit("refused").alias("status"))
     receipts = written.unionByName(refused, allowMissingColumns=True).withColumnRenamed("path", "dest_path")

@@ -24,7 +24,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps get statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A row may hold a whole file, so the default of 4,096 rows per batch could exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # No job waits for a watermark to emit, so a micro-batch without data would have nothing to say.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,13 +6,12 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filewharf.functions.content import blob_sha, byte_length, sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
 from filewharf.operators.common import lookup, prefilter, within_range_of
-from filewharf.operators.downloads import route_files, with_status
+from filewharf.operators.downloads import with_status
 from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
 from filewharf.session import materialize
 from filewharf.sources.files import write_files
@@ -40,10 +39,6 @@ class Host(ABC):
         """The routed downloads with ``status``, ``reason``, ``http_status`` and the measures of their bytes."""
         return with_status(self._answer_downloads(downloads))
 
-    def fetch_folders(self, requests: DataFrame) -> DataFrame:
-        """List, route and fetch in one step."""
-        return self.fetch(route_files(self.list_folders(requests)))
-
     def narrowed_to(self, requests: DataFrame) -> Host:
         """A host that answers ``requests`` as this one does, at less cost if they are a small part."""
         return self
@@ -66,7 +61,7 @@ class RecordedHost(Host):
     """Answers each run with what the response logs hold for it. A download gets its first attempt."""
 
     listing_responses: DataFrame
-    download_responses: DataFrame | None = None
+    download_responses: DataFrame
     api_url: str = DEFAULT_API_URL
 
     @classmethod

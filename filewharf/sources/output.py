@@ -50,6 +50,7 @@ class Table:
         self.spark = spark
         self.uri = uri
         self.partition_by = partition_by
+        self._seen_complete: set[_Commit] = set()
 
     def exists(self) -> bool:
         return bool(self._completed())
@@ -85,8 +86,10 @@ class Table:
     def _completed(self) -> list[_Commit]:
         filesystem, path = open_filesystem(self.uri)
         commits = self._started()
-        markers = filesystem.get_file_info([f"{path}/{commit.folder}/{_MARKER}" for commit in commits])
-        return [commit for commit, marker in zip(commits, markers) if marker.is_file]
+        unchecked = [commit for commit in commits if commit not in self._seen_complete]
+        markers = filesystem.get_file_info([f"{path}/{commit.folder}/{_MARKER}" for commit in unchecked])
+        self._seen_complete.update(commit for commit, marker in zip(unchecked, markers) if marker.is_file)
+        return [commit for commit in commits if commit in self._seen_complete]
 
     def _current(self) -> list[_Commit]:
         commits = self._completed()

@@ -25,14 +25,16 @@ def hourly_writer(responses: DataFrame, output: Output, max_disorder: str | None
     """
     attempts = responses.select(
         *ATTEMPT_KEY,
-        *("logged_at", "http_status"),
+        "logged_at",
+        "http_status",
         utc_hour("started_at").alias("hour_start"),
         is_good().alias("is_good"),
         good_bytes().alias("bytes_ok"),
     )
     if max_disorder:
         attempts = attempts.withWatermark("logged_at", max_disorder)
-    hours = attempts.dropDuplicates([*ATTEMPT_KEY, "logged_at"]).groupBy("hour_start").agg(
+    attempts = attempts.dropDuplicates([*ATTEMPT_KEY, "logged_at"])
+    hours = attempts.groupBy("hour_start").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(F.col("attempt") > 1).alias("n_retries"),
         F.count_if(~F.col("is_good")).alias("n_failed"),
@@ -40,8 +42,7 @@ def hourly_writer(responses: DataFrame, output: Output, max_disorder: str | None
         F.sum("bytes_ok").alias("bytes_ok"),
     )
     table = hourly_table(output)
-    # A year has fewer than 9,000 hours, so the changes of a micro-batch make one small file.
-    writer = hours.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed.repartition(1)))
+    writer = hours.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return writer.option("checkpointLocation", output.path("progress"))
 
 

@@ -44,7 +44,8 @@ def overdue_writer(
         arrived = log.write(batch.distinct(), f"batch{batch_no}")
         in_these_runs = within_range_of(arrived, "batch_id")
         listed = arrived.where("event = 'listed'").select(_LISTED_COLUMNS)
-        changes = _join_deliveries(listed, log.read().where(in_these_runs), "left_anti").withColumn("is_overdue", F.lit(True))
+        missing = _join_deliveries(listed, log.read().where(in_these_runs), "left_anti")
+        changes = missing.withColumn("is_overdue", F.lit(True))
         if overdue.exists():
             flagged = overdue.read().where(in_these_runs).where("is_overdue")
             cleared = _join_deliveries(flagged, arrived, "left_semi").withColumn("is_overdue", F.lit(False))
@@ -54,8 +55,9 @@ def overdue_writer(
     wanted = decode_listings(listings.join(requested, LISTING_KEY, "left_semi"))
     files, _ = filter_downloadable(explode_entries(wanted, *LISTING_KEY, "received_at"))
     files = files.withColumns({"url": files.download_url, "due_at": shifted("received_at", deadline)})
+    files = files.select(*_LISTED_COLUMNS, F.lit("listed").alias("event"))
     deliveries = responses.where(is_good()).select("batch_id", "url", "started_at", F.lit("delivered").alias("event"))
-    events = files.select(*_LISTED_COLUMNS, F.lit("listed").alias("event")).unionByName(deliveries, allowMissingColumns=True)
+    events = files.unionByName(deliveries, allowMissingColumns=True)
     return events.writeStream.foreachBatch(match).option("checkpointLocation", output.path("progress"))
 
 

@@ -11,15 +11,13 @@ from tests.support.brute_force import ORDER_HEADER
 from tests.support.documents import jpeg, pdf, png
 from tests.support.tables import VOLUME, at, dir_entry, file_entry, listing, request, response, stored
 
-
-
 BATCHES = [-4, 0, 3, 5, 8, 13, 2**40]
 FOLDERS = ["/a", "/a/", "/A", "/b", "/c", "/d", "/資料"]
-NAMES = [
-    *("x.pdf", "X.pdf", "one/y.pdf", "two/y.pdf", "\U0001f600/z.pdf", "～/z.pdf", "a+b c.csv", "_hidden.png"),
-    *("q.pdf?at=10:30", "q.pdf?to=x/y.pdf", "%E3%81%82.jpg#top", "100%.gz", "..%2Fup", "[1]{2}*.png", "%ff"),
-    *("folder/", ".", "..", "n" * 255, "あ" * 86),
-]
+CLASHING_NAMES = ["x.pdf", "X.pdf", "one/y.pdf", "two/y.pdf", "\U0001f600/z.pdf", "\uff5e/z.pdf"]
+STRANGE_NAMES = ["a+b c.csv", "_hidden.png", "q.pdf?at=10:30", "q.pdf?to=x/y.pdf"]
+ESCAPED_NAMES = ["%E3%81%82.jpg#top", "100%.gz", "..%2Fup", "[1]{2}*.png", "%ff"]
+BORDERLINE_NAMES = ["folder/", ".", "..", "n" * 255, "あ" * 86]
+NAMES = CLASHING_NAMES + STRANGE_NAMES + ESCAPED_NAMES + BORDERLINE_NAMES
 ODD_ELEMENTS = [None, 3, "text", [], {}, {"name": 1, "type": "file"}, {"download_url": 7}, '{"download_url":"u"}']
 BAD_BODIES = [None, "", "null", "<html>", '[{"name":', {"message": "Not Found"}, file_entry("x.pdf"), "[] []"]
 TEXTS = [
@@ -67,7 +65,9 @@ def awkward_rows(seed=7):
     def attempt(batch_id, name, number):
         started_at = moment()
         return response(
-            *(batch_id, name, mostly(pick(contents), None, b"plain", b"plain")),
+            batch_id,
+            name,
+            mostly(pick(contents), None, b"plain", b"plain"),
             attempt=number,
             repo_slug=mostly("team/data", None, "unknown", "Team/Data"),
             http_status=mostly(200, None, 399, 400, 404, 429, 499, 500),
@@ -79,7 +79,11 @@ def awkward_rows(seed=7):
 
     def csv_file():
         records = [",".join(mostly(pick(pool[:2]), *pool) for pool in CSV_FIELDS) for _ in range(chance.randrange(7))]
-        lines = [mostly(ORDER_HEADER, ORDER_HEADER + ",channel", "", "番号,,内容"), *records, *chance.sample(["", " ", '1,"open'], 2)]
+        lines = [
+            mostly(ORDER_HEADER, ORDER_HEADER + ",channel", "", "番号,,内容"),
+            *records,
+            *chance.sample(["", " ", '1,"open'], 2),
+        ]
         text = pick(["\n", "\r\n"]).join(lines[: chance.randint(1, len(lines))]) + pick(["", "\n", "\r\n", "\r"])
         return text.encode(pick(["utf-8", "utf-8-sig", "cp932"]))
 
@@ -90,20 +94,35 @@ def awkward_rows(seed=7):
     stop, cut = datetime(2025, 4, 15, tzinfo=timezone.utc), datetime(2025, 2, 1, tzinfo=timezone.utc)
     folders = ["pdf", "image", "csv", "pdf/old", "PDF", "train"]
     names = sorted({name.rpartition("/")[2] for name in NAMES} | {".dot.pdf", "never listed.pdf"})
-    files = [stored(f"{folder}/{name}", pick(contents), moment()) for folder in folders for name in chance.sample(names, 11)]
-    files += [stored(f"csv/{n}{pick(['.csv', '.CSV', ''])}", csv_file(), cut + timedelta(seconds=pick([-1, 0]))) for n in range(60)]
-    files += [stored("", b"plain", path=path) for path in ("", "/", "bare", "pdf/relative.pdf", "/a//pdf/x.pdf", "/../pdf/x.pdf")]
+    files = [
+        stored(f"{folder}/{name}", pick(contents), moment()) for folder in folders for name in chance.sample(names, 11)
+    ]
+    files += [
+        stored(f"csv/{n}{pick(['.csv', '.CSV', ''])}", csv_file(), cut + timedelta(seconds=pick([-1, 0])))
+        for n in range(60)
+    ]
+    files += [
+        stored("", b"plain", path=path)
+        for path in ("", "/", "bare", "pdf/relative.pdf", "/a//pdf/x.pdf", "/../pdf/x.pdf")
+    ]
     paths = [file["path"] for file in files]
 
     return {
         "workspaces": [
-            dict(workspace_id=n, catalog_name=mostly("main", "Main", None, "1st", "a-b"), schema_name=mostly("docs", "select", "docs\n"),
-                 volume_name=mostly("landing", "land", "", "../up", "庫"), workload=pick(["documents", "finetuning", "Documents", None]))
+            dict(
+                workspace_id=n,
+                catalog_name=mostly("main", "Main", None, "1st", "a-b"),
+                schema_name=mostly("docs", "select", "docs\n"),
+                volume_name=mostly("landing", "land", "", "../up", "庫"),
+                workload=pick(["documents", "finetuning", "Documents", None]),
+            )
             for n in range(40)
         ],
         "load_requests": [
             request(
-                *(n, pick(BATCHES), mostly(pick(FOLDERS), "b", "", None, "/missing")),
+                n,
+                pick(BATCHES),
+                mostly(pick(FOLDERS), "b", "", None, "/missing"),
                 kind=mostly("pdf", "csv", "image"),
                 volume_path=mostly(VOLUME, f"{VOLUME}2"),
                 owner=mostly("team", "team", None),
@@ -115,7 +134,9 @@ def awkward_rows(seed=7):
         "listing_responses": with_copies(
             [
                 listing(
-                    *(batch_id, folder, mostly([entry() for _ in range(chance.randrange(10))], [], *BAD_BODIES)),
+                    batch_id,
+                    folder,
+                    mostly([entry() for _ in range(chance.randrange(10))], [], *BAD_BODIES),
                     http_status=mostly(200, 404, None),
                     received_at=moment(),
                 )
@@ -129,23 +150,41 @@ def awkward_rows(seed=7):
         "volume_files": files,
         "save_log": with_copies(
             [
-                dict(line_id=n, printed_at=moment() + timedelta(seconds=1),
-                     line=mostly(f"Saving {pick(paths)}", None, "", "saving /x", f"> Saving {pick(paths)}Saving /x \nSaving y"))
+                dict(
+                    line_id=n,
+                    printed_at=moment() + timedelta(seconds=1),
+                    line=mostly(
+                        f"Saving {pick(paths)}", None, "", "saving /x", f"> Saving {pick(paths)}Saving /x \nSaving y"
+                    ),
+                )
                 for n in range(150)
             ]
         ),
         "pdf_labels": [
-            dict(path=path, doc_type=pick(["order", "quote", "unlabelled", None]), total=pick([None, Decimal(3), Decimal(7)]))
+            dict(
+                path=path,
+                doc_type=pick(["order", "quote", "unlabelled", None]),
+                total=pick([None, Decimal(3), Decimal(7)]),
+            )
             for path in [*paths[:40], "/gone.pdf"]
         ],
         "text_examples": [
-            dict(example_id=n, doc_key=mostly(f"key {n % 20}", None, "", "鍵"), lang=pick(["en", "", None]),
-                 category=pick(["order", "Order", "unlabelled", "", None]), body=pick(TEXTS), created_at=moment())
+            dict(
+                example_id=n,
+                doc_key=mostly(f"key {n % 20}", None, "", "鍵"),
+                lang=pick(["en", "", None]),
+                category=pick(["order", "Order", "unlabelled", "", None]),
+                body=pick(TEXTS),
+                created_at=moment(),
+            )
             for n in range(80)
         ],
         "documents": [dict(doc_id=n, text=mostly(f"text {n % 30}", *TEXTS)) for n in range(80)],
         # Made-up chat turns.
         "conversations": with_copies(
-            [dict(conv_id=n // 3 - 5, turn=pick([0, 1, None]), role=pick(["user", None]), text=pick(TEXTS)) for n in range(60)]
+            [
+                dict(conv_id=n // 3 - 5, turn=pick([0, 1, None]), role=pick(["user", None]), text=pick(TEXTS))
+                for n in range(60)
+            ]
         ),
     }

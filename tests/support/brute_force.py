@@ -69,7 +69,9 @@ def check_orders(file):
     accepted, rejected = [], []
     for record_no, (fields, is_closed) in enumerate(records, 1):
         values = [parse(text) if text else None for parse, text in zip(parsers, fields)]
-        misfits = [(name, text) for name, text, value in zip(header.split(","), fields, values) if text and value is None]
+        misfits = [
+            (name, text) for name, text, value in zip(header.split(","), fields, values) if text and value is None
+        ]
         if not is_closed or len(fields) != 7:
             rejected.append((file["path"], record_no, "shape", None, None))
         elif misfits:
@@ -119,12 +121,17 @@ def read_pdf(content):
     def shown(line):
         raw = b""
         for literal, digits in re.findall(r"\(((?:\\.|[^\\)])*)\)|<(\w*)>", line):
-            plain = re.sub(r"\\(\d{3}|.)", lambda found: chr(int(found[1], 8)) if found[1].isdigit() else found[1], literal)
+            plain = re.sub(
+                r"\\(\d{3}|.)", lambda found: chr(int(found[1], 8)) if found[1].isdigit() else found[1], literal
+            )
             raw += plain.encode("latin-1") + bytes.fromhex(digits)
-        return "".join(characters[a * 256 + b] for a, b in zip(raw[::2], raw[1::2])) if characters else raw.decode("cp1252")
+        codes = (high * 256 + low for high, low in zip(raw[::2], raw[1::2]))
+        return "".join(map(characters.get, codes)) if characters else raw.decode("cp1252")
 
     root = re.search(r"/Pages (\d+) 0 R", objects["1"])[1]
-    return ["\n".join(map(shown, re.findall(r".*[)>\]] T[jJ]", stream(page, "Contents")))) for page in pages(root)], None
+    return [
+        "\n".join(map(shown, re.findall(r".*[)>\]] T[jJ]", stream(page, "Contents")))) for page in pages(root)
+    ], None
 
 
 def page_rows(content):

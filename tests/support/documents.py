@@ -75,7 +75,10 @@ def png(samples, colour_type, filters=(0,), palette=None, depth=8, interlace=0):
 def jpeg(width, height, n_components, comment=b""):
     """The segments of a baseline image, without any picture data."""
     frame = struct.pack(">BHHB", 8, height, width, n_components) + b"\x01\x11\x00" * n_components
-    segments = (b"\xff" + marker + struct.pack(">H", len(data) + 2) + data for marker, data in [(b"\xfe", comment), (b"\xc0", frame)])
+    segments = (
+        b"\xff" + marker + struct.pack(">H", len(data) + 2) + data
+        for marker, data in [(b"\xfe", comment), (b"\xc0", frame)]
+    )
     return b"\xff\xd8" + b"".join(segments) + b"\xff\xd9"
 
 

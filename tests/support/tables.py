@@ -75,4 +75,6 @@ def response(batch_id, name, content=b"bytes", **others):
 
 
 def stored(name, content, modified_at=T0, **others):
-    return {"path": f"{VOLUME}/{name}", "modified_at": modified_at, "length": len(content), "content": content, **others}
+    return {
+        "path": f"{VOLUME}/{name}", "modified_at": modified_at, "length": len(content), "content": content, **others
+    }

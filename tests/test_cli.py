@@ -6,7 +6,9 @@ from filewharf import cli
 
 
 def test_keyword_arguments_become_options():
-    arguments = cli.build_parser().parse_args(["merge_csv_rows", "in", "--out-dir", "out", "--arrived-since", "2025-03-01"])
+    arguments = cli.build_parser().parse_args(
+        ["merge_csv_rows", "in", "--out-dir", "out", "--arrived-since", "2025-03-01"]
+    )
     assert (arguments.tables_dir, arguments.out_dir) == ("in", "out")
     assert arguments.arrived_since == datetime(2025, 3, 1, tzinfo=timezone.utc)
 

@@ -28,7 +28,9 @@ def test_inferred_types_match_counting_by_hand(spark, tables):
     for file in files_in(tables, "csv"):
         header, records = brute_force.read_csv(file["content"])
         if header and file["path"].lower().endswith(".csv"):
-            layouts[header].append([fields for fields, closed in records if closed and len(fields) == header.count(",") + 1])
+            layouts[header].append(
+                [fields for fields, closed in records if closed and len(fields) == header.count(",") + 1]
+            )
 
     expected, parsers = [], {"bigint": brute_force.integer, "decimal": brute_force.money, "date": brute_force.day}
     for header, files in layouts.items():
@@ -45,7 +47,9 @@ def test_merge_keeps_the_most_recent_record_and_is_repeatable(spark, tables, tmp
     expected = []
     for history in brute_force.order_line_history(tables).values():
         (first_at, _), (last_at, (path, _, *values)) = history[0], history[-1]
-        expected.append((*values, path, "kept" if last_at < FEBRUARY else "updated" if first_at < FEBRUARY else "inserted"))
+        expected.append(
+            (*values, path, "kept" if last_at < FEBRUARY else "updated" if first_at < FEBRUARY else "inserted")
+        )
     assert_rows(merge_csv_rows(spark, tables, tmp_path), expected)
     assert_rows(merge_csv_rows(spark, tables, tmp_path), expected)
 

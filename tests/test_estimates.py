@@ -48,7 +48,10 @@ def test_hot_urls(spark, tables):
 
 def test_bounds_hold_when_there_are_far_more_values_than_a_sketch_keeps(spark, make_tables):
     names = ["just hot"] * 450 + ["just cold"] * 359 + [f"rare{n}" for n in range(59_191)] + ["a third"] * 30_000
-    rows = [response(n, name, name.encode(), elapsed_ms=n * n % 9973, started_at=at(minutes=n)) for n, name in enumerate(names)]
+    rows = [
+        response(n, name, name.encode(), elapsed_ms=n * n % 9973, started_at=at(minutes=n))
+        for n, name in enumerate(names)
+    ]
     tables = make_tables(download_responses=rows)
     assert_distinct_counts_are_close(spark, tables)
     assert_percentiles_are_close(spark, tables)

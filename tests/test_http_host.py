@@ -70,12 +70,16 @@ def test_retries_refusals_broken_transfers_and_local_urls(spark, make_tables, tm
         "target": [wire(b"followed")],
         "lure": [wire(b"", 302, header=f"Location: {private.as_uri()}\r\n")] * 3,
     }
-    entries = [file_entry(name) for name in ("large", "large", "empty", "a bあ", "flaky", "moved", "gone", "cut", "lure")]
+    entries = [
+        file_entry(name) for name in ("large", "large", "empty", "a bあ", "flaky", "moved", "gone", "cut", "lure")
+    ]
     answers = {file_url(name): wires for name, wires in files.items()}
     answers |= listing_of([*entries, {"download_url": private.as_uri()}]) | {folder_url("/b"): [wire(b"{}", 403)]}
 
     tables = make_tables(load_requests=[request(1, 1, "/a"), request(2, 2, "a"), request(3, 2, "b")])
-    ingest_from_live_host(spark, tables, tmp_path / "out", tmp_path / "root", client=scripted_client(answers, tmp_path / "log"))
+    ingest_from_live_host(
+        spark, tables, tmp_path / "out", tmp_path / "root", client=scripted_client(answers, tmp_path / "log")
+    )
 
     expected = {"large": large, "empty": b"", "a bあ": b"spaced", "flaky": b"at last", "moved": b"followed"}
     assert files_below(tmp_path / "root") == {f"{VOLUME}/pdf/{name}": content for name, content in expected.items()}
@@ -94,7 +98,9 @@ def test_no_more_transfers_than_allowed_are_under_way(spark, make_tables, tmp_pa
     names = [f"file{n}" for n in range(40)]
     answers = {file_url(name): [wire(b"x")] for name in names} | listing_of([file_entry(name) for name in names])
     client = scripted_client(answers, tmp_path / "log", delay=0.05)
-    stored = ingest_from_live_host(spark, make_tables(load_requests=[request(1, 1, "/a")]), max_transfers=2, client=client)
+    stored = ingest_from_live_host(
+        spark, make_tables(load_requests=[request(1, 1, "/a")]), max_transfers=2, client=client
+    )
     assert stored.count() == len(names)
 
     spans = [tuple(map(float, line.split()[1:])) for line in (tmp_path / "log").read_text().splitlines()]

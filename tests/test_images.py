@@ -51,7 +51,8 @@ def test_pixel_stats_match_the_pixels_for_every_colour_type_and_filter(spark, ma
         for filters in [(0,), (1,), (2,), (3,), (4,), (4, 3, 2, 1, 0)]:
             for height, width in [(1, 1), (7, 1), (9, 11), (130, 90)]:
                 samples = chance.integers(256, size=(height, width, step), dtype=np.uint8)
-                rgb = palette[samples[..., 0]] if colour_type == PALETTE else samples[..., [0, 0, 0] if step < 3 else [0, 1, 2]]
+                channels = [0, 0, 0] if step < 3 else [0, 1, 2]
+                rgb = palette[samples[..., 0]] if colour_type == PALETTE else samples[..., channels]
                 files.append(stored(f"image/{len(files)}", png(samples, colour_type, filters, palette)))
                 expected.append((files[-1]["path"], height * width, *rgb.mean(axis=(0, 1)).tolist(), height == 1))
     assert_rows(image_pixel_stats(spark, make_tables(volume_files=files)), expected)

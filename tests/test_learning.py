@@ -48,7 +48,10 @@ def test_document_types_are_learnt_from_the_train_split_alone(spark, sample_tabl
     assert evaluation(tmp_path)["accuracy"] == accuracy(held_out, "doc_type", "predicted") > 0.7
 
     hidden = {row.path for row in held_out}
-    labels = [{**label, "doc_type": "leak"} if label["path"] in hidden else label for label in read_rows(sample_tables, "pdf_labels")]
+    labels = [
+        {**label, "doc_type": "leak"} if label["path"] in hidden else label
+        for label in read_rows(sample_tables, "pdf_labels")
+    ]
     again = classify_pdfs(spark, make_tables(volume_files=files, pdf_labels=labels))
     assert_rows(again.drop("doc_type"), rows_of(scored.drop("doc_type")))
 
@@ -76,9 +79,13 @@ def test_the_wording_of_totals_comes_from_the_train_labels(spark, make_tables):
 
 
 def test_a_single_label_is_always_predicted_and_no_label_gives_nulls(spark):
-    rows = spark.createDataFrame([("one", "a"), ("二つ", "a"), ("", "b"), (None, "b"), ("x", None)], "text STRING, label STRING")
+    rows = spark.createDataFrame(
+        [("one", "a"), ("二つ", "a"), ("", "b"), (None, "b"), ("x", None)], "text STRING, label STRING"
+    )
     assert_rows(classify(rows, fit_classifier(rows, "label")).select("predicted", "confidence"), [("a", 1.0)] * 5)
-    assert_rows(classify(rows, fit_classifier(rows.where("label = 'b'"), "label")).drop(*rows.columns), [(None, None)] * 5)
+    assert_rows(
+        classify(rows, fit_classifier(rows.where("label = 'b'"), "label")).drop(*rows.columns), [(None, None)] * 5
+    )
 
 
 def test_a_column_with_too_many_values_is_refused(spark):

@@ -68,7 +68,7 @@ def test_decoding_agrees_with_the_standard_library(spark):
         except UnicodeDecodeError:
             return None
 
-    pieces = [*"a+ /?#%\n�あ\U0001f600", *"%E3 %81 %82 %ef%bf%BD %EF %BF %ED%A0%80 %C0%AF %25 %2B %-0 %00".split()]
+    pieces = [*"a+ /?#%\n\ufffdあ\U0001f600", *"%E3 %81 %82 %ef%bf%BD %EF %BF %ED%A0%80 %C0%AF %25 %2B %-0 %00".split()]
     chance = random.Random(3)
     urls = {"".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(5000)}
     found = spark.createDataFrame([(url,) for url in urls], "url STRING").select("url", decoded_name("url"))

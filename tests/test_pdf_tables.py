@@ -41,7 +41,9 @@ def test_line_items_match_a_plain_reading(spark, tables):
     expected = []
     for path, (pages, _) in read_all(tables).items():
         lines = [(page_no, line) for page_no, page in enumerate(pages or [], 1) for line in page.split("\n")]
-        items = [(page_no, line.split(" ")) for page_no, line in lines if re.fullmatch(r"\d+ [^ ]+ \d+ x \d+\.\d\d", line)]
+        items = [
+            (page_no, line.split(" ")) for page_no, line in lines if re.fullmatch(r"\d+ [^ ]+ \d+ x \d+\.\d\d", line)
+        ]
         for item_no, (page_no, (line_no, product, quantity, _, price)) in enumerate(items, 1):
             order_no = order_fields(pages)[0]
             expected.append((path, item_no, page_no, order_no, int(line_no), product, int(quantity), Decimal(price)))
@@ -88,7 +90,9 @@ def test_reconciliation_matches_adding_up_by_hand(spark, tables):
 
 
 def test_only_the_winning_download_is_extracted(spark, tables):
-    winners = run_sql(f"{WITH_WINNERS} SELECT dest_path, batch_id, url, content FROM winners WHERE kind = 'pdf'", tables)
+    winners = run_sql(
+        f"{WITH_WINNERS} SELECT dest_path, batch_id, url, content FROM winners WHERE kind = 'pdf'", tables
+    )
     read = [(origin, *read_pdf(content)) for *origin, content in rows_of(winners)]
     expected = [(*origin, error, pages and len(pages), *order_fields(pages)) for origin, pages, error in read]
     assert_rows(pdf_tables.ingest_and_extract_pdfs(spark, tables), expected)

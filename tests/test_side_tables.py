@@ -37,13 +37,15 @@ def test_fetching_stores_successes_and_failures_apart_and_no_file(spark, awkward
 def test_parsing_sets_aside_the_bodies_that_are_no_array(spark, awkward_tables, tmp_path):
     ingest_steps.parse_listing(spark, awkward_tables, tmp_path)
     aside = Output(spark, tmp_path).table("bad_listings").read().select("batch_id", "listing_url", "body")
-    expected = f"{WITH_ENTRIES} SELECT batch_id, listing_url, body FROM listings WHERE body_type IS DISTINCT FROM 'ARRAY'"
-    assert_matches_sql(aside, expected, awkward_tables)
+    expected = "SELECT batch_id, listing_url, body FROM listings WHERE body_type IS DISTINCT FROM 'ARRAY'"
+    assert_matches_sql(aside, f"{WITH_ENTRIES} {expected}", awkward_tables)
 
 
 def test_the_report_logs_every_successful_download(spark, awkward_tables, tmp_path):
     ingest_report(spark, awkward_tables, tmp_path)
-    log = Output(spark, tmp_path).table("downloads").read().where("status = 'ok'").select("request_id", "pos", "dest_path")
+    log = Output(spark, tmp_path).table("downloads").read().where("status = 'ok'").select(
+        "request_id", "pos", "dest_path"
+    )
     assert_matches_sql(log, f"{WITH_WINNERS} SELECT request_id, pos, dest_path FROM successes", awkward_tables)
 
 

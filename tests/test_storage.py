@@ -25,7 +25,9 @@ def pairs(spark, *rows):
 def test_files_come_back_unchanged_whatever_their_names(spark, tmp_path, entries_per_task):
     names = ["/empty", "/.hidden", "/_b/c/d/e", "/_b/x.gz", "/a:b/c:d?e", "/[1]{2}*/%41 +", "/日本語/" + "n" * 255]
     contents = {name: name.encode()[6:] * 3 for name in names}
-    written = write_files(spark.createDataFrame(list(contents.items()), "path STRING, content BINARY"), tmp_path, "path")
+    written = write_files(
+        spark.createDataFrame(list(contents.items()), "path STRING, content BINARY"), tmp_path, "path"
+    )
     assert_rows(written, [(name,) for name in names])
     assert files_below(tmp_path) == contents
 
