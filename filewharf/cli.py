@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from filewharf.plans import (
@@ -31,6 +31,7 @@ JOBS = [
     ingest.ingest_files,
     ingest.ingest_from_live_host,
     ingest.ingest_new_requests,
+    ingest.ingest_changed_files,
     ingest.upsert_volume_files,
     ingest.resume_stopped_ingest,
     ingest.ingest_report,
@@ -101,6 +102,11 @@ def instant(text: str) -> datetime:
 
 
 _OPTION_TYPES = {type(None): str, str: str, int: int, float: float, datetime: instant}
+_OPTION_HELP = {
+    "out_dir": "the folder for the job's tables and progress; default: a new one below spark.checkpoint.dir",
+    "root": "the folder that holds the volumes; default: storage, in the output folder",
+    "schema": "the schema for the job's named table; default: one that belongs to the output folder",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -116,13 +122,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--result", help="a new folder for the returned rows, as Parquet; without it some are shown"
         )
-        for name, parameter in inspect.signature(job).parameters.items():
-            if option_type := _OPTION_TYPES.get(type(parameter.default)):
-                option = f"--{name.replace('_', '-')}"
-                command.add_argument(option, type=option_type, default=parameter.default, help="default: %(default)s")
+        _add_options(command, job)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        if default is False:
+            command.add_argument(option, action="store_true")
+        elif type(default) in _OPTION_TYPES:
+            explanation = _OPTION_HELP.get(name, "default: %(default)s")
+            command.add_argument(option, type=_OPTION_TYPES[type(default)], default=default, help=explanation)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.functions.paths import is_usable_name, last_segment
+from filewharf.functions.paths import decoded_name, is_safe_name, is_usable_name, last_segment
 from filewharf.functions.responses import FIRST_ERROR_STATUS
 from filewharf.operators.common import greatest_per_key
 from filewharf.operators.listings import explode_entries, filter_downloadable
@@ -31,21 +31,22 @@ FETCH_LOG_COLUMNS = [
 ]
 
 
-def route_files(listings: DataFrame) -> DataFrame:
+def route_files(listings: DataFrame, decode_names: bool = False) -> DataFrame:
     """The manifest of decoded request listings: one row per downloadable entry, with its ``dest_path``.
 
-    A file is named after the undecoded last segment of its URL. The request's kind decides the
-    folder, never the extension.
+    A file is named after the last segment of its URL, as it stands or, with ``decode_names``, made
+    readable. The request's kind decides the folder, never the extension.
     """
     request = ["request_id", "batch_id", "volume_path", "kind", "listing_url"]
     downloadable, _ = filter_downloadable(explode_entries(listings, *request))
-    name = last_segment("download_url")
+    name = decoded_name("download_url") if decode_names else last_segment("download_url")
+    is_usable = is_safe_name(name) if decode_names else is_usable_name(name)
     return downloadable.select(
         *request,
         "pos",
         F.col("download_url").alias("url"),
         F.concat("volume_path", F.lit("/"), "kind", F.lit("/"), name).alias("dest_path"),
-        is_usable_name(name).alias("has_usable_name"),
+        is_usable.alias("has_usable_name"),
         F.col("size").alias("listed_size"),
         F.col("sha").alias("listed_sha"),
     )

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -129,10 +129,8 @@ def _walk_by_level(edges: DataFrame) -> DataFrame:
     level = edges.where("is_seed").selectExpr("batch_id", "source AS start", "target AS node")
     reached = scratch.table("reached")
     for depth in count():
-        size = Observation()
-        counted = level.withColumn("depth", F.lit(depth)).observe(size, F.count("*").alias("n"))
-        frontier = reached.write(counted, f"depth{depth}")
-        if not size.get["n"]:
+        frontier = reached.write(level.withColumn("depth", F.lit(depth)), f"depth{depth}")
+        if frontier.isEmpty():
             return reached.read()
         stepped = frontier.join(links, _NODE).selectExpr("batch_id", "start", "target AS node")
         level = stepped.distinct().join(reached.read(), _PATH, "left_anti")

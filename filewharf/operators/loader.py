@@ -30,12 +30,14 @@ class Loader:
     - ``downloads``: every download, partitioned into ``ok`` and ``failed``;
     - ``bad_listings``: the requests that could not be listed, with the host's answer.
 
-    A file is replaced only by a download of greater precedence than its receipt, so requests can
-    be loaded in any order, in any portions and any number of times.
+    A file is never replaced by a download of lower precedence than its receipt, so requests can be
+    loaded in any order, in any portions and any number of times. Loading a request again restores
+    its files if they were lost or altered, and otherwise leaves them alone.
     """
 
-    def __init__(self, output: Output, root: str | None = None):
+    def __init__(self, output: Output, root: str | None = None, decode_names: bool = False):
         self.output = output
+        self.decode_names = decode_names
         self.root = storage_root(output, root)
         self.receipts = output.keyed_table("receipts", ["dest_path"])
         self.downloads = output.table("downloads", partition_by=["status"])
@@ -45,14 +47,20 @@ class Loader:
         """Load ``requests``. The logs are replaced, or extended if this is a named ``portion``."""
         listings = materialize(host.list_folders(requests))
         self.bad_listings.write(bad_listings(listings), portion)
+        self.load_manifest(route_files(listings, self.decode_names), host, portion, run_no)
 
-        fetched = host.fetch(route_files(listings))
+    def load_manifest(
+        self, manifest: DataFrame, host: Host, portion: str | None = None, run_no: int | None = None
+    ) -> None:
+        """The part of :meth:`load` after listing: fetch the routed downloads and store their winners."""
+        fetched = host.fetch(manifest)
         is_writable = is_storable(tidy_path("dest_path")) & ~F.col("dest_path").contains("\0")
         fetched = with_reason(fetched, F.coalesce("reason", F.when(~is_writable, "bad_target")))
         logged = self.downloads.write(fetched.select(FETCH_LOG_COLUMNS), portion)
 
-        changes = self._newer_than_stored(latest_by_path(logged)).withColumn("run_no", F.lit(run_no).cast("int"))
-        self.receipts.upsert(host.deliver(changes, self.root).select(RECEIPT_COLUMNS))
+        winners = self._with_action(latest_by_path(logged)).withColumn("run_no", F.lit(run_no).cast("int"))
+        delivered = host.deliver(winners.where("action != 'outdated'"), self.root)
+        self.receipts.upsert(delivered.where("action != 'repeated'").select(RECEIPT_COLUMNS))
 
     def resume(self, requests: DataFrame, host: Host, requests_per_wave: int = 50_000_000) -> int:
         """Load the ``requests`` that no earlier run has finished, and return how many those were.
@@ -80,23 +88,21 @@ class Loader:
         origin = {name: F.lit(None).cast(sql_type) for name, sql_type in unknown.items()}
         self.receipts.write(files.withColumns({**origin, "action": F.lit("kept")}).select(RECEIPT_COLUMNS))
 
-    def _newer_than_stored(self, winners: DataFrame) -> DataFrame:
+    def _with_action(self, winners: DataFrame) -> DataFrame:
+        """Add the ``action`` that follows from comparing each winner with the receipt of its path."""
         if not self.receipts.exists():
             return winners.withColumn("action", F.lit("added"))
         # The nulls of an adopted file sort first, so every download is newer than it.
-        stored = self.receipts.read().select(
-            "dest_path", F.struct(*PRECEDENCE).alias("stored"), F.col("sha256").alias("stored_sha256")
-        )
+        precedence = F.struct(*PRECEDENCE)
+        stored = self.receipts.read().select("dest_path", precedence.alias("stored"), F.col("sha256").alias("old_sha"))
         action = (
-            F.when(stored.stored.isNull(), "added")
-            .when(stored.stored_sha256 == F.col("sha256"), "unchanged")
-            .otherwise("replaced")
-        )
-        return (
-            winners.join(stored, "dest_path", "left")
-            .where(stored.stored.isNull() | (F.struct(*PRECEDENCE) > stored.stored))
-            .select(*winners.columns, action.alias("action"))
+            F.when(F.isnull("stored"), "added")
+            .when(precedence < F.col("stored"), "outdated")
+            .when(F.col("sha256") != F.col("old_sha"), "replaced")
+            .when(precedence > F.col("stored"), "unchanged")
+            .otherwise("repeated")
         )
+        return winners.join(stored, "dest_path", "left").select(*winners.columns, action.alias("action"))
 
 
 def _waves(requests: DataFrame, n_waves: int) -> Iterator[DataFrame]:

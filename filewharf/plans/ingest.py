@@ -13,6 +13,7 @@ from filewharf.operators.common import spread
 from filewharf.operators.downloads import route_files
 from filewharf.operators.listings import entry_text
 from filewharf.operators.loader import Loader
+from filewharf.plans.load_audits import compare_with_stored
 from filewharf.session import materialize
 from filewharf.sources.files import write_files
 from filewharf.sources.host import DEFAULT_API_URL, RecordedHost
@@ -24,14 +25,18 @@ STORED_FILE_COLUMNS = ["dest_path", "batch_id", "url", "length", "sha256"]
 
 
 def ingest_files(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    decode_names: bool = False,
 ) -> DataFrame:
     """List every requested folder, fetch its files and store them by kind, replacing files of the same name.
 
     Returns the receipt of each stored file. Requests that cannot be listed and downloads that
     fail are kept as rows in ``out_dir`` and do not hold up the rest.
     """
-    loader = Loader(Output(spark, out_dir), root)
+    loader = Loader(Output(spark, out_dir), root, decode_names)
     loader.load(read_table(spark, tables_dir, "load_requests"), RecordedHost.from_tables(spark, tables_dir))
     return loader.receipts.read().select(STORED_FILE_COLUMNS)
 
@@ -41,18 +46,32 @@ def ingest_from_live_host(
     tables_dir: str,
     out_dir: str | None = None,
     root: str | None = None,
+    decode_names: bool = False,
     api_url: str = DEFAULT_API_URL,
     max_transfers: int = MAX_TRANSFERS,
     client: HttpClient = HttpClient(),
 ) -> DataFrame:
     """Run the load against a live HTTP host, with at most ``max_transfers`` transfers at once."""
     output = Output(spark, out_dir)
-    loader = Loader(output, root)
+    loader = Loader(output, root, decode_names)
     host = HttpHost(api_url, output.path("staging"), max_transfers, client)
     loader.load(read_table(spark, tables_dir, "load_requests"), host)
     return loader.receipts.read().select(STORED_FILE_COLUMNS)
 
 
+def ingest_changed_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str | None = None
+) -> DataFrame:
+    """An incremental load: fetch and store only the files whose listed checksum differs from ``volume_files``.
+
+    Each path costs one download at most, that of its latest listing. Returns how those went.
+    """
+    loader = Loader(Output(spark, out_dir), root)
+    manifest = compare_with_stored(spark, tables_dir).where("action != 'skip'")
+    loader.load_manifest(manifest, RecordedHost.from_tables(spark, tables_dir))
+    return loader.downloads.read().select(*STORED_FILE_COLUMNS, "status", "reason")
+
+
 def upsert_volume_files(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str | None = None
 ) -> DataFrame:

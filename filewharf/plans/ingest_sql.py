@@ -1,11 +1,19 @@
 """The results of the end-to-end loads in DuckDB SQL."""
 
 from filewharf.plans.ingest_steps_sql import WITH_WINNERS
+from filewharf.plans.load_audits_sql import INCREMENTAL_PLAN
 
 STORED_FILES = f"""{WITH_WINNERS}
 SELECT dest_path, batch_id, url, length, sha256 FROM winners
 """
 
+CHANGED_FILE_DOWNLOADS = f"""{WITH_WINNERS}
+SELECT DISTINCT dest_path, batch_id, url, length, sha256,
+    CASE WHEN reason IS NULL THEN 'ok' ELSE 'failed' END AS status, reason
+FROM fetched JOIN ({INCREMENTAL_PLAN}) USING (dest_path, batch_id, url)
+WHERE action <> 'skip'
+"""
+
 FILES_AFTER_UPSERT = f"""{WITH_WINNERS}
 SELECT coalesce(new.dest_path, old.path) AS dest_path,
     CASE WHEN old.path IS NULL THEN 'added' WHEN new.dest_path IS NULL THEN 'kept'

@@ -22,9 +22,17 @@ def plan_changed_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     The ``action`` is ``new``, ``refresh`` or ``skip``. All but the skipped files go to the table
     ``manifest``. Nothing is fetched.
     """
+    compared = compare_with_stored(spark, tables_dir)
+    plan = materialize(compared.select("dest_path", "batch_id", "url", "listed_sha", "stored_sha", "action"))
+    Output(spark, out_dir).table("manifest").write(plan.where("action != 'skip'"))
+    return plan
+
+
+def compare_with_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest routed download of each path, with the ``stored_sha`` there and the ``action`` to take."""
     listed = route_files(requested_listings(spark, tables_dir, merge_repeats=True)).where("has_usable_name")
-    order = [*PRECEDENCE, "request_id"]
-    latest = greatest_per_key(listed.select("dest_path", *order, "listed_sha"), ["dest_path"], order)
+    listed = listed.drop("volume_path", "listing_url", "listed_size")
+    latest = greatest_per_key(listed, ["dest_path"], [*PRECEDENCE, "request_id"])
     stored = read_table(spark, tables_dir, "volume_files").select(
         F.col("path").alias("dest_path"), blob_sha("content").alias("stored_sha")
     )
@@ -33,13 +41,7 @@ def plan_changed_files(spark: SparkSession, tables_dir: str, out_dir: str | None
         .when(F.col("stored_sha") == F.col("listed_sha"), "skip")
         .otherwise("refresh")
     )
-    plan = materialize(
-        latest.join(stored, "dest_path", "left").select(
-            "dest_path", "batch_id", "url", "listed_sha", "stored_sha", action.alias("action")
-        )
-    )
-    Output(spark, out_dir).table("manifest").write(plan.where("action != 'skip'"))
-    return plan
+    return latest.join(stored, "dest_path", "left").withColumn("action", action)
 
 
 def verify_downloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import ATTEMPT_KEY, THROTTLED_STATUS, good_bytes, is_good
 from filewharf.functions.times import utc_hour
+from filewharf.session import changed_settings
 from filewharf.sources.output import KeyedTable, Output
 from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
@@ -47,11 +48,25 @@ def hourly_writer(responses: DataFrame, output: Output, max_disorder: str | None
 
 
 def stream_hourly_downloads(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_portions: int = DEFAULT_PORTIONS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_portions: int = DEFAULT_PORTIONS,
+    state_partitions: int = 0,
 ) -> DataFrame:
-    """Monitor the download log as a stream with late and repeated rows. Returns the hourly table."""
+    """Monitor the download log as a stream with late and repeated rows. Returns the hourly table.
+
+    Every micro-batch visits all ``state_partitions``, which the first run fixes; 0 means one per core.
+    """
     output = Output(spark, out_dir)
     replay = Replay(output, tables_dir, n_portions)
     # Only a backfill is known to deliver in order of logging.
-    replay.run(hourly_writer(replay.stream("download_responses"), output, "1 hour" if n_portions else None))
+    writer = hourly_writer(replay.stream("download_responses"), output, "1 hour" if n_portions else None)
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        # No row waits for the watermark, so a micro-batch without data would have nothing to store.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with changed_settings(spark, settings):
+        replay.run(writer)
     return hourly_table(output).read()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import is_good
 from filewharf.functions.times import shifted
-from filewharf.operators.common import within_range_of
+from filewharf.operators.common import lookup, within_range_of
 from filewharf.operators.listings import LISTING_KEY, decode_listings, explode_entries, filter_downloadable, listing_url
 from filewharf.sources.host import DEFAULT_API_URL
 from filewharf.sources.output import KeyedTable, Output
@@ -43,7 +43,8 @@ def overdue_writer(
     def match(batch: DataFrame, batch_no: int) -> None:
         arrived = log.write(batch.distinct(), f"batch{batch_no}")
         in_these_runs = within_range_of(arrived, "batch_id")
-        listed = arrived.where("event = 'listed'").select(_LISTED_COLUMNS)
+        wanted = requested.where(in_these_runs).select(LISTING_KEY).distinct()
+        listed = lookup(arrived.where("event = 'listed'"), wanted, LISTING_KEY, "left_semi").select(_LISTED_COLUMNS)
         missing = _join_deliveries(listed, log.read().where(in_these_runs), "left_anti")
         changes = missing.withColumn("is_overdue", F.lit(True))
         if overdue.exists():
@@ -52,8 +53,7 @@ def overdue_writer(
             changes = changes.unionByName(cleared)
         overdue.upsert(changes)
 
-    wanted = decode_listings(listings.join(requested, LISTING_KEY, "left_semi"))
-    files, _ = filter_downloadable(explode_entries(wanted, *LISTING_KEY, "received_at"))
+    files, _ = filter_downloadable(explode_entries(decode_listings(listings), *LISTING_KEY, "received_at"))
     files = files.withColumns({"url": files.download_url, "due_at": shifted("received_at", deadline)})
     files = files.select(*_LISTED_COLUMNS, F.lit("listed").alias("event"))
     deliveries = responses.where(is_good()).select("batch_id", "url", "started_at", F.lit("delivered").alias("event"))
@@ -66,8 +66,7 @@ def stream_overdue_downloads(
 ) -> DataFrame:
     """Match the listing stream with the download stream. Returns the files that missed their ten minutes."""
     output = Output(spark, out_dir)
-    requests = read_table(spark, tables_dir, "load_requests")
-    requested = requests.select("batch_id", listing_url(DEFAULT_API_URL).alias("listing_url")).distinct()
+    requested = read_table(spark, tables_dir, "load_requests").withColumn("listing_url", listing_url(DEFAULT_API_URL))
     replay = Replay(output, tables_dir, n_portions)
     listings, responses = replay.stream("listing_responses"), replay.stream("download_responses")
     replay.run(overdue_writer(listings, responses, requested, output))

@@ -46,17 +46,3 @@ def tables(request):
 def make_tables(tmp_path_factory):
     """Write the given rows as tables, leave the other tables empty and return their folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
-
-
-@pytest.fixture
-def settings(spark):
-    """Change session settings until the end of the test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    change(before)

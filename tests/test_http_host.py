@@ -107,6 +107,15 @@ def test_no_more_transfers_than_allowed_are_under_way(spark, make_tables, tmp_pa
     assert max(sum(start <= instant < end for start, end in spans) for instant, _ in spans) <= 2
 
 
+def test_the_same_request_again_brings_the_current_bytes(spark, make_tables, tmp_path):
+    tables = make_tables(load_requests=[request(1, 1, "/a")])
+    for content in (b"first", b"second"):
+        client = scripted_client({file_url("f"): [wire(content)]} | listing_of([file_entry("f")]), tmp_path / "log")
+        receipts = ingest_from_live_host(spark, tables, tmp_path, client=client)
+        assert files_below(tmp_path / "storage") == {f"{VOLUME}/pdf/f": content}
+        assert_rows(receipts.select("length"), [(len(content),)])
+
+
 def test_a_storage_error_is_not_blamed_on_the_host(tmp_path):
     def fill_disk(_):
         raise OSError("No space left")

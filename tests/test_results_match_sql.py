@@ -40,6 +40,7 @@ EXPECTED = {
     workspaces.setup_document_volumes: workspaces_sql.DOCUMENT_FOLDER_STATES,
     workspaces.setup_finetuning_volumes: workspaces_sql.FINETUNING_FOLDER_STATES,
     ingest.ingest_files: ingest_sql.STORED_FILES,
+    ingest.ingest_changed_files: ingest_sql.CHANGED_FILE_DOWNLOADS,
     ingest.upsert_volume_files: ingest_sql.FILES_AFTER_UPSERT,
     ingest.resume_stopped_ingest: ingest_sql.FILES_AFTER_RESTART,
     ingest.ingest_report: ingest_sql.LOAD_TOTALS_BY_KIND,
