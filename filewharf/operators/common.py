@@ -78,13 +78,16 @@ def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) ->
 def per_file(spark: SparkSession, helper: Callable[[bytes], object], sql_type: str) -> Callable[[Column], Column]:
     """Make a column function of a Python ``helper`` for one file's bytes, fed in Arrow batches.
 
-    Null gives null without a call, so callers blank out the files that SQL has already dealt with.
+    Copies within a batch share one call. Null gives null without a call, so callers blank out the
+    files that SQL has already dealt with.
     """
     ship_package(spark)
     result_type = DataType.fromDDL(sql_type)
     arrow_type = to_arrow_type(result_type)
 
     def apply(contents: pa.Array) -> pa.Array:
-        return pa.array([helper(content.as_py()) if content.is_valid else None for content in contents], arrow_type)
+        encoded = contents.dictionary_encode()
+        results = pa.array([helper(content.as_py()) for content in encoded.dictionary], arrow_type)
+        return results.take(encoded.indices)
 
     return F.arrow_udf(apply, result_type)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filewharf.functions.content import starts_with
@@ -61,6 +61,39 @@ def split_records(decoded: DataFrame) -> DataFrame:
     return with_costly_column(numbered.withColumn("is_closed", ~is_open), "fields", fields)
 
 
+def profile_columns(files: DataFrame, types: Mapping[str, ValueType]) -> DataFrame:
+    """Per ``header`` and column ``index``: ``n_files``, ``n_values``, ``n_empty`` and ``n_{name}`` fitting each type.
+
+    Only records with closed quotes and one field per piece of the header count.
+    """
+    decoded = decode_files(files.select("content")).where("header != ''")
+    decoded = decoded.withColumns({"layout": F.sha2("header", 256), "n_columns": F.size(F.split("header", ","))})
+    # A header line stands for one null cell per column, which counts the files in the same pass.
+    # Only its first cell carries its text, so the cost of a cell does not grow with the layout's width.
+    is_header, text = F.col("record_no") == 0, F.col("text")
+    cells = (
+        split_records(decoded)
+        .where(is_header | (F.col("is_closed") & (F.size("fields") == F.col("n_columns"))))
+        .withColumn("fields", F.when(is_header, F.array_repeat(F.lit(None), "n_columns")).otherwise(F.col("fields")))
+        .select("layout", F.when(is_header, F.col("raw")).alias("line"), F.posexplode("fields").alias("index", "text"))
+        .withColumn("line", F.when(F.col("index") == 0, F.col("line")))
+    )
+    counts = {
+        "n_files": F.count_if(text.isNull()),
+        "n_values": F.count_if(text != ""),
+        "n_empty": F.count_if(text == ""),
+        **{f"n_{name}": F.count(value_type.parse(text)) for name, value_type in types.items()},
+    }
+    return (
+        cells.groupBy("layout", "index", "line")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("header", F.max("line").over(Window.partitionBy("layout")))
+        .groupBy("layout", "header", "index")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .drop("layout")
+    )
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from filewharf.operators.common import in_batches, lookup
 from filewharf.operators.listings import LISTING_KEY, explode_entries
 from filewharf.session import fresh_folder, materialize, ship_package
-from filewharf.sources.output import Output
+from filewharf.sources.output import Table
 
 # A run is walked within one task if it has no more seeds and links, nor seeds times links, than this.
 MAX_EDGES_IN_TASK = 100_000
@@ -124,10 +124,9 @@ def _walk_run(batch_id: int, edges: list[dict]) -> Iterator[tuple]:
 
 def _walk_by_level(edges: DataFrame) -> DataFrame:
     """Every level is written to shared storage, and only the pairs not seen before go on."""
-    scratch = Output(edges.sparkSession, fresh_folder(edges.sparkSession, "walk"))
-    links = scratch.table("links").write(edges.where("NOT is_seed").selectExpr("batch_id", "source AS node", "target"))
+    links = materialize(edges.where("NOT is_seed").selectExpr("batch_id", "source AS node", "target"))
     level = edges.where("is_seed").selectExpr("batch_id", "source AS start", "target AS node")
-    reached = scratch.table("reached")
+    reached = Table(edges.sparkSession, fresh_folder(edges.sparkSession, "reached"))
     for depth in count():
         frontier = reached.write(level.withColumn("depth", F.lit(depth)), f"depth{depth}")
         if frontier.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filewharf.functions.values import BIGINT, DATE, MONEY
 from filewharf.operators.common import greatest_per_key, spread
-from filewharf.operators.csv_files import ORDER_LINES, accepted_records, decode_files, quarantined, split_records
+from filewharf.operators.csv_files import ORDER_LINES, accepted_records, profile_columns, quarantined
 from filewharf.session import materialize
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_stored_files
@@ -42,23 +42,8 @@ def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int
 
     A column gets the narrowest type that ``min_fit_percent`` of its values fit, else ``string``.
     """
-    files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(r"(?i)\.csv\z")).select("content")
-    decoded = decode_files(files).where("header != ''").withColumn("n_columns", F.size(F.split("header", ",")))
-    is_header = F.col("record_no") == 0
-    cells = (
-        split_records(decoded)
-        .where(is_header | (F.col("is_closed") & (F.size("fields") == F.col("n_columns"))))
-        .withColumn("fields", F.when(is_header, F.array_repeat(F.lit(None), "n_columns")).otherwise(F.col("fields")))
-        .select("header", F.posexplode("fields").alias("index", "text"))
-    )
-    # Each file's header adds one null cell per column, which counts the files in the same pass.
-    text = F.col("text")
-    columns = cells.groupBy("header", "index").agg(
-        F.count_if(text.isNull()).alias("n_files"),
-        F.count_if(text != "").alias("n_values"),
-        F.count_if(text == "").alias("n_empty"),
-        *(F.count(value_type.parse(text)).alias(f"n_{name}") for name, value_type in _CANDIDATE_TYPES.items()),
-    )
+    files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(r"(?i)\.csv\z"))
+    columns = profile_columns(files, _CANDIDATE_TYPES)
     needed = F.greatest(F.col("n_values") * min_fit_percent, F.lit(1))
     fitting = (F.when(F.col(f"n_{name}") * 100 >= needed, name) for name in _CANDIDATE_TYPES)
     return columns.select(

@@ -57,7 +57,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines of the cluster can reach, as named in ``spark.checkpoint.dir``.
+    """The URI of the folder that all machines of the cluster can reach, as named in ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset and get a temporary folder instead.
     """
@@ -66,21 +66,25 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = f"file:{tempfile.mkdtemp(prefix='filewharf-')}"
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(f"file:{tempfile.mkdtemp(prefix='filewharf-')}")
+        folder = context.getCheckpointDir()
+    return qualified(spark, folder)
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """The URI of a folder on shared storage that nothing has used yet."""
-    return qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    """The URI of a folder on shared storage that nothing has used yet, grouped by Spark application."""
+    return f"{shared_folder(spark)}/filewharf-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them on shared storage, where losing an executor cannot lose them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them on shared storage, where losing an executor cannot lose them.
+
+    Unlike a checkpoint, Parquet lets later steps prune columns and tells Spark the true size of the
+    rows, so a small input that has fanned out is not mistaken for something to broadcast.
+    """
+    folder = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def ship_package(spark: SparkSession) -> None:

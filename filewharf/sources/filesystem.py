@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,12 +24,17 @@ def qualified(spark: SparkSession, path: str | os.PathLike) -> str:
     path = os.fspath(path)
     if _SCHEME.match(path):
         return path.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_filesystem(spark)
     if default.startswith("file:"):
         return f"file:{os.path.abspath(path)}"
     return f"{default.rstrip('/')}/{path.strip('/')}"
 
 
+@lru_cache(maxsize=8)
+def _default_filesystem(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The filesystem that holds a qualified ``uri``, and the path within it."""
     if uri.startswith("file:"):

@@ -118,7 +118,7 @@ class HttpHost(Host):
     """Requests each distinct URL once and streams files to ``staging``, a folder on shared storage.
 
     ``max_transfers`` tasks each make one request at a time; with speculation off, that bounds the
-    load on the host. Answers are checkpointed, so no later step asks again. Staged files are
+    load on the host. Answers are stored, so no later step asks again. Staged files are
     copied, not moved, so that a retried task still finds them.
     """
 

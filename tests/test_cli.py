@@ -1,7 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-import pytest
-
 from filewharf import cli
 
 
@@ -23,7 +22,12 @@ def test_a_job_runs_and_saves_its_result(spark, awkward_tables, tmp_path, monkey
     assert spark.read.parquet(str(tmp_path / "result")).where("split = 'eval'").count() > 70
 
 
-@pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_an_empty_result(spark, make_tables, job):
-    options = {"n_portions": 1} if job.__name__.startswith("stream_") else {}
-    assert job(spark, make_tables(), **options).collect() == []
+def test_empty_tables_give_empty_results_and_jobs_can_share_a_session(spark, make_tables):
+    tables = make_tables()
+
+    def run(job):
+        options = {"n_portions": 1} if job.__name__.startswith("stream_") else {}
+        return job.__name__, job(spark, tables, **options).collect()
+
+    with ThreadPoolExecutor(4) as threads:
+        assert dict(threads.map(run, cli.JOBS)) == {job.__name__: [] for job in cli.JOBS}
