@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -35,6 +36,7 @@ SETTINGS = {
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,14 +48,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session, and restore the earlier values afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,7 +20,15 @@ from pyspark.sql.types import BinaryType, StructType
 
 from filewharf.operators.common import deal_out, in_batches
 from filewharf.session import materialize, ship_package
-from filewharf.sources.filesystem import children, chunks, open_filesystem, open_raw, qualified, write_atomically
+from filewharf.sources.filesystem import (
+    children,
+    chunks,
+    map_files,
+    open_filesystem,
+    open_raw,
+    qualified,
+    write_atomically,
+)
 
 _BATCH_BYTES = 32 << 20
 _LISTED_SCHEMA = pa.schema({"path": pa.string(), "is_pending": pa.bool_()})
@@ -64,12 +72,16 @@ def read_files(files: DataFrame, root: str, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(root)
+
+        def read_one(name: str) -> bytes:
+            with open_raw(filesystem, _below(base, name)) as source:
+                return source.read()
+
         for batch in batches:
             contents, n_bytes = [], 0
-            for n_read, name in enumerate(batch[path].to_pylist(), 1):
-                with open_raw(filesystem, _below(base, name)) as source:
-                    contents.append(source.read())
-                n_bytes += len(contents[-1])
+            for n_read, content in enumerate(map_files(filesystem, read_one, batch[path].to_pylist()), 1):
+                contents.append(content)
+                n_bytes += len(content)
                 if n_bytes >= _BATCH_BYTES or n_read == batch.num_rows:
                     rows = batch.slice(n_read - len(contents), len(contents))
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
@@ -142,15 +154,19 @@ def _put_files(
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(root)
         open_source = source_opener()
+
+        def put_one(file: tuple[str, pa.Scalar]) -> None:
+            target, value = file
+            with open_source(value.as_py()) as source:
+                if not _holds(filesystem, target, source):
+                    source.seek(0)
+                    write_atomically(filesystem, target, chunks(source))
+
         for batch in batches:
             targets = [_below(base, target) for target in batch["_target"].to_pylist()]
             for folder in {posixpath.dirname(target) for target in targets}:
                 filesystem.create_dir(folder)
-            for target, value in zip(targets, batch[source_column]):
-                with open_source(value.as_py()) as source:
-                    if not _holds(filesystem, target, source):
-                        source.seek(0)
-                        write_atomically(filesystem, target, chunks(source))
+            list(map_files(filesystem, put_one, zip(targets, batch[source_column])))
             yield batch.drop_columns(["_target", source_column])
 
     target = F.col(path) if isinstance(path, str) else path

@@ -6,9 +6,11 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +18,7 @@ from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
 
+_REMOTE_CALLS_AT_ONCE = 16
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 
 
@@ -80,6 +83,17 @@ def chunks(source) -> Iterator[bytes]:
     return iter(lambda: source.read(CHUNK_BYTES), b"")
 
 
+def map_files(filesystem: fs.FileSystem, action: Callable, items: Iterable) -> Iterator:
+    """Apply ``action`` to one file after another, in order. On remote stores a few calls overlap their waits."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        yield from map(action, items)
+        return
+    items = iter(items)
+    with ThreadPoolExecutor(_REMOTE_CALLS_AT_ONCE) as threads:
+        while some := list(islice(items, _REMOTE_CALLS_AT_ONCE)):
+            yield from threads.map(action, some)
+
+
 def children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
     """The name of everything directly in ``folder``, and whether it is a folder; nothing if that is absent."""
     if isinstance(filesystem, fs.LocalFileSystem):

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import ATTEMPT_KEY, THROTTLED_STATUS, good_bytes, is_good
 from filewharf.functions.times import utc_hour
-from filewharf.session import changed_settings
 from filewharf.sources.output import KeyedTable, Output
 from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
 
@@ -67,6 +66,5 @@ def stream_hourly_downloads(
         # No row waits for the watermark, so a micro-batch without data would have nothing to store.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with changed_settings(spark, settings):
-        replay.run(writer)
+    replay.run(writer, settings=settings)
     return hourly_table(output).read()

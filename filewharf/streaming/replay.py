@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from filewharf.session import changed_settings
 from filewharf.sources.output import Output
 from filewharf.sources.tables import SCHEMAS, read_table
 
@@ -26,12 +29,16 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
-def run_available(*writers: DataStreamWriter) -> None:
-    """Start the writers from their checkpoints, let them take in all that has landed, and stop them."""
+def run_available(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+    """Start the writers from their checkpoints, let them take in all that has landed, and stop them.
+
+    A query copies the session as it starts, so ``settings`` need only hold for that moment.
+    """
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with changed_settings(spark, settings or {}):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -59,11 +66,11 @@ class Replay:
         self._backfills.append(_Backfill(self.output, self.tables_dir, table, self.n_portions))
         return read_stream(self.output.spark, f"{self._backfills[-1].landing.uri}/*", table)
 
-    def run(self, *writers: DataStreamWriter) -> None:
+    def run(self, *writers: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         for portion_no in range(self.n_portions or 1):
             for backfill in self._backfills:
                 backfill.land(portion_no)
-            run_available(*writers)
+            run_available(self.output.spark, *writers, settings=settings)
 
 
 class _Backfill:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against DuckDB, on the supplied tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from filewharf.plans import (
@@ -84,6 +86,23 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected cases a few at a time, since one job on such small tables leaves most cores idle."""
+
+    def compare(job, tables_dir):
+        assert_matches_sql(job(spark, tables_dir), EXPECTED[job], tables_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["dataset"]): threads.submit(compare, case["job"], request.getfixturevalue(case["dataset"]))
+        for case in cases
+    }
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result_matches_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), EXPECTED[job], tables)
+@pytest.mark.parametrize("dataset", ["sample_tables", "awkward_tables"])
+def test_result_matches_sql(comparisons, job, dataset):
+    comparisons[job, dataset].result()

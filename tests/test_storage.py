@@ -4,6 +4,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from filewharf.operators.splits import read_splits, split_of, write_splits
@@ -12,6 +13,7 @@ from filewharf.plans.workspaces import setup_document_volumes
 from filewharf.session import shared_folder
 from filewharf.sources import catalog
 from filewharf.sources.files import list_files, read_files, write_files
+from filewharf.sources.filesystem import children, map_files, write_atomically
 from filewharf.sources.output import KeyedTable, Output
 from tests.support.compare import assert_rows, files_below
 from tests.support.tables import T0
@@ -35,6 +37,32 @@ def test_files_come_back_unchanged_whatever_their_names(spark, tmp_path, entries
     assert_rows(read, contents.items())
 
 
+def test_the_file_helpers_work_on_a_filesystem_that_is_not_mounted(tmp_path):
+    store, names = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), [f"file{n}" for n in range(40)]
+    store.create_dir("a/b")
+
+    def put(name):
+        write_atomically(store, f"a/{name}", [name.encode(), b"!"])
+        return name
+
+    assert list(map_files(store, put, names)) == names
+    assert dict(children(store, "a")) == {"b": True, **dict.fromkeys(names, False)}
+    assert list(children(store, "absent")) == []
+    assert files_below(tmp_path) == {f"/a/{name}": f"{name}!".encode() for name in names}
+
+
+def test_a_write_that_breaks_off_leaves_the_old_file(tmp_path):
+    def breaking():
+        yield b"new"
+        assert (tmp_path / "file").read_bytes() == b"old"
+        raise ConnectionResetError
+
+    (tmp_path / "file").write_bytes(b"old")
+    with pytest.raises(ConnectionResetError):
+        write_atomically(fs.LocalFileSystem(), f"{tmp_path}/file", breaking())
+    assert files_below(tmp_path) == {"/file": b"old"}
+
+
 def test_nothing_is_written_outside_the_root(spark, tmp_path):
     files = spark.createDataFrame([("/a/../../out", b"x")], "path STRING, content BINARY")
     with pytest.raises(Exception, match="does not stay below the storage root"):
