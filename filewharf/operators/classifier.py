@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, SQLTransformer
@@ -40,7 +42,8 @@ def fit_classifier(examples: DataFrame, label: str, max_iterations: int = 20) ->
         raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a category")
     labels, n_examples = sorted(counts), sum(counts.values())
 
-    n_buckets = min(max(2 * n_examples, _MIN_BUCKETS), MAX_WEIGHTS // len(labels))
+    # A vocabulary grows about as the square root of its corpus.
+    n_buckets = min(max(64 * math.isqrt(n_examples), _MIN_BUCKETS), MAX_WEIGHTS // len(labels))
     featurizers = [
         SQLTransformer(statement=_SPACE_OUT),
         RegexTokenizer(inputCol="_spaced", outputCol="_terms", pattern=_TERM, gaps=False),
