@@ -24,6 +24,11 @@ def sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)
 
 
+def length_and_sha256(content: Column | str) -> tuple[Column, Column]:
+    """The two columns by which receipts and logs describe a file."""
+    return byte_length(content).alias("length"), sha256(content).alias("sha256")
+
+
 def blob_sha(content: Column | str) -> Column:
     """The checksum that Git hosts list: SHA-1 of ``blob {size}``, a zero byte and the content."""
     header = F.concat(F.lit("blob "), F.octet_length(content).cast("string"), F.lit("\0"))

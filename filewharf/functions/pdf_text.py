@@ -15,6 +15,9 @@ from functools import lru_cache
 from itertools import repeat
 from typing import NamedTuple
 
+# One page's content that inflates beyond this makes its file unreadable, instead of exhausting the worker.
+MAX_STREAM_BYTES = 512 << 20
+
 # What precedes a token is passed over: white space, comments, and the frequent operators that only move the pen.
 _TOKEN = re.compile(
     rb"""[\s\0]* (?: (?: %[^\r\n]*(?![^\r\n]) | T\* | [-\d.]+\ [-\d.]+\ Td\b ) [\s\0]* )*
@@ -45,7 +48,7 @@ def page_texts(content: bytes) -> list[str]:
         raise PdfError("encrypted")
     try:
         file = _File(content)
-        texts = [file.text(page, resources) for page, resources in file.pages()]
+        texts = [file.text(page, decoders) for page, decoders in file.pages()]
     except _SIGNS_OF_DAMAGE as damage:
         raise PdfError("unreadable") from damage
     if not texts:
@@ -54,6 +57,8 @@ def page_texts(content: bytes) -> list[str]:
 
 
 class _File:
+    """The objects of a file, found through its xref tables and parsed on first use."""
+
     def __init__(self, content: bytes):
         self.content = content
         self.offsets: dict[int, int] = {}
@@ -122,7 +127,7 @@ class _File:
         closing, _, _ = next(_statements(self.content, end))
         if closing != "endstream" or packing not in (None, "FlateDecode", ["FlateDecode"]):
             raise PdfError("unreadable")
-        return zlib.decompress(self.content[start:end]) if packing else self.content[start:end]
+        return _inflate(self.content[start:end]) if packing else self.content[start:end]
 
     def _decoder(self, font: dict) -> Callable[[bytes], str]:
         is_composite = font.get("Subtype") == "Type0"
@@ -167,6 +172,14 @@ def _statements(data: bytes, position: int = 0) -> Iterator[tuple[str, list, int
     raise PdfError("unreadable")
 
 
+def _inflate(packed: bytes) -> bytes:
+    inflater = zlib.decompressobj()
+    data = inflater.decompress(packed, MAX_STREAM_BYTES)
+    if not inflater.eof:
+        raise PdfError("unreadable")
+    return data
+
+
 def _literal(data: bytes, start: int) -> tuple[bytes, int]:
     depth = 1
     for mark in _PARENTHESIS.finditer(data, start):

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.functions.content import byte_length, sha256
+from filewharf.functions.content import length_and_sha256
 from filewharf.functions.paths import is_storable
 from filewharf.operators.common import spread
 from filewharf.operators.downloads import route_files
@@ -83,10 +83,7 @@ def upsert_volume_files(
     loader = Loader(Output(spark, out_dir), root)
     if not loader.receipts.exists():
         stored = read_table(spark, tables_dir, "volume_files").select(
-            F.col("path").alias("dest_path"),
-            byte_length("content").alias("length"),
-            sha256("content").alias("sha256"),
-            "content",
+            F.col("path").alias("dest_path"), *length_and_sha256("content"), "content"
         )
         can_be_file = is_storable(F.col("dest_path"))
         laid_out = write_files(spread(stored.where(can_be_file), "dest_path"), loader.root, "dest_path")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from filewharf.sources.http_host import MAX_TRANSFERS
 from filewharf.sources.tables import read_table
 
 PERCENTILES = [50, 90, 99]
+# A URL is surely reported from the first share of all requests, and surely not below the second.
+HOT_SHARE, COLD_SHARE = 0.005, 0.004
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -44,9 +48,9 @@ def run_transfer_summary(spark: SparkSession, tables_dir: str, max_transfers: in
     )
     peaks = peak_overlap(transfers, "batch_id", F.col("started_at"), F.col("ended_at"))
     return totals.join(peaks, "batch_id").select(
-        *totals.columns, F.col("peak").cast("int").alias("peak_parallel"), (F.col("peak") > max_transfers).alias(
-            "over_limit"
-        )
+        *totals.columns,
+        F.col("peak").cast("int").alias("peak_parallel"),
+        (F.col("peak") > max_transfers).alias("over_limit"),
     )
 
 
@@ -118,6 +122,6 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("n_all").alias("n_all"), F.expr(f"approx_top_k_combine(sketch, {_URLS_TRACKED})").alias("sketch")
     )
-    # At most 250 URLs can each hold 0.4% of the rows.
-    leaders = merged.selectExpr("n_all", "inline(approx_top_k_estimate(sketch, 250)) AS (url, n_rows)")
-    return leaders.where("n_rows >= 0.0045 * n_all").drop("n_all")
+    n_leaders = math.ceil(1 / COLD_SHARE)
+    leaders = merged.selectExpr("n_all", f"inline(approx_top_k_estimate(sketch, {n_leaders})) AS (url, n_rows)")
+    return leaders.where(F.col("n_rows") >= F.col("n_all") * (HOT_SHARE + COLD_SHARE) / 2).drop("n_all")

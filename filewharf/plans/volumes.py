@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.functions.content import byte_length, file_format, is_truncated, sha256
-from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable, last_segment, parent_folder
-from filewharf.operators.common import deal_out, spread
+from filewharf.functions.content import file_format, is_truncated, length_and_sha256, sha256
+from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable
+from filewharf.operators.common import spread
 from filewharf.operators.loader import storage_root
 from filewharf.sources import catalog, files
 from filewharf.sources.output import Output
@@ -34,11 +32,7 @@ def write_files(
     root = storage_root(output, root)
     stored = read_table(spark, tables_dir, "volume_files")
     read_back = files.read_files(_lay_out(stored, root), root, "path")
-    written = read_back.select(
-        "path", F.lit("written").alias("status"), byte_length("content").alias("length"), sha256("content").alias(
-            "sha256"
-        )
-    )
+    written = read_back.select("path", F.lit("written").alias("status"), *length_and_sha256("content"))
     refused = stored.where(~is_storable(stored.path)).select("path", F.lit("refused").alias("status"))
     receipts = written.unionByName(refused, allowMissingColumns=True).withColumnRenamed("path", "dest_path")
     return output.table("write_receipts").write(receipts)
@@ -50,24 +44,8 @@ def scan_files(
     """Lay ``volume_files`` out as real files, then take stock of the PDFs and images in those folders."""
     root = storage_root(Output(spark, out_dir), root)
     _lay_out(read_table(spark, tables_dir, "volume_files"), root).write.save(format="noop", mode="append")
-    return scan_volumes(spark, root, ["pdf", "image"], [".pdf", ".png", ".jpg"]).select(
-        "path", "kind", "file_name", byte_length("content").alias("length"), sha256("content").alias("sha256")
-    )
-
-
-def scan_volumes(spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",)) -> DataFrame:
-    """The files below ``root`` in folders of the given ``kinds``, with ``kind``, ``file_name`` and ``content``.
-
-    Empty files, hidden files and names with none of the ``endings`` are left out.
-    """
-    name = F.col("file_name")
-    wanted = (
-        files.list_files(spark, root)
-        .withColumns({"kind": parent_folder("path"), "file_name": last_segment("path")})
-        .where(F.col("kind").isin(*kinds) & ~name.startswith("_") & ~name.startswith("."))
-        .where(F.exists(F.lit(list(endings)), lambda ending: name.endswith(ending)))
-    )
-    return files.read_files(deal_out(wanted, "path"), root, "path").where(byte_length("content") > 0)
+    scanned = files.scan_volumes(spark, root, ["pdf", "image"], [".pdf", ".png", ".jpg"])
+    return scanned.select("path", "kind", "file_name", *length_and_sha256("content"))
 
 
 def save_table(
@@ -103,9 +81,7 @@ def audit_file_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identical_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the storage wasted by each non-empty content that lies under several paths."""
-    digests = read_table(spark, tables_dir, "volume_files").select(
-        "path", "modified_at", sha256("content").alias("sha256"), byte_length("content").alias("length")
-    )
+    digests = read_table(spark, tables_dir, "volume_files").select("path", "modified_at", *length_and_sha256("content"))
     return (
         digests.where("length > 0")
         .groupBy("sha256", "length")

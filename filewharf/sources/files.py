@@ -8,7 +8,7 @@ Repeating them, as Spark does when it loses an executor, changes nothing.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from filewharf.functions.paths import last_segment, parent_folder
 from filewharf.operators.common import deal_out, in_batches
 from filewharf.session import materialize, ship_package
 from filewharf.sources.filesystem import (
@@ -131,6 +132,21 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
         folders = deal_out(folders, "path")
 
 
+def scan_volumes(spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",)) -> DataFrame:
+    """The files below ``root`` in folders of the given ``kinds``, with ``kind``, ``file_name`` and ``content``.
+
+    Empty files, hidden files and names with none of the ``endings`` are left out.
+    """
+    name = F.col("file_name")
+    wanted = (
+        list_files(spark, root)
+        .withColumns({"kind": parent_folder("path"), "file_name": last_segment("path")})
+        .where(F.col("kind").isin(*kinds) & ~name.startswith("_") & ~name.startswith("."))
+        .where(F.exists(F.lit(list(endings)), lambda ending: name.endswith(ending)))
+    )
+    return read_files(deal_out(wanted, "path"), root, "path").where(F.octet_length("content") > 0)
+
+
 def _below(base: str, path: str) -> str:
     if not path.startswith("/") or ".." in path.split("/"):
         raise ValueError(f"The path {path!r} does not stay below the storage root")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filewharf.functions.content import blob_sha, byte_length, sha256
+from filewharf.functions.content import blob_sha, length_and_sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
 from filewharf.operators.common import lookup, prefilter, within_range_of
@@ -99,8 +99,7 @@ class RecordedHost(Host):
             *_DOWNLOAD_KEY,
             "http_status",
             is_good().alias("is_good"),
-            byte_length("content").alias("length"),
-            sha256("content").alias("sha256"),
+            *length_and_sha256("content"),
             blob_sha("content").alias("blob_sha"),
         )
         return lookup(downloads, answers.dropDuplicates(_DOWNLOAD_KEY), _DOWNLOAD_KEY)

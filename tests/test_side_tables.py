@@ -43,9 +43,8 @@ def test_parsing_sets_aside_the_bodies_that_are_no_array(spark, awkward_tables,
 
 def test_the_report_logs_every_successful_download(spark, awkward_tables, tmp_path):
     ingest_report(spark, awkward_tables, tmp_path)
-    log = Output(spark, tmp_path).table("downloads").read().where("status = 'ok'").select(
-        "request_id", "pos", "dest_path"
-    )
+    log = Output(spark, tmp_path).table("downloads").read()
+    log = log.where("status = 'ok'").select("request_id", "pos", "dest_path")
     assert_matches_sql(log, f"{WITH_WINNERS} SELECT request_id, pos, dest_path FROM successes", awkward_tables)
 
 
