@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filewharf.operators.common import in_batches, lookup
-from filewharf.operators.listings import LISTING_KEY, explode_entries
 from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Table
 
@@ -28,15 +27,11 @@ _PATH = ["batch_id", "start", "node"]
 _PATHS_SCHEMA = pa.schema({"batch_id": pa.int64(), "start": pa.string(), "node": pa.string(), "depth": pa.int32()})
 
 
-def folder_links(listings: DataFrame) -> DataFrame:
-    """The distinct links from a listing (``node``) to another folder that it names (``target``)."""
-    entries = explode_entries(listings, *LISTING_KEY).where("type = 'dir' AND url != listing_url")
-    return entries.selectExpr("batch_id", "listing_url AS node", "url AS target").distinct()
-
-
 def shortest_paths(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Extend (``start``, ``node``) pairs along the links: each node reached, with the fewest steps as ``depth``.
 
+    ``links`` lead from a ``node`` to a ``target``.
+
     Nearly all runs have a handful of folders and are settled by one shuffle. Larger runs are
     walked by the whole cluster, level by level. Neither way has a depth limit.
     """

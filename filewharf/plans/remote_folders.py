@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.operators.folder_graph import folder_links, reachable_totals, shortest_paths
-from filewharf.operators.listings import (
-    LISTING_KEY,
-    entry_size,
-    entry_text,
-    explode_entries,
-    listing_url,
-    readable_listings,
-)
+from filewharf.operators.folder_graph import reachable_totals, shortest_paths
+from filewharf.operators.listings import LISTING_KEY, entry_size, entry_text, listing_url, readable_listings
 from filewharf.operators.ordered import Sequences
 from filewharf.session import materialize
 from filewharf.sources.host import DEFAULT_API_URL
@@ -27,7 +20,7 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     An unreadable listing is passed over rather than taken as empty. If a name repeats within a
     listing, its last entry counts.
     """
-    files = F.filter(F.transform(_file_entries(), _name_and_sha), lambda file: file["name"].isNotNull())
+    files = F.filter(F.transform(_entries_of_type("file"), _name_and_sha), lambda file: file["name"].isNotNull())
     listings = readable_listings(read_table(spark, tables_dir, "listing_responses"))
     listings = materialize(listings.select(*LISTING_KEY, files.alias("files")))
 
@@ -72,16 +65,19 @@ def crawl_subfolders(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     requests = read_table(spark, tables_dir, "load_requests")
     requests = requests.select("request_id", "batch_id", listing_url(DEFAULT_API_URL).alias("start")).dropna()
-    listings = materialize(readable_listings(read_table(spark, tables_dir, "listing_responses")))
+    listings = readable_listings(read_table(spark, tables_dir, "listing_responses"))
+    urls = _distinct_values(F.col("entries"), "download_url")
+    listings = materialize(listings.select(*LISTING_KEY, _subfolders().alias("subfolders"), urls.alias("urls")))
 
     # Requests that start at the same folder share one walk.
     starts = requests.selectExpr("batch_id", "start", "start AS node")
-    paths = shortest_paths(starts, folder_links(listings))
+    links = listings.selectExpr("batch_id", "listing_url AS node", "explode(subfolders) AS target")
+    paths = shortest_paths(starts, links)
     output = Output(spark, out_dir)
     reached = output.table("reached_folders").write(paths.withColumnRenamed("node", "listing_url"))
     output.table("unreadable_folders").write(reached.join(listings, LISTING_KEY, "left_anti"))
 
-    files = explode_entries(listings, *LISTING_KEY).selectExpr(*LISTING_KEY, "download_url AS url").dropna()
+    files = listings.select(*LISTING_KEY, F.explode("urls").alias("url"))
     nearest = (
         reached.join(files, LISTING_KEY)
         .groupBy("batch_id", "start", "url")
@@ -95,26 +91,38 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A folder counts once however many routes lead to it.
     """
-    listings = materialize(readable_listings(read_table(spark, tables_dir, "listing_responses")))
-    files = _file_entries()
+    files = _entries_of_type("file")
     # Listed sizes are the host's word, so they are summed in a type that they cannot overflow.
     zero = F.lit(0).cast("decimal(38,0)")
-    folders = listings.select(
-        "batch_id",
-        F.col("listing_url").alias("node"),
-        F.lit(1).alias("n_folders"),
-        F.size(files).alias("n_files"),
-        F.aggregate(files, zero, lambda total, file: total + F.coalesce(entry_size(file), zero)).alias("n_bytes"),
+    folders = materialize(
+        readable_listings(read_table(spark, tables_dir, "listing_responses")).select(
+            "batch_id",
+            F.col("listing_url").alias("node"),
+            _subfolders().alias("subfolders"),
+            F.lit(1).alias("n_folders"),
+            F.size(files).alias("n_files"),
+            F.aggregate(files, zero, lambda total, file: total + F.coalesce(entry_size(file), zero)).alias("n_bytes"),
+        )
     )
-    targets = folders.selectExpr("batch_id", "node AS target")
-    links = materialize(folder_links(listings).join(targets, ["batch_id", "target"], "left_semi"))
-    return reachable_totals(folders, links, ["n_folders", "n_files", "n_bytes"]).selectExpr(
+    named = folders.selectExpr("batch_id", "node", "explode(subfolders) AS target")
+    readable = folders.selectExpr("batch_id", "node AS target")
+    links = materialize(named.join(readable, ["batch_id", "target"], "left_semi"))
+    return reachable_totals(folders.drop("subfolders"), links, ["n_folders", "n_files", "n_bytes"]).selectExpr(
         "batch_id", "node AS listing_url", "n_folders", "n_files", "try_cast(n_bytes AS BIGINT) AS n_bytes", "max_depth"
     )
 
 
-def _file_entries() -> Column:
-    return F.filter("entries", lambda entry: entry_text(entry, "type") == "file")
+def _entries_of_type(entry_type: str) -> Column:
+    return F.filter("entries", lambda entry: entry_text(entry, "type") == entry_type)
+
+
+def _distinct_values(entries: Column, key: str) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(entries, lambda entry: entry_text(entry, key))))
+
+
+def _subfolders() -> Column:
+    """The URLs of the other folders that a listing names."""
+    return F.array_remove(_distinct_values(_entries_of_type("dir"), "url"), F.col("listing_url"))
 
 
 def _name_and_sha(entry: Column) -> Column:
