@@ -13,8 +13,6 @@ from pyspark.sql.types import DataType
 
 from filewharf.session import ship_package
 
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to a ``table`` that has just been grouped by that key.
@@ -35,17 +33,6 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return best.select(*key, "_best.*").select(rows.columns)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Before heavy ``rows`` are shuffled for a join, drop those whose key is surely not in ``wanted``.
-
-    This broadcasts eight bytes per wanted row, and so is only done if a count shows them to be few.
-    """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
-
-
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter for the range that ``column`` covers in ``rows``, which lets a scan skip row groups."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -6,11 +6,12 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filewharf.functions.content import blob_sha, length_and_sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import lookup, prefilter, within_range_of
+from filewharf.operators.common import lookup, within_range_of
 from filewharf.operators.downloads import with_status
 from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
 from filewharf.session import materialize
@@ -19,6 +20,11 @@ from filewharf.sources.tables import read_table
 
 DEFAULT_API_URL = "https://api.git.example"
 
+# Up to this many winners, hashes of their keys are broadcast so that other contents stay out of the shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
+# Spark gives so few bytes to few tasks, yet writing costs by the file, so they are dealt out to all cores.
+MAX_RESHUFFLED_BYTES = 64 << 20
+
 _DOWNLOAD_KEY = ["batch_id", "url"]
 
 
@@ -79,11 +85,18 @@ class RecordedHost(Host):
 
     def deliver(self, winners: DataFrame, root: str) -> DataFrame:
         winners = materialize(winners)
+        n_files, n_bytes = winners.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
         contents = self._first_attempts().where(is_good()).select(*_DOWNLOAD_KEY, "content")
-        contents = prefilter(contents, winners, _DOWNLOAD_KEY)
+        if n_files <= MAX_BROADCAST_KEYS:
+            key_hash = F.xxhash64(*_DOWNLOAD_KEY)
+            wanted = F.broadcast(winners.select(key_hash.alias("wanted")))
+            contents = contents.join(wanted, key_hash == F.col("wanted"), "left_semi")
+
         # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
         # one URL of one run wins at most once per target folder.
         files = winners.join(contents.dropDuplicates(_DOWNLOAD_KEY), _DOWNLOAD_KEY)
+        if n_bytes <= MAX_RESHUFFLED_BYTES:
+            files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "dest_path")
         return write_files(files, root, tidy_path("dest_path"))
 
     def _first_attempts(self) -> DataFrame:
