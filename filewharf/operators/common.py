@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from filewharf.session import ship_package
+from filewharf.session import materialize, ship_package
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+_HOT_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,6 +30,43 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    rows_per_task: int = 1_000,
+) -> DataFrame:
+    """``lookup`` that splits hot keys itself, at the price of counting the keys of ``rows`` first.
+
+    The rows of each of the thousand most frequent keys are dealt out by a hash of ``spread_by``,
+    and the key's row in ``table`` is repeated for every share. Any other key holds less than a
+    thousandth of the rows.
+    """
+    key_hash = F.xxhash64(*key).alias("_hot")
+    shares = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_HOT_KEYS)).alias("_shares")
+    frequent = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_task)
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), "_hot").limit(_HOT_KEYS).select("_hot", shares))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_hot", "left").withColumn("_salt", salt).drop("_hot", "_shares")
+
+    n_shares = F.coalesce("_shares", F.lit(1))
+    left = salted(rows, F.pmod(F.xxhash64(*spread_by), n_shares))
+    right = salted(table, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return lookup(left, right, [*key, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare ``rows`` of a few numbers each for a join with wide rows, which a broadcast spares a shuffle.
+
+    The rows are computed once and counted. Beyond ``max_rows`` the join shuffles both sides as usual.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``order``. Each task shuffles at most one row per key."""
     others = [name for name in rows.columns if name not in (*key, *order)]
