@@ -149,14 +149,14 @@ def read_index(files: DataFrame) -> DataFrame:
     """One row per record of the ``files`` in a manifest: its place, and the ids before it in all files."""
     ship_package(files.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
+    listed = deal_out(files.select("file", "start"), "file")
+    return listed.mapInArrow(lambda batches: in_batches(_entries(batches), schema), ENTRIES)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for uri, start in rows_of(batches):
-            for offset, length, before in _INDEX_ENTRY.iter_unpack(read_bytes(index_of(uri))):
-                yield uri, offset, length, start + before
 
-    listed = deal_out(files.select("file", "start"), "file")
-    return listed.mapInArrow(lambda batches: in_batches(entries(batches), schema), ENTRIES)
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for uri, start in rows_of(batches):
+        for offset, length, before in _INDEX_ENTRY.iter_unpack(read_bytes(index_of(uri))):
+            yield uri, offset, length, start + before
 
 
 def fetch_records(entries: DataFrame) -> DataFrame:
