@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.llm import records, warc
+from filewharf.llm import chat, records, warc
+from filewharf.llm.decontamination import find_leaks
+from filewharf.llm.jaccard import JaccardJoin
+from filewharf.llm.licenses import detect_licenses, summarise_licenses
 from filewharf.llm.packing import list_pieces, pack_sequences
+from filewharf.llm.quality import judge_quality, learn_quality_rules
 from filewharf.llm.sharding import shuffle_into_shards
 from filewharf.llm.tables import read_corpus_table, texts_of
 from filewharf.llm.token_counts import count_word_pieces, read_word_pieces
@@ -14,6 +18,11 @@ from filewharf.llm.tokenizing import tokenizer_path
 from filewharf.session import fresh_folder
 
 
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return find_leaks(read_corpus_table(spark, tables_dir, "documents"), read_corpus_table(spark, tables_dir, "benchmark"))
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies once they are packed into training sequences of 4,096 ids."""
     tokenizer_file = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
@@ -41,6 +50,14 @@ def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     )
 
 
+def judge_document_quality(spark: SparkSession, tables_dir: str, max_examples: int = 20_000) -> DataFrame:
+    """Learn quality rules from at most ``max_examples`` labels, and give every document its statistics and verdict."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    rules = learn_quality_rules(docs, read_corpus_table(spark, tables_dir, "labels"), max_examples)
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(docs, rules).select("doc_id", *statistics, "base_failed", "kept", "rejected_by")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8, seed: int = 0) -> DataFrame:
     """Shuffle all documents into shards of equal row counts, and give each its place, size and checksum."""
     docs = texts_of(read_corpus_table(spark, tables_dir, "documents")).select(
@@ -53,12 +70,22 @@ def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8, see
     )
 
 
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell for every document which licenses it states, and how surely."""
+    return summarise_licenses(detect_licenses(read_corpus_table(spark, tables_dir, "documents")))
+
+
 def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the greedy word pieces of every document under a public vocabulary of 32,000 pieces."""
     pieces = read_word_pieces(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
     return count_word_pieces(read_corpus_table(spark, tables_dir, "documents"), pieces)
 
 
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, tables_dir, "documents"), n_words=4, threshold=0.85).components()
+
+
 def export_token_records(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -68,3 +95,9 @@ def export_token_records(
     files = records.write_token_records(docs, out_dir or fresh_folder(spark, "records"), tokenizer_file, end_id=0)
     stored = records.fetch_records(records.read_index(files))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def formatted_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format plain-text ``turns`` (conv_id, turn, role, text), and digest each conversation as read back."""
+    typed = turns.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+    return chat.read_back(chat.format_conversations(typed, tokenizer_path("byte_bpe_50k.json", tokenizer_dir)))

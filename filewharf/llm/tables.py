@@ -28,5 +28,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. A null id matches nothing."""
-    return docs.join(broadcast_if_few(unwanted.select("doc_id")), "doc_id", "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id like any other."""
+    ids = broadcast_if_few(unwanted.select("doc_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
