@@ -1,8 +1,8 @@
 """The signatures by which licenses are recognised.
 
 A pattern is a regular expression over a text's lower-cased words, joined by single spaces, and
-always matches whole words: "CC BY-NC 4.0" reads "cc by nc 4 0". "Licence" reads "license". Labels
-are lower-cased SPDX identifiers where there is one.
+always matches whole words: "CC BY-NC 4.0" reads "cc by nc 4 0". Labels are lower-cased SPDX
+identifiers where there is one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ class Signature(NamedTuple):
     priority: Priority
     pattern: str
 
+    def regex(self) -> str:
+        """Matches the pattern with the space before it. All but plain phrases also accept "licence"."""
+        pattern = self.pattern if self.priority == Priority.PHRASE else self.pattern.replace("license", "licen[sc]e")
+        return f" (?:{pattern})(?= )"
+
     def keywords(self) -> list[str]:
         """The two longest words that every match holds. A text without them is not searched."""
         outline, n_groups = self.pattern, 1

@@ -32,10 +32,6 @@ def _constant(value: list, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def _one_spelling(text: Column) -> Column:
-    return F.replace(text, F.lit("licence"), F.lit("license"))
-
-
 def _n_words(stretch: Column) -> Column:
     """In the joined text every word follows one space."""
     return F.octet_length(stretch) - F.octet_length(F.replace(stretch, F.lit(" ")))
@@ -44,7 +40,7 @@ def _n_words(stretch: Column) -> Column:
 def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     """One row per match with its ``length`` and the ``gap`` since its rule's last match, both in words."""
     rules = [
-        {"rule": number, **rule._asdict(), "keywords": rule.keywords(), "regex": f" (?:{rule.pattern})(?= )"}
+        {"rule": number, **rule._asdict(), "keywords": rule.keywords(), "regex": rule.regex()}
         for number, rule in enumerate(signatures)
     ]
     keywords = {word for rule in rules for word in rule["keywords"]}
@@ -57,7 +53,8 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
 
     def matches_of(rule: Column) -> Column:
         def match(found: Column, gap: Column) -> Column:
-            return F.struct(rule.dropFields("keywords", "regex").alias("by"), _n_words(found).alias("length"), _n_words(gap).alias("gap"))
+            by = rule.dropFields("keywords", "regex").alias("by")
+            return F.struct(by, _n_words(found).alias("length"), _n_words(gap).alias("gap"))
 
         pairs = F.zip_with(F.regexp_extract_all(joined, rule.regex, 0), F.split(joined, rule.regex), match)
         return F.filter(pairs, lambda pair: pair.length.isNotNull())
@@ -65,8 +62,8 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     words = F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
     prepared = F.struct(
         F.size("words").cast("bigint").alias("n_words"),
-        F.transform(present, _one_spelling).alias("present"),
-        _one_spelling(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("joined"),
+        F.transform(present, lambda word: F.replace(word, F.lit("licence"), F.lit("license"))).alias("present"),
+        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"),
     )
     # Coming out of a generator, these columns cannot be folded into the lambdas and rebuilt for every rule.
     rows = texts_of(docs).withColumn("words", words).select("doc_id", F.inline(F.array(prepared)))
