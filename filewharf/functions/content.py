@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,19 @@ def is_truncated(content: Column | str, its_format: Column) -> Column:
     )
 
 
+def inflated(packed: bytes, piece_bytes: int = 1 << 16) -> Iterator[bytes]:
+    """A zlib stream's data in pieces of bounded size. Raises ``zlib.error`` if it is damaged or cut off."""
+    inflater = zlib.decompressobj()
+    for start in range(0, len(packed), piece_bytes):
+        unread = packed[start : start + piece_bytes]
+        while piece := inflater.decompress(unread, piece_bytes):
+            unread = inflater.unconsumed_tail
+            yield piece
+        if inflater.eof:
+            return
+    raise zlib.error("The stream is cut off")
+
+
 def unsigned_at(content: Column | str, offset: int, size: int) -> Column:
     """The big-endian integer at a zero-based offset; null if it is absent or exceeds an INT."""
     return F.conv(F.hex(F.substring(content, offset + 1, size)), 16, 10).try_cast("int")

@@ -10,13 +10,16 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 from typing import NamedTuple
 
-# One page's content that inflates beyond this makes its file unreadable, instead of exhausting the worker.
-MAX_STREAM_BYTES = 512 << 20
+from filewharf.functions.content import inflated
+
+# Streams are inflated and read in pieces. A token this close to a piece's end may go on in the next.
+_PIECE_BYTES = 1 << 16
+_LOOKAHEAD = 64
 
 # What precedes a token is passed over: white space, comments, and the frequent operators that only move the pen.
 _TOKEN = re.compile(
@@ -31,7 +34,12 @@ _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|\r\n?", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _SHOWS_TEXT = {"Tj", "TJ", "'", '"'}
-_SIGNS_OF_DAMAGE = (ValueError, LookupError, TypeError, AttributeError, OverflowError, struct.error, zlib.error)
+# Packed image data has no declared length. Its end mark is one that plain operators follow.
+_END_OF_IMAGE = re.compile(rb"[\s>]EI(?=\Z|\s(?:[\s -~]{9}|[\s -~]*\Z))")
+_SAMPLES_PER_PIXEL = {"RGB": 3, "DeviceRGB": 3, "CMYK": 4, "DeviceCMYK": 4}
+_SIGNS_OF_DAMAGE = (
+    ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError, struct.error, zlib.error
+)
 
 
 class PdfError(Exception):
@@ -48,7 +56,7 @@ def page_texts(content: bytes) -> list[str]:
         raise PdfError("encrypted")
     try:
         file = _File(content)
-        texts = [file.text(page, decoders) for page, decoders in file.pages()]
+        texts = [file.text(page, resources) for page, resources in file.pages()]
     except _SIGNS_OF_DAMAGE as damage:
         raise PdfError("unreadable") from damage
     if not texts:
@@ -63,6 +71,7 @@ class _File:
         self.content = content
         self.offsets: dict[int, int] = {}
         self.objects: dict[_Pointer, tuple] = {}
+        self.form_lines: dict[tuple, list[str]] = {}
         self.trailer: dict = {}
         table, seen = int(content.rpartition(b"startxref")[2].split()[0]), set()
         while table is not None:
@@ -78,7 +87,7 @@ class _File:
             self.trailer, table = trailer | self.trailer, trailer.get("Prev")
 
     def pages(self) -> list[tuple[dict, dict]]:
-        """Each page with its fonts' decoders, so that a font problem shows before any damaged page."""
+        """Each page with its resources. Fonts are checked here, so that their problems show before damage."""
         pages, seen = [], set()
         pending = [(self.get(self.trailer["Root"])["Pages"], {})]
         while pending:
@@ -89,23 +98,42 @@ class _File:
             node = self.get(pointer)
             resources = self.get(node.get("Resources", inherited))
             if node["Type"] == "Page":
-                fonts = self.get(resources.get("Font", {}))
-                pages.append((node, {name: self._decoder(self.get(font)) for name, font in fonts.items()}))
+                self._decoders(resources)
+                pages.append((node, resources))
             else:
                 pending += [(kid, resources) for kid in reversed(self.get(node["Kids"]))]
         return pages
 
-    def text(self, page: dict, decoders: dict) -> str:
+    def text(self, page: dict, resources: dict) -> str:
         contents = page.get("Contents", [])
         parts = self.get(contents) if isinstance(self.get(contents), list) else [contents]
-        lines, decode = [], _win_ansi
-        for operator, operands, _ in _statements(b"\n".join(self._stream(part) for part in parts)):
+        pieces = chain.from_iterable(chain(_pieces(*self._stream(part)), [b"\n"]) for part in parts)
+        return "\n".join(self._lines(pieces, resources, _win_ansi))
+
+    def _lines(self, pieces: Iterable[bytes], resources: dict, decode: Callable[[bytes], str]) -> Iterator[str]:
+        decoders, saved = self._decoders(resources), []
+        for operator, operands, _ in _statements(b"", more=pieces):
             if operator == "Tf":
                 decode = decoders[operands[0]]
             elif operator in _SHOWS_TEXT:
                 shown = operands[-1] if operator == "TJ" else operands[-1:]
-                lines.append(decode(b"".join(piece for piece in shown if isinstance(piece, bytes))))
-        return "\n".join(lines)
+                yield decode(b"".join(piece for piece in shown if isinstance(piece, bytes)))
+            elif operator == "q":
+                saved.append(decode)
+            elif operator == "Q" and saved:
+                decode = saved.pop()
+            elif operator == "Do" and (drawn := self.get(resources.get("XObject", {})).get(operands[0])):
+                yield from self._lines_drawn_by(drawn, resources, decode)
+
+    def _lines_drawn_by(self, pointer: _Pointer, inherited: dict, decode: Callable[[bytes], str]) -> list[str]:
+        header = self.get(pointer)
+        if header.get("Subtype") != "Form":
+            return []
+        resources = self.get(header.get("Resources", inherited))
+        use = pointer, id(resources), decode
+        if use not in self.form_lines:
+            self.form_lines[use] = list(self._lines(_pieces(*self._stream(pointer)), resources, decode))
+        return self.form_lines[use]
 
     def get(self, value):
         return self._object(value)[1][0] if isinstance(value, _Pointer) else value
@@ -119,7 +147,8 @@ class _File:
             self.objects[pointer] = next(statements)
         return self.objects[pointer]
 
-    def _stream(self, pointer: _Pointer) -> bytes:
+    def _stream(self, pointer: _Pointer) -> tuple[bytes, bool]:
+        """A stream's stored bytes, and whether they are packed."""
         _, (header,), start = self._object(pointer)
         start += 2 if self.content.startswith(b"\r\n", start) else 1
         end = start + self.get(header["Length"])
@@ -127,34 +156,81 @@ class _File:
         closing, _, _ = next(_statements(self.content, end))
         if closing != "endstream" or packing not in (None, "FlateDecode", ["FlateDecode"]):
             raise PdfError("unreadable")
-        return _inflate(self.content[start:end]) if packing else self.content[start:end]
+        return self.content[start:end], bool(packing)
+
+    def _decoders(self, resources: dict) -> dict[str, Callable[[bytes], str]]:
+        return {name: self._decoder(self.get(font)) for name, font in self.get(resources.get("Font", {})).items()}
 
     def _decoder(self, font: dict) -> Callable[[bytes], str]:
         is_composite = font.get("Subtype") == "Type0"
         if "ToUnicode" in font:
-            return _unicode_decoder(self._stream(font["ToUnicode"]), 2 if is_composite else 1)
+            return _unicode_decoder(*self._stream(font["ToUnicode"]), 2 if is_composite else 1)
         if is_composite:
             raise PdfError("unsupported_font")
         return _win_ansi
 
 
-def _statements(data: bytes, position: int = 0) -> Iterator[tuple[str, list, int]]:
+class _Scanner:
+    """Reads tokens from ``data`` and then from ``more`` pieces, of which it keeps only the unread rest."""
+
+    def __init__(self, data: bytes, position: int, more: Iterable[bytes]):
+        self.data, self.position, self.more = data, position, more and iter(more)
+
+    def token(self) -> tuple[str, bytes]:
+        while True:
+            token = _TOKEN.match(self.data, self.position)
+            kind, text, end = (token.lastgroup, token[token.lastgroup], token.end()) if token else (None, None, None)
+            if kind == "literal":
+                text, end = _literal(self.data, end)
+            if not self.more or (end is not None and end + _LOOKAHEAD <= len(self.data)):
+                break
+            rest = self.data[self.position :]
+            if kind == "end":
+                # Of what was passed over, only an unfinished comment bears on the next piece.
+                rest = b"%" if b"%" in rest[max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1 :] else b""
+            self._refill(rest)
+        if end is None:
+            raise PdfError("unreadable")
+        self.position = end
+        return kind, text
+
+    def skip_image(self, n_bytes: int) -> None:
+        """Pass over at least ``n_bytes`` of an inline image's data, and its end mark."""
+        self.position += n_bytes
+        while True:
+            mark = _END_OF_IMAGE.search(self.data, self.position)
+            if not self.more or (mark and mark.end() + _LOOKAHEAD <= len(self.data)):
+                break
+            beyond = max(self.position - len(self.data), 0)
+            self._refill(self.data[max(self.position, len(self.data) - 2 * _LOOKAHEAD) :])
+            self.position = beyond
+        self.position = mark.end()
+
+    def _refill(self, rest: bytes) -> None:
+        """At least double what is at hand, so that a long token is read in linear time."""
+        pieces, wanted = [rest], max(len(rest), _PIECE_BYTES)
+        for piece in self.more:
+            pieces.append(piece)
+            if (wanted := wanted - len(piece)) <= 0:
+                break
+        else:
+            self.more = None
+        self.data, self.position = b"".join(pieces), 0
+
+
+def _statements(data: bytes, position: int = 0, more: Iterable[bytes] = ()) -> Iterator[tuple[str, list, int]]:
     """Each keyword with the values before it and the position after it; the empty keyword at the end."""
-    nested: list[list] = [[]]
-    while token := _TOKEN.match(data, position):
-        kind, position = token.lastgroup, token.end()
-        text = token[kind]
+    scanner, nested = _Scanner(data, position, more), [[]]
+    while True:
+        kind, text = scanner.token()
         if kind == "name" or (kind == "keyword" and text in (b"true", b"false", b"null")):
             nested[-1].append(text.decode("latin-1"))
         elif kind == "number":
             nested[-1].append(float(text) if b"." in text else int(text))
         elif kind == "pointer":
             nested[-1].append(_Pointer(int(text)))
-        elif kind == "plain":
+        elif kind in ("plain", "literal"):
             nested[-1].append(text)
-        elif kind == "literal":
-            value, position = _literal(data, position)
-            nested[-1].append(value)
         elif kind == "hex":
             digits = "".join(text.decode().split())
             nested[-1].append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
@@ -165,28 +241,37 @@ def _statements(data: bytes, position: int = 0) -> Iterator[tuple[str, list, int
             nested[-1].append(items if text == b"]" else dict(zip(items[::2], items[1::2], strict=True)))
         else:
             (values,) = nested
-            yield text.decode("latin-1"), values, position
+            yield text.decode("latin-1"), values, scanner.position
             if kind == "end":
                 return
+            if text == b"ID":
+                scanner.skip_image(_least_image_bytes(dict(zip(values[::2], values[1::2]))))
             nested = [[]]
-    raise PdfError("unreadable")
 
 
-def _inflate(packed: bytes) -> bytes:
-    inflater = zlib.decompressobj()
-    data = inflater.decompress(packed, MAX_STREAM_BYTES)
-    if not inflater.eof:
-        raise PdfError("unreadable")
-    return data
+def _least_image_bytes(image: dict) -> int:
+    """The size of an inline image's data as far as its header tells, which uses short or long keys."""
+
+    def entry(short: str, long: str, default):
+        return image.get(short, image.get(long, default))
+
+    bits = entry("BPC", "BitsPerComponent", 1) * _SAMPLES_PER_PIXEL.get(str(entry("CS", "ColorSpace", "")), 1)
+    size = entry("H", "Height", 0) * ((entry("W", "Width", 0) * bits + 7) // 8)
+    return 0 if entry("F", "Filter", None) else max(size, 0)
+
+
+def _pieces(stored: bytes, is_packed: bool) -> Iterator[bytes]:
+    return inflated(stored, _PIECE_BYTES) if is_packed else iter([stored])
 
 
-def _literal(data: bytes, start: int) -> tuple[bytes, int]:
+def _literal(data: bytes, start: int) -> tuple[bytes, int | None]:
+    """The string that was opened just before ``start``, and its end if that lies within ``data``."""
     depth = 1
     for mark in _PARENTHESIS.finditer(data, start):
         depth += (mark[0] == b"(") - (mark[0] == b")")
         if not depth:
             return _ESCAPE.sub(_unescape, data[start : mark.start()]), mark.end()
-    raise PdfError("unreadable")
+    return b"", None
 
 
 def _unescape(escape: re.Match) -> bytes:
@@ -201,12 +286,12 @@ def _win_ansi(codes: bytes) -> str:
 
 
 @lru_cache(maxsize=256)
-def _unicode_decoder(cmap: bytes, width: int) -> Callable[[bytes], str]:
+def _unicode_decoder(cmap: bytes, is_packed: bool, width: int) -> Callable[[bytes], str]:
     def number(code: bytes) -> int:
         return int.from_bytes(code, "big")
 
     targets: dict[int, bytes] = {}
-    for keyword, values, _ in _statements(cmap):
+    for keyword, values, _ in _statements(b"", more=_pieces(cmap, is_packed)):
         if keyword == "endbfchar":
             targets.update(zip(map(number, values[::2]), values[1::2]))
         elif keyword == "endbfrange":

@@ -8,13 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from filewharf.functions.content import PNG_START
+from filewharf.functions.content import PNG_START, inflated
 
 # PNG colour types.
 GREY, RGB, PALETTE, GREY_ALPHA, RGBA = 0, 2, 3, 4, 6
 _SAMPLES_PER_PIXEL = {GREY: 1, RGB: 3, PALETTE: 1, GREY_ALPHA: 2, RGBA: 4}
 # PNG row filters.
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_BAND_BYTES = 8 << 20
+# One step along the diagonals costs about as much as this many bytes in a plain loop.
+_BYTES_PER_STEP = 100
 
 # JPEG markers: those that start a frame, and those that have no segment after them.
 _FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
@@ -39,11 +42,11 @@ def png_colour_stats(content: bytes) -> dict | None:
     """A PNG's pixel count, mean colour and blankness; none unless it is 8-bit, non-interlaced and intact."""
     n_pixels, sums, first, is_blank = 0, np.zeros(3, np.int64), None, True
     try:
-        for row in _rgb_rows(content):
-            first = row[0] if first is None else first
-            is_blank = is_blank and bool((row == first).all())
-            n_pixels += len(row)
-            sums += row.sum(axis=0, dtype=np.int64)
+        for pixels in _rgb_bands(content):
+            first = pixels[0] if first is None else first
+            is_blank = is_blank and bool((pixels == first).all())
+            n_pixels += len(pixels)
+            sums += pixels.sum(axis=0, dtype=np.int64)
     except (ValueError, LookupError, struct.error, zlib.error):
         return None
     if not n_pixels:
@@ -52,8 +55,8 @@ def png_colour_stats(content: bytes) -> dict | None:
     return {"n_pixels": n_pixels, "mean_red": red, "mean_green": green, "mean_blue": blue, "is_blank": is_blank}
 
 
-def _rgb_rows(content: bytes) -> Iterator[np.ndarray]:
-    """The pixels row by row, so that memory does not depend on the image's height. Grey has one column."""
+def _rgb_bands(content: bytes) -> Iterator[np.ndarray]:
+    """The pixels in bands of rows, so that memory does not depend on the image's height. Grey has one column."""
     chunks: dict[bytes, list[bytes]] = {}
     position = len(PNG_START)
     while b"IEND" not in chunks:
@@ -66,18 +69,50 @@ def _rgb_rows(content: bytes) -> Iterator[np.ndarray]:
     step = _SAMPLES_PER_PIXEL[colour]
     palette = np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3) if colour == PALETTE else None
 
-    inflater, packed, above = zlib.decompressobj(), b"".join(chunks[b"IDAT"]), None
-    for _ in range(height):
-        line = inflater.decompress(packed, 1 + width * step)
-        packed = inflater.unconsumed_tail
-        filtered = np.frombuffer(line, np.uint8, offset=1).reshape(width, step)
-        above = _unfilter(line[0], filtered, np.zeros_like(filtered) if above is None else above)
-        yield palette[above[:, 0]] if colour == PALETTE else above[:, : 1 if step < 3 else 3]
-    inflater.decompress(packed, 1)
-    if not inflater.eof:
+    above, row_bytes = np.zeros((width, step), np.uint8), 1 + width * step
+    for band in _regrouped(inflated(b"".join(chunks[b"IDAT"])), row_bytes * (_BAND_BYTES // row_bytes + 1)):
+        lines = np.frombuffer(band, np.uint8).reshape(-1, row_bytes)
+        if (height := height - len(lines)) < 0:
+            break
+        rows = _unfilter_band(lines[:, 0], lines[:, 1:].reshape(len(lines), width, step), above)
+        above, pixels = rows[-1], rows.reshape(-1, step)
+        yield palette[pixels[:, 0]] if colour == PALETTE else pixels[:, : 1 if step < 3 else 3]
+    if height:
         raise ValueError("The pixel data does not end with the last row")
 
 
+def _regrouped(pieces: Iterator[bytes], size: int) -> Iterator[bytearray]:
+    waiting = bytearray()
+    for piece in pieces:
+        waiting += piece
+        while len(waiting) >= size:
+            yield waiting[:size]
+            del waiting[:size]
+    if waiting:
+        yield waiting
+
+
+def _unfilter_band(methods: np.ndarray, filtered: np.ndarray, above: np.ndarray) -> np.ndarray:
+    if methods.max() > _PAETH:
+        raise ValueError("Unknown row filter")
+    height, width, step = filtered.shape
+    if np.count_nonzero(methods >= _AVERAGE) * width * step < _BYTES_PER_STEP * (height + width):
+        return np.array([above := _unfilter(method, row, above) for method, row in zip(methods.tolist(), filtered)])
+
+    # A pixel depends on those left of and above it, so the pixels of one rising diagonal can be decoded at once.
+    framed = np.zeros((height + 1, width + 1, step), np.int16)
+    framed[0, 1:], framed[1:, 1:] = above, filtered
+    flat = framed.reshape(-1, step)
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
+        start, stop = top * width + diagonal, bottom * width + diagonal + 1
+        own, left, up, corner = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        own[:] = own + np.choose(methods[top - 1 : bottom, None], [0, left, up, left + up >> 1, nearest]) & 0xFF
+    return framed[1:, 1:].astype(np.uint8)
+
+
 def _unfilter(method: int, row: np.ndarray, above: np.ndarray) -> np.ndarray:
     if method == _NONE:
         return row
@@ -85,9 +120,7 @@ def _unfilter(method: int, row: np.ndarray, above: np.ndarray) -> np.ndarray:
         return row.cumsum(axis=0, dtype=np.uint8)
     if method == _UP:
         return row + above
-    if method not in (_AVERAGE, _PAETH):
-        raise ValueError("Unknown row filter")
-    # These two predict each byte from the decoded one on its left, which no array operation can do.
+    # The other two predict each byte from the decoded one on its left, which no operation on one row can do.
     step = row.shape[1]
     ups, decoded = above.tobytes(), bytearray(step)
     for value, up, corner in zip(row.tobytes(), ups, bytes(step) + ups):

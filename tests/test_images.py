@@ -1,7 +1,9 @@
 """The image jobs. The images built here are made up, the damaged ones included."""
 
 import numpy as np
+import pytest
 
+from filewharf.functions.pixels import png_colour_stats
 from filewharf.plans.images import image_pixel_stats, load_images
 from tests.support.brute_force import files_in
 from tests.support.compare import assert_rows
@@ -58,6 +60,15 @@ def test_pixel_stats_match_the_pixels_for_every_colour_type_and_filter(spark, ma
     assert_rows(image_pixel_stats(spark, make_tables(volume_files=files)), expected)
 
 
+@pytest.mark.parametrize("height, width", [(1, 1), (40, 1), (1, 40), (33, 17)])
+def test_decoding_along_diagonals_carries_on_from_band_to_band(monkeypatch, height, width):
+    monkeypatch.setattr("filewharf.functions.pixels._BAND_BYTES", 150)
+    monkeypatch.setattr("filewharf.functions.pixels._BYTES_PER_STEP", 0)
+    samples = np.random.default_rng(2).integers(256, size=(height, width, 3), dtype=np.uint8)
+    stats = png_colour_stats(png(samples, RGB, filters=(4, 3, 2, 1, 0, 4, 4)))
+    assert [stats[f"mean_{colour}"] for colour in ("red", "green", "blue")] == samples.mean(axis=(0, 1)).tolist()
+
+
 def test_blankness_ignores_alpha_and_palette_numbers_and_undecodable_images_give_no_row(spark, make_tables):
     varied_alpha, varied_index = blank(RGBA), blank(PALETTE)
     varied_alpha[0, 0, 3] = varied_index[0, 0, 0] = 1
