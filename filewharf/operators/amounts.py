@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.operators.common import lookup, with_costly_column
+from filewharf.operators.common import salted_lookup, with_costly_column
 from filewharf.operators.pdfs import AMOUNT
 
 
@@ -47,7 +47,7 @@ def fit_cue_weights(cues: DataFrame) -> DataFrame:
 def pick_totals(cues: DataFrame, weights: DataFrame, *document: str) -> DataFrame:
     """Per ``document``, the ``predicted_total``: its amount with the best cues, the greatest on a tie."""
     scores = (
-        lookup(cues, weights, ["cue"])
+        salted_lookup(cues, weights, ["cue"], [*document, "place"])
         .groupBy(*document, "place", "amount")
         .agg(F.sum(F.zeroifnull("weight")).alias("score"))
     )

@@ -1,83 +1,72 @@
-"""A text classifier for documents in languages with and without spaces."""
+"""A nearest-centroid text classifier for documents in languages with and without spaces.
 
-from __future__ import annotations
+The model is a table with a ``weight`` per ``label`` and ``term`` that occur together. Fitting is an
+aggregation and predicting a join, so neither the labels nor the vocabulary have to fit anywhere.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.session import fresh_folder, materialize
-
-# A model has one weight per label and hashed term, and at most this many whatever the corpus.
-MAX_WEIGHTS = 1 << 21
-MAX_LABELS = 2048
+from filewharf.operators.common import salted_lookup, with_costly_column
+from filewharf.session import materialize
 
 # Kana and kanji come without spaces, so each of them starts a term of up to three characters.
-_SPACE_OUT = r"""
-    SELECT *, regexp_replace(coalesce(text, ''), r'(?=([\u3040-\u9fff]{2,3})).', ' $1 ') AS _spaced FROM __THIS__
-"""
+_UNSPACED = r"(?=([぀-鿿]{2,3}))."
 # Words and punctuation marks. Numbers say little about a category.
 _TERM = r"\p{L}+|[^\s\p{L}\p{N}]"
-_MIN_BUCKETS = 8192
-# The weight of the penalty on large coefficients, in training examples.
-_PENALTY = 0.05
+# Every text counts as having this term. Its tiny weights follow the frequencies of the commonest labels,
+# and decide only for texts with no other known term.
+_ANY_TEXT, _PRIOR_WEIGHT, _N_PRIORS = "", 1e-6, 20
+# Decimals add up to the same value in any order, so equal texts get equal answers.
+_EXACT = "decimal(18,12)"
+
+
+def _terms() -> Column:
+    spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _UNSPACED, " $1 ")
+    return F.array_distinct(F.regexp_extract_all(spaced, F.lit(_TERM), 0))
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast(_EXACT)).cast("double")
+
+
+def fit_classifier(examples: DataFrame, label: str) -> DataFrame:
+    """The model: per label, the mean of its examples' term vectors, weighted by rarity and scaled to length one.
+
+    Examples without ``text`` or label are left out. If there are no others, the model is empty.
+    """
+    examples = examples.where(F.col(label).isNotNull() & (F.col("text") != "")).select("text", F.col(label).alias("label"))
+    per_label = materialize(examples.groupBy("label").count())
+    n_examples = per_label.agg(F.sum("count")).first()[0] or 1
+
+    occurrences = with_costly_column(examples, "terms", _terms()).withColumn("term", F.explode("terms"))
+    mean = (_exact_sum(1 / F.sqrt(F.size("terms"))) / n_examples).alias("mean")
+    means = materialize(occurrences.groupBy("label", "term").agg(F.count("*").alias("n"), mean))
+    rarities = means.groupBy("term").agg(F.log1p(n_examples / F.sum("n")).alias("rarity"))
+    values = salted_lookup(means, rarities, ["term"], ["label"], "inner")
+    values = materialize(values.select("label", "term", "rarity", (F.col("mean") * F.col("rarity")).alias("value")))
+
+    squares = F.sum(F.pow("value", 2).cast("decimal(38,30)"))
+    lengths = values.groupBy("label").agg(F.sqrt(squares).alias("length"))
+    # The second factor of rarity is that of the text to classify.
+    weight = (F.col("value") / F.col("length") * F.col("rarity")).cast(_EXACT).alias("weight")
+    weights = salted_lookup(values, lengths, ["label"], ["term"], "inner").select("label", "term", weight)
+    prior = (F.col("count") / n_examples * _PRIOR_WEIGHT).cast(_EXACT)
+    commonest = per_label.orderBy(F.desc("count"), "label").limit(_N_PRIORS)
+    return weights.union(commonest.select("label", F.lit(_ANY_TEXT), prior))
 
 
-def fit_classifier(examples: DataFrame, label: str, max_iterations: int = 20) -> PipelineModel | None:
-    """Fit logistic regression on the terms of ``text``; none if no example has both text and label.
+def classify(rows: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """Replace ``text`` by the label ``predicted`` and its ``confidence``, the share it has of all labels' scores.
 
-    Terms are hashed, into more buckets the more examples there are, so no vocabulary is gathered.
-    The result is a plain Spark ML model that takes a ``text`` column.
+    ``key`` tells the rows apart. Ties go to the greatest label, and an empty model gives nulls.
     """
-    examples = examples.where(F.col(label).isNotNull() & (F.col("text") != "")).select("text", label)
-    counts = dict(examples.groupBy(label).count().take(MAX_LABELS + 1))
-    if not counts:
-        return None
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a category")
-    labels, n_examples = sorted(counts), sum(counts.values())
-
-    # A vocabulary grows about as the square root of its corpus.
-    n_buckets = min(max(64 * math.isqrt(n_examples), _MIN_BUCKETS), MAX_WEIGHTS // len(labels))
-    featurizers = [
-        SQLTransformer(statement=_SPACE_OUT),
-        RegexTokenizer(inputCol="_spaced", outputCol="_terms", pattern=_TERM, gaps=False),
-        HashingTF(inputCol="_terms", outputCol="_present", numFeatures=n_buckets, binary=True),
-        Normalizer(inputCol="_present", outputCol="_features"),
-    ]
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_label_no",
-        family="multinomial",
-        regParam=_PENALTY / n_examples,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-3,
+    terms = materialize(rows.select(key, F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term")))
+    scores = salted_lookup(terms, model, ["term"], [key], "inner").groupBy(key, "label").agg(F.sum("weight").alias("score"))
+    best = scores.groupBy(key).agg(
+        F.max(F.struct("score", "label"))["label"].alias("predicted"),
+        F.zeroifnull(F.try_divide(F.max("score").cast("double"), F.sum("score"))).alias("confidence"),
     )
-    numbered = examples.withColumn("_label_no", F.array_position(F.lit(labels), F.col(label)) - 1)
-    features = PipelineModel(featurizers).transform(numbered).select("_features", "_label_no")
-    fitted = regression.fit(materialize(features))
-    if len(labels) <= 2:
-        fitted = _without_summary(examples.sparkSession, fitted)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([*featurizers, fitted, naming])
-
-
-def classify(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the label ``predicted`` from ``text`` and its ``confidence``; both are null without a model."""
-    if model is None:
-        return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(rows).select(*rows.columns, "predicted", confidence.alias("confidence"))
-
-
-def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """A two-label training summary holds the session, which Spark 4.1 may fail to send to the executors."""
-    folder = fresh_folder(spark, "model")
-    model.save(folder)
-    return LogisticRegressionModel.load(folder)
+    return rows.join(best, key, "left").select(*rows.drop("text").columns, "predicted", "confidence")

@@ -18,22 +18,18 @@ from filewharf.sources.tables import read_table
 def train_text_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each labelled text's category from its body, and predict it for the eval split.
 
-    Leaves a Spark ML model, the table ``confusion`` with the counts per label and prediction, and
-    the report ``evaluation``, which names the model's folder.
+    Leaves the table ``model``, the table ``confusion`` with the counts per label and prediction, and
+    the report ``evaluation``.
     """
     output = Output(spark, out_dir)
     examples = read_table(spark, tables_dir, "text_examples").select(
         "example_id", "category", F.col("body").alias("text"), split_of("doc_key").alias("split")
     )
-    model = fit_classifier(examples.where("split = 'train'"), "category")
-    model_folder = model and output.new_path("model")
-    if model:
-        model.save(model_folder)
-
-    scored = classify(examples.where("split = 'eval'"), model).drop("text", "split")
+    model = output.table("model").write(fit_classifier(examples.where("split = 'train'"), "category"))
+    scored = classify(examples.where("split = 'eval'").drop("split"), model, "example_id")
     scored = output.table("predictions").write(scored)
     output.table("confusion").write(scored.groupBy("category", "predicted").agg(F.count("*").alias("n_examples")))
-    output.report("evaluation", {**_accuracy(scored, "category", "predicted"), "model": model_folder})
+    output.report("evaluation", _accuracy(scored, "category", "predicted"))
     return scored
 
 
@@ -41,8 +37,8 @@ def classify_pdfs(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Learn document types from the labelled train files, and give one to every PDF that has text."""
     output = Output(spark, out_dir)
     documents = materialize(_labelled_pdfs(spark, tables_dir).drop("total"))
-    model = fit_classifier(documents.where("split = 'train'"), "doc_type")
-    scored = output.table("predictions").write(classify(documents, model).drop("text", "confidence"))
+    model = output.table("model").write(fit_classifier(documents.where("split = 'train'"), "doc_type"))
+    scored = output.table("predictions").write(classify(documents, model, "path").drop("confidence"))
     output.report("evaluation", _accuracy(scored.where("split = 'eval'"), "doc_type", "predicted"))
     return scored
 

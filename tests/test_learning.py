@@ -1,12 +1,10 @@
 import json
 from decimal import Decimal
 
-import pytest
-from pyspark.ml import PipelineModel
-
-from filewharf.operators.classifier import MAX_LABELS, classify, fit_classifier
+from filewharf.operators.classifier import classify, fit_classifier
 from filewharf.plans.datasets_sql import EXPORTED_EXAMPLES
 from filewharf.plans.learning import classify_pdfs, learn_total_extraction, train_text_classifier
+from filewharf.sources.output import Output
 from tests.support.brute_force import files_in, read_pdf
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.documents import pdf
@@ -32,9 +30,9 @@ def test_categories_are_learnt_from_the_train_split_alone(spark, sample_tables,
 
     examples = read_rows(sample_tables, "text_examples")
     texts = [(example["example_id"], example["body"]) for example in examples if example["example_id"] in rows]
-    saved = PipelineModel.load(evaluation(tmp_path)["model"])
+    saved = Output(spark, tmp_path).table("model").read()
     predictions = rows_of(scored.drop("category"))
-    assert_rows(classify(spark.createDataFrame(texts, "id BIGINT, text STRING"), saved).drop("text"), predictions)
+    assert_rows(classify(spark.createDataFrame(texts, "id BIGINT, text STRING"), saved, "id"), predictions)
 
     relabelled = [{**example, "category": "leak"} if example["example_id"] in rows else example for example in examples]
     assert_rows(train_text_classifier(spark, make_tables(text_examples=relabelled)).drop("category"), predictions)
@@ -79,15 +77,14 @@ def test_the_wording_of_totals_comes_from_the_train_labels(spark, make_tables):
 
 
 def test_a_single_label_is_always_predicted_and_no_label_gives_nulls(spark):
-    rows = spark.createDataFrame(
-        [("one", "a"), ("二つ", "a"), ("", "b"), (None, "b"), ("x", None)], "text STRING, label STRING"
-    )
-    assert_rows(classify(rows, fit_classifier(rows, "label")).select("predicted", "confidence"), [("a", 1.0)] * 5)
-    assert_rows(
-        classify(rows, fit_classifier(rows.where("label = 'b'"), "label")).drop(*rows.columns), [(None, None)] * 5
-    )
-
-
-def test_a_column_with_too_many_values_is_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        fit_classifier(spark.range(MAX_LABELS + 1).selectExpr("'a' AS text", "string(id) AS label"), "label")
+    texts = [("one", "a"), ("二つ", "a"), ("", "b"), (None, "b"), ("x", None)]
+    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "id INT, text STRING, label STRING")
+    scored = classify(rows, fit_classifier(rows, "label"), "id")
+    assert_rows(scored.select("predicted", "confidence"), [("a", 1.0)] * 5)
+    unscored = classify(rows, fit_classifier(rows.where("label = 'b'"), "label"), "id")
+    assert_rows(unscored.drop(*rows.columns), [(None, None)] * 5)
+
+
+def test_thousands_of_labels_are_learnt(spark):
+    rows = spark.range(2_100).selectExpr("id", "translate(id, '0123456789', 'abcdefghij') AS text", "string(id) AS label")
+    assert classify(rows, fit_classifier(rows, "label"), "id").where("predicted = label").count() == 2_100
