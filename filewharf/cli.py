@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from filewharf.plans import (
     csv_tables,
+    csv_upload,
     datasets,
     images,
     ingest,
@@ -20,6 +21,7 @@ from filewharf.plans import (
     remote_folders,
     transfers,
     volumes,
+    workspace_tables,
     workspaces,
 )
 from filewharf.session import build_session
@@ -28,6 +30,7 @@ from filewharf.streaming import bursts, csv_records, examples, hourly, loads, ov
 JOBS = [
     workspaces.setup_document_volumes,
     workspaces.setup_finetuning_volumes,
+    workspace_tables.build_workspace_tables,
     ingest.ingest_files,
     ingest.ingest_from_live_host,
     ingest.ingest_new_requests,
@@ -69,6 +72,7 @@ JOBS = [
     csv_tables.csv_rejects,
     csv_tables.infer_csv_schemas,
     csv_tables.merge_csv_rows,
+    csv_upload.upload_csv_tables,
     pdf_tables.extract_pdf_text,
     pdf_tables.extract_fields,
     pdf_tables.extract_pdf_line_items,
@@ -93,6 +97,8 @@ JOBS = [
     bursts.stream_failure_bursts,
     overdue.stream_overdue_downloads,
 ]
+# The jobs, and what runs without input tables.
+COMMANDS = [*JOBS, ingest.load_folder]
 
 
 def instant(text: str) -> datetime:
@@ -103,22 +109,23 @@ def instant(text: str) -> datetime:
 
 _OPTION_TYPES = {type(None): str, str: str, int: int, float: float, datetime: instant}
 _OPTION_HELP = {
+    "tables_dir": "the folder of the input tables",
     "out_dir": "the folder for the job's tables and progress; default: a new one below spark.checkpoint.dir",
     "root": "the folder that holds the volumes; default: storage, in the output folder",
     "schema": "the schema for the job's named table; default: one that belongs to the output folder",
+    "catalog": "the catalog of a workspace; the schema is then the one that setup prepared for it",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filewharf", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in COMMANDS:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose
         )
         command.set_defaults(job=job)
-        command.add_argument("tables_dir", help="the folder of the input tables")
         command.add_argument(
             "--result", help="a new folder for the returned rows, as Parquet; without it some are shown"
         )
@@ -127,9 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is False:
+        if default is parameter.empty:
+            command.add_argument(name, help=_OPTION_HELP.get(name))
+        elif default is False:
             command.add_argument(option, action="store_true")
         elif type(default) in _OPTION_TYPES:
             explanation = _OPTION_HELP.get(name, "default: %(default)s")

@@ -41,6 +41,13 @@ def is_storable(path: Column) -> Column:
     return path.startswith("/") & F.forall(F.split(F.substr(path, F.lit(2)), "/"), is_usable_name)
 
 
+def is_writable_target(path: Column) -> Column:
+    """Whether ``path`` can be a file below a root once it is tidied: no zero byte, ``..`` or over-long segment."""
+    as_bytes = F.decode(path.cast("binary"), "ISO-8859-1")
+    is_too_long = (F.octet_length(path) > MAX_NAME_BYTES) & as_bytes.rlike(f"[^/]{{{MAX_NAME_BYTES + 1}}}")
+    return ~(path.contains("\0") | F.concat(F.lit("/"), path, F.lit("/")).contains("/../") | is_too_long)
+
+
 def tidy_path(path: Column | str) -> Column:
     """The absolute path that a filesystem takes ``path`` for: no doubled slashes, no ``.`` segments."""
     return F.regexp_replace(F.concat(F.lit("/"), path), r"/(?:\.?/)++", "/")

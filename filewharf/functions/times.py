@@ -31,8 +31,12 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_micros(period_number(instant, hour) * micros(hour))
 
 
+def day_number(instant: Column | str) -> Column:
+    return period_number(instant, timedelta(days=1)).cast("int")
+
+
 def utc_day(instant: Column | str) -> Column:
-    return F.date_from_unix_date(period_number(instant, timedelta(days=1)).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def month_label(day: Column | str) -> Column:

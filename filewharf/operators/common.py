@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -74,6 +74,24 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return best.select(*key, "_best.*").select(rows.columns)
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``key``. Unlike an aggregate, this never holds a wide value as state."""
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
+def split_by_range(rows: DataFrame, column: str, n_parts: int) -> Iterator[DataFrame]:
+    """Up to ``n_parts`` ranges of ``column`` with about equally many rows, the highest first."""
+    rest = rows
+    if n_parts > 1:
+        shares = [n / n_parts for n in range(1, n_parts)]
+        cuts = rows.agg(F.percentile_approx(column, shares, max(10_000, 10 * n_parts))).first()[0]
+        for cut in sorted(set(cuts), reverse=True):
+            yield rest.where(F.col(column) > cut)
+            rest = rows.where(F.col(column) <= cut)
+    yield rest
+
+
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter for the range that ``column`` covers in ``rows``, which lets a scan skip row groups."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
@@ -84,11 +102,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def deal_out(rows: DataFrame, key: str) -> DataFrame:
+def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core its share of rows that are small but cause much work, such as the paths of files to read."""
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, key)
+    return rows.repartition(n_tasks, *key)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ within the scan. Python only sees the files that are not UTF-8, to decode them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from filewharf.operators.common import per_file, with_costly_column
 
 UTF8_BOM = b"\xef\xbb\xbf"
 WINDOWS_31J = "cp932"
+# What Python's codec makes of the bytes 80, A0 and FD to FF, which Windows-31J leaves undefined.
+_UNDEFINED_IN_31J = re.compile("[\x80\uf8f0-\uf8f3]")
 
 # RFC 4180, except that a quote only opens a field at its very start, and an unclosed one runs to
 # the end of the file. All repeats are possessive: no backtracking, and no stack use on long fields.
@@ -30,7 +33,7 @@ _FIRST_LINE = r"\A(?:[^\r\n]++|\r(?!\n))*+"
 
 def decode_files(files: DataFrame, fallback_encoding: str = WINDOWS_31J) -> DataFrame:
     """Replace ``content`` by its ``header`` line, the ``body`` after it and whether it ``is_empty``."""
-    decode = per_file(files.sparkSession, lambda content: content.decode(fallback_encoding, "replace"), "string")
+    decode = per_file(files.sparkSession, lambda content: _decoded(content, fallback_encoding), "string")
     n_bom_bytes = F.when(starts_with("content", UTF8_BOM), len(UTF8_BOM)).otherwise(0)
     bare = (
         files.withColumn("is_empty", F.octet_length("content") == 0)
@@ -46,6 +49,11 @@ def decode_files(files: DataFrame, fallback_encoding: str = WINDOWS_31J) -> Data
     )
 
 
+def _decoded(content: bytes, encoding: str) -> str:
+    text = content.decode(encoding, "replace")
+    return _UNDEFINED_IN_31J.sub("\ufffd", text) if encoding == WINDOWS_31J else text
+
+
 def split_records(decoded: DataFrame) -> DataFrame:
     """One row per record of ``body``, with its ``record_no``, ``raw`` text, ``fields`` and ``is_closed``.
 

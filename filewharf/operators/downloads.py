@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.functions.paths import decoded_name, is_safe_name, is_usable_name, last_segment
+from filewharf.functions.paths import decoded_name, is_safe_name, is_usable_name, is_writable_target, last_segment
 from filewharf.functions.responses import FIRST_ERROR_STATUS
 from filewharf.operators.common import greatest_per_key
 from filewharf.operators.listings import explode_entries, filter_downloadable
@@ -52,26 +52,23 @@ def route_files(listings: DataFrame, decode_names: bool = False) -> DataFrame:
     )
 
 
-def with_status(answered: DataFrame) -> DataFrame:
+def with_status(answered: DataFrame, check_targets: bool = True) -> DataFrame:
     """Add ``status`` and ``reason`` to downloads joined with their answers.
 
-    ``is_good`` must be null where there was no answer. Failed downloads lose their measures.
+    ``is_good`` must be null where there was no answer. Failed downloads lose their measures. A job
+    that only asks how the transfers went need not ``check_targets`` for whether they can be files.
     """
     reason = (
         F.when(~F.col("has_usable_name"), "bad_name")
+        .when(F.lit(check_targets) & ~is_writable_target(F.col("dest_path")), "bad_target")
         .when(F.col("is_good").isNull(), "no_response")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
         .when(~F.col("is_good"), "transfer_error")
     )
-    return with_reason(answered, reason).drop("is_good")
-
-
-def with_reason(downloads: DataFrame, reason: Column) -> DataFrame:
-    """Fail the downloads for which there is a ``reason`` and mark the others ``ok``."""
     succeeded = F.col("reason").isNull()
     measures = {name: F.when(succeeded, F.col(name)) for name in MEASURES}
     status = F.when(succeeded, "ok").otherwise("failed")
-    return downloads.withColumn("reason", reason).withColumns({"status": status, **measures})
+    return answered.withColumn("reason", reason).withColumns({"status": status, **measures}).drop("is_good")
 
 
 def split_failures(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,4 +79,4 @@ def split_failures(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_by_path(fetched: DataFrame) -> DataFrame:
     """The winner of each ``dest_path``. Failures never compete, so they never displace a good file."""
     succeeded, _ = split_failures(fetched)
-    return greatest_per_key(succeeded.select("dest_path", *PRECEDENCE, "length", "sha256"), ["dest_path"], PRECEDENCE)
+    return greatest_per_key(succeeded.select("dest_path", *PRECEDENCE, *MEASURES), ["dest_path"], PRECEDENCE)

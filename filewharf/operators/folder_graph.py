@@ -1,52 +1,51 @@
 """Walks over the links between remote folders, which may form cycles.
 
-Links never leave their run, so a node is always identified together with its ``batch_id``.
+Links never leave their run, so a node is always identified together with its ``batch_id``. A
+run's links are copied to as many tasks as its work needs, and each walks from its share of the
+starts. Only a run whose links do not fit in a task's memory is walked by joins, level by level.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filewharf.operators.common import in_batches, lookup
+from filewharf.operators.common import deal_out, in_batches, lookup, salted_lookup
 from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Table
 
-# A run is walked within one task if it has no more seeds and links, nor seeds times links, than this.
-MAX_EDGES_IN_TASK = 100_000
-MAX_STEPS_IN_TASK = 10_000_000
+# What one task holds in memory, and about how many links it should follow.
+MAX_EDGES_IN_TASK = 500_000
+STEPS_PER_TASK = 2_000_000
 
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
 _PATHS_SCHEMA = pa.schema({"batch_id": pa.int64(), "start": pa.string(), "node": pa.string(), "depth": pa.int32()})
+_REACH_FIELDS = {"batch_id": pa.int64(), "twin_class": pa.string(), "includes_start": pa.bool_(), "max_depth": pa.int32()}
 
+Links = dict[str, list[str]]
 
-def shortest_paths(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend (``start``, ``node``) pairs along the links: each node reached, with the fewest steps as ``depth``.
 
-    ``links`` lead from a ``node`` to a ``target``.
+def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` reached from each ``start``, itself included, with the fewest steps as ``depth``.
 
-    Nearly all runs have a handful of folders and are settled by one shuffle. Larger runs are
-    walked by the whole cluster, level by level. Neither way has a depth limit.
+    ``starts`` names nodes, and ``links`` lead from a ``node`` to a ``target``. There is no depth limit.
     """
-    edges = materialize(
-        links.selectExpr("batch_id", "node AS source", "target", "false AS is_seed").union(
-            seeds.selectExpr("batch_id", "start", "node", "true").distinct()
-        )
-    )
-    n_seeds, n_links = F.count_if("is_seed"), F.count_if(~F.col("is_seed"))
-    is_large = (n_seeds + n_links > MAX_EDGES_IN_TASK) | (n_seeds * n_links.cast("double") > MAX_STEPS_IN_TASK)
-    large_runs = edges.groupBy("batch_id").agg(is_large.alias("is_large")).where("is_large").select("batch_id")
-    if large_runs.isEmpty():
-        return _walk_in_tasks(edges)
-    small, large = (lookup(edges, large_runs, ["batch_id"], how) for how in ("left_anti", "left_semi"))
-    return _walk_in_tasks(small).unionByName(_walk_by_level(large))
+
+    def paths(start: str, links: Links, _: dict) -> Iterator[tuple]:
+        return ((start, node, depth) for depth, level in enumerate(_levels([start], links)) for node in level)
+
+    def by_level(starts: DataFrame, links: DataFrame) -> DataFrame:
+        return _walk_by_level(starts.select("batch_id", F.col("node").alias("start"), "node"), links)
+
+    return _walk(starts.select(_NODE).distinct(), links, paths, by_level, _PATHS_SCHEMA)
 
 
 def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) -> DataFrame:
@@ -65,25 +64,31 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
         .join(nodes.selectExpr("batch_id", "node AS target", "twin_class AS to_class"), ["batch_id", "target"])
         .selectExpr("batch_id", "from_class AS node", "to_class AS target")
     )
-    class_links = materialize(class_links.distinct())
-    paths = shortest_paths(class_links.toDF(*_PATH), class_links).withColumn("depth", F.col("depth") + 1)
 
     # A path back to the start's own class brings in the start itself and, if it has any, its twins.
-    returns = F.col("node") == F.col("start")
-    beyond = (
-        lookup(paths, classes, _NODE)
-        .groupBy("batch_id", F.col("start").alias("twin_class"))
-        .agg(
-            F.bool_or(returns).alias("includes_start"),
-            F.max(F.when(~returns | (F.col("n_twins") > 1), F.col("depth"))).alias("max_depth"),
-            F.struct(*(F.sum(name).alias(name) for name in weights)).alias("reached"),
+    def reach(start: str, links: Links, classes: dict[str, dict]) -> Iterator[tuple]:
+        reached, max_depth = set(), 0
+        for depth, level in enumerate(_levels(links[start], links), 1):
+            reached |= level
+            if len(level) > 1 or start not in level or classes[start]["n_twins"] > 1:
+                max_depth = depth
+        members = [classes[node] for node in reached]
+        yield start, start in reached, max_depth, *(sum(map(int, map(itemgetter(name), members))) for name in weights)
+
+    def by_level(classes: DataFrame, links: DataFrame) -> DataFrame:
+        returns = F.col("node") == F.col("start")
+        paths = lookup(_walk_by_level(links.toDF(*_PATH), links), classes, _NODE)
+        return paths.groupBy("batch_id", "start").agg(
+            F.bool_or(returns), F.max(F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1)), *map(F.sum, weights)
         )
-    )
+
+    schema = pa.schema({**_REACH_FIELDS, **{f"reached_{name}": pa.decimal128(38) for name in weights}})
+    beyond = _walk(classes, class_links.distinct(), reach, by_level, schema)
     totals = (
-        (F.zeroifnull(f"reached.{name}") + F.when(F.col("includes_start"), 0).otherwise(F.col(name))).alias(name)
+        (F.zeroifnull(f"reached_{name}") + F.when(F.col("includes_start"), 0).otherwise(F.col(name))).alias(name)
         for name in weights
     )
-    joined = lookup(nodes, beyond, ["batch_id", "twin_class"])
+    joined = salted_lookup(nodes, beyond, ["batch_id", "twin_class"], ["node"])
     return joined.select(*_NODE, *totals, F.zeroifnull("max_depth").alias("max_depth"))
 
 
@@ -95,33 +100,60 @@ def _with_twin_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(fingerprints, _NODE, "left").fillna({"twin_class": "unlinked"})
 
 
-def _walk_in_tasks(edges: DataFrame) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for run in batch.to_pylist() for path in _walk_run(**run))
-        return in_batches(paths, _PATHS_SCHEMA)
-
-    ship_package(edges.sparkSession)
-    runs = edges.groupBy("batch_id").agg(F.collect_list(F.struct("source", "target", "is_seed")).alias("edges"))
-    return runs.mapInArrow(walk, from_arrow_schema(_PATHS_SCHEMA))
+def _walk(
+    starts: DataFrame,
+    links: DataFrame,
+    in_task: Callable[[str, Links, dict[str, dict]], Iterator[tuple]],
+    by_level: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: pa.Schema,
+) -> DataFrame:
+    """The rows that ``in_task`` makes of each start, its run's links and its run's starts, after their ``batch_id``.
 
-
-def _walk_run(batch_id: int, edges: list[dict]) -> Iterator[tuple]:
-    seeds, links = defaultdict(set), defaultdict(set)
-    for edge in edges:
-        (seeds if edge["is_seed"] else links)[edge["source"]].add(edge["target"])
-    for start, level in seeds.items():
-        reached, depth = set(), 0
-        while level:
-            yield from ((batch_id, start, node, depth) for node in level)
-            reached |= level
-            level, depth = {target for node in level for target in links[node]} - reached, depth + 1
-
-
-def _walk_by_level(edges: DataFrame) -> DataFrame:
-    """Every level is written to shared storage, and only the pairs not seen before go on."""
-    links = materialize(edges.where("NOT is_seed").selectExpr("batch_id", "source AS node", "target"))
-    level = edges.where("is_seed").selectExpr("batch_id", "source AS start", "target AS node")
-    reached = Table(edges.sparkSession, fresh_folder(edges.sparkSession, "reached"))
+    ``by_level`` must give the same rows for the starts and links of the runs that no task can hold.
+    """
+    ship_package(starts.sparkSession)
+    edges = materialize(starts.unionByName(links, allowMissingColumns=True))
+    n_starts, n_links = F.count_if(F.isnull("target")), F.count("target")
+    n_shares = F.least(n_starts, F.floor(n_starts * (n_links / STEPS_PER_TASK)) + 1)
+    runs = edges.groupBy("batch_id").agg(n_shares.alias("n_shares"), (F.count("*") <= MAX_EDGES_IN_TASK).alias("fits"))
+    runs = materialize(runs.where("n_shares > 0"))
+    edges = salted_lookup(edges, runs, ["batch_id"], ["node", "target"], "inner")
+
+    def walk_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (batch_id, _), share in groupby(rows, itemgetter("batch_id", "share")):
+            run_starts, run_links = {}, defaultdict(list)
+            for row in share:
+                if row["target"] is None:
+                    run_starts[row["node"]] = row
+                else:
+                    run_links[row["node"]].append(row["target"])
+            for start in (node for node, row in run_starts.items() if row["is_own"]):
+                yield from ((batch_id, *found) for found in in_task(start, run_links, run_starts))
+
+    shares = edges.where("fits").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    shares = shares.withColumn("is_own", F.pmod(F.xxhash64("node"), "n_shares") == F.col("share"))
+    shares = deal_out(shares, "batch_id", "share").sortWithinPartitions("batch_id", "share")
+    walked = shares.mapInArrow(lambda batches: in_batches(walk_shares(batches), schema), from_arrow_schema(schema))
+    if runs.where("NOT fits").isEmpty():
+        return walked
+    large = materialize(edges.where("NOT fits"))
+    large_links = large.where("target IS NOT NULL").select(*_NODE, "target")
+    return walked.union(by_level(large.where("target IS NULL").select(starts.columns), large_links))
+
+
+def _levels(first: Iterable[str], links: Links) -> Iterator[set[str]]:
+    """The ``first`` nodes, then those that one more step newly reaches, and so on."""
+    reached, level = set(), set(first)
+    while level:
+        yield level
+        reached |= level
+        level = {target for node in level for target in links[node] if target not in reached}
+
+
+def _walk_by_level(level: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend (``start``, ``node``) pairs. Every level is written to shared storage, and only new pairs go on."""
+    reached = Table(links.sparkSession, fresh_folder(links.sparkSession, "reached"))
     for depth in count():
         frontier = reached.write(level.withColumn("depth", F.lit(depth)), f"depth{depth}")
         if frontier.isEmpty():

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.operators.common import with_costly_column
+from filewharf.functions.listing_json import TEXT_KEYS, read_listing
+from filewharf.operators.common import per_file, with_costly_column
 
 # Listing responses that are equal in these columns are copies of each other.
 LISTING_KEY = ["batch_id", "listing_url"]
 
-_TEXT_KEYS = ("name", "type", "sha", "url", "download_url")
+_ENTRY = f"struct<{', '.join(f'{key}: string' for key in TEXT_KEYS)}, size: bigint, skip_reason: string>"
+_RAW_ENTRY = f"struct<{', '.join(f'{key}: variant' for key in TEXT_KEYS)}, size: variant>"
 
 
 def listing_url(api_url: str) -> Column:
@@ -21,28 +23,47 @@ def listing_url(api_url: str) -> Column:
 
 
 def decode_listings(listings: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each row's ``listing_url`` and ``body``, and turn a good body into ``entries``.
+    """Add the ``outcome`` of each row's ``body``, and turn a good body into ``entries``.
 
-    The outcome is ``bad_request``, ``no_answer``, ``not_json``, ``not_array`` or ``ok``. Hosts
-    send error pages with status 200 and the reverse, so the status plays no part. The entries are
-    variants, so an odd one cannot spoil its neighbours. Only a bad listing keeps its ``body``.
+    The outcome is ``no_answer``, ``not_json``, ``not_array`` or ``ok``. Hosts send error pages with
+    status 200 and the reverse, so the status plays no part. Only a bad listing keeps its ``body``.
+
+    An entry has its texts where they are JSON strings, its ``size`` where that is an integer of 64
+    bits, and a ``skip_reason`` if it is ``not_object``, has ``no_key`` called download_url, or
+    ``no_url`` under it. The JVM parses the bodies; Python sees only those that it turns down.
     """
-    # Otherwise one object that repeats a key would make its whole listing unreadable.
-    listings.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. In an array before an end mark, such text is an error.
     end_mark = F.xxhash64("body").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
-    is_json = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(end_mark)
-    entries = F.when(is_json, F.try_variant_get("_json", "$[0]", "array<variant>"))
+    is_parsed = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(end_mark)
+    reread = per_file(listings.sparkSession, read_listing, f"struct<is_json: boolean, entries: array<{_ENTRY}>>")
+    parsed = with_costly_column(listings, "_json", wrapped)
+    parsed = parsed.withColumn("_reread", reread(F.when(~is_parsed, F.col("body"))))
+
+    elements = F.try_variant_get("_json", "$[0]", f"array<{_RAW_ENTRY}>")
+    entries = F.when(is_parsed, F.transform(elements, _entry)).otherwise(F.col("_reread.entries"))
     outcome = (
-        F.when(F.isnull("listing_url"), "bad_request")
-        .when(F.isnull("body"), "no_answer")
+        F.when(F.isnull("body"), "no_answer")
         .when(F.isnotnull("entries"), "ok")
-        .when(is_json, "not_array")
+        .when(is_parsed | F.col("_reread.is_json"), "not_array")
         .otherwise("not_json")
     )
-    decoded = with_costly_column(with_costly_column(listings, "_json", wrapped), "entries", entries)
-    return decoded.withColumns({"outcome": outcome, "body": F.when(F.isnull("entries"), F.col("body"))}).drop("_json")
+    decoded = with_costly_column(parsed, "entries", entries)
+    bad_body = F.when(F.isnull("entries"), F.col("body"))
+    return decoded.withColumns({"outcome": outcome, "body": bad_body}).drop("_json", "_reread")
+
+
+def _entry(element: Column) -> Column:
+    # A string is the only JSON type that converts to binary.
+    texts = {key: element[key].try_cast("binary").cast("string") for key in TEXT_KEYS}
+    size = F.when(F.schema_of_variant(element["size"]) == "BIGINT", element["size"].cast("bigint"))
+    skip_reason = (
+        F.when(element.isNull(), "not_object")
+        .when(element["download_url"].isNull(), "no_key")
+        .when(texts["download_url"].isNull(), "no_url")
+    )
+    fields = {**texts, "size": size, "skip_reason": skip_reason}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def readable_listings(responses: DataFrame) -> DataFrame:
@@ -56,36 +77,9 @@ def bad_listings(listings: DataFrame) -> DataFrame:
     return listings.where("outcome != 'ok'").drop("entries")
 
 
-def entry_text(entry: Column | str, key: str) -> Column:
-    """An entry's value under ``key`` if it is a JSON string, the only JSON type that converts to binary."""
-    return F.try_variant_get(entry, f"$.{key}", "binary").cast("string")
-
-
-def entry_size(entry: Column | str) -> Column:
-    """An entry's size if it is a JSON integer of at most 64 bits."""
-    size = F.try_variant_get(entry, "$.size", "variant")
-    return F.when(F.schema_of_variant(size) == "BIGINT", size.cast("bigint"))
-
-
 def explode_entries(listings: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry: the columns in ``keep``, its ``pos`` from 0, its values and its ``skip_reason``.
-
-    An entry is skipped if it is ``not_object``, has ``no_key`` called download_url, or ``no_url`` under it.
-    """
-    as_object = F.try_variant_get("entry", "$", "struct<download_url: variant>")
-    skip_reason = (
-        F.when(entry_text("entry", "download_url").isNotNull(), None)
-        .when(as_object.isNull(), "not_object")
-        .when(as_object["download_url"].isNull(), "no_key")
-        .otherwise("no_url")
-    )
-    return listings.select(*keep, F.posexplode("entries").alias("pos", "entry")).select(
-        *keep,
-        "pos",
-        *(entry_text("entry", key).alias(key) for key in _TEXT_KEYS),
-        entry_size("entry").alias("size"),
-        skip_reason.alias("skip_reason"),
-    )
+    """One row per entry: the columns in ``keep``, its ``pos`` from 0, its values and its ``skip_reason``."""
+    return listings.select(*keep, F.posexplode("entries").alias("pos", "entry")).select(*keep, "pos", "entry.*")
 
 
 def filter_downloadable(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

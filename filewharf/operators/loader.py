@@ -5,17 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filewharf.functions.paths import is_storable, tidy_path
-from filewharf.operators.downloads import FETCH_LOG_COLUMNS, PRECEDENCE, latest_by_path, route_files, with_reason
+from filewharf.functions.paths import tidy_path
+from filewharf.operators.common import deal_out, split_by_range
+from filewharf.operators.downloads import FETCH_LOG_COLUMNS, MEASURES, PRECEDENCE, latest_by_path, route_files
 from filewharf.operators.listings import bad_listings
-from filewharf.session import materialize
+from filewharf.session import fresh_folder, materialize, scratch_space
+from filewharf.sources.files import read_files
 from filewharf.sources.host import Host
 from filewharf.sources.output import Output
 
-RECEIPT_COLUMNS = ["dest_path", *PRECEDENCE, "length", "sha256", "action", "run_no"]
+RECEIPT_COLUMNS = ["dest_path", *PRECEDENCE, *MEASURES, "action", "run_no", "displaced_by"]
+
+# A stopped run repeats at most about this many requests.
+REQUESTS_PER_WAVE = 20_000
 
 
 def storage_root(output: Output, root: str | None = None) -> str:
@@ -33,6 +38,9 @@ class Loader:
     A file is never replaced by a download of lower precedence than its receipt, so requests can be
     loaded in any order, in any portions and any number of times. Loading a request again restores
     its files if they were lost or altered, and otherwise leaves them alone.
+
+    Paths such as ``/v/a`` and ``/v//a`` are one file. Only the latest of their winners writes it;
+    the receipts of the others name that winner's path under ``displaced_by``.
     """
 
     def __init__(self, output: Output, root: str | None = None, decode_names: bool = False):
@@ -43,30 +51,29 @@ class Loader:
         self.downloads = output.table("downloads", partition_by=["status"])
         self.bad_listings = output.table("bad_listings")
 
+    @scratch_space()
     def load(self, requests: DataFrame, host: Host, portion: str | None = None, run_no: int | None = None) -> None:
         """Load ``requests``. The logs are replaced, or extended if this is a named ``portion``."""
         listings = materialize(host.list_folders(requests))
         self.bad_listings.write(bad_listings(listings), portion)
         self.load_manifest(route_files(listings, self.decode_names), host, portion, run_no)
 
+    @scratch_space()
     def load_manifest(
         self, manifest: DataFrame, host: Host, portion: str | None = None, run_no: int | None = None
     ) -> None:
         """The part of :meth:`load` after listing: fetch the routed downloads and store their winners."""
-        fetched = host.fetch(manifest)
-        is_writable = is_storable(tidy_path("dest_path")) & ~F.col("dest_path").contains("\0")
-        fetched = with_reason(fetched, F.coalesce("reason", F.when(~is_writable, "bad_target")))
-        logged = self.downloads.write(fetched.select(FETCH_LOG_COLUMNS), portion)
+        logged = self.downloads.write(host.fetch(manifest).select(*FETCH_LOG_COLUMNS, "blob_sha"), portion)
+        winners = latest_by_path(logged).withColumn("run_no", F.lit(run_no).cast("int"))
+        changes = materialize(self._new_receipts(winners))
+        host.deliver(changes.where("displaced_by IS NULL"), self.root)
+        self.receipts.upsert(changes.where("action != 'repeated'"))
 
-        winners = self._with_action(latest_by_path(logged)).withColumn("run_no", F.lit(run_no).cast("int"))
-        delivered = host.deliver(winners.where("action != 'outdated'"), self.root)
-        self.receipts.upsert(delivered.where("action != 'repeated'").select(RECEIPT_COLUMNS))
-
-    def resume(self, requests: DataFrame, host: Host, requests_per_wave: int = 50_000_000) -> int:
+    def resume(self, requests: DataFrame, host: Host, requests_per_wave: int = REQUESTS_PER_WAVE) -> int:
         """Load the ``requests`` that no earlier run has finished, and return how many those were.
 
-        They are loaded in waves. A wave's requests are marked finished after its receipts are
-        saved, so a run that is stopped repeats at most one wave.
+        They are loaded in waves, the latest runs first so that few files are written twice. A wave's
+        requests are marked finished after its receipts are saved, so a stop costs at most one wave.
         """
         finished, runs = self.output.table("finished_requests"), self.output.table("runs")
         pending = requests.join(finished.read(), "request_id", "left_anti") if finished.exists() else requests
@@ -76,40 +83,64 @@ class Loader:
 
         # Even without requests, the first run creates the tables that its readers expect.
         if n_pending or not self.receipts.exists():
-            for wave_no, wave in enumerate(_waves(pending, math.ceil(n_pending / requests_per_wave))):
+            for wave_no, wave in enumerate(_waves(pending, n_pending, requests_per_wave)):
                 portion = f"run{run_no}-wave{wave_no}"
                 self.load(wave, host.narrowed_to(wave), portion, run_no)
                 finished.write(wave.select("request_id"), portion)
         return n_pending
 
     def adopt(self, files: DataFrame) -> None:
-        """Start the receipts from files that are there already: their ``dest_path``, ``length``, ``sha256``."""
-        unknown = {"batch_id": "bigint", "pos": "int", "url": "string", "run_no": "int"}
+        """Start the receipts from files that are there already: their ``dest_path`` and measures."""
+        unknown = {"batch_id": "bigint", "pos": "int", "url": "string", "run_no": "int", "displaced_by": "string"}
         origin = {name: F.lit(None).cast(sql_type) for name, sql_type in unknown.items()}
         self.receipts.write(files.withColumns({**origin, "action": F.lit("kept")}).select(RECEIPT_COLUMNS))
 
-    def _with_action(self, winners: DataFrame) -> DataFrame:
-        """Add the ``action`` that follows from comparing each winner with the receipt of its path."""
-        if not self.receipts.exists():
-            return winners.withColumn("action", F.lit("added"))
+    def with_contents(self, receipts: DataFrame, host: Host) -> DataFrame:
+        """Add each receipt's own ``content``: from its file or, if it was displaced there, from the ``host``."""
+
+        def read(files: DataFrame, root: str) -> DataFrame:
+            return read_files(deal_out(files, "dest_path"), root, "_file").drop("_file")
+
+        stored = read(receipts.where("displaced_by IS NULL").withColumn("_file", tidy_path("dest_path")), self.root)
+        displaced = receipts.where("displaced_by IS NOT NULL").withColumn("_file", tidy_path("sha256"))
+        if displaced.isEmpty():
+            return stored
+        aside = fresh_folder(self.output.spark, "displaced")
+        host.deliver(displaced.withColumn("dest_path", F.col("_file")), aside)
+        return stored.unionByName(read(displaced, aside))
+
+    def _new_receipts(self, winners: DataFrame) -> DataFrame:
+        """The winners that are not outdated, each with its ``action``, and the earlier receipts that they displace."""
+        none = F.lit(None).cast("string")
+        rows = winners.withColumns({"action": none, "displaced_by": none, "file": tidy_path("dest_path")})
+        if self.receipts.exists():
+            earlier = self.receipts.read().withColumn("file", tidy_path("dest_path"))
+            rows = rows.unionByName(earlier.join(rows.select("file"), "file", "left_semi"))
+
         # The nulls of an adopted file sort first, so every download is newer than it.
-        precedence = F.struct(*PRECEDENCE)
-        stored = self.receipts.read().select("dest_path", precedence.alias("stored"), F.col("sha256").alias("old_sha"))
-        action = (
+        precedence, is_winner, same_file = F.struct(*PRECEDENCE), F.isnull("action"), Window.partitionBy("file")
+        receipt = F.when(~is_winner, F.struct(precedence.alias("precedence"), "sha256"))
+        rows = rows.withColumn("holder", F.max(F.struct(*PRECEDENCE, "dest_path")).over(same_file)["dest_path"])
+        rows = rows.withColumn("stored", F.max(receipt).over(Window.partitionBy("file", "dest_path")))
+        change = (
             F.when(F.isnull("stored"), "added")
-            .when(precedence < F.col("stored"), "outdated")
-            .when(F.col("sha256") != F.col("old_sha"), "replaced")
-            .when(precedence > F.col("stored"), "unchanged")
+            .when(precedence < F.col("stored.precedence"), "outdated")
+            .when(F.col("sha256") != F.col("stored.sha256"), "replaced")
+            .when(precedence > F.col("stored.precedence"), "unchanged")
             .otherwise("repeated")
         )
-        return winners.join(stored, "dest_path", "left").select(*winners.columns, action.alias("action"))
+        is_renewed = F.max(change.isin("replaced", "unchanged")).over(Window.partitionBy("file", "dest_path"))
+        displaced_by = F.nullif("holder", "dest_path")
+        is_moved = ~F.col("is_renewed") & ~displaced_by.eqNullSafe(F.col("displaced_by"))
+        return (
+            rows.withColumn("is_renewed", is_renewed)
+            .where(F.when(is_winner, change != "outdated").otherwise(is_moved))
+            .withColumns({"action": F.coalesce("action", change), "displaced_by": displaced_by})
+            .select(RECEIPT_COLUMNS)
+        )
 
 
-def _waves(requests: DataFrame, n_waves: int) -> Iterator[DataFrame]:
-    """Ranges of runs with about equally many requests. The latest come first, so no file is written twice."""
-    if n_waves > 1:
-        shares = [n / n_waves for n in range(1, n_waves)]
-        for cut in sorted(set(requests.agg(F.percentile_approx("batch_id", shares)).first()[0]), reverse=True):
-            yield requests.where(F.col("batch_id") > cut)
-            requests = requests.where(F.col("batch_id") <= cut)
-    yield requests
+def _waves(requests: DataFrame, n_requests: int, size: int) -> Iterator[DataFrame]:
+    """Ranges of runs with about ``size`` requests each. A run with far more is cut up by request."""
+    for runs in split_by_range(requests, "batch_id", math.ceil(n_requests / size)):
+        yield from split_by_range(runs, "request_id", round(runs.count() / size) if n_requests > size else 1)

@@ -43,6 +43,19 @@ def document_text() -> Column:
     return F.array_join("pages", "\n")
 
 
+def describe_documents(pdfs: DataFrame, *keep: str) -> DataFrame:
+    """One row per read file: its ``error``, or its sizes and typed fields."""
+    documents = pdfs.withColumn("text", document_text()).select(
+        *keep,
+        "error",
+        "text",
+        F.array_size("pages").alias("n_pages"),
+        F.array_size(F.filter("pages", lambda page: page == "")).alias("n_blank_pages"),
+        F.length("text").cast("bigint").alias("n_chars"),
+    )
+    return with_fields(documents, "text").drop("text")
+
+
 def page_rows(pdfs: DataFrame, *keep: str) -> DataFrame:
     """One row per page, counted from 1. A file with an error gives one row, with ``page_no`` 0."""
     pages = pdfs.select(*keep, "error", F.posexplode_outer("pages").alias("index", "text"))

@@ -18,8 +18,9 @@ LINE_KEY = ["order_no", "line_no"]
 # Of two records for one order line, that of the later file wins, then the later record.
 RECENCY = ["modified_at", "path", "record_no"]
 
+CSV_ENDING = r"(?i)\.csv\z"
 # The types that a column may be given, the narrowest first.
-_CANDIDATE_TYPES = {"bigint": BIGINT, "decimal": MONEY, "date": DATE}
+CANDIDATE_TYPES = {"bigint": BIGINT, "decimal": MONEY, "date": DATE}
 
 
 def load_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,10 +43,10 @@ def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int
 
     A column gets the narrowest type that ``min_fit_percent`` of its values fit, else ``string``.
     """
-    files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(r"(?i)\.csv\z"))
-    columns = profile_columns(files, _CANDIDATE_TYPES)
+    files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(CSV_ENDING))
+    columns = profile_columns(files, CANDIDATE_TYPES)
     needed = F.greatest(F.col("n_values") * min_fit_percent, F.lit(1))
-    fitting = (F.when(F.col(f"n_{name}") * 100 >= needed, name) for name in _CANDIDATE_TYPES)
+    fitting = (F.when(F.col(f"n_{name}") * 100 >= needed, name) for name in CANDIDATE_TYPES)
     return columns.select(
         "header",
         (F.col("index") + 1).alias("column_no"),

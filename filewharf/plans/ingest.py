@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.functions.content import length_and_sha256
-from filewharf.functions.paths import is_storable
+from filewharf.functions.content import blob_sha, length_and_sha256
+from filewharf.functions.paths import is_storable, is_writable_target, tidy_path
 from filewharf.operators.common import spread
-from filewharf.operators.downloads import route_files
-from filewharf.operators.listings import entry_text
-from filewharf.operators.loader import Loader
+from filewharf.operators.downloads import PRECEDENCE, route_files
+from filewharf.operators.loader import REQUESTS_PER_WAVE, Loader
 from filewharf.plans.load_audits import compare_with_stored
 from filewharf.session import materialize
 from filewharf.sources.files import write_files
@@ -59,16 +59,51 @@ def ingest_from_live_host(
     return loader.receipts.read().select(STORED_FILE_COLUMNS)
 
 
+def load_folder(
+    spark: SparkSession,
+    destination: str,
+    owner: str,
+    repo: str,
+    path: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    decode_names: bool = False,
+    api_url: str = DEFAULT_API_URL,
+    max_transfers: int = MAX_TRANSFERS,
+    client: HttpClient = HttpClient(),
+) -> DataFrame:
+    """Load one folder of a live host into ``destination``, such as ``/Volumes/main/docs/raw/pdf``, below ``root``.
+
+    It needs no input table. The time of the call is its run, so a later call replaces files of the
+    same name. Returns the receipts of the files that it stored.
+    """
+    volume_path, _, kind = destination.rstrip("/").rpartition("/")
+    run = time.time_ns() // 1000
+    request = dict(request_id=run, batch_id=run, volume_path=volume_path, kind=kind, owner=owner, repo=repo, path=path)
+    requests = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in request.items()))
+    loader = Loader(Output(spark, out_dir), root, decode_names)
+    loader.load(requests, HttpHost(api_url, loader.output.path("staging"), max_transfers, client), f"run{run}")
+    return loader.receipts.read().where(F.col("batch_id") == run).select(STORED_FILE_COLUMNS)
+
+
 def ingest_changed_files(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """An incremental load: fetch and store only the files whose listed checksum differs from ``volume_files``.
+    """An incremental load: fetch and store only the files whose listed checksum differs from the stored one.
 
-    Each path costs one download at most, that of its latest listing. Returns how those went.
+    What is stored is told by the receipts of earlier runs with this ``out_dir``, else by
+    ``volume_files``. Each path costs one download at most, that of its latest listing, and an entry
+    that has been stored is not fetched again. Returns how the downloads went.
     """
     loader = Loader(Output(spark, out_dir), root)
-    manifest = compare_with_stored(spark, tables_dir).where("action != 'skip'")
-    loader.load_manifest(manifest, RecordedHost.from_tables(spark, tables_dir))
+    listed, is_changed = compare_with_stored(spark, tables_dir), F.col("action") != "skip"
+    if loader.receipts.exists():
+        precedence, receipts = F.struct(*PRECEDENCE), loader.receipts.read().where("displaced_by IS NULL")
+        own = receipts.select(tidy_path("dest_path").alias("file"), precedence.alias("own"), F.col("blob_sha").alias("own_sha"))
+        listed = listed.withColumn("file", tidy_path("dest_path")).join(own, "file", "left")
+        differs_from_own = (precedence > F.col("own")) & F.coalesce(F.col("own_sha") != F.col("listed_sha"), F.lit(True))
+        is_changed = F.when(F.isnull("own"), is_changed).otherwise(differs_from_own)
+    loader.load_manifest(listed.where(is_changed), RecordedHost.from_tables(spark, tables_dir))
     return loader.downloads.read().select(*STORED_FILE_COLUMNS, "status", "reason")
 
 
@@ -81,23 +116,30 @@ def upsert_volume_files(
     ``action`` that the load took: ``added``, ``replaced``, ``unchanged`` or ``kept``.
     """
     loader = Loader(Output(spark, out_dir), root)
-    if not loader.receipts.exists():
-        stored = read_table(spark, tables_dir, "volume_files").select(
-            F.col("path").alias("dest_path"), *length_and_sha256("content"), "content"
-        )
-        can_be_file = is_storable(F.col("dest_path"))
-        laid_out = write_files(spread(stored.where(can_be_file), "dest_path"), loader.root, "dest_path")
-        loader.adopt(laid_out.unionByName(stored.where(~can_be_file).drop("content")))
+    start_from_stored_files(loader, read_table(spark, tables_dir, "volume_files"))
     loader.load(read_table(spark, tables_dir, "load_requests"), RecordedHost.from_tables(spark, tables_dir))
     return loader.receipts.read().select("dest_path", "action", "batch_id", "length", "sha256")
 
 
+def start_from_stored_files(loader: Loader, files: DataFrame) -> None:
+    """Lay out ``files`` (path, content) and give them receipts, unless an earlier run has left receipts."""
+    if loader.receipts.exists():
+        return
+    stored = files.select(
+        F.col("path").alias("dest_path"), *length_and_sha256("content"), blob_sha("content").alias("blob_sha"), "content"
+    )
+    can_be_file = is_storable(F.col("dest_path")) & is_writable_target(F.col("dest_path"))
+    laid_out = write_files(spread(stored.where(can_be_file), "dest_path"), loader.root, "dest_path")
+    loader.adopt(laid_out.unionByName(stored.where(~can_be_file).drop("content")))
+
+
 def resume_stopped_ingest(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     root: str | None = None,
     stop_at: datetime = datetime(2025, 4, 15, tzinfo=timezone.utc),
+    requests_per_wave: int = REQUESTS_PER_WAVE,
 ) -> DataFrame:
     """Load the requests made before ``stop_at``, stop, and let a second run finish from the saved progress.
 
@@ -106,16 +148,23 @@ def resume_stopped_ingest(
     output = Output(spark, out_dir)
     requests = read_table(spark, tables_dir, "load_requests")
     early = requests.where(F.col("requested_at") < stop_at)
-    Loader(output, root).resume(early, RecordedHost.from_tables(spark, tables_dir))
-    return ingest_new_requests(spark, tables_dir, output.uri, root)
+    Loader(output, root).resume(early, RecordedHost.from_tables(spark, tables_dir), requests_per_wave)
+    return ingest_new_requests(spark, tables_dir, output.uri, root, requests_per_wave)
 
 
 def ingest_new_requests(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    root: str | None = None,
+    requests_per_wave: int = REQUESTS_PER_WAVE,
 ) -> DataFrame:
-    """Load only the requests that no earlier run with this ``out_dir`` has finished: the job to schedule."""
-    loader = Loader(Output(spark, out_dir), root)
-    loader.resume(read_table(spark, tables_dir, "load_requests"), RecordedHost.from_tables(spark, tables_dir))
+    """Load only the requests that no earlier run with this ``out_dir`` has finished: the job to schedule.
+
+    Progress is saved after every ``requests_per_wave`` requests. Raise that to keep a large cluster busy.
+    """
+    loader, requests = Loader(Output(spark, out_dir), root), read_table(spark, tables_dir, "load_requests")
+    loader.resume(requests, RecordedHost.from_tables(spark, tables_dir), requests_per_wave)
     return loader.receipts.read().select(*STORED_FILE_COLUMNS, "run_no")
 
 
@@ -130,7 +179,7 @@ def ingest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     log = Output(spark, out_dir).table("downloads", partition_by=["status"])
     logged = log.write(fetched.select("request_id", "kind", "pos", "url", "dest_path", "status", "reason", "length"))
 
-    skipped = F.filter("entries", lambda entry: entry_text(entry, "download_url").isNull())
+    skipped = F.filter("entries", lambda entry: entry["download_url"].isNull())
     listed = listings.groupBy("kind").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("outcome") != "ok").alias("n_bad_listings"),

@@ -29,10 +29,12 @@ def requested_listings(spark: SparkSession, tables_dir: str, merge_repeats: bool
     return RecordedHost.from_tables(spark, tables_dir).list_folders(requests)
 
 
-def fetched_downloads(spark: SparkSession, tables_dir: str, merge_repeats: bool = False) -> DataFrame:
+def fetched_downloads(
+    spark: SparkSession, tables_dir: str, merge_repeats: bool = False, check_targets: bool = True
+) -> DataFrame:
     """Every download of every request, with the result of its first attempt."""
     routed = downloads.route_files(requested_listings(spark, tables_dir, merge_repeats))
-    return RecordedHost.from_tables(spark, tables_dir).fetch(routed)
+    return RecordedHost.from_tables(spark, tables_dir).fetch(routed, check_targets)
 
 
 def list_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,7 +90,7 @@ def fetch_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
     The rows are stored in the table ``downloads``, partitioned into ``ok`` and ``failed``.
     """
-    fetched = fetched_downloads(spark, tables_dir).select(downloads.FETCH_LOG_COLUMNS)
+    fetched = fetched_downloads(spark, tables_dir, check_targets=False).select(downloads.FETCH_LOG_COLUMNS)
     return Output(spark, out_dir).table("downloads", partition_by=["status"]).write(fetched).drop("batch_id", "kind")
 
 
@@ -100,7 +102,7 @@ def split_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The download that each target path would hold after a load, without writing any file."""
-    return downloads.latest_by_path(fetched_downloads(spark, tables_dir, merge_repeats=True))
+    return downloads.latest_by_path(fetched_downloads(spark, tables_dir, merge_repeats=True)).drop("blob_sha")
 
 
 def retry_failed_fetches(

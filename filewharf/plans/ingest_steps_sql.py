@@ -41,7 +41,10 @@ WITH_WINNERS = f"""{WITH_DOWNLOADS}, fetched AS (
         CASE WHEN NOT has_usable_name THEN 'bad_name'
              WHEN attempt IS NULL THEN 'no_response'
              WHEN http_status >= 400 THEN 'http_error'
-             WHEN NOT {IS_GOOD} THEN 'transfer_error' END AS reason,
+             WHEN NOT {IS_GOOD} THEN 'transfer_error' END AS transfer_reason,
+        CASE WHEN has_usable_name AND (contains(dest_path, chr(0)) OR list_bool_or(
+            [segment = '..' OR strlen(segment) > 255 FOR segment IN string_split(dest_path, '/')]
+        )) THEN 'bad_target' ELSE transfer_reason END AS reason,
         CASE WHEN reason IS NULL THEN octet_length(content) END AS length,
         CASE WHEN reason IS NULL THEN sha256(content) END AS sha256
     FROM downloads
@@ -91,8 +94,10 @@ SELECT request_id, pos, url, dest_path, has_usable_name FROM downloads
 """
 
 FETCH_RESULTS = f"""{WITH_WINNERS}
-SELECT request_id, pos, url, dest_path, CASE WHEN reason IS NULL THEN 'ok' ELSE 'failed' END AS status,
-    reason, http_status, length, sha256
+SELECT request_id, pos, url, dest_path, CASE WHEN transfer_reason IS NULL THEN 'ok' ELSE 'failed' END AS status,
+    transfer_reason AS reason, http_status,
+    CASE WHEN status = 'ok' THEN octet_length(content) END AS length,
+    CASE WHEN status = 'ok' THEN sha256(content) END AS sha256
 FROM fetched
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filewharf.functions.content import blob_sha
 from filewharf.functions.paths import folder_of
-from filewharf.operators.common import greatest_per_key, lookup
+from filewharf.operators.common import greatest_per_key, lookup, salted_lookup
 from filewharf.operators.downloads import PRECEDENCE, route_files, split_failures
 from filewharf.operators.ordered import Sequences
 from filewharf.plans.ingest_steps import fetched_downloads, requested_listings
@@ -73,7 +73,7 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The few paths that collide are found first, so that only they pay for the other distinct counts.
     colliding = saves.groupBy("dest_path").agg(F.count_distinct("url").alias("n_urls")).where("n_urls > 1")
     return (
-        lookup(saves, colliding, ["dest_path"], "inner")
+        salted_lookup(saves, colliding, ["dest_path"], PRECEDENCE, "inner")
         .groupBy("dest_path", "n_urls")
         .agg(
             F.count_distinct("sha256").alias("n_contents"),
@@ -96,7 +96,7 @@ def failed_file_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     last_ok = runs.where("succeeded").groupBy("dest_path").agg(F.max("batch_id").alias("last_ok_batch"))
     backlog = (
-        lookup(runs.where("NOT succeeded"), last_ok, ["dest_path"])
+        salted_lookup(runs.where("NOT succeeded"), last_ok, ["dest_path"], ["batch_id"])
         .where("last_ok_batch IS NULL OR batch_id > last_ok_batch")
         .groupBy("dest_path")
         .agg(
@@ -151,7 +151,7 @@ def unlisted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = listings.select(F.concat_ws("/", "volume_path", "kind").alias("folder")).distinct()
     stored = read_table(spark, tables_dir, "volume_files").withColumn("folder", folder_of("path"))
     return (
-        lookup(stored, folders, ["folder"], "left_semi")
+        salted_lookup(stored, folders, ["folder"], ["path"], "left_semi")
         .join(listed, "path", "left")
         .where("is_listed IS NOT TRUE")
         .select("path", "length", "modified_at", F.isnotnull("is_listed").alias("was_listed"))

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.functions.paths import tidy_path
-from filewharf.operators.common import deal_out, lookup, spread
+from filewharf.operators.common import salted_lookup, spread
 from filewharf.operators.fields import with_fields
 from filewharf.operators.loader import Loader
-from filewharf.operators.pdfs import document_text, line_items, page_rows, read_pdfs
+from filewharf.operators.pdfs import describe_documents, document_text, line_items, page_rows, read_pdfs
 from filewharf.plans.csv_tables import current_order_lines, order_records, stored_csvs
 from filewharf.session import materialize
 from filewharf.sources.catalog import output_schema, save_table
-from filewharf.sources.files import read_files
 from filewharf.sources.host import RecordedHost
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_stored_files, read_table
@@ -51,15 +49,7 @@ def extract_pdf_documents(spark: SparkSession, tables_dir: str, out_dir: str | N
     pdfs = materialize(stored_pdfs(spark, tables_dir))
     output.table("pdf_pages").write(page_rows(pdfs.where("error IS NULL"), "path").drop("error"))
     output.table("unreadable_pdfs").write(pdfs.where("error IS NOT NULL").select("path", "error"))
-    documents = pdfs.withColumn("text", document_text()).select(
-        "path",
-        "error",
-        "text",
-        F.array_size("pages").alias("n_pages"),
-        F.array_size(F.filter("pages", lambda page: page == "")).alias("n_blank_pages"),
-        F.length("text").cast("bigint").alias("n_chars"),
-    )
-    return output.table("pdf_documents").write(with_fields(documents, "text").drop("text"))
+    return output.table("pdf_documents").write(describe_documents(pdfs, "path"))
 
 
 def ingest_and_extract_pdfs(
@@ -68,21 +58,22 @@ def ingest_and_extract_pdfs(
     out_dir: str | None = None,
     root: str | None = None,
     schema: str | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Load the requested PDF folders and extract the stored files into the table ``{schema}.pdf_documents``.
 
     Each document keeps the run and URL it came from. Only the stored version is read: if it is
-    unreadable, it also goes to ``unreadable_pdfs``, and no older version stands in for it.
+    unreadable, it also goes to ``unreadable_pdfs``, and no older version stands in for it. With a
+    ``catalog``, the schema is the one that setup prepared for that workspace.
     """
     output = Output(spark, out_dir)
-    table = f"{output_schema(output, schema)}.pdf_documents"
-    loader = Loader(output, root)
+    table = f"{output_schema(output, schema, catalog)}.pdf_documents"
+    loader, host = Loader(output, root), RecordedHost.from_tables(spark, tables_dir)
     requests = read_table(spark, tables_dir, "load_requests").where("kind = 'pdf'")
-    loader.load(requests, RecordedHost.from_tables(spark, tables_dir))
+    loader.load(requests, host)
 
     origin = ["dest_path", "batch_id", "url"]
-    stored = loader.receipts.read().select(*origin, tidy_path("dest_path").alias("path"))
-    pdfs = read_pdfs(read_files(deal_out(stored, "path"), loader.root, "path"))
+    pdfs = read_pdfs(loader.with_contents(loader.receipts.read(), host))
     documents = pdfs.select(*origin, "error", F.array_size("pages").alias("n_pages"), document_text().alias("text"))
     save_table(with_fields(documents, "text").drop("text"), table)
     output.table("unreadable_pdfs").write(spark.table(table).where("error IS NOT NULL").select(*origin, "error"))
@@ -113,7 +104,7 @@ def reconcile_pdf_with_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     The ``verdict`` is ``no_lines``, ``incomplete`` (a line lacks its quantity or price), ``equal``
     or ``different``.
     """
-    pdfs = _order_fields(spark, tables_dir).selectExpr("path", "order_no", "total AS pdf_total").dropna()
+    pdfs = materialize(_order_fields(spark, tables_dir).selectExpr("path", "order_no", "total AS pdf_total").dropna())
     lines = current_order_lines(order_records(stored_csvs(spark, tables_dir)))
     amount = F.col("quantity") * F.col("unit_price")
     orders = lines.groupBy("order_no").agg(
@@ -125,7 +116,7 @@ def reconcile_pdf_with_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("csv_total") == F.col("pdf_total"), "equal")
         .otherwise("different")
     )
-    return lookup(pdfs, orders, ["order_no"]).select(
+    return salted_lookup(pdfs, orders, ["order_no"], ["path"]).select(
         "path", "order_no", "pdf_total", F.zeroifnull("n_lines").alias("n_lines"), "csv_total", verdict.alias("verdict")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.operators.folder_graph import reachable_totals, shortest_paths
-from filewharf.operators.listings import LISTING_KEY, entry_size, entry_text, listing_url, readable_listings
+from filewharf.operators.listings import LISTING_KEY, listing_url, readable_listings
 from filewharf.operators.ordered import Sequences
 from filewharf.session import materialize
 from filewharf.sources.host import DEFAULT_API_URL
@@ -70,7 +70,7 @@ def crawl_subfolders(spark: SparkSession, tables_dir: str, out_dir: str | None =
     listings = materialize(listings.select(*LISTING_KEY, _subfolders().alias("subfolders"), urls.alias("urls")))
 
     # Requests that start at the same folder share one walk.
-    starts = requests.selectExpr("batch_id", "start", "start AS node")
+    starts = requests.selectExpr("batch_id", "start AS node")
     links = listings.selectExpr("batch_id", "listing_url AS node", "explode(subfolders) AS target")
     paths = shortest_paths(starts, links)
     output = Output(spark, out_dir)
@@ -101,23 +101,23 @@ def folder_tree_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
             _subfolders().alias("subfolders"),
             F.lit(1).alias("n_folders"),
             F.size(files).alias("n_files"),
-            F.aggregate(files, zero, lambda total, file: total + F.coalesce(entry_size(file), zero)).alias("n_bytes"),
+            F.aggregate(files, zero, lambda total, file: total + F.coalesce(file["size"], zero)).alias("n_bytes"),
         )
     )
     named = folders.selectExpr("batch_id", "node", "explode(subfolders) AS target")
     readable = folders.selectExpr("batch_id", "node AS target")
     links = materialize(named.join(readable, ["batch_id", "target"], "left_semi"))
-    return reachable_totals(folders.drop("subfolders"), links, ["n_folders", "n_files", "n_bytes"]).selectExpr(
-        "batch_id", "node AS listing_url", "n_folders", "n_files", "try_cast(n_bytes AS BIGINT) AS n_bytes", "max_depth"
-    )
+    weights = ["n_folders", "n_files", "n_bytes"]
+    totals = reachable_totals(folders.drop("subfolders"), links, weights).withColumnRenamed("node", "listing_url")
+    return totals.withColumns({name: F.col(name).try_cast("bigint") for name in weights})
 
 
 def _entries_of_type(entry_type: str) -> Column:
-    return F.filter("entries", lambda entry: entry_text(entry, "type") == entry_type)
+    return F.filter("entries", lambda entry: entry["type"] == entry_type)
 
 
 def _distinct_values(entries: Column, key: str) -> Column:
-    return F.array_distinct(F.array_compact(F.transform(entries, lambda entry: entry_text(entry, key))))
+    return F.array_distinct(F.array_compact(entries[key]))
 
 
 def _subfolders() -> Column:
@@ -126,4 +126,4 @@ def _subfolders() -> Column:
 
 
 def _name_and_sha(entry: Column) -> Column:
-    return F.struct(entry_text(entry, "name").alias("name"), entry_text(entry, "sha").alias("sha"))
+    return F.struct(entry["name"].alias("name"), entry["sha"].alias("sha"))

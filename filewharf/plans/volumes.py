@@ -9,7 +9,8 @@ from filewharf.functions.content import file_format, is_truncated, length_and_sh
 from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable
 from filewharf.operators.common import spread
 from filewharf.operators.loader import storage_root
-from filewharf.sources import catalog, files
+from filewharf.sources import catalog as named_tables
+from filewharf.sources import files
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_stored_files, read_table
 
@@ -54,15 +55,17 @@ def save_table(
     out_dir: str | None = None,
     schema: str | None = None,
     refresh_kind: str = "pdf",
+    catalog: str | None = None,
 ) -> DataFrame:
     """Keep the volumes' files as the catalog table ``{schema}.files``, with one partition per kind.
 
     The partition of ``refresh_kind`` is then saved again on its own, leaving the others as they are.
+    With a ``catalog``, the schema is the one that setup prepared for that workspace.
     """
-    table = f"{catalog.output_schema(Output(spark, out_dir), schema)}.files"
+    table = f"{named_tables.output_schema(Output(spark, out_dir), schema, catalog)}.files"
     stored = read_stored_files(spark, tables_dir, *EXPECTED_FORMATS)
-    catalog.save_table(stored, table, partition_by="kind")
-    catalog.replace_partition(stored, table, "kind", refresh_kind)
+    named_tables.save_table(stored, table, partition_by="kind")
+    named_tables.replace_partition(stored, table, "kind", refresh_kind)
     return spark.table(table).select("path", "kind", "modified_at", "length", sha256("content").alias("sha256"))
 
 

@@ -32,22 +32,26 @@ def setup_finetuning_volumes(
     return _setup(spark, tables_dir, "finetuning", storage_root(Output(spark, out_dir), root))
 
 
-def _setup(spark: SparkSession, tables_dir: str, workload: str, root: str) -> DataFrame:
-    """Create what is absent, touch nothing that exists, and tell the state of every folder.
+def prepare_workspaces(workspaces: DataFrame, workload: str, root: str) -> DataFrame:
+    """Create the schemas and folders that are absent. Returns a row per workspace and ``folder``.
 
     The names are typed by hand and end up in SQL and in paths. A workspace with a name that is not
-    a plain identifier is ``rejected``, and nothing is created for it.
+    a plain identifier is rejected: it has no ``folder_path``, and nothing is created for it.
     """
     names = F.array("catalog_name", "schema_name", "volume_name")
     is_valid = F.forall(names, lambda name: name.rlike(_VALID_NAME))
     folders = (
-        read_table(spark, tables_dir, "workspaces")
-        .where(F.col("workload") == workload)
+        workspaces.where(F.col("workload") == workload)
         .withColumn("folder", F.explode(F.lit(WORKLOAD_FOLDERS[workload])))
         .withColumn("folder_path", F.when(is_valid, F.concat_ws("/", F.lit("/Volumes"), names, "folder")))
     )
-    _create(folders.where("folder_path IS NOT NULL"), qualified(spark, root))
+    _create(folders.where("folder_path IS NOT NULL"), qualified(workspaces.sparkSession, root))
+    return folders
+
 
+def _setup(spark: SparkSession, tables_dir: str, workload: str, root: str) -> DataFrame:
+    """Prepare the workspaces of one workload and tell the state of every folder."""
+    folders = prepare_workspaces(read_table(spark, tables_dir, "workspaces"), workload, root)
     volume_folder = F.regexp_extract("path", r"\A(/Volumes(?:/[^/]+){4})/", 1).alias("folder_path")
     counts = read_table(spark, tables_dir, "volume_files").groupBy(volume_folder).count()
     state = F.when(F.isnull("folder_path"), "rejected").when(F.isnull("count"), "empty").otherwise("filled")

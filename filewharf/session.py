@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import io
 import tempfile
-import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filewharf.sources.filesystem import qualified, write_bytes
+from filewharf.sources.filesystem import open_filesystem, qualified, write_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,16 +28,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row may hold a whole file, so the default of 4,096 rows per batch could exhaust an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
-_settings_lock = threading.RLock()
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,20 +42,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session, and restore the earlier values afterwards."""
-    with _settings_lock:
-        earlier = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The URI of the folder that all machines of the cluster can reach, as named in ``spark.checkpoint.dir``.
 
@@ -88,9 +70,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
+    _scratch_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes within this block, so that a step can repeat for ever.
+
+    No DataFrame that reads them may leave the block.
+    """
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for filesystem, path in map(open_filesystem, made):
+            with suppress(OSError):
+                filesystem.delete_dir(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, whether or not it is installed there."""
     context = spark.sparkContext

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from filewharf.sources.filesystem import open_filesystem
 from filewharf.sources.output import Output
 
 _SESSION_CATALOG = "spark_catalog"
@@ -20,26 +22,50 @@ def workspace_schema(spark: SparkSession, catalog: str, schema: str) -> str:
     """The SQL name under which this session keeps ``catalog.schema``.
 
     Spark can use configured catalogs but cannot create one, so a schema of any other catalog
-    lives in the session catalog as ``{catalog}__{schema}``.
+    lives in the session catalog as ``{catalog}__{schema}``. Where the first ``__`` would not be the
+    one that parts the two, the name starts with the catalog's length, so no two workspaces share one.
     """
-    if catalog == _SESSION_CATALOG or spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+    if catalog.lower() == _SESSION_CATALOG:
+        is_usable = "__" not in schema
+    else:
+        is_usable = spark.conf.get(f"spark.sql.catalog.{catalog}", None)
+    if is_usable:
         return quoted(catalog, schema)
-    return quoted(_SESSION_CATALOG, f"{catalog}__{schema}")
+    length = f"{len(catalog)}_" if "__" in f"{catalog}_" or catalog[:1].isdigit() else ""
+    return quoted(_SESSION_CATALOG, f"{length}{catalog}__{schema}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create ``schema`` with its tables below ``location``, unless it exists."""
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION '{literal}'", {"schema": schema})
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION {_literal(location)}", {"schema": schema})
+
 
+def output_schema(output: Output, schema: str | None, catalog: str | None = None) -> str:
+    """Ensure the schema for a job's named tables: a workspace's if there is a ``catalog``, else a SQL name.
 
-def output_schema(output: Output, schema: str | None) -> str:
-    """Ensure the schema for a job's named tables. The default belongs to this output folder alone."""
+    The default belongs to this output folder alone.
+    """
     schema = schema or f"filewharf_{hashlib.sha256(output.uri.encode()).hexdigest()[:16]}"
+    if catalog:
+        schema = workspace_schema(output.spark, catalog, schema)
     ensure_schema(output.spark, schema, output.path("warehouse"))
     return schema
 
 
+def publish_folder(spark: SparkSession, folder: str, columns: StructType, table: str) -> None:
+    """Point the named table at a folder of Parquet files, which may be absent. No row is copied or deleted."""
+    filesystem, path = open_filesystem(folder)
+    filesystem.create_dir(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION {_literal(folder)}", {"table": table})
+    else:
+        spark.catalog.createTable(table, folder, "parquet", columns)
+
+
 def save_table(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Make ``rows`` the whole content of the named Parquet table."""
     rows.write.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=partition_by)

@@ -8,8 +8,9 @@ Repeating them, as Spark does when it loses an executor, changes nothing.
 from __future__ import annotations
 
 import posixpath
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -95,41 +96,43 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
     """The ``path`` of every file below ``root``, empty and hidden ones included.
 
     Spark's ``binaryFile`` source gathers all names in one process and cannot open names that hold
-    a colon, as names taken from URLs may. Here each task walks on until it has seen
-    ``entries_per_task`` entries, and the folders it has not reached are dealt out again.
+    a colon, as names taken from URLs may. Here the top levels are listed only until there is a
+    folder for every core. From then on a task walks until it has seen ``entries_per_task`` entries,
+    and the folders it has not reached are dealt out again. Names leave a task in pages.
     """
     ship_package(spark)
     root = qualified(spark, root)
 
-    def walk(starts: Iterable[str]) -> Iterator[tuple[str, bool]]:
+    def walk(starts: Iterable[str], max_pending: int) -> Iterator[tuple[str, bool]]:
         filesystem, base = open_filesystem(root)
         n_seen = 0
         for start in starts:
-            pending = [start]
+            pending = deque([start])
             while pending:
-                folder = pending.pop()
+                folder = pending.popleft()
                 for name, is_folder in children(filesystem, base + folder):
                     n_seen += 1
                     if is_folder:
                         pending.append(f"{folder}/{name}")
                     else:
                         yield f"{folder}/{name}", False
-                if n_seen >= entries_per_task:
+                if n_seen >= entries_per_task or len(pending) >= max_pending:
                     break
             yield from ((folder, True) for folder in pending)
 
-    def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk_batches(max_pending: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (start for batch in batches for start in batch["path"].to_pylist())
-        return in_batches(walk(starts), _LISTED_SCHEMA)
+        return in_batches(walk(starts, max_pending), _LISTED_SCHEMA)
 
     found = []
-    folders = spark.sql("SELECT '' AS path")
+    folders, max_pending = spark.sql("SELECT '' AS path"), spark.sparkContext.defaultParallelism
     while True:
-        found.append(materialize(folders.mapInArrow(walk_batches, from_arrow_schema(_LISTED_SCHEMA))))
+        listed = folders.mapInArrow(partial(walk_batches, max_pending), from_arrow_schema(_LISTED_SCHEMA))
+        found.append(materialize(listed))
         folders = found[-1].where("is_pending").select("path")
         if folders.isEmpty():
             return reduce(DataFrame.union, found).where("NOT is_pending").select("path")
-        folders = deal_out(folders, "path")
+        folders, max_pending = deal_out(folders, "path"), entries_per_task
 
 
 def scan_volumes(spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",)) -> DataFrame:

@@ -105,6 +105,11 @@ def children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool
         yield from ((entry.base_name, not entry.is_file) for entry in entries)
 
 
+def exists(uri: str) -> bool:
+    filesystem, path = open_filesystem(uri)
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
 def child_names(uri: str) -> list[str]:
     return [name for name, _ in children(*open_filesystem(uri))]
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +13,16 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import blob_sha, length_and_sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import lookup, within_range_of
+from filewharf.operators.common import lookup, split_by_range, within_range_of, without_copies
 from filewharf.operators.downloads import with_status
 from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
-from filewharf.session import materialize
 from filewharf.sources.files import write_files
 from filewharf.sources.tables import read_table
 
 DEFAULT_API_URL = "https://api.git.example"
 
-# Up to this many winners, hashes of their keys are broadcast so that other contents stay out of the shuffle.
-MAX_BROADCAST_KEYS = 2_000_000
+# How many winners are delivered at once. Hashes of their keys are broadcast, to keep other bytes out of the shuffle.
+FILES_PER_DELIVERY = 5_000_000
 # Spark gives so few bytes to few tasks, yet writing costs by the file, so they are dealt out to all cores.
 MAX_RESHUFFLED_BYTES = 64 << 20
 
@@ -39,23 +40,25 @@ class Host(ABC):
 
     def list_folders(self, requests: DataFrame) -> DataFrame:
         """The requests with ``listing_url``, ``http_status``, ``body``, ``outcome`` and ``entries``."""
-        return decode_listings(self._answer_listings(requests.withColumn("listing_url", listing_url(self.api_url))))
+        answered = self._answer_listings(requests.withColumn("listing_url", listing_url(self.api_url)))
+        unanswered = F.when(F.isnull("listing_url"), "bad_request").otherwise("no_answer")
+        return answered.withColumn("outcome", F.coalesce("outcome", unanswered))
 
-    def fetch(self, downloads: DataFrame) -> DataFrame:
+    def fetch(self, downloads: DataFrame, check_targets: bool = True) -> DataFrame:
         """The routed downloads with ``status``, ``reason``, ``http_status`` and the measures of their bytes."""
-        return with_status(self._answer_downloads(downloads))
+        return with_status(self._answer_downloads(downloads), check_targets)
 
     def narrowed_to(self, requests: DataFrame) -> Host:
         """A host that answers ``requests`` as this one does, at less cost if they are a small part."""
         return self
 
     @abstractmethod
-    def deliver(self, winners: DataFrame, root: str) -> DataFrame:
-        """Write each fetched file to its ``dest_path`` below ``root``, and pass its row on afterwards."""
+    def deliver(self, winners: DataFrame, root: str) -> None:
+        """Write each fetched file to its ``dest_path`` below ``root``. ``winners`` may be read more than once."""
 
     @abstractmethod
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
-        """Add ``http_status`` and ``body``."""
+        """Add ``http_status`` and the decoded answer. A listing is decoded once, however many requests share it."""
 
     @abstractmethod
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
@@ -83,28 +86,34 @@ class RecordedHost(Host):
             download_responses=self.download_responses.where(in_range),
         )
 
-    def deliver(self, winners: DataFrame, root: str) -> DataFrame:
-        winners = materialize(winners)
-        n_files, n_bytes = winners.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-        contents = self._first_attempts().where(is_good()).select(*_DOWNLOAD_KEY, "content")
-        if n_files <= MAX_BROADCAST_KEYS:
-            key_hash = F.xxhash64(*_DOWNLOAD_KEY)
-            wanted = F.broadcast(winners.select(key_hash.alias("wanted")))
-            contents = contents.join(wanted, key_hash == F.col("wanted"), "left_semi")
-
-        # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
-        # one URL of one run wins at most once per target folder.
-        files = winners.join(contents.dropDuplicates(_DOWNLOAD_KEY), _DOWNLOAD_KEY)
-        if n_bytes <= MAX_RESHUFFLED_BYTES:
-            files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "dest_path")
-        return write_files(files, root, tidy_path("dest_path"))
+    def deliver(self, winners: DataFrame, root: str) -> None:
+        for files in self.deliveries(winners):
+            write_files(files, root, tidy_path("dest_path")).write.save(format="noop", mode="append")
+
+    def deliveries(self, winners: DataFrame) -> Iterator[DataFrame]:
+        """The winners' ``dest_path`` and ``content``, in parts that each read one range of runs from the log."""
+        key_hash, cores = F.xxhash64(*_DOWNLOAD_KEY), winners.sparkSession.sparkContext.defaultParallelism
+        for runs in split_by_range(winners, "batch_id", math.ceil(winners.count() / FILES_PER_DELIVERY)):
+            totals = F.count("*"), F.sum("length"), F.min("batch_id"), F.max("batch_id")
+            n_files, n_bytes, first, last = runs.agg(*totals).first()
+            logged = self._first_attempts().where(is_good() & F.col("batch_id").between(first, last))
+            # One run may hold more winners than a delivery takes.
+            n_parts = math.ceil(n_files / FILES_PER_DELIVERY)
+            for part_no in range(n_parts):
+                part = runs.where(F.pmod(key_hash, F.lit(n_parts)) == part_no)
+                wanted = F.broadcast(part.select(key_hash.alias("wanted")))
+                contents = logged.select(*_DOWNLOAD_KEY, "content").join(wanted, key_hash == F.col("wanted"), "left_semi")
+                # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
+                # one URL of one run wins at most once per target folder.
+                files = part.join(without_copies(contents, _DOWNLOAD_KEY), _DOWNLOAD_KEY).select("dest_path", "content")
+                yield files.repartition(cores, "dest_path") if n_bytes <= MAX_RESHUFFLED_BYTES else files
 
     def _first_attempts(self) -> DataFrame:
         return self.download_responses.where("attempt = 1")
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
         answers = self.listing_responses.select(*LISTING_KEY, "http_status", "body")
-        return lookup(requests, answers.dropDuplicates(LISTING_KEY), LISTING_KEY)
+        return lookup(requests, decode_listings(answers.dropDuplicates(LISTING_KEY)), LISTING_KEY)
 
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
         # Measured in the scan, so no content is shuffled. Spark prunes the checksums a job leaves unused.

@@ -7,6 +7,7 @@ import string
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException, IncompleteRead
@@ -22,7 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import PERMANENT_STATUSES
-from filewharf.operators.common import deal_out, in_batches
+from filewharf.operators.common import deal_out, in_batches, salted_lookup
+from filewharf.operators.listings import decode_listings
 from filewharf.session import materialize, ship_package
 from filewharf.sources.files import copy_files
 from filewharf.sources.filesystem import chunks, open_filesystem, partial_file, qualified, write_raw
@@ -71,32 +73,37 @@ class HttpClient:
     build_opener: Callable[[], urllib.request.OpenerDirector] = web_opener
 
     def get(
-        self, opener: urllib.request.OpenerDirector, url: str, consume: Callable[[Iterator[bytes]], Result]
+        self,
+        opener: urllib.request.OpenerDirector,
+        url: str,
+        consume: Callable[[Iterator[bytes]], Result],
+        read_refusals: bool = False,
     ) -> tuple[int | None, Result | None]:
         """The last status, and what ``consume`` made of a whole body if one arrived.
 
-        Transient failures are retried with doubling pauses. Errors of ``consume`` itself, such as
-        a full disk, are not the host's fault and are raised.
+        The body of an error response counts only with ``read_refusals``. Transient failures are
+        retried with doubling pauses. Errors of ``consume`` itself, such as a full disk, are not the
+        host's fault and are raised.
         """
-        status = None
+        answer = None, None
         for attempt in range(self.max_attempts):
             time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) if attempt else 0)
             try:
                 response = opener.open(wire_url(url), timeout=self.timeout_seconds)
             except HTTPError as refusal:
-                refusal.close()
-                status = refusal.code
-                if status in PERMANENT_STATUSES:
+                answer = refusal.code, None
+                with refusal, suppress(_BrokenTransfer):
+                    if read_refusals:
+                        answer = refusal.code, consume(_whole_body(refusal))
+                if refusal.code in PERMANENT_STATUSES:
                     break
             except (OSError, HTTPException, ValueError):
-                status = None
+                answer = None, None
             else:
-                with response:
-                    try:
-                        return response.status, consume(_whole_body(response))
-                    except _BrokenTransfer:
-                        status = response.status
-        return status, None
+                answer = response.status, None
+                with response, suppress(_BrokenTransfer):
+                    return response.status, consume(_whole_body(response))
+        return answer
 
 
 class _BrokenTransfer(Exception):
@@ -107,7 +114,7 @@ def _whole_body(response) -> Iterator[bytes]:
     try:
         yield from chunks(response)
         # Reading in pieces ends quietly when the peer hangs up before the announced length.
-        if response.length:
+        if getattr(response, "length", None):
             raise IncompleteRead(b"", response.length)
     except (OSError, HTTPException) as error:
         raise _BrokenTransfer from error
@@ -127,20 +134,20 @@ class HttpHost(Host):
     max_transfers: int = MAX_TRANSFERS
     client: HttpClient = HttpClient()
 
-    def deliver(self, winners: DataFrame, root: str) -> DataFrame:
+    def deliver(self, winners: DataFrame, root: str) -> None:
         staged = deal_out(winners, "dest_path").withColumn("source_path", F.concat(F.lit("/"), "sha256"))
-        return copy_files(staged, self.staging, root, tidy_path("dest_path"))
+        copy_files(staged, self.staging, root, tidy_path("dest_path")).write.save(format="noop", mode="append")
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
         answers = self._request_all(requests, _LISTING_ANSWERS, self._get_listings)
-        return requests.join(answers, "listing_url", "left")
+        return salted_lookup(requests, decode_listings(answers), ["listing_url"], ["request_id"])
 
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
         get_files = partial(self._get_files, staging=qualified(downloads.sparkSession, self.staging))
         answers = self._request_all(downloads.where("has_usable_name"), _DOWNLOAD_ANSWERS, get_files)
         is_good = F.when(F.isnotnull("http_status"), F.isnotnull("sha256"))
         answers = answers.withColumns({"is_good": is_good, "blob_sha": F.lit(None).cast("string")})
-        return downloads.join(answers, "url", "left")
+        return salted_lookup(downloads, answers, ["url"], ["request_id", "pos"])
 
     def _request_all(self, rows: DataFrame, schema: pa.Schema, get_all: Callable) -> DataFrame:
         """Put each distinct web URL through ``get_all``. The first column of ``schema`` names the URLs."""
@@ -158,7 +165,8 @@ class HttpHost(Host):
     def _get_listings(self, urls: Iterator[str]) -> Iterator[tuple]:
         opener = self.client.build_opener()
         for url in urls:
-            yield url, *self.client.get(opener, url, lambda body: b"".join(body).decode("utf-8-sig", "replace"))
+            status, body = self.client.get(opener, url, b"".join, read_refusals=True)
+            yield url, status, None if body is None else body.decode("utf-8-sig", "replace")
 
     def _get_files(self, urls: Iterator[str], staging: str) -> Iterator[tuple]:
         opener = self.client.build_opener()

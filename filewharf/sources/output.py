@@ -1,9 +1,9 @@
 """The tables and reports that a job leaves in its output folder.
 
-Plain Parquet cannot replace or append atomically, so every write goes to a new subfolder (a
-commit) that counts only once its marker file exists. A job that dies midway leaves the table as
-it was, and a table can be rewritten from its own rows. Nothing is ever deleted here. A table
-takes one writer at a time.
+Plain Parquet cannot replace or append atomically, so every write goes to a new numbered subfolder
+(a commit) that counts only once the table's small head file includes it. A job that dies midway
+leaves the table as it was, a table can be rewritten from its own rows, and no write has to list the
+earlier ones. Nothing is ever deleted here. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,27 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from filewharf.session import fresh_folder
-from filewharf.sources.filesystem import child_names, open_filesystem, qualified, read_bytes, write_bytes
+from filewharf.sources.filesystem import child_names, exists, qualified, read_bytes, write_bytes
 
 logger = logging.getLogger(__name__)
 
 _COMMIT = "commit"
-_MARKER = "_COMPLETE"
 
 
-class _Commit(NamedTuple):
-    number: int
-    scope: str
-    portion: str
+class _Head(NamedTuple):
+    """The commits from ``first`` to ``last`` make up the table, but for those that a dying job ``abandoned``."""
 
-    @classmethod
-    def parse(cls, folder: str) -> _Commit:
-        number, scope, portion = folder.removeprefix(f"{_COMMIT}=").split("-", 2)
-        return cls(int(number), scope, portion)
+    first: int = 1
+    last: int = 0
+    abandoned: Sequence[int] = ()
+    schema: dict | None = None
 
-    @property
-    def folder(self) -> str:
-        return f"{_COMMIT}={self.number:010d}-{self.scope}-{self.portion}"
+    def includes(self, commit: int) -> bool:
+        return self.first <= commit <= self.last and commit not in self.abandoned
+
+    def commits(self) -> list[int]:
+        return list(filter(self.includes, range(self.first, self.last + 1)))
 
 
 class Table:
@@ -50,10 +50,9 @@ class Table:
         self.spark = spark
         self.uri = uri
         self.partition_by = partition_by
-        self._seen_complete: set[_Commit] = set()
 
     def exists(self) -> bool:
-        return bool(self._completed())
+        return exists(f"{self.uri}/_head")
 
     def read(self) -> DataFrame:
         return self._read(self._current()).drop(_COMMIT)
@@ -65,49 +64,49 @@ class Table:
         last step. Returns the rows as stored, which cuts their lineage.
         """
         if portion is None:
-            commit = self._commit(rows, "full")
-        else:
-            earlier = (done for done in self._completed() if (done.scope, done.portion) == ("part", portion))
-            commit = next(earlier, None) or self._commit(rows, "part", portion)
+            return self._read([self._commit(rows, replaces=True)]).drop(_COMMIT)
+        note = f"{self.uri}/_portions/{portion}"
+        commit = int(read_bytes(note)) if exists(note) else 0
+        if not self._head().includes(commit):
+            commit = self._commit(rows, note=note)
         return self._read([commit]).drop(_COMMIT)
 
     def portions(self) -> list[str]:
-        """The names of the portions that have been added."""
-        return [commit.portion for commit in self._completed() if commit.scope == "part"]
+        """The names of the portions that have been written."""
+        return [name for name in child_names(f"{self.uri}/_portions") if not name.startswith(".")]
 
     def obsolete_folders(self) -> list[str]:
         """The replaced and abandoned commits, which a retention policy may expire while no job runs."""
-        current = set(self._current())
-        return [f"{self.uri}/{commit.folder}" for commit in self._started() if commit not in current]
-
-    def _started(self) -> list[_Commit]:
-        return sorted(_Commit.parse(name) for name in child_names(self.uri) if name.startswith(f"{_COMMIT}="))
-
-    def _completed(self) -> list[_Commit]:
-        filesystem, path = open_filesystem(self.uri)
-        commits = self._started()
-        unchecked = [commit for commit in commits if commit not in self._seen_complete]
-        markers = filesystem.get_file_info([f"{path}/{commit.folder}/{_MARKER}" for commit in unchecked])
-        self._seen_complete.update(commit for commit, marker in zip(unchecked, markers) if marker.is_file)
-        return [commit for commit in commits if commit in self._seen_complete]
-
-    def _current(self) -> list[_Commit]:
-        commits = self._completed()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to the table {self.uri}")
-        return commits[max((i for i, commit in enumerate(commits) if commit.scope == "full"), default=0) :]
-
-    def _commit(self, rows: DataFrame, scope: str, portion: str = "rows") -> _Commit:
-        commit = _Commit(max((c.number for c in self._started()), default=0) + 1, scope, portion)
-        folder = f"{self.uri}/{commit.folder}"
-        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
-        write_bytes(f"{folder}/{_MARKER}", rows.schema.json().encode())
+        head = self._head()
+        obsolete = (self._folder(commit) for commit in range(1, head.last) if not head.includes(commit))
+        return list(filter(exists, obsolete))
+
+    def _folder(self, commit: int) -> str:
+        return f"{self.uri}/{_COMMIT}={commit:010d}"
+
+    def _head(self) -> _Head:
+        return _Head(**json.loads(read_bytes(f"{self.uri}/_head"))) if self.exists() else _Head()
+
+    def _current(self) -> list[int]:
+        if commits := self._head().commits():
+            return commits
+        raise FileNotFoundError(f"Nothing has been written to the table {self.uri}")
+
+    def _commit(self, rows: DataFrame, replaces: bool = False, note: str | None = None) -> int:
+        head = self._head()
+        commit = next(number for number in count(head.last + 1) if not exists(self._folder(number)))
+        rows.write.parquet(self._folder(commit), partitionBy=list(self.partition_by) or None)
+        if note:
+            write_bytes(note, str(commit).encode())
+        first, abandoned = (commit, []) if replaces else (head.first, [*head.abandoned, *range(head.last + 1, commit)])
+        head = _Head(first, commit, abandoned, rows.schema.jsonValue())
+        write_bytes(f"{self.uri}/_head", json.dumps(head._asdict()).encode())
         return commit
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self.uri}/{commit.folder}" for commit in commits]
-        schema = StructType.fromJson(json.loads(read_bytes(f"{folders[-1]}/{_MARKER}"))).add(_COMMIT, StringType())
-        return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*folders).select(schema.names)
+    def _read(self, commits: Sequence[int]) -> DataFrame:
+        schema = StructType.fromJson(self._head().schema).add(_COMMIT, StringType())
+        reader = self.spark.read.schema(schema).option("basePath", self.uri)
+        return reader.parquet(*map(self._folder, commits)).select(schema.names)
 
 
 class KeyedTable(Table):
@@ -135,11 +134,36 @@ class KeyedTable(Table):
         return latest.select(base.columns).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> None:
-        self._commit(rows, "part")
+        self._commit(rows)
         if len(self._current()) > self.compact_after:
             self.write(self.read())
 
 
+class DailyLog:
+    """Events in one folder per ``day``, so that reading some days costs the same however old the log is.
+
+    A repeated append adds its rows again. Readers tell copies by their keys, as they must for a
+    source that repeats rows anyway.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, schema: StructType):
+        self.spark = spark
+        self.uri = uri
+        self.schema = schema
+
+    def append(self, events: DataFrame) -> None:
+        events.hint("rebalance", "day").write.parquet(self.uri, mode="append", partitionBy="day")
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        folders = list(filter(exists, (f"{self.uri}/day={day}" for day in days)))
+        reader = self.spark.read.schema(self.schema)
+        return (reader.option("basePath", self.uri) if folders else reader).parquet(*folders).select(self.schema.names)
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The events of every ``day`` that occurs in ``rows``."""
+        return self.read(day for (day,) in rows.select("day").distinct().collect())
+
+
 class Output:
     """A job's output folder: ``out_dir``, or a new folder on shared storage."""
 
@@ -161,6 +185,9 @@ class Output:
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key)
 
+    def daily_log(self, name: str, schema: StructType) -> DailyLog:
+        return DailyLog(self.spark, self.path(name), schema)
+
     def report(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a few figures and keep them as ``{name}.json``."""
         text = json.dumps(figures, ensure_ascii=False)

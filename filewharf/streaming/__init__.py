@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each module offers a ``*_writer`` function, which takes streaming DataFrames and returns a writer
-that only lacks a trigger and ``start()``, and a ``stream_*`` job, which replays the stored input
-tables through that writer and returns what it stored.
+Each module offers a function that narrows an input stream to what it needs, a ``*_writer``, which
+takes that and only lacks a trigger and ``start()``, and a ``stream_*`` job, which runs the stored
+input tables through both and returns what they stored.
 """

@@ -1,7 +1,7 @@
 """Group download failures into incidents per repository, while loads run.
 
 A session window would drop what is later than its watermark, and would hold a burst's URLs in one
-state row. Here the failures are logged, and each micro-batch recounts only the bursts it touches.
+state row. Here failures are logged by day, and a micro-batch recounts only the bursts it touches.
 
 Time is cut into slots as long as the gap. All failures of a slot belong to one burst, so bursts
 are chained from slots, whose number depends on the calendar and not on how often a repository fails.
@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import ATTEMPT_KEY, is_good, repository
-from filewharf.functions.times import period_number, shifted
-from filewharf.operators.common import within_range_of
-from filewharf.session import materialize
-from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.functions.times import day_number, period_number, shifted
+from filewharf.operators.common import salted_lookup
+from filewharf.session import materialize, scratch_space
+from filewharf.sources.output import DailyLog, KeyedTable, Output
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
+
+GAP = timedelta(minutes=5)
 
 
 def bursts_table(output: Output) -> KeyedTable:
@@ -28,28 +30,34 @@ def bursts_table(output: Output) -> KeyedTable:
     return output.keyed_table("bursts", ["repo_slug", "first_at"])
 
 
-def bursts_writer(responses: DataFrame, output: Output, gap: timedelta = timedelta(minutes=5)) -> DataStreamWriter:
+def failures_of(responses: DataFrame) -> DataFrame:
+    """The failed attempts, with what the bursts need of them."""
+    return responses.where(~is_good()).select(
+        *ATTEMPT_KEY, repository().alias("repo_slug"), "started_at", day_number("started_at").alias("day")
+    )
+
+
+def bursts_writer(failures: DataFrame, output: Output, gap: timedelta = GAP) -> DataStreamWriter:
     """Keep the bursts current: runs of failures of one repository, each at most ``gap`` after the last."""
-    log, bursts = output.table("failures"), bursts_table(output)
+    log, bursts = output.daily_log("failures", failures.schema), bursts_table(output)
 
-    def absorb(batch: DataFrame, batch_no: int) -> None:
-        arrived = log.write(batch.distinct(), f"batch{batch_no}")
-        spans = arrived.groupBy("repo_slug", "slot").agg(
+    @scratch_space()
+    def absorb(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch)
+        log.append(arrived)
+        spans = arrived.groupBy("repo_slug", period_number("started_at", gap).alias("slot")).agg(
             F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"), F.lit(True).alias("is_new")
         )
         spans = spans.drop("slot")
         if bursts.exists():
-            known = bursts.read().where("n_failures > 0").withColumn("is_new", F.lit(False))
-            spans = spans.unionByName(known.select(spans.columns))
+            known = bursts.read().where("n_failures > 0").where(_within_reach_of(arrived, gap))
+            spans = spans.unionByName(known.withColumn("is_new", F.lit(False)).select(spans.columns))
         touched = materialize(_touched_spans(spans, gap))
         absorbed = touched.where("NOT is_new AND first_at > burst_start").selectExpr(
             "repo_slug", "first_at", "last_at", "0L AS n_failures", "0L AS n_urls"
         )
-        bursts.upsert(_recount(touched, log.read(), gap).unionByName(absorbed))
+        bursts.upsert(_recount(touched, log, gap).unionByName(absorbed))
 
-    failures = responses.where(~is_good()).select(
-        *ATTEMPT_KEY, repository().alias("repo_slug"), "started_at", period_number("started_at", gap).alias("slot")
-    )
     return failures.writeStream.foreachBatch(absorb).option("checkpointLocation", output.path("progress"))
 
 
@@ -57,16 +65,25 @@ def stream_failure_bursts(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    n_portions: int = DEFAULT_PORTIONS,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     min_failures: int = 3,
 ) -> DataFrame:
     """Follow the download log as a stream. Returns the bursts of at least ``min_failures``, open ones too."""
     output = Output(spark, out_dir)
-    replay = Replay(output, tables_dir, n_portions)
-    replay.run(bursts_writer(replay.stream("download_responses"), output))
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
+    replay.run(bursts_writer(replay.stream("download_responses", failures_of), output))
     return bursts_table(output).read().where(F.col("n_failures") >= min_failures)
 
 
+def _within_reach_of(failures: DataFrame, gap: timedelta) -> Column:
+    """A filter for the stored bursts near the time that ``failures`` span, which leaves older history unread."""
+    started = F.unix_micros("started_at")
+    span = failures.agg(F.min(started), F.max(started)).first()
+    first, last = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in span)
+    return (F.col("last_at") >= shifted(first, -gap)) & (F.col("first_at") <= shifted(last, gap))
+
+
 def _touched_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Chain the spans into bursts. Returns those of the bursts with a new span, each with its ``burst_start``."""
     in_time = Window.partitionBy("repo_slug").orderBy("first_at", "is_new")
@@ -81,12 +98,13 @@ def _touched_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _recount(touched: DataFrame, failures: DataFrame, gap: timedelta) -> DataFrame:
+def _recount(touched: DataFrame, log: DailyLog, gap: timedelta) -> DataFrame:
     covered = F.sequence(period_number("first_at", gap), period_number("last_at", gap))
     slots = touched.select("repo_slug", F.explode(covered).alias("slot"), F.col("burst_start").alias("first_at"))
+    days = touched.select(F.explode(F.sequence(day_number("first_at"), day_number("last_at"))).alias("day"))
+    failures = log.read_days_of(days).withColumn("slot", period_number("started_at", gap))
     return (
-        failures.where(within_range_of(slots, "slot"))
-        .join(slots.distinct(), ["repo_slug", "slot"])
+        salted_lookup(failures, slots.distinct(), ["repo_slug", "slot"], ATTEMPT_KEY, "inner")
         .groupBy("repo_slug", "first_at")
         .agg(
             F.max("started_at").alias("last_at"),

@@ -10,7 +10,7 @@ from filewharf.functions.paths import parent_folder
 from filewharf.functions.times import utc_day
 from filewharf.operators.csv_files import ORDER_LINES
 from filewharf.sources.output import Output, Table
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 
 def records_table(output: Output) -> Table:
@@ -18,6 +18,11 @@ def records_table(output: Output) -> Table:
     return output.table("order_records", partition_by=["status"])
 
 
+def csv_files_of(files: DataFrame) -> DataFrame:
+    """The files that lie in a csv folder."""
+    return files.where(parent_folder("path") == "csv").select("path", "modified_at", "content")
+
+
 def csv_records_writer(files: DataFrame, output: Output) -> DataStreamWriter:
     """Check each arriving file once. Its accepted and rejected records appear in one commit."""
     records = records_table(output)
@@ -25,17 +30,21 @@ def csv_records_writer(files: DataFrame, output: Output) -> DataStreamWriter:
     def append(batch: DataFrame, batch_no: int) -> None:
         records.write(batch, f"batch{batch_no}")
 
-    checked = ORDER_LINES.check(files.where(parent_folder("path") == "csv"), "path", "modified_at")
+    checked = ORDER_LINES.check(files, "path", "modified_at")
     return checked.writeStream.foreachBatch(append).option("checkpointLocation", output.path("progress"))
 
 
 def stream_load_csv(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_portions: int = DEFAULT_PORTIONS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Load the order files as a stream. Returns control totals of what was written, per day of arrival."""
     output = Output(spark, out_dir)
-    replay = Replay(output, tables_dir, n_portions)
-    replay.run(csv_records_writer(replay.stream("volume_files"), output))
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
+    replay.run(csv_records_writer(replay.stream("volume_files", csv_files_of), output))
 
     written = records_table(output).read().where("status != 'refused'")
     return written.groupBy(utc_day("modified_at").alias("day")).agg(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.operators.splits import FORMAT_OPTIONS, SPLITS, read_splits, split_of
 from filewharf.sources.output import Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 
 def split_writer(examples: DataFrame, key: str, split: str, output: Output) -> DataStreamWriter:
@@ -22,11 +22,15 @@ def split_writer(examples: DataFrame, key: str, split: str, output: Output) -> D
 
 
 def stream_export_splits(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_portions: int = DEFAULT_PORTIONS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Split the labelled texts as a stream. Returns each example as read back, with the size of its body."""
     output = Output(spark, out_dir)
-    replay = Replay(output, tables_dir, n_portions)
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
     examples = replay.stream("text_examples")
     replay.run(*(split_writer(examples, "doc_key", split, output) for split in SPLITS))
     exported = read_splits(spark, output.uri, examples.schema)

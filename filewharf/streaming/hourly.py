@@ -1,4 +1,8 @@
-"""Attempts, failures, throttling and bytes per hour, while loads run."""
+"""Attempts, failures, throttling and bytes per hour, while loads run.
+
+A watermark would drop what is later than it, and without one the state would grow for ever. Here
+the attempts are logged by day, and each micro-batch recounts only the hours it touches.
+"""
 
 from __future__ import annotations
 
@@ -7,64 +11,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import ATTEMPT_KEY, THROTTLED_STATUS, good_bytes, is_good
-from filewharf.functions.times import utc_hour
+from filewharf.functions.times import day_number, utc_hour
+from filewharf.operators.common import broadcast_if_few
+from filewharf.session import materialize, scratch_space
 from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 
 def hourly_table(output: Output) -> KeyedTable:
     return output.keyed_table("hourly_downloads", ["hour_start"])
 
 
-def hourly_writer(responses: DataFrame, output: Output, max_disorder: str | None = None) -> DataStreamWriter:
-    """Count each attempt once, in the hour it started however late it comes, and upsert the changed hours.
-
-    By default every attempt is remembered, to tell copies. If the source delivers in ``logged_at``
-    order, give or take ``max_disorder``, older ones are forgotten: a copy bears the ``logged_at``
-    of its original, so a row from before that bound has been counted already.
-    """
-    attempts = responses.select(
+def attempts_of(responses: DataFrame) -> DataFrame:
+    """What the hourly counts need of each response."""
+    return responses.select(
         *ATTEMPT_KEY,
-        "logged_at",
         "http_status",
         utc_hour("started_at").alias("hour_start"),
         is_good().alias("is_good"),
         good_bytes().alias("bytes_ok"),
+        day_number("started_at").alias("day"),
     )
-    if max_disorder:
-        attempts = attempts.withWatermark("logged_at", max_disorder)
-    attempts = attempts.dropDuplicates([*ATTEMPT_KEY, "logged_at"])
-    hours = attempts.groupBy("hour_start").agg(
-        F.count("*").alias("n_attempts"),
-        F.count_if(F.col("attempt") > 1).alias("n_retries"),
-        F.count_if(~F.col("is_good")).alias("n_failed"),
-        F.count_if(F.col("http_status") == THROTTLED_STATUS).alias("n_throttled"),
-        F.sum("bytes_ok").alias("bytes_ok"),
-    )
-    table = hourly_table(output)
-    writer = hours.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return writer.option("checkpointLocation", output.path("progress"))
+
+
+def hourly_writer(attempts: DataFrame, output: Output) -> DataStreamWriter:
+    """Count each attempt once, in the hour it started however late it comes, and upsert the changed hours."""
+    log, table = output.daily_log("attempts", attempts.schema), hourly_table(output)
+
+    @scratch_space()
+    def recount(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch)
+        log.append(arrived)
+        hours = broadcast_if_few(arrived.select("day", "hour_start").distinct())
+        touched = log.read_days_of(hours).join(hours, ["day", "hour_start"], "left_semi").distinct()
+        counts = touched.groupBy("hour_start").agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(F.col("attempt") > 1).alias("n_retries"),
+            F.count_if(~F.col("is_good")).alias("n_failed"),
+            F.count_if(F.col("http_status") == THROTTLED_STATUS).alias("n_throttled"),
+            F.sum("bytes_ok").alias("bytes_ok"),
+        )
+        table.upsert(counts)
+
+    return attempts.writeStream.foreachBatch(recount).option("checkpointLocation", output.path("progress"))
 
 
 def stream_hourly_downloads(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
-    n_portions: int = DEFAULT_PORTIONS,
-    state_partitions: int = 0,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Monitor the download log as a stream with late and repeated rows. Returns the hourly table.
-
-    Every micro-batch visits all ``state_partitions``, which the first run fixes; 0 means one per core.
-    """
+    """Monitor the download log as a stream with late and repeated rows. Returns the hourly table."""
     output = Output(spark, out_dir)
-    replay = Replay(output, tables_dir, n_portions)
-    # Only a backfill is known to deliver in order of logging.
-    writer = hourly_writer(replay.stream("download_responses"), output, "1 hour" if n_portions else None)
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
-        # No row waits for the watermark, so a micro-batch without data would have nothing to store.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    replay.run(writer, settings=settings)
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
+    replay.run(hourly_writer(replay.stream("download_responses", attempts_of), output))
     return hourly_table(output).read()

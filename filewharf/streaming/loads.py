@@ -11,7 +11,7 @@ from filewharf.operators.loader import Loader
 from filewharf.plans.ingest import STORED_FILE_COLUMNS
 from filewharf.sources.host import Host, RecordedHost
 from filewharf.sources.output import Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 
 def ingest_writer(requests: DataFrame, host: Host, loader: Loader) -> DataStreamWriter:
@@ -32,11 +32,12 @@ def stream_ingest_files(
     tables_dir: str,
     out_dir: str | None = None,
     root: str | None = None,
-    n_portions: int = DEFAULT_PORTIONS,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Load the requests as a stream. Returns each stored file, and how often its path was downloaded."""
     loader = Loader(Output(spark, out_dir), root)
-    replay = Replay(loader.output, tables_dir, n_portions)
+    replay = Replay(loader.output, tables_dir, n_portions, bytes_per_batch)
     replay.run(ingest_writer(replay.stream("load_requests"), RecordedHost.from_tables(spark, tables_dir), loader))
 
     succeeded, _ = split_failures(loader.downloads.read())

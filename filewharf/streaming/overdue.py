@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.responses import is_good
-from filewharf.functions.times import shifted
+from filewharf.functions.times import day_number, shifted
 from filewharf.operators.common import lookup, within_range_of
 from filewharf.operators.listings import LISTING_KEY, decode_listings, explode_entries, filter_downloadable, listing_url
+from filewharf.session import materialize, scratch_space
 from filewharf.sources.host import DEFAULT_API_URL
 from filewharf.sources.output import KeyedTable, Output
 from filewharf.sources.tables import read_table
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 _LISTED_COLUMNS = [*LISTING_KEY, "url", "received_at", "due_at"]
 
@@ -30,50 +31,60 @@ def overdue_table(output: Output) -> KeyedTable:
     return output.keyed_table("overdue", [*LISTING_KEY, "url"])
 
 
-def overdue_writer(
-    listings: DataFrame,
-    responses: DataFrame,
-    requested: DataFrame,
-    output: Output,
-    deadline: timedelta = timedelta(minutes=10),
-) -> DataStreamWriter:
+def listed_files(listings: DataFrame, deadline: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """The files that listing responses name, each ``due_at`` a ``deadline`` after it was listed."""
+    files, _ = filter_downloadable(explode_entries(decode_listings(listings), *LISTING_KEY, "received_at"))
+    files = files.withColumns({"url": files.download_url, "due_at": shifted("received_at", deadline)})
+    return files.select(_LISTED_COLUMNS)
+
+
+def deliveries_of(responses: DataFrame) -> DataFrame:
+    """When each good attempt started."""
+    return responses.where(is_good()).select("batch_id", "url", "started_at", day_number("started_at").alias("day"))
+
+
+def overdue_writer(files: DataFrame, deliveries: DataFrame, requested: DataFrame, output: Output) -> DataStreamWriter:
     """Match the two streams. ``requested`` is static and holds the keys of the listings that count."""
-    log, overdue = output.table("events", partition_by=["event"]), overdue_table(output)
+    log, overdue = output.daily_log("deliveries", deliveries.schema), overdue_table(output)
 
-    def match(batch: DataFrame, batch_no: int) -> None:
-        arrived = log.write(batch.distinct(), f"batch{batch_no}")
+    @scratch_space()
+    def match(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch.distinct())
+        delivered = arrived.where("started_at IS NOT NULL").select(deliveries.columns)
+        log.append(delivered)
         in_these_runs = within_range_of(arrived, "batch_id")
         wanted = requested.where(in_these_runs).select(LISTING_KEY).distinct()
-        listed = lookup(arrived.where("event = 'listed'"), wanted, LISTING_KEY, "left_semi").select(_LISTED_COLUMNS)
-        missing = _join_deliveries(listed, log.read().where(in_these_runs), "left_anti")
+        listed = lookup(arrived.where("due_at IS NOT NULL"), wanted, LISTING_KEY, "left_semi").select(_LISTED_COLUMNS)
+        days = arrived.select(F.explode(F.sequence(day_number("received_at"), day_number("due_at"))).alias("day"))
+        missing = _join_deliveries(listed, log.read_days_of(days).where(in_these_runs), "left_anti")
         changes = missing.withColumn("is_overdue", F.lit(True))
         if overdue.exists():
             flagged = overdue.read().where(in_these_runs).where("is_overdue")
-            cleared = _join_deliveries(flagged, arrived, "left_semi").withColumn("is_overdue", F.lit(False))
+            cleared = _join_deliveries(flagged, delivered, "left_semi").withColumn("is_overdue", F.lit(False))
             changes = changes.unionByName(cleared)
         overdue.upsert(changes)
 
-    files, _ = filter_downloadable(explode_entries(decode_listings(listings), *LISTING_KEY, "received_at"))
-    files = files.withColumns({"url": files.download_url, "due_at": shifted("received_at", deadline)})
-    files = files.select(*_LISTED_COLUMNS, F.lit("listed").alias("event"))
-    deliveries = responses.where(is_good()).select("batch_id", "url", "started_at", F.lit("delivered").alias("event"))
     events = files.unionByName(deliveries, allowMissingColumns=True)
     return events.writeStream.foreachBatch(match).option("checkpointLocation", output.path("progress"))
 
 
 def stream_overdue_downloads(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_portions: int = DEFAULT_PORTIONS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Match the listing stream with the download stream. Returns the files that missed their ten minutes."""
     output = Output(spark, out_dir)
     requested = read_table(spark, tables_dir, "load_requests").withColumn("listing_url", listing_url(DEFAULT_API_URL))
-    replay = Replay(output, tables_dir, n_portions)
-    listings, responses = replay.stream("listing_responses"), replay.stream("download_responses")
-    replay.run(overdue_writer(listings, responses, requested, output))
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
+    files = replay.stream("listing_responses", listed_files)
+    replay.run(overdue_writer(files, replay.stream("download_responses", deliveries_of), requested, output))
     return overdue_table(output).read().where("is_overdue").select(*LISTING_KEY, "url", "due_at")
 
 
-def _join_deliveries(listed: DataFrame, events: DataFrame, how: str) -> DataFrame:
-    deliveries = events.where("event = 'delivered'").selectExpr("batch_id AS run", "url AS delivered_url", "started_at")
+def _join_deliveries(listed: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    deliveries = deliveries.selectExpr("batch_id AS run", "url AS delivered_url", "started_at")
     on_time = F.expr("batch_id = run AND url = delivered_url AND started_at BETWEEN received_at AND due_at")
     return listed.join(deliveries, on_time, how)

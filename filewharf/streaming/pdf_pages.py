@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filewharf.functions.content import PDF_START, starts_with
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import greatest_per_key
+from filewharf.operators.common import broadcast_if_few, greatest_per_key, without_copies
 from filewharf.operators.pdfs import page_rows, read_pdfs
+from filewharf.session import materialize, scratch_space
 from filewharf.sources.output import KeyedTable, Output
-from filewharf.streaming.replay import DEFAULT_PORTIONS, Replay
+from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 _VERSION = ["batch_id", "attempt"]
 
@@ -20,30 +21,42 @@ def pages_table(output: Output) -> KeyedTable:
     return output.keyed_table("pdf_pages", ["url"])
 
 
-def pdf_pages_writer(responses: DataFrame, output: Output) -> DataStreamWriter:
+def pdfs_of(responses: DataFrame) -> DataFrame:
+    """The good responses that hold a PDF."""
+    return responses.where(is_good() & starts_with("content", PDF_START)).select("url", *_VERSION, "content")
+
+
+def pdf_pages_writer(pdfs: DataFrame, output: Output) -> DataStreamWriter:
     """Replace all pages of a URL together whenever a later version of it arrives.
 
-    Versions are compared before any file is parsed, so copies and late, older versions cost little.
+    Versions are chosen from their numbers alone. Only the chosen files are parsed, within the scan.
     """
-    pages = pages_table(output)
+    pages, key = pages_table(output), ["url", *_VERSION]
 
+    @scratch_space()
     def replace_pages(batch: DataFrame, _: int) -> None:
-        newest = greatest_per_key(batch, ["url"], _VERSION)
+        newest = greatest_per_key(batch.select(key), ["url"], _VERSION)
         if pages.exists():
             stored = pages.read().where("page_no <= 1").select("url", F.struct(*_VERSION).alias("stored"))
             is_newer = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
             newest = newest.join(stored, "url", "left").where(is_newer)
-        pages.upsert(page_rows(read_pdfs(newest), "url", *_VERSION))
+        newest = materialize(newest.select(key))
+        wanted = broadcast_if_few(newest.select(F.xxhash64(*key).alias("wanted")))
+        parsed = materialize(read_pdfs(batch.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")))
+        pages.upsert(page_rows(without_copies(parsed, key).join(newest, key, "left_semi"), *key))
 
-    pdfs = responses.where(is_good() & starts_with("content", PDF_START)).select("url", *_VERSION, "content")
     return pdfs.writeStream.foreachBatch(replace_pages).option("checkpointLocation", output.path("progress"))
 
 
 def stream_pdf_pages(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_portions: int = DEFAULT_PORTIONS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    n_portions: int = 0,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Extract PDFs from the download stream. Returns the pages of each URL's latest version."""
     output = Output(spark, out_dir)
-    replay = Replay(output, tables_dir, n_portions)
-    replay.run(pdf_pages_writer(replay.stream("download_responses"), output))
+    replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
+    replay.run(pdf_pages_writer(replay.stream("download_responses", pdfs_of), output))
     return pages_table(output).read().select("url", "page_no", "batch_id", "text", "error")

@@ -1,18 +1,18 @@
-"""Feed the input tables to streaming writers: as a backfill in portions, or as they grow."""
+"""Feed the input tables to streaming writers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filewharf.session import changed_settings
 from filewharf.sources.output import Output
 from filewharf.sources.tables import SCHEMAS, read_table
 
-DEFAULT_PORTIONS = 3
+BYTES_PER_BATCH = 8 << 30
+PORTIONS_OF_ONE_FILE = 3
 
 # The column that tells when a row of each table arrived.
 ARRIVAL_TIMES = {
@@ -24,21 +24,17 @@ ARRIVAL_TIMES = {
 }
 
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``folder`` as a stream, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in ``folder`` as a stream of bounded micro-batches, with the schema of ``table``."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
-def run_available(spark: SparkSession, *writers: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
-    """Start the writers from their checkpoints, let them take in all that has landed, and stop them.
-
-    A query copies the session as it starts, so ``settings`` need only hold for that moment.
-    """
+def run_available(*writers: DataStreamWriter) -> None:
+    """Start the writers from their checkpoints, let them take in all that has landed, and stop them."""
     queries = []
     try:
-        with changed_settings(spark, settings or {}):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -49,38 +45,45 @@ def run_available(spark: SparkSession, *writers: DataStreamWriter, settings: Map
 class Replay:
     """Turns the tables in ``tables_dir`` into streams and runs writers over them.
 
-    A backfill copies each table to a landing folder in ``n_portions`` equal stretches of arrival
-    time, and restarts the writers after each. With ``n_portions=0`` nothing is copied: every run
-    takes the files that have been added to the tables' own folders since the last.
+    A table that is a folder is read in place: every run takes the files added since the last. A
+    table that is one file cannot arrive bit by bit, so what a writer needs of it is landed in three
+    equal stretches of arrival time, with a restart after each. ``n_portions`` asks for such a
+    backfill whatever the table is.
     """
 
-    def __init__(self, output: Output, tables_dir: str, n_portions: int):
+    def __init__(self, output: Output, tables_dir: str, n_portions: int = 0, bytes_per_batch: int = BYTES_PER_BATCH):
         self.output = output
         self.tables_dir = tables_dir
         self.n_portions = n_portions
+        self.bytes_per_batch = bytes_per_batch
         self._backfills: list[_Backfill] = []
 
-    def stream(self, table: str) -> DataFrame:
-        if not self.n_portions:
-            return read_stream(self.output.spark, f"{self.tables_dir}/{table}.parquet", table)
-        self._backfills.append(_Backfill(self.output, self.tables_dir, table, self.n_portions))
-        return read_stream(self.output.spark, f"{self._backfills[-1].landing.uri}/*", table)
-
-    def run(self, *writers: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
-        for portion_no in range(self.n_portions or 1):
+    def stream(self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """What ``narrow``, which must work row by row, makes of the table."""
+        spark, rows = self.output.spark, read_table(self.output.spark, self.tables_dir, table)
+        is_one_file = [name.rpartition("/")[2] for name in rows.inputFiles()] == [f"{table}.parquet"]
+        if not (self.n_portions or is_one_file):
+            return narrow(read_stream(spark, f"{self.tables_dir}/{table}.parquet", table, self.bytes_per_batch))
+        self._backfills.append(_Backfill(self.output, table, rows, narrow, self.n_portions or PORTIONS_OF_ONE_FILE))
+        return spark.readStream.schema(narrow(rows).schema).parquet(f"{self._backfills[-1].landing.uri}/commit=*")
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        for portion_no in range(max((backfill.n_portions for backfill in self._backfills), default=1)):
             for backfill in self._backfills:
                 backfill.land(portion_no)
-            run_available(self.output.spark, *writers, settings=settings)
+            run_available(*writers)
 
 
 class _Backfill:
-    def __init__(self, output: Output, tables_dir: str, table: str, n_portions: int):
-        self.rows = read_table(output.spark, tables_dir, table)
+    def __init__(
+        self, output: Output, table: str, rows: DataFrame, narrow: Callable[[DataFrame], DataFrame], n_portions: int
+    ):
+        self.rows, self.narrow, self.n_portions = rows, narrow, n_portions
         self.arrival = F.col(ARRIVAL_TIMES[table])
         self.landing = output.table(f"landing/{table}")
 
         instants = F.unix_micros(self.arrival)
-        first, end, n_rows = self.rows.agg(F.min(instants), F.max(instants) + 1, F.count("*")).fillna(0).first()
+        first, end, n_rows = rows.agg(F.min(instants), F.max(instants) + 1, F.count("*")).fillna(0).first()
         self.cuts = [first + (end - first) * n // n_portions for n in range(n_portions + 1)]
         self.label = f"of{n_portions}-{n_rows}rows"
         if not all(portion.endswith(self.label) for portion in self.landing.portions()):
@@ -90,4 +93,4 @@ class _Backfill:
         """Deliver one portion, unless an earlier run has."""
         start, end = (F.timestamp_micros(F.lit(cut)) for cut in self.cuts[portion_no : portion_no + 2])
         portion = self.rows.where((self.arrival >= start) & (self.arrival < end))
-        self.landing.write(portion, f"{portion_no + 1}{self.label}")
+        self.landing.write(self.narrow(portion), f"{portion_no + 1}{self.label}")

@@ -35,7 +35,7 @@ def read_csv(content):
     try:
         text = content.decode()
     except UnicodeDecodeError:
-        text = content.decode("cp932", "replace")
+        text = content.decode("cp932", "replace").translate(dict.fromkeys([0x80, *range(0xF8F0, 0xF8F4)], 0xFFFD))
     header, body, *_ = [*re.split("\r?\n", text, maxsplit=1), ""]
     records, fields, state, is_blank = [], [""], "start", True
     for position, character in enumerate(body):

@@ -12,8 +12,13 @@ def test_keyword_arguments_become_options():
     assert arguments.arrived_since == datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
+def test_a_folder_is_named_by_four_arguments():
+    arguments = cli.build_parser().parse_args(["load_folder", "/v/pdf", "team", "data", "/a", "--root", "storage"])
+    assert (arguments.destination, arguments.owner, arguments.repo, arguments.path) == ("/v/pdf", "team", "data", "/a")
+
+
 def test_the_help_names_every_job():
-    assert all(job.__name__ in cli.build_parser().format_help() for job in cli.JOBS)
+    assert all(job.__name__ in cli.build_parser().format_help() for job in cli.COMMANDS)
 
 
 def test_a_job_runs_and_saves_its_result(spark, awkward_tables, tmp_path, monkeypatch):

@@ -5,6 +5,7 @@ from decimal import Decimal
 from filewharf.functions.values import INT, TEXT
 from filewharf.operators.csv_files import CsvLayout, accepted_records, quarantined
 from filewharf.plans.csv_tables import csv_rejects, infer_csv_schemas, load_csv, merge_csv_rows
+from filewharf.plans.csv_upload import upload_csv_tables
 from filewharf.sources.output import Output
 from filewharf.streaming.csv_records import stream_load_csv
 from tests.support import brute_force
@@ -92,3 +93,41 @@ def test_any_layout_and_very_long_fields_and_records_are_read_whole(spark):
     checked = CsvLayout({"id": INT, "note": TEXT}).check(spark.createDataFrame([(content.encode(),)], "content BINARY"))
     assert rows_of(accepted_records(checked)) == [(1, 1, note)]
     assert rows_of(quarantined(checked).select("record_no", "reason")) == [(2, "shape")]
+
+
+def test_bytes_that_windows_31j_leaves_undefined_become_replacement_characters(spark, make_tables):
+    content = f"{ORDER_HEADER}\n1,1,品".encode("cp932") + b"\x80\xa0\xfd\xfe\xff,,,,"
+    assert_rows(load_csv(spark, make_tables(volume_files=[stored("csv/a", content)])).select("product"), [("品" + "\ufffd" * 5,)])
+
+
+def test_uploaded_tables_hold_every_fitting_record_once(spark, tables, tmp_path):
+    types = {(row.header, row.column_no): row.inferred_type for row in infer_csv_schemas(spark, tables).collect()}
+    parsers = {"bigint": brute_force.integer, "decimal": brute_force.money, "date": brute_force.day, "string": str}
+    other_formats = (b"%pdf-", b"\x89png", b"\xff\xd8\xff", b"<!doctype html", b"<html")
+    expected, n_rejected = [], 0
+    for file in files_in(tables, "csv"):
+        header, records = brute_force.read_csv(file["content"])
+        if not header or not file["path"].lower().endswith(".csv") or file["content"].lower().startswith(other_formats):
+            continue
+        columns = [(number, name, types[header, number]) for number, name in enumerate(header.split(","), 1)]
+        for record_no, (fields, is_closed) in enumerate(records, 1):
+            values = [parsers[column[2]](text) if text else None for column, text in zip(columns, fields)]
+            if not is_closed or len(fields) != len(columns) or values.count(None) != fields.count(""):
+                n_rejected += 1
+                continue
+            for column, value in zip(columns, values):
+                expected.append((file["path"], record_no, *column, *(value if t == column[2] else None for t in parsers)))
+    assert_rows(upload_csv_tables(spark, tables, tmp_path), expected)
+    assert Output(spark, tmp_path).table("records").read().where("raw IS NOT NULL").count() == n_rejected
+
+
+def test_odd_headers_keep_all_columns_and_a_second_upload_adds_nothing(spark, make_tables, tmp_path):
+    contents = ["a,a,,品,path\n1,x,,2.5,2024-02-29", "A,a,,品,path\nx,1,,,", "only a header", "<html>\nx"]
+    tables = make_tables(volume_files=[stored(f"csv/{n}.CSV", content.encode()) for n, content in enumerate(contents)])
+    for _ in range(2):
+        cells = upload_csv_tables(spark, tables, tmp_path, schema="sheets", catalog="office")
+        assert cells.count() == 10
+    assert len(spark.catalog.listTables("office__sheets")) == 3
+    columns = Output(spark, tmp_path).table("uploaded_columns").read().where("header LIKE 'a,%'").orderBy("column_no").collect()
+    uploaded = spark.table(f"office__sheets.{columns[0].table_name}").select([column.stored_name for column in columns])
+    assert_rows(uploaded, [(1, "x", None, Decimal("2.5"), date(2024, 2, 29))])

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from filewharf.operators.loader import Loader
-from filewharf.plans.ingest import ingest_from_live_host
+from filewharf.plans.ingest import ingest_from_live_host, load_folder
 from filewharf.sources.http_host import HttpClient, web_opener
 from filewharf.sources.output import Output
 from tests.support.compare import assert_rows, files_below
@@ -74,7 +74,8 @@ def test_retries_refusals_broken_transfers_and_local_urls(spark, make_tables, tm
         file_entry(name) for name in ("large", "large", "empty", "a bあ", "flaky", "moved", "gone", "cut", "lure")
     ]
     answers = {file_url(name): wires for name, wires in files.items()}
-    answers |= listing_of([*entries, {"download_url": private.as_uri()}]) | {folder_url("/b"): [wire(b"{}", 403)]}
+    answers |= listing_of([*entries, {"download_url": private.as_uri()}])
+    answers |= {folder_url("/b"): [wire(b'{"message": "wait"}', 403)]}
 
     tables = make_tables(load_requests=[request(1, 1, "/a"), request(2, 2, "a"), request(3, 2, "b")])
     ingest_from_live_host(
@@ -87,7 +88,8 @@ def test_retries_refusals_broken_transfers_and_local_urls(spark, make_tables, tm
     assert asked == {url: len(wires) for url, wires in answers.items()}
 
     loader = Loader(Output(spark, tmp_path / "out"))
-    assert_rows(loader.bad_listings.read().select("request_id", "http_status"), [(3, 403)])
+    refused = loader.bad_listings.read().select("request_id", "http_status", "outcome", "body")
+    assert_rows(refused, [(3, 403, "not_array", '{"message": "wait"}')])
     assert_rows(
         loader.downloads.read().where("status = 'failed' AND request_id = 1").select("pos", "reason", "http_status"),
         [(6, "http_error", 404), (7, "transfer_error", 200), (8, "transfer_error", 302), (9, "no_response", None)],
@@ -123,3 +125,11 @@ def test_a_storage_error_is_not_blamed_on_the_host(tmp_path):
     client = scripted_client({file_url("a"): [wire(b"x")]}, tmp_path / "log")
     with pytest.raises(OSError, match="No space left"):
         client.get(client.build_opener(), file_url("a"), fill_disk)
+
+
+def test_one_folder_is_loaded_in_one_call_and_a_later_call_replaces_its_files(spark, tmp_path):
+    for content, entries in (b"first", [1, file_entry("f")]), (b"second", [file_entry("f")]):
+        client = scripted_client({file_url("f"): [wire(content)]} | listing_of(entries), tmp_path / "log")
+        receipts = load_folder(spark, f"{VOLUME}/csv/", "team", "data", "a", tmp_path, client=client)
+        assert_rows(receipts.select("dest_path", "length"), [(f"{VOLUME}/csv/f", len(content))])
+        assert files_below(tmp_path / "storage") == {f"{VOLUME}/csv/f": content}

@@ -2,6 +2,7 @@ import random
 import re
 from urllib.parse import unquote_to_bytes
 
+import pytest
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import decoded_name
@@ -28,10 +29,11 @@ def test_only_one_complete_array_is_a_listing(spark):
     assert_rows(found, [(number, outcome) for number, (_, outcome) in enumerate(cases)])
 
 
-def test_odd_elements_do_not_affect_their_neighbours(spark):
+@pytest.mark.parametrize("repeated_key", ["", '"download_url": 1, '], ids=["parsed by the JVM", "parsed again"])
+def test_odd_elements_do_not_affect_their_neighbours(spark, repeated_key):
     cases = {
         r'{"name": "\u3042\/", "download_url": "u", "size": 5}': ("あ/", "u", 5, None),
-        '{"download_url": 1, "download_url": "", "size": -9223372036854775808}': (None, "", -(2**63), None),
+        '{%s"download_url": "", "size": -9223372036854775808}' % repeated_key: (None, "", -(2**63), None),
         '{"name": 7, "download_url": null, "size": 5.0}': (None, None, None, "no_url"),
         '{"name": ["a"], "download_url": {"a": "u"}, "size": "5"}': (None, None, None, "no_url"),
         '{"name": "a", "Download_URL": "u", "size": 9223372036854775808}': ("a", None, None, "no_key"),
@@ -45,6 +47,15 @@ def test_odd_elements_do_not_affect_their_neighbours(spark):
     assert [part.count() for part in filter_downloadable(entries)] == [2, 6]
 
 
+def test_an_element_beyond_the_limits_of_the_jvm_parser_costs_no_entry(spark):
+    extremes = ["9" * 5_000, "[" * 50_000 + "]" * 50_000, '{"%s": 1}' % ("k" * 60_000), '"%s"' % ("s" * 21_000_000)]
+    bodies = ['[{"download_url": "a", "size": %s}, {"download_url": "b]\\""}]' % value for value in extremes]
+    listings = decoded(spark, [*bodies, bodies[1].replace("[]", "[,]")])
+    found = listings.selectExpr("number", "outcome", "array_join(entries.download_url, ' ')")
+    assert_rows(found, [*((number, "ok", 'a b]"') for number in range(4)), (4, "not_json", None)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_raw_and_decoded_names(spark, make_tables):
     cases = {
         "a%20b+c.pdf?t=1": ("a%20b+c.pdf?t=1", "a b+c.pdf", True),

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from filewharf.plans import csv_tables, images, ingest_steps, pdf_tables, transfers, volumes
-from filewharf.session import changed_settings
+from filewharf.session import materialize
+from filewharf.sources.host import RecordedHost
+from tests.support.settings import changed_settings
 
 
 @pytest.fixture
@@ -69,3 +71,22 @@ def test_a_fetch_parses_each_listing_once_and_computes_only_the_checksums_it_nee
     assert text.count("parseJson") == 1
     assert "EqualTo(attempt,1)" in text
     assert "sha2(" not in text and "sha1(" not in text
+
+
+def test_listing_bodies_cross_one_shuffle(plan_of):
+    assert sum("body#" in shuffle for shuffle in details(plan_of(ingest_steps.split_failures), "Exchange")) <= 1
+
+
+def test_only_winning_bytes_are_shuffled_however_many_win(plan_of, monkeypatch):
+    monkeypatch.setattr("filewharf.sources.host.FILES_PER_DELIVERY", 100)
+    monkeypatch.setattr("filewharf.sources.host.MAX_RESHUFFLED_BYTES", 0)
+
+    def first_delivery(spark, tables):
+        with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+            winners = materialize(ingest_steps.latest_by_path(spark, tables))
+            return next(RecordedHost.from_tables(spark, tables).deliveries(winners))
+
+    plan = plan_of(first_delivery)
+    assert sum("content#" in shuffle for shuffle in details(plan, "Exchange")) == 1
+    assert any("LeftSemi" in join for join in details(plan, "BroadcastHashJoin"))
+    assert not any("Aggregate" in name for name, _ in plan)

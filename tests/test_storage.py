@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from filewharf.operators.splits import read_splits, split_of, write_splits
 from filewharf.plans.datasets import export_splits
+from filewharf.plans.volumes import save_table
 from filewharf.plans.workspaces import setup_document_volumes
-from filewharf.session import shared_folder
+from filewharf.session import materialize, scratch_space, shared_folder
 from filewharf.sources import catalog
 from filewharf.sources.files import list_files, read_files, write_files
-from filewharf.sources.filesystem import children, map_files, write_atomically
+from filewharf.sources.filesystem import children, exists, map_files, write_atomically
 from filewharf.sources.output import KeyedTable, Output
 from tests.support.compare import assert_rows, files_below
 from tests.support.tables import T0
@@ -37,6 +38,21 @@ def test_files_come_back_unchanged_whatever_their_names(spark, tmp_path, entries
     assert_rows(read, contents.items())
 
 
+def test_a_small_tree_is_listed_by_several_tasks(spark, tmp_path):
+    for number in range(2 * spark.sparkContext.defaultParallelism + 20):
+        (tmp_path / f"Volumes/{number}/pdf").mkdir(parents=True)
+        (tmp_path / f"Volumes/{number}/pdf/file").touch()
+    assert list_files(spark, tmp_path).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_scratch_space_frees_only_what_was_made_within_it(spark):
+    outer = materialize(spark.range(1))
+    with scratch_space():
+        inner = materialize(outer).inputFiles()
+        assert all(map(exists, inner))
+    assert not any(map(exists, inner)) and outer.count() == 1
+
+
 def test_the_file_helpers_work_on_a_filesystem_that_is_not_mounted(tmp_path):
     store, names = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), [f"file{n}" for n in range(40)]
     store.create_dir("a/b")
@@ -121,6 +137,14 @@ def test_setup_creates_what_is_absent_and_nothing_for_a_rejected_workspace(spark
     assert files_below(volume) == {"/pdf/draft": b"mine"}
     assert spark.table("lab__papers.numbers").count() == 3
 
+    save_table(spark, tables, schema="Papers", catalog="lab")
+    assert (root / "Tables/lab/Papers/files").is_dir()
+
+
+def test_no_two_workspaces_share_a_schema(spark):
+    names = ["a", "b", "a_", "_b", "a__b", "b__a", "_", "__", "spark_catalog"]
+    assert len({catalog.workspace_schema(spark, one, other) for one in names for other in names}) == len(names) ** 2
+
 
 def test_an_export_replaces_the_earlier_one_and_keeps_an_empty_folder(spark, awkward_tables, make_tables, tmp_path):
     export_splits(spark, awkward_tables, tmp_path)
