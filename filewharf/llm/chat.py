@@ -18,13 +18,9 @@ from itertools import count, groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from filewharf.llm.task_files import rows_of
+from filewharf.llm.tasks import Batches, in_chunks, map_partitions, rows_of
 from filewharf.llm.tokenizing import Encoder, share_encoder
-from filewharf.operators.common import in_batches
-from filewharf.session import ship_package
 
 PART = "type STRING, text STRING, uri STRING, width INT, height INT, duration_ms BIGINT, n_pages INT"
 SEGMENTS = """
@@ -47,7 +43,6 @@ _NEEDS_ESCAPE = re.compile(rf"([<\[])(?=\\*(?:{_TAILS}))")
 _ESCAPED = re.compile(rf"([<\[])\\(?=\\*(?:{_TAILS}))")
 _TURN_MARKER = re.compile(f"({'|'.join(map(re.escape, _TURN_MARKERS))})")
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in MARKERS.items()}
-_SEGMENTS_PER_BATCH = 512
 
 
 def escape(text: str) -> str:
@@ -138,7 +133,7 @@ def _transcripts(turns: Iterator[tuple], expansion: Expansion, segment_chars: in
 
 
 def _segment_rows(transcripts: Iterator[tuple], encoder: Encoder) -> Iterator[tuple]:
-    while some := list(islice(transcripts, _SEGMENTS_PER_BATCH)):
+    for some in in_chunks(transcripts, lambda keyed: keyed[1].n_chars):
         encoded = encoder.encode(pa.array([text for _, done in some for text in done.texts], pa.large_string()))
         for key, done in some:
             n_tokens = done.n_fixed_tokens + sum(map(len, islice(encoded, len(done.texts))))
@@ -166,20 +161,17 @@ def format_conversations(
     conversation. No rows give no rows.
     """
     encoder = share_encoder(turns.sparkSession, tokenizer_file)
-    schema = to_arrow_schema(StructType.fromDDL(SEGMENTS))
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transcripts = _transcripts(rows_of(batches), expansion, segment_chars)
-        return in_batches(_segment_rows(transcripts, encoder()), schema, _SEGMENTS_PER_BATCH)
+    def segments(batches: Batches) -> Iterator[tuple]:
+        return _segment_rows(_transcripts(rows_of(batches), expansion, segment_chars), encoder())
 
     from_turn = (F.col("turn") - F.pmod("turn", F.lit(segment_turns))).alias("from_turn")
-    return (
+    ordered = (
         turns.select("conv_id", from_turn, "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
         .repartition("conv_id", "from_turn")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
-        .drop("turn")
-        .mapInArrow(segments, SEGMENTS)
     )
+    return map_partitions(ordered.drop("turn"), segments, SEGMENTS)
 
 
 def parse_turns(text: str) -> Iterator[tuple[str, str]]:
@@ -214,15 +206,13 @@ def read_back(segments: DataFrame) -> DataFrame:
     unescaped text under the loss spans. SHA-256 cannot be split, so the segments of a conversation
     stream through one task, one at a time.
     """
-    ship_package(segments.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches((_digest(*group) for group in groupby(rows_of(batches), lambda row: row[0])), schema)
+    def digests(batches: Batches) -> Iterator[tuple]:
+        return (_digest(*conversation) for conversation in groupby(rows_of(batches), lambda row: row[0]))
 
-    return (
+    ordered = (
         segments.repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("from_turn"), "segment")
         .select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments").alias("n_attachments"))
-        .mapInArrow(digests, DIGESTS)
     )
+    return map_partitions(ordered, digests, DIGESTS)

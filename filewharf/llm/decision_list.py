@@ -56,7 +56,9 @@ class DecisionList:
         return reduce(lambda case, rule: case.when(rule.holds(features), str(rule)), self.rules, never)
 
 
-def learn_decision_list(features: Features, is_bad: np.ndarray, min_precision: float = 0.8, seed: int = 0) -> DecisionList:
+def learn_decision_list(
+    features: Features, is_bad: np.ndarray, min_precision: float = 0.8, seed: int = 0
+) -> DecisionList:
     """Cover the bad rows with one rule after another, each learned from the rows that are still uncovered.
 
     A rule is grown on two thirds of them and pruned on the rest. Learning ends when fewer than

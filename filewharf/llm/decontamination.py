@@ -135,8 +135,8 @@ def find_leaks(
     passages = (
         salted_lookup(hits, index, ["key"], ["doc_id", "at"], "inner")
         .groupBy("doc_id", *_ITEM, "length", "is_template", F.col("at") - F.col("item_at"))
-        .agg(F.collect_set("item_at").alias("starts"), F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bound"))
-        .where(_is_consistent(F.col("bound")))
+        .agg(F.collect_set("item_at").alias("starts"), F.collect_set(bindings).alias("bindings"))
+        .where(_is_consistent(F.array_distinct(F.flatten("bindings"))))
     )
     covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("length") - 1)))
     matched = (

@@ -28,8 +28,8 @@ from xxhash import xxh3_128_digest
 from filewharf.llm.components import smallest_reachable
 from filewharf.llm.shingles import BAND_MASK, Similarity, Tile
 from filewharf.llm.tables import texts_of, without
-from filewharf.llm.task_files import rows_of
-from filewharf.operators.common import broadcast_if_few, deal_out, in_batches, salted_lookup
+from filewharf.llm.tasks import Batches, map_partitions, rows_of
+from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
 from filewharf.session import materialize, ship_package
 
 _SKETCHES = """
@@ -62,7 +62,7 @@ class JaccardJoin:
         self._block_size = F.least(F.lit(block_docs), F.ceil(block_shingles / F.pow(2, "band")))
         schema = to_arrow_schema(StructType.fromDDL(_SKETCHES))
 
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
             return (_sketch(batch, similarity, schema) for batch in filter(len, batches))
 
         self._sketches = materialize(self._texts.mapInArrow(sketch, _SKETCHES))
@@ -155,15 +155,15 @@ class JaccardJoin:
 
     def _in_tiles(self, seats: DataFrame, compare: Callable[[Tile], Iterable[tuple]], columns: str) -> DataFrame:
         """Bring the texts to their ``seats`` (tile, doc_id, label, side) and ``compare`` one tile at a time."""
-        similarity, schema = self._similarity, to_arrow_schema(StructType.fromDDL(columns))
+        similarity = self._similarity
 
-        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        def results(batches: Batches) -> Iterator[tuple]:
             for _, rows in groupby(rows_of(batches), lambda row: row[0]):
                 yield from compare(Tile((row[1:] for row in rows), similarity))
 
         seated = self._texts.join(broadcast_if_few(seats, 1_000_000), "doc_id")
         tiles = deal_out(seated.select("tile", "doc_id", "label", "side", "text"), "tile").sortWithinPartitions("tile")
-        return tiles.mapInArrow(lambda batches: in_batches(results(batches), schema), columns)
+        return map_partitions(tiles, results, columns)
 
 
 def _hashed(n_blocks: Column, *salt: str) -> Column:

@@ -76,7 +76,9 @@ _FAMILIES = [
 _IDENTIFIERS = "apache mpl epl afl osl ecl apsl lppl ofl zpl artistic".split()
 
 # Creative Commons licenses: the short form of each set of terms, and how it is spelled out.
-_NONCOMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:non ?commercial)", "(?:share ?alike)", "(?:no ?deriv(?:ative)?s?(?: works)?)"
+_NONCOMMERCIAL = "(?:non ?commercial)"
+_SHARE_ALIKE = "(?:share ?alike)"
+_NO_DERIVATIVES = "(?:no ?deriv(?:ative)?s?(?: works)?)"
 _CREATIVE_COMMONS = {
     "by": "attribution",
     "by sa": f"attribution {_SHARE_ALIKE}",
@@ -88,12 +90,28 @@ _CREATIVE_COMMONS = {
 
 # Licenses and terms that are cited by name alone.
 _NAMES = {
-    "mit": ["mit license", "mit licensed", "license identifier mit", "licenses mit", "licensed under (?:the )?mit", "expat license"],
+    "mit": [
+        "mit license",
+        "mit licensed",
+        "license identifier mit",
+        "licenses mit",
+        "licensed under (?:the )?mit",
+        "expat license",
+    ],
     "mit-0": ["mit no attribution(?: license)?", "license identifier mit 0"],
     "x11": ["x11 license"],
     "bsd": ["bsd license", "bsd licensed", "bsd (?:style|like) license"],
-    "bsd-2-clause": ["bsd (?:2|two) clause", "(?:2|two) clause bsd(?: license)?", "simplified bsd license", "freebsd license"],
-    "bsd-3-clause": ["bsd (?:3|three) clause", "(?:3|three) clause bsd(?: license)?", "(?:new|modified|revised) bsd license"],
+    "bsd-2-clause": [
+        "bsd (?:2|two) clause",
+        "(?:2|two) clause bsd(?: license)?",
+        "simplified bsd license",
+        "freebsd license",
+    ],
+    "bsd-3-clause": [
+        "bsd (?:3|three) clause",
+        "(?:3|three) clause bsd(?: license)?",
+        "(?:new|modified|revised) bsd license",
+    ],
     "bsd-4-clause": ["bsd (?:4|four) clause", "(?:4|four) clause bsd(?: license)?", "(?:original|old) bsd license"],
     "0bsd": ["0bsd", "bsd zero clause", "zero clause bsd(?: license)?"],
     "isc": ["isc license", "license identifier isc"],

@@ -10,26 +10,21 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from filewharf.llm.tables import texts_of
+from filewharf.llm.tasks import Batches, map_partitions
 from filewharf.llm.tokenizing import ID_TYPE, share_encoder
-from filewharf.operators.common import in_batches
 
 SEQUENCES = """
     sequence_id BIGINT, n_tokens BIGINT, ids BINARY,
     pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"""
 
-_TOKENS_PER_BATCH = 1 << 20
-
 
 class Piece(NamedTuple):
     """The ``ids`` of a document from position ``start`` on."""
@@ -153,21 +148,21 @@ def pack_sequences(
     null id. Of pieces of equal length the latest goes first. No rows give no sequences.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
-    schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def documents(batches: Batches) -> Iterator[Piece]:
         end = np.array([end_id], ID_TYPE)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = fill_sequences(documents(batches), capacity, max_padding, pool_tokens)
-        numbered = enumerate(sequences, TaskContext.get().partitionId() << 32)
-        rows = (_sequence_row(sequence_id, pieces, capacity, pad_id) for sequence_id, pieces in numbered)
-        return in_batches(rows, schema, _TOKENS_PER_BATCH // capacity + 1)
+    def pack(batches: Batches) -> Iterator[tuple]:
+        for partition, own in groupby(filter(len, batches), lambda batch: batch["partition"][0].as_py()):
+            sequences = fill_sequences(documents(own), capacity, max_padding, pool_tokens)
+            for sequence_id, pieces in enumerate(sequences, partition << 32):
+                yield _sequence_row(sequence_id, pieces, capacity, pad_id)
 
-    return texts_of(docs).mapInArrow(pack, SEQUENCES)
+    # The task's number would not do for the ids: one task packs several partitions if the result is coalesced.
+    return map_partitions(texts_of(docs).withColumn("partition", F.spark_partition_id()), pack, SEQUENCES)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

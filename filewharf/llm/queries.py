@@ -20,7 +20,8 @@ from filewharf.session import fresh_folder
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, word for word or with other numbers, names or units."""
-    return find_leaks(read_corpus_table(spark, tables_dir, "documents"), read_corpus_table(spark, tables_dir, "benchmark"))
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    return find_leaks(docs, read_corpus_table(spark, tables_dir, "benchmark"))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -16,17 +16,15 @@ from collections.abc import Iterator
 from functools import cache, lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from filewharf.llm.tables import texts_of
-from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files, rows_of
+from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.llm.tokenizing import ID_TYPE, share_encoder
-from filewharf.operators.common import deal_out, in_batches
-from filewharf.session import materialize, ship_package
+from filewharf.operators.common import deal_out
+from filewharf.session import materialize
 from filewharf.sources.filesystem import qualified, read_bytes
 
 FILES = "file STRING, n_records BIGINT, n_tokens BIGINT, n_bytes BIGINT"
@@ -116,20 +114,19 @@ def write_token_records(
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
     folder = qualified(docs.sparkSession, folder)
-    schema = to_arrow_schema(StructType.fromDDL(FILES))
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
+    def records(batches: Batches) -> Iterator[tuple[bytes, int]]:
         width = 2 if max(encoder().vocabulary_size, end_id + 1) <= 1 << 16 else 4
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 yield frame(_to_payload(doc_id, ids, end_id, width)), len(ids) + 1
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Iterator[tuple]:
         files = rolled_files(records(batches), lambda record: len(record[0]), file_bytes, folder, ".rec")
-        return in_batches((_write_file(uri, some) for uri, some in files), schema)
+        return (_write_file(uri, some) for uri, some in files)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = materialize(ordered.mapInArrow(write, FILES))
+    files = materialize(map_partitions(ordered, write, FILES))
     # The manifest has a row per file, not per record, so one window can span it.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier)))
@@ -147,13 +144,10 @@ def _write_file(uri: str, records: Iterator[tuple[bytes, int]]) -> tuple:
 
 def read_index(files: DataFrame) -> DataFrame:
     """One row per record of the ``files`` in a manifest: its place, and the ids before it in all files."""
-    ship_package(files.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
-    listed = deal_out(files.select("file", "start"), "file")
-    return listed.mapInArrow(lambda batches: in_batches(_entries(batches), schema), ENTRIES)
+    return map_partitions(deal_out(files.select("file", "start"), "file"), _entries, ENTRIES)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _entries(batches: Batches) -> Iterator[tuple]:
     for uri, start in rows_of(batches):
         for offset, length, before in _INDEX_ENTRY.iter_unpack(read_bytes(index_of(uri))):
             yield uri, offset, length, start + before
@@ -164,16 +158,13 @@ def fetch_records(entries: DataFrame) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit ids. A damaged record fails the job and is named.
     """
-    ship_package(entries.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
-
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (uri, offset, _, start), record in read_ranges(rows_of(batches)):
-            try:
-                doc_id, ids = _from_payload(unframe(record))
-            except ValueError as error:
-                raise ValueError(f"{error}: {uri} at byte {offset}") from None
-            yield doc_id, start, len(ids), ids.astype(ID_TYPE).tobytes()
-
-    places = entries.select("file", "offset", "length", "start")
-    return places.mapInArrow(lambda batches: in_batches(documents(batches), schema, 512), RECORDS)
+    return map_partitions(entries.select("file", "offset", "length", "start"), _documents, RECORDS)
+
+
+def _documents(batches: Batches) -> Iterator[tuple]:
+    for (uri, offset, _, start), record in read_ranges(rows_of(batches)):
+        try:
+            doc_id, ids = _from_payload(unframe(record))
+        except ValueError as error:
+            raise ValueError(f"{error}: {uri} at byte {offset}") from None
+        yield doc_id, start, len(ids), ids.astype(ID_TYPE).tobytes()

@@ -6,15 +6,13 @@ import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import TaskContext
 
+from filewharf.llm.tasks import Item
 from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, partial_file
 
-Item = TypeVar("Item")
-
 
 def index_of(uri: str) -> str:
     return f"{uri}.idx"
@@ -48,13 +46,6 @@ def rolled_files(
         yield f"{folder}/part-{partition:07d}-{number:07d}{suffix}", some
 
 
-def rows_of(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:
-    """The rows of ``batches`` as tuples, converted ``step`` at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
-
-
 def read_ranges(entries: Iterable[tuple]) -> Iterator[tuple[tuple, bytes]]:
     """Each of ``entries``, which begin with (uri, offset, length), with the bytes at that place."""
     for uri, some in groupby(entries, lambda entry: entry[0]):

@@ -86,7 +86,8 @@ class Encoder:
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._tokenizer, self._memory_bytes, self._breaks = tokenizer, memory_bytes, _word_breaks()
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-        probe = " ".join(f"the{chr(a)}{chr(b)}com {chr(a)}{chr(b)}{chr(b)}" for a, b in np.argwhere(self._breaks[:0x80]))
+        pairs = (chr(before) + chr(after) for before, after in np.argwhere(self._breaks[:0x80]))
+        probe = " ".join(f"the{pair}com {pair}{pair[1]}" for pair in pairs)
         if next(self.encode(pa.array([probe]))).tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
             self._breaks[:] = False
 

@@ -19,15 +19,13 @@ from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files, rows_of
-from filewharf.operators.common import broadcast_if_few, deal_out, in_batches, salted_lookup
-from filewharf.session import materialize, ship_package
+from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.tasks import Batches, map_partitions, rows_of
+from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
+from filewharf.session import materialize
 from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, open_raw, qualified
 
 WRITTEN = "archive STRING, n_records BIGINT"
@@ -66,9 +64,7 @@ def write_archives(
     in a url are percent-encoded. A repeated row is written again. A row with a null id is always a
     response, which nothing refers to. No rows give no archives.
     """
-    ship_package(pages.sparkSession)
     folder = qualified(pages.sparkSession, folder)
-    schema = to_arrow_schema(StructType.fromDDL(WRITTEN))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
 
     eligible = pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
@@ -77,7 +73,7 @@ def write_archives(
     copies = salted_lookup(digests, firsts.where("n_copies > 1"), ["digest"], ["page_id"], "inner")
     revisits = copies.where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def write(batches: Batches) -> Iterator[tuple]:
         records = (_page_record(*row, captured_at) for row in rows_of(batches))
         for uri, some in rolled_files(records, len, file_bytes, folder, ".warc.gz"):
             stream, n_records = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_WINDOW), 0
@@ -93,7 +89,7 @@ def write_archives(
         .join(broadcast_if_few(revisits, 500_000), ["page_id", "digest"], "left")
         .select("page_id", "url", "payload", "digest", "refers_to")
     )
-    return materialize(rows.mapInArrow(lambda batches: in_batches(write(batches), schema), WRITTEN))
+    return materialize(map_partitions(rows, write, WRITTEN))
 
 
 def _page_record(
@@ -118,18 +114,16 @@ def _page_record(
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
-    """Rewrite the files in the column ``archive`` to ``folder``, one gzip member per record, with an index.
+    """Rewrite the files at the URIs in ``archive`` to ``folder``, one gzip member per record, with an index.
 
     A source may be one gzip stream, any number of members, or not compressed. Each is streamed by
     one task in bounded memory, and its records keep their bytes. Returns one row per distinct
     ``source`` with its new ``archive``. A source that is damaged or cut off gets an ``error`` and no
     archive; null paths are skipped, and no rows give no rows.
     """
-    ship_package(archives.sparkSession)
     folder = qualified(archives.sparkSession, folder)
-    schema = to_arrow_schema(StructType.fromDDL(NORMALISED))
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def rewrite(batches: Batches) -> Iterator[tuple]:
         for (source,) in rows_of(batches):
             # Sources in different folders may share a name.
             stem = posixpath.basename(source).removesuffix(".gz").removesuffix(".warc")
@@ -140,7 +134,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
                 yield source, None, 0, 0, str(error)
 
     sources = deal_out(archives.select("archive").dropna(), "archive").distinct()
-    return materialize(sources.mapInArrow(lambda batches: in_batches(rewrite(batches), schema), NORMALISED))
+    return materialize(map_partitions(sources, rewrite, NORMALISED))
 
 
 def _open_buffered(uri: str) -> io.BufferedReader:
@@ -155,8 +149,8 @@ def _normalise(source: str, target: str, level: int) -> tuple[int, int]:
             fields, member = _fields(head), zlib.compressobj(level, wbits=_GZIP_WINDOW)
             pieces = chain([head], _read_block(stream, fields.get("content-length", "")), [_BLANK_LINE])
             length = sum(sink.write(member.compress(piece)) for piece in pieces) + sink.write(member.flush())
-            entry = {"offset": offset, "length": length} | {key: fields.get(name) for key, name in _INDEXED_FIELDS.items()}
-            index.write(json.dumps(entry).encode() + b"\n")
+            named = {key: fields.get(name) for key, name in _INDEXED_FIELDS.items()}
+            index.write(json.dumps({"offset": offset, "length": length, **named}).encode() + b"\n")
             n_records, offset = n_records + 1, offset + length
     return n_records, offset
 
@@ -194,17 +188,13 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def read_index(archives: DataFrame) -> DataFrame:
     """One row per record of normalised ``archives``, from their sidecars alone."""
-    ship_package(archives.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
+    return map_partitions(deal_out(archives.select("archive").dropna(), "archive"), _entries, ENTRIES)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        keys = schema.names[1:]
-        for (uri,) in rows_of(batches):
-            with _open_buffered(index_of(uri)) as index:
-                yield from ((uri, *map(json.loads(line).get, keys)) for line in index)
 
-    listed = deal_out(archives.select("archive").dropna(), "archive")
-    return listed.mapInArrow(lambda batches: in_batches(entries(batches), schema), ENTRIES)
+def _entries(batches: Batches) -> Iterator[tuple]:
+    for (uri,) in rows_of(batches):
+        with _open_buffered(index_of(uri)) as index:
+            yield from ((uri, *map(json.loads(line).get, ["offset", "length", *_INDEXED_FIELDS])) for line in index)
 
 
 def fetch_records(entries: DataFrame) -> DataFrame:
@@ -213,14 +203,11 @@ def fetch_records(entries: DataFrame) -> DataFrame:
     ``payload`` is the block without its HTTP header, and ``payload_digest`` is as the record declares
     it. A revisit has no payload; its ``payload_bytes`` is the length in its HTTP header.
     """
-    ship_package(entries.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    return map_partitions(entries.select("archive", "offset", "length"), _records, RECORDS)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (zlib.decompress(member, _GZIP_WINDOW) for _, member in read_ranges(rows_of(batches)))
-        return in_batches(map(_parse_record, records), schema, 512)
 
-    return entries.select("archive", "offset", "length").mapInArrow(fetch, RECORDS)
+def _records(batches: Batches) -> Iterator[tuple]:
+    return (_parse_record(zlib.decompress(member, _GZIP_WINDOW)) for _, member in read_ranges(rows_of(batches)))
 
 
 def _parse_record(record: bytes) -> tuple:

@@ -75,7 +75,7 @@ def test_a_long_conversation_is_cut_into_bounded_segments(spark):
 def test_odd_conversations_are_read_back_in_their_defined_order(spark):
     conversations = {
         1: [(n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)], -2)],
-        2: [(0, None, "z"), (0, "assistant", None), (0, "assistant", "A"), (0, "assistant", "A"), (None, "assistant", "end")],
+        2: [(0, None, "z"), *((0, "assistant", text) for text in (None, "A", "A")), (None, "assistant", "end")],
         3: [(n, ("user", "assistant")[n % 2], f"</s> {n}") for n in range(3_000)],
         None: [(0, "user", "no id")],
     }

@@ -10,7 +10,7 @@ from tests.support.tables import read_rows
 # Benchmark questions made up for these tests.
 QUESTION = "{} walks {} {} to the market and {} walks {} {} more. How far does {} walk to get there?"
 ITEM = QUESTION.format("Mara", 12, "miles", "Jon", 3, "miles", "Jon")
-SHORT_ITEM = "Which river is longest in the große valley"[:-7]
+SHORT_ITEM = "Which river runs along the große road"
 
 
 def leaks(spark, texts, items):
@@ -19,13 +19,14 @@ def leaks(spark, texts, items):
 
 
 def test_changed_slots_are_caught_only_if_they_are_consistent(spark):
+    twice = [QUESTION.format("Li", 4, "km", "Bo", 4, "km", "Bo"), QUESTION.format("Al", 1, "mm", "Li", 2, "mm", "Li")]
     caught = [
         (f"{prose(0, 40)} {ITEM} {prose(1, 40)}", False),
         (ITEM.upper().replace(" ", "\n  ").replace(".", " ; "), False),
         (ITEM.title(), False),
         (ITEM.replace("Jon walk to get there?", "Mara think?"), False),
         (QUESTION.format("Li", "1,200.5", "km", "Éva", "seven", "km", "Éva"), True),
-        (QUESTION.format("Li", 4, "km", "Bo", 4, "km", "Bo") + QUESTION.format(" Al", 1, "feet", "Li", 2, "feet", "Li"), True),
+        (" ".join(twice), True),
     ]
     clean = [
         QUESTION.format("Li", 5, "km", "Bo", 6, "km", "Li"),
@@ -36,20 +37,23 @@ def test_changed_slots_are_caught_only_if_they_are_consistent(spark):
         prose(2, 500),
     ]
     result = leaks(spark, [*(text for text, _ in caught), *clean], [(7, ITEM)])
-    assert_rows(result.select("doc_id", "item_id", "reparameterised"), [(n, 7, how) for n, (_, how) in enumerate(caught)])
+    expected = [(n, 7, reparameterised) for n, (_, reparameterised) in enumerate(caught)]
+    assert_rows(result.select("doc_id", "item_id", "reparameterised"), expected)
 
 
 def test_odd_items(spark):
     figures = " ".join(map(str, range(20)))
     items = [(1, None), (2, ""), (3, "too short"), (5, ITEM), (4, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, figures)]
     texts = [f"{ITEM} " * 1_500, f"so {SHORT_ITEM.upper()}!", "too short", figures, " ".join(map(str, range(50, 90)))]
-    assert_rows(leaks(spark, texts, items).select("doc_id", "item_id", "coverage"), [(0, 4, 1.0), (1, None, 1.0), (3, 6, 1.0)])
+    found = leaks(spark, texts, items).select("doc_id", "item_id", "coverage")
+    assert_rows(found, [(0, 4, 1.0), (1, None, 1.0), (3, 6, 1.0)])
 
 
 def test_clean_rows_stay_whole_and_leaks_go(spark):
     clean = [row for row in odd_documents() if row[0] is not None]
     leaked = [(200, f"{prose(5, 30_000)} {ITEM}"), (201, ITEM), (201, ITEM), (None, ITEM)]
-    kept = drop_contaminated(with_clashing_columns(frame(spark, clean + leaked)), frame(spark, [(1, ITEM)], SCHEMAS["benchmark"]))
+    docs = with_clashing_columns(frame(spark, clean + leaked))
+    kept = drop_contaminated(docs, frame(spark, [(1, ITEM)], SCHEMAS["benchmark"]))
     assert_rows(kept, rows_of(with_clashing_columns(frame(spark, clean))))
 
 
@@ -59,10 +63,11 @@ def test_empty_tables_give_no_leaks(spark):
 
 def test_the_leaks_of_the_corpus_are_those_that_a_search_finds(spark, sample_tables):
     def plain(table, key):
-        return [(row[key], " ".join(["", *re.findall(r"\w+", row["text"].casefold()), ""])) for row in read_rows(sample_tables, table)]
+        words = {row[key]: re.findall(r"\w+", row["text"].casefold()) for row in read_rows(sample_tables, table)}
+        return [(number, f" {' '.join(own)} ") for number, own in words.items()]
 
-    items = plain("benchmark", "item_id")
-    expected = [(doc_id, item_id) for doc_id, text in plain("documents", "doc_id") for item_id, item in items if item in text]
+    docs, items = plain("documents", "doc_id"), plain("benchmark", "item_id")
+    expected = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
     result = find_benchmark_leaks(spark, sample_tables)
     assert_native(result)
     assert len(expected) > 10

@@ -32,8 +32,11 @@ def smallest_ids(ids, links):
 
 
 def all_links(sets, percent):
-    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in combinations(sorted(sets), 2))
-    return [(a, b, shared, total - shared) for a, b, shared, total in pairs if shared and 100 * shared >= percent * (total - shared)]
+    for a, b in combinations(sorted(sets), 2):
+        n_shared = len(sets[a] & sets[b])
+        n_union = len(sets[a]) + len(sets[b]) - n_shared
+        if n_shared and 100 * n_shared >= percent * n_union:
+            yield a, b, n_shared, n_union
 
 
 def edited_texts(seed, n_texts):

@@ -14,7 +14,7 @@ STATEMENTS = {
     "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa-3.0",
     "see https://creativecommons.org/licenses/by-sa/2.5/": "cc-by-sa-2.5",
     "the GNU General Public License, version 3.": "gpl,gpl-3.0",
-    "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": "gpl,lgpl-2.1",
+    "Lesser General Public License as published by the Free Software Foundation; either version 2.1": "gpl,lgpl-2.1",
     "GNU Affero General Public Licence v3": "agpl-3.0",
     "GPLv2 or the MIT Licence": "gpl-2.0,mit",
     "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
@@ -38,8 +38,8 @@ def every_match(text):
     ]
     for number, priority, start, end in spans:
         beaten = any(p > priority and s < end and e > start for _, p, s, e in spans)
-        inside = any(p == priority and s <= start and e >= end and (e - s, -n) > (end - start, -number) for n, p, s, e in spans)
-        yield number, start, end, beaten or inside
+        around = [(s - e, n) for n, p, s, e in spans if p == priority and s <= start and e >= end]
+        yield number, start, end, beaten or min(around) != (start - end, number)
 
 
 def test_there_are_hundreds_of_rules_and_each_is_gated():
@@ -64,7 +64,8 @@ def test_statements_get_their_most_specific_labels(spark):
 
 def test_gated_matches_and_their_suppression_equal_brute_force(spark):
     chance = random.Random(0)
-    phrases = [*STATEMENTS, *(rule.pattern for rule in SIGNATURES if "(" not in rule.pattern), *["2.0", "v3", "not covered by"] * 30]
+    plain_patterns = [rule.pattern for rule in SIGNATURES if "(" not in rule.pattern]
+    phrases = [*STATEMENTS, *plain_patterns, *["2.0", "v3", "not covered by"] * 30]
     texts = [" ".join(chance.choices(phrases, k=25)) for _ in range(60)]
     found = detect_licenses(frame(spark, list(enumerate(texts)))).select("doc_id", "rule", "start", "end", "suppressed")
     assert_rows(found, [(n, *match) for n, text in enumerate(texts) for match in every_match(text)])
@@ -72,7 +73,8 @@ def test_gated_matches_and_their_suppression_equal_brute_force(spark):
 
 def test_odd_rows_each_get_their_own_summary(spark):
     stated = [(100, "a CC-BY"), (100, "a CC-BY"), (None, "cc by cc by"), (101, "all rights reserved. " * 30_000)]
-    summary = summarise_licenses(detect_licenses(with_clashing_columns(frame(spark, odd_documents() + stated)))).collect()
+    docs = with_clashing_columns(frame(spark, odd_documents() + stated))
+    summary = summarise_licenses(detect_licenses(docs)).collect()
     assert len(summary) == len(odd_documents()) + 4
     assert [tuple(row) for row in summary if row.doc_id == 0] == [(0, 0, 0, None, None, "", "", 0.0)]
     places = sorted(row[1:6] for row in summary if row.n_base)

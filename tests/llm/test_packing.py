@@ -17,13 +17,15 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def ids_of(texts):
-    encodings = Tokenizer.from_file(tokenizer_path(TOKENIZER)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, 2] for encoding in encodings]
 
 
 def fills(lengths, capacity, max_padding):
     documents = (Piece(n, length, 0, np.zeros(length)) for n, length in enumerate(lengths))
-    return [sorted(len(piece.ids) for piece in pieces) for pieces in fill_sequences(documents, capacity, max_padding, 500)]
+    sequences = fill_sequences(documents, capacity, max_padding, pool_tokens=500)
+    return [sorted(len(piece.ids) for piece in pieces) for pieces in sequences]
 
 
 @settings(deadline=None)
@@ -51,7 +53,8 @@ def test_every_id_of_odd_documents_lies_in_exactly_one_piece(spark):
         ids, offset = np.frombuffer(sequence.ids, "<u4").tolist(), 0
         for piece in sequence.pieces:
             assert piece.offset == offset
-            found.update((piece.doc_id, *place) for place in enumerate(ids[offset : offset + piece.length], piece.start))
+            own = ids[offset : offset + piece.length]
+            found.update((piece.doc_id, *place) for place in enumerate(own, piece.start))
             offset += piece.length
         assert offset == sequence.n_tokens and set(ids[offset:]) <= {7}
         assert len(ids) == (offset if offset.bit_count() == 1 else 500)
@@ -59,6 +62,12 @@ def test_every_id_of_odd_documents_lies_in_exactly_one_piece(spark):
     assert found == Counter((doc_id, *place) for doc_id, ids in expected for place in enumerate(ids))
 
 
+def test_sequence_ids_stay_unique_when_one_task_packs_several_partitions(spark):
+    docs = spark.range(0, 3, 1, 3).selectExpr("id AS doc_id", "'word' AS text")
+    sequences = pack_sequences(docs, tokenizer_path(TOKENIZER), end_id=2).coalesce(1).collect()
+    assert len({sequence.sequence_id for sequence in sequences}) == 3
+
+
 def test_no_rows_give_no_sequences(spark):
     assert pack_sequences(frame(spark, []), tokenizer_path(TOKENIZER), end_id=2).isEmpty()
 

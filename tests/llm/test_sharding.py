@@ -57,4 +57,5 @@ def test_the_corpus_fills_eight_shards_natively(spark, sample_tables):
     assert_native(result)
     result, docs = result.toArrow(), [(d["doc_id"], d["text"].encode()) for d in read_rows(sample_tables, "documents")]
     assert_rows(result.select(["shard", "slot"]), places(len(docs), 8))
-    assert_rows(result.drop(["shard", "slot"]), [(n, len(text) + 1, zlib.crc32(text), "rows", None) for n, text in docs])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in docs]
+    assert_rows(result.drop(["shard", "slot"]), expected)
