@@ -2,8 +2,9 @@
 
 1. One pass gives each text a digest of its set and its tile keys (``Similarity.tile_keys``).
 2. Equal sets form a class, and only the smallest id of a class goes on.
-3. Texts that share a key gather in a group, named by the size band and its smallest id. Most texts
-   share no key, and nothing of them but keys is ever shuffled.
+3. Each text gives up its spare keys, the most frequent first: those of passages that many share.
+   Texts that still share a key gather in a group, named by the size band and a leading id. Most
+   texts are in no group, and nothing of them but keys is ever shuffled.
 4. A group is cut into blocks of bounded size, and a tile is one block or a pair of blocks. There,
    sizes and then bit counts bound each overlap from above, and the few pairs left are intersected.
 
@@ -33,9 +34,9 @@ from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
 from filewharf.session import materialize, ship_package
 
 _SKETCHES = """
-    doc_id BIGINT, n_shingles BIGINT, digest BINARY, keys ARRAY<BIGINT>,
-    follows ARRAY<STRUCT<band: BIGINT, head: BIGINT>>"""
+    doc_id BIGINT, n_shingles BIGINT, digest BINARY, keys ARRAY<STRUCT<key: BIGINT, head: BIGINT, n_texts: INT>>"""
 _GROUP = ["band", "leader"]
+_MAX_BAND = 40
 
 
 class JaccardJoin:
@@ -75,6 +76,10 @@ class JaccardJoin:
         """Per document with shingles: ``class_id``, the smallest id that has the same set."""
         return self._classes
 
+    def candidates(self) -> DataFrame:
+        """The documents whose texts are shuffled to tiles, with their group and its ``n_blocks``."""
+        return self._members
+
     def links(self) -> DataFrame:
         """Every link between two classes: ``left_id`` < ``right_id``, ``n_shared`` and ``n_union``."""
         blocks = self._members.withColumns(
@@ -105,32 +110,36 @@ class JaccardJoin:
             reached = smallest_reachable(reached.union(self._merged_in(_paired(self._set_apart(large, reached)))))
         return reached.toDF("doc_id", "component_id")
 
-    def _sized_groups(self, representatives: DataFrame) -> DataFrame:
-        """The members of all groups of two or more, with their group's ``n_blocks``."""
-        postings = self._sketches.select("doc_id", F.explode("keys").alias("key"))
-        # The sketches post a key at most twice per batch, however many texts have it.
+    def _shared_postings(self) -> DataFrame:
+        """Each text's keys that another has too, with their ``band``, ``frequency`` and smallest id, the ``leader``."""
+        postings = self._sketches.select("doc_id", F.inline("keys"))
+        # One posting per batch stands for the others, so a frequent key brings few rows to its window.
         same_key = Window.partitionBy("key")
-        posted = (
-            postings.select(
-                F.col("key").bitwiseAND(BAND_MASK).alias("band"),
-                F.min("doc_id").over(same_key).alias("leader"),
-                F.count("*").over(same_key).alias("n_postings"),
-                F.col("doc_id").alias("head"),
-            )
-            .where("n_postings > 1")
-            .drop("n_postings")
+        counted = postings.where("n_texts > 0").select(
+            "key",
+            F.col("doc_id").alias("head"),
+            F.min("doc_id").over(same_key).alias("leader"),
+            F.sum("n_texts").over(same_key).alias("frequency"),
         )
-        posted = materialize(posted.distinct())
+        heads = materialize(counted.where("frequency > 1"))
+        others = postings.where("n_texts = 0").join(heads, ["key", "head"]).drop("head", "n_texts")
+        shared = others.unionByName(heads.withColumnRenamed("head", "doc_id"))
+        return shared.withColumn("band", F.col("key").bitwiseAND(BAND_MASK))
+
+    def _sized_groups(self, representatives: DataFrame) -> DataFrame:
+        """The members of all groups of two or more, with their group's ``n_blocks``."""
+        postings = self._shared_postings().join(representatives, "doc_id", "left_semi")
+        # All texts rank their keys alike, so both texts of a link keep the rarest of the keys they must share.
+        rank = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("frequency"), "key"))
+        n_spare = F.lit([self._similarity.n_spare(band) for band in range(_MAX_BAND)])[F.col("band")]
+        kept = postings.withColumn("rank", rank).where(F.col("rank") > n_spare)
+        kept = materialize(kept.select(*_GROUP, "doc_id").distinct())
 
         # Near copies share many keys with slightly different members. Joining each group to that of
         # its leader's own leader lets them meet once instead of in each of those groups.
-        above = posted.groupBy("band", F.col("head").alias("follower")).agg(F.min("leader").alias("top"))
-        merged = salted_lookup(posted, above.withColumnRenamed("follower", "leader"), _GROUP, ["head"], "inner")
-        heads = merged.select("band", F.col("top").alias("leader"), "head").distinct()
-
-        followers = self._sketches.select("doc_id", F.inline("follows"))
-        members = heads.union(heads.join(followers, ["band", "head"]).select(*_GROUP, "doc_id")).toDF(*_GROUP, "doc_id")
-        members = materialize(members.join(representatives, "doc_id", "left_semi").distinct())
+        above = kept.groupBy("band", "doc_id").agg(F.min("leader")).toDF(*_GROUP, "above")
+        merged = salted_lookup(kept, above, _GROUP, ["doc_id"])
+        members = materialize(merged.select("band", F.coalesce("above", "leader").alias("leader"), "doc_id").distinct())
         sizes = members.groupBy(*_GROUP).count().where("count > 1")
         sizes = sizes.select(*_GROUP, F.ceil(F.col("count") / self._block_size).alias("n_blocks"))
         return materialize(salted_lookup(members, sizes, _GROUP, ["doc_id"], "inner"))
@@ -182,29 +191,24 @@ def _paired(blocks: DataFrame) -> DataFrame:
 def _sketch(batch: pa.RecordBatch, similarity: Similarity, schema: pa.Schema) -> pa.RecordBatch:
     """Size, digest and tile keys of each text, with frequent keys aggregated within the batch.
 
-    The two smallest ids that have a key post it, which shows that it is shared. The others only
-    note that they follow the smallest, their ``head``, into its groups.
+    The smallest id that has a key gets its ``n_texts``. The others get 0, and that id as their ``head``.
     """
-    batch = batch.sort_by("doc_id")
-    doc_ids, sizes, digests, own_keys = batch["doc_id"].to_pylist(), [], [], []
+    batch, sizes, digests, own_keys = batch.sort_by("doc_id"), [], [], []
     for doc_id, text in rows_of([batch]):
         shingles = similarity.shingle_set(text)
         sizes.append(len(shingles))
         digests.append(xxh3_128_digest(shingles))
         own_keys.append(similarity.tile_keys(shingles[:0] if doc_id is None else shingles))
 
-    keys, owners = np.concatenate(own_keys), np.repeat(np.arange(len(batch)), list(map(len, own_keys)))
-    order = np.argsort(keys, kind="stable")
-    first = np.searchsorted(keys[order], keys[order])
-    is_later = np.arange(len(keys)) - first > 1
-    later, heads = order[is_later], order[first[is_later]]
-    follows = [[] for _ in doc_ids]
-    for owner, band, head in set(zip(owners[later].tolist(), (keys[later] & BAND_MASK).tolist(), owners[heads].tolist())):
-        follows[owner].append((band, doc_ids[head]))
-
-    offsets = np.searchsorted(np.delete(owners, later), np.arange(len(batch) + 1))
-    posted = pa.ListArray.from_arrays(offsets, np.delete(keys, later))
-    return pa.record_batch([doc_ids, sizes, digests, posted, follows], schema=schema)
+    keys, n_keys = np.concatenate(own_keys), list(map(len, own_keys))
+    _, firsts, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    is_first = firsts[which] == np.arange(len(keys))
+    owners = np.repeat(np.arange(len(batch)), n_keys)
+    heads = batch["doc_id"].take(pa.array(owners[firsts[which]], mask=is_first))
+    n_texts = pa.array(counts[which] * is_first, pa.int32())
+    postings = pa.StructArray.from_arrays([pa.array(keys), heads, n_texts], ["key", "head", "n_texts"])
+    per_text = pa.ListArray.from_arrays(np.cumsum([0, *n_keys]), postings)
+    return pa.record_batch([batch["doc_id"], sizes, digests, per_text], schema=schema)
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -44,22 +44,27 @@ class Similarity:
         """The most shingles in which a set of ``size`` can differ from one that it links with."""
         return size * self.threshold.denominator // self.threshold.numerator - size
 
+    def n_spare(self, band: int) -> int:
+        """How many keys two linked sets share in their size band beyond the one that is needed to find them."""
+        return (self.max_difference(1 << band) + 3) // 6
+
     def tile_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """Keys of which two linked sets always share one. The lowest bits hold the size band.
+        """Keys of which two linked sets share more than ``n_spare``. The lowest bits hold the size band.
 
         Band b is for pairs whose larger set has b binary digits in its size. It cuts the range of
-        hashes into more parts than such sets can differ in, so they agree on all shingles of some
-        part. If they differ in at most d, the first such part is among the d + 1 fullest of both.
-        A key stands for one whole part, so a passage that texts merely share rarely makes one equal.
+        hashes into more parts than such sets can differ in, and a key stands for all shingles of one
+        part. If two sets differ in at most d shingles, then the k fullest parts on which they agree
+        are among the d + k fullest parts of both.
         """
         size, keys = len(shingles), []
         if not size:
             return np.empty(0, np.int64)
         sums = np.concatenate([np.zeros(1, np.uint64), shingles.cumsum()])
         for band in range(size.bit_length(), (size + self.max_difference(size)).bit_length() + 1):
-            n_parts = self.max_difference(1 << band) * 5 // 4 + 2
+            n_keys = self.max_difference(size) + self.n_spare(band) + 1
+            n_parts = self.max_difference(1 << band) + 2 * self.n_spare(band) + 2
             bounds = np.searchsorted((shingles >> 32) * n_parts >> 32, np.arange(n_parts + 1, dtype=np.uint64))
-            fullest = np.argsort(bounds[:-1] - bounds[1:], kind="stable")[: self.max_difference(size) + 1]
+            fullest = np.argsort(bounds[:-1] - bounds[1:], kind="stable")[:n_keys]
             contents = sums[bounds[fullest + 1]] - sums[bounds[fullest]] + fullest.astype(np.uint64) * _ODD_MULTIPLIER
             keys.append(contents.view(np.int64) & ~BAND_MASK | band)
         return np.concatenate(keys)

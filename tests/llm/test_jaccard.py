@@ -12,7 +12,7 @@ from filewharf.llm.components import smallest_reachable
 from filewharf.llm.jaccard import JaccardJoin, drop_near_duplicates
 from filewharf.llm.queries import group_similar_documents
 from filewharf.llm.queries_sql import SIMILAR_DOCUMENT_GROUPS
-from filewharf.llm.shingles import Similarity, bitmap
+from filewharf.llm.shingles import BAND_MASK, Similarity, bitmap
 from tests.llm.corpus import assert_agrees_with_sql, frame, odd_documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -55,13 +55,14 @@ def edited_texts(seed, n_texts):
 
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 700), st.integers(30, 100), st.floats(0, 1), st.integers(0, 2**32))
-def test_sets_at_the_threshold_share_a_key_and_pass_the_bitmap(n_union, percent, split, seed):
+def test_sets_at_the_threshold_share_enough_keys_and_pass_the_bitmap(n_union, percent, split, seed):
     hashes = np.random.default_rng(seed).integers(0, 2**64, n_union, np.uint64)
     n_differing = n_union * (100 - percent) // 100
     n_left = int(n_differing * split)
     one, other = np.sort(hashes[: n_union - n_left]), np.sort(hashes[n_differing - n_left :])
     similarity = Similarity(5, Fraction(percent, 100))
-    assert set(similarity.tile_keys(one)) & set(similarity.tile_keys(other))
+    band, shared = max(len(one), len(other)).bit_length(), np.intersect1d(*map(similarity.tile_keys, (one, other)))
+    assert np.count_nonzero(shared & BAND_MASK == band) > similarity.n_spare(band)
     assert np.bitwise_count(bitmap(one, 128) ^ bitmap(other, 128)).sum() <= n_differing
 
 
@@ -90,6 +91,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept.select("doc_id", "label"), [(n, "label") for n in (1, 3, 4, 5, 6, 7, None, 100)])
 
 
+def test_a_passage_in_every_text_does_not_make_one_large_group(spark):
+    passage = prose("shared", 100)
+    rows = [(n, f"{prose(n // 2, 200 + n % 2)} {passage}") for n in range(3_000)]
+    join = JaccardJoin(frame(spark, rows))
+    assert max(row["count"] for row in join.candidates().groupBy("band", "leader").count().collect()) < 30
+    assert_rows(join.duplicates(), [(n + 1, n) for n in range(0, 3_000, 2)])
+
+
 def test_a_shared_id_links_through_any_of_its_texts(spark):
     rows = [(1, prose(0, 90)), (2, prose(0, 90)), (2, prose(1, 90)), (3, prose(1, 91))]
     assert_rows(JaccardJoin(frame(spark, rows)).duplicates(), [(2, 1), (3, 1)])
