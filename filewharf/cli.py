@@ -117,10 +117,10 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filewharf", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in COMMANDS:
+    for job in jobs:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose
@@ -145,8 +145,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=_OPTION_TYPES[type(default)], default=default, help=explanation)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = COMMANDS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("filewharf").setLevel(logging.INFO)

@@ -37,7 +37,7 @@ def fit_classifier(examples: DataFrame, label: str) -> DataFrame:
 
     Examples without ``text`` or label are left out. If there are no others, the model is empty.
     """
-    examples = examples.where(F.col(label).isNotNull() & (F.col("text") != "")).select("text", F.col(label).alias("label"))
+    examples = examples.select("text", F.col(label).alias("label")).where("label IS NOT NULL AND text != ''")
     per_label = materialize(examples.groupBy("label").count())
     n_examples = per_label.agg(F.sum("count")).first()[0] or 1
 
@@ -64,7 +64,8 @@ def classify(rows: DataFrame, model: DataFrame, key: str) -> DataFrame:
     ``key`` tells the rows apart. Ties go to the greatest label, and an empty model gives nulls.
     """
     terms = materialize(rows.select(key, F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term")))
-    scores = salted_lookup(terms, model, ["term"], [key], "inner").groupBy(key, "label").agg(F.sum("weight").alias("score"))
+    matched = salted_lookup(terms, model, ["term"], [key], "inner")
+    scores = matched.groupBy(key, "label").agg(F.sum("weight").alias("score"))
     best = scores.groupBy(key).agg(
         F.max(F.struct("score", "label"))["label"].alias("predicted"),
         F.zeroifnull(F.try_divide(F.max("score").cast("double"), F.sum("score"))).alias("confidence"),

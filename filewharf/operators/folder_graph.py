@@ -28,7 +28,7 @@ STEPS_PER_TASK = 2_000_000
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
 _PATHS_SCHEMA = pa.schema({"batch_id": pa.int64(), "start": pa.string(), "node": pa.string(), "depth": pa.int32()})
-_REACH_FIELDS = {"batch_id": pa.int64(), "twin_class": pa.string(), "includes_start": pa.bool_(), "max_depth": pa.int32()}
+_REACH_FIELDS = dict(batch_id=pa.int64(), twin_class=pa.string(), includes_start=pa.bool_(), max_depth=pa.int32())
 
 Links = dict[str, list[str]]
 
@@ -78,9 +78,8 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
     def by_level(classes: DataFrame, links: DataFrame) -> DataFrame:
         returns = F.col("node") == F.col("start")
         paths = lookup(_walk_by_level(links.toDF(*_PATH), links), classes, _NODE)
-        return paths.groupBy("batch_id", "start").agg(
-            F.bool_or(returns), F.max(F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1)), *map(F.sum, weights)
-        )
+        depth = F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1)
+        return paths.groupBy("batch_id", "start").agg(F.bool_or(returns), F.max(depth), *map(F.sum, weights))
 
     schema = pa.schema({**_REACH_FIELDS, **{f"reached_{name}": pa.decimal128(38) for name in weights}})
     beyond = _walk(classes, class_links.distinct(), reach, by_level, schema)

@@ -98,10 +98,11 @@ def ingest_changed_files(
     loader = Loader(Output(spark, out_dir), root)
     listed, is_changed = compare_with_stored(spark, tables_dir), F.col("action") != "skip"
     if loader.receipts.exists():
-        precedence, receipts = F.struct(*PRECEDENCE), loader.receipts.read().where("displaced_by IS NULL")
-        own = receipts.select(tidy_path("dest_path").alias("file"), precedence.alias("own"), F.col("blob_sha").alias("own_sha"))
-        listed = listed.withColumn("file", tidy_path("dest_path")).join(own, "file", "left")
-        differs_from_own = (precedence > F.col("own")) & F.coalesce(F.col("own_sha") != F.col("listed_sha"), F.lit(True))
+        listed = listed.withColumns({"file": tidy_path("dest_path"), "version": F.struct(*PRECEDENCE)})
+        receipts = loader.receipts.read().where("displaced_by IS NULL")
+        own = receipts.select(tidy_path("dest_path"), F.struct(*PRECEDENCE), "blob_sha").toDF("file", "own", "own_sha")
+        listed = listed.join(own, "file", "left")
+        differs_from_own = F.expr("version > own AND (own_sha = listed_sha) IS NOT TRUE")
         is_changed = F.when(F.isnull("own"), is_changed).otherwise(differs_from_own)
     loader.load_manifest(listed.where(is_changed), RecordedHost.from_tables(spark, tables_dir))
     return loader.downloads.read().select(*STORED_FILE_COLUMNS, "status", "reason")
@@ -125,9 +126,8 @@ def start_from_stored_files(loader: Loader, files: DataFrame) -> None:
     """Lay out ``files`` (path, content) and give them receipts, unless an earlier run has left receipts."""
     if loader.receipts.exists():
         return
-    stored = files.select(
-        F.col("path").alias("dest_path"), *length_and_sha256("content"), blob_sha("content").alias("blob_sha"), "content"
-    )
+    measures = *length_and_sha256("content"), blob_sha("content").alias("blob_sha")
+    stored = files.select(F.col("path").alias("dest_path"), *measures, "content")
     can_be_file = is_storable(F.col("dest_path")) & is_writable_target(F.col("dest_path"))
     laid_out = write_files(spread(stored.where(can_be_file), "dest_path"), loader.root, "dest_path")
     loader.adopt(laid_out.unionByName(stored.where(~can_be_file).drop("content")))

@@ -75,7 +75,8 @@ def build_workspace_tables(
         for name in owners
         for table, amount in _AMOUNTS.items()
     )
-    rows = reduce(DataFrame.union, read_back, files.limit(0).selectExpr("path", "CAST(NULL AS DECIMAL(38,2)) AS amount"))
+    no_rows = files.limit(0).selectExpr("path", "CAST(NULL AS DECIMAL(38,2)) AS amount")
+    rows = reduce(DataFrame.union, read_back, no_rows)
     totals = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
     table_name = F.coalesce(*(F.when(F.col("folder") == folder, table) for folder, table in FOLDER_TABLES.items()))
     return files.join(totals, "path", "left").select(
@@ -100,8 +101,8 @@ def _extract(csvs: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output
     documents = materialize(describe_documents(read_pdfs(pdfs), *_FILE))
     pictures = materialize(describe_images(images, *_FILE))
     output.table("csv_rejects").write(quarantined(records, "path"))
-    unusable = documents.select("path", "error").dropna()
-    output.table("unusable_files").write(unusable.union(pictures.where("NOT is_valid").select("path", F.lit("invalid"))))
+    invalid = pictures.where("NOT is_valid").select("path", F.lit("invalid"))
+    output.table("unusable_files").write(documents.select("path", "error").dropna().union(invalid))
     return {
         "order_lines": accepted_records(records),
         "pdf_documents": documents.where("error IS NULL").drop("error"),

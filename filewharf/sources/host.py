@@ -102,7 +102,7 @@ class RecordedHost(Host):
             for part_no in range(n_parts):
                 part = runs.where(F.pmod(key_hash, F.lit(n_parts)) == part_no)
                 wanted = F.broadcast(part.select(key_hash.alias("wanted")))
-                contents = logged.select(*_DOWNLOAD_KEY, "content").join(wanted, key_hash == F.col("wanted"), "left_semi")
+                contents = logged.join(wanted, key_hash == F.col("wanted"), "left_semi")
                 # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
                 # one URL of one run wins at most once per target folder.
                 files = part.join(without_copies(contents, _DOWNLOAD_KEY), _DOWNLOAD_KEY).select("dest_path", "content")

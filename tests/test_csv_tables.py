@@ -97,7 +97,8 @@ def test_any_layout_and_very_long_fields_and_records_are_read_whole(spark):
 
 def test_bytes_that_windows_31j_leaves_undefined_become_replacement_characters(spark, make_tables):
     content = f"{ORDER_HEADER}\n1,1,品".encode("cp932") + b"\x80\xa0\xfd\xfe\xff,,,,"
-    assert_rows(load_csv(spark, make_tables(volume_files=[stored("csv/a", content)])).select("product"), [("品" + "\ufffd" * 5,)])
+    loaded = load_csv(spark, make_tables(volume_files=[stored("csv/a", content)]))
+    assert_rows(loaded.select("product"), [("品" + "\ufffd" * 5,)])
 
 
 def test_uploaded_tables_hold_every_fitting_record_once(spark, tables, tmp_path):
@@ -116,7 +117,8 @@ def test_uploaded_tables_hold_every_fitting_record_once(spark, tables, tmp_path)
                 n_rejected += 1
                 continue
             for column, value in zip(columns, values):
-                expected.append((file["path"], record_no, *column, *(value if t == column[2] else None for t in parsers)))
+                held = (value if name == column[2] else None for name in parsers)
+                expected.append((file["path"], record_no, *column, *held))
     assert_rows(upload_csv_tables(spark, tables, tmp_path), expected)
     assert Output(spark, tmp_path).table("records").read().where("raw IS NOT NULL").count() == n_rejected
 
@@ -128,6 +130,7 @@ def test_odd_headers_keep_all_columns_and_a_second_upload_adds_nothing(spark, ma
         cells = upload_csv_tables(spark, tables, tmp_path, schema="sheets", catalog="office")
         assert cells.count() == 10
     assert len(spark.catalog.listTables("office__sheets")) == 3
-    columns = Output(spark, tmp_path).table("uploaded_columns").read().where("header LIKE 'a,%'").orderBy("column_no").collect()
+    recorded = Output(spark, tmp_path).table("uploaded_columns").read()
+    columns = recorded.where("header LIKE 'a,%'").orderBy("column_no").collect()
     uploaded = spark.table(f"office__sheets.{columns[0].table_name}").select([column.stored_name for column in columns])
     assert_rows(uploaded, [(1, "x", None, Decimal("2.5"), date(2024, 2, 29))])

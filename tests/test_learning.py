@@ -86,5 +86,6 @@ def test_a_single_label_is_always_predicted_and_no_label_gives_nulls(spark):
 
 
 def test_thousands_of_labels_are_learnt(spark):
-    rows = spark.range(2_100).selectExpr("id", "translate(id, '0123456789', 'abcdefghij') AS text", "string(id) AS label")
+    own_word = "translate(id, '0123456789', 'abcdefghij') AS text"
+    rows = spark.range(2_100).selectExpr("id", own_word, "string(id) AS label")
     assert classify(rows, fit_classifier(rows, "label"), "id").where("predicted = label").count() == 2_100

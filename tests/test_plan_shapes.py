@@ -15,7 +15,7 @@ def plan_of(spark, sample_tables, capsys):
     """A job's plan nodes as they would be on large tables: many splits, and nothing small enough to broadcast."""
 
     def explain(job):
-        as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100"}
+        as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2k"}
         with changed_settings(spark, as_if_large):
             job(spark, sample_tables).explain("formatted")
         return re.findall(r"(?ms)^\(\d+\) (\w+)(.*?)(?=^\(\d+\) |\Z)", capsys.readouterr().out)

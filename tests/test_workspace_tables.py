@@ -33,12 +33,13 @@ def test_the_supplied_workspaces_match_a_plain_reading_of_their_files(spark, sam
         for path, (batch_id, content) in files.items()
         if path.rpartition("/")[0] in folders
     ]
-    result = build_workspace_tables(spark, sample_tables)
-    assert_rows(result.select("path", "catalog_name", "schema_name", "batch_id", "table_name", "n_rows", "amount"), expected)
+    columns = ["path", "catalog_name", "schema_name", "batch_id", "table_name", "n_rows", "amount"]
+    assert_rows(build_workspace_tables(spark, sample_tables).select(columns), expected)
 
 
 def test_schemas_share_or_keep_apart_their_tables_and_a_rerun_adds_nothing(spark, make_tables, tmp_path):
-    names = [("shop", "Sales", "a"), ("shop", "Sales", "a"), ("shop", "sales", "b"), ("depot", "sales", "a"), ("shop", "a b", "a")]
+    volumes = ["shop/Sales/a", "shop/Sales/a", "shop/sales/b", "depot/sales/a", "shop/bad name/a"]
+    names = [volume.split("/") for volume in volumes]
     columns = ["workspace_id", "catalog_name", "schema_name", "volume_name", "workload"]
     first, second = "/Volumes/shop/Sales/a", "/Volumes/shop/sales/b"
     held = {
@@ -52,7 +53,7 @@ def test_schemas_share_or_keep_apart_their_tables_and_a_rerun_adds_nothing(spark
     tables = make_tables(
         workspaces=[dict(zip(columns, (n, *row, "documents"))) for n, row in enumerate(names)],
         volume_files=[stored("", content, path=path) for path, content in held.items()],
-        load_requests=[request(1, 7, "/a", volume_path=first, kind="csv"), request(2, 7, "/a", volume_path=f"{first}/")],
+        load_requests=[request(1, 7, "/a", volume_path=first, kind="csv"), request(2, 7, "/a")],
         listing_responses=[listing(7, "/a", [file_entry("f")])],
         download_responses=[response(7, "f", f"{ORDER_HEADER}\n1,1,,,2,1.25,\n1,2,,,,4,\nbad".encode())],
     )
