@@ -98,7 +98,16 @@ def export_token_records(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _formatted(turns: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    typed = turns.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+    return chat.format_conversations(typed, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+
+
+def format_chats(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format all conversations for fine-tuning, with their loss spans and token counts."""
+    return _formatted(read_corpus_table(spark, tables_dir, "conversations"), tokenizer_dir)
+
+
 def formatted_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format plain-text ``turns`` (conv_id, turn, role, text), and digest each conversation as read back."""
-    typed = turns.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
-    return chat.read_back(chat.format_conversations(typed, tokenizer_path("byte_bpe_50k.json", tokenizer_dir)))
+    return chat.read_back(_formatted(turns, tokenizer_dir))
