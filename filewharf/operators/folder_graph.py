@@ -24,6 +24,8 @@ from filewharf.sources.output import Table
 # What one task holds in memory, and about how many links it should follow.
 MAX_EDGES_IN_TASK = 500_000
 STEPS_PER_TASK = 2_000_000
+# The steps are reckoned for the worst case, which trees stay far below, so a run is copied only this often.
+MAX_SHARES = 32
 
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
@@ -113,7 +115,7 @@ def _walk(
     ship_package(starts.sparkSession)
     edges = materialize(starts.unionByName(links, allowMissingColumns=True))
     n_starts, n_links = F.count_if(F.isnull("target")), F.count("target")
-    n_shares = F.least(n_starts, F.floor(n_starts * (n_links / STEPS_PER_TASK)) + 1)
+    n_shares = F.least(n_starts, F.floor(n_starts * (n_links / STEPS_PER_TASK)) + 1, F.lit(MAX_SHARES))
     runs = edges.groupBy("batch_id").agg(n_shares.alias("n_shares"), (F.count("*") <= MAX_EDGES_IN_TASK).alias("fits"))
     runs = materialize(runs.where("n_shares > 0"))
     edges = salted_lookup(edges, runs, ["batch_id"], ["node", "target"], "inner")
