@@ -29,6 +29,7 @@ _TOKEN = re.compile(
     | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+)) | (?P<keyword>[^\s\0()<>\[\]/%]+) | (?P<end>\Z) )""",
     re.VERBOSE,
 )
+_UNFINISHED_HEX = re.compile(rb"(?:<[0-9A-Fa-f\s]*|>)\Z")
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|\r\n?", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
@@ -179,6 +180,8 @@ class _Scanner:
     def token(self) -> tuple[str, bytes]:
         while True:
             token = _TOKEN.match(self.data, self.position)
+            if not (token or _UNFINISHED_HEX.search(self.data, self.position)):
+                raise PdfError("unreadable")
             kind, text, end = (token.lastgroup, token[token.lastgroup], token.end()) if token else (None, None, None)
             if kind == "literal":
                 text, end = _literal(self.data, end)

@@ -13,7 +13,7 @@ from filewharf.operators.common import salted_lookup, with_costly_column
 from filewharf.session import materialize
 
 # Kana and kanji come without spaces, so each of them starts a term of up to three characters.
-_UNSPACED = r"(?=([぀-鿿]{2,3}))."
+_UNSPACED = r"(?=([\u3040-\u9fff]{2,3}))."
 # Words and punctuation marks. Numbers say little about a category.
 _TERM = r"\p{L}+|[^\s\p{L}\p{N}]"
 # Every text counts as having this term. Its tiny weights follow the frequencies of the commonest labels,
