@@ -39,7 +39,7 @@ COMMON_WORDS = """
 """.split()
 
 # Kana and ideographs are written without spaces, so each counts as a word.
-_UNSPACED = r"぀-ヿ一-鿿"
+_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥%]"
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _MAX_BROADCAST_WINDOWS = 10_000_000

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two words",
-    "Ünïcödé ß İ 日本語のテキスト 🙂 é  no break\u0085s ",
+    "Ünïcödé ß İ 日本語のテキスト 🙂 e\u0301 \u00a0no\u2028break\u0085s ",
     "it's   spaced\n\n\nout,and.punctuated!?  <|endoftext|> 'll 12,345.6 \x00",
 ]
 
