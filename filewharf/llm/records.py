@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filewharf.llm.tables import texts_of
-from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.task_files import in_stretches, index_of, new_file, read_ranges, rolled_files
 from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.llm.tokenizing import ID_TYPE, share_encoder
 from filewharf.operators.common import deal_out
@@ -144,7 +144,7 @@ def _write_file(uri: str, records: Iterator[tuple[bytes, int]]) -> tuple:
 
 def read_index(files: DataFrame) -> DataFrame:
     """One row per record of the ``files`` in a manifest: its place, and the ids before it in all files."""
-    return map_partitions(deal_out(files.select("file", "start"), "file"), _entries, ENTRIES)
+    return in_stretches(map_partitions(deal_out(files.select("file", "start"), "file"), _entries, ENTRIES), "file")
 
 
 def _entries(batches: Batches) -> Iterator[tuple]:

@@ -9,10 +9,15 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filewharf.llm.tasks import Item
+from filewharf.operators.common import deal_out
 from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, partial_file
 
+_STRETCH_BYTES = 16 << 20
+
 
 def index_of(uri: str) -> str:
     return f"{uri}.idx"
@@ -46,6 +51,12 @@ def rolled_files(
         yield f"{folder}/part-{partition:07d}-{number:07d}{suffix}", some
 
 
+def in_stretches(entries: DataFrame, uri: str) -> DataFrame:
+    """Deal index ``entries`` out by stretches of their files, so that several tasks share a large file."""
+    stretches = deal_out(entries.withColumn("stretch", F.floor(F.col("offset") / _STRETCH_BYTES)), uri, "stretch")
+    return stretches.sortWithinPartitions(uri, "offset").drop("stretch")
+
+
 def read_ranges(entries: Iterable[tuple]) -> Iterator[tuple[tuple, bytes]]:
     """Each of ``entries``, which begin with (uri, offset, length), with the bytes at that place."""
     for uri, some in groupby(entries, lambda entry: entry[0]):

@@ -21,7 +21,7 @@ from filewharf.sources.filesystem import read_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _MEMORY_BYTES = 48 << 20
 _WORDS_PER_CALL = 512
 _ID_LISTS = pa.large_list(pa.uint32())
@@ -98,6 +98,7 @@ class Encoder:
             encoded = words.dictionary_encode()
             id_lists = self._look_up(encoded.dictionary).take(encoded.indices)
             yield from np.split(id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[first_words[1:]])
+        pa.default_memory_pool().release_unused()
 
     def _split(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with the white space before it, and where each text's words begin."""

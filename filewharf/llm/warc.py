@@ -22,7 +22,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filewharf.llm.task_files import index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.task_files import in_stretches, index_of, new_file, read_ranges, rolled_files
 from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
 from filewharf.session import materialize
@@ -188,7 +188,8 @@ def _fields(head: bytes) -> dict[str, str]:
 
 def read_index(archives: DataFrame) -> DataFrame:
     """One row per record of normalised ``archives``, from their sidecars alone."""
-    return map_partitions(deal_out(archives.select("archive").dropna(), "archive"), _entries, ENTRIES)
+    listed = deal_out(archives.select("archive").dropna(), "archive")
+    return in_stretches(map_partitions(listed, _entries, ENTRIES), "archive")
 
 
 def _entries(batches: Batches) -> Iterator[tuple]:
