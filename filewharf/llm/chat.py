@@ -32,6 +32,7 @@ DIGESTS = """
     conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
     formatted_chars BIGINT, n_tokens BIGINT, n_attachments BIGINT"""
 
+SEGMENT_TURNS = 1024
 TRAINED_ROLE = "assistant"
 MARKERS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), TRAINED_ROLE: ("<s>", "</s>")}
 # Any other role is spelled out between the first two of these.
@@ -141,11 +142,21 @@ def _segment_rows(transcripts: Iterator[tuple], encoder: Encoder) -> Iterator[tu
             yield *key, "".join(done.pieces), n_tokens, done.loss_spans, done.attachments
 
 
+def _from_turn(segment_turns: int) -> Column:
+    return F.col("turn") - F.pmod("turn", F.lit(segment_turns))
+
+
+def shared_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The ``conv_id`` of each conversation that ``format_conversations`` may share among several tasks."""
+    stretches = turns.select("conv_id", _from_turn(segment_turns)).distinct()
+    return stretches.groupBy("conv_id").count().where("count > 1").select("conv_id")
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_file: str,
     expansion: Expansion = Expansion(),
-    segment_turns: int = 1024,
+    segment_turns: int = SEGMENT_TURNS,
     segment_chars: int = 1 << 18,
 ) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, parts), where ``parts`` is an array of ``PART`` structs.
@@ -166,7 +177,7 @@ def format_conversations(
     def segments(batches: Batches) -> Iterator[tuple]:
         return _segment_rows(_transcripts(rows_of(batches), expansion, segment_chars), encoder())
 
-    from_turn = (F.col("turn") - F.pmod("turn", F.lit(segment_turns))).alias("from_turn")
+    from_turn = _from_turn(segment_turns).alias("from_turn")
     ordered = (
         turns.select("conv_id", from_turn, "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
         .repartition("conv_id", "from_turn")
@@ -200,20 +211,20 @@ def _digest(conv_id: int | None, segments: Iterable[tuple]) -> tuple:
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars, n_tokens, n_attachments
 
 
-def read_back(segments: DataFrame) -> DataFrame:
+def read_back(segments: DataFrame, gather: bool = True) -> DataFrame:
     """Parse formatted conversations again, and give each one's totals and SHA-256 digests.
 
     ``turns_sha256`` covers role, newline, content, newline for every turn, and ``loss_sha256`` the
     unescaped text under the loss spans. SHA-256 cannot be split, so the segments of a conversation
-    stream through one task, one at a time.
+    stream through one task, one at a time. There is no need to ``gather`` those that come straight
+    from ``format_conversations`` if none of them is among the ``shared_conversations``.
     """
 
     def digests(batches: Batches) -> Iterator[tuple]:
         return (_digest(*conversation) for conversation in groupby(rows_of(batches), lambda row: row[0]))
 
-    ordered = (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("from_turn"), "segment")
-        .select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments").alias("n_attachments"))
-    )
-    return map_partitions(ordered, digests, DIGESTS)
+    if gather:
+        segments = segments.repartition("conv_id")
+        segments = segments.sortWithinPartitions("conv_id", F.asc_nulls_last("from_turn"), "segment")
+    needed = segments.select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments").alias("n_attachments"))
+    return map_partitions(needed, digests, DIGESTS)

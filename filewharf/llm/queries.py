@@ -15,6 +15,7 @@ from filewharf.llm.sharding import shuffle_into_shards
 from filewharf.llm.tables import read_corpus_table, texts_of
 from filewharf.llm.token_counts import count_word_pieces, read_word_pieces
 from filewharf.llm.tokenizing import tokenizer_path
+from filewharf.operators.common import broadcast_if_few
 from filewharf.session import fresh_folder
 
 
@@ -110,4 +111,7 @@ def format_chats(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 
 def formatted_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format plain-text ``turns`` (conv_id, turn, role, text), and digest each conversation as read back."""
-    return chat.read_back(_formatted(turns, tokenizer_dir))
+    shared = broadcast_if_few(chat.shared_conversations(turns))
+    is_shared = turns["conv_id"].eqNullSafe(shared["conv_id"])
+    whole, split = (_formatted(turns.join(shared, is_shared, how), tokenizer_dir) for how in ("left_anti", "left_semi"))
+    return chat.read_back(whole, gather=False).union(chat.read_back(split))
