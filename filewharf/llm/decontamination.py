@@ -92,14 +92,22 @@ def _is_slot(element: Column) -> Column:
 def _benchmark_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = materialize(_readings(items.withColumn("item_hash", F.xxhash64("text"))))
-    items = items.withColumn("item_words", F.size("words")).where(F.col("item_words") >= min_item_words)
+    items = items.withColumn("item_words", F.size("words")).where("item_words > 0")
     windows = _windows(items, F.array(F.least("item_words", F.lit(window))))
-    # A template that is mostly placeholders would match any table of figures or list of names.
-    is_telling = 2 * F.size(F.filter("slots", _is_slot)) <= F.col("length") + 2
+    # A template that is very short or mostly placeholders would match any table of figures or list of names.
+    length = F.col("length")
+    is_telling = (length >= min_item_words) & (2 * F.size(F.filter("slots", _is_slot)) <= length + 2)
     windows = windows.where((F.col("is_template") == 0) | is_telling)
     return materialize(windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}))
 
 
+def _window_lengths(index: DataFrame, min_item_words: int) -> Column:
+    """The lengths of a document's windows: those in the ``index``, or its own if it is a very short text."""
+    indexed = index.select("length").where(F.col("length") >= min_item_words).distinct().collect()
+    lengths, n_words = [row.length for row in indexed] or [min_item_words], F.size("words")
+    return F.when(n_words < min_item_words, F.array(n_words)).otherwise(F.lit(lengths))
+
+
 def _is_consistent(bindings: Column) -> Column:
     """Whether distinct ``bindings`` give each item value one document value, and no two names the same."""
     names = F.filter(bindings, lambda binding: binding["slots"] == _NAME)
@@ -117,14 +125,17 @@ def find_leaks(
     their share ``coverage``, and whether some of them match only once ``reparameterised``. Case,
     punctuation and spacing never matter.
 
-    Null and empty texts match nothing, and items under ``min_item_words`` cannot be told from
-    ordinary prose and are left out. Items with equal texts are reported under their smallest id.
+    An item shorter than both ``min_item_words`` and a window cannot be told from ordinary prose, so
+    it has leaked only into a document that consists of just its words.
+
+    Null and empty texts match nothing. Items with equal texts are reported under their smallest id.
     Rows that share a ``doc_id``, null included, count as one document. An empty table gives no rows.
     """
+    min_item_words = min(min_item_words, window)
     index = _benchmark_windows(benchmark.select("item_id", "text"), window, min_item_words)
-    lengths = [length for (length,) in index.select("length").distinct().collect()] or [window]
+    lengths = _window_lengths(index, min_item_words)
     known = broadcast_if_few(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
-    windows = _windows(_readings(texts_of(docs)), F.lit(lengths)).select("doc_id", "at", "key", "values")
+    windows = _windows(_readings(texts_of(docs)), lengths).select("doc_id", "at", "key", "values")
     hits = materialize(windows.join(known, "key", "left_semi"))
 
     bindings = F.filter(

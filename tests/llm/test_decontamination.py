@@ -46,7 +46,13 @@ def test_odd_items(spark):
     items = [(1, None), (2, ""), (3, "too short"), (5, ITEM), (4, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, figures)]
     texts = [f"{ITEM} " * 1_500, f"so {SHORT_ITEM.upper()}!", "too short", figures, " ".join(map(str, range(50, 90)))]
     found = leaks(spark, texts, items).select("doc_id", "item_id", "coverage")
-    assert_rows(found, [(0, 4, 1.0), (1, None, 1.0), (3, 6, 1.0)])
+    assert_rows(found, [(0, 4, 1.0), (1, None, 1.0), (2, 3, 1.0), (3, 6, 1.0)])
+
+
+def test_a_very_short_item_leaks_only_as_a_whole_document(spark):
+    items = [(1, "Name 3 primes"), (2, "?!"), (3, ITEM)]
+    texts = ["name 3 primes!", "Name 4 primes", "Please name 3 primes", f"{prose(1, 20)} name 3 primes", "?!", ""]
+    assert_rows(leaks(spark, texts, items).select("doc_id", "item_id", "n_matched"), [(0, 1, 3)])
 
 
 def test_clean_rows_stay_whole_and_leaks_go(spark):
