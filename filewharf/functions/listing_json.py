@@ -18,7 +18,7 @@ _INT64 = range(-(2**63), 2**63)
 def read_listing(body: str) -> dict:
     """Whether ``body`` ``is_json`` and, if it is an array, its ``entries``."""
     try:
-        value = _DECODER.decode(_flattened(body))
+        value = _parsed(body)
     except ValueError:
         return {"is_json": False}
     return {"is_json": True, "entries": list(map(_entry, value)) if isinstance(value, list) else None}
@@ -35,6 +35,13 @@ def _refuse(constant: str) -> None:
 _DECODER = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse)
 
 
+def _parsed(body: str) -> object:
+    try:
+        return _DECODER.decode(body)
+    except RecursionError:
+        return _DECODER.decode(_flattened(body))
+
+
 def _flattened(body: str) -> str:
     """``body`` with whatever is nested within its entries checked and emptied, from the inside out."""
     levels, position = [[]], 0

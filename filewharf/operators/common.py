@@ -109,10 +109,10 @@ def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(n_tasks, *key)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle a scan by ``key`` if it has too few splits to use every core. Large scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) -> Iterator[pa.RecordBatch]:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filewharf.functions.listing_json import TEXT_KEYS, read_listing
-from filewharf.operators.common import per_file, with_costly_column
+from filewharf.operators.common import per_file, spread, with_costly_column
 
 # Listing responses that are equal in these columns are copies of each other.
 LISTING_KEY = ["batch_id", "listing_url"]
 
 _ENTRY = f"struct<{', '.join(f'{key}: string' for key in TEXT_KEYS)}, size: bigint, skip_reason: string>"
-_RAW_ENTRY = f"struct<{', '.join(f'{key}: variant' for key in TEXT_KEYS)}, size: variant>"
+# A string is the only JSON type that converts to binary. A variant costs a copy, but tells null from absent.
+_RAW_ENTRY = "struct<name: binary, type: binary, sha: binary, url: binary, download_url: variant, size: variant>"
 
 
 def listing_url(api_url: str) -> Column:
@@ -54,7 +55,6 @@ def decode_listings(listings: DataFrame) -> DataFrame:
 
 
 def _entry(element: Column) -> Column:
-    # A string is the only JSON type that converts to binary.
     texts = {key: element[key].try_cast("binary").cast("string") for key in TEXT_KEYS}
     size = F.when(F.schema_of_variant(element["size"]) == "BIGINT", element["size"].cast("bigint"))
     skip_reason = (
@@ -66,10 +66,15 @@ def _entry(element: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """``decode_listings`` for a log of listing responses, with its ``http_status``. Copies are parsed once."""
+    answers = spread(responses.select(*LISTING_KEY, "http_status", "body"), *LISTING_KEY)
+    return decode_listings(answers.dropDuplicates(LISTING_KEY))
+
+
 def readable_listings(responses: DataFrame) -> DataFrame:
     """One row, with its ``entries``, per listing response whose body is a JSON array."""
-    listings = decode_listings(responses.select(*LISTING_KEY, "body").dropDuplicates(LISTING_KEY))
-    return listings.where("entries IS NOT NULL").select(*LISTING_KEY, "entries")
+    return decode_responses(responses).where("entries IS NOT NULL").select(*LISTING_KEY, "entries")
 
 
 def bad_listings(listings: DataFrame) -> DataFrame:

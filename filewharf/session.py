@@ -30,6 +30,10 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so executors need not ask for them remotely while compiling a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Waves and micro-batches repeat more generated classes than the default of 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()

@@ -15,7 +15,7 @@ from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
 from filewharf.operators.common import lookup, split_by_range, within_range_of, without_copies
 from filewharf.operators.downloads import with_status
-from filewharf.operators.listings import LISTING_KEY, decode_listings, listing_url
+from filewharf.operators.listings import LISTING_KEY, decode_responses, listing_url
 from filewharf.sources.files import write_files
 from filewharf.sources.tables import read_table
 
@@ -112,8 +112,7 @@ class RecordedHost(Host):
         return self.download_responses.where("attempt = 1")
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
-        answers = self.listing_responses.select(*LISTING_KEY, "http_status", "body")
-        return lookup(requests, decode_listings(answers.dropDuplicates(LISTING_KEY)), LISTING_KEY)
+        return lookup(requests, decode_responses(self.listing_responses), LISTING_KEY)
 
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
         # Measured in the scan, so no content is shuffled. Spark prunes the checksums a job leaves unused.

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import decoded_name
-from filewharf.operators.listings import decode_listings, explode_entries, filter_downloadable
+from filewharf.operators.listings import decode_listings, decode_responses, explode_entries, filter_downloadable
 from filewharf.plans.ingest_steps import derive_file_name
+from filewharf.sources.tables import read_table
 from tests.support.compare import assert_rows
-from tests.support.tables import response
+from tests.support.tables import file_entry, listing, response
 
 
 def decoded(spark, bodies):
@@ -56,6 +57,15 @@ def test_an_element_beyond_the_limits_of_the_jvm_parser_costs_no_entry(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_a_log_of_one_split_is_parsed_on_every_core_and_copies_once(spark, make_tables):
+    cores = spark.sparkContext.defaultParallelism
+    logged = [listing(1, f"/{n}", [file_entry("f")]) for n in range(50 * cores)]
+    responses = read_table(spark, make_tables(listing_responses=logged * 2), "listing_responses")
+    found = decode_responses(responses).select("outcome", F.spark_partition_id().alias("task")).collect()
+    assert [row.outcome for row in found] == ["ok"] * len(logged)
+    assert len({row.task for row in found}) == cores
+
+
 def test_raw_and_decoded_names(spark, make_tables):
     cases = {
         "a%20b+c.pdf?t=1": ("a%20b+c.pdf?t=1", "a b+c.pdf", True),
