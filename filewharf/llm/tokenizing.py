@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 8 << 20
 _MEMORY_BYTES = 48 << 20
-_WORDS_PER_CALL = 512
-_ID_LISTS = pa.large_list(pa.uint32())
+_WORDS_AT_ONCE = 8192
+_WORDS_PER_CALL = 64
+_SEPARATOR = " ~"
 
 # The last bytes, in UTF-8, of the characters beyond ASCII that count or once counted as white space.
 _SPACE_ENDINGS = {*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
@@ -74,6 +76,13 @@ def _word_breaks() -> np.ndarray:
     return breaks
 
 
+def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts``, without a copy, and the bounds of each within them."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, remembering recent words.
 
@@ -85,11 +94,15 @@ class Encoder:
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._tokenizer, self._memory_bytes, self._breaks = tokenizer, memory_bytes, _word_breaks()
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._id_lists = pa.large_list(pa.uint16() if max(tokenizer.get_vocab().values()) < 1 << 16 else pa.uint32())
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], self._id_lists)
+        self._separator_ids = self._library_ids(_SEPARATOR)
         pairs = (chr(before) + chr(after) for before, after in np.argwhere(self._breaks[:0x80]))
         probe = " ".join(f"the{pair}com {pair}{pair[1]}" for pair in pairs)
-        if next(self.encode(pa.array([probe]))).tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        probed = next(self.encode(pa.array([probe]))).tolist()
+        if probed != self._library_ids(probe) or self._ids != self._one_by_one(self._words.to_pylist()):
             self._breaks[:] = False
+            self._words, self._ids = self._words[:0], self._ids[:0]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each of ``texts``, none of which may be null."""
@@ -97,34 +110,67 @@ class Encoder:
             words, first_words = self._split(some.cast(pa.large_string()))
             encoded = words.dictionary_encode()
             id_lists = self._look_up(encoded.dictionary).take(encoded.indices)
-            yield from np.split(id_lists.values.to_numpy(), id_lists.offsets.to_numpy()[first_words[1:]])
+            ids = id_lists.values.to_numpy().astype(ID_TYPE)
+            yield from np.split(ids, id_lists.offsets.to_numpy()[first_words[1:]])
         pa.default_memory_pool().release_unused()
 
     def _split(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with the white space before it, and where each text's words begin."""
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data, bounds = data[int(bounds[0]) : int(bounds[-1])], bounds - bounds[0]
-        content = np.frombuffer(data, np.uint8)
+        content, bounds = _bytes_of(texts)
         is_start = np.ones(len(content) + 1, bool)
         is_start[1:-1] = self._breaks.ravel()[(content[:-1].astype(np.uint16) << 8) | content[1:]]
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
         return words, np.searchsorted(starts, bounds[:-1])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         while self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             # Frequent words turn up early, so the older half is the one to keep.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-        new = words.filter(pa.array(is_new))
-        found = [self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *found])
+        # Arrow hashes the second array anew in every call, so that has to be the smaller one.
+        asked_at = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
+        is_new, is_joinable = places < 0, self._are_joinable(words)
+        together, alone = np.flatnonzero(is_new & is_joinable), np.flatnonzero(is_new & ~is_joinable)
+        found = [
+            tokenize(words.take(which[at : at + _WORDS_AT_ONCE]).to_pylist())
+            for which, tokenize in ((together, self._joined), (alone, self._one_by_one))
+            for at in range(0, len(which), _WORDS_AT_ONCE)
+        ]
+        new = np.concatenate([together, alone])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays([self._ids, *found])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def _are_joinable(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Which ``words`` have a word break on both sides when they stand between separators."""
+        content, bounds = _bytes_of(words)
+        joinable = (bounds[:-1] < bounds[1:]) & (len(self._separator_ids) == 1)
+        first, last = content[bounds[:-1][joinable]], content[bounds[1:][joinable] - 1]
+        joinable[joinable.copy()] = self._breaks[ord(_SEPARATOR[-1]), first] & self._breaks[last, ord(_SEPARATOR[0])]
+        return joinable
+
+    def _joined(self, words: list[str]) -> pa.Array:
+        """A call costs more than a word does, so many share one text, whose ids are cut at the separator's."""
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids, lengths = [], [[0]]
+        for some in calls:
+            found = np.array(self._library_ids(_SEPARATOR.join(some) + _SEPARATOR), ID_TYPE)
+            is_separator = found == self._separator_ids[0]
+            if np.count_nonzero(is_separator) == len(some):
+                ids.append(found[~is_separator])
+                lengths.append(np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
+            else:
+                # One of the words has the separator's id among its own.
+                apart = list(map(self._library_ids, some))
+                ids.append(np.fromiter(chain.from_iterable(apart), ID_TYPE))
+                lengths.append(list(map(len, apart)))
+        return pa.LargeListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(ids)).cast(self._id_lists)
+
+    def _one_by_one(self, words: list[str]) -> pa.Array:
+        return pa.array(list(map(self._library_ids, words)), self._id_lists)
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
