@@ -5,12 +5,13 @@ units are typed placeholders. Windows of both are hash-joined with those of the
 at the same offset form a passage, which counts only if its slots are filled consistently: a value
 that recurs in the item recurs in the document, and different names stay different.
 
-All of it is Spark expressions. Only windows that occur in the benchmark leave the scan.
+All of it is Spark expressions. Only windows that occur in the benchmark leave the scan, and a
+stock phrase too short to be a leak does not pair its documents with all the items that use it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filewharf.llm.tables import texts_of, without
@@ -108,6 +109,40 @@ def _window_lengths(index: DataFrame, min_item_words: int) -> Column:
     return F.when(n_words < min_item_words, F.array(n_words)).otherwise(F.lit(lengths))
 
 
+def _with_stock_phrase(index: DataFrame, hits: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The windows that have ``hits``. Per item, ``is_stock`` marks the most frequent stretch one word short of a leak."""
+    same_item = Window.partitionBy(*_ITEM)
+    stretch = same_item.orderBy("item_at").rangeBetween(0, max(min_words - window - 1, 0))
+    found = index.join(hits.groupBy("key").count(), "key").withColumn("count", F.sum("count").over(stretch))
+    first = F.min(F.struct(-F.col("count"), "item_at")).over(same_item)["item_at"]
+    last = first + F.least("item_words", F.lit(min_words)) - 1 - F.col("length")
+    return materialize(found.withColumn("is_stock", F.col("item_at").between(first, last)).drop("count"))
+
+
+def matching_windows(
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_item_words: int = 6
+) -> DataFrame:
+    """All equal windows of each document and item that may be a leak by the rules of ``find_leaks``.
+
+    No leak lies within the item's stock phrase alone. Its other windows therefore find the
+    documents, and those of the phrase are looked up for these documents only.
+    """
+    min_item_words = min(min_item_words, window)
+    index = _benchmark_windows(benchmark.select("item_id", "text"), window, min_item_words)
+    lengths = _window_lengths(index, min_item_words)
+    known = broadcast_if_few(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
+    windows = _windows(_readings(texts_of(docs)), lengths).select("doc_id", "at", "key", "values")
+    hits = materialize(windows.join(known, "key", "left_semi"))
+
+    index = _with_stock_phrase(index, hits, window, min_words)
+    telling = materialize(salted_lookup(hits, index.where("NOT is_stock"), ["key"], ["doc_id", "at"], "inner"))
+    pairs = telling.select(F.col("doc_id").alias("paired_id"), "item_hash").distinct()
+    stock = index.where("is_stock").withColumnRenamed("key", "stock_key")
+    asked = salted_lookup(pairs, stock, ["item_hash"], ["paired_id"], "inner")
+    is_hit = F.col("paired_id").eqNullSafe(F.col("doc_id")) & (F.col("stock_key") == F.col("key"))
+    return telling.union(asked.join(hits, is_hit).select(telling.columns))
+
+
 def _is_consistent(bindings: Column) -> Column:
     """Whether distinct ``bindings`` give each item value one document value, and no two names the same."""
     names = F.filter(bindings, lambda binding: binding["slots"] == _NAME)
@@ -131,20 +166,13 @@ def find_leaks(
     Null and empty texts match nothing. Items with equal texts are reported under their smallest id.
     Rows that share a ``doc_id``, null included, count as one document. An empty table gives no rows.
     """
-    min_item_words = min(min_item_words, window)
-    index = _benchmark_windows(benchmark.select("item_id", "text"), window, min_item_words)
-    lengths = _window_lengths(index, min_item_words)
-    known = broadcast_if_few(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
-    windows = _windows(_readings(texts_of(docs)), lengths).select("doc_id", "at", "key", "values")
-    hits = materialize(windows.join(known, "key", "left_semi"))
-
     bindings = F.filter(
         F.arrays_zip("slots", "item_values", "values"),
         lambda binding: (F.col("is_template") == 1) & _is_slot(binding["slots"]),
     )
     # A passage has at most one window per word of its item, which bounds these sets.
     passages = (
-        salted_lookup(hits, index, ["key"], ["doc_id", "at"], "inner")
+        matching_windows(docs, benchmark, window, min_words, min_item_words)
         .groupBy("doc_id", *_ITEM, "length", "is_template", F.col("at") - F.col("item_at"))
         .agg(F.collect_set("item_at").alias("starts"), F.collect_set(bindings).alias("bindings"))
         .where(_is_consistent(F.array_distinct(F.flatten("bindings"))))

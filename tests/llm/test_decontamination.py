@@ -1,6 +1,6 @@
 import re
 
-from filewharf.llm.decontamination import drop_contaminated, find_leaks
+from filewharf.llm.decontamination import drop_contaminated, find_leaks, matching_windows
 from filewharf.llm.queries import find_benchmark_leaks
 from filewharf.llm.tables import SCHEMAS
 from tests.llm.corpus import assert_native, frame, odd_documents, prose, with_clashing_columns
@@ -55,6 +55,17 @@ def test_a_very_short_item_leaks_only_as_a_whole_document(spark):
     assert_rows(leaks(spark, texts, items).select("doc_id", "item_id", "n_matched"), [(0, 1, 3)])
 
 
+def test_a_stock_phrase_pairs_no_documents_with_items_but_counts_within_a_leak(spark):
+    phrase = "which of the following statements is the most likely to hold"
+    endings = [" ".join([a + b + "x", a + b + "y", a + b + "z"]) for a in "bcdfghjklm" for b in "bcdfghjklm"]
+    items = frame(spark, [(n, f"{phrase} {ending}") for n, ending in enumerate(endings)], SCHEMAS["benchmark"])
+    clean = [(n, f"{prose(n, 5)} {phrase} true") for n in range(500)]
+    leaked = [(500, f"{phrase} {endings[4][:7]}"), (None, f"{phrase} {endings[5]}")]
+    docs = frame(spark, [*clean, *leaked, (501, f"{phrase} {endings[6][:3]}")])
+    assert_rows(matching_windows(docs, items).select("doc_id", "item_id").distinct(), [(500, 4), (None, 5)])
+    assert_rows(find_leaks(docs, items).select("doc_id", "item_id", "n_matched"), [(500, 4, 13), (None, 5, 14)])
+
+
 def test_clean_rows_stay_whole_and_leaks_go(spark):
     clean = [row for row in odd_documents() if row[0] is not None]
     leaked = [(200, f"{prose(5, 30_000)} {ITEM}"), (201, ITEM), (201, ITEM), (None, ITEM)]
