@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,9 @@ ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 8 << 20
 _MEMORY_BYTES = 48 << 20
 _WORDS_AT_ONCE = 8192
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 128
 _SEPARATOR = " ~"
+_END_OF_WORD = -1
 
 # The last bytes, in UTF-8, of the characters beyond ASCII that count or once counted as white space.
 _SPACE_ENDINGS = {*range(0x80, 0x8B), 0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF}
@@ -154,20 +154,19 @@ class Encoder:
 
     def _joined(self, words: list[str]) -> pa.Array:
         """A call costs more than a word does, so many share one text, whose ids are cut at the separator's."""
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids, lengths = [], [[0]]
-        for some in calls:
-            found = np.array(self._library_ids(_SEPARATOR.join(some) + _SEPARATOR), ID_TYPE)
+        marked = []
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            found = np.fromiter(self._library_ids(_SEPARATOR.join(some) + _SEPARATOR), np.int64)
             is_separator = found == self._separator_ids[0]
             if np.count_nonzero(is_separator) == len(some):
-                ids.append(found[~is_separator])
-                lengths.append(np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
+                marked.append(np.where(is_separator, _END_OF_WORD, found))
             else:
                 # One of the words has the separator's id among its own.
-                apart = list(map(self._library_ids, some))
-                ids.append(np.fromiter(chain.from_iterable(apart), ID_TYPE))
-                lengths.append(list(map(len, apart)))
-        return pa.LargeListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(ids)).cast(self._id_lists)
+                marked += ([*self._library_ids(word), _END_OF_WORD] for word in some)
+        ids = np.concatenate(marked)
+        offsets = np.append(0, np.flatnonzero(ids == _END_OF_WORD) - np.arange(len(words)))
+        return pa.LargeListArray.from_arrays(offsets, ids[ids != _END_OF_WORD]).cast(self._id_lists)
 
     def _one_by_one(self, words: list[str]) -> pa.Array:
         return pa.array(list(map(self._library_ids, words)), self._id_lists)
