@@ -6,6 +6,8 @@ without a shuffle. Words are runs of anything but ASCII white space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,16 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_PLACE_BITS = 31
+
+
+def _recurring(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The elements of the sorted array ``ordered`` that have the same ``key`` as a neighbour."""
+
+    def equals_neighbour(element: Column, rank: Column) -> Column:
+        return (key(element) == key(F.get(ordered, rank - 1))) | (key(element) == key(F.get(ordered, rank + 1)))
+
+    return F.filter(ordered, equals_neighbour)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -26,16 +38,20 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     the lines with a word, ``n_dup_lines`` those equal to an earlier one, and ``n_repeat_words`` the
     words in any three-word window that occurs more than once. A null text counts as empty.
     """
-    text, words, lines, windows = F.col("text"), F.col("words"), F.col("lines"), F.col("windows")
+    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
-    def window_at(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+    def hash_and_place(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), _PLACE_BITS).bitwiseOR(at)
 
-    def equals_neighbour(window: Column, rank: Column) -> Column:
-        return (window.text == F.get(windows, rank - 1).text) | (window.text == F.get(windows, rank + 1).text)
+    def spelled_out(hashed: Column) -> Column:
+        at = hashed.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("text"), at.alias("at"))
 
-    all_windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window_at)
-    repeated = F.transform(F.filter(windows, equals_neighbour), lambda window: F.sequence(window.at, window.at + 2))
+    # Numbers sort much faster than texts, so only the windows whose hash recurs are compared by their words.
+    hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hash_and_place)
+    suspects = F.transform(_recurring("hashes", lambda hashed: F.shiftright(hashed, _PLACE_BITS)), spelled_out)
+    repeats = _recurring("suspects", lambda window: window.text)
+    repeated = F.transform(repeats, lambda window: F.sequence(window.at, window.at + 2))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -51,7 +67,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         docs.select(F.struct("*").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .withColumn("windows", F.sort_array(all_windows))
+        .withColumn("hashes", F.sort_array(hashes))
+        .withColumn("suspects", F.sort_array(suspects))
     )
     statistics = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
     return with_costly_column(rows, "statistics", statistics).select("doc", "statistics.*")
