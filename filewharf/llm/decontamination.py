@@ -94,10 +94,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_item_words: int) -
     items = materialize(_readings(items.withColumn("item_hash", F.xxhash64("text"))))
     items = items.withColumn("item_words", F.size("words")).where("item_words > 0")
     windows = _windows(items, F.array(F.least("item_words", F.lit(window))))
-    # A template that is very short or mostly placeholders would match any table of figures or list of names.
-    length = F.col("length")
-    is_telling = (length >= min_item_words) & (2 * F.size(F.filter("slots", _is_slot)) <= length + 2)
-    windows = windows.where((F.col("is_template") == 0) | is_telling)
+    # The template of a very short item would match ordinary prose.
+    windows = windows.where((F.col("is_template") == 0) | (F.col("length") >= min_item_words))
     return materialize(windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}))
 
 
@@ -115,6 +113,11 @@ def _is_consistent(bindings: Column) -> Column:
     return is_function & (F.size(F.array_distinct(names["values"])) == F.size(names))
 
 
+def _literal_positions() -> Column:
+    """Where the words of a window that are no placeholders stand in its item."""
+    return F.array_compact(F.transform("slots", lambda slot, n: F.when(~_is_slot(slot), F.col("item_at") + n)))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_item_words: int = 6
 ) -> DataFrame:
@@ -125,6 +128,9 @@ def find_leaks(
     their share ``coverage``, and whether some of them match only once ``reparameterised``. Case,
     punctuation and spacing never matter.
 
+    A passage with changed values must keep some of the item's other words, anywhere along its length:
+    half a window less one, so three by default. A bare table of figures or list of names keeps none.
+
     An item shorter than both ``min_item_words`` and a window cannot be told from ordinary prose, so
     it has leaked only into a document that consists of just its words.
 
@@ -142,12 +148,18 @@ def find_leaks(
         F.arrays_zip("slots", "item_values", "values"),
         lambda binding: (F.col("is_template") == 1) & _is_slot(binding["slots"]),
     )
+    n_literals = F.size(F.array_distinct(F.flatten("literals")))
+    is_telling = (F.col("is_template") == 0) | (2 * (n_literals + 1) >= F.col("length"))
     # A passage has at most one window per word of its item, which bounds these sets.
     passages = (
         salted_lookup(hits, index, ["key"], ["doc_id", "at"], "inner")
         .groupBy("doc_id", *_ITEM, "length", "is_template", F.col("at") - F.col("item_at"))
-        .agg(F.collect_set("item_at").alias("starts"), F.collect_set(bindings).alias("bindings"))
-        .where(_is_consistent(F.array_distinct(F.flatten("bindings"))))
+        .agg(
+            F.collect_set("item_at").alias("starts"),
+            F.collect_set(bindings).alias("bindings"),
+            F.collect_set(_literal_positions()).alias("literals"),
+        )
+        .where(is_telling & _is_consistent(F.array_distinct(F.flatten("bindings"))))
     )
     covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("length") - 1)))
     matched = (

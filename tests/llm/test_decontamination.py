@@ -41,6 +41,33 @@ def test_changed_slots_are_caught_only_if_they_are_consistent(spark):
     assert_rows(result.select("doc_id", "item_id", "reparameterised"), expected)
 
 
+def test_questions_that_are_mostly_slots_are_caught_but_bare_figures_are_not(spark):
+    # Questions and their altered copies, made up for this test.
+    money = "{} has ${}, {} has ${}, {} has ${}. Who has the most?"
+    race = "{} ran {} km, {} ran {} km, {} ran {} km, {} ran {} km. Who ran farthest?"
+    figures, other_figures = (" ".join(map(str, range(first, first + 15))) for first in (0, 50))
+    items = [
+        (1, money.format("Tom", 5, "Ann", 3, "Bob", 7)),
+        (2, race.format("Tom", 5, "Ann", 3, "Bob", 7, "Sue", 2)),
+        (3, f"What is the mean of {figures}?"),
+    ]
+    caught = [
+        money.format("Tom", 8, "Ann", 1, "Bob", 4),
+        race.format("Tom", 9, "Ann", 6, "Bob", 1, "Sue", 4),
+        f"{prose(0, 40)} {money.format('Li', 8, 'Bo', 1, 'Al', 4).replace('$', '€')} {prose(1, 40)}",
+        f"{prose(2, 40)} {race.format('Li', 9, 'Bo', 6, 'Al', 1, 'Di', 4).replace('km', 'miles')} {prose(3, 40)}",
+        f"What is the mean of {other_figures}?",
+    ]
+    clean = [
+        money.format("Li", 8, "Li", 1, "Al", 4),
+        race.format("Li", 9, "Bo", 6, "Bo", 1, "Di", 4),
+        other_figures,
+        f"a table of {other_figures}",
+    ]
+    found = leaks(spark, caught + clean, items).select("doc_id", "item_id", "n_matched", "reparameterised")
+    assert_rows(found, [(0, 1, 16, True), (1, 2, 19, True), (2, 1, 16, True), (3, 2, 19, True), (4, 3, 20, True)])
+
+
 def test_odd_items(spark):
     figures = " ".join(map(str, range(20)))
     items = [(1, None), (2, ""), (3, "too short"), (5, ITEM), (4, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, figures)]
