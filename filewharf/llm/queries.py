@@ -62,13 +62,15 @@ def judge_document_quality(spark: SparkSession, tables_dir: str, max_examples: i
 
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 8, seed: int = 0) -> DataFrame:
     """Shuffle all documents into shards of equal row counts, and give each its place, size and checksum."""
-    docs = texts_of(read_corpus_table(spark, tables_dir, "documents")).select(
+    docs = texts_of(read_corpus_table(spark, tables_dir, "documents"))
+    return shuffle_into_shards(docs, n_shards, seed=seed).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + 1).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs, n_shards, seed=seed).select(
-        *docs.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

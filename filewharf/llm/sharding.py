@@ -55,7 +55,7 @@ def shuffle_into_shards(
     A hash of ``key`` picks a row's source block, so the result depends on the keys and ``seed`` but
     not on how the input is partitioned, and a repeated task gives the same places. A task sorts
     about one in ``n_blocks`` of the rows however few the shards are; the matrix has the square of
-    that many cells. Pass narrow rows and join wide columns afterwards.
+    that many cells. Each row is shuffled twice, with all its columns.
 
     Rows with equal or null keys get places of their own, in either order. Columns that are already
     named ``shard`` or ``slot`` are replaced and all others kept. No rows give no rows.

@@ -7,6 +7,7 @@ import pytest
 
 from filewharf.llm.queries import shard_documents
 from filewharf.llm.sharding import communication_matrix, draw_without_replacement, shuffle_into_shards
+from filewharf.session import materialize
 from tests.llm.corpus import assert_native, frame, odd_documents, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows
@@ -52,6 +53,22 @@ def test_no_rows_give_no_rows(spark):
     assert shuffle_into_shards(frame(spark, []), 8).isEmpty()
 
 
+def test_the_texts_reach_the_shards_and_are_digested_there(spark, tmp_path, monkeypatch):
+    sharded = []
+
+    def shuffle_and_keep(*args, **options):
+        sharded.append(materialize(shuffle_into_shards(*args, **options)))
+        return sharded[0]
+
+    monkeypatch.setattr("filewharf.llm.queries.shuffle_into_shards", shuffle_and_keep)
+    frame(spark, odd_documents()).write.parquet(f"{tmp_path}/documents.parquet")
+    result = shard_documents(spark, str(tmp_path))
+    assert_rows(sharded[0].select("doc_id", "text"), [(doc_id, text or "") for doc_id, text in odd_documents()])
+    arrived = [(row.shard, row.slot, row.text.encode()) for row in sharded[0].collect()]
+    expected = [(shard, slot, len(text) + 1, zlib.crc32(text)) for shard, slot, text in arrived]
+    assert_rows(result.select("shard", "slot", "size", "text_crc32"), expected)
+
+
 def test_the_corpus_fills_eight_shards_natively(spark, sample_tables):
     result = shard_documents(spark, sample_tables)
     assert_native(result)
