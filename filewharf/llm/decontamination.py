@@ -41,6 +41,8 @@ COMMON_WORDS = """
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥%]"
+# What ends a line, a sentence or a label. The marks within 1.5, 12:30 and example.org do not.
+_BREAK = r"[\v!?…。！？：؟।]|[.:](?![\p{Ll}0-9])"
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _MAX_BROADCAST_WINDOWS = 10_000_000
 _ITEM = ["item_id", "item_hash", "item_words"]
@@ -99,11 +101,30 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_item_words: int) -
     return materialize(windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}))
 
 
-def _window_lengths(index: DataFrame, min_item_words: int) -> Column:
-    """The lengths of a document's windows: those in the ``index``, or its own if it is a very short text."""
-    indexed = index.select("length").where(F.col("length") >= min_item_words).distinct().collect()
-    lengths, n_words = [row.length for row in indexed] or [min_item_words], F.size("words")
-    return F.when(n_words < min_item_words, F.array(n_words)).otherwise(F.lit(lengths))
+def _sentence_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row per verbatim window of one of ``lengths`` that starts and ends where a line or sentence does."""
+    # A word gives an empty mark, so a break's position less the breaks before it counts the words before it.
+    marks = F.regexp_extract_all(F.concat(F.lit("\n"), "text", F.lit("\n")), F.lit(f"{_TOKEN}|({_BREAK})"), 1)
+    breaks = F.array_compact(F.transform(marks, lambda mark, position: F.when(mark != "", position)))
+    edges = F.array_distinct(F.transform(breaks, lambda position, n: position - n))
+
+    def spans_from(at: Column, n: Column) -> Column:
+        ends = F.filter(F.slice("edges", n + 2, max(lengths)), lambda end: (end - at).isin(lengths))
+        runs = F.transform(ends, lambda end: F.slice("words", at + 1, end - at))
+        return F.transform(runs, lambda run: F.struct(at.alias("at"), run.alias("values")))
+
+    spans = F.inline_outer(F.flatten(F.transform("edges", spans_from)))
+    readings = _readings(texts.withColumn("edges", edges))
+    return readings.select("doc_id", spans).withColumn("key", F.xxhash64("values"))
+
+
+def _document_windows(texts: DataFrame, index: DataFrame, min_item_words: int) -> DataFrame:
+    """The windows of ``texts`` in each length of the ``index``; very short ones only as whole lines or sentences."""
+    lengths = [row.length for row in index.select("length").distinct().collect()]
+    sliding = [length for length in lengths if length >= min_item_words] or [min_item_words]
+    short = [length for length in lengths if length < min_item_words]
+    windows = _windows(_readings(texts), F.lit(sliding)).select("doc_id", "at", "key", "values")
+    return windows.unionByName(_sentence_windows(texts, short)) if short else windows
 
 
 def _is_consistent(bindings: Column) -> Column:
@@ -126,22 +147,21 @@ def find_leaks(
     An item has leaked if consistent passages of at least ``window`` words cover ``min_words`` of its
     words, or all of a shorter item. The result has ``doc_id``, ``item_id``, the ``n_matched`` words,
     their share ``coverage``, and whether some of them match only once ``reparameterised``. Case,
-    punctuation and spacing never matter.
+    punctuation and spacing never matter within a passage.
 
     A passage with changed values must keep some of the item's other words, anywhere along its length:
     half a window less one, so three by default. A bare table of figures or list of names keeps none.
 
     An item shorter than both ``min_item_words`` and a window cannot be told from ordinary prose, so
-    it has leaked only into a document that consists of just its words.
+    it has leaked only where just its words make up whole lines or sentences of a document.
 
     Null and empty texts match nothing. Items with equal texts are reported under their smallest id.
     Rows that share a ``doc_id``, null included, count as one document. An empty table gives no rows.
     """
     min_item_words = min(min_item_words, window)
     index = _benchmark_windows(benchmark.select("item_id", "text"), window, min_item_words)
-    lengths = _window_lengths(index, min_item_words)
     known = broadcast_if_few(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
-    windows = _windows(_readings(texts_of(docs)), lengths).select("doc_id", "at", "key", "values")
+    windows = _document_windows(texts_of(docs), index, min_item_words)
     hits = materialize(windows.join(known, "key", "left_semi"))
 
     bindings = F.filter(

@@ -76,12 +76,36 @@ def test_odd_items(spark):
     assert_rows(found, [(0, 4, 1.0), (1, None, 1.0), (2, 3, 1.0), (3, 6, 1.0)])
 
 
-def test_a_very_short_item_leaks_only_as_a_whole_document(spark):
+def test_a_very_short_item_leaks_as_a_whole_document_but_not_within_a_sentence(spark):
     items = [(1, "Name 3 primes"), (2, "?!"), (3, ITEM)]
     texts = ["name 3 primes!", "Name 4 primes", "Please name 3 primes", f"{prose(1, 20)} name 3 primes", "?!", ""]
     assert_rows(leaks(spark, texts, items).select("doc_id", "item_id", "n_matched"), [(0, 1, 3)])
 
 
+def test_a_very_short_item_leaks_as_a_whole_line_or_sentence(spark):
+    # Questions and the texts around them, made up for this test.
+    items = [(1, "Who painted the old mill?"), (2, "Is Dr. Lu 1.5?"), (3, "山はどこ"), (4, ITEM)]
+    before, after = prose(0, 40), prose(1, 40)
+    caught = [
+        (f"{before}. Who painted the old mill? {after}", 1),
+        (f"{before}\r\n- WHO PAINTED THE OLD MILL\r\n{after}", 1),
+        (f"Who painted the\nold mill? {after}", 1),
+        (f'{before} Question: "Who painted the old mill"', 1),
+        (f"{before}! Is Dr. Lu 1.5? {after}. " * 300, 2),
+        (f"{before}。山はどこ？{after}", 3),
+        (f"{before} {ITEM}", 4),
+    ]
+    clean = [
+        f"{before} who painted the old mill. {after}",
+        f"{before}. Who painted the old mill {after}",
+        f"{before}. Is Dr. Bo 2.5? {after}",
+        None,
+    ]
+    found = leaks(spark, [*(text for text, _ in caught), *clean], items)
+    expected = [(n, item_id, 1.0, False) for n, (_, item_id) in enumerate(caught)]
+    assert_rows(found.select("doc_id", "item_id", "coverage", "reparameterised"), expected)
+
+
 def test_clean_rows_stay_whole_and_leaks_go(spark):
     clean = [row for row in odd_documents() if row[0] is not None]
     leaked = [(200, f"{prose(5, 30_000)} {ITEM}"), (201, ITEM), (201, ITEM), (None, ITEM)]
