@@ -14,6 +14,9 @@ JOBS = [
     queries.export_token_records,
     queries.archive_pages,
     queries.format_chats,
+    queries.scan_secrets,
+    queries.audit_filter_orders,
+    queries.audit_source_divergence,
 ]
 
 if __name__ == "__main__":

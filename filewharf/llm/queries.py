@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.llm import chat, records, warc
+from filewharf.llm import chat, filter_audit, records, secret_scan, warc
 from filewharf.llm.decontamination import find_leaks
+from filewharf.llm.divergence import SourceProfiles
 from filewharf.llm.jaccard import JaccardJoin
 from filewharf.llm.licenses import detect_licenses, summarise_licenses
 from filewharf.llm.packing import list_pieces, pack_sequences
@@ -17,6 +18,7 @@ from filewharf.llm.token_counts import count_word_pieces, read_word_pieces
 from filewharf.llm.tokenizing import tokenizer_path
 from filewharf.operators.common import broadcast_if_few
 from filewharf.session import fresh_folder
+from filewharf.sources.output import Output
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +119,49 @@ def formatted_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> Dat
     is_shared = turns["conv_id"].eqNullSafe(shared["conv_id"])
     whole, split = (_formatted(turns.join(shared, is_shared, how), tokenizer_dir) for how in ("left_anti", "left_semi"))
     return chat.read_back(whole, gather=False).union(chat.read_back(split))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str, min_bits: float = 24.0) -> DataFrame:
+    """Tell for every document where its secrets stand, without showing any of them."""
+    found = secret_scan.find_secrets(read_corpus_table(spark, tables_dir, "documents"), min_bits=min_bits)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.SHAPES),
+        F.sha2(places(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+        count(secret_scan.CREDENTIAL),
+        F.array_max("spans.bits").alias("max_guess_bits"),
+    )
+
+
+def audit_filter_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count per source what five common filters remove, repeat and cost in labelled documents, in all their orders."""
+    filters = {
+        "A": filter_audit.too_short(min_words=50),
+        "B": filter_audit.too_repetitive(min_distinct_percent=65),
+        "C": filter_audit.too_many_capitals(max_percent=5),
+        "D": filter_audit.matches("[#$%&*|]"),
+        "E": filter_audit.later_copy(),
+    }
+    docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.FilterAudit(docs, filters, labels, output=Output(spark, out_dir)).steps().drop("filter")
+
+
+def audit_source_divergence(spark: SparkSession, tables_dir: str, min_docs: int = 30, top_terms: int = 50) -> DataFrame:
+    """Rank for each source of a language the other sources by distance, and the terms that it overuses most."""
+    profiles = SourceProfiles(read_corpus_table(spark, tables_dir, "documents"), min_docs)
+    pairs = profiles.distances().selectExpr(
+        "lang", "source", "'pair' AS part", "peer AS item", "distance AS value", "rank"
+    )
+    terms = profiles.distinctive_terms(top_terms).selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms)

@@ -76,3 +76,91 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+SECRETS_BY_SHAPE = r"""
+WITH shapes(kind_no, kind, pattern, min_length) AS (
+    VALUES (1, 'assign', '(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 12),
+        (2, 'access', '(AKIA[A-Z0-9]+)', 18), (3, 'hex', '([0-9a-f]{16,})', 16)
+), bodies AS (
+    SELECT doc_id, shapes.*,
+        if(kind = 'assign', translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), text) AS body
+    FROM documents, shapes
+), cut AS (
+    SELECT *, regexp_extract_all(body, pattern) AS hits, regexp_extract_all(body, pattern, 1) AS secrets,
+        regexp_split_to_array(body, pattern) AS gaps
+    FROM bodies
+), matched AS (
+    SELECT doc_id, kind_no, kind, min_length, length(secrets[n]) AS size,
+        sum(length(gaps[n]) + length(hits[n])) OVER (PARTITION BY doc_id, kind ORDER BY n) AS stop
+    FROM (SELECT *, unnest(range(1, len(hits) + 1)) AS n FROM cut)
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
+    count(*) FILTER (kind = 'hex') AS n_hex,
+    sha256(coalesce(string_agg(kind || ':' || (stop - size) || ':' || stop, ',' ORDER BY stop - size, kind_no), ''))
+        AS base_sha256
+FROM documents LEFT JOIN (FROM matched WHERE size >= min_length) USING (doc_id)
+GROUP BY doc_id
+"""
+
+FILTER_STEPS_IN_ALL_ORDERS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 50, 'A', ''), if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''), if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)
+), traced AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_filter(range(1, 6), lambda n: contains(failed, filter_order[n]))[1], 6) AS removed_at
+    FROM judged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INT AS step, letter, count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM traced GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+), occurrences AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 5)::HUGEINT // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM occurrences GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, q, count(doc_id) AS n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN occurrences USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5)::HUGEINT // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS distance
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0)::BIGINT AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN distances USING (lang, source, item)
+    WHERE source != item
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
