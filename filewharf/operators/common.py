@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,12 +80,13 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
-def split_by_range(rows: DataFrame, column: str, n_parts: int) -> Iterator[DataFrame]:
-    """Up to ``n_parts`` ranges of ``column`` with about equally many rows, the highest first."""
+def split_by_range(rows: DataFrame, column: str, sizes: Sequence[int]) -> Iterator[DataFrame]:
+    """Ranges of ``column``, the highest first, whose row counts are about in the proportion of ``sizes``."""
     rest = rows
-    if n_parts > 1:
-        shares = [n / n_parts for n in range(1, n_parts)]
-        cuts = rows.agg(F.percentile_approx(column, shares, max(10_000, 10 * n_parts))).first()[0]
+    if len(sizes) > 1:
+        shares = [1 - above / sum(sizes) for above in accumulate(sizes[:-1])]
+        accuracy = max(10_000, 10 * sum(sizes) // min(sizes))
+        cuts = rows.agg(F.percentile_approx(column, shares, accuracy)).first()[0]
         for cut in sorted(set(cuts), reverse=True):
             yield rest.where(F.col(column) > cut)
             rest = rows.where(F.col(column) <= cut)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -16,11 +15,15 @@ from filewharf.session import fresh_folder, materialize, scratch_space
 from filewharf.sources.files import read_files
 from filewharf.sources.host import Host
 from filewharf.sources.output import Output
+from filewharf.sources.state import KeyedTable
 
-RECEIPT_COLUMNS = ["dest_path", *PRECEDENCE, *MEASURES, "action", "run_no", "displaced_by"]
+_RECEIPT = """
+    dest_path STRING, batch_id BIGINT, pos INT, url STRING, length BIGINT, sha256 STRING, blob_sha STRING,
+    action STRING, run_no INT, displaced_by STRING, revision BIGINT"""
 
-# A stopped run repeats at most about this many requests.
+# A wave has at least this many requests, and at least one for every ``WAVE_GROWTH`` that are finished.
 REQUESTS_PER_WAVE = 20_000
+WAVE_GROWTH = 8
 
 
 def storage_root(output: Output, root: str | None = None) -> str:
@@ -31,7 +34,8 @@ def storage_root(output: Output, root: str | None = None) -> str:
 class Loader:
     """Keeps the volumes below ``root`` current, and these tables in ``output``:
 
-    - ``receipts``: one row per stored file, saved only after the file is in place;
+    - ``receipts``: one row per stored file, saved only after the file is in place. A load reads
+      only the buckets of the files that it fetched, and appends only the receipts that change;
     - ``downloads``: every download, partitioned into ``ok`` and ``failed``;
     - ``bad_listings``: the requests that could not be listed, with the host's answer.
 
@@ -47,7 +51,9 @@ class Loader:
         self.output = output
         self.decode_names = decode_names
         self.root = storage_root(output, root)
-        self.receipts = output.keyed_table("receipts", ["dest_path"])
+        self.receipts = KeyedTable(
+            output, "receipts", _RECEIPT, ["dest_path"], [*PRECEDENCE, "revision"], route=[tidy_path("dest_path")]
+        )
         self.downloads = output.table("downloads", partition_by=["status"])
         self.bad_listings = output.table("bad_listings")
 
@@ -74,16 +80,20 @@ class Loader:
 
         They are loaded in waves, the latest runs first so that few files are written twice. A wave's
         requests are marked finished after its receipts are saved, so a stop costs at most one wave.
+        A wave with more files than there are buckets reads them all. Waves therefore grow with the
+        work that is done, which keeps the receipts read by all of them in proportion to the load.
         """
         finished, runs = self.output.table("finished_requests"), self.output.table("runs")
-        pending = requests.join(finished.read(), "request_id", "left_anti") if finished.exists() else requests
+        pending, n_finished = requests, 0
+        if finished.exists():
+            pending, n_finished = requests.join(finished.read(), "request_id", "left_anti"), finished.read().count()
         run_no = runs.read().count() + 1 if runs.exists() else 1
         this_run = pending.agg(F.lit(run_no).alias("run_no"), F.count("*").alias("n_pending"))
         n_pending = runs.write(this_run, f"run{run_no}").first().n_pending
 
         # Even without requests, the first run creates the tables that its readers expect.
         if n_pending or not self.receipts.exists():
-            for wave_no, wave in enumerate(_waves(pending, n_pending, requests_per_wave)):
+            for wave_no, wave in enumerate(_waves(pending, n_pending, n_finished, requests_per_wave)):
                 portion = f"run{run_no}-wave{wave_no}"
                 self.load(wave, host.narrowed_to(wave), portion, run_no)
                 finished.write(wave.select("request_id"), portion)
@@ -93,7 +103,7 @@ class Loader:
         """Start the receipts from files that are there already: their ``dest_path`` and measures."""
         unknown = {"batch_id": "bigint", "pos": "int", "url": "string", "run_no": "int", "displaced_by": "string"}
         origin = {name: F.lit(None).cast(sql_type) for name, sql_type in unknown.items()}
-        self.receipts.write(files.withColumns({**origin, "action": F.lit("kept")}).select(RECEIPT_COLUMNS))
+        self.receipts.upsert(files.withColumns({**origin, "action": F.lit("kept"), "revision": F.lit(0)}))
 
     def with_contents(self, receipts: DataFrame, host: Host) -> DataFrame:
         """Add each receipt's own ``content``: from its file or, if it was displaced there, from the ``host``."""
@@ -111,16 +121,15 @@ class Loader:
 
     def _new_receipts(self, winners: DataFrame) -> DataFrame:
         """The winners that are not outdated, each with its ``action``, and the earlier receipts that they displace."""
-        none = F.lit(None).cast("string")
-        rows = winners.withColumns({"action": none, "displaced_by": none, "file": tidy_path("dest_path")})
-        if self.receipts.exists():
-            earlier = self.receipts.read().withColumn("file", tidy_path("dest_path"))
-            rows = rows.unionByName(earlier.join(rows.select("file"), "file", "left_semi"))
+        winners = materialize(winners) if self.receipts.exists() else winners
+        rows = winners.unionByName(self.receipts.lookup(winners), allowMissingColumns=True)
+        rows = rows.withColumn("file", tidy_path("dest_path"))
 
         # The nulls of an adopted file sort first, so every download is newer than it.
         precedence, is_winner, same_file = F.struct(*PRECEDENCE), F.isnull("action"), Window.partitionBy("file")
         receipt = F.when(~is_winner, F.struct(precedence.alias("precedence"), "sha256"))
         rows = rows.withColumn("holder", F.max(F.struct(*PRECEDENCE, "dest_path")).over(same_file)["dest_path"])
+        rows = rows.withColumn("revision", F.zeroifnull(F.max("revision").over(same_file)) + 1)
         rows = rows.withColumn("stored", F.max(receipt).over(Window.partitionBy("file", "dest_path")))
         change = (
             F.when(F.isnull("stored"), "added")
@@ -136,11 +145,24 @@ class Loader:
             rows.withColumn("is_renewed", is_renewed)
             .where(F.when(is_winner, change != "outdated").otherwise(is_moved))
             .withColumns({"action": F.coalesce("action", change), "displaced_by": displaced_by})
-            .select(RECEIPT_COLUMNS)
+            .select(self.receipts.schema.names)
         )
 
 
-def _waves(requests: DataFrame, n_requests: int, size: int) -> Iterator[DataFrame]:
-    """Ranges of runs with about ``size`` requests each. A run with far more is cut up by request."""
-    for runs in split_by_range(requests, "batch_id", math.ceil(n_requests / size)):
-        yield from split_by_range(runs, "request_id", round(runs.count() / size) if n_requests > size else 1)
+def wave_sizes(n_pending: int, n_finished: int, least: int) -> list[int]:
+    """How many of the pending requests each wave takes. A rest of under half a wave joins the last."""
+    sizes = []
+    while n_pending:
+        size = max(least, n_finished // WAVE_GROWTH, 1)
+        sizes.append(size if 2 * n_pending >= 3 * size else n_pending)
+        n_pending, n_finished = n_pending - sizes[-1], n_finished + sizes[-1]
+    return sizes
+
+
+def _waves(pending: DataFrame, n_pending: int, n_finished: int, least: int) -> Iterator[DataFrame]:
+    """Ranges of runs of about the ``wave_sizes``. A run with far more requests is cut up by request."""
+    sizes = wave_sizes(n_pending, n_finished, least)
+    for runs in split_by_range(pending, "batch_id", sizes):
+        n_requests = runs.count() if len(sizes) > 1 else n_pending
+        yield from split_by_range(runs, "request_id", wave_sizes(n_requests, n_finished, least))
+        n_finished += n_requests

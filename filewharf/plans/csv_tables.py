@@ -12,11 +12,15 @@ from filewharf.operators.common import greatest_per_key, spread
 from filewharf.operators.csv_files import ORDER_LINES, accepted_records, profile_columns, quarantined
 from filewharf.session import materialize
 from filewharf.sources.output import Output
+from filewharf.sources.state import KeyedTable
 from filewharf.sources.tables import read_stored_files
 
 LINE_KEY = ["order_no", "line_no"]
 # Of two records for one order line, that of the later file wins, then the later record.
 RECENCY = ["modified_at", "path", "record_no"]
+_ORDER_RECORD = "path STRING, modified_at TIMESTAMP_LTZ, record_no BIGINT, " + ", ".join(
+    f"{name} {value_type.sql_type}" for name, value_type in ORDER_LINES.columns.items()
+)
 
 CSV_ENDING = r"(?i)\.csv\z"
 # The types that a column may be given, the narrowest first.
@@ -71,25 +75,30 @@ def merge_csv_rows(
     files again changes nothing. Records without a key go to the table ``keyless_records``.
     """
     output = Output(spark, out_dir)
-    table = output.keyed_table("order_lines", LINE_KEY)
+    table = KeyedTable(output, "order_lines", f"{_ORDER_RECORD}, action STRING", LINE_KEY, RECENCY)
     is_new = F.col("modified_at") >= arrived_since
     files = stored_csvs(spark, tables_dir)
     records = materialize(order_records(files.where(is_new) if table.exists() else files))
-    output.keyed_table("keyless_records", ["path"]).upsert(records.where("order_no IS NULL OR line_no IS NULL"))
+    keyless_table(output).upsert(records.where("order_no IS NULL OR line_no IS NULL"))
     if not table.exists():
-        table.write(current_order_lines(records.where(~is_new)).withColumn("action", F.lit("kept")))
+        table.upsert(current_order_lines(records.where(~is_new)).withColumn("action", F.lit("kept")))
 
-    stored = table.read().select(*LINE_KEY, F.struct(*RECENCY).alias("stored"))
+    arrived = materialize(current_order_lines(records.where(is_new)))
+    stored = table.lookup(arrived).select(*LINE_KEY, F.struct(*RECENCY).alias("stored"))
     changes = (
-        current_order_lines(records.where(is_new))
-        .join(stored, LINE_KEY, "left")
+        arrived.join(stored, LINE_KEY, "left")
         .where(F.isnull("stored") | (F.struct(*RECENCY) > F.col("stored")))
         .withColumn("action", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
     )
-    table.upsert(changes.drop("stored"))
+    table.upsert(changes)
     return table.read().select(*ORDER_LINES.columns, "path", "action")
 
 
+def keyless_table(output: Output) -> KeyedTable:
+    """The records that a merge has set aside, each as the latest version of its file has it."""
+    return KeyedTable(output, "keyless_records", _ORDER_RECORD, ["path", "record_no"], ["modified_at"])
+
+
 def order_records(files: DataFrame) -> DataFrame:
     """The accepted records of the order files, with the columns that tell how recent they are."""
     return accepted_records(ORDER_LINES.check(files, "path", "modified_at"))

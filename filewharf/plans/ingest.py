@@ -161,7 +161,8 @@ def ingest_new_requests(
 ) -> DataFrame:
     """Load only the requests that no earlier run with this ``out_dir`` has finished: the job to schedule.
 
-    Progress is saved after every ``requests_per_wave`` requests. Raise that to keep a large cluster busy.
+    Progress is saved after every ``requests_per_wave`` requests, or after an eighth as many as are
+    finished if that is more. Raise it to keep a large cluster busy.
     """
     loader, requests = Loader(Output(spark, out_dir), root), read_table(spark, tables_dir, "load_requests")
     loader.resume(requests, RecordedHost.from_tables(spark, tables_dir), requests_per_wave)

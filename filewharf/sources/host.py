@@ -93,7 +93,7 @@ class RecordedHost(Host):
     def deliveries(self, winners: DataFrame) -> Iterator[DataFrame]:
         """The winners' ``dest_path`` and ``content``, in parts that each read one range of runs from the log."""
         key_hash, cores = F.xxhash64(*_DOWNLOAD_KEY), winners.sparkSession.sparkContext.defaultParallelism
-        for runs in split_by_range(winners, "batch_id", math.ceil(winners.count() / FILES_PER_DELIVERY)):
+        for runs in split_by_range(winners, "batch_id", [1] * math.ceil(winners.count() / FILES_PER_DELIVERY)):
             totals = F.count("*"), F.sum("length"), F.min("batch_id"), F.max("batch_id")
             n_files, n_bytes, first, last = runs.agg(*totals).first()
             logged = self._first_attempts().where(is_good() & F.col("batch_id").between(first, last))

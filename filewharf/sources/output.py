@@ -1,61 +1,40 @@
-"""The tables and reports that a job leaves in its output folder.
-
-Plain Parquet cannot replace or append atomically, so every write goes to a new numbered subfolder
-(a commit) that counts only once the table's small head file includes it. A job that dies midway
-leaves the table as it was, a table can be rewritten from its own rows, and no write has to list the
-earlier ones. Nothing is ever deleted here. A table takes one writer at a time.
-"""
+"""The tables and reports that a job leaves in its output folder."""
 
 from __future__ import annotations
 
 import json
 import logging
 import os
+import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filewharf.session import fresh_folder
 from filewharf.sources.filesystem import child_names, exists, qualified, read_bytes, write_bytes
 
 logger = logging.getLogger(__name__)
 
-_COMMIT = "commit"
-
-
-class _Head(NamedTuple):
-    """The commits from ``first`` to ``last`` make up the table, but for those that a dying job ``abandoned``."""
-
-    first: int = 1
-    last: int = 0
-    abandoned: Sequence[int] = ()
-    schema: dict | None = None
-
-    def includes(self, commit: int) -> bool:
-        return self.first <= commit <= self.last and commit not in self.abandoned
-
-    def commits(self) -> list[int]:
-        return list(filter(self.includes, range(self.first, self.last + 1)))
-
 
 class Table:
-    """A Parquet table whose rows are those of its last full commit and the partial ones after it."""
+    """Results as Parquet. Each write fills a new folder, which counts once the schema is saved in it.
+
+    So a job that dies leaves the earlier rows whole, and nothing is deleted. A table takes one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, uri: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.uri = uri
-        self.partition_by = partition_by
+        self.spark, self.uri, self.partition_by = spark, uri, partition_by
 
     def exists(self) -> bool:
-        return exists(f"{self.uri}/_head")
+        return bool(self.portions())
 
     def read(self) -> DataFrame:
-        return self._read(self._current()).drop(_COMMIT)
+        if portions := self.portions():
+            return self._read(*portions.values())
+        raise FileNotFoundError(f"Nothing has been written to the table {self.uri}")
 
     def write(self, rows: DataFrame, portion: str | None = None) -> DataFrame:
         """Replace the table by ``rows`` or, given the name of a ``portion``, add them to it.
@@ -63,105 +42,32 @@ class Table:
         A portion that is already there is not added again, so a restarted job can repeat its
         last step. Returns the rows as stored, which cuts their lineage.
         """
-        if portion is None:
-            return self._read([self._commit(rows, replaces=True)]).drop(_COMMIT)
-        note = f"{self.uri}/_portions/{portion}"
-        commit = int(read_bytes(note)) if exists(note) else 0
-        if not self._head().includes(commit):
-            commit = self._commit(rows, note=note)
-        return self._read([commit]).drop(_COMMIT)
-
-    def portions(self) -> list[str]:
-        """The names of the portions that have been written."""
-        return [name for name in child_names(f"{self.uri}/_portions") if not name.startswith(".")]
-
-    def obsolete_folders(self) -> list[str]:
-        """The replaced and abandoned commits, which a retention policy may expire while no job runs."""
-        head = self._head()
-        obsolete = (self._folder(commit) for commit in range(1, head.last) if not head.includes(commit))
-        return list(filter(exists, obsolete))
-
-    def _folder(self, commit: int) -> str:
-        return f"{self.uri}/{_COMMIT}={commit:010d}"
-
-    def _head(self) -> _Head:
-        return _Head(**json.loads(read_bytes(f"{self.uri}/_head"))) if self.exists() else _Head()
-
-    def _current(self) -> list[int]:
-        if commits := self._head().commits():
-            return commits
-        raise FileNotFoundError(f"Nothing has been written to the table {self.uri}")
-
-    def _commit(self, rows: DataFrame, replaces: bool = False, note: str | None = None) -> int:
-        head = self._head()
-        commit = next(number for number in count(head.last + 1) if not exists(self._folder(number)))
-        rows.write.parquet(self._folder(commit), partitionBy=list(self.partition_by) or None)
-        if note:
-            write_bytes(note, str(commit).encode())
-        first, abandoned = (commit, []) if replaces else (head.first, [*head.abandoned, *range(head.last + 1, commit)])
-        head = _Head(first, commit, abandoned, rows.schema.jsonValue())
-        write_bytes(f"{self.uri}/_head", json.dumps(head._asdict()).encode())
-        return commit
-
-    def _read(self, commits: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self._head().schema).add(_COMMIT, StringType())
-        reader = self.spark.read.schema(schema).option("basePath", self.uri)
-        return reader.parquet(*map(self._folder, commits)).select(schema.names)
-
-
-class KeyedTable(Table):
-    """A table in which an upsert replaces all rows of the keys it brings. Keys must not be null.
-
-    An upsert writes only its own rows. Reading resolves the upserts among themselves and takes
-    their keys out of the last full commit, which is rewritten after ``compact_after`` upserts.
-    """
-
-    def __init__(self, spark: SparkSession, uri: str, key: Sequence[str], compact_after: int = 30):
-        super().__init__(spark, uri)
-        self.key = list(key)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        first, *later = self._current()
-        base = self._read([first]).drop(_COMMIT)
-        if not later:
-            return base
-        upserts = latest = self._read(later)
-        if len(later) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc(_COMMIT)))
-            latest = upserts.withColumn("_age", age).where("_age = 1")
-        untouched = base.join(upserts.select(self.key), self.key, "left_anti")
-        return latest.select(base.columns).unionByName(untouched)
-
-    def upsert(self, rows: DataFrame) -> None:
-        self._commit(rows)
-        if len(self._current()) > self.compact_after:
-            self.write(self.read())
-
-
-class DailyLog:
-    """Events in one folder per ``day``, so that reading some days costs the same however old the log is.
-
-    A repeated append adds its rows again. Readers tell copies by their keys, as they must for a
-    source that repeats rows anyway.
-    """
-
-    def __init__(self, spark: SparkSession, uri: str, schema: StructType):
-        self.spark = spark
-        self.uri = uri
-        self.schema = schema
-
-    def append(self, events: DataFrame) -> None:
-        events.hint("rebalance", "day").write.parquet(self.uri, mode="append", partitionBy="day")
-
-    def read(self, days: Iterable[int]) -> DataFrame:
-        folders = list(filter(exists, (f"{self.uri}/day={day}" for day in days)))
-        reader = self.spark.read.schema(self.schema)
-        return (reader.option("basePath", self.uri) if folders else reader).parquet(*folders).select(self.schema.names)
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The events of every ``day`` that occurs in ``rows``."""
-        return self.read(day for (day,) in rows.select("day").distinct().collect())
+        version = self._current_version() if portion else max(self._versions(), default=0) + 1
+        for attempt in count():
+            folder = f"{self.uri}/version={version}/portion={portion or 'all'}.{attempt}"
+            if not exists(folder):
+                rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
+                write_bytes(f"{folder}/_schema", rows.schema.json().encode())
+            if exists(f"{folder}/_schema"):
+                return self._read(folder)
+
+    def portions(self) -> dict[str, str]:
+        """The folder of each portion that has been written, by its name."""
+        version = f"{self.uri}/version={self._current_version()}"
+        complete = (name for name in child_names(version) if exists(f"{version}/{name}/_schema"))
+        return {name.removeprefix("portion=").rpartition(".")[0]: f"{version}/{name}" for name in complete}
+
+    def _versions(self) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in child_names(self.uri) if name.startswith("version=")]
+
+    def _current_version(self) -> int:
+        newest_first = sorted(self._versions(), reverse=True)
+        return next((n for n in newest_first if exists(f"{self.uri}/version={n}/portion=all.0/_schema")), 0)
+
+    def _read(self, *folders: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(read_bytes(f"{folders[0]}/_schema")))
+        reader = self.spark.read.schema(schema).option("basePath", posixpath.dirname(folders[0]))
+        return reader.parquet(*folders).select(schema.names)
 
 
 class Output:
@@ -182,12 +88,6 @@ class Output:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key)
-
-    def daily_log(self, name: str, schema: StructType) -> DailyLog:
-        return DailyLog(self.spark, self.path(name), schema)
-
     def report(self, name: str, figures: Mapping[str, object]) -> None:
         """Log a few figures and keep them as ``{name}.json``."""
         text = json.dumps(figures, ensure_ascii=False)

@@ -19,7 +19,8 @@ from filewharf.functions.responses import ATTEMPT_KEY, is_good, repository
 from filewharf.functions.times import day_number, period_number, shifted
 from filewharf.operators.common import salted_lookup
 from filewharf.session import materialize, scratch_space
-from filewharf.sources.output import DailyLog, KeyedTable, Output
+from filewharf.sources.output import Output
+from filewharf.sources.state import DailyLog, KeyedTable
 from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 GAP = timedelta(minutes=5)
@@ -27,7 +28,10 @@ GAP = timedelta(minutes=5)
 
 def bursts_table(output: Output) -> KeyedTable:
     """Every burst, however short. One that a late row has joined to an earlier one stays with no failures."""
-    return output.keyed_table("bursts", ["repo_slug", "first_at"])
+    columns = """
+        repo_slug STRING, first_at TIMESTAMP_LTZ, last_at TIMESTAMP_LTZ, n_failures BIGINT, n_urls BIGINT,
+        batch_no BIGINT"""
+    return KeyedTable(output, "bursts", columns, ["repo_slug", "first_at"], ["batch_no"], route=["repo_slug"])
 
 
 def failures_of(responses: DataFrame) -> DataFrame:
@@ -39,24 +43,24 @@ def failures_of(responses: DataFrame) -> DataFrame:
 
 def bursts_writer(failures: DataFrame, output: Output, gap: timedelta = GAP) -> DataStreamWriter:
     """Keep the bursts current: runs of failures of one repository, each at most ``gap`` after the last."""
-    log, bursts = output.daily_log("failures", failures.schema), bursts_table(output)
+    log, bursts = DailyLog(output, "failures", failures.schema), bursts_table(output)
 
     @scratch_space()
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(batch)
         log.append(arrived)
         spans = arrived.groupBy("repo_slug", period_number("started_at", gap).alias("slot")).agg(
             F.min("started_at").alias("first_at"), F.max("started_at").alias("last_at"), F.lit(True).alias("is_new")
         )
         spans = spans.drop("slot")
-        if bursts.exists():
-            known = bursts.read().where("n_failures > 0").where(_within_reach_of(arrived, gap))
-            spans = spans.unionByName(known.withColumn("is_new", F.lit(False)).select(spans.columns))
+        # A repeated micro-batch starts from the same bursts, whatever part of its own rows was saved.
+        known = bursts.lookup(arrived, among=(F.col("batch_no") < batch_no) & _within_reach_of(arrived, gap))
+        spans = spans.union(known.where("n_failures > 0").withColumn("is_new", F.lit(False)).select(spans.columns))
         touched = materialize(_touched_spans(spans, gap))
         absorbed = touched.where("NOT is_new AND first_at > burst_start").selectExpr(
             "repo_slug", "first_at", "last_at", "0L AS n_failures", "0L AS n_urls"
         )
-        bursts.upsert(_recount(touched, log, gap).unionByName(absorbed))
+        bursts.upsert(_recount(touched, log, gap).unionByName(absorbed).withColumn("batch_no", F.lit(batch_no)))
 
     return failures.writeStream.foreachBatch(absorb).option("checkpointLocation", output.path("progress"))
 
@@ -73,11 +77,14 @@ def stream_failure_bursts(
     output = Output(spark, out_dir)
     replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
     replay.run(bursts_writer(replay.stream("download_responses", failures_of), output))
-    return bursts_table(output).read().where(F.col("n_failures") >= min_failures)
+    return bursts_table(output).read().where(F.col("n_failures") >= min_failures).drop("batch_no")
 
 
 def _within_reach_of(failures: DataFrame, gap: timedelta) -> Column:
-    """A filter for the stored bursts near the time that ``failures`` span, which leaves older history unread."""
+    """A filter for the stored bursts near the time that ``failures`` span, which leaves older history unread.
+
+    A burst only ever ends later, so its latest version passes whenever an earlier one does.
+    """
     started = F.unix_micros("started_at")
     span = failures.agg(F.min(started), F.max(started)).first()
     first, last = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in span)

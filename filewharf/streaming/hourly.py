@@ -14,12 +14,17 @@ from filewharf.functions.responses import ATTEMPT_KEY, THROTTLED_STATUS, good_by
 from filewharf.functions.times import day_number, utc_hour
 from filewharf.operators.common import broadcast_if_few
 from filewharf.session import materialize, scratch_space
-from filewharf.sources.output import KeyedTable, Output
+from filewharf.sources.output import Output
+from filewharf.sources.state import DailyLog, KeyedTable
 from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 
 def hourly_table(output: Output) -> KeyedTable:
-    return output.keyed_table("hourly_downloads", ["hour_start"])
+    """The counts of each hour, as of the last micro-batch that touched it."""
+    columns = """
+        hour_start TIMESTAMP_LTZ, n_attempts BIGINT, n_retries BIGINT, n_failed BIGINT, n_throttled BIGINT,
+        bytes_ok BIGINT, batch_no BIGINT"""
+    return KeyedTable(output, "hourly_downloads", columns, ["hour_start"], ["batch_no"], [day_number("hour_start")])
 
 
 def attempts_of(responses: DataFrame) -> DataFrame:
@@ -36,10 +41,10 @@ def attempts_of(responses: DataFrame) -> DataFrame:
 
 def hourly_writer(attempts: DataFrame, output: Output) -> DataStreamWriter:
     """Count each attempt once, in the hour it started however late it comes, and upsert the changed hours."""
-    log, table = output.daily_log("attempts", attempts.schema), hourly_table(output)
+    log, table = DailyLog(output, "attempts", attempts.schema), hourly_table(output)
 
     @scratch_space()
-    def recount(batch: DataFrame, _: int) -> None:
+    def recount(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(batch)
         log.append(arrived)
         hours = broadcast_if_few(arrived.select("day", "hour_start").distinct())
@@ -51,7 +56,7 @@ def hourly_writer(attempts: DataFrame, output: Output) -> DataStreamWriter:
             F.count_if(F.col("http_status") == THROTTLED_STATUS).alias("n_throttled"),
             F.sum("bytes_ok").alias("bytes_ok"),
         )
-        table.upsert(counts)
+        table.upsert(counts.withColumn("batch_no", F.lit(batch_no)))
 
     return attempts.writeStream.foreachBatch(recount).option("checkpointLocation", output.path("progress"))
 
@@ -67,4 +72,4 @@ def stream_hourly_downloads(
     output = Output(spark, out_dir)
     replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
     replay.run(hourly_writer(replay.stream("download_responses", attempts_of), output))
-    return hourly_table(output).read()
+    return hourly_table(output).read().drop("batch_no")

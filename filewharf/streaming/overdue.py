@@ -19,7 +19,8 @@ from filewharf.operators.common import lookup, within_range_of
 from filewharf.operators.listings import LISTING_KEY, decode_listings, explode_entries, filter_downloadable, listing_url
 from filewharf.session import materialize, scratch_space
 from filewharf.sources.host import DEFAULT_API_URL
-from filewharf.sources.output import KeyedTable, Output
+from filewharf.sources.output import Output
+from filewharf.sources.state import DailyLog, KeyedTable
 from filewharf.sources.tables import read_table
 from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
@@ -28,7 +29,10 @@ _LISTED_COLUMNS = [*LISTING_KEY, "url", "received_at", "due_at"]
 
 def overdue_table(output: Output) -> KeyedTable:
     """The files that were ever flagged. A late response that was on time after all clears ``is_overdue``."""
-    return output.keyed_table("overdue", [*LISTING_KEY, "url"])
+    columns = """
+        batch_id BIGINT, listing_url STRING, url STRING, received_at TIMESTAMP_LTZ, due_at TIMESTAMP_LTZ,
+        is_overdue BOOLEAN, batch_no BIGINT"""
+    return KeyedTable(output, "overdue", columns, [*LISTING_KEY, "url"], ["batch_no"], route=["batch_id", "url"])
 
 
 def listed_files(listings: DataFrame, deadline: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -45,10 +49,10 @@ def deliveries_of(responses: DataFrame) -> DataFrame:
 
 def overdue_writer(files: DataFrame, deliveries: DataFrame, requested: DataFrame, output: Output) -> DataStreamWriter:
     """Match the two streams. ``requested`` is static and holds the keys of the listings that count."""
-    log, overdue = output.daily_log("deliveries", deliveries.schema), overdue_table(output)
+    log, overdue = DailyLog(output, "deliveries", deliveries.schema), overdue_table(output)
 
     @scratch_space()
-    def match(batch: DataFrame, _: int) -> None:
+    def match(batch: DataFrame, batch_no: int) -> None:
         arrived = materialize(batch.distinct())
         delivered = arrived.where("started_at IS NOT NULL").select(deliveries.columns)
         log.append(delivered)
@@ -57,12 +61,10 @@ def overdue_writer(files: DataFrame, deliveries: DataFrame, requested: DataFrame
         listed = lookup(arrived.where("due_at IS NOT NULL"), wanted, LISTING_KEY, "left_semi").select(_LISTED_COLUMNS)
         days = arrived.select(F.explode(F.sequence(day_number("received_at"), day_number("due_at"))).alias("day"))
         missing = _join_deliveries(listed, log.read_days_of(days).where(in_these_runs), "left_anti")
-        changes = missing.withColumn("is_overdue", F.lit(True))
-        if overdue.exists():
-            flagged = overdue.read().where(in_these_runs).where("is_overdue")
-            cleared = _join_deliveries(flagged, delivered, "left_semi").withColumn("is_overdue", F.lit(False))
-            changes = changes.unionByName(cleared)
-        overdue.upsert(changes)
+        flagged = overdue.lookup(delivered, among=in_these_runs & (F.col("batch_no") < batch_no)).where("is_overdue")
+        cleared = _join_deliveries(flagged.select(_LISTED_COLUMNS), delivered, "left_semi")
+        changes = missing.withColumn("is_overdue", F.lit(True)).union(cleared.withColumn("is_overdue", F.lit(False)))
+        overdue.upsert(changes.withColumn("batch_no", F.lit(batch_no)))
 
     events = files.unionByName(deliveries, allowMissingColumns=True)
     return events.writeStream.foreachBatch(match).option("checkpointLocation", output.path("progress"))

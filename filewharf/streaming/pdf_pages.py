@@ -11,14 +11,22 @@ from filewharf.functions.responses import is_good
 from filewharf.operators.common import broadcast_if_few, greatest_per_key, without_copies
 from filewharf.operators.pdfs import page_rows, read_pdfs
 from filewharf.session import materialize, scratch_space
-from filewharf.sources.output import KeyedTable, Output
+from filewharf.sources.output import Output
+from filewharf.sources.state import KeyedTable
 from filewharf.streaming.replay import BYTES_PER_BATCH, Replay
 
 _VERSION = ["batch_id", "attempt"]
 
 
-def pages_table(output: Output) -> KeyedTable:
-    return output.keyed_table("pdf_pages", ["url"])
+def versions_table(output: Output) -> KeyedTable:
+    """A version is one row with all its pages, so they can only ever be replaced together."""
+    columns = "url STRING, batch_id BIGINT, attempt INT, pages ARRAY<STRING>, error STRING"
+    return KeyedTable(output, "pdf_pages", columns, ["url"], _VERSION)
+
+
+def read_pages(output: Output) -> DataFrame:
+    """The pages of each URL's latest version."""
+    return page_rows(versions_table(output).read(), "url", *_VERSION)
 
 
 def pdfs_of(responses: DataFrame) -> DataFrame:
@@ -31,19 +39,17 @@ def pdf_pages_writer(pdfs: DataFrame, output: Output) -> DataStreamWriter:
 
     Versions are chosen from their numbers alone. Only the chosen files are parsed, within the scan.
     """
-    pages, key = pages_table(output), ["url", *_VERSION]
+    versions, key = versions_table(output), ["url", *_VERSION]
 
     @scratch_space()
     def replace_pages(batch: DataFrame, _: int) -> None:
-        newest = greatest_per_key(batch.select(key), ["url"], _VERSION)
-        if pages.exists():
-            stored = pages.read().where("page_no <= 1").select("url", F.struct(*_VERSION).alias("stored"))
-            is_newer = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
-            newest = newest.join(stored, "url", "left").where(is_newer)
-        newest = materialize(newest.select(key))
+        arrived = materialize(greatest_per_key(batch.select(key), ["url"], _VERSION))
+        stored = versions.lookup(arrived).select("url", F.struct(*_VERSION).alias("stored"))
+        is_newer = F.isnull("stored") | (F.struct(*_VERSION) > F.col("stored"))
+        newest = materialize(arrived.join(stored, "url", "left").where(is_newer).select(key))
         wanted = broadcast_if_few(newest.select(F.xxhash64(*key).alias("wanted")))
         parsed = materialize(read_pdfs(batch.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")))
-        pages.upsert(page_rows(without_copies(parsed, key).join(newest, key, "left_semi"), *key))
+        versions.upsert(without_copies(parsed, key).join(newest, key, "left_semi"))
 
     return pdfs.writeStream.foreachBatch(replace_pages).option("checkpointLocation", output.path("progress"))
 
@@ -59,4 +65,4 @@ def stream_pdf_pages(
     output = Output(spark, out_dir)
     replay = Replay(output, tables_dir, n_portions, bytes_per_batch)
     replay.run(pdf_pages_writer(replay.stream("download_responses", pdfs_of), output))
-    return pages_table(output).read().select("url", "page_no", "batch_id", "text", "error")
+    return read_pages(output).select("url", "page_no", "batch_id", "text", "error")

@@ -66,7 +66,7 @@ class Replay:
             return narrow(read_stream(spark, f"{self.tables_dir}/{table}.parquet", table, self.bytes_per_batch))
         self._backfills.append(_Backfill(self.output, table, rows, narrow, self.n_portions or PORTIONS_OF_ONE_FILE))
         reader = spark.readStream.schema(narrow(rows).schema).option("maxBytesPerTrigger", self.bytes_per_batch)
-        return reader.parquet(f"{self._backfills[-1].landing.uri}/commit=*")
+        return reader.parquet(f"{self._backfills[-1].landing.uri}/version=*/portion=*")
 
     def run(self, *writers: DataStreamWriter) -> None:
         for portion_no in range(max((backfill.n_portions for backfill in self._backfills), default=1)):

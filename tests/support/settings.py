@@ -4,11 +4,14 @@ from contextlib import contextmanager
 @contextmanager
 def changed_settings(spark, settings):
     """Apply ``settings`` to the session, and restore the earlier values afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from filewharf.functions.values import INT, TEXT
 from filewharf.operators.csv_files import CsvLayout, accepted_records, quarantined
-from filewharf.plans.csv_tables import csv_rejects, infer_csv_schemas, load_csv, merge_csv_rows
+from filewharf.plans.csv_tables import csv_rejects, infer_csv_schemas, keyless_table, load_csv, merge_csv_rows
 from filewharf.plans.csv_upload import upload_csv_tables
 from filewharf.sources.output import Output
 from filewharf.streaming.csv_records import stream_load_csv
@@ -55,7 +55,7 @@ def test_merge_keeps_the_most_recent_record_and_is_repeatable(spark, tables, tmp
     assert_rows(merge_csv_rows(spark, tables, tmp_path), expected)
 
     accepted = [row for file in files_in(tables, "csv") for row in check_orders(file)[0]]
-    keyless = Output(spark, tmp_path).keyed_table("keyless_records", ["path"]).read().select("path", "record_no")
+    keyless = keyless_table(Output(spark, tmp_path)).read().select("path", "record_no")
     assert_rows(keyless, [row[:2] for row in accepted if None in row[2:4]])
 
 

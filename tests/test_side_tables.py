@@ -31,7 +31,7 @@ def test_rows_that_need_attention_are_set_aside(spark, awkward_tables, tmp_path,
 def test_fetching_stores_successes_and_failures_apart_and_no_file(spark, awkward_tables, tmp_path):
     ingest_steps.fetch_files(spark, awkward_tables, tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["downloads"]
-    assert sorted(path.name for path in tmp_path.glob("downloads/*/status=*")) == ["status=failed", "status=ok"]
+    assert sorted(path.name for path in tmp_path.glob("downloads/*/*/status=*")) == ["status=failed", "status=ok"]
 
 
 def test_parsing_sets_aside_the_bodies_that_are_no_array(spark, awkward_tables, tmp_path):
