@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.functions.content import file_format, is_truncated, length_and_sha256, sha256
-from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable
-from filewharf.operators.common import spread
+from filewharf.functions.paths import folder_and_ancestors, folder_of, is_storable, last_segment
+from filewharf.operators.common import deal_out, spread
 from filewharf.operators.loader import storage_root
 from filewharf.sources import catalog as named_tables
 from filewharf.sources import files
@@ -32,7 +32,7 @@ def write_files(
     output = Output(spark, out_dir)
     root = storage_root(output, root)
     stored = read_table(spark, tables_dir, "volume_files")
-    read_back = files.read_files(_lay_out(stored, root), root, "path")
+    read_back = files.read_files(deal_out(lay_out(stored, root), "path"), root, "path")
     written = read_back.select("path", F.lit("written").alias("status"), *length_and_sha256("content"))
     refused = stored.where(~is_storable(stored.path)).select("path", F.lit("refused").alias("status"))
     receipts = written.unionByName(refused, allowMissingColumns=True).withColumnRenamed("path", "dest_path")
@@ -44,11 +44,32 @@ def scan_files(
 ) -> DataFrame:
     """Lay ``volume_files`` out as real files, then take stock of the PDFs and images in those folders."""
     root = storage_root(Output(spark, out_dir), root)
-    _lay_out(read_table(spark, tables_dir, "volume_files"), root).write.save(format="noop", mode="append")
+    lay_out(read_table(spark, tables_dir, "volume_files"), root)
     scanned = files.scan_volumes(spark, root, ["pdf", "image"], [".pdf", ".png", ".jpg"])
     return scanned.select("path", "kind", "file_name", *length_and_sha256("content"))
 
 
+def take_stock(spark: SparkSession, root: str, below: str = "") -> DataFrame:
+    """Count the files and bytes in each folder on storage, by ending, without opening any file.
+
+    Files that ``scan_files`` would pass over are counted too, and again as ``n_empty`` or ``n_hidden``.
+    ``below`` narrows the job to one path within the root, such as ``/Volumes/main``.
+    """
+    name = last_segment("path")
+    ending = F.regexp_extract(name, r"(?s).(\.[A-Za-z0-9]+)\z", 1)
+    return (
+        files.list_files(spark, root, below=below)
+        .groupBy(folder_of("path").alias("folder"), ending.alias("ending"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("length").alias("n_bytes"),
+            F.max("length").alias("max_length"),
+            F.count_if(F.col("length") == 0).alias("n_empty"),
+            F.count_if(name.startswith("_") | name.startswith(".")).alias("n_hidden"),
+        )
+    )
+
+
 def save_table(
     spark: SparkSession,
     tables_dir: str,
@@ -143,6 +164,7 @@ def reconcile_save_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _lay_out(stored: DataFrame, root: str) -> DataFrame:
+def lay_out(stored: DataFrame, root: str) -> DataFrame:
+    """Write those of the ``stored`` rows (path, content) that can be files below ``root``, and return their paths."""
     storable = stored.where(is_storable(stored.path)).select("path", "content")
     return files.write_files(spread(storable, "path"), root, "path")

@@ -22,6 +22,13 @@ WHERE is_storable AND kind IN ('pdf', 'image') AND file_name[-4:] IN ('.pdf', '.
   AND octet_length(content) > 0 AND file_name[1] NOT IN ('_', '.')
 """
 
+STOCK_BY_FOLDER = rf"""{_WITH_FILES}
+SELECT array_to_string(segments[:-2], '/') AS folder, regexp_extract(file_name, '(?s).(\.[A-Za-z0-9]+)$', 1) AS ending,
+    count(*) AS n_files, sum(octet_length(content))::BIGINT AS n_bytes, max(octet_length(content)) AS max_length,
+    count(*) FILTER (octet_length(content) = 0) AS n_empty, count(*) FILTER (file_name[1] IN ('_', '.')) AS n_hidden
+FROM files WHERE is_storable GROUP BY ALL
+"""
+
 CATALOGUED_FILES = f"""{_WITH_FILES}
 SELECT path, kind, modified_at, length, sha256(content) AS sha256 FROM files WHERE kind IN ('csv', 'pdf', 'image')
 """

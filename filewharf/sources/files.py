@@ -1,44 +1,50 @@
 """Real files below a storage root, written, listed and read by the executors.
 
-Paths in these DataFrames start with ``/`` and are relative to the root. The writing functions are
-lazy: they act when their result is computed, and a row comes out only after its work is done.
-Repeating them, as Spark does when it loses an executor, changes nothing.
+Paths in these DataFrames start with ``/`` and are relative to the root. Repeating a task, as Spark
+does when it loses an executor, changes nothing.
 """
 
 from __future__ import annotations
 
+import errno
 import posixpath
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
 
 from filewharf.functions.paths import last_segment, parent_folder
 from filewharf.operators.common import deal_out, in_batches
 from filewharf.session import materialize, ship_package
 from filewharf.sources.filesystem import (
+    STAGING_PREFIX,
     children,
     chunks,
     map_files,
     open_filesystem,
     open_raw,
     qualified,
+    staging_folder,
     write_atomically,
 )
 
 _BATCH_BYTES = 32 << 20
-_LISTED_SCHEMA = pa.schema({"path": pa.string(), "is_pending": pa.bool_()})
+_LISTED_SCHEMA = pa.schema(
+    {"is_pending": pa.bool_(), "path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
+# A volume may be a mount of its own, and the root above it need not be writable.
+_CANNOT_STAGE = (errno.EXDEV, errno.EACCES, errno.EROFS)
 
 
 def write_files(files: DataFrame, root: str, path: Column | str) -> DataFrame:
-    """Write each row's ``content`` to ``path``. Returns the other columns, as receipts."""
-    return _put_files(files, root, path, "content", lambda: pa.BufferReader)
+    """Write each row's ``content`` to ``path``, as :func:`put_files` does."""
+    return put_files(files, root, path, "content", lambda: pa.BufferReader)
 
 
 def copy_files(files: DataFrame, source_root: str, root: str, path: Column | str) -> DataFrame:
@@ -49,7 +55,50 @@ def copy_files(files: DataFrame, source_root: str, root: str, path: Column | str
         filesystem, base = open_filesystem(source_root)
         return lambda source_path: filesystem.open_input_file(_below(base, source_path))
 
-    return _put_files(files, root, path, "source_path", source_opener)
+    return put_files(files, root, path, "source_path", source_opener)
+
+
+def put_files(
+    files: DataFrame, root: str, path: Column | str, source_column: str, source_opener: Callable[[], Callable]
+) -> DataFrame:
+    """Give each ``path`` the bytes of its source, unless it holds them already. Returns the other columns, as receipts.
+
+    Each task calls ``source_opener`` for a function that opens a value of ``source_column``. Files are
+    written in a hidden folder of this call and moved into place when complete. So a task that is
+    killed leaves nothing among the stored files, and its half-written file goes with that folder.
+    Where no file can be moved from there, it is written beside its target under a hidden name.
+    """
+    ship_package(files.sparkSession)
+    root = qualified(files.sparkSession, root)
+
+    def put(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_filesystem(root)
+        open_source, own_folder = source_opener(), f"{base}/{posixpath.basename(staging)}/{uuid.uuid4().hex}"
+        make_own_folder = cache(partial(filesystem.create_dir, own_folder))
+
+        def put_one(file: tuple[str, pa.Scalar]) -> None:
+            target, value = file
+            with open_source(value.as_py()) as source:
+                if _holds(filesystem, target, source):
+                    return
+                try:
+                    make_own_folder()
+                    write_atomically(filesystem, target, _from_start(source), via=own_folder)
+                except OSError as error:
+                    if error.errno not in _CANNOT_STAGE:
+                        raise
+                    write_atomically(filesystem, target, _from_start(source))
+
+        for batch in batches:
+            targets = [_below(base, target) for target in batch["_target"].to_pylist()]
+            for folder in {posixpath.dirname(target) for target in targets}:
+                filesystem.create_dir(folder)
+            list(map_files(filesystem, put_one, zip(targets, batch[source_column])))
+            yield batch.drop_columns(["_target", source_column])
+
+    routed = files.withColumn("_target", F.col(path) if isinstance(path, str) else path)
+    with staging_folder(root) as staging:
+        return materialize(routed.mapInArrow(partial(put, staging), files.drop(source_column).schema))
 
 
 def make_folders(folders: DataFrame, root: str, path: str) -> DataFrame:
@@ -67,33 +116,48 @@ def make_folders(folders: DataFrame, root: str, path: str) -> DataFrame:
     return folders.mapInArrow(create, folders.schema)
 
 
-def read_files(files: DataFrame, root: str, path: str) -> DataFrame:
-    """Add the ``content`` of the file that the column ``path`` names."""
-    ship_package(files.sparkSession)
-    root = qualified(files.sparkSession, root)
+def file_reader(spark: SparkSession, root: str, read: Callable[..., bytes]) -> Callable[..., Column]:
+    """Make a column function of a path and further values, which gives what ``read`` makes of the open file and those.
+
+    Being an expression, it is planned like any other: Spark leaves it out if its column is not
+    used, and applies filters on other columns first. Results leave Python in batches of bounded size.
+    """
+    ship_package(spark)
+    root = qualified(spark, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filesystem, base = open_filesystem(root)
 
-        def read_one(name: str) -> bytes:
-            with open_raw(filesystem, _below(base, name)) as source:
-                return source.read()
+        def read_one(arguments: tuple) -> bytes:
+            with filesystem.open_input_file(_below(base, arguments[0])) as source:
+                return read(source, *arguments[1:])
 
         for batch in batches:
-            contents, n_bytes = [], 0
-            for n_read, content in enumerate(map_files(filesystem, read_one, batch[path].to_pylist()), 1):
-                contents.append(content)
-                n_bytes += len(content)
-                if n_bytes >= _BATCH_BYTES or n_read == batch.num_rows:
-                    rows = batch.slice(n_read - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, n_bytes = [], 0
+            results, n_bytes = [], 0
+            for result in map_files(filesystem, read_one, zip(*(column.to_pylist() for column in batch.flatten()))):
+                if results and n_bytes + len(result) > _BATCH_BYTES:
+                    yield pa.array(results, pa.binary())
+                    results, n_bytes = [], 0
+                results.append(result)
+                n_bytes += len(result)
+            yield pa.array(results, pa.binary())
+
+    reader = F.arrow_udf(read_batches, "binary")
+    return lambda path, *values: reader(F.struct(path, *values))
+
+
+def read_files(files: DataFrame, root: str, path: str) -> DataFrame:
+    """Add the ``content`` of the file that the column ``path`` names. It is opened only if the query needs that."""
+    return files.withColumn("content", file_reader(files.sparkSession, root, lambda source: source.read())(path))
 
-    return files.mapInArrow(read, StructType(list(files.schema)).add("content", BinaryType()))
 
+def list_files(
+    spark: SparkSession, root: str, entries_per_task: int = 20_000, kinds: Sequence[str] = (), below: str = ""
+) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of every file below ``root``, empty and hidden ones included.
 
-def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -> DataFrame:
-    """The ``path`` of every file below ``root``, empty and hidden ones included.
+    Given ``kinds``, only files in folders of those names are looked at, and given a path ``below``,
+    no folder outside it is listed. No file is opened.
 
     Spark's ``binaryFile`` source gathers all names in one process and cannot open names that hold
     a colon, as names taken from URLs may. Here the top levels are listed only until there is a
@@ -103,51 +167,55 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = 20_000) -
     ship_package(spark)
     root = qualified(spark, root)
 
-    def walk(starts: Iterable[str], max_pending: int) -> Iterator[tuple[str, bool]]:
+    def walk(starts: Iterable[str], max_pending: int) -> Iterator[tuple]:
         filesystem, base = open_filesystem(root)
         n_seen = 0
         for start in starts:
             pending = deque([start])
             while pending:
                 folder = pending.popleft()
-                for name, is_folder in children(filesystem, base + folder):
+                is_wanted = not kinds or posixpath.basename(folder) in kinds
+                for child in children(filesystem, _below(base, f"{folder}/"), measure=is_wanted):
                     n_seen += 1
-                    if is_folder:
-                        pending.append(f"{folder}/{name}")
-                    else:
-                        yield f"{folder}/{name}", False
+                    if child.is_folder and not child.name.startswith(STAGING_PREFIX):
+                        pending.append(f"{folder}/{child.name}")
+                    elif is_wanted and not child.is_folder:
+                        yield False, f"{folder}/{child.name}", child.length, child.modified_at
                 if n_seen >= entries_per_task or len(pending) >= max_pending:
                     break
-            yield from ((folder, True) for folder in pending)
+            yield from ((True, folder, None, None) for folder in pending)
 
     def walk_batches(max_pending: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (start for batch in batches for start in batch["path"].to_pylist())
         return in_batches(walk(starts, max_pending), _LISTED_SCHEMA)
 
-    found = []
-    folders, max_pending = spark.sql("SELECT '' AS path"), spark.sparkContext.defaultParallelism
+    found, max_pending = [], spark.sparkContext.defaultParallelism
+    folders = spark.range(1, numPartitions=1).select(F.lit(below.rstrip("/")).alias("path"))
     while True:
         listed = folders.mapInArrow(partial(walk_batches, max_pending), from_arrow_schema(_LISTED_SCHEMA))
         found.append(materialize(listed))
         folders = found[-1].where("is_pending").select("path")
         if folders.isEmpty():
-            return reduce(DataFrame.union, found).where("NOT is_pending").select("path")
+            return reduce(DataFrame.union, found).where("NOT is_pending").drop("is_pending")
         folders, max_pending = deal_out(folders, "path"), entries_per_task
 
 
-def scan_volumes(spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",)) -> DataFrame:
-    """The files below ``root`` in folders of the given ``kinds``, with ``kind``, ``file_name`` and ``content``.
+def scan_volumes(
+    spark: SparkSession, root: str, kinds: Sequence[str], endings: Sequence[str] = ("",), below: str = ""
+) -> DataFrame:
+    """What :func:`list_files` finds in folders of the given ``kinds``, with ``kind``, ``file_name`` and ``content``.
 
-    Empty files, hidden files and names with none of the ``endings`` are left out.
+    Empty files, hidden files and names with none of the ``endings`` are left out. A query opens only
+    the files that pass its filters on the other columns, and none if it does not use ``content``.
     """
     name = F.col("file_name")
     wanted = (
-        list_files(spark, root)
+        list_files(spark, root, kinds=kinds, below=below)
         .withColumns({"kind": parent_folder("path"), "file_name": last_segment("path")})
-        .where(F.col("kind").isin(*kinds) & ~name.startswith("_") & ~name.startswith("."))
+        .where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
         .where(F.exists(F.lit(list(endings)), lambda ending: name.endswith(ending)))
     )
-    return read_files(deal_out(wanted, "path"), root, "path").where(F.octet_length("content") > 0)
+    return read_files(deal_out(wanted, "path"), root, "path")
 
 
 def _below(base: str, path: str) -> str:
@@ -163,30 +231,6 @@ def _holds(filesystem: fs.FileSystem, path: str, source: pa.NativeFile) -> bool:
         return all(chunk == source.read(len(chunk)) for chunk in chunks(stored))
 
 
-def _put_files(
-    files: DataFrame, root: str, path: Column | str, source_column: str, source_opener: Callable[[], Callable]
-) -> DataFrame:
-    """Give each path its source's bytes. A file that already holds them is left alone."""
-    ship_package(files.sparkSession)
-    root = qualified(files.sparkSession, root)
-
-    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = open_filesystem(root)
-        open_source = source_opener()
-
-        def put_one(file: tuple[str, pa.Scalar]) -> None:
-            target, value = file
-            with open_source(value.as_py()) as source:
-                if not _holds(filesystem, target, source):
-                    source.seek(0)
-                    write_atomically(filesystem, target, chunks(source))
-
-        for batch in batches:
-            targets = [_below(base, target) for target in batch["_target"].to_pylist()]
-            for folder in {posixpath.dirname(target) for target in targets}:
-                filesystem.create_dir(folder)
-            list(map_files(filesystem, put_one, zip(targets, batch[source_column])))
-            yield batch.drop_columns(["_target", source_column])
-
-    target = F.col(path) if isinstance(path, str) else path
-    return files.withColumn("_target", target).mapInArrow(put, files.drop(source_column).schema)
+def _from_start(source: pa.NativeFile) -> Iterator[bytes]:
+    source.seek(0)
+    return chunks(source)

@@ -11,12 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from functools import lru_cache
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 20
+STAGING_PREFIX = ".filewharf-staging-"
 
 _REMOTE_CALLS_AT_ONCE = 16
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
@@ -45,6 +47,18 @@ def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+@contextmanager
+def staging_folder(parent: str) -> Iterator[str]:
+    """The URI of a new hidden folder in ``parent``, which is removed afterwards with whatever is left in it."""
+    uri = f"{parent}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+    try:
+        yield uri
+    finally:
+        filesystem, path = open_filesystem(uri)
+        with suppress(OSError):
+            filesystem.delete_dir(path)
+
+
 @contextmanager
 def partial_file(filesystem: fs.FileSystem, folder: str) -> Iterator[str]:
     """A new hidden path in ``folder``, to be written and then renamed. It is cleared away after an error.
@@ -66,9 +80,12 @@ def write_raw(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) ->
         return sum(sink.write(piece) for piece in pieces)
 
 
-def write_atomically(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
-    """Write a file that appears under its name, in place of any older one, only once it is complete."""
-    with partial_file(filesystem, posixpath.dirname(path)) as partial:
+def write_atomically(filesystem: fs.FileSystem, path: str, pieces: Iterable[bytes], via: str | None = None) -> None:
+    """Write a file that appears under its name, in place of any older one, only once it is complete.
+
+    Until then it lies in the folder ``via``, by default its own.
+    """
+    with partial_file(filesystem, via or posixpath.dirname(path)) as partial:
         write_raw(filesystem, partial, pieces)
         filesystem.move(partial, path)
 
@@ -94,15 +111,29 @@ def map_files(filesystem: fs.FileSystem, action: Callable, items: Iterable) -> I
             yield from threads.map(action, some)
 
 
-def children(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The name of everything directly in ``folder``, and whether it is a folder; nothing if that is absent."""
-    if isinstance(filesystem, fs.LocalFileSystem):
-        # Mounted folders can be read name by name, without looking at each file.
-        with suppress(FileNotFoundError), os.scandir(folder) as entries:
-            yield from ((entry.name, entry.is_dir()) for entry in entries)
-    else:
-        entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        yield from ((entry.base_name, not entry.is_file) for entry in entries)
+class Child(NamedTuple):
+    """Something in a folder. A measured file has its ``length`` in bytes and its time in microseconds."""
+
+    name: str
+    is_folder: bool
+    length: int | None = None
+    modified_at: int | None = None
+
+
+def children(filesystem: fs.FileSystem, folder: str, measure: bool = False) -> Iterator[Child]:
+    """Everything directly in ``folder``; nothing if that is absent. No file is opened, not even to ``measure`` it."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield Child(info.base_name, not info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
+        return
+    # Mounted folders can be read name by name, and a file is looked at only if need be. It may be gone by then.
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_dir() or not measure:
+                yield Child(entry.name, entry.is_dir())
+                continue
+            with suppress(FileNotFoundError):
+                yield Child(entry.name, False, entry.stat().st_size, entry.stat().st_mtime_ns // 1000)
 
 
 def exists(uri: str) -> bool:
@@ -111,7 +142,7 @@ def exists(uri: str) -> bool:
 
 
 def child_names(uri: str) -> list[str]:
-    return [name for name, _ in children(*open_filesystem(uri))]
+    return [child.name for child in children(*open_filesystem(uri))]
 
 
 def read_bytes(uri: str) -> bytes:

@@ -88,7 +88,7 @@ class RecordedHost(Host):
 
     def deliver(self, winners: DataFrame, root: str) -> None:
         for files in self.deliveries(winners):
-            write_files(files, root, tidy_path("dest_path")).write.save(format="noop", mode="append")
+            write_files(files, root, tidy_path("dest_path"))
 
     def deliveries(self, winners: DataFrame) -> Iterator[DataFrame]:
         """The winners' ``dest_path`` and ``content``, in parts that each read one range of runs from the log."""

@@ -136,7 +136,7 @@ class HttpHost(Host):
 
     def deliver(self, winners: DataFrame, root: str) -> None:
         staged = deal_out(winners, "dest_path").withColumn("source_path", F.concat(F.lit("/"), "sha256"))
-        copy_files(staged, self.staging, root, tidy_path("dest_path")).write.save(format="noop", mode="append")
+        copy_files(staged, self.staging, root, tidy_path("dest_path"))
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
         answers = self._request_all(requests, _LISTING_ANSWERS, self._get_listings)

@@ -10,7 +10,8 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task gets a second try, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -35,7 +35,7 @@ def test_files_come_back_unchanged_whatever_their_names(spark, tmp_path, entries
     assert files_below(tmp_path) == contents
 
     read = read_files(list_files(spark, tmp_path, entries_per_task), tmp_path, "path")
-    assert_rows(read, contents.items())
+    assert_rows(read.drop("modified_at"), [(name, len(content), content) for name, content in contents.items()])
 
 
 def test_a_small_tree_is_listed_by_several_tasks(spark, tmp_path):
@@ -62,7 +62,8 @@ def test_the_file_helpers_work_on_a_filesystem_that_is_not_mounted(tmp_path):
         return name
 
     assert list(map_files(store, put, names)) == names
-    assert dict(children(store, "a")) == {"b": True, **dict.fromkeys(names, False)}
+    expected = {("b", True, None), *((name, False, len(name) + 1) for name in names)}
+    assert {child[:3] for child in children(store, "a", measure=True)} == expected
     assert list(children(store, "absent")) == []
     assert files_below(tmp_path) == {f"/a/{name}": f"{name}!".encode() for name in names}
 
