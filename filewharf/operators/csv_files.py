@@ -3,6 +3,10 @@
 Spark's CSV source takes one encoding for all files, numbers no records and repairs what it can,
 so it cannot account for every record. Here the records are cut by regular expressions in the JVM,
 within the scan. Python only sees the files that are not UTF-8, to decode them.
+
+The unit of work is a part: a ``body`` of whole records, with its file's ``header`` line, whether that
+file ``is_empty``, and the ``first_record_no``, which is 0 if the part starts its file. A file held in a
+row is one part; ``csv_ranges`` cuts files of any size into many.
 """
 
 from __future__ import annotations
@@ -27,40 +31,48 @@ _UNDEFINED_IN_31J = re.compile("[\x80\uf8f0-\uf8f3]")
 # the end of the file. All repeats are possessive: no backtracking, and no stack use on long fields.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIRST_LINE = r"\A(?:[^\r\n]++|\r(?!\n))*+"
+RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+FIRST_LINE = r"\A(?:[^\r\n]++|\r(?!\n))*+"
 
 
 def decode_files(files: DataFrame, fallback_encoding: str = WINDOWS_31J) -> DataFrame:
-    """Replace ``content`` by its ``header`` line, the ``body`` after it and whether it ``is_empty``."""
-    decode = per_file(files.sparkSession, lambda content: _decoded(content, fallback_encoding), "string")
+    """Replace each ``content`` by the columns of one part."""
+    decode = per_file(files.sparkSession, lambda content: decoded_text(content, fallback_encoding), "string")
     n_bom_bytes = F.when(starts_with("content", UTF8_BOM), len(UTF8_BOM)).otherwise(0)
     bare = (
-        files.withColumn("is_empty", F.octet_length("content") == 0)
+        files.withColumns({"is_empty": F.octet_length("content") == 0, "first_record_no": F.lit(0)})
         .withColumn("content", F.substr("content", n_bom_bytes + 1))
         .withColumn("_utf8", F.try_validate_utf8(F.col("content").cast("string")))
     )
     not_utf8 = F.when(F.isnull("_utf8"), F.col("content"))
-    return (
-        with_costly_column(bare, "_text", F.coalesce("_utf8", decode(not_utf8)))
-        .withColumn("header", F.regexp_extract("_text", _FIRST_LINE, 0))
-        .withColumn("body", F.substr("_text", F.length("header") + 1))
-        .drop("content", "_utf8", "_text")
-    )
+    return with_header_and_body(bare, F.coalesce("_utf8", decode(not_utf8))).drop("content", "_utf8")
 
 
-def _decoded(content: bytes, encoding: str) -> str:
+def decoded_text(content: bytes, encoding: str) -> str:
+    """Bytes that the encoding does not define become U+FFFD."""
     text = content.decode(encoding, "replace")
     return _UNDEFINED_IN_31J.sub("\ufffd", text) if encoding == WINDOWS_31J else text
 
 
-def split_records(decoded: DataFrame) -> DataFrame:
-    """One row per record of ``body``, with its ``record_no``, ``raw`` text, ``fields`` and ``is_closed``.
+def with_header_and_body(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the first line of ``text``, whatever quotes it has, and the rest."""
+    return (
+        with_costly_column(rows, "_text", text)
+        .withColumn("header", F.regexp_extract("_text", FIRST_LINE, 0))
+        .withColumn("body", F.substr("_text", F.length("header") + 1))
+        .drop("_text")
+    )
+
+
+def split_records(parts: DataFrame) -> DataFrame:
+    """One row per record of each part, with its ``record_no``, ``raw`` text, ``fields`` and ``is_closed``.
 
     The header comes first, as record 0, so that every file has a row. Empty lines are no records.
     """
-    records = F.concat(F.array("header"), F.regexp_extract_all("body", F.lit(_RECORD), 0))
-    numbered = decoded.select(*decoded.drop("body").columns, F.posexplode(records).alias("record_no", "raw"))
+    header = F.array_repeat("header", (F.col("first_record_no") == 0).cast("int"))
+    records = F.concat(header, F.regexp_extract_all("body", F.lit(RECORD), 0))
+    numbered = parts.select(*parts.drop("body").columns, F.posexplode(records).alias("record_no", "raw"))
+    numbered = numbered.withColumn("record_no", F.col("first_record_no") + F.col("record_no"))
 
     raw, has_quote = F.col("raw"), F.col("raw").contains('"')
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"), 1)
@@ -69,12 +81,12 @@ def split_records(decoded: DataFrame) -> DataFrame:
     return with_costly_column(numbered.withColumn("is_closed", ~is_open), "fields", fields)
 
 
-def profile_columns(files: DataFrame, types: Mapping[str, ValueType]) -> DataFrame:
+def profile_columns(parts: DataFrame, types: Mapping[str, ValueType]) -> DataFrame:
     """Per ``header`` and column ``index``: ``n_files``, ``n_values``, ``n_empty`` and ``n_{name}`` fitting each type.
 
     Only records with closed quotes and one field per piece of the header count.
     """
-    decoded = decode_files(files.select("content")).where("header != ''")
+    decoded = parts.select("header", "body", "first_record_no").where("header != ''")
     decoded = decoded.withColumns({"layout": F.sha2("header", 256), "n_columns": F.size(F.split("header", ","))})
     # A header line stands for one null cell per column, which counts the files in the same pass.
     # Only its first cell carries its text, so the cost of a cell does not grow with the layout's width.
@@ -115,6 +127,10 @@ class CsvLayout:
     fallback_encoding: str = WINDOWS_31J
 
     def check(self, files: DataFrame, *keep: str) -> DataFrame:
+        """:meth:`check_parts` for files that are held in rows, as their ``content``."""
+        return self.check_parts(decode_files(files.select(*keep, "content"), self.fallback_encoding), *keep)
+
+    def check_parts(self, parts: DataFrame, *keep: str) -> DataFrame:
         """Account for every file and record in one pass. The ``status`` of a row is one of:
 
         - ``taken``: a file with the expected header;
@@ -125,7 +141,7 @@ class CsvLayout:
         Refused files and rejected records keep their ``raw`` first line or text, and a bad value
         its ``column_name`` and ``bad_value``.
         """
-        records = self._with_misfit(self._with_values(self._records(files.select(*keep, "content"))))
+        records = self._with_misfit(self._with_values(self._records(parts)))
         is_header, is_fine = F.col("record_no") == 0, F.isnull("reason")
         reason = (
             F.when(is_header, F.col("refusal")).when(F.isnull("values"), "shape").when(F.isnotnull("misfit"), "value")
@@ -147,12 +163,11 @@ class CsvLayout:
             status.alias("status"),
         )
 
-    def _records(self, files: DataFrame) -> DataFrame:
-        """The files' records. A file with a ``refusal`` gives only its header."""
+    def _records(self, parts: DataFrame) -> DataFrame:
+        """The parts' records. A file with a ``refusal`` gives only its header."""
         refusal = F.when(F.col("is_empty"), "empty").when(F.col("header") != ",".join(self.columns), "header")
         body = F.when(F.isnull("refusal"), F.col("body")).otherwise("")
-        decoded = decode_files(files, self.fallback_encoding)
-        return split_records(decoded.withColumn("refusal", refusal).withColumn("body", body))
+        return split_records(parts.withColumn("refusal", refusal).withColumn("body", body))
 
     def _with_values(self, records: DataFrame) -> DataFrame:
         """Add the typed ``values`` of each record that has the right shape."""

@@ -7,10 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filewharf.functions.content import byte_length
 from filewharf.functions.values import BIGINT, DATE, MONEY
 from filewharf.operators.common import greatest_per_key, spread
-from filewharf.operators.csv_files import ORDER_LINES, accepted_records, profile_columns, quarantined
-from filewharf.session import materialize
+from filewharf.operators.csv_files import ORDER_LINES, accepted_records, decode_files, profile_columns, quarantined
+from filewharf.operators.csv_ranges import RANGE_BYTES, read_parts
+from filewharf.session import fresh_folder, materialize
+from filewharf.sources.files import list_files, write_files
 from filewharf.sources.output import Output
 from filewharf.sources.state import KeyedTable
 from filewharf.sources.tables import read_stored_files
@@ -27,19 +30,39 @@ CSV_ENDING = r"(?i)\.csv\z"
 CANDIDATE_TYPES = {"bigint": BIGINT, "decimal": MONEY, "date": DATE}
 
 
-def load_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_csv(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Load the order files into one typed table, setting malformed records and other layouts aside.
 
     One pass writes the table ``order_records``. Its ``accepted`` partition is the typed table,
     which is returned; ``rejected`` and ``refused`` are the quarantines for records and files.
+    Several tasks share a file of more than ``range_bytes``.
     """
-    table = Output(spark, out_dir).table("order_records", partition_by=["status"])
-    return accepted_records(table.write(ORDER_LINES.check(stored_csvs(spark, tables_dir), "path")))
+    return _load(stored_csv_parts(stored_csvs(spark, tables_dir), range_bytes), Output(spark, out_dir))
+
+
+def load_csv_folders(
+    spark: SparkSession, root: str, out_dir: str | None = None, below: str = "", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Load the order files that lie in the csv folders on storage, whatever their size.
+
+    It leaves and returns what ``load_csv`` does, but needs no input table. Each task reads about
+    ``range_bytes`` of a file at a time. ``below`` narrows the job to one path within the root.
+    """
+    files = list_files(spark, root, kinds=["csv"], below=below)
+    return _load(read_parts(files, root, "path", range_bytes), Output(spark, out_dir))
+
 
+def _load(parts: DataFrame, output: Output) -> DataFrame:
+    table = output.table("order_records", partition_by=["status"])
+    return accepted_records(table.write(ORDER_LINES.check_parts(parts, "path")))
 
-def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def csv_rejects(spark: SparkSession, tables_dir: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """List every file and record that the typed load turns away, with the reason."""
-    return quarantined(ORDER_LINES.check(stored_csvs(spark, tables_dir), "path"), "path").drop("raw")
+    parts = stored_csv_parts(stored_csvs(spark, tables_dir), range_bytes)
+    return quarantined(ORDER_LINES.check_parts(parts, "path"), "path").drop("raw")
 
 
 def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int = 95) -> DataFrame:
@@ -48,7 +71,12 @@ def infer_csv_schemas(spark: SparkSession, tables_dir: str, min_fit_percent: int
     A column gets the narrowest type that ``min_fit_percent`` of its values fit, else ``string``.
     """
     files = stored_csvs(spark, tables_dir).where(F.col("path").rlike(CSV_ENDING))
-    columns = profile_columns(files, CANDIDATE_TYPES)
+    return infer_columns(stored_csv_parts(files), min_fit_percent)
+
+
+def infer_columns(parts: DataFrame, min_fit_percent: int = 95) -> DataFrame:
+    """What ``infer_csv_schemas`` returns, for files that are decoded already."""
+    columns = profile_columns(parts, CANDIDATE_TYPES)
     needed = F.greatest(F.col("n_values") * min_fit_percent, F.lit(1))
     fitting = (F.when(F.col(f"n_{name}") * 100 >= needed, name) for name in CANDIDATE_TYPES)
     return columns.select(
@@ -101,7 +129,7 @@ def keyless_table(output: Output) -> KeyedTable:
 
 def order_records(files: DataFrame) -> DataFrame:
     """The accepted records of the order files, with the columns that tell how recent they are."""
-    return accepted_records(ORDER_LINES.check(files, "path", "modified_at"))
+    return accepted_records(ORDER_LINES.check_parts(stored_csv_parts(files), "path", "modified_at"))
 
 
 def current_order_lines(records: DataFrame) -> DataFrame:
@@ -111,4 +139,20 @@ def current_order_lines(records: DataFrame) -> DataFrame:
 
 def stored_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file in a csv folder, whatever its name."""
-    return spread(read_stored_files(spark, tables_dir, "csv"), "path")
+    return read_stored_files(spark, tables_dir, "csv")
+
+
+def stored_csv_parts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The parts of files held in rows (path, length, content). Small ones are decoded within the scan.
+
+    One task can only ever get all of a row. So a file of more than ``range_bytes`` is first put on
+    shared storage, where many tasks can each read a range of it.
+    """
+    is_large = F.col("length") > range_bytes
+    whole = decode_files(spread(files.where(~is_large), "path"))
+    if files.where(is_large).isEmpty():
+        return whole
+    aside = fresh_folder(files.sparkSession, "csv")
+    measured = {"_file": F.concat(F.lit("/"), F.sha2("path", 256)), "length": byte_length("content")}
+    large = write_files(files.where(is_large).withColumns(measured), aside, "_file")
+    return whole.union(read_parts(large, aside, "_file", range_bytes).to(whole.schema.toNullable()))
