@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +10,17 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import file_format
 from filewharf.functions.values import TEXT
 from filewharf.operators.common import salted_lookup
-from filewharf.operators.csv_files import decode_files, split_records
-from filewharf.plans.csv_tables import CANDIDATE_TYPES, CSV_ENDING, infer_csv_schemas, stored_csvs
+from filewharf.operators.csv_files import split_records
+from filewharf.plans.csv_tables import CANDIDATE_TYPES, CSV_ENDING, infer_columns, stored_csv_parts, stored_csvs
 from filewharf.session import materialize
 from filewharf.sources.catalog import output_schema, save_table
+from filewharf.sources.many import for_each, gather
 from filewharf.sources.output import Output
 
 _TYPES = {**CANDIDATE_TYPES, "string": TEXT}
 _CELLS = """
     path STRING, record_no INT, column_no INT, column_name STRING, column_type STRING,
     bigint_value BIGINT, decimal_value DECIMAL(18,2), date_value DATE, string_value STRING"""
-_TABLES_AT_ONCE = 8
 
 
 def upload_csv_tables(
@@ -36,31 +35,32 @@ def upload_csv_tables(
     The table ``uploaded_columns`` in ``out_dir`` tells which table and columns each header became.
     ``files_not_taken`` and the ``rejected`` partition of ``records`` hold what was turned away. A
     rerun replaces the tables' rows. Returns every cell, as read back from the tables by name.
+
+    Each file is decoded once, and no plan grows with the number of headers.
     """
     output = Output(spark, out_dir)
     schema = output_schema(output, schema, catalog)
-    files = materialize(_screened(stored_csvs(spark, tables_dir)))
-    output.table("files_not_taken").write(files.where("refusal IS NOT NULL").select("path", "refusal"))
-    taken = files.where("refusal IS NULL").select("path", _table_name(), "header", "body")
+    parts = materialize(_screened(stored_csvs(spark, tables_dir)))
+    not_taken = parts.where("refusal IS NOT NULL AND first_record_no = 0").select("path", "refusal")
+    output.table("files_not_taken").write(not_taken)
+    taken = parts.where("refusal IS NULL").select("path", _table_name(), "header", "body", "first_record_no")
 
-    inferred = infer_csv_schemas(spark, tables_dir).select(
+    inferred = infer_columns(parts.where("refusal IS DISTINCT FROM 'name'")).select(
         _table_name(), "header", "column_no", "column_name", _stored_name(), F.col("inferred_type").alias("column_type")
     )
     columns = inferred.join(taken.select("table_name").distinct(), "table_name", "left_semi")
     columns = output.table("uploaded_columns").write(columns)
     described = F.struct("column_no", "column_name", "stored_name", "column_type")
     layouts = columns.groupBy("table_name").agg(F.sort_array(F.collect_list(described)).alias("columns"))
+    layouts = materialize(layouts)
 
     types = layouts.select("table_name", F.col("columns.column_type").alias("types"))
-    records = _checked(salted_lookup(taken, types, ["table_name"], ["path"], "inner"))
+    records = _checked(salted_lookup(taken, types, ["table_name"], ["path", "first_record_no"], "inner"))
     # One pass sorts the records into a folder per table, so that filling a table reads only its own.
     records = output.table("records", partition_by=["status", "table_name"]).write(records)
 
-    # Only the session can create tables, so it goes through the layouts: one row per distinct header.
-    with ThreadPoolExecutor(_TABLES_AT_ONCE) as threads:
-        upload = partial(_upload, records.where("status = 'accepted'"), schema)
-        cells = list(threads.map(upload, layouts.toLocalIterator()))
-    return reduce(DataFrame.union, cells) if cells else spark.createDataFrame([], _CELLS)
+    for_each(layouts, partial(_upload, records.where("status = 'accepted'"), schema))
+    return gather(layouts, partial(_cells, spark, schema), _CELLS)
 
 
 def _table_name() -> Column:
@@ -74,14 +74,14 @@ def _stored_name() -> Column:
 
 
 def _screened(files: DataFrame) -> DataFrame:
-    """The decoded files, with a ``refusal`` if the name, the format or an empty header rules one out."""
-    decoded = decode_files(files.select("path", "content", file_format("content").alias("format")))
+    """The files' parts, with a ``refusal`` if the name, the format or an empty header rules a file out."""
+    decoded = stored_csv_parts(files.select("path", "length", "content", file_format("content").alias("format")))
     refusal = (
         F.when(~F.col("path").rlike(CSV_ENDING), "name")
         .when(F.col("format") != "other", F.col("format"))
         .when(F.col("header") == "", "no_header")
     )
-    return decoded.select("path", "header", "body", refusal.alias("refusal"))
+    return decoded.select("path", "header", "body", "first_record_no", refusal.alias("refusal"))
 
 
 def _checked(files: DataFrame) -> DataFrame:
@@ -105,17 +105,25 @@ def _checked(files: DataFrame) -> DataFrame:
     )
 
 
-def _upload(accepted: DataFrame, schema: str, layout: Row) -> DataFrame:
-    """Fill the table of one layout, and return its cells."""
-    table, columns = f"{schema}.{layout.table_name}", layout["columns"]
-    values = (_TYPES[c.column_type].parse(F.get("fields", c.column_no - 1)).alias(c.stored_name) for c in columns)
-    save_table(accepted.where(F.col("table_name") == layout.table_name).select("path", "record_no", *values), table)
+def _upload(accepted: DataFrame, schema: str, layout: Row) -> None:
+    """Create and fill the table of one layout."""
+    values = (
+        _TYPES[column.column_type].parse(F.get("fields", column.column_no - 1)).alias(column.stored_name)
+        for column in layout.columns
+    )
+    own = accepted.where(F.col("table_name") == layout.table_name)
+    save_table(own.select("path", "record_no", *values), f"{schema}.{layout.table_name}")
+
+
+def _cells(spark: SparkSession, schema: str, layout: Row) -> DataFrame:
+    """The table of one layout, with a row for every cell."""
 
-    def cell(column: Row) -> Column:
-        held = {name: F.col(column.stored_name) if name == column.column_type else F.lit(None) for name in _TYPES}
-        return F.struct(
-            *(F.lit(column[name]).alias(name) for name in ("column_no", "column_name", "column_type")),
-            *(value.cast(_TYPES[name].sql_type).alias(f"{name}_value") for name, value in held.items()),
-        )
+    def cell(column: Row) -> str:
+        held = {name: column.stored_name if name == column.column_type else "NULL" for name in _TYPES}
+        values = (f"CAST({value} AS {_TYPES[name].sql_type}) AS {name}_value" for name, value in held.items())
+        return f"struct({column.column_no} AS column_no, '{column.column_type}' AS column_type, {', '.join(values)})"
 
-    return accepted.sparkSession.table(table).select("path", "record_no", F.inline(F.array(*map(cell, columns))))
+    cells = f"inline(array({', '.join(map(cell, layout.columns))}))"
+    names = F.split(F.lit(",".join(column.column_name for column in layout.columns)), ",")
+    rows = spark.table(f"{schema}.{layout.table_name}").selectExpr("path", "record_no", cells)
+    return rows.withColumn("column_name", F.element_at(names, F.col("column_no")))

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import folder_of, is_storable, is_writable_target
 from filewharf.operators.common import salted_lookup
-from filewharf.operators.csv_files import ORDER_LINES, accepted_records, quarantined
+from filewharf.operators.csv_files import ORDER_LINES, accepted_records, decode_files, quarantined
+from filewharf.operators.csv_ranges import read_parts
 from filewharf.operators.images import describe_images
 from filewharf.operators.loader import Loader
 from filewharf.operators.pdfs import describe_documents, read_pdfs
 from filewharf.plans.ingest import start_from_stored_files
-from filewharf.plans.workspaces import prepare_workspaces
+from filewharf.plans.workspaces import prepared_folders, schema_key
 from filewharf.session import materialize
 from filewharf.sources.catalog import publish_folder, workspace_schema
 from filewharf.sources.filesystem import qualified
 from filewharf.sources.host import RecordedHost
+from filewharf.sources.many import for_each, gather
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_table
 
@@ -38,13 +38,12 @@ def build_workspace_tables(
     The tables are ``order_lines``, ``pdf_documents`` and ``images``; volumes of one schema share
     them. Returns each file of those folders with its rows and amount, as read back from its table.
     Whatever is turned away, from workspaces to single records, is kept in tables in ``out_dir``.
+
+    The rows of all schemas are extracted and written together, and no plan grows with their number.
     """
     loader, host = Loader(Output(spark, out_dir), root), RecordedHost.from_tables(spark, tables_dir)
     output = loader.output
-    prepared = prepare_workspaces(read_table(spark, tables_dir, "workspaces"), "documents", loader.root)
-    rejected = prepared.where("folder_path IS NULL").drop("folder", "folder_path").distinct()
-    output.table("rejected_workspaces").write(rejected)
-    folders = materialize(prepared.select("folder_path", "folder", "catalog_name", "schema_name").dropna().distinct())
+    folders = prepared_folders(tables_dir, "documents", loader.root, output).withColumn("owner", schema_key())
 
     requests = read_table(spark, tables_dir, "load_requests")
     targets = folders.select(folder_of("folder_path").alias("volume_path"), F.col("folder").alias("kind"))
@@ -55,28 +54,27 @@ def build_workspace_tables(
     loader.load(own, host)
 
     receipts = loader.receipts.read().withColumns({"path": F.col("dest_path"), "folder_path": folder_of("dest_path")})
-    # Names that differ only in case are one schema.
-    owner = F.lower(F.concat_ws(".", "catalog_name", "schema_name"))
-    files = materialize(salted_lookup(receipts, folders, ["folder_path"], ["path"], "inner").withColumn("owner", owner))
+    files = materialize(salted_lookup(receipts, folders, ["folder_path"], ["path"], "inner"))
+    is_on_disk = is_storable(F.col("path")) & is_writable_target(F.col("path"))
+    is_read_in_ranges = (F.col("folder") == "csv") & is_on_disk & F.isnull("displaced_by")
 
     def contents(folder: str) -> DataFrame:
         """A stored file whose name no filesystem takes has only its row in ``volume_files``."""
-        chosen = files.where(F.col("folder") == folder)
-        is_on_disk = is_storable(F.col("path")) & is_writable_target(F.col("path"))
+        chosen = files.where((F.col("folder") == folder) & ~is_read_in_ranges)
         in_table = chosen.join(stored.where(~is_on_disk).select("path", "content"), "path").select(*_FILE, "content")
         return loader.with_contents(chosen.where(is_on_disk), host).select(*_FILE, "content").union(in_table)
 
-    tables = _extract(*map(contents, FOLDER_TABLES), output)
-    owners = [name for (name,) in folders.select(owner).distinct().toLocalIterator()]
-    _publish(tables, owners, Output(spark, f"{qualified(spark, loader.root)}/Tables"))
+    csv_parts = read_parts(files.where(is_read_in_ranges).select(*_FILE, "length"), loader.root, "path")
+    csv_parts = csv_parts.drop("length").unionByName(decode_files(contents("csv")))
+    tables = _extract(csv_parts, contents("pdf"), contents("image"), output)
+    named = materialize(folders.select("owner").distinct().withColumn("table", F.explode(F.lit(list(tables)))))
+    _publish(tables, named, Output(spark, f"{qualified(spark, loader.root)}/Tables"))
 
-    read_back = (
-        read_workspace_table(spark, *name.split("."), table).selectExpr("path", f"{amount} AS amount")
-        for name in owners
-        for table, amount in _AMOUNTS.items()
-    )
-    no_rows = files.limit(0).selectExpr("path", "CAST(NULL AS DECIMAL(38,2)) AS amount")
-    rows = reduce(DataFrame.union, read_back, no_rows)
+    def amounts(name: Row) -> DataFrame:
+        table = read_workspace_table(spark, *name.owner.split("."), name.table)
+        return table.selectExpr("path", f"{_AMOUNTS[name.table]} AS amount")
+
+    rows = gather(named, amounts, "path STRING, amount DECIMAL(38,2)")
     totals = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
     table_name = F.coalesce(*(F.when(F.col("folder") == folder, table) for folder, table in FOLDER_TABLES.items()))
     return files.join(totals, "path", "left").select(
@@ -95,9 +93,9 @@ def read_workspace_table(spark: SparkSession, catalog_name: str, schema_name: st
     return spark.table(f"{workspace_schema(spark, catalog_name, schema_name)}.{table_name}")
 
 
-def _extract(csvs: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output) -> dict[str, DataFrame]:
+def _extract(csv_parts: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output) -> dict[str, DataFrame]:
     """The rows of the three tables for all schemas. Unusable files and rejected records go to ``output``."""
-    records = materialize(ORDER_LINES.check(csvs, *_FILE))
+    records = materialize(ORDER_LINES.check_parts(csv_parts, *_FILE))
     documents = materialize(describe_documents(read_pdfs(pdfs), *_FILE))
     pictures = materialize(describe_images(images, *_FILE))
     output.table("csv_rejects").write(quarantined(records, "path"))
@@ -110,12 +108,15 @@ def _extract(csvs: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output
     }
 
 
-def _publish(tables: dict[str, DataFrame], owners: list[str], storage: Output) -> None:
-    """Write each table once for all schemas, then point every schema at its part, in place of any earlier one."""
-    spark = storage.spark
+def _publish(tables: dict[str, DataFrame], named: DataFrame, storage: Output) -> None:
+    """Write each table once for all schemas, then point every ``named`` one at its part, in place of any earlier."""
+    spark, folders = storage.spark, {table: storage.new_path(table) for table in tables}
+    columns = {table: rows.drop("owner").schema for table, rows in tables.items()}
     for table, rows in tables.items():
-        folder = storage.new_path(table)
-        rows.hint("rebalance", "owner").write.parquet(folder, partitionBy="owner")
-        for owner in owners:
-            schema = workspace_schema(spark, *owner.split("."))
-            publish_folder(spark, f"{folder}/owner={owner}", rows.drop("owner").schema, f"{schema}.{table}")
+        rows.hint("rebalance", "owner").write.parquet(folders[table], partitionBy="owner")
+
+    def point(name: Row) -> None:
+        table = f"{workspace_schema(spark, *name.owner.split('.'))}.{name.table}"
+        publish_folder(spark, f"{folders[name.table]}/owner={name.owner}", columns[name.table], table)
+
+    for_each(named, point)

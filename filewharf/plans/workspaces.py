@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.operators.loader import storage_root
+from filewharf.session import materialize
 from filewharf.sources.catalog import ensure_schema, workspace_schema
 from filewharf.sources.files import make_folders
 from filewharf.sources.filesystem import qualified
+from filewharf.sources.many import for_each
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_table
 
@@ -49,6 +53,19 @@ def prepare_workspaces(workspaces: DataFrame, workload: str, root: str) -> DataF
     return folders
 
 
+def prepared_folders(tables_dir: str, workload: str, root: str, output: Output) -> DataFrame:
+    """Prepare the workspaces of one workload and return their distinct folders, setting the rejected ones aside."""
+    prepared = prepare_workspaces(read_table(output.spark, tables_dir, "workspaces"), workload, root)
+    rejected = prepared.where("folder_path IS NULL").drop("folder", "folder_path").distinct()
+    output.table("rejected_workspaces").write(rejected)
+    return materialize(prepared.select("folder_path", "folder", "catalog_name", "schema_name").dropna().distinct())
+
+
+def schema_key() -> Column:
+    """``{catalog_name}.{schema_name}`` of a valid workspace. Names that differ only in case are one schema."""
+    return F.translate(F.concat_ws(".", "catalog_name", "schema_name"), ascii_uppercase, ascii_lowercase)
+
+
 def _setup(spark: SparkSession, tables_dir: str, workload: str, root: str) -> DataFrame:
     """Prepare the workspaces of one workload and tell the state of every folder."""
     folders = prepare_workspaces(read_table(spark, tables_dir, "workspaces"), workload, root)
@@ -63,6 +80,10 @@ def _setup(spark: SparkSession, tables_dir: str, workload: str, root: str) -> Da
 def _create(folders: DataFrame, root: str) -> None:
     spark = folders.sparkSession
     made = make_folders(folders.select("catalog_name", "schema_name", "folder_path"), root, "folder_path")
+
+    def create_schema(names: Row) -> None:
+        ensure_schema(spark, workspace_schema(spark, *names), "/".join([root, "Tables", *names]))
+
     # Executors make the folders. Only the session can run DDL, one statement per distinct schema.
-    for catalog, schema in made.select("catalog_name", "schema_name").distinct().toLocalIterator():
-        ensure_schema(spark, workspace_schema(spark, catalog, schema), f"{root}/Tables/{catalog}/{schema}")
+    schemas = made.groupBy(schema_key()).agg(F.min(F.struct("catalog_name", "schema_name")).alias("names"))
+    for_each(schemas.select("names.*"), create_schema)

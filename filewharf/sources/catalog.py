@@ -61,7 +61,7 @@ def publish_folder(spark: SparkSession, folder: str, columns: StructType, table:
     filesystem, path = open_filesystem(folder)
     filesystem.create_dir(path)
     if spark.catalog.tableExists(table):
-        if [column.name for column in spark.catalog.listColumns(table)] != columns.names:
+        if spark.table(table).columns != columns.names:
             raise ValueError(f"The table {table} exists with other columns")
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION {_literal(folder)}", {"table": table})
     else:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from filewharf.sources.tables import SCHEMAS
 
 T0 = datetime(2025, 3, 9, tzinfo=timezone.utc)
+API_URL = "https://api.git.example"
 VOLUME = "/Volumes/main/docs/landing"
 
 _ARROW_TYPES = {
@@ -42,7 +43,7 @@ def at(**since_t0):
 
 
 def folder_url(path):
-    return f"https://api.git.example/repos/team/data/contents{path}"
+    return f"{API_URL}/repos/team/data/contents{path}"
 
 
 def file_url(name):
@@ -78,3 +79,8 @@ def stored(name, content, modified_at=T0, **others):
     return {
         "path": f"{VOLUME}/{name}", "modified_at": modified_at, "length": len(content), "content": content, **others
     }
+
+
+def workspace(workspace_id, volume, workload="documents"):
+    names = dict(zip(["catalog_name", "schema_name", "volume_name"], volume.split("/")))
+    return {"workspace_id": workspace_id, **names, "workload": workload}
