@@ -1,14 +1,35 @@
-"""Reproducible train and eval splits, and the folders that hold them."""
+"""Reproducible train and eval splits, and the folders that hold them.
+
+An export is written in one pass to a hidden folder, so a write that fails touches no volume. Its
+files are then moved into ``train`` and ``eval``, and the volume's ``_export.json`` is replaced to name
+them: that one step switches readers over, for both splits at once. Last, the files of earlier
+exports move to the volume's ``_replaced`` folder, where they stay until a retention policy expires them.
+A volume takes one export at a time.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filewharf.sources.filesystem import child_names, qualified
+from filewharf.sources.filesystem import (
+    child_names,
+    exists,
+    map_files,
+    open_filesystem,
+    qualified,
+    read_bytes,
+    staging_folder,
+    write_bytes,
+)
+from filewharf.sources.many import for_each
 
 SPLITS = ("train", "eval")
 
@@ -24,7 +45,8 @@ FORMAT_OPTIONS = {
 }
 
 _BUCKETS = 10_000
-_EXPORTED_NAME = re.compile(r"\.?(part-\d+-[0-9a-f-]{36}.*|_SUCCESS(\.crc)?)|_temporary")
+_MANIFEST = "_export.json"
+_EXPORTED_NAME = re.compile(r"export-[0-9a-f]{32}-part-.*")
 
 
 def split_of(key: Column | str, eval_fraction: float = 0.2, seed: int = 42) -> Column:
@@ -42,7 +64,8 @@ def split_of(key: Column | str, eval_fraction: float = 0.2, seed: int = 42) -> C
 def write_splits(rows: DataFrame, volume: str, file_format: str = "json") -> dict[str, int]:
     """Write the rows to ``{volume}/train`` and ``{volume}/eval`` by their ``split``, and count them.
 
-    An earlier export is replaced. If a folder holds any other file, nothing is written.
+    An earlier export is replaced. If a folder holds any other file, which a trainer that takes the
+    whole folder would mix into the examples, nothing is written.
     """
     volume = qualified(rows.sparkSession, volume)
     for split in SPLITS:
@@ -50,17 +73,73 @@ def write_splits(rows: DataFrame, volume: str, file_format: str = "json") -> dic
         if foreign:
             raise FileExistsError(f"{volume}/{split} holds {foreign[0]!r}, which no earlier export wrote")
 
-    counts = {}
-    for split in SPLITS:
-        written = Observation()
-        part = rows.where(F.col("split") == split).drop("split").observe(written, F.count("*").alias("n"))
-        part.write.save(f"{volume}/{split}", file_format, "overwrite", **FORMAT_OPTIONS[file_format])
-        counts[split] = written.get["n"]
-    return counts
+    counts = Observation()
+    counted = rows.observe(counts, *(F.count(F.when(F.col("split") == split, 1)).alias(split) for split in SPLITS))
+    with staging_folder(volume) as staging:
+        counted.write.save(staging, file_format, partitionBy="split", **FORMAT_OPTIONS[file_format])
+        _publish(staging, volume)
+    return counts.get
+
+
+def write_volume_splits(rows: DataFrame, volumes: DataFrame, root: str, file_format: str = "json") -> None:
+    """Replace the export of each distinct ``volume_path`` in ``volumes``, below ``root``, by the ``rows`` that name it.
+
+    One pass writes them all, and a large volume is shared among tasks. A volume without rows gets an
+    empty export. Files that no export wrote stay where they are, and :func:`read_splits` ignores them.
+    """
+    root = qualified(rows.sparkSession, root)
+    placed = rows.withColumn("volume_path", F.sha2("volume_path", 256)).hint("rebalance", "volume_path", "split")
+    with staging_folder(root) as staging:
+        placed.write.save(staging, file_format, partitionBy=["volume_path", "split"], **FORMAT_OPTIONS[file_format])
+
+        def publish(volume: Row) -> None:
+            digest = hashlib.sha256(volume.volume_path.encode()).hexdigest()
+            _publish(f"{staging}/volume_path={digest}", root + volume.volume_path)
+
+        for_each(volumes.select("volume_path").distinct(), publish)
 
 
 def read_splits(spark: SparkSession, volume: str, schema: StructType | str, file_format: str = "json") -> DataFrame:
-    """Both folders of a volume, with the folder that a row lies in as its ``split``. Damage is an error."""
+    """A volume's last complete export, with the folder that a row lies in as its ``split``. Damage is an error.
+
+    Folders that were filled in another way, as by a stream, are read whole.
+    """
+    volume = qualified(spark, volume)
+    paths = {split: [f"{volume}/{split}"] for split in SPLITS}
+    if exists(f"{volume}/{_MANIFEST}"):
+        manifest = json.loads(read_bytes(f"{volume}/{_MANIFEST}"))
+        paths = {split: [f"{volume}/{split}/{name}" for name in manifest[split]] for split in SPLITS}
     reader = spark.read.format(file_format).schema(schema).options(mode="FAILFAST", **FORMAT_OPTIONS[file_format])
-    train, held_out = (reader.load(f"{volume}/{split}").withColumn("split", F.lit(split)) for split in SPLITS)
+    train, held_out = (reader.load(paths[split]).withColumn("split", F.lit(split)) for split in SPLITS)
     return train.unionByName(held_out)
+
+
+def _publish(staged: str, volume: str) -> None:
+    prefix = f"export-{uuid.uuid4().hex}-"
+    written = {split: sorted(filter(_is_data, child_names(f"{staged}/split={split}"))) for split in SPLITS}
+    try:
+        for split in SPLITS:
+            _move(written[split], f"{staged}/split={split}", f"{volume}/{split}", prefix)
+        manifest = {split: [prefix + name for name in written[split]] for split in SPLITS}
+        write_bytes(f"{volume}/{_MANIFEST}", json.dumps(manifest, indent=1).encode())
+    finally:
+        _retire_unlisted(volume)
+
+
+def _retire_unlisted(volume: str) -> None:
+    """Clear the folders of exported files that the manifest does not name: replaced ones, and those of failed runs."""
+    manifest = json.loads(read_bytes(f"{volume}/{_MANIFEST}")) if exists(f"{volume}/{_MANIFEST}") else {}
+    for split in SPLITS:
+        exported = set(filter(_EXPORTED_NAME.fullmatch, child_names(f"{volume}/{split}")))
+        if unlisted := exported.difference(manifest.get(split, ())):
+            _move(unlisted, f"{volume}/{split}", f"{volume}/_replaced", f"{split}-")
+
+
+def _is_data(name: str) -> bool:
+    return name.startswith("part-")
+
+
+def _move(names: Iterable[str], source: str, target: str, prefix: str) -> None:
+    (filesystem, source), (_, target) = open_filesystem(source), open_filesystem(target)
+    filesystem.create_dir(target)
+    list(map_files(filesystem, lambda name: filesystem.move(f"{source}/{name}", f"{target}/{prefix}{name}"), names))
