@@ -79,6 +79,6 @@ def inflated(packed: bytes, piece_bytes: int = 1 << 16) -> Iterator[bytes]:
     raise zlib.error("The stream is cut off")
 
 
-def unsigned_at(content: Column | str, offset: int, size: int) -> Column:
+def unsigned_at(content: Column | str, offset: Column | int, size: int) -> Column:
     """The big-endian integer at a zero-based offset; null if it is absent or exceeds an INT."""
     return F.conv(F.hex(F.substring(content, offset + 1, size)), 16, 10).try_cast("int")

@@ -1,4 +1,4 @@
-"""What SQL cannot read from one image file: a JPEG's frame header and a PNG's pixels."""
+"""What SQL cannot read from one image file: a PNG's pixels."""
 
 from __future__ import annotations
 
@@ -19,24 +19,6 @@ _BAND_BYTES = 8 << 20
 # One step along the diagonals costs about as much as this many bytes in a plain loop.
 _BYTES_PER_STEP = 100
 
-# JPEG markers: those that start a frame, and those that have no segment after them.
-_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-_BARE_MARKERS = frozenset({0x01, *range(0xD0, 0xD9)})
-
-
-def jpeg_frame(content: bytes) -> dict | None:
-    """The ``width``, ``height`` and ``n_channels`` in a JPEG's frame header, if it has one.
-
-    The segments are walked rather than searched, since an embedded thumbnail has a frame too.
-    """
-    position = 0
-    while position + 10 <= len(content) and content[position] == 0xFF:
-        marker, length, _, height, width, n_components = struct.unpack_from(">BHBHHB", content, position + 1)
-        if marker in _FRAME_MARKERS:
-            return {"width": width, "height": height, "n_channels": 1 if n_components == 1 else 3}
-        position += 1 if marker == 0xFF else 2 if marker in _BARE_MARKERS else 2 + length
-    return None
-
 
 def png_colour_stats(content: bytes) -> dict | None:
     """A PNG's pixel count, mean colour and blankness; none unless it is 8-bit, non-interlaced and intact."""

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filewharf.functions.content import file_format, is_truncated, unsigned_at
-from filewharf.functions.pixels import GREY, GREY_ALPHA, RGBA, jpeg_frame, png_colour_stats
+from filewharf.functions.pixels import GREY, GREY_ALPHA, RGBA, png_colour_stats
 from filewharf.operators.common import per_file, with_costly_column
 
+# JPEG markers: those that start a frame, those that have no segment after them, and padding before a marker.
+_FRAME_MARKERS = [marker for marker in range(0xFFC0, 0xFFD0) if marker not in (0xFFC4, 0xFFC8, 0xFFCC)]
+_BARE_MARKERS = [0xFF01, *range(0xFFD0, 0xFFD9)]
+_PADDING = 0xFFFF
+
 
 def describe_images(files: DataFrame, *keep: str) -> DataFrame:
     """Each file's ``format``, whether it ``is_valid`` and, if so, its ``width``, ``height`` and ``n_channels``.
 
-    A valid image is a PNG or JPEG with a positive size and its format's end mark.
+    A valid image is a PNG or JPEG with a positive size and its format's end mark. No file leaves the JVM.
     """
     found = file_format("content")
     images = files.withColumn("format", F.when(found.isin("png", "jpeg"), found))
-    read_jpeg = per_file(files.sparkSession, jpeg_frame, "struct<width: int, height: int, n_channels: int>")
-    jpeg_header = read_jpeg(F.when(F.col("format") == "jpeg", F.col("content")))
-    images = images.withColumn("header", F.when(F.col("format") == "png", _png_header()).otherwise(jpeg_header))
+    header = F.when(F.col("format") == "png", _png_header()).when(F.col("format") == "jpeg", _jpeg_header())
+    images = with_costly_column(images, "header", header)
 
     has_size = (F.zeroifnull("header.width") > 0) & (F.zeroifnull("header.height") > 0)
     images = images.withColumn("is_valid", has_size & ~is_truncated("content", F.col("format")))
@@ -48,3 +55,42 @@ def _png_header() -> Column:
         F.when(colour.isin(GREY, GREY_ALPHA), 1).when(colour == RGBA, 4).otherwise(3).alias("n_channels"),
     )
     return F.when(F.substring("content", 13, 4) == F.lit(b"IHDR"), header)
+
+
+def _jpeg_header() -> Column:
+    """The fields of the frame header. The segments are walked, not searched, since a thumbnail has a frame too."""
+
+    def header(content: Column) -> Column:
+        # A fold cannot stop early. Two nested ones allow a step per byte, yet idle only for the root of that number.
+        times = F.array_repeat(F.lit(0), F.ceil(F.sqrt(F.octet_length(content))).cast("int"))
+
+        def repeated(step: Callable, walk: Column, finish: Callable | None = None) -> Column:
+            return F.aggregate(times, walk, lambda walk, _: F.when(walk["goes_on"], step(walk)).otherwise(walk), finish)
+
+        many_steps = partial(repeated, lambda walk: _past_segment(content, walk["at"]))
+        return repeated(many_steps, _walk(F.lit(0), True), lambda walk: _frame_at(content, walk["at"]))
+
+    # Every use of a binary column copies its bytes; that of a lambda's argument does not.
+    return F.transform(F.array("content"), header)[0]
+
+
+def _walk(at: Column, goes_on: bool) -> Column:
+    return F.struct(at.alias("at"), F.lit(goes_on).alias("goes_on"))
+
+
+def _past_segment(content: Column, at: Column) -> Column:
+    """One step of the walk, which ends at a frame and at anything that is no marker."""
+    marker, length = unsigned_at(content, at, 2), unsigned_at(content, at + 2, 2)
+    stride = F.when(marker == _PADDING, 1).when(marker.isin(_BARE_MARKERS), 2).otherwise(2 + length)
+    is_passed = (marker >= 0xFF00) & ~marker.isin(_FRAME_MARKERS)
+    return F.when(is_passed, _walk(at + stride, True)).otherwise(_walk(at, False))
+
+
+def _frame_at(content: Column, at: Column) -> Column:
+    n_components = unsigned_at(content, at + 9, 1)
+    header = F.struct(
+        unsigned_at(content, at + 7, 2).alias("width"),
+        unsigned_at(content, at + 5, 2).alias("height"),
+        F.when(n_components == 1, 1).otherwise(3).alias("n_channels"),
+    )
+    return F.when(unsigned_at(content, at, 2).isin(_FRAME_MARKERS) & n_components.isNotNull(), header)

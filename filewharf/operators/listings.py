@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filewharf.functions.listing_json import TEXT_KEYS, read_listing
 from filewharf.operators.common import per_file, spread, with_costly_column
+from filewharf.session import materialize
 
 # Listing responses that are equal in these columns are copies of each other.
 LISTING_KEY = ["batch_id", "listing_url"]
@@ -14,6 +15,8 @@ LISTING_KEY = ["batch_id", "listing_url"]
 _ENTRY = f"struct<{', '.join(f'{key}: string' for key in TEXT_KEYS)}, size: bigint, skip_reason: string>"
 # A string is the only JSON type that converts to binary. A variant costs a copy, but tells null from absent.
 _RAW_ENTRY = "struct<name: binary, type: binary, sha: binary, url: binary, download_url: variant, size: variant>"
+# Only an array, object, string or number can be beyond the JVM's parser. Error pages and most cut-off bodies are none.
+_MAY_BE_JSON = r'(?s)\A\s*+(?:\[.*\]|\{.*\}|".*"|[-0-9].*)\s*+\z'
 
 
 def listing_url(api_url: str) -> Column:
@@ -31,27 +34,47 @@ def decode_listings(listings: DataFrame) -> DataFrame:
 
     An entry has its texts where they are JSON strings, its ``size`` where that is an integer of 64
     bits, and a ``skip_reason`` if it is ``not_object``, has ``no_key`` called download_url, or
-    ``no_url`` under it. The JVM parses the bodies; Python sees only those that it turns down.
+    ``no_url`` under it.
+
+    The JVM parses the bodies. Only those that it turns down, and that could be JSON all the same,
+    take a second branch through Python. A static table is parsed at once, so that its plan has no
+    such branch unless a body needs it.
     """
+    parsed, is_doubtful = _parsed_by_jvm(listings), F.isnull("outcome")
+    if not listings.isStreaming:
+        seen = Observation()
+        parsed = materialize(parsed.observe(seen, F.count(F.when(is_doubtful, 1)).alias("n_doubtful")))
+        if not seen.get["n_doubtful"]:
+            return parsed
+    return parsed.where(~is_doubtful).union(_parsed_again(parsed.where(is_doubtful)))
+
+
+def _parsed_by_jvm(listings: DataFrame) -> DataFrame:
     # The parser ignores text after the first value. In an array before an end mark, such text is an error.
     end_mark = F.xxhash64("body").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
     is_parsed = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(end_mark)
+    entries = F.when(is_parsed, F.transform(F.try_variant_get("_json", "$[0]", f"array<{_RAW_ENTRY}>"), _entry))
+    is_json = F.when(is_parsed, True).when(~F.col("body").rlike(_MAY_BE_JSON), False)
+    return _with_outcome(with_costly_column(listings, "_json", wrapped), is_json, entries).drop("_json")
+
+
+def _parsed_again(listings: DataFrame) -> DataFrame:
     reread = per_file(listings.sparkSession, read_listing, f"struct<is_json: boolean, entries: array<{_ENTRY}>>")
-    parsed = with_costly_column(listings, "_json", wrapped)
-    parsed = parsed.withColumn("_reread", reread(F.when(~is_parsed, F.col("body"))))
+    parsed = listings.drop("entries", "outcome").withColumn("_json", reread("body"))
+    return _with_outcome(parsed, F.col("_json.is_json"), F.col("_json.entries")).drop("_json")
+
 
-    elements = F.try_variant_get("_json", "$[0]", f"array<{_RAW_ENTRY}>")
-    entries = F.when(is_parsed, F.transform(elements, _entry)).otherwise(F.col("_reread.entries"))
+def _with_outcome(listings: DataFrame, is_json: Column, entries: Column) -> DataFrame:
+    """The outcome is null where ``is_json`` is."""
     outcome = (
         F.when(F.isnull("body"), "no_answer")
         .when(F.isnotnull("entries"), "ok")
-        .when(is_parsed | F.col("_reread.is_json"), "not_array")
-        .otherwise("not_json")
+        .when(is_json, "not_array")
+        .when(~is_json, "not_json")
     )
-    decoded = with_costly_column(parsed, "entries", entries)
     bad_body = F.when(F.isnull("entries"), F.col("body"))
-    return decoded.withColumns({"outcome": outcome, "body": bad_body}).drop("_json", "_reread")
+    return with_costly_column(listings, "entries", entries).withColumns({"outcome": outcome, "body": bad_body})
 
 
 def _entry(element: Column) -> Column:

@@ -55,7 +55,7 @@ def parse_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     that are no JSON array in ``bad_listings``.
     """
     output = Output(spark, out_dir)
-    decoded = materialize(listings.decode_responses(read_table(spark, tables_dir, "listing_responses")))
+    decoded = listings.decode_responses(read_table(spark, tables_dir, "listing_responses"))
     output.table("bad_listings").write(listings.bad_listings(decoded))
 
     status = F.when(F.isnull("skip_reason"), "downloadable").otherwise("skipped").alias("status")

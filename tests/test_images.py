@@ -1,5 +1,8 @@
 """The image jobs. The images built here are made up, the damaged ones included."""
 
+import random
+import struct
+
 import numpy as np
 import pytest
 
@@ -108,3 +111,23 @@ def test_supplied_images_agree_with_the_decoder_of_the_jvm(spark, sample_tables,
             rgb = samples[:, [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]]
             expected.append((path, len(rgb), *rgb.mean(axis=0).tolist(), bool((rgb == rgb[0]).all())))
     assert_rows(image_pixel_stats(spark, sample_tables), expected)
+
+
+def plain_jpeg_size(content):
+    at = 0
+    while content[at : at + 1] == b"\xff" and at + 10 <= len(content):
+        marker, length, _, height, width, n_components = struct.unpack_from(">BHBHHB", content, at + 1)
+        if marker >> 4 == 0xC and marker not in (0xC4, 0xC8, 0xCC):
+            return (width, height, 1 if n_components == 1 else 3) if width and height else None
+        at += 1 if marker == 0xFF else 2 if marker == 1 or 0xD0 <= marker <= 0xD8 else 2 + length
+
+
+def test_the_walk_over_jpeg_segments_has_no_limit_and_agrees_with_a_plain_loop(spark, make_tables):
+    frames = [jpeg(7, 9, 1)[6:-2], jpeg(300, 2, 4)[6:-2].replace(b"\xc0", b"\xc2"), b"\xff\xc0\x00"]
+    others = [b"\xff", b"\xff\xd0", b"\xff\x01", b"\xff\xc4\x00\x03a", b"\xff\xe1\x00\x00", b"\xff\xe1\xff\xff", b"a"]
+    thumbnail, chance = b"\xff\xe1\x00\x0f" + frames[0], random.Random(4)
+    middles = [b"".join(chance.choices([*frames, *others, thumbnail], k=chance.randrange(1, 8))) for _ in range(400)]
+    middles += [filler + frames[0] for filler in (b"\xff" * 70_000, b"\xff\xfe\x00\x02" * 9_000, thumbnail * 3)]
+    files = [stored(f"image/{n}", b"\xff\xd8\xff" + middle + b"\xff\xd9") for n, middle in enumerate(middles)]
+    found = load_images(spark, make_tables(volume_files=files)).select("path", "width", "height", "n_channels")
+    assert_rows(found, [(file["path"], *(plain_jpeg_size(file["content"]) or [None] * 3)) for file in files])

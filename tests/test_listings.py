@@ -57,6 +57,14 @@ def test_an_element_beyond_the_limits_of_the_jvm_parser_costs_no_entry(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_only_a_body_that_the_jvm_turns_down_takes_the_python_branch(spark, capsys):
+    listings = decoded(spark, ["[]", "<html>", '[{"a": 1}', None, '[{"a": 1, "a": 2}]'])
+    listings.explain()
+    settled, doubtful = capsys.readouterr().out.split("\n+- ")
+    assert "Python" not in settled and re.search(r"(?s)ArrowEvalPython.*PushedFilters: \[IsNull\(outcome\)", doubtful)
+    assert_rows(listings.select("number", "outcome"), enumerate(["ok", "not_json", "not_json", "no_answer", "ok"]))
+
+
 def test_a_log_of_one_split_is_parsed_on_every_core_and_copies_once(spark, make_tables):
     cores = spark.sparkContext.defaultParallelism
     logged = [listing(1, f"/{n}", [file_entry("f")]) for n in range(50 * cores)]

@@ -11,8 +11,18 @@ from tests.support.settings import changed_settings
 
 
 @pytest.fixture
-def plan_of(spark, sample_tables, capsys):
-    """A job's plan nodes as they would be on large tables: many splits, and nothing small enough to broadcast."""
+def plan_of(spark, sample_tables, capsys, monkeypatch):
+    """A job's plan nodes as they would be on large tables: many splits, and nothing small enough to broadcast.
+
+    They include those of the step that stores the parsed listings.
+    """
+
+    def explain_and_store(rows):
+        rows.explain("formatted")
+        with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+            return materialize(rows)
+
+    monkeypatch.setattr("filewharf.operators.listings.materialize", explain_and_store)
 
     def explain(job):
         as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2k"}
@@ -57,7 +67,6 @@ def test_contents_are_measured_or_parsed_before_any_shuffle(plan_of, job):
         pdf_tables.extract_pdf_text,
         pdf_tables.extract_pdf_line_items,
         csv_tables.csv_rejects,
-        images.load_images,
         images.image_pixel_stats,
     ],
 )
@@ -66,6 +75,11 @@ def test_files_go_to_python_once_and_without_a_shuffle(plan_of, job):
     assert (len(details(plan, "ArrowEvalPython")), details(plan, "Exchange")) == (1, [])
 
 
+def test_image_headers_are_read_in_the_scan_without_python(plan_of):
+    nodes = {name for name, _ in plan_of(images.load_images)}
+    assert "Scan" in nodes and not any(word in name for name in nodes for word in ("Python", "Arrow", "Exchange"))
+
+
 def test_a_fetch_parses_each_listing_once_and_computes_only_the_checksums_it_needs(plan_of):
     text = str(plan_of(ingest_steps.split_failures))
     assert text.count("parseJson") == 1
@@ -73,17 +87,22 @@ def test_a_fetch_parses_each_listing_once_and_computes_only_the_checksums_it_nee
     assert "sha2(" not in text and "sha1(" not in text
 
 
+def test_listings_that_the_jvm_settles_need_no_python(plan_of):
+    assert not any("Python" in name or "Arrow" in name for name, _ in plan_of(ingest_steps.split_failures))
+
+
 def test_listing_bodies_cross_one_shuffle(plan_of):
     assert sum("body#" in shuffle for shuffle in details(plan_of(ingest_steps.split_failures), "Exchange")) <= 1
 
 
-def test_only_winning_bytes_are_shuffled_however_many_win(plan_of, monkeypatch):
+def test_only_winning_bytes_are_shuffled_however_many_win(plan_of, monkeypatch, capsys):
     monkeypatch.setattr("filewharf.sources.host.FILES_PER_DELIVERY", 100)
     monkeypatch.setattr("filewharf.sources.host.MAX_RESHUFFLED_BYTES", 0)
 
     def first_delivery(spark, tables):
         with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
             winners = materialize(ingest_steps.latest_by_path(spark, tables))
+            capsys.readouterr()
             return next(RecordedHost.from_tables(spark, tables).deliveries(winners))
 
     plan = plan_of(first_delivery)
