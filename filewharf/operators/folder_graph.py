@@ -3,6 +3,7 @@
 Links never leave their run, so a node is always identified together with its ``batch_id``. A
 run's links are copied to as many tasks as its work needs, and each walks from its share of the
 starts. Only a run whose links do not fit in a task's memory is walked by joins, level by level.
+Totals need no walk wherever the folders form a tree (``folder_trees``).
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filewharf.operators.common import deal_out, in_batches, lookup, salted_lookup
+from filewharf.operators.folder_trees import fold_trees
 from filewharf.session import fresh_folder, materialize, ship_package
 from filewharf.sources.output import Table
 
 # What one task holds in memory, and about how many links it should follow.
 MAX_EDGES_IN_TASK = 500_000
 STEPS_PER_TASK = 2_000_000
-# The steps are reckoned for the worst case, which trees stay far below, so a run is copied only this often.
-MAX_SHARES = 32
+# Copying a run's links to another task costs as much as some walks, so a task gets at least this many.
+STARTS_PER_TASK = 500
 
 _NODE = ["batch_id", "node"]
 _PATH = ["batch_id", "start", "node"]
@@ -53,12 +55,21 @@ def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
 def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) -> DataFrame:
     """For each node, the sums of ``weights`` over itself and all that it reaches, and their ``max_depth``.
 
-    ``links`` must be distinct and join two different rows of ``nodes``. Nodes with the same links
-    in and out are interchangeable and are walked as one class, so a folder whose many subfolders
-    all link back to it costs two nodes rather than every pair of them.
+    ``links`` must be distinct and join two different rows of ``nodes``. Trees are summed bottom-up,
+    and only what is tangled by cycles or several routes is walked.
+    """
+    settled, tangle, tangle_links = fold_trees(nodes, links, weights)
+    return _walked_totals(tangle, tangle_links, weights).union(settled)
+
+
+def _walked_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) -> DataFrame:
+    """``reachable_totals`` for nodes that each stand for a tree of some ``height``.
+
+    Nodes with the same height and links in and out are interchangeable and are walked as one class,
+    so a folder whose many subfolders all link back to it costs a few nodes rather than every pair.
     """
     nodes = materialize(_with_twin_class(nodes, links))
-    classes = nodes.groupBy("batch_id", F.col("twin_class").alias("node")).agg(
+    classes = nodes.groupBy("batch_id", F.col("twin_class").alias("node"), "height").agg(
         F.count("*").alias("n_twins"), *(F.sum(name).alias(name) for name in weights)
     )
     class_links = (
@@ -72,15 +83,16 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
         reached, max_depth = set(), 0
         for depth, level in enumerate(_levels(links[start], links), 1):
             reached |= level
-            if len(level) > 1 or start not in level or classes[start]["n_twins"] > 1:
-                max_depth = depth
+            for node in level:
+                if node != start or classes[start]["n_twins"] > 1:
+                    max_depth = max(max_depth, depth + classes[node]["height"])
         members = [classes[node] for node in reached]
         yield start, start in reached, max_depth, *(sum(map(int, map(itemgetter(name), members))) for name in weights)
 
     def by_level(classes: DataFrame, links: DataFrame) -> DataFrame:
         returns = F.col("node") == F.col("start")
         paths = lookup(_walk_by_level(links.toDF(*_PATH), links), classes, _NODE)
-        depth = F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1)
+        depth = F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1 + F.col("height"))
         return paths.groupBy("batch_id", "start").agg(F.bool_or(returns), F.max(depth), *map(F.sum, weights))
 
     schema = pa.schema({**_REACH_FIELDS, **{f"reached_{name}": pa.decimal128(38) for name in weights}})
@@ -90,15 +102,15 @@ def reachable_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) ->
         for name in weights
     )
     joined = salted_lookup(nodes, beyond, ["batch_id", "twin_class"], ["node"])
-    return joined.select(*_NODE, *totals, F.zeroifnull("max_depth").alias("max_depth"))
+    return joined.select(*_NODE, *totals, F.greatest("max_depth", "height").alias("max_depth"))
 
 
 def _with_twin_class(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add a 128-bit fingerprint of each node's links, which does not depend on their order."""
+    """Add each node's height and a 128-bit fingerprint of its links, which does not depend on their order."""
     ends = links.selectExpr("batch_id", "stack(2, node, 'to', target, target, 'from', node) AS (node, way, other)")
     halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "way", "other"))) for half in range(2))
     fingerprints = ends.groupBy(_NODE).agg(F.concat_ws("-", *halves).alias("twin_class"))
-    return nodes.join(fingerprints, _NODE, "left").fillna({"twin_class": "unlinked"})
+    return nodes.join(fingerprints, _NODE, "left").withColumn("twin_class", F.concat_ws("-", "height", "twin_class"))
 
 
 def _walk(
@@ -115,7 +127,7 @@ def _walk(
     ship_package(starts.sparkSession)
     edges = materialize(starts.unionByName(links, allowMissingColumns=True))
     n_starts, n_links = F.count_if(F.isnull("target")), F.count("target")
-    n_shares = F.least(n_starts, F.floor(n_starts * (n_links / STEPS_PER_TASK)) + 1, F.lit(MAX_SHARES))
+    n_shares = F.least(F.ceil(n_starts / STARTS_PER_TASK), F.floor(n_starts * (n_links / STEPS_PER_TASK)) + 1)
     runs = edges.groupBy("batch_id").agg(n_shares.alias("n_shares"), (F.count("*") <= MAX_EDGES_IN_TASK).alias("fits"))
     runs = materialize(runs.where("n_shares > 0"))
     edges = salted_lookup(edges, runs, ["batch_id"], ["node", "target"], "inner")
