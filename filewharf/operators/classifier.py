@@ -16,9 +16,8 @@ from filewharf.session import materialize
 _UNSPACED = r"(?=([\u3040-\u9fff]{2,3}))."
 # Words and punctuation marks. Numbers say little about a category.
 _TERM = r"\p{L}+|[^\s\p{L}\p{N}]"
-# Every text counts as having this term. Its tiny weights follow the frequencies of the commonest labels,
-# and decide only for texts with no other known term.
-_ANY_TEXT, _PRIOR_WEIGHT, _N_PRIORS = "", 1e-6, 20
+# No text has this term. Its weights are the labels' shares of the examples.
+_PRIOR = ""
 # Decimals add up to the same value in any order, so equal texts get equal answers.
 _EXACT = "decimal(18,12)"
 
@@ -53,21 +52,23 @@ def fit_classifier(examples: DataFrame, label: str) -> DataFrame:
     # The second factor of rarity is that of the text to classify.
     weight = (F.col("value") / F.col("length") * F.col("rarity")).cast(_EXACT).alias("weight")
     weights = salted_lookup(values, lengths, ["label"], ["term"], "inner").select("label", "term", weight)
-    prior = (F.col("count") / n_examples * _PRIOR_WEIGHT).cast(_EXACT)
-    commonest = per_label.orderBy(F.desc("count"), "label").limit(_N_PRIORS)
-    return weights.union(commonest.select("label", F.lit(_ANY_TEXT), prior))
+    return weights.union(per_label.select("label", F.lit(_PRIOR), (F.col("count") / n_examples).cast(_EXACT)))
 
 
 def classify(rows: DataFrame, model: DataFrame, key: str) -> DataFrame:
     """Replace ``text`` by the label ``predicted`` and its ``confidence``, the share it has of all labels' scores.
 
-    ``key`` tells the rows apart. Ties go to the greatest label, and an empty model gives nulls.
+    ``key`` tells the rows apart. A text without any known term gets the commonest label, with that
+    label's share of all examples. Ties go to the greatest label, and an empty model gives nulls.
     """
-    terms = materialize(rows.select(key, F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term")))
+    commonest = model.where(F.col("term") == _PRIOR).agg(F.max(F.struct("weight", "label"))).first()[0]
+    fallback = {"predicted": commonest.label, "confidence": float(commonest.weight)} if commonest else {}
+    terms = materialize(rows.select(key, F.explode(_terms()).alias("term")))
     matched = salted_lookup(terms, model, ["term"], [key], "inner")
     scores = matched.groupBy(key, "label").agg(F.sum("weight").alias("score"))
     best = scores.groupBy(key).agg(
         F.max(F.struct("score", "label"))["label"].alias("predicted"),
         F.zeroifnull(F.try_divide(F.max("score").cast("double"), F.sum("score"))).alias("confidence"),
     )
-    return rows.join(best, key, "left").select(*rows.drop("text").columns, "predicted", "confidence")
+    answers = (F.coalesce(name, F.lit(fallback.get(name))).alias(name) for name in ("predicted", "confidence"))
+    return rows.join(best, key, "left").select(*rows.drop("text").columns, *answers)

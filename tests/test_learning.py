@@ -89,3 +89,10 @@ def test_thousands_of_labels_are_learnt(spark):
     own_word = "translate(id, '0123456789', 'abcdefghij') AS text"
     rows = spark.range(2_100).selectExpr("id", own_word, "string(id) AS label")
     assert classify(rows, fit_classifier(rows, "label"), "id").where("predicted = label").count() == 2_100
+
+
+def test_a_text_without_known_terms_gets_the_commonest_label_and_its_share_of_all(spark):
+    examples = spark.range(40).selectExpr("id", "'known' AS text", "lpad(id, 2, '0') AS label")
+    unknown = spark.createDataFrame([(1, ""), (2, None), (3, "unheard")], "id INT, text STRING")
+    for rows, answer in [(examples, ("39", 0.025)), (examples.union(examples.where("id = 7")), ("07", 2 / 41))]:
+        assert_rows(classify(unknown, fit_classifier(rows, "label"), "id").drop("id"), [answer] * 3)
