@@ -12,6 +12,7 @@ from filewharf.plans import (
     csv_tables,
     csv_upload,
     datasets,
+    finetuning,
     images,
     ingest,
     ingest_steps,
@@ -31,8 +32,8 @@ JOBS = [
     workspaces.setup_document_volumes,
     workspaces.setup_finetuning_volumes,
     workspace_tables.build_workspace_tables,
+    finetuning.build_finetuning_datasets,
     ingest.ingest_files,
-    ingest.ingest_from_live_host,
     ingest.ingest_new_requests,
     ingest.ingest_changed_files,
     ingest.upsert_volume_files,
@@ -97,8 +98,8 @@ JOBS = [
     bursts.stream_failure_bursts,
     overdue.stream_overdue_downloads,
 ]
-# The jobs, and what runs without input tables.
-COMMANDS = [*JOBS, ingest.load_folder]
+# The jobs, and what needs a live host or files on storage.
+COMMANDS = [*JOBS, ingest.ingest_from_live_host, ingest.load_folder, volumes.take_stock, csv_tables.load_csv_folders]
 
 
 def instant(text: str) -> datetime:
@@ -111,7 +112,8 @@ _OPTION_TYPES = {type(None): str, str: str, int: int, float: float, datetime: in
 _OPTION_HELP = {
     "tables_dir": "the folder of the input tables",
     "out_dir": "the folder for the job's tables and progress; default: a new one below spark.checkpoint.dir",
-    "root": "the folder that holds the volumes; default: storage, in the output folder",
+    "root": "the folder that holds the volumes; where optional, the default is storage, in the output folder",
+    "api_url": "the address of the host's API, to which /repos/{owner}/{repo}/contents is added",
     "schema": "the schema for the job's named table; default: one that belongs to the output folder",
     "catalog": "the catalog of a workspace; the schema is then the one that setup prepared for it",
 }
@@ -136,7 +138,9 @@ def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
-        if default is parameter.empty:
+        if default is parameter.empty and parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(option, required=True, help=_OPTION_HELP.get(name))
+        elif default is parameter.empty:
             command.add_argument(name, help=_OPTION_HELP.get(name))
         elif default is False:
             command.add_argument(option, action="store_true")

@@ -16,7 +16,7 @@ from filewharf.operators.loader import REQUESTS_PER_WAVE, Loader
 from filewharf.plans.load_audits import compare_with_stored
 from filewharf.session import materialize
 from filewharf.sources.files import write_files
-from filewharf.sources.host import DEFAULT_API_URL, RecordedHost
+from filewharf.sources.host import RecordedHost
 from filewharf.sources.http_host import MAX_TRANSFERS, HttpClient, HttpHost
 from filewharf.sources.output import Output
 from filewharf.sources.tables import read_table
@@ -47,11 +47,12 @@ def ingest_from_live_host(
     out_dir: str | None = None,
     root: str | None = None,
     decode_names: bool = False,
-    api_url: str = DEFAULT_API_URL,
+    *,
+    api_url: str,
     max_transfers: int = MAX_TRANSFERS,
     client: HttpClient = HttpClient(),
 ) -> DataFrame:
-    """Run the load against a live HTTP host, with at most ``max_transfers`` transfers at once."""
+    """Run the load against the HTTP host at ``api_url``, with at most ``max_transfers`` transfers at once."""
     output = Output(spark, out_dir)
     loader = Loader(output, root, decode_names)
     host = HttpHost(api_url, output.path("staging"), max_transfers, client)
@@ -68,7 +69,8 @@ def load_folder(
     out_dir: str | None = None,
     root: str | None = None,
     decode_names: bool = False,
-    api_url: str = DEFAULT_API_URL,
+    *,
+    api_url: str,
     max_transfers: int = MAX_TRANSFERS,
     client: HttpClient = HttpClient(),
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+import pytest
+
 from filewharf import cli
 
 
@@ -12,9 +14,12 @@ def test_keyword_arguments_become_options():
     assert arguments.arrived_since == datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
-def test_a_folder_is_named_by_four_arguments():
-    arguments = cli.build_parser().parse_args(["load_folder", "/v/pdf", "team", "data", "/a", "--root", "storage"])
+def test_a_folder_is_named_by_four_arguments_and_its_host_is_required():
+    command = ["load_folder", "/v/pdf", "team", "data", "/a", "--root", "storage"]
+    arguments = cli.build_parser().parse_args([*command, "--api-url", "https://api.git.example"])
     assert (arguments.destination, arguments.owner, arguments.repo, arguments.path) == ("/v/pdf", "team", "data", "/a")
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(command)
 
 
 def test_the_help_names_every_job():

@@ -14,7 +14,7 @@ from filewharf.plans.ingest import ingest_from_live_host, load_folder
 from filewharf.sources.http_host import HttpClient, web_opener
 from filewharf.sources.output import Output
 from tests.support.compare import assert_rows, files_below
-from tests.support.tables import VOLUME, file_entry, file_url, folder_url, listing, request
+from tests.support.tables import API_URL, VOLUME, file_entry, file_url, folder_url, listing, request
 
 
 def wire(body, status=200, length=None, header=""):
@@ -101,7 +101,7 @@ def test_no_more_transfers_than_allowed_are_under_way(spark, make_tables, tmp_pa
     answers = {file_url(name): [wire(b"x")] for name in names} | listing_of([file_entry(name) for name in names])
     client = scripted_client(answers, tmp_path / "log", delay=0.05)
     stored = ingest_from_live_host(
-        spark, make_tables(load_requests=[request(1, 1, "/a")]), max_transfers=2, client=client
+        spark, make_tables(load_requests=[request(1, 1, "/a")]), max_transfers=2, api_url=API_URL, client=client
     )
     assert stored.count() == len(names)
 
@@ -113,7 +113,7 @@ def test_the_same_request_again_brings_the_current_bytes(spark, make_tables, tmp
     tables = make_tables(load_requests=[request(1, 1, "/a")])
     for content in (b"first", b"second"):
         client = scripted_client({file_url("f"): [wire(content)]} | listing_of([file_entry("f")]), tmp_path / "log")
-        receipts = ingest_from_live_host(spark, tables, tmp_path, client=client)
+        receipts = ingest_from_live_host(spark, tables, tmp_path, api_url=API_URL, client=client)
         assert files_below(tmp_path / "storage") == {f"{VOLUME}/pdf/f": content}
         assert_rows(receipts.select("length"), [(len(content),)])
 
@@ -130,6 +130,6 @@ def test_a_storage_error_is_not_blamed_on_the_host(tmp_path):
 def test_one_folder_is_loaded_in_one_call_and_a_later_call_replaces_its_files(spark, tmp_path):
     for content, entries in (b"first", [1, file_entry("f")]), (b"second", [file_entry("f")]):
         client = scripted_client({file_url("f"): [wire(content)]} | listing_of(entries), tmp_path / "log")
-        receipts = load_folder(spark, f"{VOLUME}/csv/", "team", "data", "a", tmp_path, client=client)
+        receipts = load_folder(spark, f"{VOLUME}/csv/", "team", "data", "a", tmp_path, api_url=API_URL, client=client)
         assert_rows(receipts.select("dest_path", "length"), [(f"{VOLUME}/csv/f", len(content))])
         assert files_below(tmp_path / "storage") == {f"{VOLUME}/csv/f": content}
