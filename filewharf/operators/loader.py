@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filewharf.functions.paths import tidy_path
 from filewharf.operators.common import deal_out, split_by_range
-from filewharf.operators.downloads import FETCH_LOG_COLUMNS, MEASURES, PRECEDENCE, latest_by_path, route_files
+from filewharf.operators.downloads import FETCH_LOG_COLUMNS, PRECEDENCE, latest_by_path, route_files
 from filewharf.operators.listings import bad_listings
 from filewharf.session import fresh_folder, materialize, scratch_space
 from filewharf.sources.files import read_files

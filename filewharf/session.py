@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from pathlib import Path
@@ -95,6 +95,15 @@ def scratch_space() -> Iterator[None]:
                 filesystem.delete_dir(path)
 
 
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and free the tables that it made on the way."""
+    outer = _scratch_folders.get([])
+    with scratch_space():
+        rows = materialize(compute())
+        outer.append(_scratch_folders.get().pop())
+    return rows
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, whether or not it is installed there."""
     context = spark.sparkContext

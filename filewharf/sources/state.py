@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filewharf.operators.common import deal_out
 from filewharf.sources.filesystem import child_names, exists
 from filewharf.sources.output import Output
 
@@ -49,9 +50,9 @@ class KeyedTable:
         return exists(f"{self.uri}/_SUCCESS")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Append ``rows``, as about one file for each bucket that they touch."""
+        """Append ``rows``, as one file for each bucket that they touch."""
         bucketed = rows.select(self.schema.names).to(self.schema).withColumn("bucket", self.bucket)
-        writer = bucketed.hint("rebalance", "bucket").write.option(_MARK_SUCCESS, True)
+        writer = deal_out(bucketed, "bucket").write.option(_MARK_SUCCESS, True)
         writer.parquet(self.uri, mode="append", partitionBy="bucket")
 
     def read(self) -> DataFrame:
