@@ -1,202 +1,268 @@
 """Find benchmark items in documents, also where their numbers, names and units have been changed.
 
-Every text has two readings: its lower-cased words, and its template, in which numbers, names and
-units are typed placeholders. Windows of both are hash-joined with those of the benchmark. Matches
-at the same offset form a passage, which counts only if its slots are filled consistently: a value
-that recurs in the item recurs in the document, and different names stay different.
+Windows of both readings of a text (``templates``) are hash-joined with those of the benchmark.
+Matches at the same offset form a passage, which counts only if its slots are filled consistently.
 
-All of it is Spark expressions. Only windows that occur in the benchmark leave the scan.
+A window that many items share, such as part of an instruction, says nothing about any one of them.
+It joins with one row for its whole class, and adds to a passage only where a window of the item's own
+has started one. All of it is Spark expressions: the documents are scanned once, and a Bloom filter
+keeps all but the benchmark's windows from leaving that scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filewharf.llm import templates
+from filewharf.llm.key_filter import MAX_FILTER_BYTES, possibly_among
 from filewharf.llm.tables import texts_of, without
-from filewharf.operators.common import broadcast_if_few, salted_lookup
+from filewharf.llm.templates import NAME, NUMBER, PRONOUN, UNIT, WORD, in_window, readings, slot_value
+from filewharf.operators.common import salted_lookup
 from filewharf.session import materialize
 
-# English words that fill a number slot, words and signs that fill a unit slot, and capitalised words that are no names.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
-""".split()
-UNITS = """
-    mm cm km meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters
-    inch inches foot feet yard yards mile miles mph kph acre acres hectare hectares
-    mg kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons tonne tonnes
-    ml liter liters litre litres gallon gallons pint pints quart quarts cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    dollar dollars cent cents euro euros yen rupee rupees $ € £ ¥ percent % degree degrees
-    watt watts volt volts joule joules calorie calories byte bytes kb mb gb
-""".split()
-COMMON_WORDS = """
-    an the this that these those each every all some there it its he she they we you his her their our your
-    what which who whom whose when where why how if then so but and or not after before while since because
-    in on at of for from to with by as is are was were do does did has have had can could will would should
-    find calculate compute determine solve suppose assume given let consider explain choose answer question
-""".split()
-
-# Kana and ideographs are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥%]"
-# What ends a line, a sentence or a label. The marks within 1.5, 12:30 and example.org do not.
-_BREAK = r"[\v!?…。！？：؟।]|[.:](?![\p{Ll}0-9])"
-_NUMBER, _NAME, _UNIT = 1, 2, 3
-_MAX_BROADCAST_WINDOWS = 10_000_000
-_ITEM = ["item_id", "item_hash", "item_words"]
-
-
-def _readings(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its ``words``, and by a ``template`` with placeholders among those."""
-
-    def placeholder(token: Column, word: Column) -> Column:
-        is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(COMMON_WORDS)
-        starts_with_digit = (word >= "0") & (word < ":")
+# Ordinary prose is full of short phrases. An item must have this many words to be found within a
+# sentence, and this many to be found as whole sentences. A still shorter one must be the whole document.
+MIN_WORDS_WITHIN_SENTENCE, MIN_WORDS_AS_SENTENCE = 6, 4
+
+_READING = ["item", "is_template"]
+_TEXT = ["doc_id", "text_hash"]
+
+
+class LeakScan:
+    """The windows of ``benchmark`` (item_id, text) that occur in ``docs``. Case, punctuation and spacing play no part.
+
+    Items with the same words are one item, under their smallest id. Items that differ only in their
+    slots' values share one template, and a copy with yet other values is reported under the smallest
+    id among them. A window is shared if more than ``max_sharing`` different items or templates have it.
+
+    Null and empty texts match nothing, and texts of any length are searched whole. Rows that share a
+    ``doc_id``, null included, count as one document. Other columns are ignored whatever their names,
+    and an empty table gives no rows.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        benchmark: DataFrame,
+        window: int = 8,
+        max_sharing: int = 2,
+        filter_bytes: int = MAX_FILTER_BYTES,
+    ):
+        if window < MIN_WORDS_WITHIN_SENTENCE:
+            raise ValueError(f"A window must have at least {MIN_WORDS_WITHIN_SENTENCE} words, not {window}")
+        self.window = window
+        item_windows = materialize(_item_windows(benchmark, window))
+        sharing = F.count_distinct("form").alias("n_sharing"), F.min("item_id").alias("first_item_id")
+        self.keys = materialize(item_windows.groupBy("key", "length").agg(*sharing))
+        self.keys = self.keys.withColumn("is_shared", F.col("n_sharing") > max_sharing)
+
+        # An item whose windows are all shared can only be told by a whole copy, and that holds its rarest one.
+        rarity = F.row_number().over(Window.partitionBy(_READING).orderBy("n_sharing", "item_at"))
+        index = salted_lookup(item_windows, self.keys, ["key", "length"], ["item", "item_at"], "inner")
+        self.index = materialize(index.withColumn("is_anchor", ~F.col("is_shared") | (rarity == 1)))
+
+        lengths = [length for (length,) in self.keys.select("length").distinct().collect()]
+        hits = possibly_among(_document_windows(docs, lengths or [window]), self.keys, filter_bytes)
+        tokens = F.when(F.col("is_template"), in_window("tokens"))
+        self.hits = materialize(hits.select(*_TEXT, "at", "key", tokens.alias("tokens")))
+
+    def leaks(self, min_words: int = 13) -> DataFrame:
+        """One row per document and item that has leaked into it.
+
+        An item has leaked if consistent passages match ``min_words`` of its words or cover all of it.
+        They must include a window's worth of the item's own words, which no shared window covers, or all
+        of those; an item without any must be covered whole. The result has ``doc_id``, ``item_id``, the
+        ``n_matched`` words, their share ``coverage``, and whether some match only ``reparameterised``.
+
+        A passage is consistent if a name or unit that recurs in the item recurs in the document, and
+        different names stay different. Numbers are often equal by chance, so one that fails to recur
+        costs only its own slot. A passage with changed values must also keep some of the item's other
+        words, half a window less one; a bare table of figures or list of names keeps none.
+        """
+        word = F.col("word")
+        found = (
+            self._passages()
+            .select("doc_id", *_READING, F.inline("words"))
+            .groupBy("doc_id", "item")
+            .agg(
+                F.collect_set(word).alias("covered"),
+                F.collect_set(F.when(~F.col("is_template"), word)).alias("verbatim"),
+                F.size(F.collect_set(F.when(~F.col("conflicts"), word))).cast("bigint").alias("n_matched"),
+            )
+        )
+
+        def is_whole(words: str) -> Column:
+            return F.size(words) == F.col("n_words")
+
+        def is_specific(words: str, own: str) -> Column:
+            has_enough = F.size(F.array_intersect(words, own)) >= F.least(F.size(own), F.lit(self.window))
+            return F.when(F.size(own) > 0, has_enough).otherwise(is_whole(words))
+
         return (
-            F.when(starts_with_digit | word.isin(NUMBER_WORDS), _NUMBER)
-            .when(word.isin(UNITS), _UNIT)
-            .when(is_name, _NAME)
-            .otherwise(F.xxhash64(word))
+            salted_lookup(materialize(found), self._items(), ["item"], ["doc_id"], "inner")
+            .where((F.col("n_matched") >= min_words) | is_whole("covered"))
+            .where(is_specific("verbatim", "own_verbatim") | is_specific("covered", "own"))
+            .select(
+                "doc_id",
+                "item_id",
+                "n_matched",
+                (F.col("n_matched") / F.col("n_words")).alias("coverage"),
+                (F.size("verbatim") < F.size("covered")).alias("reparameterised"),
+            )
         )
 
-    # Upper case spells ß as SS, and lower-casing does not bring it back.
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
-    return (
-        texts.withColumn("tokens", tokens)
-        .withColumn("lowered", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("words", F.transform("lowered", lambda word: F.xxhash64(word)))
-        .withColumn("template", F.zip_with("tokens", "lowered", placeholder))
-        .drop("text", "tokens", "lowered")
-    )
+    def shared_passages(self) -> DataFrame:
+        """One row per document and class of shared windows that it holds, such as a benchmark's instruction.
 
+        A class is named by the smallest ``item_id`` and the number ``n_items`` of those that share it.
+        ``n_windows`` counts its different windows in the document, in both readings. These are no leaks.
+        """
+        shared = salted_lookup(self.hits, self.keys.where("is_shared"), ["key"], [*_TEXT, "at"], "inner")
+        classes = shared.groupBy("doc_id", F.col("first_item_id").alias("item_id"), F.col("n_sharing").alias("n_items"))
+        return classes.agg(F.count_distinct("key").alias("n_windows"))
 
-def _windows(readings: DataFrame, lengths: Column) -> DataFrame:
-    """One row per window of each of ``lengths`` and each reading: its ``key``, and its slots and their values."""
-    last = F.size("words") - F.col("length")
-    values, slots = (F.slice(reading, F.col("at") + 1, F.col("length")) for reading in ("words", "template"))
-    keys = F.array(F.xxhash64(values), F.xxhash64(F.lit("template"), slots))
-    # Outer explodes, because Spark would derive filters from inner ones and tokenize again for those.
-    return (
-        readings.withColumn("length", F.explode_outer(lengths))
-        .withColumn("at", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select("*", F.posexplode_outer(keys).alias("is_template", "key"))
-        .withColumns({"values": values, "slots": slots})
-        .drop("words", "template")
-    )
+    def _items(self) -> DataFrame:
+        """Each item with the words that no shared window covers: of its words alone, and of either reading."""
 
+        def own_words(is_shared: Column) -> Column:
+            shared = F.flatten(F.collect_list(F.when(is_shared, F.col("words"))))
+            return F.array_except(F.sequence(F.lit(0), F.col("n_words") - 1), shared)
 
-def _is_slot(element: Column) -> Column:
-    return element.between(_NUMBER, _UNIT)
+        return self.index.groupBy("item", "item_id", "n_words").agg(
+            own_words(F.expr("is_shared AND NOT is_template")).alias("own_verbatim"),
+            own_words(F.col("is_shared")).alias("own"),
+        )
 
+    def _passages(self) -> DataFrame:
+        """The consistent passages, with the item's ``words`` that they cover and whether each ``conflicts``."""
+        index, passage = self.index.where("is_indexed"), [*_TEXT, *_READING, "offset"]
+        columns = [*passage, "length", "words", "literals", "item_slots", "tokens"]
+        anchors = salted_lookup(self.hits, index.where("is_anchor"), ["key"], [*_TEXT, "at"], "inner")
+        anchors = materialize(anchors.withColumn("offset", F.col("at") - F.col("item_at")).select(columns))
+
+        started = anchors.select(passage).distinct()
+        wanted = salted_lookup(started, index.where("NOT is_anchor"), _READING, _TEXT, "inner")
+        wanted = wanted.withColumn("at", F.col("offset") + F.col("item_at"))
+        # Within a struct, null ids are equal.
+        place = F.struct(*_TEXT, "at", "key").alias("place")
+        extensions = wanted.select("*", place).join(self.hits.select(place, "tokens"), "place").select(columns)
+
+        def union_of(arrays: Column | str) -> Column:
+            """A passage has at most one window per word of its item, which bounds these sets."""
+            return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+        passages = (
+            anchors.union(extensions)
+            .withColumn("bindings", _bindings())
+            .groupBy(*passage, "length")
+            .agg(*(union_of(name).alias(name) for name in ("words", "literals", "bindings")))
+            .where((2 * (F.size("literals") + 1) >= F.col("length")) & _is_consistent(F.col("bindings")))
+            .withColumn("lost", _conflicting_numbers(F.col("bindings")))
+        )
 
-def _benchmark_windows(benchmark: DataFrame, window: int, min_item_words: int) -> DataFrame:
-    items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = materialize(_readings(items.withColumn("item_hash", F.xxhash64("text"))))
-    items = items.withColumn("item_words", F.size("words")).where("item_words > 0")
-    windows = _windows(items, F.array(F.least("item_words", F.lit(window))))
-    # The template of a very short item would match ordinary prose.
-    windows = windows.where((F.col("is_template") == 0) | (F.col("length") >= min_item_words))
-    return materialize(windows.withColumnsRenamed({"at": "item_at", "values": "item_values"}))
+        def judged(word: Column) -> Column:
+            return F.struct(word.alias("word"), F.array_contains("lost", word).alias("conflicts"))
+
+        return passages.withColumn("words", F.transform("words", judged))
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every window of every item, with the numbers of the item's ``words`` in it and of the ``literals`` among them."""
+    texts = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    worded = readings(texts.withColumn("original", F.col("text"))).where("NOT is_template")
+    items = worded.groupBy(F.xxhash64("slots").alias("item"), F.size("slots").alias("n_words"))
+    items = items.agg(F.min("item_id").alias("item_id"), F.min("original").alias("text"))
+
+    # A slot may have several words. ``firsts`` has the number of each position's first word, and then of all words.
+    counted = F.flatten(F.transform("tokens", lambda token: F.sequence(F.lit(1), F.regexp_count(token, F.lit(WORD)))))
+    firsts = F.array_compact(F.transform(F.array_append(counted, 1), lambda nth, word: F.when(nth == 1, word)))
+    values = F.zip_with("slots", "tokens", lambda slot, token: F.when(slot.between(NUMBER, UNIT), slot_value(token)))
+    read = readings(items).drop("edges").withColumns({"firsts": firsts, "values": values, "form": F.xxhash64("slots")})
+    read = materialize(read).where("n_words > 0").withColumn("length", F.least(F.size("slots"), F.lit(window)))
+
+    # Of the items with one template, and the same names and units equal within it, the first stands for all.
+    equalities = F.zip_with("slots", "values", lambda slot, v: F.when(slot != NUMBER, F.array_position("values", v)))
+    family = Window.partitionBy("is_template", "form", F.xxhash64(equalities))
+    is_first = F.row_number().over(family.orderBy(F.asc_nulls_last("item_id"), "item")) == 1
+    # A short template with few words of its own would match ordinary sentences.
+    is_vague = (F.col("length") < MIN_WORDS_WITHIN_SENTENCE) & (F.size(F.filter("slots", _is_literal)) < 3)
+    read = read.withColumn("is_indexed", is_first & ~(F.col("is_template") & is_vague))
+
+    def item_slot(position: Column, n: Column) -> Column:
+        fields = {"kind": position["slots"], "item_value": position["values"], "word": position["firsts"], "n": n}
+        is_outer = (F.col("at") + n).isin(0, F.col("last"))
+        return F.struct(*(value.alias(name) for name, value in fields.items()), is_outer.alias("is_outer"))
+
+    placed = templates.windows(read, templates.every_start()).withColumns(
+        {
+            "positions": F.arrays_zip(*(in_window(name).alias(name) for name in ("slots", "values", "firsts"))),
+            "words": F.expr("sequence(firsts[at], firsts[at + length] - 1)"),
+            "last": F.size("slots") - 1,
+        }
+    )
+    placed = materialize(placed.drop("tokens", "slots", "values", "firsts"))
+    return placed.select(
+        *(*_READING, "item_id", "n_words", "form", "is_indexed", "key", "length", "words"),
+        F.col("at").alias("item_at"),
+        F.filter("positions", lambda position: _is_literal(position["slots"]))["firsts"].alias("literals"),
+        F.filter(F.transform("positions", item_slot), lambda slot: slot["item_value"].isNotNull()).alias("item_slots"),
+    )
 
 
-def _sentence_windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row per verbatim window of one of ``lengths`` that starts and ends where a line or sentence does."""
-    # A word gives an empty mark, so a break's position less the breaks before it counts the words before it.
-    marks = F.regexp_extract_all(F.concat(F.lit("\n"), "text", F.lit("\n")), F.lit(f"{_TOKEN}|({_BREAK})"), 1)
-    breaks = F.array_compact(F.transform(marks, lambda mark, position: F.when(mark != "", position)))
-    edges = F.array_distinct(F.transform(breaks, lambda position, n: position - n))
+def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows of each of ``lengths`` wherever an item of that length may be found."""
+    length = F.col("length")
+    starts = F.when(length >= MIN_WORDS_WITHIN_SENTENCE, templates.every_start())
+    if any(MIN_WORDS_AS_SENTENCE <= short < MIN_WORDS_WITHIN_SENTENCE for short in lengths):
+        as_sentences = F.array_intersect("edges", F.transform("edges", lambda edge: edge - length))
+        starts = starts.when(length >= MIN_WORDS_AS_SENTENCE, as_sentences)
+    read = readings(texts_of(docs).withColumn("text_hash", F.xxhash64("text")))
+    read = read.withColumn("length", F.explode(F.lit(lengths)))
+    return templates.windows(read, starts.when(length == F.size("slots"), F.lit([0])))
 
-    def spans_from(at: Column, n: Column) -> Column:
-        ends = F.filter(F.slice("edges", n + 2, max(lengths)), lambda end: (end - at).isin(lengths))
-        runs = F.transform(ends, lambda end: F.slice("words", at + 1, end - at))
-        return F.transform(runs, lambda run: F.struct(at.alias("at"), run.alias("values")))
 
-    spans = F.inline_outer(F.flatten(F.transform("edges", spans_from)))
-    readings = _readings(texts.withColumn("edges", edges))
-    return readings.select("doc_id", spans).withColumn("key", F.xxhash64("values"))
+def _is_literal(slot: Column) -> Column:
+    return ~slot.between(NUMBER, PRONOUN)
 
 
-def _document_windows(texts: DataFrame, index: DataFrame, min_item_words: int) -> DataFrame:
-    """The windows of ``texts`` in each length of the ``index``; very short ones only as whole lines or sentences."""
-    lengths = [row.length for row in index.select("length").distinct().collect()]
-    sliding = [length for length in lengths if length >= min_item_words] or [min_item_words]
-    short = [length for length in lengths if length < min_item_words]
-    windows = _windows(_readings(texts), F.lit(sliding)).select("doc_id", "at", "key", "values")
-    return windows.unionByName(_sentence_windows(texts, short)) if short else windows
+def _bindings() -> Column:
+    """What the document has in each slot of a matched window."""
+
+    def binding(slot: Column) -> Column:
+        value = slot_value(F.col("tokens")[slot["n"]])
+        # Where the item starts or ends with a name, the document's neighbouring words may have run into it.
+        is_unsure = slot["is_outer"] & (slot["kind"] == NAME) & value.rlike("[ -]")
+        return F.when(~is_unsure, slot.dropFields("n", "is_outer").withField("value", value))
+
+    return F.array_compact(F.transform("item_slots", binding))
 
 
 def _is_consistent(bindings: Column) -> Column:
-    """Whether distinct ``bindings`` give each item value one document value, and no two names the same."""
-    names = F.filter(bindings, lambda binding: binding["slots"] == _NAME)
-    is_function = F.size(F.array_distinct(bindings["item_values"])) == F.size(bindings)
-    return is_function & (F.size(F.array_distinct(names["values"])) == F.size(names))
+    """Whether each name and unit of the item has one value in the document, and no two names the same."""
 
+    def n_distinct(kinds: list[int], *fields: str) -> Column:
+        chosen = F.filter(bindings, lambda binding: binding["kind"].isin(kinds))
+        return F.size(F.array_distinct(F.transform(chosen, lambda binding: F.xxhash64(*(binding[f] for f in fields)))))
 
-def _literal_positions() -> Column:
-    """Where the words of a window that are no placeholders stand in its item."""
-    return F.array_compact(F.transform("slots", lambda slot, n: F.when(~_is_slot(slot), F.col("item_at") + n)))
+    is_function = n_distinct([NAME, UNIT], "item_value") == n_distinct([NAME, UNIT], "item_value", "value")
+    return is_function & (n_distinct([NAME], "item_value") == n_distinct([NAME], "value"))
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_item_words: int = 6
-) -> DataFrame:
-    """One row per document and item of ``benchmark`` (item_id, text) that has leaked into it.
+def _conflicting_numbers(in_order: Column) -> Column:
+    """The words where a number of the item has another value than where it last occurred."""
 
-    An item has leaked if consistent passages of at least ``window`` words cover ``min_words`` of its
-    words, or all of a shorter item. The result has ``doc_id``, ``item_id``, the ``n_matched`` words,
-    their share ``coverage``, and whether some of them match only once ``reparameterised``. Case,
-    punctuation and spacing never matter within a passage.
+    def conflict(binding: Column, n: Column) -> Column:
+        before = F.get(in_order, n - 1)
+        differs = (binding["item_value"] == before["item_value"]) & (binding["value"] != before["value"])
+        return F.when((binding["kind"] == NUMBER) & differs, binding["word"])
 
-    A passage with changed values must keep some of the item's other words, anywhere along its length:
-    half a window less one, so three by default. A bare table of figures or list of names keeps none.
+    return F.array_compact(F.transform(in_order, conflict))
 
-    An item shorter than both ``min_item_words`` and a window cannot be told from ordinary prose, so
-    it has leaked only where just its words make up whole lines or sentences of a document.
 
-    Null and empty texts match nothing. Items with equal texts are reported under their smallest id.
-    Rows that share a ``doc_id``, null included, count as one document. An empty table gives no rows.
-    """
-    min_item_words = min(min_item_words, window)
-    index = _benchmark_windows(benchmark.select("item_id", "text"), window, min_item_words)
-    known = broadcast_if_few(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
-    windows = _document_windows(texts_of(docs), index, min_item_words)
-    hits = materialize(windows.join(known, "key", "left_semi"))
-
-    bindings = F.filter(
-        F.arrays_zip("slots", "item_values", "values"),
-        lambda binding: (F.col("is_template") == 1) & _is_slot(binding["slots"]),
-    )
-    n_literals = F.size(F.array_distinct(F.flatten("literals")))
-    is_telling = (F.col("is_template") == 0) | (2 * (n_literals + 1) >= F.col("length"))
-    # A passage has at most one window per word of its item, which bounds these sets.
-    passages = (
-        salted_lookup(hits, index, ["key"], ["doc_id", "at"], "inner")
-        .groupBy("doc_id", *_ITEM, "length", "is_template", F.col("at") - F.col("item_at"))
-        .agg(
-            F.collect_set("item_at").alias("starts"),
-            F.collect_set(bindings).alias("bindings"),
-            F.collect_set(_literal_positions()).alias("literals"),
-        )
-        .where(is_telling & _is_consistent(F.array_distinct(F.flatten("bindings"))))
-    )
-    covered = F.flatten(F.transform("starts", lambda start: F.sequence(start, start + F.col("length") - 1)))
-    matched = (
-        passages.withColumn("word", F.explode(F.array_distinct(covered)))
-        .groupBy("doc_id", *_ITEM)
-        .agg(
-            F.size(F.collect_set("word")).cast("bigint").alias("n_matched"),
-            F.size(F.collect_set(F.when(F.col("is_template") == 0, F.col("word")))).alias("n_verbatim"),
-        )
-    )
-    return matched.where(F.col("n_matched") >= F.least("item_words", F.lit(min_words))).select(
-        "doc_id",
-        "item_id",
-        "n_matched",
-        (F.col("n_matched") / F.col("item_words")).alias("coverage"),
-        (F.col("n_verbatim") < F.col("n_matched")).alias("reparameterised"),
-    )
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13) -> DataFrame:
+    """The ``leaks`` of a :class:`LeakScan`: one row per document and item of ``benchmark`` that it holds."""
+    return LeakScan(docs, benchmark, window).leaks(min_words)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

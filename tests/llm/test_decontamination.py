@@ -1,9 +1,15 @@
+import random
 import re
 
-from filewharf.llm.decontamination import drop_contaminated, find_leaks
+import pytest
+from pyspark.sql import functions as F
+
+from filewharf.llm.decontamination import LeakScan, drop_contaminated, find_leaks
+from filewharf.llm.key_filter import possibly_among
 from filewharf.llm.queries import find_benchmark_leaks
 from filewharf.llm.tables import SCHEMAS
 from tests.llm.corpus import assert_native, frame, odd_documents, prose, with_clashing_columns
+from tests.llm.template_matcher import NAMES, fill, made_up_template, plain_leaks
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows
 
@@ -68,6 +74,80 @@ def test_questions_that_are_mostly_slots_are_caught_but_bare_figures_are_not(spa
     assert_rows(found, [(0, 1, 16, True), (1, 2, 19, True), (2, 1, 16, True), (3, 2, 19, True), (4, 3, 20, True)])
 
 
+def test_plurals_chance_equalities_and_longer_values_do_not_hide_a_copy(spark):
+    # Questions and their altered copies, made up for this test.
+    drive = "A van drives {} to the depot, {} to the shop and {} back. How far does it go?"
+    pens = "Tom has {} red pens and Bob has {} green pens"
+    pocket = "{} has {} coins in {} pocket and {} spends {} of them on plums. How many are left?"
+    items = [ITEM, drive.format("3 miles", "5 miles", "7 miles"), pens.format(3, 3)]
+    items.append(pocket.format("Al", 9, "his", "he", 2))
+    longer = QUESTION.format("Li", 1, "km", "Mary Ann", 2, "kilometres", "Mary Ann")
+    texts = [
+        longer,
+        f"Exercise {longer} Anne-Marie",
+        drive.format("4 miles", "1 mile", "9 miles"),
+        pens.format(8, 4),
+        pocket.format("Jo", "two hundred", "her", "she", "Twenty-five"),
+        QUESTION.format("Li", 1, "km", "Mary Ann", 2, "km", "Sue Ann"),
+    ]
+    found = leaks(spark, texts, list(enumerate(items))).select("doc_id", "item_id", "coverage")
+    assert_rows(found, [(0, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0), (3, 2, 10 / 11), (4, 3, 1.0)])
+
+
+@pytest.mark.parametrize("question", ["{own}?", "What is {n} plus {m}?"], ids=["own words", "one template"])
+def test_an_instruction_that_many_items_share_is_a_class_and_no_leak(spark, question):
+    # An instruction made up for this test.
+    instruction = "Read the problem below with care and then write down only your final answer in figures."
+    items = [(n, f"{instruction} {question.format(own=prose(n, 5), n=n, m=n + 500)}") for n in range(300)]
+    texts = [f"{prose(-n, 30)} {instruction} What {prose(n, 1)} {prose(-n, 9)}" for n in range(1, 501)]
+    scan = LeakScan(frame(spark, list(enumerate([*texts, items[0][1]]))), frame(spark, items, SCHEMAS["benchmark"]))
+    assert_rows(scan.leaks().select("doc_id", "item_id", "coverage"), [(500, 0, 1.0)])
+    assert_rows(scan.shared_passages().drop("n_windows"), [(n, 0, 300) for n in range(501)])
+
+
+def test_a_stock_phrase_deletes_nothing_and_a_short_template_leaks_as_a_sentence(spark):
+    items = [(1, "Yes."), (2, "None of these"), (3, "What is 12 times 7?")]
+    sentences = ["Yes.", "None of these.", "What is 3 times 4?", "Guess what is 3 times 4."]
+    texts = [f"{prose(0, 60)}. {sentence} {prose(1, 9).title()}" for sentence in sentences]
+    assert_rows(leaks(spark, texts, items).select("doc_id", "item_id", "reparameterised"), [(2, 3, True)])
+
+
+def test_random_cases_agree_with_a_plain_matcher_even_through_a_tiny_filter(spark):
+    chance, opening = random.Random(5), prose("opening", 11).split()
+    templates = [opening * (n % 3 == 0) + made_up_template(chance, chance.randint(6, 24)) for n in range(24)]
+    items = [fill(chance, template) for template in [*templates, *templates[:3] * 3, opening]]
+    texts = []
+    for _ in range(400):
+        copy = fill(chance, chance.choice(templates), slips=0.1) if chance.random() < 0.7 else chance.choice(items)
+        copy = copy[chance.choice([0, 0, 1, 5]) : chance.choice([None, None, -1, -6])]
+        texts.append([*prose(len(texts), 3).split(), *copy, "zzz", *chance.choice(items)[: chance.choice([0, 9])]])
+
+    def table(rows, columns):
+        return frame(spark, [(n, ", ".join(tokens)) for n, tokens in enumerate(rows)], columns)
+
+    scan = LeakScan(table(texts, SCHEMAS["documents"]), table(items, SCHEMAS["benchmark"]), filter_bytes=512)
+    expected = plain_leaks(texts, items)
+    assert 100 < len({row[0] for row in expected}) < 350
+    assert_rows(scan.leaks().drop("coverage"), expected)
+
+
+def test_planted_items_with_new_values_are_all_recalled_and_their_neighbours_left_alone(spark):
+    chance = random.Random(6)
+    templates = [made_up_template(chance, chance.randint(14, 50)) for _ in range(200)]
+    items = [(n, " ".join(fill(chance, template))) for n, template in enumerate(templates)]
+    planted = [f"{prose(n, 80)}. {' '.join(fill(chance, own))}. {prose(-n, 80)}" for n, own in enumerate(templates)]
+    clean = [" ".join([*fill(chance, made_up_template(chance, 200)), *NAMES]) for _ in range(200)]
+    assert_rows(leaks(spark, planted + clean, items).select("doc_id", "item_id"), [(n, n) for n in range(200)])
+
+
+@pytest.mark.parametrize("bytes_per_key, most_passing", [(8, 0.001), (1, 0.05)])
+def test_the_filter_keeps_every_key_and_few_others_within_its_size(spark, bytes_per_key, most_passing):
+    rows = spark.range(220_000).select("id", F.xxhash64("id").alias("key"))
+    passed = possibly_among(rows, rows.where("id < 20000"), max_bytes=20_000 * bytes_per_key)
+    n_keys, n_others = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert n_keys == 20_000 and n_others < most_passing * 200_000
+
+
 def test_odd_items(spark):
     figures = " ".join(map(str, range(20)))
     items = [(1, None), (2, ""), (3, "too short"), (5, ITEM), (4, ITEM), (4, ITEM), (None, SHORT_ITEM), (6, figures)]
