@@ -1,19 +1,33 @@
 """A uniformly random order of all rows, cut into shards of exact sizes, without a global sort.
 
-The rows lie in source blocks, and the shards are cut into target blocks. How many rows each source
-sends to each target is drawn first, from the multivariate hypergeometric law that a uniform
-permutation would give. Sources are then permuted and dealt out by those counts, and targets are
-permuted again. See Gustedt, "Randomized permutations in a coarse grained parallel environment" (2003).
+The rows lie in source partitions. How many rows each source sends to each shard is drawn first, from
+the multivariate hypergeometric law that a uniform permutation would give. Sources are then permuted
+and dealt out by those counts, and shards are permuted again. See Gustedt, "Randomized permutations in
+a coarse grained parallel environment" (2003).
+
+Sources and shards may have any size: each is permuted by throwing its rows into blocks at random,
+permuting every block in a task of its own, and numbering the blocks' rows one block after another.
+So the tasks multiply with the data while the matrix stays small.
 """
 
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filewharf.llm.tables import comparable
+from filewharf.operators.common import broadcast_if_few, with_costly_column
+from filewharf.session import materialize
+
+BLOCK_BYTES = 32 << 20
+
+# Small inputs still get this many blocks. Sources are as many as keep the matrix within these cells.
+_MIN_BLOCKS, _MATRIX_CELLS = 16, 1 << 16
+
 
 def draw_without_replacement(counts: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
     """How many of ``n`` balls have each colour, drawn from an urn that holds ``counts`` of each.
@@ -41,51 +55,69 @@ def _even_parts(total: int, n_parts: int) -> np.ndarray:
     return total // n_parts + (np.arange(n_parts) < total % n_parts)
 
 
-def _numbered(spark: SparkSession, values: np.ndarray, element_type: str, number: str, name: str) -> DataFrame:
-    """``values`` as a broadcast table. Its size is set by the number of blocks, not by the data."""
-    elements = F.from_json(F.lit(json.dumps(values.tolist())), f"ARRAY<{element_type}>")
-    return F.broadcast(spark.range(0, 1, 1, 1).select(F.posexplode(elements).alias(number, name)))
-
-
-def shuffle_into_shards(
-    rows: DataFrame, n_shards: int, key: str = "doc_id", seed: int = 0, n_blocks: int = 512
-) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within it). Shard sizes are at most one apart.
 
-    A hash of ``key`` picks a row's source block, so the result depends on the keys and ``seed`` but
-    not on how the input is partitioned, and a repeated task gives the same places. A task sorts
-    about one in ``n_blocks`` of the rows however few the shards are; the matrix has the square of
-    that many cells. Each row is shuffled twice, with all its columns.
+    A hash of the whole row picks its block, and the row itself settles ties. So the result depends
+    on the rows and ``seed`` but not on their order or partitioning, and a repeated task gives the same
+    places. A task sorts about ``block_bytes``. Each row is shuffled twice, whole however long it is.
 
-    Rows with equal or null keys get places of their own, in either order. Columns that are already
-    named ``shard`` or ``slot`` are replaced and all others kept. No rows give no rows.
+    Nulls and equal ids are values like any other, and each repeated row gets a place of its own. Columns
+    that are already named ``shard`` or ``slot`` are replaced and all others kept. No rows give no rows.
     """
-    spark = rows.sparkSession
-    rows = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_blocks)).cast("int").alias("source"),
-        F.xxhash64(F.lit(seed), F.lit("order"), key).alias("order"),
-    )
-    sources = np.zeros(n_blocks, np.int64)
-    for source, size in rows.groupBy("source").count().collect():
+    rows = rows.select(F.struct("*").alias("row"))
+    rows = rows.withColumn("order", F.xxhash64(F.lit(seed), comparable(rows, "row")))
+    measured = materialize(rows.select("order", F.octet_length(F.col("row").cast("string")).alias("n_bytes")))
+    n_blocks = max(_MIN_BLOCKS, math.ceil((measured.agg(F.sum("n_bytes")).first()[0] or 0) / block_bytes))
+    n_sources, blocks_per_shard = min(n_blocks, math.ceil(_MATRIX_CELLS / n_shards)), math.ceil(n_blocks / n_shards)
+
+    source_block = _one_of(n_blocks, F.col("order")).alias("block")
+    source_blocks = _laid_end_to_end(measured.select(source_block), n_sources)
+    sources = np.zeros(n_sources, np.int64)
+    for source, size in source_blocks.groupBy(F.col("block") % n_sources).sum("count").collect():
         sources[source] = size
+    matrix = communication_matrix(sources, _even_parts(sources.sum(), n_shards), np.random.default_rng(seed))
+    first_ranks = F.from_json(F.lit(json.dumps((matrix.cumsum(axis=1) - matrix).tolist())), "ARRAY<ARRAY<BIGINT>>")
+
+    def dealt(ranked: DataFrame) -> DataFrame:
+        """Turn each row's source ``block`` and ``rank`` into its ``block`` and ``order`` within its shard."""
+        ranked = ranked.withColumn("source", F.col("block") % n_sources)
+        ranked = with_costly_column(ranked, "shard", _last_reached(first_ranks[F.col("source")], n_shards))
+        order = F.xxhash64(F.lit(seed), "source", "rank")
+        block = _one_of(blocks_per_shard, order) * n_shards + F.col("shard")
+        return ranked.withColumns({"order": order, "block": block}).drop("source", "shard", "rank")
+
+    def permuted(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Give each row its ``rank`` within its source or shard."""
+        in_block = Window.partitionBy("block").orderBy("order", comparable(placed, "row"))
+        numbered = placed.repartitionById(n_blocks, "block").withColumn("number", F.row_number().over(in_block))
+        return numbered.join(blocks, "block").selectExpr("row", "block", "first + number - 1 AS rank")
+
+    # Where a rank goes does not depend on its row, so the shards' blocks are counted without any row.
+    ranks = source_blocks.repartitionById(n_blocks, "block")
+    ranks = ranks.selectExpr("block", "explode(sequence(first, first + count - 1)) AS rank")
+    shard_blocks = _laid_end_to_end(dealt(ranks), n_shards)
+
+    arrived = permuted(dealt(permuted(rows.select("*", source_block), source_blocks)), shard_blocks)
+    row = F.col("row").withField("shard", F.col("block") % n_shards).withField("slot", F.col("rank"))
+    return arrived.select(row.alias("row")).select("row.*")
+
+
+def _one_of(n: int, hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(n)).cast("int")
+
+
+def _last_reached(first_ranks: Column, n_shards: int) -> Column:
+    """A binary search for the last shard whose share of a source starts at or before the row's ``rank``."""
+
+    def narrow(shard: Column, stride: Column) -> Column:
+        return F.when(F.get(first_ranks, shard + stride) <= F.col("rank"), shard + stride).otherwise(shard)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(n_shards.bit_length()))]), F.lit(0), narrow)
+
 
-    blocks_per_shard = max(1, n_blocks // n_shards)
-    targets = np.array([_even_parts(size, blocks_per_shard) for size in _even_parts(sources.sum(), n_shards)])
-    matrix = communication_matrix(sources, targets.ravel(), np.random.default_rng(seed))
-    first_ranks = _numbered(spark, matrix.cumsum(axis=1) - matrix, "ARRAY<BIGINT>", "source", "first_ranks")
-    first_slots = _numbered(spark, (targets.cumsum(axis=1) - targets).ravel(), "BIGINT", "target", "first_slot")
-
-    rank = F.row_number().over(Window.partitionBy("source").orderBy("order")) - 1
-    rows = rows.withColumn("rank", rank).join(first_ranks, "source").withColumn("target", F.lit(0))
-    # A binary search for the last target whose share of this source starts at or before the rank.
-    for bit in reversed(range((targets.size - 1).bit_length())):
-        further = F.col("target") + (1 << bit)
-        reached = F.get("first_ranks", further) <= F.col("rank")
-        rows = rows.withColumn("target", F.when(reached, further).otherwise(F.col("target")))
-
-    arrived = rows.select("row", "target", F.xxhash64(F.lit(seed), "source", "rank").alias("order"))
-    place = F.row_number().over(Window.partitionBy("target").orderBy("order")) - 1
-    shard = F.floor(F.col("target") / blocks_per_shard).cast("int")
-    row = F.col("row").withField("shard", shard).withField("slot", F.col("first_slot") + F.col("place"))
-    return arrived.withColumn("place", place).join(first_slots, "target").select(row.alias("row")).select("row.*")
+def _laid_end_to_end(rows: DataFrame, n_groups: int) -> DataFrame:
+    """The ``count`` of rows in each ``block``, and its ``first`` rank among the blocks equal modulo ``n_groups``."""
+    so_far = Window.partitionBy(F.col("block") % n_groups).orderBy("block")
+    counts = rows.groupBy("block").count()
+    return broadcast_if_few(counts.withColumn("first", F.sum("count").over(so_far) - F.col("count")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.operators.common import broadcast_if_few
@@ -31,3 +31,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id like any other."""
     ids = broadcast_if_few(unwanted.select("doc_id"))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+
+
+def comparable(rows: DataFrame, name: str) -> Column:
+    """The column ``name`` in a form that can be sorted and hashed. Maps and variants can only be as text."""
+    sql_type = rows.schema[name].dataType.simpleString()
+    return F.col(name).cast("string") if "map<" in sql_type or "variant" in sql_type else F.col(name)

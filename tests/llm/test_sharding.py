@@ -1,14 +1,17 @@
+import struct
 import zlib
 from collections import Counter
 from math import comb
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from filewharf.llm.queries import shard_documents
 from filewharf.llm.sharding import communication_matrix, draw_without_replacement, shuffle_into_shards
 from filewharf.session import materialize
-from tests.llm.corpus import assert_native, frame, odd_documents, with_clashing_columns
+from tests.llm.corpus import assert_native, frame, odd_documents, plan_of, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows
 
@@ -31,17 +34,17 @@ def test_the_matrix_has_exact_margins_for_a_hundred_billion_rows():
     assert (matrix.sum(axis=1) == sources).all() and (matrix.sum(axis=0) == targets).all()
 
 
-@pytest.mark.parametrize(("n_shards", "n_blocks"), [(3, 16), (100, 7), (1, 1)])
-def test_odd_rows_all_get_a_place_and_keep_their_columns(spark, n_shards, n_blocks):
+@pytest.mark.parametrize(("n_shards", "block_bytes"), [(3, 10_000), (100, 10**9), (40_000, 10**9), (1, 10**9)])
+def test_odd_rows_all_get_a_place_and_keep_their_columns(spark, n_shards, block_bytes):
     docs = with_clashing_columns(frame(spark, odd_documents()))
-    result = shuffle_into_shards(docs.withColumn("slot", docs.text), n_shards, n_blocks=n_blocks).toArrow()
+    result = shuffle_into_shards(docs.withColumn("slot", docs.text), n_shards, block_bytes=block_bytes).toArrow()
     assert_rows(result.select(["shard", "slot"]), places(len(odd_documents()), n_shards))
     assert_rows(result.select(docs.columns), rows_of(docs))
 
 
 def test_the_order_is_well_mixed_and_independent_of_partitioning(spark):
     def shuffled(n_partitions, seed):
-        return sorted(rows_of(shuffle_into_shards(spark.range(0, 4_000, 1, n_partitions), 4, "id", seed, n_blocks=16)))
+        return sorted(rows_of(shuffle_into_shards(spark.range(0, 4_000, 1, n_partitions), 4, seed)))
 
     rows = shuffled(1, seed=1)
     assert rows == shuffled(7, seed=1) and rows != shuffled(1, seed=2)
@@ -49,6 +52,49 @@ def test_the_order_is_well_mixed_and_independent_of_partitioning(spark):
     assert sum((count - 62.5) ** 2 / 62.5 for count in cells.values()) < 90 and len(cells) == 64
 
 
+def spark_hash(layout, *values):
+    state = 42
+    for kind, value in zip(layout, values):
+        state = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", value), state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_places_are_those_of_permuting_dealing_and_permuting_lists(spark, monkeypatch):
+    monkeypatch.setattr("filewharf.llm.sharding._MATRIX_CELLS", 15)
+    seed, ids = 7, [*range(500), 3, 3]
+
+    def permuted(hashed, n_blocks):
+        return [value for _, value in sorted(hashed, key=lambda row: (row[0] % n_blocks, row))]
+
+    hashed = [(spark_hash("iq", seed, value), value) for value in ids]
+    sources = [permuted([row for row in hashed if row[0] % 16 % 5 == source], 16) for source in range(5)]
+    sizes = np.array([*map(len, sources)]), np.array([168, 167, 167])
+    matrix = communication_matrix(*sizes, np.random.default_rng(seed))
+    shards = [[], [], []]
+    for source, values in enumerate(sources):
+        for rank, shard in enumerate(np.repeat(range(3), matrix[source])):
+            shards[shard].append((spark_hash("iiq", seed, source, rank), values[rank]))
+    expected = [(value, n, slot) for n, shard in enumerate(shards) for slot, value in enumerate(permuted(shard, 6))]
+    assert_rows(shuffle_into_shards(frame(spark, [(n,) for n in ids], "id BIGINT"), 3, seed), expected)
+
+
+def test_the_largest_task_stays_flat_as_rows_with_one_id_multiply(spark):
+    for n_rows in (4_000, 16_000):
+        rows = spark.range(n_rows).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "lpad(id, 92, '0') AS text")
+        sharded = shuffle_into_shards(rows, 2, block_bytes=20_000)
+        assert plan_of(sharded).count("Exchange shufflepartitionidpassthrough") == 2
+        assert "Exchange hashpartitioning" not in plan_of(sharded)
+        tasks = sharded.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in tasks).values()) < 270
+
+
+def test_rows_that_hash_alike_are_placed_by_their_content(spark):
+    rows = [(None, "a", {"k": 1}), ("a", None, {"k": 1})]
+    for columns in ("x STRING, y STRING", "x STRING, y STRING, tags MAP<STRING, INT>"):
+        one, other = (shuffle_into_shards(frame(spark, some, columns).coalesce(1), 2) for some in (rows, rows[::-1]))
+        assert_rows(one.drop("tags"), rows_of(other.drop("tags")))
+
+
 def test_no_rows_give_no_rows(spark):
     assert shuffle_into_shards(frame(spark, []), 8).isEmpty()
 
