@@ -13,19 +13,27 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import partial
 from functools import cache, lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filewharf.llm.tables import texts_of
-from filewharf.llm.task_files import in_stretches, index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.task_files import (
+    in_stretches,
+    index_of,
+    new_file,
+    read_export,
+    read_ranges,
+    rolled_files,
+    write_export,
+)
 from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.llm.tokenizing import ID_TYPE, share_encoder
 from filewharf.operators.common import deal_out
-from filewharf.session import materialize
-from filewharf.sources.filesystem import qualified, read_bytes
+from filewharf.sources.filesystem import read_bytes
 
 FILES = "file STRING, n_records BIGINT, n_tokens BIGINT, n_bytes BIGINT"
 ENTRIES = "file STRING, offset BIGINT, length BIGINT, start BIGINT"
@@ -105,15 +113,14 @@ def write_token_records(
 ) -> DataFrame:
     """Tokenize ``docs``, end each with ``end_id`` and write them to ``folder`` in ascending ``doc_id``.
 
-    Returns the manifest, one row per file: ``file``, ``n_records``, ``n_tokens``, ``n_bytes`` and
-    ``start``, the number of ids in all earlier files. Files of the same name are replaced, and
-    readers go by the manifest. Ids take two bytes if the vocabulary allows it, else four.
+    Returns what :func:`read_manifest` gives from then on. Earlier exports to the folder are left as
+    they are. Ids take two bytes if the vocabulary allows it, else four.
 
-    A null or empty text is the end id alone. Every row gets a record; null ids come first, and rows
-    with equal ids are ordered by text. No rows give no files.
+    A null or empty text is the end id alone, and a text of any length is one record. Every row gets a
+    record; null ids come first, and rows with equal ids are ordered by text. Other columns are dropped
+    whatever their names, and no rows give no files.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
-    folder = qualified(docs.sparkSession, folder)
 
     def records(batches: Batches) -> Iterator[tuple[bytes, int]]:
         width = 2 if max(encoder().vocabulary_size, end_id + 1) <= 1 << 16 else 4
@@ -121,12 +128,21 @@ def write_token_records(
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 yield frame(_to_payload(doc_id, ids, end_id, width)), len(ids) + 1
 
-    def write(batches: Batches) -> Iterator[tuple]:
-        files = rolled_files(records(batches), lambda record: len(record[0]), file_bytes, folder, ".rec")
+    def write(export: str, batches: Batches) -> Iterator[tuple]:
+        files = rolled_files(records(batches), lambda record: len(record[0]), file_bytes, export, ".rec")
         return (_write_file(uri, some) for uri, some in files)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = materialize(map_partitions(ordered, write, FILES))
+    write_export(docs.sparkSession, folder, "file", lambda to: map_partitions(ordered, partial(write, to), FILES))
+    return read_manifest(docs.sparkSession, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last complete export to ``folder``, for which any session needs nothing but that folder.
+
+    A row has a ``file`` with its ``n_records``, ``n_tokens``, ``n_bytes`` and ``start``: the ids in all earlier files.
+    """
+    files = read_export(spark, folder, "file")
     # The manifest has a row per file, not per record, so one window can span it.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier)))

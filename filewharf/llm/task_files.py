@@ -1,4 +1,8 @@
-"""Data files that tasks write together with a sidecar index."""
+"""Data files that tasks write together with a sidecar index, and the manifest that makes them an export.
+
+Each export fills a new subfolder, and the table ``manifest`` beside it is replaced last. So a folder always
+tells which files are its last complete export, also after a smaller or a failed one, or after it is moved.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +13,31 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.llm.tasks import Item
 from filewharf.operators.common import deal_out
 from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, partial_file
+from filewharf.sources.output import Output
 
 _STRETCH_BYTES = 16 << 20
 
 
+def write_export(spark: SparkSession, folder: str, uri: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Let ``write`` fill a new subfolder and describe its files, named in the column ``uri``. Returns that manifest."""
+    output = Output(spark, folder)
+    relative = F.substr(uri, F.lit(len(output.path("")) + 1))
+    output.table("manifest").write(write(output.new_path("export")).withColumn(uri, relative))
+    return read_export(spark, folder, uri)
+
+
+def read_export(spark: SparkSession, folder: str, uri: str) -> DataFrame:
+    """The manifest of the last complete export to ``folder``."""
+    output = Output(spark, folder)
+    return output.table("manifest").read().withColumn(uri, F.concat(F.lit(output.path("")), uri))
+
+
 def index_of(uri: str) -> str:
     return f"{uri}.idx"
 

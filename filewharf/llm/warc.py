@@ -15,18 +15,27 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.llm.task_files import in_stretches, index_of, new_file, read_ranges, rolled_files
+from filewharf.llm.task_files import (
+    in_stretches,
+    index_of,
+    new_file,
+    read_export,
+    read_ranges,
+    rolled_files,
+    write_export,
+)
 from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
 from filewharf.session import materialize
-from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, open_raw, qualified
+from filewharf.sources.filesystem import CHUNK_BYTES, open_filesystem, open_raw
 
 WRITTEN = "archive STRING, n_records BIGINT"
 NORMALISED = "source STRING, archive STRING, n_records BIGINT, n_bytes BIGINT, error STRING"
@@ -58,13 +67,14 @@ def write_archives(
     """Write a record per row of ``pages`` (page_id, url, html) to archives that are one gzip stream each.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest page_id gets the response and
-    the others a revisit record that refers to it. Returns one row per ``archive``.
+    the others a revisit record that refers to it. Returns the folder's new manifest, a row per ``archive``.
 
-    A null html is an empty payload and a null url is ``about:blank``; spaces and control characters
-    in a url are percent-encoded. A repeated row is written again. A row with a null id is always a
-    response, which nothing refers to. No rows give no archives.
+    A null html is an empty payload, and one of any length is one record. A null url is ``about:blank``;
+    spaces and control characters in a url are percent-encoded. A repeated row is written again. A row
+    with a null id is always a response, which nothing refers to. Other columns are dropped whatever
+    their names, and no rows give no archives.
     """
-    folder = qualified(pages.sparkSession, folder)
+    spark = pages.sparkSession
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
 
     eligible = pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
@@ -73,9 +83,9 @@ def write_archives(
     copies = salted_lookup(digests, firsts.where("n_copies > 1"), ["digest"], ["page_id"], "inner")
     revisits = copies.where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
-    def write(batches: Batches) -> Iterator[tuple]:
+    def write(export: str, batches: Batches) -> Iterator[tuple]:
         records = (_page_record(*row, captured_at) for row in rows_of(batches))
-        for uri, some in rolled_files(records, len, file_bytes, folder, ".warc.gz"):
+        for uri, some in rolled_files(records, len, file_bytes, export, ".warc.gz"):
             stream, n_records = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_WINDOW), 0
             with new_file(uri) as sink:
                 for record in some:
@@ -89,7 +99,12 @@ def write_archives(
         .join(broadcast_if_few(revisits, 500_000), ["page_id", "digest"], "left")
         .select("page_id", "url", "payload", "digest", "refers_to")
     )
-    return materialize(map_partitions(rows, write, WRITTEN))
+    return write_export(spark, folder, "archive", lambda to: map_partitions(rows, partial(write, to), WRITTEN))
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the last complete ``write_archives`` or ``normalise_archives`` to ``folder`` returned, in any session."""
+    return read_export(spark, folder, "archive")
 
 
 def _page_record(
@@ -117,24 +132,24 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     """Rewrite the files at the URIs in ``archive`` to ``folder``, one gzip member per record, with an index.
 
     A source may be one gzip stream, any number of members, or not compressed. Each is streamed by
-    one task in bounded memory, and its records keep their bytes. Returns one row per distinct
-    ``source`` with its new ``archive``. A source that is damaged or cut off gets an ``error`` and no
-    archive; null paths are skipped, and no rows give no rows.
+    one task in bounded memory, and its records keep their bytes. Returns the folder's new manifest: a
+    row per distinct ``source`` with its new ``archive``. A source that is absent, damaged or cut off gets
+    an ``error`` and no archive; null paths are skipped, and no rows give no rows.
     """
-    folder = qualified(archives.sparkSession, folder)
+    spark = archives.sparkSession
 
-    def rewrite(batches: Batches) -> Iterator[tuple]:
+    def rewrite(export: str, batches: Batches) -> Iterator[tuple]:
         for (source,) in rows_of(batches):
             # Sources in different folders may share a name.
             stem = posixpath.basename(source).removesuffix(".gz").removesuffix(".warc")
-            target = f"{folder}/{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
+            target = f"{export}/{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
             try:
                 yield source, target, *_normalise(source, target, level), None
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 yield source, None, 0, 0, str(error)
 
     sources = deal_out(archives.select("archive").dropna(), "archive").distinct()
-    return materialize(map_partitions(sources, rewrite, NORMALISED))
+    return write_export(spark, folder, "archive", lambda to: map_partitions(sources, partial(rewrite, to), NORMALISED))
 
 
 def _open_buffered(uri: str) -> io.BufferedReader:
@@ -142,6 +157,9 @@ def _open_buffered(uri: str) -> io.BufferedReader:
 
 
 def _normalise(source: str, target: str, level: int) -> tuple[int, int]:
+    filesystem, path = open_filesystem(source)
+    if not filesystem.get_file_info(path).is_file:
+        raise ValueError("There is no such file")
     n_records = offset = 0
     with _open_buffered(source) as stored, new_file(index_of(target)) as index, new_file(target) as sink:
         stream = gzip.GzipFile(fileobj=stored, mode="rb") if stored.peek(2).startswith(_GZIP_MAGIC) else stored
