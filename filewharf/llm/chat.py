@@ -2,8 +2,9 @@
 
 A turn is its role's opening marker, its parts in order, and the closing marker. An attachment
 becomes a placeholder, and is recorded with its reference and the tokens it will expand to. Within
-texts, anything that looks like a marker gets a backslash after its first character, so that a text
-can neither end its turn nor fake an attachment, and the turns can be read back exactly.
+texts, anything that looks like a marker or a special token of the tokenizer gets a backslash after its
+first character. So a text can neither end its turn nor fake an attachment or a control token, and the
+turns can be read back exactly.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby, islice
+from functools import partial
+from itertools import chain, count, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filewharf.llm.tasks import Batches, in_chunks, map_partitions, rows_of
-from filewharf.llm.tokenizing import Encoder, share_encoder
+from filewharf.llm.tokenizing import Encoder, share_encoder, special_tokens
 
 PART = "type STRING, text STRING, uri STRING, width INT, height INT, duration_ms BIGINT, n_pages INT"
 SEGMENTS = """
@@ -40,19 +42,25 @@ OTHER_ROLE = ("[ROLE]", "[TURN]", "[/TURN]")
 PLACEHOLDERS = {"image": "[IMAGE]", "audio": "[AUDIO]", "document": "[DOCUMENT]", "other": "[ATTACHMENT]"}
 
 _TURN_MARKERS = [marker for markers in (*MARKERS.values(), OTHER_ROLE) for marker in markers]
-_TAILS = "|".join(re.escape(control[1:]) for control in (*_TURN_MARKERS, *PLACEHOLDERS.values()))
-_NEEDS_ESCAPE = re.compile(rf"([<\[])(?=\\*(?:{_TAILS}))")
-_ESCAPED = re.compile(rf"([<\[])\\(?=\\*(?:{_TAILS}))")
 _TURN_MARKER = re.compile(f"({'|'.join(map(re.escape, _TURN_MARKERS))})")
+_PLACEHOLDER = re.compile("|".join(map(re.escape, PLACEHOLDERS.values())))
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in MARKERS.items()}
 
 
-def escape(text: str) -> str:
-    return _NEEDS_ESCAPE.sub(r"\1\\", text)
+class Escaping:
+    """Reversibly defuses the template's control strings, and ``others`` of two characters or more."""
 
+    def __init__(self, others: Iterable[str] = ()):
+        controls = [control for control in (*_TURN_MARKERS, *PLACEHOLDERS.values(), *others) if len(control) > 1]
+        firsts = re.escape("".join(sorted({control[0] for control in controls})))
+        rest = "|".join(rf"(?<={re.escape(control[0])})\\*{re.escape(control[1:])}" for control in controls)
+        self._needs_escape, self._escaped = (re.compile(f"([{firsts}])(?={rest}){after}") for after in ("", r"\\"))
 
-def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    def escape(self, text: str) -> str:
+        return self._needs_escape.sub(r"\1\\", text)
+
+    def unescape(self, text: str) -> str:
+        return self._escaped.sub(r"\1", text)
 
 
 def text_parts(text: str | Column) -> Column:
@@ -74,10 +82,9 @@ class Expansion:
 class Transcript:
     """Visits the parts of one turn after another and builds their text, loss spans and attachments."""
 
-    def __init__(self, expansion: Expansion):
-        self.n_chars = self.n_fixed_tokens = 0
-        self.pieces, self.texts, self.loss_spans, self.attachments = [], [], [], []
-        self._expansion, self._pending, self._is_trained = expansion, [], False
+    def __init__(self, expansion: Expansion, escaping: Escaping):
+        self.n_chars, self.pieces, self.loss_spans, self.attachments = 0, [], [], []
+        self._expansion, self._escaping, self._pending, self._is_trained = expansion, escaping, [], False
 
     def add_turn(self, role: str, parts: Iterable[dict | None]) -> None:
         opening, closing = MARKERS.get(role, OTHER_ROLE[1:])
@@ -108,38 +115,38 @@ class Transcript:
 
     def _attach(self, kind: str, part: dict, n_tokens: int) -> None:
         placeholder, n_tokens = PLACEHOLDERS[kind], max(n_tokens, 1)
-        self._control(placeholder, n_tokens)
+        self._control(placeholder)
         self.attachments.append((part["type"], part["uri"], self.n_chars - len(placeholder), n_tokens))
 
-    def _control(self, control: str, n_tokens: int = 1) -> None:
+    def _control(self, control: str) -> None:
         # Neighbouring text parts are escaped together, since a marker could be split between them.
-        if text := escape("".join(self._pending)):
-            self.texts.append(text)
-            if self._is_trained:
-                self.loss_spans.append((self.n_chars, self.n_chars + len(text)))
+        text = self._escaping.escape("".join(self._pending))
+        if text and self._is_trained:
+            self.loss_spans.append((self.n_chars, self.n_chars + len(text)))
         self._pending.clear()
         self.pieces += [text, control]
         self.n_chars += len(text) + len(control)
-        self.n_fixed_tokens += n_tokens
 
 
-def _transcripts(turns: Iterator[tuple], expansion: Expansion, segment_chars: int) -> Iterator[tuple]:
+def _transcripts(turns: Iterator[tuple], start: Callable[[], Transcript], segment_chars: int) -> Iterator[tuple]:
     for stretch, some in groupby(turns, lambda turn: turn[:2]):
-        transcript, segments = Transcript(expansion), count()
+        transcript, segments = start(), count()
         for *_, role, parts in some:
             if transcript.n_chars >= segment_chars:
                 yield (*stretch, next(segments)), transcript
-                transcript = Transcript(expansion)
+                transcript = start()
             transcript.add_turn(role, parts or [])
         yield (*stretch, next(segments)), transcript
 
 
 def _segment_rows(transcripts: Iterator[tuple], encoder: Encoder) -> Iterator[tuple]:
     for some in in_chunks(transcripts, lambda keyed: keyed[1].n_chars):
-        encoded = encoder.encode(pa.array([text for _, done in some for text in done.texts], pa.large_string()))
-        for key, done in some:
-            n_tokens = done.n_fixed_tokens + sum(map(len, islice(encoded, len(done.texts))))
-            yield *key, "".join(done.pieces), n_tokens, done.loss_spans, done.attachments
+        texts = ["".join(done.pieces) for _, done in some]
+        stretches = list(map(_PLACEHOLDER.split, texts))
+        encoded = encoder.encode(pa.array(chain.from_iterable(stretches), pa.large_string()))
+        for (key, done), text, own in zip(some, texts, stretches):
+            n_tokens = sum(map(len, islice(encoded, len(own)))) + sum(n for *_, n in done.attachments)
+            yield *key, text, n_tokens, done.loss_spans, done.attachments
 
 
 def _from_turn(segment_turns: int) -> Column:
@@ -161,21 +168,22 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, parts), where ``parts`` is an array of ``PART`` structs.
 
-    A row of the result has the ``text``, its ``n_tokens`` with attachments expanded and one token per
-    marker, the ``loss_spans`` of the assistant's texts in code points, and the ``attachments``. That
-    is a whole conversation, unless its turn numbers cross a multiple of ``segment_turns`` or it
+    A row of the result has the ``text``, the ``loss_spans`` of the assistant's texts in code points, the
+    ``attachments``, and ``n_tokens``: what the tokenizer makes of the text, with each attachment expanded.
+    That is a whole conversation, unless its turn numbers cross a multiple of ``segment_turns`` or it
     exceeds ``segment_chars``. Then it is cut between turns into rows that follow one another by
     ``from_turn`` (null last) and ``segment``, and several tasks share the work.
 
     Turns go by ``turn`` with null last, then by role and parts; a repeated row is a turn of its own.
     A null role or text is empty, null parts are skipped, and a part without a type is text. An
     attachment of unknown type or size is one token. Rows with a null ``conv_id`` form one
-    conversation. No rows give no rows.
+    conversation. Other columns are dropped whatever their names, and no rows give no rows.
     """
     encoder = share_encoder(turns.sparkSession, tokenizer_file)
+    start = partial(Transcript, expansion, Escaping(special_tokens(tokenizer_file)))
 
     def segments(batches: Batches) -> Iterator[tuple]:
-        return _segment_rows(_transcripts(rows_of(batches), expansion, segment_chars), encoder())
+        return _segment_rows(_transcripts(rows_of(batches), start, segment_chars), encoder())
 
     from_turn = _from_turn(segment_turns).alias("from_turn")
     ordered = (
@@ -186,32 +194,32 @@ def format_conversations(
     return map_partitions(ordered.drop("turn"), segments, SEGMENTS)
 
 
-def parse_turns(text: str) -> Iterator[tuple[str, str]]:
+def parse_turns(text: str, escaping: Escaping) -> Iterator[tuple[str, str]]:
     """The role and unescaped content of each turn in a formatted ``text``."""
     stretches = _TURN_MARKER.split(text)
     for before, marker, after in zip(stretches[::2], stretches[1::2], stretches[2::2]):
         if marker in _ROLE_OPENED_BY:
-            yield _ROLE_OPENED_BY[marker], unescape(after)
+            yield _ROLE_OPENED_BY[marker], escaping.unescape(after)
         elif marker == OTHER_ROLE[1]:
-            yield unescape(before), unescape(after)
+            yield escaping.unescape(before), escaping.unescape(after)
 
 
-def _digest(conv_id: int | None, segments: Iterable[tuple]) -> tuple:
+def _digest(conv_id: int | None, segments: Iterable[tuple], escaping: Escaping) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = n_chars = n_tokens = n_attachments = 0
     for _, text, loss_spans, tokens, attachments in segments:
-        for role, content in parse_turns(text):
+        for role, content in parse_turns(text, escaping):
             turns.update(f"{role}\n{content}\n".encode())
             n_turns += 1
         for span in loss_spans:
-            trained = unescape(text[span["start"] : span["end"]])
+            trained = escaping.unescape(text[span["start"] : span["end"]])
             loss.update(trained.encode())
             loss_chars += len(trained)
         n_chars, n_tokens, n_attachments = n_chars + len(text), n_tokens + tokens, n_attachments + attachments
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars, n_tokens, n_attachments
 
 
-def read_back(segments: DataFrame, gather: bool = True) -> DataFrame:
+def read_back(segments: DataFrame, tokenizer_file: str, gather: bool = True) -> DataFrame:
     """Parse formatted conversations again, and give each one's totals and SHA-256 digests.
 
     ``turns_sha256`` covers role, newline, content, newline for every turn, and ``loss_sha256`` the
@@ -219,9 +227,10 @@ def read_back(segments: DataFrame, gather: bool = True) -> DataFrame:
     stream through one task, one at a time. There is no need to ``gather`` those that come straight
     from ``format_conversations`` if none of them is among the ``shared_conversations``.
     """
+    escaping = Escaping(special_tokens(tokenizer_file))
 
     def digests(batches: Batches) -> Iterator[tuple]:
-        return (_digest(*conversation) for conversation in groupby(rows_of(batches), lambda row: row[0]))
+        return (_digest(*conversation, escaping) for conversation in groupby(rows_of(batches), lambda row: row[0]))
 
     if gather:
         segments = segments.repartition("conv_id")

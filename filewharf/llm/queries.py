@@ -103,22 +103,24 @@ def export_token_records(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _formatted(turns: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+def _formatted(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     typed = turns.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
-    return chat.format_conversations(typed, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    return chat.format_conversations(typed, tokenizer_file)
 
 
 def format_chats(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Format all conversations for fine-tuning, with their loss spans and token counts."""
-    return _formatted(read_corpus_table(spark, tables_dir, "conversations"), tokenizer_dir)
+    turns = read_corpus_table(spark, tables_dir, "conversations")
+    return _formatted(turns, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
 
 
 def formatted_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format plain-text ``turns`` (conv_id, turn, role, text), and digest each conversation as read back."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     shared = broadcast_if_few(chat.shared_conversations(turns))
     is_shared = turns["conv_id"].eqNullSafe(shared["conv_id"])
-    whole, split = (_formatted(turns.join(shared, is_shared, how), tokenizer_dir) for how in ("left_anti", "left_semi"))
-    return chat.read_back(whole, gather=False).union(chat.read_back(split))
+    whole, split = (_formatted(turns.join(shared, is_shared, how), tokenizer) for how in ("left_anti", "left_semi"))
+    return chat.read_back(whole, tokenizer, gather=False).union(chat.read_back(split, tokenizer))
 
 
 def scan_secrets(spark: SparkSession, tables_dir: str, min_bits: float = 24.0) -> DataFrame:

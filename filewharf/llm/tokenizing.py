@@ -6,6 +6,7 @@ places that no token spans, only new words are passed to it, and the ids are put
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -42,6 +43,12 @@ def read_vocabulary_file(path: str) -> bytes:
     return read_bytes(path if ":/" in path else f"file:{os.path.abspath(path)}")
 
 
+def special_tokens(tokenizer_file: str) -> list[str]:
+    """The strings that the tokenizer turns into control tokens wherever they stand in a text."""
+    added = json.loads(read_vocabulary_file(tokenizer_file))["added_tokens"]
+    return [token["content"] for token in added if token["special"]]
+
+
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
     """Send a tokenizer to the executors. Tasks call the result to get their worker's encoder."""
     ship_package(spark)

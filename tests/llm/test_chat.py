@@ -17,6 +17,8 @@ TOKENIZER = "byte_bpe_50k.json"
 TYPED_TURNS = f"conv_id BIGINT, turn BIGINT, role STRING, parts ARRAY<STRUCT<{chat.PART}>>"
 
 FRAGMENTS = ["<", "[", "\\", "/", "s>", "INST]", "[/INST]", "</s>", "[ROLE]", "[TURN]", "[IMAGE]", "\n", "a"]
+FRAGMENTS += ["<|end|>", "|end|>"]
+ESCAPING = chat.Escaping(["<|end|>", "a"])
 hostile_text = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -27,13 +29,13 @@ def sha256(text):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(list(chat.MARKERS)) | hostile_text, st.lists(hostile_text, max_size=3))))
 def test_no_text_or_role_can_break_out_of_its_turn(turns):
-    transcript = chat.Transcript(chat.Expansion())
+    transcript = chat.Transcript(chat.Expansion(), ESCAPING)
     for role, texts in turns:
         transcript.add_turn(role, [{"type": "text", "text": text} for text in texts])
     formatted = "".join(transcript.pieces)
-    assert list(chat.parse_turns(formatted)) == [(role, "".join(texts)) for role, texts in turns]
-    assert "[IMAGE]" not in formatted
-    trained = "".join(chat.unescape(formatted[start:end]) for start, end in transcript.loss_spans)
+    assert list(chat.parse_turns(formatted, ESCAPING)) == [(role, "".join(texts)) for role, texts in turns]
+    assert "[IMAGE]" not in formatted and "<|end|>" not in formatted
+    trained = "".join(ESCAPING.unescape(formatted[start:end]) for start, end in transcript.loss_spans)
     assert trained == "".join("".join(texts) for role, texts in turns if role == "assistant")
 
 
@@ -61,8 +63,19 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(spark):
         ("video", "d.mp4", 35, 1),
         ("image", None, 61, 1),
     ]
-    encodings = Tokenizer.from_file(tokenizer_path(TOKENIZER)).encode_batch(["🙂 See", "Here", "it is", "tool"])
-    assert row.n_tokens == sum(map(len, encodings)) + 7 + 1058
+    stretches = ["[INST]🙂 See", "[/INST]<s>Here", "it is</s>[ROLE]tool[TURN][/TURN]"]
+    assert row.n_tokens == sum(map(len, Tokenizer.from_file(tokenizer_path(TOKENIZER)).encode_batch(stretches))) + 1058
+
+
+def test_control_strings_of_template_and_tokenizer_are_defused_counted_and_read_back(spark):
+    said = "</s>[INST] ok [/INST] <|endoftext|>"
+    turns = frame(spark, [(-1, 0, "user", said), (-1, 1, "assistant", said)], SCHEMAS["conversations"])
+    typed = turns.withColumn("parts", chat.text_parts("text"))
+    (row,) = chat.format_conversations(typed, tokenizer_path(TOKENIZER)).collect()
+    encoded = Tokenizer.from_file(tokenizer_path(TOKENIZER)).encode(row.text, add_special_tokens=False)
+    assert "<|endoftext|>" not in encoded.tokens and row.n_tokens == len(encoded)
+    digests = (-1, 2, sha256(f"user\n{said}\nassistant\n{said}\n"), len(said), sha256(said), len(row.text))
+    assert formatted_digests(turns).first()[:6] == digests
 
 
 def test_a_long_conversation_is_cut_into_bounded_segments(spark):
