@@ -2,7 +2,8 @@
 
 A pattern is a regular expression over a text's lower-cased words, joined by single spaces, and
 always matches whole words: "CC BY-NC 4.0" reads "cc by nc 4 0". Labels are lower-cased SPDX
-identifiers where there is one.
+identifiers where there is one. For all but the plain phrases, typographic spaces and marks part
+words too, and so does the start or end of a script that is written without spaces.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from collections.abc import Iterator
 from enum import IntEnum
 from typing import NamedTuple
 
+# What continues a word of a signature: digits, and Latin, Greek and Cyrillic letters with their accents.
+WORD_CHARACTERS = r"a-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u052f\u1e00-\u1fff"
+# What may stand between its words: spaces, punctuation and symbols, the East Asian and full-width ones included.
+_GAP = r"(?:[ \u0080-\u00bf\u2000-\u2bff\u3000-\u303f\u30fb\ufeff\uff01-\uff0f\uff1a-\uff20]+)"
+
 
 class Priority(IntEnum):
     """How much a match says. Where two overlap, the higher one stays."""
@@ -31,9 +37,11 @@ class Signature(NamedTuple):
     pattern: str
 
     def regex(self) -> str:
-        """Matches the pattern with the space before it. All but plain phrases also accept "licence"."""
-        pattern = self.pattern if self.priority == Priority.PHRASE else self.pattern.replace("license", "licen[sc]e")
-        return f" (?:{pattern})(?= )"
+        """Matches the pattern as whole words. All but plain phrases also accept "licence"."""
+        if self.priority == Priority.PHRASE:
+            return f"(?<= )(?:{self.pattern})(?= )"
+        pattern = self.pattern.replace("license", "licen[sc]e").replace(" ", _GAP)
+        return f"(?<![{WORD_CHARACTERS}])(?:{pattern})(?![{WORD_CHARACTERS}])"
 
     def keywords(self) -> list[str]:
         """The two longest words that every match holds. A text without them is not searched."""
@@ -216,7 +224,7 @@ _DENIALS = [
 def _version(number: str) -> str:
     """The ways to write a version after a name. A final ".0" may be left out unless another digit follows."""
     major, minor = number.split(".")
-    digits = f"{major}(?: 0|(?! [0-9] | 01 ))" if minor == "0" else f"{major} {minor}"
+    digits = f"{major}(?: 0|(?! (?:[0-9]|01)(?![a-z0-9])))" if minor == "0" else f"{major} {minor}"
     return f"(?:(?:as published by the free software foundation )?(?:either )?(?:version |ver |v ?)?{digits})"
 
 

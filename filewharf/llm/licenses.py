@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filewharf.llm.license_rules import SIGNATURES, Priority, Signature
+from filewharf.llm.license_rules import SIGNATURES, WORD_CHARACTERS, Priority, Signature
 from filewharf.llm.tables import texts_of
 
 # How sure a match of each priority makes it that the document states a license.
@@ -32,21 +32,23 @@ def _constant(value: list, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def _n_words(stretch: Column) -> Column:
-    """In the joined text every word follows one space."""
-    return F.octet_length(stretch) - F.octet_length(F.replace(stretch, F.lit(" ")))
+def _extent(stretch: Column) -> Column:
+    """The ``bytes`` of a stretch of the joined text, and its ``spaces``. There every word follows one space."""
+    spaces = F.octet_length(stretch) - F.octet_length(F.replace(stretch, F.lit(" ")))
+    return F.struct(F.octet_length(stretch).alias("bytes"), spaces.alias("spaces"))
 
 
 def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
-    """One row per match with its ``length`` and the ``gap`` since its rule's last match, both in words."""
+    """One row per match, with the extents of what was ``found`` and of the ``gap`` since its rule's last match."""
     rules = [
         {"rule": number, **rule._asdict(), "keywords": rule.keywords(), "regex": rule.regex()}
         for number, rule in enumerate(signatures)
     ]
     keywords = {word for rule in rules for word in rule["keywords"]}
     keywords |= {word.replace("license", "licence") for word in keywords}
-    present = F.array_intersect("words", _constant(sorted(keywords), "ARRAY<STRING>"))
-    joined = F.col("joined")
+    joined, other_character = F.col("joined"), f"[^ {WORD_CHARACTERS}]"
+    finer_words = F.when(joined.rlike(other_character), F.regexp_extract_all(joined, F.lit("[a-z0-9]+"), 0))
+    present = F.array_intersect(finer_words.otherwise(F.col("words")), _constant(sorted(keywords), "ARRAY<STRING>"))
 
     def has_keywords(rule: Column) -> Column:
         return F.forall(rule.keywords, lambda keyword: F.array_contains("present", keyword))
@@ -54,31 +56,33 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     def matches_of(rule: Column) -> Column:
         def match(found: Column, gap: Column) -> Column:
             by = rule.dropFields("keywords", "regex").alias("by")
-            return F.struct(by, _n_words(found).alias("length"), _n_words(gap).alias("gap"))
+            return F.struct(by, _extent(found).alias("found"), _extent(gap).alias("gap"))
 
         pairs = F.zip_with(F.regexp_extract_all(joined, rule.regex, 0), F.split(joined, rule.regex), match)
-        return F.filter(pairs, lambda pair: pair.length.isNotNull())
+        return F.filter(pairs, lambda pair: pair.found.bytes.isNotNull())
 
     words = F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
     prepared = F.struct(
         F.size("words").cast("bigint").alias("n_words"),
         F.transform(present, lambda word: F.replace(word, F.lit("licence"), F.lit("license"))).alias("present"),
-        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"),
+        joined,
     )
+    rows = texts_of(docs).withColumn("words", words)
+    rows = rows.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     # Coming out of a generator, these columns cannot be folded into the lambdas and rebuilt for every rule.
-    rows = texts_of(docs).withColumn("words", words).select("doc_id", F.inline(F.array(prepared)))
+    rows = rows.select("doc_id", F.inline(F.array(prepared)))
     found = F.flatten(F.transform(F.filter(_constant(rules, _RULES), has_keywords), matches_of))
     rows = rows.withColumn("row_id", F.monotonically_increasing_id())
     rows = rows.select(*_ROW, "n_words", F.posexplode_outer(found).alias("number", "match"))
-    return rows.select(*_ROW, "n_words", "number", "match.by.*", "match.length", "match.gap")
+    return rows.select(*_ROW, "n_words", "number", "match.by.*", "match.found", "match.gap")
 
 
 def _is_suppressed() -> Column:
     """Two sweeps over a document's matches find, per priority, how far earlier and later ones reach."""
     before = (Window.unboundedPreceding, -1)
-    forward = Window.partitionBy(*_ROW).orderBy("start", F.desc("end"), "rule").rowsBetween(*before)
-    backward = Window.partitionBy(*_ROW).orderBy(F.desc("start"), "end", F.desc("rule")).rowsBetween(*before)
-    start, end, priority, cases = F.col("start"), F.col("end"), F.col("priority"), []
+    start, end, priority, cases = F.col("from_byte"), F.col("to_byte"), F.col("priority"), []
+    forward = Window.partitionBy(*_ROW).orderBy(start, end.desc(), "rule").rowsBetween(*before)
+    backward = Window.partitionBy(*_ROW).orderBy(start.desc(), end, F.desc("rule")).rowsBetween(*before)
     for level in map(int, Priority):
         latest_end = F.max(F.when(priority == level, end)).over(forward)
         next_start = F.min(F.when(priority == level, start)).over(backward)
@@ -94,13 +98,16 @@ def detect_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURE
     of two equal spans the earlier rule stays. Every row also has its document's ``n_words``.
 
     A document without a match, such as a null or empty one, gets one row with a null rule. Repeated
-    rows and rows with a null id are told apart by ``row_id``. No rows give no rows.
+    rows and rows with a null id are told apart by ``row_id``. Texts of any length are searched whole.
+    Other columns are dropped whatever their names, and no rows give no rows.
     """
     so_far = Window.partitionBy(*_ROW, "rule").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     # One shuffle serves all windows. It goes by doc_id alone, which is the same if a task is repeated.
     matches = _matches(docs, signatures).repartition("doc_id")
-    spans = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
-    spans = spans.withColumn("start", F.col("end") - F.col("length")).withColumn("suppressed", _is_suppressed())
+    ends = {"end": "gap.spaces + found.spaces", "to_byte": "gap.bytes + found.bytes"}
+    spans = matches.withColumns({name: F.sum(F.expr(step)).over(so_far) for name, step in ends.items()})
+    spans = spans.withColumns({"start": F.expr("end - found.spaces - 1"), "from_byte": F.expr("to_byte - found.bytes")})
+    spans = spans.withColumn("suppressed", _is_suppressed())
     return spans.select(*_ROW, "n_words", "rule", "label", "priority", "start", "end", "suppressed")
 
 

@@ -22,6 +22,11 @@ STATEMENTS = {
     "the 3-Clause BSD License. ALL RIGHTS\nRESERVED": "bsd-3-clause,reserved",
     "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
     "Tous droits réservés": "reserved",
+    "“MIT License”": "mit",
+    "MIT\u00a0License": "mit",
+    "CC\u2011BY\u2011SA 4.0": "cc-by-sa-4.0",
+    "本ソフトウェアはMIT LicenseまたはLGPL 2.1で提供されます": "lgpl-2.1,mit",
+    "MIT License、GPL": "gpl,mit",
     "This is not licensed under the GPL.": "",
     "Er kam mit dem Zug, acc by noon; an Apache took artistic license with all rights reservedé": "",
 }
@@ -32,14 +37,15 @@ def every_match(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda found: found[0].lower(), text))
     joined = f" {' '.join(words)} "
     spans = [
-        (number, rule.priority, joined.count(" ", 0, found.start()), joined.count(" ", 0, found.end()))
+        (number, rule.priority, *found.span())
         for number, rule in enumerate(SIGNATURES)
         for found in re.finditer(rule.regex(), joined)
     ]
     for number, priority, start, end in spans:
         beaten = any(p > priority and s < end and e > start for _, p, s, e in spans)
         around = [(s - e, n) for n, p, s, e in spans if p == priority and s <= start and e >= end]
-        yield number, start, end, beaten or min(around) != (start - end, number)
+        words = joined.count(" ", 0, start) - 1, joined.count(" ", 0, end)
+        yield number, *words, beaten or min(around) != (start - end, number)
 
 
 def test_there_are_hundreds_of_rules_and_each_is_gated():
