@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from filewharf.llm.components import smallest_reachable
 from filewharf.llm.shingles import BAND_MASK, Similarity, Tile
-from filewharf.llm.tables import texts_of, without
+from filewharf.llm.tables import comparable, texts_of, without
 from filewharf.llm.tasks import Batches, map_partitions, rows_of
 from filewharf.operators.common import broadcast_if_few, deal_out, salted_lookup
 from filewharf.session import materialize, ship_package
@@ -215,11 +215,13 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0
     """Of every component of linked ``docs``, keep the document with the smallest id, with all its columns.
 
     Documents that link with nothing stay, and so do rows with a null id. Of rows that share an id,
-    one stays.
+    the least stays: by text, null first, and then by all columns in their order.
     """
     kept = without(docs, JaccardJoin(docs, n_words, threshold).duplicates())
     repeated = docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(broadcast_if_few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return without(kept, repeated).unionByName(once)
+    rivals = kept.join(broadcast_if_few(repeated), "doc_id", "left_semi")
+    rivals = rivals.select("doc_id", "text", F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", comparable(rivals, "row")))
+    return without(kept, repeated).unionByName(rivals.withColumn("place", place).where("place = 1").select("row.*"))

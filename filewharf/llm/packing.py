@@ -145,7 +145,8 @@ def pack_sequences(
     ``max_padding`` that no waiting pieces can fill. ``pool_tokens`` bounds what waits in a task.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a
-    null id. Of pieces of equal length the latest goes first. No rows give no sequences.
+    null id. Of pieces of equal length the latest goes first. Other columns are dropped whatever
+    their names, and no rows give no sequences.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 

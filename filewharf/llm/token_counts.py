@@ -128,7 +128,7 @@ def count_word_pieces(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     that the pieces cannot cover counts as one unknown token.
 
     A null or empty text gives zeros. Repeated rows and rows with a null id are counted like any
-    other, and no rows give no rows.
+    other. Other columns are dropped whatever their names, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     automaton = docs.sparkSession.sparkContext.broadcast(LongestMatch(pieces))

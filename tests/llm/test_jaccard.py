@@ -117,3 +117,10 @@ def test_a_long_chain_and_a_large_hub_are_each_one_component(spark):
 
 def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_tables):
     assert_agrees_with_sql(group_similar_documents(spark, sample_tables), SIMILAR_DOCUMENT_GROUPS, sample_tables)
+
+
+def test_of_rows_that_share_an_id_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "b text", "x"), (1, "a text", "z"), (1, "a text", "y"), (2, "other", "x")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "doc_id BIGINT, text STRING, place STRING").coalesce(1)
+        assert_rows(drop_near_duplicates(docs), rows[2:])

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from filewharf.llm.tables import SCHEMAS
-from filewharf.session import materialize
+from filewharf.session import materialize, shared_folder
+from filewharf.sources.filesystem import open_filesystem
 from tests.llm.corpus import frame, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -36,8 +39,11 @@ def test_each_filter_drops_its_own_kind_and_keeps_all_columns(spark, corpus_dir)
         assert_rows(docs.select("doc_id", "text"), kept)
 
 
-def test_the_run_packs_exactly_the_clean_documents(spark, corpus_dir):
+def test_the_run_packs_exactly_the_clean_documents_and_keeps_no_other_table(spark, corpus_dir):
+    shared = Path(open_filesystem(shared_folder(spark))[1])
+    before = set(shared.glob("*/rows-*"))
     packed = corpus_pipeline.run(spark, corpus_dir).groupBy("doc_id", "doc_tokens").sum("length")
+    assert len(set(shared.glob("*/rows-*")) - before) == 1
     assert_rows(packed.selectExpr("doc_id", "doc_tokens = `sum(length)`"), [(doc_id, True) for doc_id, _ in CLEAN])
 
 
