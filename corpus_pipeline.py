@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
-Every stage takes the documents that the one before it kept. The filters return their input's
-columns, whatever those are named, and an empty table stays empty.
+Every stage takes the documents that the one before it kept, and reads texts of any length whole. The
+filters return their input's columns, whatever those are named, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from filewharf.llm.jaccard import drop_near_duplicates
 from filewharf.llm.quality import keep_good_documents, learn_quality_rules
 from filewharf.llm.queries import packed_pieces
 from filewharf.llm.tables import read_corpus_table
-from filewharf.session import materialize
+from filewharf.session import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 or more on five-word shingles.
 
-    A repeated row stays once. Rows with a null id or without words link with nothing and stay.
+    Of rows that share an id, the one with the least text stays, so a repeated row stays once. Rows with
+    a null id or without words link with nothing and stay.
     """
     return drop_near_duplicates(docs, n_words=5, threshold=0.8)
 
@@ -54,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    Once a stage's result is written, its input and its intermediate tables are freed.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_alone(lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
