@@ -29,6 +29,7 @@ from filewharf.session import materialize
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
+_MIN_BLOCK_POSTINGS = 5_000
 
 
 class SourceProfiles:
@@ -73,14 +74,16 @@ class SourceProfiles:
             )
         )
 
-    def distances(self, postings_per_block: int = 250_000) -> DataFrame:
+    def distances(self, max_block_postings: int = 2_000_000) -> DataFrame:
         """For each group and each ``peer`` source of its language: the ``distance`` and its ``rank`` from 1.
 
         The distance sums the absolute differences of their shares, so it runs from 0 to about twice
         ``SCALE``, and is 0 in a language without terms. The farthest peer ranks first; ties go by name.
         """
-        n_blocks = F.floor(F.col("n_postings") / postings_per_block) + 1
-        groups = self.groups.withColumn("n_blocks", n_blocks)
+        # A block gives a row per pair of sources, so it should have at least as many postings.
+        n_pairs = F.pow(F.count("*").over(Window.partitionBy("lang")), 2)
+        block_postings = F.least(F.greatest(n_pairs, F.lit(_MIN_BLOCK_POSTINGS)), F.lit(max_block_postings))
+        groups = self.groups.withColumn("n_blocks", F.floor(F.col("n_postings") / block_postings) + 1)
         every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
         baselines = groups.select(*_GROUP, F.col("baseline").alias("share"), every_block)
         postings = salted_lookup(self.postings, groups, _GROUP, ["term"], "inner").select(

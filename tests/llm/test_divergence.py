@@ -60,12 +60,12 @@ def documents():
     return docs + [("xx", "a", "rare"), ("xx", "b", None), *[("solo", "a", "word")] * 5]
 
 
-@pytest.mark.parametrize("postings_per_block", [7, 1_000_000])
-def test_sparse_accumulation_matches_dense_vectors(spark, documents, postings_per_block):
+@pytest.mark.parametrize("max_block_postings", [7, 1_000_000])
+def test_sparse_accumulation_matches_dense_vectors(spark, documents, max_block_postings):
     clashing = dict.fromkeys(["term", "n", "n_docs", "share", "block", "peer", "rank", "total"], F.lit(1))
     profiles = SourceProfiles(frame(spark, documents, DOCUMENTS).repartition(3).withColumns(clashing), min_docs=4)
     distances, distinctive = compare_densely(documents, min_docs=4, top=6)
-    assert_rows(profiles.distances(postings_per_block), distances)
+    assert_rows(profiles.distances(max_block_postings), distances)
     assert_rows(profiles.distinctive_terms(6), distinctive)
 
 
