@@ -78,9 +78,8 @@ def test_retries_refusals_broken_transfers_and_local_urls(spark, make_tables, tm
     answers |= {folder_url("/b"): [wire(b'{"message": "wait"}', 403)]}
 
     tables = make_tables(load_requests=[request(1, 1, "/a"), request(2, 2, "a"), request(3, 2, "b")])
-    ingest_from_live_host(
-        spark, tables, tmp_path / "out", tmp_path / "root", client=scripted_client(answers, tmp_path / "log")
-    )
+    client = scripted_client(answers, tmp_path / "log")
+    ingest_from_live_host(spark, tables, tmp_path / "out", tmp_path / "root", api_url=API_URL, client=client)
 
     expected = {"large": large, "empty": b"", "a bあ": b"spaced", "flaky": b"at last", "moved": b"followed"}
     assert files_below(tmp_path / "root") == {f"{VOLUME}/pdf/{name}": content for name, content in expected.items()}
