@@ -41,8 +41,10 @@ _KNOWN_WORDS = [*NUMBER_WORDS, *UNITS, *PRONOUNS, *COMMON_WORDS]
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+# The JVM tests listed Latin-1 characters in one step, and classes of Unicode in many.
+_LETTERS = f"(?:[{''.join(filter(str.isalpha, map(chr, range(256))))}]++|(?![ -@]){_LETTER})++"
 _DIGITS = "[0-9]++(?:[.,][0-9]++)*+"
-WORD = f"{_LETTER}++|{_DIGITS}|[{_UNSPACED}$€£¥%]"
+WORD = f"{_LETTERS}|{_DIGITS}|[{_UNSPACED}$€£¥%]"
 # What ends a line, a sentence or a label. The marks within 1.5, 12:30 and example.org do not.
 _BREAK = r"[\v!?…。！？：؟।]|[.:](?![\p{Ll}0-9])"
 
@@ -57,8 +59,8 @@ _NAME_WORD = f"(?={_CAPITALISED})(?!{_any_of(_KNOWN_WORDS)}){_LETTER}++"
 _NAME_RUN = f"(?={_CAPITALISED}{_LETTER}*+[ -]{_CAPITALISED}){_NAME_WORD}(?:[ -]{_NAME_WORD})++"
 _COMPOUND = f"{_any_of(_TENS)}[ -]{_any_of(_ONES)}"
 _SCALED = f"(?:{_COMPOUND}|{_DIGITS}|{_any_of(NUMBER_WORDS)})(?: {_any_of(_SCALES)})*+"
-# Two letters rule most words out, before any number word is tried.
-_NUMBER_START = "".join(f"[{''.join(sorted({word[n] for word in NUMBER_WORDS}))}]" for n in range(2))
+# Three letters rule most words out, before any number word is tried.
+_NUMBER_START = "".join(f"[{''.join(sorted({word[n] for word in NUMBER_WORDS}))}]" for n in range(3))
 _TOKEN = f"{_NAME_RUN}|(?=[0-9]|(?i:{_NUMBER_START})){_SCALED}|{WORD}"
 
 
@@ -70,10 +72,10 @@ def slot_value(token: Column) -> Column:
 
 def _slot(token: Column, lowered: Column) -> Column:
     first_word = F.substring_index(F.substring_index(lowered, " ", 1), "-", 1)
+    known = F.when(first_word.isin(NUMBER_WORDS), NUMBER).when(first_word.isin(PRONOUNS), PRONOUN).otherwise(UNIT)
     return (
-        F.when(((lowered >= "0") & (lowered < ":")) | first_word.isin(NUMBER_WORDS), NUMBER)
-        .when(lowered.isin(*UNITS), UNIT)
-        .when(lowered.isin(PRONOUNS), PRONOUN)
+        F.when(first_word.isin(*NUMBER_WORDS, *PRONOUNS, *UNITS), known)
+        .when((lowered < ":") & (lowered >= "0"), NUMBER)
         .when((token != lowered) & token.rlike(f"^{_CAPITALISED}") & ~lowered.isin(COMMON_WORDS), NAME)
         .otherwise(F.xxhash64(lowered))
     )
@@ -90,14 +92,15 @@ def _edges(token: str) -> Column:
 def readings(texts: DataFrame) -> DataFrame:
     """Replace each row's ``text`` by two rows of ``is_template``, ``tokens``, ``slots`` and sentence ``edges``."""
     is_template = F.col("is_template")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+    spaced = F.replace(F.lower(F.array_join("tokens", " ")), F.lit("-"), F.lit(" "))
+    tokens = F.when(is_template | (F.size("tokens") == 0), F.col("tokens")).otherwise(F.split(spaced, " "))
     template = F.zip_with("tokens", F.transform("tokens", lambda token: F.lower(token)), _slot)
     return (
         # Upper case spells ß as SS, and lower-casing does not bring it back.
         texts.withColumn("text", F.replace("text", F.lit("ß"), F.lit("ss")))
+        .withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("is_template", F.explode(F.lit([False, True])))
-        .withColumn("tokens", F.when(is_template, tokens).otherwise(words))
+        .withColumn("tokens", tokens)
         .withColumn("slots", F.when(is_template, template).otherwise(F.transform("tokens", lambda w: F.xxhash64(w))))
         .withColumn("edges", F.when(is_template, _edges(_TOKEN)).otherwise(_edges(WORD)))
         .drop("text")
