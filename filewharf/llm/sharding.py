@@ -25,8 +25,8 @@ from filewharf.session import materialize
 
 BLOCK_BYTES = 32 << 20
 
-# Small inputs still get this many blocks. Sources are as many as keep the matrix within these cells.
-_MIN_BLOCKS, _MATRIX_CELLS = 16, 1 << 16
+# Even a tiny input has this many blocks. Sources are as many as keep the matrix within these cells.
+_MIN_BLOCKS, _MATRIX_CELLS = 4, 1 << 16
 
 
 def draw_without_replacement(counts: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:

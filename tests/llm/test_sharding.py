@@ -60,6 +60,7 @@ def spark_hash(layout, *values):
 
 
 def test_the_places_are_those_of_permuting_dealing_and_permuting_lists(spark, monkeypatch):
+    monkeypatch.setattr("filewharf.llm.sharding._MIN_BLOCKS", 16)
     monkeypatch.setattr("filewharf.llm.sharding._MATRIX_CELLS", 15)
     seed, ids = 7, [*range(500), 3, 3]
 
