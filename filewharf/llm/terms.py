@@ -18,7 +18,7 @@ from filewharf.llm.tasks import Batches
 from filewharf.session import ship_package
 
 _COUNTS = "term STRING, n BIGINT, n_docs BIGINT"
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 4 << 20
 # What each byte of a text becomes before the text is split at spaces.
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
