@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filewharf.functions.listing_json import TEXT_KEYS, read_listing
@@ -42,9 +42,8 @@ def decode_listings(listings: DataFrame) -> DataFrame:
     """
     parsed, is_doubtful = _parsed_by_jvm(listings), F.isnull("outcome")
     if not listings.isStreaming:
-        seen = Observation()
-        parsed = materialize(parsed.observe(seen, F.count(F.when(is_doubtful, 1)).alias("n_doubtful")))
-        if not seen.get["n_doubtful"]:
+        parsed = materialize(parsed)
+        if parsed.where(is_doubtful).isEmpty():
             return parsed
     return parsed.where(~is_doubtful).union(_parsed_again(parsed.where(is_doubtful)))
 
