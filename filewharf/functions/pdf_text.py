@@ -1,8 +1,8 @@
-"""The page texts of one simple PDF file.
+"""The page and font rows of one simple PDF file, and the character codes that a page shows.
 
 Covers plain xref tables, plain or Flate streams, and fonts that are WinAnsi or carry a ToUnicode
-map. Anything else is reported as an error rather than guessed at. For other files, give the PDF
-operators an extractor built on a full PDF library.
+map. Anything else is reported as an error rather than guessed at. A page needs only the forms and
+fonts of its file, so Spark can hand it to any task. ``pdf_fonts`` turns the codes into text.
 """
 
 from __future__ import annotations
@@ -10,70 +10,94 @@ from __future__ import annotations
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain, repeat
-from typing import NamedTuple
+from itertools import chain
 
 from filewharf.functions.content import inflated
+from filewharf.functions.pdf_syntax import PdfError, Pointer, statements
+
+# A page or form: its stored content streams, and the numbers of the fonts and forms that these name.
+CANVAS = """struct<
+    streams: array<struct<data: binary, is_packed: boolean>>,
+    names: struct<fonts: map<string, int>, forms: map<string, int>>,
+    error: string>"""
+# A ToUnicode map: the bytes per code, and ranges of codes with the text of the first in each.
+FONT = "struct<width: int, ranges: array<struct<low: int, high: int, text: string>>>"
+# What one operator shows: WinAnsi bytes, or the codes of a font with a map.
+LINE = "struct<win_ansi: binary, font: int, codes: array<int>>"
 
-# Streams are inflated and read in pieces. A token this close to a piece's end may go on in the next.
 _PIECE_BYTES = 1 << 16
-_LOOKAHEAD = 64
-
-# What precedes a token is passed over: white space, comments, and the frequent operators that only move the pen.
-_TOKEN = re.compile(
-    rb"""[\s\0]* (?: (?: %[^\r\n]*(?![^\r\n]) | T\* | [-\d.]+\ [-\d.]+\ Td\b ) [\s\0]* )*
-    (?: /(?P<name>[^\s\0()<>\[\]/%]*) | (?P<open><<|\[) | (?P<close>>>|\]) | <(?P<hex>[0-9A-Fa-f\s]*)>
-    | \((?P<plain>[^()\\\r]*)\) | (?P<literal>\() | (?P<pointer>\d+)\s+\d+\s+R\b
-    | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+)) | (?P<keyword>[^\s\0()<>\[\]/%]+) | (?P<end>\Z) )""",
-    re.VERBOSE,
-)
-_UNFINISHED_HEX = re.compile(rb"(?:<[0-9A-Fa-f\s]*|>)\Z")
-_PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
-_ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|\r\n?", re.DOTALL)
-_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _SHOWS_TEXT = {"Tj", "TJ", "'", '"'}
-# Packed image data has no declared length. Its end mark is one that plain operators follow.
-_END_OF_IMAGE = re.compile(rb"[\s>]EI(?=\Z|\s(?:[\s -~]{9}|[\s -~]*\Z))")
-_SAMPLES_PER_PIXEL = {"RGB": 3, "DeviceRGB": 3, "CMYK": 4, "DeviceCMYK": 4}
+# There are 65,536 codes. A map that defines them sixteen times over is damaged.
+_MAX_DEFINITIONS = 1 << 20
 _SIGNS_OF_DAMAGE = (
     ValueError, LookupError, TypeError, AttributeError, OverflowError, RecursionError, struct.error, zlib.error
 )
 
 
-class PdfError(Exception):
-    """The file has no readable text. The argument is the reason, as it appears in error rows."""
-
-
-class _Pointer(NamedTuple):
-    number: int
+@contextmanager
+def _damage_as_error() -> Iterator[None]:
+    try:
+        yield
+    except _SIGNS_OF_DAMAGE as damage:
+        raise PdfError("unreadable") from damage
 
 
-def page_texts(content: bytes) -> list[str]:
-    """One text per page in page-tree order, with a line for each text-showing operator."""
+@_damage_as_error()
+def split_file(content: bytes) -> dict:
+    """A file's ``pages`` in page-tree order, its ``forms`` and ``fonts``. No page is inflated, and no image kept."""
     if re.search(rb"/Encrypt\b", content.rpartition(b"trailer")[2]):
         raise PdfError("encrypted")
-    try:
-        file = _File(content)
-        texts = [file.text(page, resources) for page, resources in file.pages()]
-    except _SIGNS_OF_DAMAGE as damage:
-        raise PdfError("unreadable") from damage
-    if not texts:
+    file = _File(content)
+    if not (pages := [{"streams": file.streams(page), "names": names} for page, names in file.pages()]):
         raise PdfError("unreadable")
-    return texts
+    return {"pages": pages, "forms": file.forms, "fonts": file.fonts}
+
+
+@_damage_as_error()
+def shown_lines(pages: list[dict], forms: list[dict], font_widths: list[int]) -> list[list[tuple]]:
+    """For each page, a ``LINE`` per text-showing operator, those in the forms that it draws included."""
+    drawn: dict[tuple, list[tuple]] = {}
+
+    def line(shown: bytes, font: int | None) -> tuple:
+        if font is None:
+            return shown, None, None
+        return None, font, struct.unpack(f">{len(shown) // 2}H", shown) if font_widths[font] == 2 else tuple(shown)
+
+    def lines(canvas: dict, names: dict, font: int | None) -> Iterator[tuple]:
+        if canvas.get("error"):
+            raise PdfError(canvas["error"])
+        font_nos, form_nos, saved = dict(names["fonts"]), dict(names["forms"]), []
+        pieces = chain.from_iterable(chain(_pieces(**stream), [b"\n"]) for stream in canvas["streams"])
+        for operator, operands, _ in statements(b"", more=pieces):
+            if operator == "Tf":
+                font = font_nos[operands[0]]
+            elif operator in _SHOWS_TEXT:
+                shown = operands[-1] if operator == "TJ" else operands[-1:]
+                yield line(b"".join(piece for piece in shown if isinstance(piece, bytes)), font)
+            elif operator == "q":
+                saved.append(font)
+            elif operator == "Q" and saved:
+                font = saved.pop()
+            elif operator == "Do" and operands[0] in form_nos:
+                form = forms[form_nos[operands[0]]]
+                its_names = form.get("names") or names
+                if (use := (id(form), id(its_names), font)) not in drawn:
+                    drawn[use] = list(lines(form, its_names, font))
+                yield from drawn[use]
+
+    return [list(lines(page, page["names"], None)) for page in pages]
 
 
 class _File:
     """The objects of a file, found through its xref tables and parsed on first use."""
 
     def __init__(self, content: bytes):
-        self.content = content
-        self.offsets: dict[int, int] = {}
-        self.objects: dict[_Pointer, tuple] = {}
-        self.form_lines: dict[tuple, list[str]] = {}
-        self.trailer: dict = {}
+        self.content, self.trailer, self.offsets, self.objects = content, {}, {}, {}
+        self.fonts, self.font_nos, self.forms, self.form_nos, self.names = [], {}, [], {}, {}
         table, seen = int(content.rpartition(b"startxref")[2].split()[0]), set()
         while table is not None:
             if table in seen or not content.startswith(b"xref", table):
@@ -84,11 +108,11 @@ class _File:
                 if state == b"n":
                     self.offsets.setdefault(number, int(first))
                 number = number + 1 if state else int(first)
-            _, (trailer,), _ = next(_statements(content, end + len(b"trailer")))
+            _, (trailer,), _ = next(statements(content, end + len(b"trailer")))
             self.trailer, table = trailer | self.trailer, trailer.get("Prev")
 
     def pages(self) -> list[tuple[dict, dict]]:
-        """Each page with its resources. Fonts are checked here, so that their problems show before damage."""
+        """Each page with its names. Fonts are checked here, so that their problems show before damage."""
         pages, seen = [], set()
         pending = [(self.get(self.trailer["Root"])["Pages"], {})]
         while pending:
@@ -97,215 +121,88 @@ class _File:
                 raise PdfError("unreadable")
             seen.add(pointer)
             node = self.get(pointer)
-            resources = self.get(node.get("Resources", inherited))
+            resources = self.get(node.setdefault("Resources", inherited))
             if node["Type"] == "Page":
-                self._decoders(resources)
-                pages.append((node, resources))
+                pages.append((node, self._names(resources)))
             else:
                 pending += [(kid, resources) for kid in reversed(self.get(node["Kids"]))]
         return pages
 
-    def text(self, page: dict, resources: dict) -> str:
+    def streams(self, page: dict) -> list[dict]:
         contents = page.get("Contents", [])
-        parts = self.get(contents) if isinstance(self.get(contents), list) else [contents]
-        pieces = chain.from_iterable(chain(_pieces(*self._stream(part)), [b"\n"]) for part in parts)
-        return "\n".join(self._lines(pieces, resources, _win_ansi))
-
-    def _lines(self, pieces: Iterable[bytes], resources: dict, decode: Callable[[bytes], str]) -> Iterator[str]:
-        decoders, saved = self._decoders(resources), []
-        for operator, operands, _ in _statements(b"", more=pieces):
-            if operator == "Tf":
-                decode = decoders[operands[0]]
-            elif operator in _SHOWS_TEXT:
-                shown = operands[-1] if operator == "TJ" else operands[-1:]
-                yield decode(b"".join(piece for piece in shown if isinstance(piece, bytes)))
-            elif operator == "q":
-                saved.append(decode)
-            elif operator == "Q" and saved:
-                decode = saved.pop()
-            elif operator == "Do" and (drawn := self.get(resources.get("XObject", {})).get(operands[0])):
-                yield from self._lines_drawn_by(drawn, resources, decode)
-
-    def _lines_drawn_by(self, pointer: _Pointer, inherited: dict, decode: Callable[[bytes], str]) -> list[str]:
-        header = self.get(pointer)
-        if header.get("Subtype") != "Form":
-            return []
-        resources = self.get(header.get("Resources", inherited))
-        use = pointer, id(resources), decode
-        if use not in self.form_lines:
-            self.form_lines[use] = list(self._lines(_pieces(*self._stream(pointer)), resources, decode))
-        return self.form_lines[use]
+        return list(map(self._stream, self.get(contents) if isinstance(self.get(contents), list) else [contents]))
 
     def get(self, value):
-        return self._object(value)[1][0] if isinstance(value, _Pointer) else value
+        return self._object(value)[1][0] if isinstance(value, Pointer) else value
 
-    def _object(self, pointer: _Pointer) -> tuple:
+    def _object(self, pointer: Pointer) -> tuple:
         if pointer not in self.objects:
-            statements = _statements(self.content, self.offsets[pointer.number])
-            keyword, header, _ = next(statements)
+            parsed = statements(self.content, self.offsets[pointer.number])
+            keyword, header, _ = next(parsed)
             if (keyword, header[0]) != ("obj", pointer.number):
                 raise PdfError("unreadable")
-            self.objects[pointer] = next(statements)
+            self.objects[pointer] = next(parsed)
         return self.objects[pointer]
 
-    def _stream(self, pointer: _Pointer) -> tuple[bytes, bool]:
-        """A stream's stored bytes, and whether they are packed."""
+    def _stream(self, pointer: Pointer) -> dict:
         _, (header,), start = self._object(pointer)
         start += 2 if self.content.startswith(b"\r\n", start) else 1
         end = start + self.get(header["Length"])
         packing = self.get(header.get("Filter"))
-        closing, _, _ = next(_statements(self.content, end))
+        closing, _, _ = next(statements(self.content, end))
         if closing != "endstream" or packing not in (None, "FlateDecode", ["FlateDecode"]):
             raise PdfError("unreadable")
-        return self.content[start:end], bool(packing)
-
-    def _decoders(self, resources: dict) -> dict[str, Callable[[bytes], str]]:
-        return {name: self._decoder(self.get(font)) for name, font in self.get(resources.get("Font", {})).items()}
-
-    def _decoder(self, font: dict) -> Callable[[bytes], str]:
-        is_composite = font.get("Subtype") == "Type0"
-        if "ToUnicode" in font:
-            return _unicode_decoder(*self._stream(font["ToUnicode"]), 2 if is_composite else 1)
-        if is_composite:
-            raise PdfError("unsupported_font")
-        return _win_ansi
-
-
-class _Scanner:
-    """Reads tokens from ``data`` and then from ``more`` pieces, of which it keeps only the unread rest."""
-
-    def __init__(self, data: bytes, position: int, more: Iterable[bytes]):
-        self.data, self.position, self.more = data, position, more and iter(more)
-
-    def token(self) -> tuple[str, bytes]:
-        while True:
-            token = _TOKEN.match(self.data, self.position)
-            if not (token or _UNFINISHED_HEX.search(self.data, self.position)):
-                raise PdfError("unreadable")
-            kind, text, end = (token.lastgroup, token[token.lastgroup], token.end()) if token else (None, None, None)
-            if kind == "literal":
-                text, end = _literal(self.data, end)
-            if not self.more or (end is not None and end + _LOOKAHEAD <= len(self.data)):
-                break
-            rest = self.data[self.position :]
-            if kind == "end":
-                # Of what was passed over, only an unfinished comment bears on the next piece.
-                rest = b"%" if b"%" in rest[max(rest.rfind(b"\n"), rest.rfind(b"\r")) + 1 :] else b""
-            self._refill(rest)
-        if end is None:
-            raise PdfError("unreadable")
-        self.position = end
-        return kind, text
-
-    def skip_image(self, n_bytes: int) -> None:
-        """Pass over at least ``n_bytes`` of an inline image's data, and its end mark."""
-        self.position += n_bytes
-        while True:
-            mark = _END_OF_IMAGE.search(self.data, self.position)
-            if not self.more or (mark and mark.end() + _LOOKAHEAD <= len(self.data)):
-                break
-            beyond = max(self.position - len(self.data), 0)
-            self._refill(self.data[max(self.position, len(self.data) - 2 * _LOOKAHEAD) :])
-            self.position = beyond
-        self.position = mark.end()
-
-    def _refill(self, rest: bytes) -> None:
-        """At least double what is at hand, so that a long token is read in linear time."""
-        pieces, wanted = [rest], max(len(rest), _PIECE_BYTES)
-        for piece in self.more:
-            pieces.append(piece)
-            if (wanted := wanted - len(piece)) <= 0:
-                break
-        else:
-            self.more = None
-        self.data, self.position = b"".join(pieces), 0
-
-
-def _statements(data: bytes, position: int = 0, more: Iterable[bytes] = ()) -> Iterator[tuple[str, list, int]]:
-    """Each keyword with the values before it and the position after it; the empty keyword at the end."""
-    scanner, nested = _Scanner(data, position, more), [[]]
-    while True:
-        kind, text = scanner.token()
-        if kind == "name" or (kind == "keyword" and text in (b"true", b"false", b"null")):
-            nested[-1].append(text.decode("latin-1"))
-        elif kind == "number":
-            nested[-1].append(float(text) if b"." in text else int(text))
-        elif kind == "pointer":
-            nested[-1].append(_Pointer(int(text)))
-        elif kind in ("plain", "literal"):
-            nested[-1].append(text)
-        elif kind == "hex":
-            digits = "".join(text.decode().split())
-            nested[-1].append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        elif kind == "open":
-            nested.append([])
-        elif kind == "close":
-            items = nested.pop()
-            nested[-1].append(items if text == b"]" else dict(zip(items[::2], items[1::2], strict=True)))
-        else:
-            (values,) = nested
-            yield text.decode("latin-1"), values, scanner.position
-            if kind == "end":
-                return
-            if text == b"ID":
-                scanner.skip_image(_least_image_bytes(dict(zip(values[::2], values[1::2]))))
-            nested = [[]]
-
-
-def _least_image_bytes(image: dict) -> int:
-    """The size of an inline image's data as far as its header tells, which uses short or long keys."""
-
-    def entry(short: str, long: str, default):
-        return image.get(short, image.get(long, default))
-
-    bits = entry("BPC", "BitsPerComponent", 1) * _SAMPLES_PER_PIXEL.get(str(entry("CS", "ColorSpace", "")), 1)
-    size = entry("H", "Height", 0) * ((entry("W", "Width", 0) * bits + 7) // 8)
-    return 0 if entry("F", "Filter", None) else max(size, 0)
-
-
-def _pieces(stored: bytes, is_packed: bool) -> Iterator[bytes]:
-    return inflated(stored, _PIECE_BYTES) if is_packed else iter([stored])
-
-
-def _literal(data: bytes, start: int) -> tuple[bytes, int | None]:
-    """The string that was opened just before ``start``, and its end if that lies within ``data``."""
-    depth = 1
-    for mark in _PARENTHESIS.finditer(data, start):
-        depth += (mark[0] == b"(") - (mark[0] == b")")
-        if not depth:
-            return _ESCAPE.sub(_unescape, data[start : mark.start()]), mark.end()
-    return b"", None
-
-
-def _unescape(escape: re.Match) -> bytes:
-    octal, character = escape.groups()
-    if octal:
-        return bytes([int(octal, 8) % 256])
-    return _ESCAPED.get(character, character) if character else b"\n"
-
-
-def _win_ansi(codes: bytes) -> str:
-    return codes.decode("cp1252", "replace")
+        return {"data": self.content[start:end], "is_packed": bool(packing)}
+
+    def _names(self, resources: dict) -> dict:
+        if id(resources) not in self.names:
+            fonts = {name: self._font_no(self.get(font)) for name, font in self.get(resources.get("Font", {})).items()}
+            drawn = {name: self._form_no(form) for name, form in self.get(resources.get("XObject", {})).items()}
+            forms = {name: number for name, number in drawn.items() if self.forms[number]}
+            self.names[id(resources)] = {"fonts": fonts, "forms": forms}
+        return self.names[id(resources)]
+
+    def _font_no(self, font: dict) -> int | None:
+        width = 2 if font.get("Subtype") == "Type0" else 1
+        if "ToUnicode" not in font:
+            if width == 2:
+                raise PdfError("unsupported_font")
+            return None
+        if (key := (font["ToUnicode"], width)) not in self.font_nos:
+            self.fonts.append({"width": width, "ranges": _code_ranges(width, **self._stream(font["ToUnicode"]))})
+            self.font_nos[key] = len(self.fonts) - 1
+        return self.font_nos[key]
+
+    def _form_no(self, pointer: Pointer) -> int:
+        """An image leaves its row empty. What is wrong with a form counts only once a page draws it."""
+        if pointer not in self.form_nos:
+            self.form_nos[pointer] = len(self.forms)
+            self.forms.append(form := {})
+            try:
+                with _damage_as_error():
+                    if (header := self.get(pointer)).get("Subtype") == "Form":
+                        form["streams"] = [self._stream(pointer)]
+                        form["names"] = self._names(self.get(header["Resources"])) if "Resources" in header else None
+            except PdfError as error:
+                form["error"] = str(error)
+        return self.form_nos[pointer]
+
+
+def _pieces(data: bytes, is_packed: bool) -> Iterator[bytes]:
+    return inflated(data, _PIECE_BYTES) if is_packed else iter([data])
 
 
 @lru_cache(maxsize=256)
-def _unicode_decoder(cmap: bytes, is_packed: bool, width: int) -> Callable[[bytes], str]:
-    def number(code: bytes) -> int:
-        return int.from_bytes(code, "big")
-
-    targets: dict[int, bytes] = {}
-    for keyword, values, _ in _statements(b"", more=_pieces(cmap, is_packed)):
-        if keyword == "endbfchar":
-            targets.update(zip(map(number, values[::2]), values[1::2]))
-        elif keyword == "endbfrange":
-            for low, high, first in zip(values[::3], values[1::3], values[2::3]):
-                for step, code in enumerate(range(number(low), min(number(high) + 1, 256**width))):
-                    is_listed = isinstance(first, list)
-                    targets[code] = first[step] if is_listed else (number(first) + step).to_bytes(len(first), "big")
-    texts = {code: target.decode("utf-16-be", "replace") for code, target in targets.items()}
-
-    def decode(shown: bytes) -> str:
-        codes = struct.unpack(f">{len(shown) // 2}H", shown) if width == 2 else shown
-        return "".join(map(texts.get, codes, repeat("\ufffd")))
-
-    return decode
+def _code_ranges(width: int, data: bytes, is_packed: bool) -> list[tuple[int, int, str]]:
+    ranges, n_defined = [], 0
+    for keyword, values, _ in statements(b"", more=_pieces(data, is_packed)):
+        if size := {"endbfchar": 2, "endbfrange": 3}.get(keyword):
+            for low, high, target in zip(values[::size], values[size - 2 :: size], values[size - 1 :: size]):
+                codes = range(int.from_bytes(low, "big"), min(int.from_bytes(high, "big") + 1, 256**width))
+                if (n_defined := n_defined + len(codes)) > _MAX_DEFINITIONS:
+                    raise PdfError("unreadable")
+                if isinstance(target, list):
+                    ranges += [(code, code, target[step]) for step, code in enumerate(codes)]
+                elif codes:
+                    ranges.append((codes[0], codes[-1], target))
+    return [(low, high, target.decode("utf-16-be", "replace")) for low, high, target in ranges]

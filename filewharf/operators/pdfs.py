@@ -1,41 +1,132 @@
-"""From PDF files to pages, documents and item lines. A file stays one row throughout, so nothing is shuffled."""
+"""From PDF files to pages, documents and item lines.
+
+Python finds a file's pages and the codes that they show, and Spark decodes those. A small file stays
+one row throughout, so nothing is shuffled. The pages of a large one are dealt out to many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from filewharf.functions.content import PDF_START, is_truncated, starts_with
-from filewharf.functions.pdf_text import PdfError, page_texts
-from filewharf.operators.common import per_file, with_costly_column
+from filewharf.functions.pdf_fonts import page_texts
+from filewharf.functions.pdf_text import CANVAS, FONT, LINE, PdfError, shown_lines, split_file
+from filewharf.operators.common import deal_out, per_file, spread, with_costly_column
 from filewharf.operators.fields import ORDER_NO, with_fields
 
 AMOUNT = r"[0-9]{1,16}\.[0-9]{2}"
+# About how many bytes of stored content streams one part of a file has. Packed, they take a second or two to read.
+PART_BYTES = 1 << 20
 
 _ITEM_LINE = rf"\A[0-9]{{1,9}} [^ ]+ [0-9]{{1,9}} x {AMOUNT}\z"
+_FONTS, _LINES = f"fonts: array<{FONT}>", f"lines: array<array<{LINE}>>"
+_BYTES_PER_CODE_RANGE = 48
+
+
+def read_pdfs(files: DataFrame, extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
+    """Replace ``content`` by ``pages``, an array of texts, or else by an ``error``, within the scan.
+
+    SQL turns away what is ``not_pdf`` or ``truncated``. An ``extractor`` of your own, such as one with
+    a full PDF library, gets the rest and raises :class:`PdfError` for a file that it cannot read.
+    """
 
+    def read_whole(content: bytes) -> dict:
+        file = split_file(content)
+        widths = [font["width"] for font in file["fonts"]]
+        return {"lines": shown_lines(file["pages"], file["forms"], widths), "fonts": file["fonts"]}
 
-def read_pdfs(files: DataFrame, extractor: Callable[[bytes], list[str]] = page_texts) -> DataFrame:
-    """Replace ``content`` by ``pages``, an array of texts, or else by an ``error``.
+    kept = files.drop("content").columns
+    if extractor:
+        parsed = _parsed(files, lambda content: {"pages": extractor(content)}, "pages: array<string>")
+        return parsed.select(*kept, "_pdf.pages", F.col("_error").alias("error"))
+    return _decoded(_parsed(files, read_whole, f"{_LINES}, {_FONTS}"), "_pdf.lines", "_pdf.fonts", kept)
 
-    SQL turns away what is ``not_pdf`` or ``truncated``. The rest goes to ``extractor``, which
-    raises :class:`PdfError` for a file that it cannot read.
+
+def read_pdfs_of_any_size(files: DataFrame, key: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The rows of ``read_pdfs``, with the files whose ``length`` exceeds ``part_bytes`` shared among many tasks.
+
+    ``key`` tells the files apart. The choice needs no content, so each file is opened once, and the
+    plan shuffles pages only if there is a large file.
     """
+    small = read_pdfs(spread(files.where(F.zeroifnull("length") <= part_bytes), key))
+    large = files.where(F.col("length") > part_bytes)
+    return small if large.isEmpty() else small.union(_joined(read_parts(large, key, part_bytes), key))
+
 
-    def extract(content: bytes) -> dict:
+def read_parts(files: DataFrame, key: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Like ``read_pdfs``, but with one row per run of pages, which ``part_no`` counts from 0 within a file.
+
+    Only content streams, forms and fonts are shuffled, never images. Every part gets all forms and
+    fonts of its file, so parts are at least as large as those, and the copies at most double the shuffle.
+    """
+    kept = files.drop("content").columns
+    split = _parsed(files, split_file, f"pages: array<{CANVAS}>, forms: array<{CANVAS}>, {_FONTS}")
+    pages, forms, fonts = (F.col("_pdf")[name] for name in ("pages", "forms", "fonts"))
+    n_ranges = F.array_size(F.flatten(fonts["ranges"])).cast("bigint")
+    shared_bytes = _stored_bytes(forms) + n_ranges * _BYTES_PER_CODE_RANGE
+    n_parts = F.floor(_stored_bytes(pages) / F.greatest(shared_bytes, F.lit(max(part_bytes, 1)))) + 1
+    split = split.withColumn("_run", F.ceil(F.array_size(pages) / n_parts).cast("int"))
+    firsts = F.sequence(F.lit(1), F.array_size(pages), "_run")
+    runs = F.posexplode_outer(F.transform(firsts, lambda first: F.slice(pages, first, F.col("_run"))))
+    parts = split.select(*kept, "_error", runs.alias("part_no", "_pages"), forms.alias("_forms"), fonts.alias("_fonts"))
+    parts = deal_out(parts.fillna({"part_no": 0}), key, "part_no")
+
+    result_type = DataType.fromDDL(f"struct<{_LINES}, error: string>")
+    read = _with_errors(lambda pages, forms, widths: {"lines": pages and shown_lines(pages, forms, widths)})
+
+    def read_runs(pages: pa.Array, forms: pa.Array, widths: pa.Array) -> pa.Array:
+        results = (read(*(value.as_py() for value in part)) for part in zip(pages, forms, widths))
+        return pa.concat_arrays([pa.array([result], to_arrow_type(result_type)) for result in results])
+
+    shown = with_costly_column(parts, "_shown", F.arrow_udf(read_runs, result_type)("_pages", "_forms", "_fonts.width"))
+    shown = shown.withColumn("_error", F.coalesce("_error", "_shown.error"))
+    return _decoded(shown, "_shown.lines", "_fonts", [*kept, "part_no"])
+
+
+def _joined(parts: DataFrame, key: str) -> DataFrame:
+    """One row per file: all its pages in order, or the error of its first part that has one."""
+    kept = parts.drop("part_no", "pages", "error").columns
+    files = parts.groupBy(F.col(key).alias("_key")).agg(
+        F.first(F.struct(*kept)).alias("_file"),
+        F.sort_array(F.collect_list(F.struct("part_no", "pages"))).alias("_parts"),
+        F.min_by("error", F.when(F.isnotnull("error"), F.col("part_no"))).alias("error"),
+    )
+    return files.select("_file.*", F.flatten("_parts.pages").alias("pages"), "error")
+
+
+def _with_errors(helper: Callable[..., dict]) -> Callable[..., dict]:
+    def guarded(*arguments) -> dict:
         try:
-            return {"pages": extractor(content)}
+            return helper(*arguments)
         except PdfError as error:
             return {"error": str(error)}
 
-    parse = per_file(files.sparkSession, extract, "struct<pages: array<string>, error: string>")
+    return guarded
+
+
+def _parsed(files: DataFrame, helper: Callable[[bytes], dict], fields: str) -> DataFrame:
+    """Add ``_pdf``, the ``fields`` that ``helper`` finds in a file that looks whole, and any ``_error``."""
+    parse = per_file(files.sparkSession, _with_errors(helper), f"struct<{fields}, error: string>")
     is_pdf, is_cut_off = starts_with("content", PDF_START), is_truncated("content", F.lit("pdf"))
-    screened = files.withColumn("_defect", F.when(~is_pdf, "not_pdf").when(is_cut_off, "truncated"))
-    parsed = with_costly_column(screened, "_pdf", parse(F.when(F.isnull("_defect"), F.col("content"))))
-    error = F.coalesce("_defect", "_pdf.error")
-    return parsed.select(*files.drop("content").columns, "_pdf.pages", error.alias("error"))
+    screened = files.withColumn("_error", F.when(~is_pdf, "not_pdf").when(is_cut_off, "truncated"))
+    parsed = with_costly_column(screened, "_pdf", parse(F.when(F.isnull("_error"), F.col("content"))))
+    return parsed.withColumn("_error", F.coalesce("_error", "_pdf.error"))
+
+
+def _decoded(rows: DataFrame, lines: str, fonts: str, kept: list[str]) -> DataFrame:
+    decoded = with_costly_column(rows, "_texts", page_texts(lines, fonts))
+    return decoded.select(*kept, F.col("_texts").alias("pages"), F.col("_error").alias("error"))
+
+
+def _stored_bytes(canvases: Column) -> Column:
+    streams = F.flatten(F.array_compact(canvases["streams"]))
+    return F.aggregate(streams, F.lit(0).cast("bigint"), lambda total, stream: total + F.octet_length(stream["data"]))
 
 
 def document_text() -> Column:

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.operators.common import salted_lookup, spread
+from filewharf.operators.common import salted_lookup
 from filewharf.operators.fields import with_fields
 from filewharf.operators.loader import Loader
-from filewharf.operators.pdfs import describe_documents, document_text, line_items, page_rows, read_pdfs
+from filewharf.operators.pdfs import (
+    PART_BYTES,
+    describe_documents,
+    document_text,
+    line_items,
+    page_rows,
+    read_pdfs,
+    read_pdfs_of_any_size,
+)
 from filewharf.plans.csv_tables import current_order_lines, order_records, stored_csvs
 from filewharf.session import materialize
 from filewharf.sources.catalog import output_schema, save_table
@@ -17,17 +25,19 @@ from filewharf.sources.output import Output
 from filewharf.sources.tables import read_stored_files, read_table
 
 
-def stored_pdfs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_pdfs(spark: SparkSession, tables_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every file in a pdf folder, whatever its name, with its ``pages`` or its ``error``."""
-    return read_pdfs(spread(read_stored_files(spark, tables_dir, "pdf").select("path", "content"), "path"))
+    files = read_stored_files(spark, tables_dir, "pdf").select("path", "length", "content")
+    return read_pdfs_of_any_size(files, "path", part_bytes).drop("length")
 
 
-def extract_pdf_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_pdf_text(spark: SparkSession, tables_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """The text of every page of the stored PDFs, Japanese included, with an error row per unreadable file.
 
     The error is ``not_pdf``, ``truncated``, ``encrypted``, ``unsupported_font`` or ``unreadable``.
+    Many tasks share the pages of each file that has more than ``part_bytes``.
     """
-    return page_rows(stored_pdfs(spark, tables_dir), "path")
+    return page_rows(stored_pdfs(spark, tables_dir, part_bytes), "path")
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def read_all(tables):
 def test_pages_match_a_plain_reading(spark, tables):
     expected = [(file["path"], *row) for file in files_in(tables, "pdf") for row in page_rows(file["content"])]
     assert_rows(pdf_tables.extract_pdf_text(spark, tables), expected)
+    assert_rows(pdf_tables.extract_pdf_text(spark, tables, part_bytes=1_000), expected)
 
 
 def test_documents_pages_and_quarantine_hold_each_row_once_after_a_rerun(spark, tables, tmp_path):
