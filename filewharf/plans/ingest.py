@@ -14,7 +14,6 @@ from filewharf.operators.common import spread
 from filewharf.operators.downloads import PRECEDENCE, route_files
 from filewharf.operators.loader import REQUESTS_PER_WAVE, Loader
 from filewharf.plans.load_audits import compare_with_stored
-from filewharf.session import materialize
 from filewharf.sources.files import write_files
 from filewharf.sources.host import RecordedHost
 from filewharf.sources.http_host import MAX_TRANSFERS, HttpClient, HttpHost
@@ -177,7 +176,7 @@ def ingest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Leaves the table ``downloads``, whose ``ok`` partition names the target of every success.
     """
     host = RecordedHost.from_tables(spark, tables_dir)
-    listings = materialize(host.list_folders(read_table(spark, tables_dir, "load_requests")))
+    listings = host.list_folders(read_table(spark, tables_dir, "load_requests"))
     fetched = host.fetch(route_files(listings))
     log = Output(spark, out_dir).table("downloads", partition_by=["status"])
     logged = log.write(fetched.select("request_id", "kind", "pos", "url", "dest_path", "status", "reason", "length"))

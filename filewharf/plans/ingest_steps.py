@@ -43,7 +43,7 @@ def list_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     Those requests go to the table ``bad_listings``, with the body that the host sent.
     """
     answered = requested_listings(spark, tables_dir).withColumn("n_entries", F.array_size("entries"))
-    outcomes = materialize(answered.select("request_id", "listing_url", "http_status", "outcome", "n_entries", "body"))
+    outcomes = answered.select("request_id", "listing_url", "http_status", "outcome", "n_entries", "body")
     Output(spark, out_dir).table("bad_listings").write(listings.bad_listings(outcomes).drop("n_entries"))
     return outcomes.drop("body")
 

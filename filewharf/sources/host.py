@@ -39,7 +39,10 @@ class Host(ABC):
     api_url: str
 
     def list_folders(self, requests: DataFrame) -> DataFrame:
-        """The requests with ``listing_url``, ``http_status``, ``body``, ``outcome`` and ``entries``."""
+        """The requests with ``listing_url``, ``http_status``, ``body``, ``outcome`` and ``entries``.
+
+        The answers are stored once they are parsed, so reading the result again asks and parses nothing.
+        """
         answered = self._answer_listings(requests.withColumn("listing_url", listing_url(self.api_url)))
         unanswered = F.when(F.isnull("listing_url"), "bad_request").otherwise("no_answer")
         return answered.withColumn("outcome", F.coalesce("outcome", unanswered))
@@ -93,9 +96,10 @@ class RecordedHost(Host):
     def deliveries(self, winners: DataFrame) -> Iterator[DataFrame]:
         """The winners' ``dest_path`` and ``content``, in parts that each read one range of runs from the log."""
         key_hash, cores = F.xxhash64(*_DOWNLOAD_KEY), winners.sparkSession.sparkContext.defaultParallelism
-        for runs in split_by_range(winners, "batch_id", [1] * math.ceil(winners.count() / FILES_PER_DELIVERY)):
-            totals = F.count("*"), F.sum("length"), F.min("batch_id"), F.max("batch_id")
-            n_files, n_bytes, first, last = runs.agg(*totals).first()
+        totals = F.count("*").alias("n_files"), F.sum("length"), F.min("batch_id"), F.max("batch_id")
+        overall = winners.agg(*totals).first()
+        for runs in split_by_range(winners, "batch_id", [1] * math.ceil(overall.n_files / FILES_PER_DELIVERY)):
+            n_files, n_bytes, first, last = overall if runs is winners else runs.agg(*totals).first()
             logged = self._first_attempts().where(is_good() & F.col("batch_id").between(first, last))
             # One run may hold more winners than a delivery takes.
             n_parts = math.ceil(n_files / FILES_PER_DELIVERY)
