@@ -47,7 +47,7 @@ def shortest_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
         return ((start, node, depth) for depth, level in enumerate(_levels([start], links)) for node in level)
 
     def by_level(starts: DataFrame, links: DataFrame) -> DataFrame:
-        return _walk_by_level(starts.select("batch_id", F.col("node").alias("start"), "node"), links)
+        return _walk_by_level(starts, links).where("depth = 0 OR node != start")
 
     return _walk(starts.select(_NODE).distinct(), links, paths, by_level, _PATHS_SCHEMA)
 
@@ -91,8 +91,8 @@ def _walked_totals(nodes: DataFrame, links: DataFrame, weights: list[str]) -> Da
 
     def by_level(classes: DataFrame, links: DataFrame) -> DataFrame:
         returns = F.col("node") == F.col("start")
-        paths = lookup(_walk_by_level(links.toDF(*_PATH), links), classes, _NODE)
-        depth = F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + 1 + F.col("height"))
+        paths = lookup(_walk_by_level(classes, links).where("depth > 0"), classes, _NODE)
+        depth = F.when(~returns | (F.col("n_twins") > 1), F.col("depth") + F.col("height"))
         return paths.groupBy("batch_id", "start").agg(F.bool_or(returns), F.max(depth), *map(F.sum, weights))
 
     schema = pa.schema({**_REACH_FIELDS, **{f"reached_{name}": pa.decimal128(38) for name in weights}})
@@ -164,12 +164,22 @@ def _levels(first: Iterable[str], links: Links) -> Iterator[set[str]]:
         level = {target for node in level for target in links[node] if target not in reached}
 
 
-def _walk_by_level(level: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend (``start``, ``node``) pairs. Every level is written to shared storage, and only new pairs go on."""
-    reached = Table(links.sparkSession, fresh_folder(links.sparkSession, "reached"))
-    for depth in count():
-        frontier = reached.write(level.withColumn("depth", F.lit(depth)), f"depth{depth}")
-        if frontier.isEmpty():
-            return reached.read()
-        stepped = frontier.join(links, _NODE).selectExpr("batch_id", "start", "target AS node")
-        level = stepped.distinct().join(reached.read(), _PATH, "left_anti")
+def _walk_by_level(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each (``start``, ``node``) at its least ``depth``, and a start once more where a cycle first leads back to it.
+
+    Every level is written to shared storage. Only a junction, which several links enter, can be
+    reached twice, so only the pairs at junctions are read again. A tree has none.
+    """
+    spark, target = links.sparkSession, ["batch_id", "target"]
+    entered = links.groupBy(target).agg((F.count("*") > 1).alias("is_junction"))
+    links = materialize(lookup(links, entered, target))
+    reached = Table(spark, fresh_folder(spark, "reached"), partition_by=["is_junction"])
+    first = starts.selectExpr("batch_id", "node AS start", "node", "0 AS depth", "false AS is_junction")
+    frontier = reached.write(first, "depth0")
+    for depth in count(1):
+        stepped = frontier.select(_PATH).join(links, _NODE)
+        stepped = stepped.selectExpr("batch_id", "start", "target AS node", f"{depth} AS depth", "is_junction")
+        newly_met = stepped.where("is_junction").distinct().join(reached.read().where("is_junction"), _PATH, "anti")
+        level = reached.write(stepped.where("NOT is_junction").union(newly_met), f"depth{depth}")
+        if (frontier := level.where("node != start")).isEmpty():
+            return reached.read().drop("is_junction")
