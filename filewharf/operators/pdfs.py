@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 from filewharf.functions.content import PDF_START, is_truncated, starts_with
 from filewharf.functions.pdf_fonts import page_texts
 from filewharf.functions.pdf_text import CANVAS, FONT, LINE, PdfError, shown_lines, split_file
-from filewharf.operators.common import deal_out, per_file, spread, with_costly_column
+from filewharf.operators.common import deal_out, per_file, with_costly_column
 from filewharf.operators.fields import ORDER_NO, with_fields
 
 AMOUNT = r"[0-9]{1,16}\.[0-9]{2}"
@@ -54,7 +54,7 @@ def read_pdfs_of_any_size(files: DataFrame, key: str, part_bytes: int = PART_BYT
     ``key`` tells the files apart. The choice needs no content, so each file is opened once, and the
     plan shuffles pages only if there is a large file.
     """
-    small = read_pdfs(spread(files.where(F.zeroifnull("length") <= part_bytes), key))
+    small = read_pdfs(files.where(F.zeroifnull("length") <= part_bytes))
     large = files.where(F.col("length") > part_bytes)
     return small if large.isEmpty() else small.union(_joined(read_parts(large, key, part_bytes), key))
 

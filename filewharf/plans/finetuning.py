@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filewharf.functions.paths import folder_of
 from filewharf.operators.common import broadcast_if_few, salted_lookup, spread
 from filewharf.operators.loader import storage_root
-from filewharf.operators.pdfs import document_text, read_pdfs
+from filewharf.operators.pdfs import document_text, read_pdfs_of_any_size
 from filewharf.operators.splits import SPLITS, read_splits, split_of, write_volume_splits
 from filewharf.plans.workspaces import prepared_folders
 from filewharf.session import materialize
@@ -65,7 +65,7 @@ def read_examples(spark: SparkSession, root: str, volume_path: str) -> DataFrame
 def _sources(spark: SparkSession, tables_dir: str, volumes: DataFrame, eval_fraction: float, seed: int) -> DataFrame:
     """The PDFs in the catalogs of ``volumes``, each with its text, label and ``outcome``."""
     catalog_name = F.regexp_extract("path", r"\A/Volumes/([^/]+)/", 1).alias("catalog_name")
-    files = read_stored_files(spark, tables_dir, "pdf").select(catalog_name, "path", "content")
+    files = read_stored_files(spark, tables_dir, "pdf").select(catalog_name, "path", "length", "content")
     files = files.join(broadcast_if_few(volumes.select("catalog_name").distinct()), "catalog_name", "left_semi")
     outcome = (
         F.when(F.isnotnull("error"), "unreadable")
@@ -74,7 +74,7 @@ def _sources(spark: SparkSession, tables_dir: str, volumes: DataFrame, eval_frac
         .otherwise(split_of("body", eval_fraction, seed))
     )
     return (
-        read_pdfs(spread(files, "path"))
+        read_pdfs_of_any_size(spread(files, "path"), "path")
         .join(read_table(spark, tables_dir, "pdf_labels"), "path", "left")
         .withColumn("body", document_text())
         .select("catalog_name", "path", "body", "doc_type", "total", outcome.alias("outcome"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filewharf.operators.common import salted_lookup
+from filewharf.operators.common import salted_lookup, spread
 from filewharf.operators.fields import with_fields
 from filewharf.operators.loader import Loader
 from filewharf.operators.pdfs import (
@@ -14,7 +14,6 @@ from filewharf.operators.pdfs import (
     document_text,
     line_items,
     page_rows,
-    read_pdfs,
     read_pdfs_of_any_size,
 )
 from filewharf.plans.csv_tables import current_order_lines, order_records, stored_csvs
@@ -28,7 +27,7 @@ from filewharf.sources.tables import read_stored_files, read_table
 def stored_pdfs(spark: SparkSession, tables_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every file in a pdf folder, whatever its name, with its ``pages`` or its ``error``."""
     files = read_stored_files(spark, tables_dir, "pdf").select("path", "length", "content")
-    return read_pdfs_of_any_size(files, "path", part_bytes).drop("length")
+    return read_pdfs_of_any_size(spread(files, "path"), "path", part_bytes).drop("length")
 
 
 def extract_pdf_text(spark: SparkSession, tables_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -83,7 +82,7 @@ def ingest_and_extract_pdfs(
     loader.load(requests, host)
 
     origin = ["dest_path", "batch_id", "url"]
-    pdfs = read_pdfs(loader.with_contents(loader.receipts.read(), host))
+    pdfs = read_pdfs_of_any_size(loader.with_contents(materialize(loader.receipts.read()), host), "dest_path")
     documents = pdfs.select(*origin, "error", F.array_size("pages").alias("n_pages"), document_text().alias("text"))
     save_table(with_fields(documents, "text").drop("text"), table)
     output.table("unreadable_pdfs").write(spark.table(table).where("error IS NOT NULL").select(*origin, "error"))

@@ -11,7 +11,7 @@ from filewharf.operators.csv_files import ORDER_LINES, accepted_records, decode_
 from filewharf.operators.csv_ranges import read_parts
 from filewharf.operators.images import describe_images
 from filewharf.operators.loader import Loader
-from filewharf.operators.pdfs import describe_documents, read_pdfs
+from filewharf.operators.pdfs import describe_documents, read_pdfs_of_any_size
 from filewharf.plans.ingest import start_from_stored_files
 from filewharf.plans.workspaces import prepared_folders, schema_key
 from filewharf.session import materialize
@@ -60,12 +60,12 @@ def build_workspace_tables(
 
     def contents(folder: str) -> DataFrame:
         """A stored file whose name no filesystem takes has only its row in ``volume_files``."""
-        chosen = files.where((F.col("folder") == folder) & ~is_read_in_ranges)
-        in_table = chosen.join(stored.where(~is_on_disk).select("path", "content"), "path").select(*_FILE, "content")
-        return loader.with_contents(chosen.where(is_on_disk), host).select(*_FILE, "content").union(in_table)
+        chosen, columns = files.where((F.col("folder") == folder) & ~is_read_in_ranges), [*_FILE, "length", "content"]
+        in_table = chosen.join(stored.where(~is_on_disk).select("path", "content"), "path").select(columns)
+        return loader.with_contents(chosen.where(is_on_disk), host).select(columns).union(in_table)
 
     csv_parts = read_parts(files.where(is_read_in_ranges).select(*_FILE, "length"), loader.root, "path")
-    csv_parts = csv_parts.drop("length").unionByName(decode_files(contents("csv")))
+    csv_parts = csv_parts.drop("length").unionByName(decode_files(contents("csv").drop("length")))
     tables = _extract(csv_parts, contents("pdf"), contents("image"), output)
     named = materialize(folders.select("owner").distinct().withColumn("table", F.explode(F.lit(list(tables)))))
     _publish(tables, named, Output(spark, f"{qualified(spark, loader.root)}/Tables"))
@@ -96,7 +96,7 @@ def read_workspace_table(spark: SparkSession, catalog_name: str, schema_name: st
 def _extract(csv_parts: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output) -> dict[str, DataFrame]:
     """The rows of the three tables for all schemas. Unusable files and rejected records go to ``output``."""
     records = materialize(ORDER_LINES.check_parts(csv_parts, *_FILE))
-    documents = materialize(describe_documents(read_pdfs(pdfs), *_FILE))
+    documents = materialize(describe_documents(read_pdfs_of_any_size(pdfs, "path"), *_FILE))
     pictures = materialize(describe_images(images, *_FILE))
     output.table("csv_rejects").write(quarantined(records, "path"))
     invalid = pictures.where("NOT is_valid").select("path", F.lit("invalid"))

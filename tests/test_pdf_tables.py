@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 from filewharf.functions.pdf_text import PdfError
-from filewharf.operators.pdfs import read_pdfs
+from filewharf.operators.pdfs import PART_BYTES, read_pdfs
 from filewharf.plans import pdf_tables
 from filewharf.plans.ingest_steps_sql import IS_GOOD, WITH_WINNERS
 from filewharf.sources.output import Output
@@ -11,7 +11,7 @@ from filewharf.streaming.pdf_pages import stream_pdf_pages
 from tests.support.brute_force import files_in, order_fields, order_line_history, page_rows, read_pdf
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.documents import pdf
-from tests.support.tables import read_rows, stored
+from tests.support.tables import file_entry, listing, read_rows, request, response, stored
 
 
 def read_all(tables):
@@ -99,6 +99,18 @@ def test_only_the_winning_download_is_extracted(spark, tables):
     assert_rows(pdf_tables.ingest_and_extract_pdfs(spark, tables), expected)
 
 
+def test_a_loaded_file_of_several_parts_is_one_document(spark, make_tables):
+    large = pdf("注文: 7", *["x" * 1_000] * 600, "合計: 2.00")
+    assert len(large) > 2 * PART_BYTES
+    tables = make_tables(
+        load_requests=[request(1, 1, "/a")],
+        listing_responses=[listing(1, "/a", [file_entry("large"), file_entry("small")])],
+        download_responses=[response(1, "large", large), response(1, "small", pdf("Order: 8"))],
+    )
+    documents = pdf_tables.ingest_and_extract_pdfs(spark, tables)
+    assert_rows(documents.select("n_pages", "order_no", "total"), [(602, 7, Decimal(2)), (1, 8, None)])
+
+
 def test_streamed_pages_are_those_of_each_latest_version(spark, tables):
     good = run_sql(f"SELECT url, batch_id, content FROM download_responses WHERE {IS_GOOD} ORDER BY 2, attempt", tables)
     latest = {url: (batch_id, content) for url, batch_id, content in rows_of(good) if content.startswith(b"%PDF-")}
