@@ -41,15 +41,21 @@ COMMON_PASSWORDS = """
     football baseball shadow superman hunter trustno freedom whatever spring summer autumn winter
 """.split()
 
-# What credentials are called, and the contexts that they stand in. The last group that matches is the value.
-_NAME = """
-    pass(?:word|wd|phrase|code) pwd secret token credentials? (?:api|access|auth|private|secret)[_-]?key
+# What credentials are called, and endings that leave a name the secret's own, as ``_file`` or ``_url`` would not.
+_NAMES = """
+    pass(?:word|wd|phrase|code) _pass pwd secret token credentials? (?:api|access|auth|private|secret)[_-]?key
     passwort kennwort contraseña mot.de.passe パスワード
 """.split()
-_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]*[^\s"',;.)\]}]))"""
+_NAME = f"(?i:(?:{'|'.join(_NAMES)})(?:[_-]?(?:[0-9]|base|prod|dev|live|old|new|value))?)"
+_QUOTED = r"""\\"([^"\n]+)\\"|"([^"\n]+)"|'([^'\n]+)'"""
+_VALUE = rf"""(?:{_QUOTED}|([^\s"',;]*[^\s"',;.)\]}}]))"""
+_ASSIGNED = rf"""(?:\\?["']\]?)?(?:: *(?i:str|string))?[ \t]*(?:=>|:=|[:：]|=+)[ \t]*{_VALUE}"""
+# The contexts that credentials stand in. The last group that matches is the value.
 CONTEXTS = [
-    rf"""(?i:{"|".join(_NAME)})["']?[ \t]*(?:=>|:=|[:：]|=+)[ \t]*{_VALUE}""",
+    rf"""{_NAME}(?:{_ASSIGNED}|["'] +value=(?:{_QUOTED})|>([^<>\n]+)</[\w:.-]*{_NAME}>)""",
     rf"(?i:pass(?:word|phrase) is|--password|identified by|authorization: ?(?:bearer|basic)) +{_VALUE}",
+    rf"""define\( *["']\w*{_NAME}["'], *(?:{_QUOTED})""",
+    rf"curl +(?:-[A-Za-z]+ +)*(?:-u|--user) +[^\s:]+:{_VALUE}",
     r"://[^\s/:@]*:([^\s/@]+)@",
 ]
 # A value that is code or a template's field only says where the secret comes from.

@@ -67,6 +67,32 @@ def test_costly_values_in_credential_contexts_are_secrets_and_cheap_ones_are_not
     assert found.where("doc_id = 1").select("segments.kind").first()[0] == ["word", "date", "brute"]
 
 
+def test_passwords_are_found_in_code_markup_and_commands_but_settings_about_them_are_not(spark):
+    contexts = [
+        "<db-password>%s</db-password>",
+        '<add key="ApiKey" value="%s"/>',
+        "config['password'] = '%s'",
+        r'"{\"password\": \"%s\"}"',
+        'password: str = "%s"',
+        "define('DB_PASSWORD', '%s');",
+        "curl -s -u admin:%s https://host.example",
+        *("DB_PASS=%s", "SECRET_KEY_BASE=%s", "password2: %s"),
+    ]
+    secret = "k9#Tq!7v"
+    clean = [context % value for context in contexts for value in ("changeme", "${DB_PASS}", "12345678")]
+    clean += [f"{name}={secret}" for name in ("password_file", "token_url", "compass")]
+    clean += [f"['token', '{secret}']", f"<p>Send <token> to {secret}</p>"]
+    found = credentials(spark, [context % secret for context in contexts] + clean)
+    expected = [(n, context.index("%s"), secret) for n, context in enumerate(contexts)]
+    assert_rows(found.select("doc_id", "start", "value"), expected)
+
+
+def test_contexts_that_are_opened_again_and_again_and_never_closed_hold_nothing(spark):
+    openings = ["token>", "define('", "curl -s ", "curl -u ", "://", "secret' "]
+    texts = [opening * 100_000 for opening in openings] + [opening + "token" * 100_000 for opening in openings]
+    assert_rows(credentials(spark, [f"{text}\npwd=k9#Tq!7v" for text in texts]).select("value"), [("k9#Tq!7v",)] * 12)
+
+
 def test_words_of_the_corpus_are_cheap_but_a_much_copied_password_is_not(spark):
     texts = ["Ein Name ist erforderlich."] * 3 + ["Passwort: erforderlich"] + ["Passwort: zqxjvkwpfmb"] * 200
     assert_rows(credentials(spark, texts).select("doc_id"), [(n,) for n in range(4, 204)])
