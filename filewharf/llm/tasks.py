@@ -47,5 +47,8 @@ def map_partitions(rows: DataFrame, produce: Callable[[Batches], Iterable[tuple]
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(produce(batches), lambda row: sum(len(row[at] or "") for at in wide)):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
+        # The worker lives on, and would keep what this task has freed while later stages need it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, columns)

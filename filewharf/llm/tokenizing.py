@@ -23,6 +23,8 @@ from filewharf.sources.filesystem import read_bytes
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 8 << 20
+# While it is encoded, a text takes about twenty times its size.
+_ENCODED_AT_ONCE = 2 << 20
 _MEMORY_BYTES = 48 << 20
 _WORDS_AT_ONCE = 8192
 _WORDS_PER_CALL = 128
@@ -113,7 +115,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each of ``texts``, none of which may be null."""
-        for some in slices(texts):
+        for some in slices(texts, _ENCODED_AT_ONCE):
             words, first_words = self._split(some.cast(pa.large_string()))
             encoded = words.dictionary_encode()
             id_lists = self._look_up(encoded.dictionary).take(encoded.indices)
