@@ -20,7 +20,19 @@ from filewharf.sources.output import Output
 # How many buckets a new keyed table gets. The default is two for each core of the cluster.
 BUCKETS_SETTING = "spark.filewharf.state.buckets"
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# How many routes a lookup tries on the Bloom filters. Many more would pass most of them by chance.
+MAX_PROBES = 5_000
+ROW_GROUP_ROWS = 20_000
+
+_WRITER_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+    "parquet.bloom.filter.enabled#route_hash": True,
+    "parquet.bloom.filter.fpp#route_hash": 1e-6,
+    # A full row group needs a filter of this size. Smaller ones get a half, a quarter and so on.
+    "parquet.bloom.filter.max.bytes": 128 << 10,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
 
 
 class KeyedTable:
@@ -28,6 +40,9 @@ class KeyedTable:
 
     The rows lie in ``buckets={n}/bucket={hash % n}``. What is hashed is their ``route``: the key, or
     expressions over it by which the table is looked up. Rows equal in key and version must be copies.
+
+    The whole hash is stored too, as ``route_hash``, with Parquet's Bloom filter on it. So a step whose
+    keys touch every bucket still decodes only the row groups that hold them, and none for new keys.
     """
 
     def __init__(
@@ -41,9 +56,10 @@ class KeyedTable:
     ):
         self.spark, self.schema = output.spark, StructType.fromDDL(columns)
         self.key, self.version, self.route = key, version, F.struct(*(route or key))
-        n_buckets = _bucket_count(self.spark, output.path(name))
-        self.uri = output.path(f"{name}/buckets={n_buckets}")
-        self.bucket = F.pmod(F.xxhash64(self.route), F.lit(n_buckets))
+        self.n_buckets = _bucket_count(self.spark, output.path(name))
+        self.uri = output.path(f"{name}/buckets={self.n_buckets}")
+        self.route_hash = F.xxhash64(self.route)
+        self.bucket = F.pmod(self.route_hash, F.lit(self.n_buckets))
 
     def exists(self) -> bool:
         """Whether an upsert has ever run to its end."""
@@ -51,26 +67,39 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Append ``rows``, as one file for each bucket that they touch."""
-        bucketed = rows.select(self.schema.names).to(self.schema).withColumn("bucket", self.bucket)
-        writer = deal_out(bucketed, "bucket").write.option(_MARK_SUCCESS, True)
+        typed = rows.select(self.schema.names).to(self.schema)
+        bucketed = typed.withColumns({"route_hash": self.route_hash, "bucket": self.bucket})
+        writer = deal_out(bucketed, "bucket").write.options(**_WRITER_OPTIONS)
         writer.parquet(self.uri, mode="append", partitionBy="bucket")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(_read_folders(self.spark, self.uri, self.schema, [self.uri]))
+        return self._current(self.spark.read.schema(self.schema).parquet(*filter(exists, [self.uri])))
 
     def lookup(self, wanted: DataFrame, among: Column | None = None) -> DataFrame:
-        """The current rows whose route occurs in ``wanted``, which is read twice. No other bucket is listed or read.
+        """The current rows whose route occurs in ``wanted``. No other bucket is listed or read.
 
-        With ``among``, only the versions that meet this condition compete.
+        ``wanted`` is read more than once. With ``among``, only the versions that meet this condition compete.
         """
         if not exists(self.uri):
             return self.read().limit(0)
-        buckets = [f"{self.uri}/bucket={bucket}" for (bucket,) in wanted.select(self.bucket).distinct().collect()]
-        versions = _read_folders(self.spark, self.uri, self.schema, buckets).withColumn("_route", self.route)
+        versions = self._candidates(wanted).withColumn("_route", self.route)
         versions = versions.join(wanted.select(self.route.alias("_route")).distinct(), "_route", "left_semi")
         return self._current(versions if among is None else versions.where(among))
 
+    def _candidates(self, wanted: DataFrame) -> DataFrame:
+        """A scan that has every version of the ``wanted`` routes, and as few others as the layout allows."""
+        probes = [value for (value,) in wanted.select(self.route_hash).distinct().take(MAX_PROBES + 1)]
+        if len(probes) > MAX_PROBES:
+            return self._read_buckets(bucket for (bucket,) in wanted.select(self.bucket).distinct().collect())
+        versions = self._read_buckets(probe % self.n_buckets for probe in probes)
+        # As text, the list reaches the JVM in one call instead of one per value.
+        return versions.where(f"route_hash IN ({', '.join(f'{probe}L' for probe in probes)})") if probes else versions
+
+    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        stored = StructType([*self.schema]).add("route_hash", "long")
+        return _read_folders(self.spark, self.uri, stored, (f"bucket={bucket}" for bucket in buckets))
+
     def _current(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version)))
         return versions.withColumn("_age", age).where("_age = 1").select(self.schema.names)
@@ -97,10 +126,12 @@ class DailyLog:
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The events of every ``day`` that occurs in ``rows``."""
-        days = (f"{self.uri}/day={day}" for (day,) in rows.select("day").distinct().collect())
+        days = (f"day={day}" for (day,) in rows.select("day").distinct().collect())
         return _read_folders(self.spark, self.uri, self.schema, days)
 
 
-def _read_folders(spark: SparkSession, base: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
-    present, reader = list(filter(exists, folders)), spark.read.schema(schema)
+def _read_folders(spark: SparkSession, base: str, schema: StructType, names: Iterable[str]) -> DataFrame:
+    """The rows in those of the named folders that ``base`` has. One listing tells which, however many are named."""
+    present = [f"{base}/{name}" for name in sorted(set(names).intersection(child_names(base)))]
+    reader = spark.read.schema(schema)
     return (reader.option("basePath", base) if present else reader).parquet(*present).select(schema.names)

@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from filewharf.operators.loader import WAVE_GROWTH, Loader, wave_sizes
 from filewharf.sources.host import RecordedHost
 from filewharf.sources.output import Output
-from filewharf.sources.state import BUCKETS_SETTING, KeyedTable
+from filewharf.sources.state import BUCKETS_SETTING, MAX_PROBES, ROW_GROUP_ROWS, KeyedTable
 from filewharf.sources.tables import read_table
 from tests.support.compare import assert_rows, files_below
 from tests.support.settings import changed_settings
@@ -54,6 +55,43 @@ def test_a_table_keeps_its_buckets_and_is_plain_parquet(spark, tmp_path):
     assert_rows(found, [("7", 2, 7)])
 
 
+def spoil_row_groups(path, unless_holding):
+    """Damage on purpose the keys of each row group that has none of the given ones, and count the rows left whole."""
+    file, content, n_whole = pq.ParquetFile(path), bytearray(path.read_bytes()), 0
+    for group in range(file.num_row_groups):
+        keys, chunk = file.read_row_group(group)["key"].to_pylist(), file.metadata.row_group(group).column(0)
+        if unless_holding.isdisjoint(keys):
+            start, size = chunk.dictionary_page_offset or chunk.data_page_offset, chunk.total_compressed_size
+            content[start : start + size] = b"\xff" * size
+        else:
+            n_whole += len(keys)
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink()
+    return n_whole
+
+
+def test_a_step_that_touches_every_bucket_decodes_only_the_row_groups_of_its_keys(spark, tmp_path):
+    with changed_settings(spark, {BUCKETS_SETTING: "2"}):
+        table = KeyedTable(Output(spark, tmp_path), "state", COLUMNS, ["key"], ["version"])
+    for version, keys in enumerate([(0, 300_000), (5, 10), (1_000, 3_000)]):
+        table.upsert(spark.range(*keys).selectExpr("string(id) AS key", f"{version} AS version", "int(id) AS value"))
+
+    keys = {"7", "250000", *(f"new{n}" for n in range(200))}
+    n_whole = sum(spoil_row_groups(path, keys) for path in tmp_path.glob("state/*/*/*.parquet"))
+    assert n_whole <= 2 * ROW_GROUP_ROWS + 5
+    assert_rows(table.lookup(frame(spark, [(key, None, None) for key in keys])), [("7", 1, 7), ("250000", 0, 250_000)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
+@pytest.mark.parametrize("n_wanted", [0, MAX_PROBES, MAX_PROBES + 1])
+def test_a_lookup_is_whole_with_and_without_probes_and_finds_a_null_key(spark, table, n_wanted):
+    rows = spark.range(2 * MAX_PROBES).selectExpr("string(nullif(id, 0)) AS key", "1 AS version", "int(id) AS value")
+    table.upsert(rows)
+    found = table.lookup(rows.where(F.col("value") < n_wanted))
+    assert_rows(found, [(str(n) if n else None, 1, n) for n in range(n_wanted)])
+
+
 def test_a_small_load_reads_only_the_bucket_of_its_file(spark, make_tables, tmp_path):
     def load(run, names, content):
         tables = make_tables(
