@@ -27,6 +27,7 @@ from filewharf.sources.filesystem import (
     children,
     chunks,
     map_files,
+    measure_mounted,
     open_filesystem,
     open_raw,
     qualified,
@@ -35,8 +36,9 @@ from filewharf.sources.filesystem import (
 )
 
 _BATCH_BYTES = 32 << 20
+# What is still ``to_do`` for a path: to ``list`` a folder, to ``measure`` a file, or nothing.
 _LISTED_SCHEMA = pa.schema(
-    {"is_pending": pa.bool_(), "path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+    {"to_do": pa.string(), "path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
 # A volume may be a mount of its own, and the root above it need not be writable.
 _CANNOT_STAGE = (errno.EXDEV, errno.EACCES, errno.EROFS)
@@ -163,41 +165,49 @@ def list_files(
     a colon, as names taken from URLs may. Here the top levels are listed only until there is a
     folder for every core. From then on a task walks until it has seen ``entries_per_task`` entries,
     and the folders it has not reached are dealt out again. Names leave a task in pages.
+
+    On a mount, each file's size costs a call of its own. A task makes those for the first
+    ``entries_per_task`` names of a folder, and all cores share the rest of a larger one.
     """
     ship_package(spark)
     root = qualified(spark, root)
 
-    def walk(starts: Iterable[str], max_pending: int) -> Iterator[tuple]:
+    def walk(starts: Iterable[tuple[str, str]], max_pending: int) -> Iterator[tuple]:
         filesystem, base = open_filesystem(root)
         n_seen = 0
-        for start in starts:
+        for to_do, start in starts:
+            if to_do == "measure":
+                if file := measure_mounted(_below(base, start)):
+                    yield None, start, file.length, file.modified_at
+                continue
             pending = deque([start])
             while pending:
                 folder = pending.popleft()
                 is_wanted = not kinds or posixpath.basename(folder) in kinds
-                for child in children(filesystem, _below(base, f"{folder}/"), measure=is_wanted):
+                for child in children(filesystem, _below(base, f"{folder}/"), entries_per_task if is_wanted else 0):
                     n_seen += 1
                     if child.is_folder and not child.name.startswith(STAGING_PREFIX):
                         pending.append(f"{folder}/{child.name}")
                     elif is_wanted and not child.is_folder:
-                        yield False, f"{folder}/{child.name}", child.length, child.modified_at
+                        left_to_do = "measure" if child.length is None else None
+                        yield left_to_do, f"{folder}/{child.name}", child.length, child.modified_at
                 if n_seen >= entries_per_task or len(pending) >= max_pending:
                     break
-            yield from ((True, folder, None, None) for folder in pending)
+            yield from (("list", folder, None, None) for folder in pending)
 
     def walk_batches(max_pending: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = (start for batch in batches for start in batch["path"].to_pylist())
+        starts = (start for batch in batches for start in zip(batch["to_do"].to_pylist(), batch["path"].to_pylist()))
         return in_batches(walk(starts, max_pending), _LISTED_SCHEMA)
 
     found, max_pending = [], spark.sparkContext.defaultParallelism
-    folders = spark.range(1, numPartitions=1).select(F.lit(below.rstrip("/")).alias("path"))
+    unfinished = spark.range(1, numPartitions=1).select(F.lit("list"), F.lit(below.rstrip("/"))).toDF("to_do", "path")
     while True:
-        listed = folders.mapInArrow(partial(walk_batches, max_pending), from_arrow_schema(_LISTED_SCHEMA))
+        listed = unfinished.mapInArrow(partial(walk_batches, max_pending), from_arrow_schema(_LISTED_SCHEMA))
         found.append(materialize(listed))
-        folders = found[-1].where("is_pending").select("path")
-        if folders.isEmpty():
-            return reduce(DataFrame.union, found).where("NOT is_pending").drop("is_pending")
-        folders, max_pending = deal_out(folders, "path"), entries_per_task
+        unfinished = found[-1].where("to_do IS NOT NULL").select("to_do", "path")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, found).where("to_do IS NULL").drop("to_do")
+        unfinished, max_pending = deal_out(unfinished, "path"), entries_per_task
 
 
 def scan_volumes(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import posixpath
 import re
@@ -120,20 +121,30 @@ class Child(NamedTuple):
     modified_at: int | None = None
 
 
-def children(filesystem: fs.FileSystem, folder: str, measure: bool = False) -> Iterator[Child]:
-    """Everything directly in ``folder``; nothing if that is absent. No file is opened, not even to ``measure`` it."""
+def children(filesystem: fs.FileSystem, folder: str, n_measured: float = 0) -> Iterator[Child]:
+    """Everything directly in ``folder``; nothing if that is absent. No file is opened.
+
+    Stores list their files measured. On a mount that costs a call per file, made for the first ``n_measured`` names.
+    """
     if not isinstance(filesystem, fs.LocalFileSystem):
         for info in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
             yield Child(info.base_name, not info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
         return
-    # Mounted folders can be read name by name, and a file is looked at only if need be. It may be gone by then.
     with suppress(FileNotFoundError), os.scandir(folder) as entries:
-        for entry in entries:
-            if entry.is_dir() or not measure:
+        for n_before, entry in enumerate(entries):
+            if entry.is_dir() or n_before >= n_measured:
                 yield Child(entry.name, entry.is_dir())
-                continue
-            with suppress(FileNotFoundError):
-                yield Child(entry.name, False, entry.stat().st_size, entry.stat().st_mtime_ns // 1000)
+            elif file := measure_mounted(entry.path):
+                yield file
+
+
+def measure_mounted(path: str) -> Child | None:
+    """The file at ``path`` on a mount, or None if it has gone since it was listed."""
+    try:
+        status = os.stat(path)
+    except FileNotFoundError:
+        return None
+    return Child(posixpath.basename(path), False, status.st_size, status.st_mtime_ns // 1000)
 
 
 def exists(uri: str) -> bool:
@@ -145,6 +156,11 @@ def child_names(uri: str) -> list[str]:
     return [child.name for child in children(*open_filesystem(uri))]
 
 
+def file_lengths(uri: str) -> dict[str, int]:
+    """The length of each file directly in a folder, by its name."""
+    return {child.name: child.length for child in children(*open_filesystem(uri), math.inf) if not child.is_folder}
+
+
 def read_bytes(uri: str) -> bytes:
     """The content of one small file."""
     with open_raw(*open_filesystem(uri)) as source:

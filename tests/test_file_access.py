@@ -51,6 +51,20 @@ def test_contents_that_exceed_a_batch_stay_with_their_rows(spark, tmp_path):
     assert_rows(found, [(f"/{n}", True, str(n)) for n in range(8)])
 
 
+def test_many_tasks_measure_the_files_of_one_large_folder(spark, tmp_path):
+    contents = {f"/v/pdf/{n}": b"x" * (n % 7) for n in range(2_000)} | {"/v/pdf/deeper/a": b"a", "/v/csv/b": b"bb"}
+    put(tmp_path, contents)
+    # Links to nothing stand for files that are gone by the time they are looked at.
+    for n in range(200):
+        (tmp_path / f"v/pdf/gone{n}").symlink_to(tmp_path / "nothing")
+
+    listed = list_files(spark, tmp_path, entries_per_task=100)
+    assert_rows(listed, [(path, len(content), T0) for path, content in contents.items()])
+    # Each task stores what it found in a file of its own.
+    assert listed.select(F.input_file_name().alias("task")).groupBy("task").count().where("count > 500").isEmpty()
+    assert list_files(spark, tmp_path, entries_per_task=100, kinds=["pdf"]).count() == 2_000
+
+
 def test_the_stock_on_storage_is_that_of_the_table_it_was_written_from(spark, tables, tmp_path):
     lay_out(read_table(spark, tables, "volume_files"), tmp_path)
     assert_matches_sql(take_stock(spark, tmp_path), STOCK_BY_FOLDER, tables)

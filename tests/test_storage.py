@@ -63,7 +63,7 @@ def test_the_file_helpers_work_on_a_filesystem_that_is_not_mounted(tmp_path):
 
     assert list(map_files(store, put, names)) == names
     expected = {("b", True, None), *((name, False, len(name) + 1) for name in names)}
-    assert {child[:3] for child in children(store, "a", measure=True)} == expected
+    assert {child[:3] for child in children(store, "a")} == expected
     assert list(children(store, "absent")) == []
     assert files_below(tmp_path) == {f"/a/{name}": f"{name}!".encode() for name in names}
 
