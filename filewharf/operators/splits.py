@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from filewharf.sources.filesystem import (
     child_names,
     exists,
+    file_lengths,
     map_files,
     open_filesystem,
     qualified,
@@ -108,19 +109,28 @@ def read_splits(spark: SparkSession, volume: str, schema: StructType | str, file
     paths = {split: [f"{volume}/{split}"] for split in SPLITS}
     if exists(f"{volume}/{_MANIFEST}"):
         manifest = json.loads(read_bytes(f"{volume}/{_MANIFEST}"))
-        paths = {split: [f"{volume}/{split}/{name}" for name in manifest[split]] for split in SPLITS}
+        paths = {split: _whole_files(f"{volume}/{split}", manifest[split]) for split in SPLITS}
     reader = spark.read.format(file_format).schema(schema).options(mode="FAILFAST", **FORMAT_OPTIONS[file_format])
     train, held_out = (reader.load(paths[split]).withColumn("split", F.lit(split)) for split in SPLITS)
     return train.unionByName(held_out)
 
 
+def _whole_files(folder: str, exported: dict[str, int]) -> list[str]:
+    """The paths of the ``exported`` files. JSON Lines cut at the end of a line still parse, so lengths are compared."""
+    found = file_lengths(folder)
+    for name, length in exported.items():
+        if found.get(name) != length:
+            raise OSError(f"{folder}/{name} was exported with {length} bytes, but has {found.get(name, 'gone')}")
+    return [f"{folder}/{name}" for name in exported]
+
+
 def _publish(staged: str, volume: str) -> None:
     prefix = f"export-{uuid.uuid4().hex}-"
-    written = {split: sorted(filter(_is_data, child_names(f"{staged}/split={split}"))) for split in SPLITS}
+    written = {split: _data_files(f"{staged}/split={split}") for split in SPLITS}
     try:
         for split in SPLITS:
             _move(written[split], f"{staged}/split={split}", f"{volume}/{split}", prefix)
-        manifest = {split: [prefix + name for name in written[split]] for split in SPLITS}
+        manifest = {split: {prefix + name: length for name, length in written[split].items()} for split in SPLITS}
         write_bytes(f"{volume}/{_MANIFEST}", json.dumps(manifest, indent=1).encode())
     finally:
         _retire_unlisted(volume)
@@ -135,8 +145,8 @@ def _retire_unlisted(volume: str) -> None:
             _move(unlisted, f"{volume}/{split}", f"{volume}/_replaced", f"{split}-")
 
 
-def _is_data(name: str) -> bool:
-    return name.startswith("part-")
+def _data_files(folder: str) -> dict[str, int]:
+    return {name: length for name, length in sorted(file_lengths(folder).items()) if name.startswith("part-")}
 
 
 def _move(names: Iterable[str], source: str, target: str, prefix: str) -> None:

@@ -137,3 +137,17 @@ def test_a_rerun_replaces_its_own_examples_and_leaves_drafts_alone(spark, make_t
     assert read_examples(spark, root, "/Volumes/Tune/a/v").isEmpty() and (root / "Volumes/Tune/a/v/eval").is_dir()
     aside = Output(spark, tmp_path / "out")
     assert [aside.table(name).read().count() for name in ("rejected_workspaces", "unused_sources")] == [1, 8]
+
+
+def test_a_file_that_lost_whole_lines_or_is_gone_is_an_error(spark, tmp_path):
+    write_splits(spark.range(10, numPartitions=1).selectExpr("id", "'train' AS split"), tmp_path)
+    assert read_splits(spark, tmp_path, "id BIGINT").count() == 10
+
+    # Cut on purpose, where what is left is still good JSON Lines.
+    (file,) = (tmp_path / "train").iterdir()
+    file.write_bytes(b"".join(file.read_bytes().splitlines(keepends=True)[:6]))
+    with pytest.raises(OSError, match="exported with 90 bytes, but has 54"):
+        read_splits(spark, tmp_path, "id BIGINT")
+    file.unlink()
+    with pytest.raises(OSError, match="has gone"):
+        read_splits(spark, tmp_path, "id BIGINT")
