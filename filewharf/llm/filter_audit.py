@@ -9,8 +9,9 @@ filters, whose 120 orders have 600 steps.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import permutations
+from math import factorial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,7 +159,6 @@ class FilterAudit:
         removes in all orders; divided by their number, that is its fair share of all removals.
         """
         orders = F.lit([",".join(map(str, order)) for order in permutations(self.bits.values())])
-        names = F.create_map(*(F.lit(value) for name, bit in self.bits.items() for value in (bit, name)))
         earlier = F.slice("order", 1, F.col("index"))
         steps = (
             self.documents.select("part")
@@ -172,7 +172,7 @@ class FilterAudit:
         removed_last = F.when(F.col("index") == len(self.bits) - 1, F.col("removed"))
         return steps.join(self.transitions(), ["part", "prefix", "next"]).select(
             "part",
-            F.array_join(F.transform("order", lambda bit: names[bit]), separator).alias("filter_order"),
+            F.array_join(F.transform("order", self._name_of), separator).alias("filter_order"),
             (F.col("index") + 1).alias("step"),
             "kept",
             "removed",
@@ -181,9 +181,60 @@ class FilterAudit:
             "good_lost",
             "toxic_lost",
             F.sum("removed").over(same_filter).alias("shapley"),
-            names[F.col("next")].alias("filter"),
+            self._name_of(F.col("next")).alias("filter"),
         )
 
+    def contributions(self) -> DataFrame:
+        """One row per ``part`` and ``filter``. No orders are listed, so this also suits ten filters.
+
+        ``fails`` counts the documents that fail it, and ``unique_fails`` those that fail no other.
+        ``removed``, ``good_lost`` and ``toxic_lost`` are its means over all orders, its Shapley values.
+        """
+        n_filters, n_before = len(self.bits), F.bit_count("prefix")
+        n_orders = (F.factorial(n_before) * F.factorial(n_filters - 1 - n_before)).cast("decimal(18)")
+        return self._stored_transitions.groupBy("part", self._name_of(F.col("next")).alias("filter")).agg(
+            F.max(F.when(n_before == 0, F.col("removed"))).alias("fails"),
+            F.max(F.when(n_before == n_filters - 1, F.col("removed"))).alias("unique_fails"),
+            *((F.sum(n_orders * F.col(name)) / float(factorial(n_filters))).alias(name) for name in _REMOVAL_COUNTS),
+        )
+
+    def overlaps(self) -> DataFrame:
+        """Per ``part``, ``filter`` and ``other`` one: how many documents ``fail_both``, and ``fail_first`` only.
+
+        Where ``fail_first`` is 0, the other filter makes this one needless.
+        """
+        return self._stored_transitions.where(F.bit_count("prefix") == 1).select(
+            "part",
+            self._name_of(F.col("next")).alias("filter"),
+            self._name_of(F.col("prefix")).alias("other"),
+            F.col("redundant").alias("fail_both"),
+            F.col("removed").alias("fail_first"),
+        )
+
+    def cheapest_order(self, costs: Mapping[str, float]) -> list[str]:
+        """The order with the least total cost, where a filter ``costs`` so much for each document that reaches it.
+
+        All parts count together. Of equally cheap orders, the first by its names wins.
+        """
+        reaching = self._stored_transitions.groupBy("prefix", "next").agg(F.sum(F.col("kept") + F.col("removed")))
+        n_reaching = {prefix: n_docs for prefix, _, n_docs in reaching.collect()}
+        best = {0: (0.0, [])}
+
+        def ending_with(name: str, prefix: int) -> tuple[float, list[str]]:
+            cost, order = best[prefix]
+            return cost + costs[name] * n_reaching.get(prefix, 0), [*order, name]
+
+        for applied in range(1, 1 << len(self.bits)):
+            best[applied] = min(ending_with(name, applied ^ bit) for name, bit in self.bits.items() if applied & bit)
+        return best[sum(self.bits.values())][1]
+
+    @cached_property
+    def _stored_transitions(self) -> DataFrame:
+        return materialize(self.transitions())
+
+    def _name_of(self, bit: Column) -> Column:
+        return F.create_map(*(F.lit(value) for name, own in self.bits.items() for value in (own, name)))[bit]
+
     def _join(self, rows: DataFrame, how: str, is_relevant: Column | bool = True) -> DataFrame:
         """Join ``rows`` with the id tables of those filters whose ``bit`` is relevant to each row."""
         tagged = (ids.selectExpr("row_id AS failed", f"{self.bits[name]} AS bit") for name, ids in self.failing.items())

@@ -86,3 +86,41 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_corpus_agrees_with_sql(spark, sample_tables):
     assert_agrees_with_sql(audit_filter_orders(spark, sample_tables), FILTER_STEPS_IN_ALL_ORDERS, sample_tables)
+
+
+def test_contributions_overlaps_and_the_cheapest_order_of_seven_filters_match_plain_counting(spark):
+    chance, names = random.Random(4), "abcdefg"
+    # A text is the names of the filters that it fails.
+    texts = ["".join(name for n, name in enumerate(names) if chance.random() < n / 12) for _ in range(150)]
+    docs = [(doc_id, text, chance.choice(["web", "books"])) for doc_id, text in enumerate(texts)]
+    labels = frame(spark, [(n, int(n % 2 == 0), int(n % 5 == 0)) for n in range(150)], SCHEMAS["labels"])
+    filters = {name: Filter(F.col("text").contains(name)) for name in names}
+    audit = FilterAudit(frame(spark, docs, DOCUMENTS), filters, labels)
+
+    contributions, overlaps = [], []
+    for part in ("web", "books"):
+        for name in names:
+            failing = {doc_id: text for doc_id, text, source in docs if source == part and name in text}
+            # Each of the filters that a document fails is as often the first of them.
+            shares = [sum(1 / len(failing[n]) for n in failing if n % step == 0) for step in (1, 2, 5)]
+            contributions.append((part, name, len(failing), list(failing.values()).count(name), *shares))
+            n_both = {other: sum(other in text for text in failing.values()) for other in names if other != name}
+            overlaps += [(part, name, other, n, len(failing) - n) for other, n in n_both.items()]
+    assert_rows(audit.contributions(), contributions)
+    assert_rows(audit.overlaps(), overlaps)
+
+    def cost_of(order):
+        kept, total = set(range(len(texts))), 0
+        for name in order:
+            kept, total = {n for n in kept if name not in texts[n]}, total + costs[name] * len(kept)
+        return total
+
+    costs = {name: chance.randint(1, 9) for name in names}
+    assert tuple(audit.cheapest_order(costs)) == min(permutations(names), key=cost_of)
+
+
+def test_without_documents_nothing_contributes_and_the_filters_run_in_the_order_of_their_names(spark):
+    filters = {"short": too_short(5), "copy": later_copy()}
+    audit = FilterAudit(frame(spark, [], DOCUMENTS), filters, frame(spark, [], SCHEMAS["labels"]))
+    assert audit.contributions().isEmpty() and audit.overlaps().isEmpty()
+    assert audit.cheapest_order({"short": 1, "copy": 2}) == ["copy", "short"]
