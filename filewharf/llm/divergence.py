@@ -103,6 +103,24 @@ class SourceProfiles:
         # Spark applies a limit on the rank before the shuffle too, so a group's terms never meet in one task.
         return _ranked(excesses, "excess", "term").where(F.col("rank") <= top)
 
+    def contrast(self, source: str, peer: str) -> DataFrame:
+        """What the distance of two sources is made of, in each language that has both.
+
+        One row per ``lang`` and kept ``term``, with the source's ``share``, the ``peer_share`` and the
+        ``gap`` between them. A language's gaps add up to the distance.
+        """
+
+        def value_for(name: str, value: str) -> Column:
+            return F.max(F.when(F.col("source") == name, F.col(value)))
+
+        baselines = self.groups.groupBy("lang").agg(value_for(source, "baseline"), value_for(peer, "baseline"))
+        shares = self.postings.groupBy("lang", "term").agg(value_for(source, "share"), value_for(peer, "share"))
+        baselines = baselines.toDF("lang", "baseline", "peer_baseline").dropna()
+        both = salted_lookup(shares.toDF("lang", "term", "share", "peer_share"), baselines, ["lang"], ["term"], "inner")
+        share, peer_share = F.coalesce("share", "baseline"), F.coalesce("peer_share", "peer_baseline")
+        gap = F.abs(share - peer_share)
+        return both.select("lang", "term", share.alias("share"), peer_share.alias("peer_share"), gap.alias("gap"))
+
 
 def _ranked(rows: DataFrame, value: str, name: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(F.desc(value), name)))

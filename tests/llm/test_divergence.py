@@ -95,3 +95,15 @@ def test_the_corpus_agrees_with_sql(spark, sample_tables):
     result = audit_source_divergence(spark, sample_tables)
     assert re.search("WindowGroupLimit.*Partial", plan_of(result)) and "Cartesian" not in plan_of(result)
     assert_agrees_with_sql(result, SOURCE_DIVERGENCES, sample_tables)
+
+
+def test_the_gaps_of_a_contrast_add_up_to_the_distance(spark, documents):
+    profiles = SourceProfiles(frame(spark, documents, DOCUMENTS), min_docs=4)
+    distances, _ = compare_densely(documents, min_docs=4, top=0)
+    for pair in [("hot", ""), ("mute", "long")]:
+        expected = [(lang, distance) for lang, source, peer, distance, _ in distances if (source, peer) == pair]
+        assert expected
+        assert_rows(profiles.contrast(*pair).groupBy("lang").agg(F.sum("gap")), expected)
+    widest = profiles.contrast("mute", "long").orderBy(F.desc("gap")).first()
+    assert widest.term == "word" and widest.gap == widest.peer_share - widest.share
+    assert profiles.contrast("hot", "absent").isEmpty()
