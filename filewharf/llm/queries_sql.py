@@ -90,7 +90,7 @@ WITH shapes(kind_no, kind, pattern, min_length) AS (
         regexp_split_to_array(body, pattern) AS gaps
     FROM bodies
 ), matched AS (
-    SELECT doc_id, kind_no, kind, min_length, length(secrets[n]) AS size,
+    SELECT doc_id, kind_no, kind, min_length, length(secrets[n]) AS secret_size, length(hits[n]) AS size,
         sum(length(gaps[n]) + length(hits[n])) OVER (PARTITION BY doc_id, kind ORDER BY n) AS stop
     FROM (SELECT *, unnest(range(1, len(hits) + 1)) AS n FROM cut)
 )
@@ -98,7 +98,7 @@ SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (k
     count(*) FILTER (kind = 'hex') AS n_hex,
     sha256(coalesce(string_agg(kind || ':' || (stop - size) || ':' || stop, ',' ORDER BY stop - size, kind_no), ''))
         AS base_sha256
-FROM documents LEFT JOIN (FROM matched WHERE size >= min_length) USING (doc_id)
+FROM documents LEFT JOIN (FROM matched WHERE secret_size >= min_length) USING (doc_id)
 GROUP BY doc_id
 """
 

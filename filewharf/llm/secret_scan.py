@@ -71,13 +71,13 @@ _MIN_OCCURRENCES, _CHARS_PER_OCCURRENCE = 3, 1_000_000
 
 
 def _spans_in(text: str) -> list[tuple]:
-    places = {
-        (match.start(match.lastindex), kind_no, match.end(match.lastindex))
-        for kind_no, pattern, min_length in _COMPILED
-        for match in pattern.finditer(text)
-        if len(match[match.lastindex]) >= min_length
-    }
-    return [(KINDS[kind_no], start, end, text[start:end]) for start, kind_no, end in sorted(places)]
+    spans = set()
+    for kind_no, pattern, min_length in _COMPILED:
+        for match in pattern.finditer(text):
+            if len(value := match[match.lastindex]) >= min_length:
+                start, end = match.span(match.lastindex if KINDS[kind_no] == CREDENTIAL else 0)
+                spans.add((start, kind_no, end, value))
+    return [(KINDS[kind_no], start, end, value) for start, kind_no, end, value in sorted(spans)]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -122,7 +122,8 @@ def find_secrets(docs: DataFrame, words: Sequence[str] | None = None, min_bits:
     """One row per row of ``docs``: its ``doc_id`` and the ``spans`` of its secrets, by start and then as in ``KINDS``.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and its ``value``.
-    Those of ``SHAPES`` are leftmost and do not overlap within a kind. A ``credential`` is a value in
+    Those of ``SHAPES`` are whole matches, leftmost and not overlapping within a kind. So an ``assign``
+    starts at its keyword, and its ``value`` is the secret that it ends with. A ``credential`` is a value in
     one of the ``CONTEXTS`` that is no placeholder and costs at least ``min_bits`` to guess; it also has
     those ``bits`` and the ``segments`` of its value. The attacker knows a few common passwords and
     then ``words``, which by default are the common words of ``docs``.

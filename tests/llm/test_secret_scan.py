@@ -1,5 +1,6 @@
 """Every key, token and password here is made up for these tests."""
 
+import hashlib
 import random
 import re
 
@@ -17,7 +18,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 def shaped_spans(text):
     rules = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -45,6 +46,19 @@ def test_shapes_are_found_as_a_plain_search_finds_them_in_every_row(spark):
     assert {span[0] for _, spans in shaped for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["🙂 Token: '0123456789abcdef'", "password = 'elevenchars'", "my_API_KEY=twelve_chars"]
+    docs = frame(spark, list(enumerate(texts)))
+    assigned = find_secrets(docs).select("doc_id", F.inline("spans")).where("kind = 'assign'")
+    expected = [(0, 2, 26, "0123456789abcdef"), (2, 3, 23, "twelve_chars")]
+    assert_rows(assigned.select("doc_id", "start", "end", "value"), expected)
+
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    places = enumerate([b"assign:2:26,hex:10:26", b"", b"assign:3:23"])
+    digests = [(doc_id, hashlib.sha256(listed).hexdigest()) for doc_id, listed in places]
+    assert_rows(scan_secrets(spark, str(tmp_path)).select("doc_id", "base_sha256"), digests)
+
+
 def test_costly_values_in_credential_contexts_are_secrets_and_cheap_ones_are_not(spark):
     secrets = {
         "db_pwd = {};": "k9#Tq!7v",
