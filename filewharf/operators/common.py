@@ -67,6 +67,15 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both its sides, however small they are.
+
+    Spark gathers a small side in the session's process to broadcast it. In a job of many steps, each
+    step's share is small, so whole tables would pass through that one process piece by piece.
+    """
+    return rows.hint("merge")
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``order``. Each task shuffles at most one row per key."""
     others = [name for name in rows.columns if name not in (*key, *order)]

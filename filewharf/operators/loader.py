@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import tidy_path
-from filewharf.operators.common import deal_out, split_by_range
+from filewharf.operators.common import deal_out, never_broadcast, split_by_range
 from filewharf.operators.downloads import FETCH_LOG_COLUMNS, PRECEDENCE, latest_by_path, route_files
 from filewharf.operators.listings import bad_listings
 from filewharf.session import fresh_folder, materialize, scratch_space
@@ -75,6 +75,7 @@ class Loader:
         host.deliver(changes.where("displaced_by IS NULL"), self.root)
         self.receipts.upsert(changes.where("action != 'repeated'"))
 
+    @scratch_space()
     def resume(self, requests: DataFrame, host: Host, requests_per_wave: int = REQUESTS_PER_WAVE) -> int:
         """Load the ``requests`` that no earlier run has finished, and return how many those were.
 
@@ -86,7 +87,9 @@ class Loader:
         finished, runs = self.output.table("finished_requests"), self.output.table("runs")
         pending, n_finished = requests, 0
         if finished.exists():
-            pending, n_finished = requests.join(finished.read(), "request_id", "left_anti"), finished.read().count()
+            # Every wave reads its range of runs several times, so the join is done once and stored in that order.
+            unfinished = requests.join(never_broadcast(finished.read()), "request_id", "left_anti")
+            pending, n_finished = materialize(unfinished.sortWithinPartitions("batch_id")), finished.read().count()
         run_no = runs.read().count() + 1 if runs.exists() else 1
         this_run = pending.agg(F.lit(run_no).alias("run_no"), F.count("*").alias("n_pending"))
         n_pending = runs.write(this_run, f"run{run_no}").first().n_pending

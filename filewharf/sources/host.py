@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filewharf.functions.content import blob_sha, length_and_sha256
 from filewharf.functions.paths import tidy_path
 from filewharf.functions.responses import is_good
-from filewharf.operators.common import lookup, split_by_range, within_range_of, without_copies
+from filewharf.operators.common import lookup, never_broadcast, split_by_range, within_range_of, without_copies
 from filewharf.operators.downloads import with_status
 from filewharf.operators.listings import LISTING_KEY, decode_responses, listing_url
 from filewharf.sources.files import write_files
@@ -109,14 +109,15 @@ class RecordedHost(Host):
                 contents = logged.join(wanted, key_hash == F.col("wanted"), "left_semi")
                 # The join reuses the shuffle that drops copies, so bytes move once. It has no hot key:
                 # one URL of one run wins at most once per target folder.
-                files = part.join(without_copies(contents, _DOWNLOAD_KEY), _DOWNLOAD_KEY).select("dest_path", "content")
+                contents = never_broadcast(without_copies(contents, _DOWNLOAD_KEY))
+                files = part.join(contents, _DOWNLOAD_KEY).select("dest_path", "content")
                 yield files.repartition(cores, "dest_path") if n_bytes <= MAX_RESHUFFLED_BYTES else files
 
     def _first_attempts(self) -> DataFrame:
         return self.download_responses.where("attempt = 1")
 
     def _answer_listings(self, requests: DataFrame) -> DataFrame:
-        return lookup(requests, decode_responses(self.listing_responses), LISTING_KEY)
+        return lookup(requests, never_broadcast(decode_responses(self.listing_responses)), LISTING_KEY)
 
     def _answer_downloads(self, downloads: DataFrame) -> DataFrame:
         # Measured in the scan, so no content is shuffled. Spark prunes the checksums a job leaves unused.
@@ -127,4 +128,4 @@ class RecordedHost(Host):
             *length_and_sha256("content"),
             blob_sha("content").alias("blob_sha"),
         )
-        return lookup(downloads, answers.dropDuplicates(_DOWNLOAD_KEY), _DOWNLOAD_KEY)
+        return lookup(downloads, never_broadcast(answers.dropDuplicates(_DOWNLOAD_KEY)), _DOWNLOAD_KEY)

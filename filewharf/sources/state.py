@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filewharf.operators.common import deal_out
+from filewharf.operators.common import deal_out, never_broadcast
 from filewharf.sources.filesystem import child_names, exists
 from filewharf.sources.output import Output
 
@@ -83,8 +83,8 @@ class KeyedTable:
         """
         if not exists(self.uri):
             return self.read().limit(0)
-        versions = self._candidates(wanted).withColumn("_route", self.route)
-        versions = versions.join(wanted.select(self.route.alias("_route")).distinct(), "_route", "left_semi")
+        routes = never_broadcast(wanted.select(self.route.alias("_route")).distinct())
+        versions = self._candidates(wanted).withColumn("_route", self.route).join(routes, "_route", "left_semi")
         return self._current(versions if among is None else versions.where(among))
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
