@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, islice
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +17,7 @@ from filewharf.session import materialize, ship_package
 MAX_BROADCAST_ROWS = 2_000_000
 
 _HOT_KEYS = 1_000
+_SLICE_BYTES = 256 << 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -134,16 +136,29 @@ def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 10_000) ->
 def per_file(spark: SparkSession, helper: Callable[[bytes], object], sql_type: str) -> Callable[[Column], Column]:
     """Make a column function of a Python ``helper`` for one file's bytes, fed in Arrow batches.
 
-    Copies within a batch share one call. Null gives null without a call, so callers blank out the
-    files that SQL has already dealt with.
+    Parsed files take many times their stored size, so results leave Python a small slice of the batch
+    at a time. Copies within a slice share one call. Null gives null without a call, so callers blank
+    out the files that SQL has already dealt with.
     """
     ship_package(spark)
     result_type = DataType.fromDDL(sql_type)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(contents: pa.Array) -> pa.Array:
-        encoded = contents.dictionary_encode()
-        results = pa.array([helper(content.as_py()) for content in encoded.dictionary], arrow_type)
-        return results.take(encoded.indices)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for contents in chain.from_iterable(map(_slices, batches)):
+            encoded = contents.dictionary_encode()
+            results = pa.array([helper(content.as_py()) for content in encoded.dictionary], arrow_type)
+            yield results.take(encoded.indices)
 
     return F.arrow_udf(apply, result_type)
+
+
+def _slices(contents: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive files of at most ``_SLICE_BYTES`` in all. A larger file is a slice of its own."""
+    start, n_bytes = 0, 0
+    for row, size in enumerate(pc.binary_length(contents).fill_null(0).to_pylist()):
+        if row > start and n_bytes + size > _SLICE_BYTES:
+            yield contents[start:row]
+            start, n_bytes = row, 0
+        n_bytes += size
+    yield contents[start:]
