@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from filewharf.functions.paths import folder_of, is_storable, is_writable_target
@@ -28,6 +28,7 @@ FOLDER_TABLES = {"csv": "order_lines", "pdf": "pdf_documents", "image": "images"
 # What a row of each table adds to its file's amount.
 _AMOUNTS = {"order_lines": "quantity * unit_price", "pdf_documents": "total", "images": "NULL"}
 _FILE = ["path", "owner"]
+_WHOLE_FILE = [*_FILE, "folder", "length", "content"]
 
 
 def build_workspace_tables(
@@ -47,22 +48,22 @@ def build_workspace_tables(
 
     requests = read_table(spark, tables_dir, "load_requests")
     targets = folders.select(folder_of("folder_path").alias("volume_path"), F.col("folder").alias("kind"))
-    own, others = (salted_lookup(requests, targets, targets.columns, ["request_id"], how) for how in ("semi", "anti"))
+    own, others = _split_requests(requests, targets)
     output.table("other_requests").write(others)
     stored = read_table(spark, tables_dir, "volume_files").withColumn("folder_path", folder_of("path"))
     start_from_stored_files(loader, salted_lookup(stored, folders, ["folder_path"], ["path"], "semi"))
     loader.load(own, host)
 
     receipts = loader.receipts.read().withColumns({"path": F.col("dest_path"), "folder_path": folder_of("dest_path")})
-    files = materialize(salted_lookup(receipts, folders, ["folder_path"], ["path"], "inner"))
-    is_on_disk = is_storable(F.col("path")) & is_writable_target(F.col("path"))
-    is_read_in_ranges = (F.col("folder") == "csv") & is_on_disk & F.isnull("displaced_by")
+    files = salted_lookup(receipts, folders, ["folder_path"], ["path"], "inner")
+    # As a stored column, this lets a search for the rare exceptions skip the row groups that have none.
+    files = materialize(files.withColumn("is_on_disk", _is_on_disk()))
+    is_read_in_ranges = (F.col("folder") == "csv") & F.col("is_on_disk") & F.isnull("displaced_by")
+    on_disk = loader.with_contents(files.where(F.col("is_on_disk") & ~is_read_in_ranges), host)
+    whole_files = on_disk.select(_WHOLE_FILE).union(_held_in_table(files, stored))
 
     def contents(folder: str) -> DataFrame:
-        """A stored file whose name no filesystem takes has only its row in ``volume_files``."""
-        chosen, columns = files.where((F.col("folder") == folder) & ~is_read_in_ranges), [*_FILE, "length", "content"]
-        in_table = chosen.join(stored.where(~is_on_disk).select("path", "content"), "path").select(columns)
-        return loader.with_contents(chosen.where(is_on_disk), host).select(columns).union(in_table)
+        return whole_files.where(F.col("folder") == folder).drop("folder")
 
     csv_parts = read_parts(files.where(is_read_in_ranges).select(*_FILE, "length"), loader.root, "path")
     csv_parts = csv_parts.drop("length").unionByName(decode_files(contents("csv").drop("length")))
@@ -72,10 +73,13 @@ def build_workspace_tables(
 
     def amounts(name: Row) -> DataFrame:
         table = read_workspace_table(spark, *name.owner.split("."), name.table)
-        return table.selectExpr("path", f"{_AMOUNTS[name.table]} AS amount")
+        return table.selectExpr("path", "1 AS n_rows", f"{_AMOUNTS[name.table]} AS amount")
 
-    rows = gather(named, amounts, "path STRING, amount DECIMAL(38,2)")
-    totals = rows.groupBy("path").agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
+    def per_file(rows: DataFrame) -> DataFrame:
+        """A file's rows all lie in one table, so its sums within a group of tables are final."""
+        return rows.groupBy("path").agg(F.sum("n_rows").alias("n_rows"), F.sum("amount").alias("amount"))
+
+    totals = gather(named, amounts, "path STRING, n_rows BIGINT, amount DECIMAL(38,2)", combine=per_file)
     table_name = F.coalesce(*(F.when(F.col("folder") == folder, table) for folder, table in FOLDER_TABLES.items()))
     return files.join(totals, "path", "left").select(
         "path",
@@ -93,6 +97,27 @@ def read_workspace_table(spark: SparkSession, catalog_name: str, schema_name: st
     return spark.table(f"{workspace_schema(spark, catalog_name, schema_name)}.{table_name}")
 
 
+def _split_requests(requests: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests for one of the distinct ``targets``, and the others. One stored lookup serves all their readers."""
+    marks = targets.withColumn("is_own", F.lit(True))
+    marked = materialize(salted_lookup(requests, marks, targets.columns, ["request_id"]))
+    return marked.where("is_own").drop("is_own"), marked.where("is_own IS NULL").drop("is_own")
+
+
+def _is_on_disk() -> Column:
+    return is_storable(F.col("path")) & is_writable_target(F.col("path"))
+
+
+def _held_in_table(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``files`` whose names no filesystem takes, with the content of their rows in ``stored``.
+
+    That table is read once for all folders, and not at all if there is no such file.
+    """
+    wanted = files.where("NOT is_on_disk")
+    held = wanted.join(stored.where(~_is_on_disk()).select("path", "content"), "path").select(_WHOLE_FILE)
+    return held.limit(0) if wanted.isEmpty() else materialize(held)
+
+
 def _extract(csv_parts: DataFrame, pdfs: DataFrame, images: DataFrame, output: Output) -> dict[str, DataFrame]:
     """The rows of the three tables for all schemas. Unusable files and rejected records go to ``output``."""
     records = materialize(ORDER_LINES.check_parts(csv_parts, *_FILE))

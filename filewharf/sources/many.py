@@ -29,14 +29,23 @@ def for_each(rows: DataFrame, action: Callable[[Row], object]) -> None:
     _overlap(rows.sparkSession, action, rows.toLocalIterator())
 
 
-def gather(rows: DataFrame, read: Callable[[Row], DataFrame], columns: str) -> DataFrame:
-    """The ``columns`` of what ``read`` gives for every row, as one stored table that is a single scan in any plan."""
+def gather(
+    rows: DataFrame,
+    read: Callable[[Row], DataFrame],
+    columns: str,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The ``columns`` of what ``read`` gives for every row, as one stored table that is a single scan in any plan.
+
+    ``combine`` turns the rows of each group of tables into fewer, of the same columns, before they are stored.
+    """
     spark, schema = rows.sparkSession, StructType.fromDDL(columns)
     folder, pending = fresh_folder(spark, "gathered"), rows.toLocalIterator()
 
     def store(group: tuple[int, list[Row]]) -> None:
         number, members = group
-        reduce(DataFrame.union, (read(row).to(schema) for row in members)).write.parquet(f"{folder}/{number}")
+        found = reduce(DataFrame.union, (read(row).to(schema) for row in members))
+        (combine(found) if combine else found).write.parquet(f"{folder}/{number}")
 
     _overlap(spark, store, enumerate(iter(lambda: list(islice(pending, TABLES_PER_PLAN)), [])))
     return spark.read.schema(schema).parquet(*filter(exists, [folder]), recursiveFileLookup=True)

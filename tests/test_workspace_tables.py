@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+import pytest
+
 from filewharf.plans.ingest_steps_sql import WITH_WINNERS
 from filewharf.plans.workspace_tables import build_workspace_tables, read_workspace_table
 from filewharf.plans.workspaces_sql import DOCUMENT_FOLDER_STATES
@@ -7,6 +9,7 @@ from filewharf.sources.output import Output
 from tests.support.brute_force import ORDER_HEADER, check_orders, order_fields, read_pdf
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.documents import jpeg, pdf
+from tests.support.plans import written_plans
 from tests.support.tables import file_entry, listing, read_rows, request, response, stored
 
 
@@ -71,3 +74,33 @@ def test_schemas_share_or_keep_apart_their_tables_and_a_rerun_adds_nothing(spark
     assert [read_workspace_table(spark, name, "sales", "pdf_documents").count() for name in ("shop", "depot")] == [2, 0]
     aside = ["rejected_workspaces", "other_requests", "csv_rejects", "unusable_files"]
     assert [Output(spark, tmp_path).table(name).read().count() for name in aside] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("name, n_content_joins", [("f", 0), ("n" * 300, 1)], ids=["on disk", "only in the table"])
+def test_odd_inputs_are_matched_once_and_read_back_as_one_row_per_file(
+    spark, make_tables, tmp_path, name, n_content_joins
+):
+    volume = "/Volumes/once/s/v"
+    workspace = dict(workspace_id=1, catalog_name="once", schema_name="s", volume_name="v", workload="documents")
+    held = {f"{volume}/csv/{name}": f"{ORDER_HEADER}\n1,1,,,2,3,\n1,2,,,1,4,".encode(), f"{volume}/pdf/{name}": b""}
+    own = request(1, 7, "/a", volume_path=volume, kind="image")
+    tables = make_tables(
+        workspaces=[workspace, workspace, {**workspace, "workspace_id": 2, "schema_name": None}],
+        volume_files=[stored("", content, path=path) for path, content in held.items()],
+        load_requests=[own, own, {**own, "request_id": 2, "volume_path": None}, {**own, "request_id": 3, "kind": None}],
+        listing_responses=[listing(7, "/a", [file_entry("f")])],
+        download_responses=[response(7, "f", jpeg(1, 1, 3))],
+    )
+    with written_plans(spark) as plans:
+        result = build_workspace_tables(spark, tables, tmp_path)
+
+    assert_rows(
+        result.select("path", "n_rows", "amount"),
+        [(f"{volume}/csv/{name}", 2, Decimal(10)), (f"{volume}/pdf/{name}", 0, None), (f"{volume}/image/f", 1, None)],
+    )
+    output = Output(spark, tmp_path)
+    assert_rows(output.table("other_requests").read().select("request_id"), [(2,), (3,)])
+    assert_rows(output.table("downloads").read().select("request_id"), [(1,), (1,)])
+    assert sum("Join [volume_path" in plan for plan in plans) == 1
+    assert sum("Join [path" in plan for plan in plans) == n_content_joins
+    assert spark.read.parquet(*(path for path in result.inputFiles() if "/gathered-" in path)).count() == 2
