Do less work per character in scan_licenses

Symptom: scan_licenses took 551 CPU seconds per GB of documents, nearly all in the stage that scans the texts.
Evidence: Timed one by one, the dearest expressions were those that test every character against a long list of ranges, followed by the rules' search and by translate.
Fix: Split words with named character classes, use lower for ASCII texts, and test a rule's word bounds only in texts that hold its pattern. Rules and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 716 -> 287 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 5790 -> 1459 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 135 -> 37 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 316 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -36,12 +36,20 @@ class Signature(NamedTuple):
     priority: Priority
     pattern: str
 
+    def loose(self) -> str:
+        """Matches the pattern anywhere, even within words. All but plain phrases also accept "licence".
+
+        It tests no word bound at every character, so it rules a text out far more cheaply than ``regex``.
+        """
+        if self.priority == Priority.PHRASE:
+            return self.pattern
+        return self.pattern.replace("license", "licen[sc]e").replace(" ", _GAP)
+
     def regex(self) -> str:
-        """Matches the pattern as whole words. All but plain phrases also accept "licence"."""
+        """Matches what ``loose`` does, as whole words."""
         if self.priority == Priority.PHRASE:
-            return f"(?<= )(?:{self.pattern})(?= )"
-        pattern = self.pattern.replace("license", "licen[sc]e").replace(" ", _GAP)
-        return f"(?<![{WORD_CHARACTERS}])(?:{pattern})(?![{WORD_CHARACTERS}])"
+            return f"(?<= )(?:{self.loose()})(?= )"
+        return f"(?<![{WORD_CHARACTERS}])(?:{self.loose()})(?![{WORD_CHARACTERS}])"
 
     def keywords(self) -> list[str]:
         """The two longest words that every match holds. A text without them is not searched."""

@@ -21,9 +21,12 @@ from filewharf.llm.tables import texts_of
 # How sure a match of each priority makes it that the document states a license.
 CONFIDENCE = {Priority.PHRASE: 0.5, Priority.NAME: 0.7, Priority.VERSION: 0.9, Priority.WORDING: 1.0}
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests a character against the ranges of a class one by one, but against a named class in one step.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+_OTHER_CHARACTER = rf"[\P{{ASCII}}&&[^{WORD_CHARACTERS}]]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_RULES = "ARRAY<STRUCT<rule: INT, label: STRING, priority: INT, keywords: ARRAY<STRING>, regex: STRING>>"
+_RULES = """
+    ARRAY<STRUCT<rule: INT, label: STRING, priority: INT, keywords: ARRAY<STRING>, loose: STRING, regex: STRING>>"""
 _ROW = ["doc_id", "row_id"]
 
 
@@ -32,6 +35,12 @@ def _constant(value: list, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def _lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z only. ``lower`` is much cheaper, but would also change capitals beyond ASCII."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+
+
 def _extent(stretch: Column) -> Column:
     """The ``bytes`` of a stretch of the joined text, and its ``spaces``. There every word follows one space."""
     spaces = F.octet_length(stretch) - F.octet_length(F.replace(stretch, F.lit(" ")))
@@ -41,27 +50,28 @@ def _extent(stretch: Column) -> Column:
 def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     """One row per match, with the extents of what was ``found`` and of the ``gap`` since its rule's last match."""
     rules = [
-        {"rule": number, **rule._asdict(), "keywords": rule.keywords(), "regex": rule.regex()}
+        {"rule": number, **rule._asdict(), "keywords": rule.keywords(), "loose": rule.loose(), "regex": rule.regex()}
         for number, rule in enumerate(signatures)
     ]
     keywords = {word for rule in rules for word in rule["keywords"]}
     keywords |= {word.replace("license", "licence") for word in keywords}
-    joined, other_character = F.col("joined"), f"[^ {WORD_CHARACTERS}]"
-    finer_words = F.when(joined.rlike(other_character), F.regexp_extract_all(joined, F.lit("[a-z0-9]+"), 0))
+    joined = F.col("joined")
+    finer_words = F.when(joined.rlike(_OTHER_CHARACTER), F.regexp_extract_all(joined, F.lit(r"\p{Alnum}+"), 0))
     present = F.array_intersect(finer_words.otherwise(F.col("words")), _constant(sorted(keywords), "ARRAY<STRING>"))
 
-    def has_keywords(rule: Column) -> Column:
-        return F.forall(rule.keywords, lambda keyword: F.array_contains("present", keyword))
+    def may_match(rule: Column) -> Column:
+        has_keywords = F.forall(rule.keywords, lambda keyword: F.array_contains("present", keyword))
+        return has_keywords & F.regexp_like(joined, rule.loose)
 
     def matches_of(rule: Column) -> Column:
         def match(found: Column, gap: Column) -> Column:
-            by = rule.dropFields("keywords", "regex").alias("by")
+            by = rule.dropFields("keywords", "loose", "regex").alias("by")
             return F.struct(by, _extent(found).alias("found"), _extent(gap).alias("gap"))
 
         pairs = F.zip_with(F.regexp_extract_all(joined, rule.regex, 0), F.split(joined, rule.regex), match)
         return F.filter(pairs, lambda pair: pair.found.bytes.isNotNull())
 
-    words = F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(_lower_ascii(F.col("text")), F.lit(_WORD), 0)
     prepared = F.struct(
         F.size("words").cast("bigint").alias("n_words"),
         F.transform(present, lambda word: F.replace(word, F.lit("licence"), F.lit("license"))).alias("present"),
@@ -71,7 +81,7 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     rows = rows.withColumn("joined", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
     # Coming out of a generator, these columns cannot be folded into the lambdas and rebuilt for every rule.
     rows = rows.select("doc_id", F.inline(F.array(prepared)))
-    found = F.flatten(F.transform(F.filter(_constant(rules, _RULES), has_keywords), matches_of))
+    found = F.flatten(F.transform(F.filter(_constant(rules, _RULES), may_match), matches_of))
     rows = rows.withColumn("row_id", F.monotonically_increasing_id())
     rows = rows.select(*_ROW, "n_words", F.posexplode_outer(found).alias("number", "match"))
     return rows.select(*_ROW, "n_words", "number", "match.by.*", "match.found", "match.gap")

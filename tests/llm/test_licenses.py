@@ -87,6 +87,34 @@ def test_odd_rows_each_get_their_own_summary(spark):
     assert places == [*[(3, 1, 1, 1, "cc-by")] * 2, (4, 2, 0, 2, "cc-by"), (90_000, 30_000, 0, 89_997, "reserved")]
 
 
+def test_only_ascii_marks_part_words_and_only_ascii_capitals_are_lowered(spark):
+    characters = [chr(code) for code in (*range(0x100), 0x130, 0x2028, 0x212A, 0x3000, 0xFFFD, 0x1F600, 0x10FFFF)]
+    texts = [f"a{c}CC{c}BY {c}MIT License{c} GPL" for c in characters]
+    texts += ["TOUS DROITS RÉSERVÉS GPL", "TOUS DROITS RéSERVéS", "Blue Oa\u212a Model License GPL"]
+    found = detect_licenses(frame(spark, list(enumerate(texts)))).select("doc_id", "rule", "start", "end", "suppressed")
+    assert_rows(found, [(n, *match) for n, text in enumerate(texts) for match in every_match(text)])
+
+
+def test_invalid_bytes_count_as_letters(spark):
+    # Corrupted texts made up for this test.
+    docs = frame(spark, [(1, b"\x80 CC BY \xff"), (2, b"CC BY\xc3"), (3, None)], "doc_id BIGINT, text BINARY")
+    summary = summarise_licenses(detect_licenses(docs.selectExpr("doc_id", "string(text) AS text")))
+    assert_rows(summary.select("doc_id", "n_words", "first_word"), [(1, 4, 1), (2, 2, None), (3, 0, None)])
+
+
+def test_words_are_found_by_named_classes_and_ascii_texts_are_not_translated(spark, sample_tables):
+    plan = plan_of(scan_licenses(spark, sample_tables))
+    assert "THEN lower(" in plan and plan.count("translate(") == plan.count("ELSE translate(") == 1
+    assert plan.count(r"[\p{Alnum}\P{ASCII}]+") == 1 and r"[\P{ASCII}&&" in plan
+
+
+def test_word_bounds_are_only_tested_in_texts_that_hold_the_pattern(spark, monkeypatch):
+    # This expression does not compile, so searching with it would raise an error.
+    monkeypatch.setattr(Signature, "regex", lambda rule: "(")
+    docs = frame(spark, [(1, "a license is not from MIT")])
+    assert_rows(detect_licenses(docs).select("n_words", "rule"), [(6, None)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert summarise_licenses(detect_licenses(frame(spark, []))).isEmpty()
 
