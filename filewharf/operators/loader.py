@@ -85,14 +85,15 @@ class Loader:
         work that is done, which keeps the receipts read by all of them in proportion to the load.
         """
         finished, runs = self.output.table("finished_requests"), self.output.table("runs")
-        pending, n_finished = requests, 0
         if finished.exists():
-            # Every wave reads its range of runs several times, so the join is done once and stored in that order.
-            unfinished = requests.join(never_broadcast(finished.read()), "request_id", "left_anti")
-            pending, n_finished = materialize(unfinished.sortWithinPartitions("batch_id")), finished.read().count()
-        run_no = runs.read().count() + 1 if runs.exists() else 1
+            requests = requests.join(never_broadcast(finished.read()), "request_id", "left_anti")
+        # Every wave reads its range of runs several times, so the requests are found once and stored in that order.
+        pending = materialize(requests.sortWithinPartitions("batch_id"))
+        run_no = len(runs.portions()) + 1
         this_run = pending.agg(F.lit(run_no).alias("run_no"), F.count("*").alias("n_pending"))
         n_pending = runs.write(this_run, f"run{run_no}").first().n_pending
+        # Finished requests only make waves larger, so their number does not matter if one wave takes all.
+        n_finished = finished.read().count() if n_pending > requests_per_wave and finished.exists() else 0
 
         # Even without requests, the first run creates the tables that its readers expect.
         if n_pending or not self.receipts.exists():

@@ -85,14 +85,18 @@ class KeyedTable:
             return self.read().limit(0)
         routes = never_broadcast(wanted.select(self.route.alias("_route")).distinct())
         versions = self._candidates(wanted).withColumn("_route", self.route).join(routes, "_route", "left_semi")
-        return self._current(versions if among is None else versions.where(among))
+        # All versions of a key have one route, so the join's shuffle has already brought them together.
+        return self._current(versions if among is None else versions.where(among), "_route")
 
     def _candidates(self, wanted: DataFrame) -> DataFrame:
         """A scan that has every version of the ``wanted`` routes, and as few others as the layout allows."""
         probes = [value for (value,) in wanted.select(self.route_hash).distinct().take(MAX_PROBES + 1)]
+        buckets = {probe % self.n_buckets for probe in probes}
         if len(probes) > MAX_PROBES:
-            return self._read_buckets(bucket for (bucket,) in wanted.select(self.bucket).distinct().collect())
-        versions = self._read_buckets(probe % self.n_buckets for probe in probes)
+            if len(buckets) < self.n_buckets:
+                buckets = {bucket for (bucket,) in wanted.select(self.bucket).distinct().collect()}
+            return self._read_buckets(buckets)
+        versions = self._read_buckets(buckets)
         # As text, the list reaches the JVM in one call instead of one per value.
         return versions.where(f"route_hash IN ({', '.join(f'{probe}L' for probe in probes)})") if probes else versions
 
@@ -100,8 +104,8 @@ class KeyedTable:
         stored = StructType([*self.schema]).add("route_hash", "long")
         return _read_folders(self.spark, self.uri, stored, (f"bucket={bucket}" for bucket in buckets))
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version)))
+    def _current(self, versions: DataFrame, *shuffled_by: str) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*shuffled_by, *self.key).orderBy(*map(F.desc, self.version)))
         return versions.withColumn("_age", age).where("_age = 1").select(self.schema.names)
 
 

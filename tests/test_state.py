@@ -12,6 +12,7 @@ from filewharf.sources.output import Output
 from filewharf.sources.state import BUCKETS_SETTING, MAX_PROBES, ROW_GROUP_ROWS, KeyedTable
 from filewharf.sources.tables import read_table
 from tests.support.compare import assert_rows, files_below
+from tests.support.plans import written_plans
 from tests.support.settings import changed_settings
 from tests.support.tables import VOLUME, file_entry, listing, request, response
 
@@ -92,6 +93,32 @@ def test_a_lookup_is_whole_with_and_without_probes_and_finds_a_null_key(spark, t
     assert_rows(found, [(str(n) if n else None, 1, n) for n in range(n_wanted)])
 
 
+@pytest.mark.parametrize("max_probes, n_passes", [(1, 2), (100, 1)])
+def test_keys_are_only_read_again_for_buckets_that_the_probes_missed(
+    spark, tmp_path, monkeypatch, max_probes, n_passes
+):
+    with changed_settings(spark, {BUCKETS_SETTING: "4"}):
+        table = KeyedTable(Output(spark, tmp_path), "state", COLUMNS, ["key"], ["version"])
+    rows = [(str(key), 1, key) for key in range(200)]
+    table.upsert(wanted := frame(spark, rows))
+    collect, passes = type(wanted).collect, []
+    monkeypatch.setattr("filewharf.sources.state.MAX_PROBES", max_probes)
+    monkeypatch.setattr(type(wanted), "collect", lambda keys: passes.append(keys) or collect(keys))
+    found = table.lookup(wanted)
+    assert len(passes) == n_passes
+    assert_rows(found, rows)
+
+
+def test_a_lookup_shuffles_each_side_once_and_keeps_the_keys_of_a_route_apart(spark, tmp_path):
+    table = KeyedTable(Output(spark, tmp_path), "state", COLUMNS, ["key"], ["version"], route=[F.lower("key")])
+    table.upsert(frame(spark, [(key, version, version) for key in ("a", "A", "b", "", None) for version in (1, 2, 2)]))
+    found = table.lookup(frame(spark, [(key, None, None) for key in ("a", "a", "", None)]))
+    with written_plans(spark) as plans:
+        found.write.format("noop").mode("append").save()
+    assert plans[0].count("Exchange") == 2
+    assert_rows(found, [(key, 2, 2) for key in ("a", "A", "", None)])
+
+
 def test_a_small_load_reads_only_the_bucket_of_its_file(spark, make_tables, tmp_path):
     def load(run, names, content):
         tables = make_tables(
